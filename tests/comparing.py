@@ -6,7 +6,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wardline.sources.tables import SCHEMAS, table_path
 
@@ -50,3 +50,14 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     """The DataFrame holds what the statement returns over the data folder."""
     assert_same_table(df.toArrow(), connect(data_dir).sql(sql).to_arrow_table())
+
+
+def rows(df: DataFrame, *columns: str) -> list[tuple]:
+    """A small result's rows as tuples, sorted with nulls first."""
+    df = df.select(*columns) if columns else df
+    return sorted(map(tuple, df.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def frame(spark: SparkSession, **columns: list) -> DataFrame:
+    """A small DataFrame from its columns."""
+    return spark.createDataFrame(pa.table(columns))

@@ -7,6 +7,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardline.functions.recodes import map_values
 from wardline.functions.values import column
 
 _QUARTER = "[0-9]{4} Q[1-4]"
@@ -28,6 +29,7 @@ def rolling_year(label: Column | str, last_quarter: str, years: int = 4) -> Colu
     """``Year 1`` (oldest) to ``Year <years>``, which ends at ``last_quarter``; null outside them."""
     if not re.fullmatch(_QUARTER, last_quarter):
         raise ValueError(f"{last_quarter!r} is not a quarter like '2023 Q2'")
-    quarters_back = quarter_index(F.lit(last_quarter)) - quarter_index(label)
-    number = years - F.floor(quarters_back / 4)
-    return F.when(number.between(1, years), F.concat(F.lit("Year "), number.cast("string")))
+    year, quarter = map(int, last_quarter.split(" Q"))
+    first = year * 4 + quarter - 4 * years
+    quarters = (divmod(first + step, 4) for step in range(4 * years))
+    return map_values(label, {f"{y} Q{q + 1}": f"Year {step // 4 + 1}" for step, (y, q) in enumerate(quarters)})

@@ -57,7 +57,8 @@ def upsert_extracts(extracts: DataFrame, store: str) -> Release:
         partial(draft.append, "encounters", changes, compact=_merge_versions),
         partial(draft.append, "quarantine", keyless),
     )
-    outcomes = union_by_name([rows.select("batch_no", has_key().alias("has_key")), changed.select("batch_no", "change")])
+    received = rows.select("batch_no", has_key().alias("has_key"))
+    outcomes = union_by_name([received, changed.select("batch_no", "change")])
     counts = outcomes.groupBy(F.lit(draft.number).alias("load_no"), "batch_no").agg(
         F.count("has_key").alias("rows"),
         F.count_if(~F.col("has_key")).alias("without_key"),

@@ -27,7 +27,7 @@ def export_extracts(flat: DataFrame, output: str) -> Release:
     written = delimited.write_delimited(in_order, path, partition_by="batch_no")
     records = _scan(spark, path).groupBy("batch_no", F.col("_metadata.file_path").alias("file"))
     counts = records.agg(F.count("*").alias("records")).join(delimited.count_lines(spark, path), "file")
-    read_back = draft.replace("line_counts", counts).agg(F.sum("records")).first()[0] or 0
+    read_back = draft.store("line_counts", counts).agg(F.sum("records")).first()[0] or 0
     reconcile_counts({"records read back": read_back}, {"records read back": written})
     draft.report(rows_written=written)
     return draft.publish()

@@ -19,13 +19,15 @@ from wardline.operators.joins import lookup_join
 from wardline.plans.reporting import infections, metrics, trends
 from wardline.plans.reporting.catalog import INFECTION_CODES, ReportSettings
 from wardline.sources.releases import Draft, Release, open_release
-from wardline.sources.tables import FACILITY_COLUMNS, INFECTION_MEASURES, Source, read_table
+from wardline.sources.tables import FACILITY_COLUMNS, INFECTION_MEASURES, Source, read_raw, read_table
 from wardline.sources.workspace import run_together
 
-INPUTS = ("facility_metrics", "quarterly_metrics", "infection_counts", "hospitals", "code_lookups", "peer_benchmarks")
+SHEETS = ("facility_metrics", "quarterly_metrics")
+INPUTS = (*SHEETS, "infection_counts", "hospitals", "code_lookups", "peer_benchmarks")
 
 _INFECTION_PANEL = (
-    "facility_name", "metric_code", "rolling_year", "sir", "expected_sir", *INFECTION_MEASURES, "sir_note", "counts_note",
+    "facility_name", "metric_code", "rolling_year", "sir", "expected_sir",
+    *INFECTION_MEASURES, "sir_note", "counts_note",
 )
 
 # A folder is named by the plain start of the facility's name and a digest of all of it.
@@ -48,7 +50,7 @@ def bundle_path(release: Release, facility_name: str) -> str:
 def _dashboard_tables(draft: Draft, inputs: Mapping[str, DataFrame], settings: ReportSettings) -> dict[str, DataFrame]:
     """The 14 tables for all facilities together, with every step's findings reported to the draft."""
     hospitals, benchmarks, counts = inputs["hospitals"], inputs["peer_benchmarks"], inputs["infection_counts"]
-    sheets = {name: inputs[name] for name in ("facility_metrics", "quarterly_metrics")}
+    sheets = {name: inputs[name] for name in SHEETS}
     titles = trends.metric_titles(inputs["code_lookups"])
     checks = {
         "benchmark_balance": metrics.benchmark_balance(sheets),
@@ -61,7 +63,7 @@ def _dashboard_tables(draft: Draft, inputs: Mapping[str, DataFrame], settings: R
         lambda: steps.facility_sheet_step(draft, sheets["facility_metrics"], settings),
         lambda: steps.quarterly_sheet_step(draft, sheets["quarterly_metrics"], settings),
         lambda: steps.infection_step(draft, counts, titles, hospitals, benchmarks, settings),
-        lambda: draft.replace_all(checks),
+        lambda: draft.write_all(checks),
     )
     scaffold = steps.scaffold_step(draft, facts, titles)
     trend_table, current_quarter, *_ = run_together(
@@ -95,13 +97,15 @@ def build_bundles(
 
     ``sources`` names each of ``INPUTS``. ``roster`` narrows the run to its ``facility_name`` values.
     """
-    inputs = {name: read_table(spark, sources[name], name) for name in INPUTS}
+    inputs = {name: (read_raw if name in SHEETS else read_table)(spark, sources[name], name) for name in INPUTS}
     draft = open_period(spark, output, settings.suffix).draft()
     names = (inputs["hospitals"] if roster is None else roster).select("facility_name").dropna().distinct()
-    names = draft.replace("roster", names.withColumn("bundle_name", F.concat("facility_name", F.lit(settings.suffix))))
+    names = draft.store("roster", names.withColumn("bundle_name", F.concat("facility_name", F.lit(settings.suffix))))
     tables = _dashboard_tables(draft, inputs, settings)
-    rows = union_labelled(tables, "table_name").join(names.withColumn("facility", _folder_column()), "facility_name")
-    draft.replace("bundles", rows.hint("rebalance", "facility"), partition_by="facility")
+    # The roster's own row gives a facility without any results its folder too.
+    rows = union_labelled({**tables, "roster": names.select("facility_name")}, "table_name")
+    rows = rows.join(names.withColumn("facility", _folder_column()), "facility_name")
+    draft.write("bundles", rows.hint("rebalance", "facility"), partition_by="facility")
     draft.report(bundle_tables={name: table.columns for name, table in tables.items()})
     return draft.publish()
 

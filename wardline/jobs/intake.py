@@ -33,7 +33,7 @@ def read_output(release: Release) -> DataFrame:
 
 def _write_with_reports(draft: Draft, records: DataFrame, reports: Mapping[str, DataFrame]) -> int:
     path = draft.new_path(ENCOUNTER_FILE)
-    rows, _ = run_together(draft.spark, lambda: write_encounter_file(records, path), lambda: draft.replace_all(reports))
+    rows, _ = run_together(draft.spark, lambda: write_encounter_file(records, path), lambda: draft.write_all(reports))
     draft.report(rows_written=rows)
     return rows
 

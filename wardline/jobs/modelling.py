@@ -31,7 +31,7 @@ def _train_and_score(
     cases = checkpoint(cases)
     is_past = F.col("disdate") < first_scored_day
     fit(cases.where(is_past)).save(draft.new_path("model"))
-    return draft.replace("scores", score(load_model(draft), cases.where(~is_past))), cases.where(is_past)
+    return draft.store("scores", score(load_model(draft), cases.where(~is_past))), cases.where(is_past)
 
 
 def train_mortality(extracts: DataFrame, output: str, first_scored_day: date) -> Release:
@@ -62,7 +62,7 @@ def peer_clusters_step(draft: Draft, prepared: DataFrame) -> DataFrame:
     """Each facility's peer group; the groups' sizes and mean profiles are stored as ``clusters``."""
     assigned = peers.assign_clusters(peers.facility_profiles(prepared))
     draft.report(profile_metrics=peers.PROFILE_METRICS)
-    return peers.cluster_distances(assigned, draft.replace("clusters", peers.cluster_profiles(assigned)))
+    return peers.cluster_distances(assigned, draft.store("clusters", peers.cluster_profiles(assigned)))
 
 
 def add_patient_sketches(extracts: DataFrame, store: str) -> Release:

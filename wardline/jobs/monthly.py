@@ -40,7 +40,7 @@ def _append(draft: Draft, history: Source | Sequence[str]) -> None:
     batches = extracts.groupBy("pcn").agg(F.min("batch_no").alias("oldest"), F.max("batch_no").alias("newest"))
     submitted = batches.where(F.col("newest") == new_batch).selectExpr("pcn", "oldest < newest AS replaced")
     run_together(
-        draft.spark, partial(merge_step, draft, extracts, ["pcn"]), partial(draft.replace, "submitted", submitted)
+        draft.spark, partial(merge_step, draft, extracts, ["pcn"]), partial(draft.write, "submitted", submitted)
     )
 
 
@@ -65,7 +65,7 @@ def _summary(records: DataFrame, submitted: DataFrame) -> DataFrame:
 def _reload(draft: Draft, rules: ReviewRules) -> None:
     records = stage(read_output(draft), "merged")
     summary = _summary(records, draft.read("submitted"))
-    run_together(draft.spark, partial(load_step, draft, records, rules), partial(draft.replace, "summary", summary))
+    run_together(draft.spark, partial(load_step, draft, records, rules), partial(draft.write, "summary", summary))
 
 
 def refresh_month(

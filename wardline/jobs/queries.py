@@ -82,8 +82,9 @@ def encounter_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill an encounter store in three loads (history, newest extract, those between), and return its content."""
     extracts, store = load_extracts(spark, data_dir), scratch_folder(spark, "store")
     oldest, newest = extracts.agg(F.min("batch_no"), F.max("batch_no")).first()
-    load = F.when(F.col("batch_no") == oldest, 1).when(F.col("batch_no") == newest, 2).otherwise(3)
-    releases = [encounter_store.upsert_extracts(extracts.where(load == number), store) for number in (1, 2, 3)]
+    batch = F.col("batch_no")
+    loads = [batch == oldest, (batch > oldest) & (batch == newest), (batch > oldest) & (batch < newest)]
+    releases = [encounter_store.upsert_extracts(extracts.where(load), store) for load in loads]
     return to_nested(encounter_store.read_store(releases[-1]), after=[*VERSION_ORDER, "first_batch_no"])
 
 
@@ -112,13 +113,13 @@ def facility_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepared_facility_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four-quarter sheet prepared for reporting, with its findings logged."""
-    sheet = load_table(spark, data_dir, "facility_metrics")
+    sheet = load_raw(spark, data_dir, "facility_metrics")
     return run_step(spark, report_steps.facility_sheet_step, sheet, REPORT_SETTINGS)
 
 
 def prepared_quarterly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarterly sheet prepared for reporting, with its findings logged."""
-    sheet = load_table(spark, data_dir, "quarterly_metrics")
+    sheet = load_raw(spark, data_dir, "quarterly_metrics")
     return run_step(spark, report_steps.quarterly_sheet_step, sheet, REPORT_SETTINGS)
 
 

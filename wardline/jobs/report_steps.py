@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.values import is_malformed, or_default, parse_number
 from wardline.operators.checks import count_where, join_audit, reconcile_counts, totals
-from wardline.operators.columns import union_labelled
+from wardline.operators.columns import null_missing, union_labelled
 from wardline.plans.reporting import infections, metrics, trends
 from wardline.plans.reporting.catalog import COHORTS, ReportSettings
 from wardline.sources.delimited import COMMA, write_delimited
@@ -29,7 +29,7 @@ def _malformed(measures: Sequence[str]) -> dict[str, Column]:
 
 def _sheet_findings(sheet: DataFrame, measures: Sequence[str]) -> dict[str, int]:
     rows = {"rows": F.lit(True), "infection_rows_removed": metrics.is_infection_row()}
-    return count_where(sheet, {**rows, **_malformed(measures)})
+    return count_where(null_missing(sheet), {**rows, **_malformed(measures)})
 
 
 def facility_sheet_step(draft: Draft, sheet: DataFrame, settings: ReportSettings) -> DataFrame:
@@ -75,7 +75,7 @@ def trend_step(draft: Draft, facts: DataFrame, scaffold: DataFrame) -> DataFrame
     """The gap-filled trend table. Rows beyond the scaffold's come from facts that were pasted twice."""
     marked, expected = run_together(
         draft.spark,
-        lambda: draft.replace("trend_table", trends.trend_table(facts, scaffold)),
+        lambda: draft.store("trend_table", trends.trend_table(facts, scaffold)),
         lambda: _expected_trend_rows(facts, scaffold),
     )
     table = marked.drop("has_fact")
@@ -105,7 +105,7 @@ def infection_step(
 ) -> DataFrame:
     """The infection report; malformed counts and the misses of its three lookups are reported."""
     yearly = infections.yearly_sir(counts, settings.infection_quarter)
-    marked = draft.replace("hai_report", infections.infection_report(yearly, titles, hospitals, benchmarks))
+    marked = draft.store("hai_report", infections.infection_report(yearly, titles, hospitals, benchmarks))
     report = marked.drop(*infections.REPORT_MARKERS)
     order = [F.asc_nulls_last(name) for name in ("facility_name", "metric_code", "rolling_year", "medicare_id")]
     malformed, lookups, _ = run_together(

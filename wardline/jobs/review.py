@@ -11,6 +11,7 @@ from wardline.functions.stays import filled_slots
 from wardline.functions.values import is_in, or_default, parse_date
 from wardline.layout import CODED_FAMILIES, ENCOUNTER_KEY, FLAT_COLUMNS, RECORD_COLUMNS, REQUIRED_FIELDS
 from wardline.operators.checks import reconcile_counts, totals
+from wardline.operators.columns import null_missing
 from wardline.operators.dedupe import duplicate_counts
 from wardline.operators.profiling import describe_dates, profile_columns
 from wardline.operators.records import to_flat
@@ -18,7 +19,7 @@ from wardline.plans.review import attributes, audits, tables
 from wardline.plans.review.tables import STANDARD_RULES, ReviewRules
 from wardline.sources.encounters import open_extracts
 from wardline.sources.releases import Draft, Release, open_release
-from wardline.sources.tables import Source, read_table
+from wardline.sources.tables import Source, open_source, read_table
 from wardline.sources.workspace import run_together, stage
 
 REVIEW_TABLES = ("discharges", "diagnoses", "procedures", "physicians")
@@ -36,7 +37,7 @@ def stage_records(extracts: DataFrame) -> DataFrame:
 
 def describe_step(draft: Draft, records: DataFrame, lookups: DataFrame, organization: str) -> DataFrame:
     """The records with their attribute descriptions; the matches of each code list are stored."""
-    draft.replace("lookup_matches", attributes.lookup_match_audit(records, lookups))
+    draft.write("lookup_matches", attributes.lookup_match_audit(records, lookups))
     return attributes.describe_records(records, lookups, organization)
 
 
@@ -51,7 +52,7 @@ def load_step(draft: Draft, records: DataFrame, rules: ReviewRules, physicians:
     expected = totals(records, {"discharges": F.count("*"), **slots})
     if physicians is not None:
         loads["physicians"], expected["physicians"] = tables.physician_table(physicians), physicians.count()
-    draft.replace_all(loads)
+    draft.write_all(loads)
     stored = dict(zip(loads, run_together(draft.spark, *[draft.read(name).count for name in loads])))
     reconcile_counts(stored, expected)
     draft.report(stored_rows=stored)
@@ -73,7 +74,7 @@ def run_review(
     """
     extracts = open_extracts(spark, encounters, required=[*REQUIRED_FIELDS, *attributes.ATTRIBUTES])
     lookups = read_table(spark, code_lists, "code_lookups")
-    physician_list = read_table(spark, physicians, "physicians")
+    physician_list = null_missing(open_source(spark, physicians))
     dropped = is_in("provnum", rules.dropped_providers)
     records = stage_records(extracts.rows.where(~dropped))
     malformed = audits.malformed_values(records)
@@ -82,7 +83,7 @@ def run_review(
 
     draft = open_release(spark, output).draft()
     draft.report(extracts=extracts.findings, dropped_provider_rows=extracts.rows.where(dropped).count())
-    draft.replace_all(
+    draft.write_all(
         {
             "malformed_values": malformed,
             "column_profile": profile_columns(to_flat(records, ["copies"]), FLAT_COLUMNS, weight="copies"),

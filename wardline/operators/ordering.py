@@ -32,31 +32,40 @@ def top_rows(
     return df.withColumn(place, number).where(F.col(place) <= limit)
 
 
-def running_total(
-    df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], weight: Column | str
-) -> DataFrame:
-    """Add ``running``, the sum of ``weight`` up to and including each row of a key, and its ``total``.
+def _in_blocks(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
+    """The sorted rows, each with the ``_block`` of its key and partition, and a ``_row`` id that is consecutive there.
 
-    The blocks are the partitions of a range shuffle. Their bounds come from a sample, so they are
-    checkpointed: a lost executor cannot move a row to another block halfway through.
+    The partitions' bounds come from a sample, so the rows are checkpointed: a lost executor cannot
+    move one to another block halfway through.
     """
-    weight = column(weight)
+    in_order = df.repartitionByRange(*keys, *order_by).sortWithinPartitions(*keys, *order_by)
     block = F.struct(*keys, F.spark_partition_id().alias("_range"))
-    rows = checkpoint(df.repartitionByRange(*keys, *order_by).withColumn("_block", block))
+    return checkpoint(in_order.withColumns({"_block": block, "_row": F.monotonically_increasing_id()}))
+
+
+def _block_offsets(rows: DataFrame, keys: Sequence[str], weight: Column | str) -> DataFrame:
+    """Each block's first row id, the weight of its key's earlier blocks, and the key's ``total``."""
+    blocks = rows.groupBy("_block").agg(F.sum(weight).alias("_weight"), F.min("_row").alias("_first_row"))
     group = Window.partitionBy(*[f"_block.{key}" for key in keys])
-    offsets = rows.groupBy("_block").agg(F.sum(weight).alias("_weight")).select(
-        "_block",
-        (F.sum("_weight").over(so_far(group.orderBy("_block._range"))) - F.col("_weight")).alias("_offset"),
-        F.sum("_weight").over(group).alias("total"),
-    )
-    within_block = F.sum(weight).over(so_far(Window.partitionBy("_block").orderBy(*order_by)))
-    placed = rows.join(offsets, "_block").withColumn("running", F.col("_offset") + within_block)
-    return placed.drop("_block", "_offset")
+    offset = F.sum("_weight").over(so_far(group.orderBy("_first_row"))) - F.col("_weight")
+    return blocks.select("_block", "_first_row", offset.alias("_offset"), F.sum("_weight").over(group).alias("total"))
+
+
+def running_total(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], weight: str) -> DataFrame:
+    """Add ``running``, the sum of ``weight`` up to and including each row of a key, and its ``total``."""
+    rows = _in_blocks(df, keys, order_by)
+    running = F.col("_offset") + F.sum(weight).over(so_far(Window.partitionBy("_block").orderBy("_row")))
+    placed = rows.join(_block_offsets(rows, keys, weight), "_block")
+    return placed.select(*df.columns, running.alias("running"), "total")
 
 
 def number_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], place: str) -> DataFrame:
     """Number the rows of each key, or with no keys the whole table, from 1 in the column ``place``."""
-    return running_total(df, keys, order_by, F.lit(1)).withColumnRenamed("running", place).drop("total")
+    rows = _in_blocks(df, keys, order_by)
+    offsets = _block_offsets(rows, keys, F.lit(1))
+    # Without keys there is one block per shuffle partition, which is few enough to broadcast.
+    placed = rows.join(offsets if keys else F.broadcast(offsets), "_block")
+    return placed.select(*df.columns, F.expr("_offset + _row - _first_row + 1").alias(place))
 
 
 @dataclass(frozen=True)

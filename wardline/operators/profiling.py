@@ -22,7 +22,8 @@ def _per_column(df: DataFrame, columns: Sequence[str], *aggregates: Column) -> D
     column gets a row, with null aggregates if it has no cells.
     """
     others = [name for name in df.columns if name not in columns]
-    cells = df.selectExpr(*others, f"posexplode(array({', '.join(columns)})) AS (place, value)")
+    rows = df.selectExpr(*others, f"array({', '.join(columns)}) AS cells")
+    cells = rows.selectExpr(*others, "posexplode_outer(cells) AS (place, value)")
     cells = cells.where(F.col("value").isNotNull()).withColumn("is_marker", F.expr(is_marker_sql("value")))
     names = df.sparkSession.range(1, numPartitions=1).select(
         F.posexplode(text_array(columns)).alias("place", "column_name")

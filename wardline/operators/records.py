@@ -19,12 +19,12 @@ def _trim_sql(array: str) -> str:
     return f"slice({array}, 1, coalesce({last_filled}, 0))"
 
 
-def _gather_sql(slots: Sequence[str]) -> str:
-    """SQL for an array of the expressions, up to the last one that is neither null nor empty."""
+def _gather_sql(slots: Sequence[str], is_filled: str) -> str:
+    """SQL for an array of the expressions, up to the last one that passes the test ``is_filled``."""
     if not slots:
         return _NO_SLOTS
     last_first = reversed(list(enumerate(slots, start=1)))
-    length = " ".join(f"WHEN {slot} != '' THEN {place}" for place, slot in last_first)
+    length = " ".join(f"WHEN {slot} {is_filled} THEN {place}" for place, slot in last_first)
     return f"slice(array({', '.join(slots)}), 1, CASE {length} ELSE 0 END)"
 
 
@@ -39,12 +39,16 @@ def build_records(
     fields: Mapping[str, str],
     slots: Mapping[str, Sequence[str]],
     keep: Sequence[str] = (),
+    is_filled: str = "IS NOT NULL",
 ) -> DataFrame:
-    """Records from SQL for each single field and each slot, with missing markers as null."""
+    """Records from SQL for each single field and each slot, with missing markers as null.
+
+    ``is_filled`` is a cheap test that the source's unused slots fail; it spares them the full check.
+    """
     gathered = df.selectExpr(
         *keep,
         *[f"{source} AS {name}" for name, source in fields.items()],
-        *[f"{_gather_sql(slots.get(array, ()))} AS {array}" for array in SLOT_ARRAYS],
+        *[f"{_gather_sql(slots.get(array, ()), is_filled)} AS {array}" for array in SLOT_ARRAYS],
     )
     return gathered.selectExpr(
         *keep,
@@ -73,20 +77,16 @@ def to_flat(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return records.selectExpr(*keep, *[slots.get(name, name) for name in FLAT_COLUMNS])
 
 
-def padded(array: Column | str, size: int) -> Column:
-    """A slot array filled up with nulls to its full size."""
-    return F.concat(array, F.array_repeat(F.lit(None).cast("string"), size - F.size(array)))
+def _all_slots(family: SlotFamily) -> Column:
+    slot = f"struct<code: string, `{family.detail_name}`: string>"
+    used = F.arrays_zip(family.codes, family.details).cast(f"array<{slot}>")
+    unused = family.size - F.greatest(F.size(family.codes), F.size(family.details))
+    return F.concat(used, F.array_repeat(F.struct(F.lit(None), F.lit(None)).cast(slot), unused)).alias(family.name)
 
 
 def to_nested(records: DataFrame, before: Sequence[str] = (), after: Sequence[str] = ()) -> DataFrame:
     """The header columns and, per family, one array with a code-and-detail struct for every slot."""
-    families = [
-        F.arrays_zip(padded(family.codes, family.size), family.details)
-        .cast(f"array<struct<code: string, `{family.detail_name}`: string>>")
-        .alias(family.name)
-        for family in FAMILIES
-    ]
-    return records.select(*before, *HEADER_COLUMNS, *families, *after)
+    return records.select(*before, *HEADER_COLUMNS, *map(_all_slots, FAMILIES), *after)
 
 
 def unpivot_slots(records: DataFrame, family: SlotFamily, keep: Sequence[Column | str]) -> DataFrame:

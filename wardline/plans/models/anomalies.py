@@ -1,8 +1,8 @@
 """Deliveries that depart from what their provider usually sends.
 
-Scores are roughly standard normal for an ordinary delivery. Counts and shares go through
-variance-stabilizing transforms (square root, arcsine), which keeps small providers from raising
-false alarms; an allowance for ordinary drift does the same for very large ones.
+A score is the signed root of a deviance, so it is roughly standard normal for an ordinary delivery,
+even with few rows. An allowance for ordinary drift keeps very large providers from being flagged
+for differences that are certain but tiny.
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ from wardline.sources.workspace import checkpoint
 VOLUME_DRIFT = 0.1
 SHARE_DRIFT = 0.05
 
+# Extracts overlap, so the rows of a provider's other deliveries hold each stay about twice.
+OVERLAP = 2
+
 _DELIVERY = ("provnum", "batch_no")
 _TRAIT = ("aspect", "trait")
 
@@ -36,6 +39,11 @@ def _traits() -> Column:
     return F.stack(F.lit(len(traits)), *[part for aspect, trait in traits for part in (F.lit(aspect), trait)])
 
 
+def _deviance(observed: Column, expected: Column) -> Column:
+    surprise = or_default(observed * F.log(F.try_divide(observed, expected)), 0.0)
+    return F.greatest(2 * (surprise - observed + expected), F.lit(0.0))
+
+
 def _volume_scores(sizes: DataFrame) -> DataFrame:
     """Each delivery's rows against the provider's median share of an extract, absent deliveries included."""
     batches = sizes.groupBy("batch_no").agg(F.sum("row_count").alias("batch_rows"))
@@ -44,8 +52,8 @@ def _volume_scores(sizes: DataFrame) -> DataFrame:
     due = providers.select("provnum", "since", F.inline("batches")).where("batch_no >= since")
     deliveries = lookup_join(due, sizes, _DELIVERY).fillna({"row_count": 0})
     usual_share = F.median(F.col("row_count") / F.col("batch_rows")).over(Window.partitionBy("provnum"))
-    expected = F.col("expected_rows")
-    score = 2 * (F.sqrt("row_count") - F.sqrt(expected)) / F.sqrt(1 + VOLUME_DRIFT**2 * expected)
+    rows, expected = F.col("row_count"), F.greatest("expected_rows", F.lit(0.5))
+    score = F.signum(rows - expected) * F.sqrt(_deviance(rows, expected) / (1 + VOLUME_DRIFT**2 * expected))
     return deliveries.select(
         *_DELIVERY, "row_count", (usual_share * F.col("batch_rows")).alias("expected_rows")
     ).withColumn("volume_score", score)
@@ -57,9 +65,20 @@ def _share_scores(tallies: DataFrame, sizes: DataFrame) -> DataFrame:
     other_rows = F.sum("row_count").over(Window.partitionBy("provnum")) - F.col("row_count")
     comparable = sizes.withColumn("other_rows", other_rows).where("other_rows > 0")
     cells = lookup_join(null_safe_join(comparable, usual, ["provnum"]), tallies).fillna({"rows": 0})
-    share, usual_share = F.expr("rows / row_count"), F.expr("(trait_rows - rows) / other_rows")
-    spread = F.sqrt(1 / F.col("row_count") + 1 / F.col("other_rows") + SHARE_DRIFT**2)
-    score = 2 * (F.asin(F.sqrt(share)) - F.asin(F.sqrt(usual_share))) / spread
+    share, others = F.expr("rows / row_count"), F.expr("(trait_rows - rows) / other_rows")
+    # One faulty delivery spoils the others' joint share, and the median is erratic for small
+    # deliveries. Any share between the two therefore counts as usual.
+    median = F.median(share).over(Window.partitionBy("provnum", *_TRAIT))
+    cells = cells.withColumn("usual_share", F.sort_array(F.array(share, others, median))[1])
+    here, elsewhere, usual_share = F.col("row_count"), F.col("other_rows") / OVERLAP, F.col("usual_share")
+    pooled = (here * share + elsewhere * usual_share) / (here + elsewhere)
+    deviance = sum(
+        size * (_deviance(part, pooled) + _deviance(1 - part, 1 - pooled))
+        for size, part in ((here, share), (elsewhere, usual_share))
+    )
+    allowance = 1 + SHARE_DRIFT**2 / (1 / here + 1 / elsewhere)
+    cells = cells.withColumn("score", F.signum(share - usual_share) * F.sqrt(deviance / allowance))
+    score = F.col("score")
 
     def most_unusual(aspect: str) -> Column:
         finding = F.struct(F.abs(score), F.col("trait").alias(f"{aspect}_trait"), score.alias(f"{aspect}_score"))
@@ -81,4 +100,4 @@ def score_deliveries(extracts: DataFrame, threshold: float = 4.0) -> DataFrame:
     scored = lookup_join(_volume_scores(sizes), _share_scores(tallies.where("aspect != 'volume'"), sizes))
     alarms = [F.when(F.abs(f"{aspect}_score") > threshold, aspect) for aspect in ("volume", "fill", "mix")]
     reasons = F.nullif(F.concat_ws(", ", *alarms), F.lit(""))
-    return scored.withColumns({"reasons": reasons, "anomalous": or_default(reasons.isNotNull(), False)})
+    return scored.withColumns({"reasons": reasons, "anomalous": reasons.isNotNull()})

@@ -28,7 +28,8 @@ def assign_clusters(profiles: DataFrame, clusters: int = 5, seed: int = 0) -> Da
     profiles = checkpoint(profiles)
     if profiles.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0))
-    kmeans = KMeans(featuresCol="profile", predictionCol="cluster_id", k=clusters, seed=seed, maxIter=100)
+    # Only the row solver copes with fewer different profiles than clusters.
+    kmeans = KMeans(featuresCol="profile", predictionCol="cluster_id", k=clusters, seed=seed, maxIter=100, solver="row")
     return kmeans.fit(profiles).transform(profiles)
 
 

@@ -72,10 +72,8 @@ def mortality_cases(extracts: DataFrame) -> DataFrame:
 
 
 def fit_mortality(cases: DataFrame) -> PipelineModel:
-    """A logistic regression. Terms are not standardized, so the penalty shrinks the rare ones most."""
-    learner = LogisticRegression(
-        labelCol="died", family="binomial", regParam=5e-4, standardization=False, maxIter=40, tol=1e-4
-    )
+    """A logistic regression with a lasso penalty, which leaves out the many terms that tell nothing."""
+    learner = LogisticRegression(labelCol="died", family="binomial", regParam=0.002, elasticNetParam=1.0, maxIter=20)
     return _fit(cases, learner, max_terms=20_000)
 
 

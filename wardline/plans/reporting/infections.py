@@ -49,7 +49,8 @@ def yearly_sir(counts: DataFrame, last_quarter: str) -> DataFrame:
     """Each facility's ratio per measure and rolling year, suppressed under one expected infection."""
     yearly = in_rolling_years(counts, last_quarter).groupBy(*YEARLY_KEY).agg(*pooled_ratio())
     note = F.when(F.isnull("sir"), SUPPRESSED_NOTE).alias("sir_note")
-    return yearly.select("medicare_id", "measure_name", _report_code(), "rolling_year", *INFECTION_MEASURES, "sir", note)
+    labels = ["medicare_id", "measure_name", _report_code(), "rolling_year"]
+    return yearly.select(*labels, *INFECTION_MEASURES, "sir", note)
 
 
 def composite(yearly: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Preparing the two metric sheets, and the dashboard tables that are plain selections from them."""
+"""Preparing the two metric sheets, and the dashboard tables that are plain selections from them.
+
+Pass the sheets raw, with their missing markers: the benchmark is then picked in the scan itself.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.recodes import map_values, recode_values
 from wardline.functions.values import is_in, parse_number
-from wardline.operators.columns import union_labelled
+from wardline.operators.columns import null_missing, union_labelled
 from wardline.operators.joins import lookup_join
 from wardline.plans.reporting import catalog
 from wardline.sources.tables import FACILITY_COLUMNS, FACILITY_MEASURES, METRIC_LABELS, QUARTERLY_MEASURES
@@ -21,7 +24,7 @@ def is_infection_row() -> Column:
 
 
 def _reported_rows(sheet: DataFrame, benchmark: str) -> DataFrame:
-    return sheet.where((F.col("benchmark_name") == benchmark) & ~is_infection_row())
+    return null_missing(sheet.where((F.col("benchmark_name") == benchmark) & ~is_infection_row()))
 
 
 def _prepare(sheet: DataFrame, measures: Sequence[str], benchmark: str) -> DataFrame:
@@ -97,7 +100,7 @@ def _labels(sheets: Mapping[str, DataFrame]) -> DataFrame:
 
 def benchmark_balance(sheets: Mapping[str, DataFrame]) -> DataFrame:
     """Whether each facility has as many rows under every benchmark, its spending rows apart."""
-    rows = _labels(sheets).dropna(subset=["medicare_id", "benchmark_name"]).where(~is_infection_row())
+    rows = null_missing(_labels(sheets)).dropna(subset=["medicare_id", "benchmark_name"]).where(~is_infection_row())
     is_allowed = (F.col("metric_code") == catalog.SPENDING) & (F.col("benchmark_name") == catalog.TOP_DECILE)
     counts = rows.groupBy("table_name", "medicare_id", "benchmark_name").agg(
         F.count("*").alias("row_count"), F.count_if(is_allowed).alias("allowance")

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline.defaults import REPORT_SETTINGS
 from wardline.plans.reporting import infections, metrics, trends
-from wardline.sources.tables import load_table
+from wardline.sources.tables import load_raw, load_table
 
 
 def load_four_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four-quarter sheet, prepared for reporting."""
-    return metrics.prepare_facility_metrics(load_table(spark, data_dir, "facility_metrics"), REPORT_SETTINGS.benchmark)
+    return metrics.prepare_facility_metrics(load_raw(spark, data_dir, "facility_metrics"), REPORT_SETTINGS.benchmark)
 
 
 def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarterly sheet, prepared for reporting."""
-    sheet = load_table(spark, data_dir, "quarterly_metrics")
+    sheet = load_raw(spark, data_dir, "quarterly_metrics")
     return metrics.prepare_quarterly_metrics(sheet, REPORT_SETTINGS.benchmark)
 
 
@@ -26,7 +26,7 @@ def load_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sheets(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {table: load_table(spark, data_dir, table) for table in ("facility_metrics", "quarterly_metrics")}
+    return {table: load_raw(spark, data_dir, table) for table in ("facility_metrics", "quarterly_metrics")}
 
 
 def performance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

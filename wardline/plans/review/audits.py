@@ -11,8 +11,9 @@ from wardline.errors import InputError
 from wardline.functions.measures import MONEY_NOISE, percent, snap_to_zero
 from wardline.functions.values import is_malformed, or_default, parse_date, parse_number
 from wardline.layout import CHARGES, CODED_FAMILIES, ENCOUNTER_KEY, HEADER_DATES, PROCEDURES, REQUIRED_FIELDS
-from wardline.operators.columns import stack, text_array, union_by_name
-from wardline.operators.records import padded, unpivot_slots
+from wardline.operators.columns import stack, text_array, union_by_name, union_labelled
+from wardline.operators.joins import lookup_join
+from wardline.operators.records import unpivot_slots
 from wardline.plans.encounters import current_encounters
 from wardline.sources.workspace import checkpoint
 
@@ -87,23 +88,38 @@ def provider_record_counts(records: DataFrame, hospitals: DataFrame) -> DataFram
 
 
 def slot_count_reconciliation(records: DataFrame) -> DataFrame:
-    """What every diagnosis and procedure slot holds across the records, and the long rows that it gives."""
-    families = {
-        family.label: {"codes": padded(family.codes, family.size), "details": family.details}
-        for family in CODED_FAMILIES
-    }
-    slots = records.select(stack("family", families)).select("*", F.posexplode("codes").alias("seq", "code"))
-    code, detail = F.isnotnull("code"), F.get("details", "seq").isNotNull()
-    counts = slots.groupBy("family", "seq").agg(
-        F.count("*").alias("record_count"),
-        F.count_if(code & detail).alias("code_and_detail"),
-        F.count_if(code & ~detail).alias("code_only"),
-        F.count_if(~code & detail).alias("detail_only"),
-        F.count_if(~code & ~detail).alias("neither"),
-        F.count_if(code).alias("long_rows"),
+    """What every diagnosis and procedure slot holds across the records, and the long rows that it gives.
+
+    Only slots up to a record's last filled one are expanded. Every record counts under slot 0, so
+    the empty slots follow by subtraction.
+    """
+    families = {family.label: {"codes": family.codes, "details": family.details} for family in CODED_FAMILIES}
+    used = records.select(stack("family", families)).selectExpr(
+        "family", "posexplode_outer(arrays_zip(codes, details)) AS (seq, slot)"
+    )
+    code, detail = F.isnotnull("slot.codes"), F.isnotnull("slot.details")
+    contents = {"code_and_detail": code & detail, "code_only": code & ~detail, "detail_only": ~code & detail}
+    counts = used.groupBy("family", or_default("seq", 0).alias("seq")).agg(
+        F.count("*").alias("reached"), *[F.count_if(holds).alias(name) for name, holds in contents.items()]
+    )
+    all_slots = union_labelled(
+        {
+            family.label: records.sparkSession.range(family.size, numPartitions=1).selectExpr("int(id) AS seq")
+            for family in CODED_FAMILIES
+        },
+        "family",
+    )
+    in_order = Window.partitionBy("family").orderBy("seq")
+    record_count, long_rows = F.first("reached").over(in_order), F.expr("code_and_detail + code_only")
+    return lookup_join(all_slots, counts).fillna(0).select(
+        "family",
+        "seq",
+        record_count.alias("record_count"),
+        *contents,
+        (record_count - long_rows - F.col("detail_only")).alias("neither"),
+        long_rows.alias("long_rows"),
+        (long_rows <= F.lag(long_rows).over(in_order)).alias("falling"),
     )
-    preceding = F.lag("long_rows").over(Window.partitionBy("family").orderBy("seq"))
-    return counts.withColumn("falling", F.col("long_rows") <= preceding)
 
 
 def procedure_date_exceptions(extracts: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def _nested(family: SlotFamily) -> str:
 
 def _cleaned(table: str, *other_columns: str) -> str:
     text = f"COLUMNS(* EXCLUDE ({', '.join(other_columns)}))" if other_columns else "COLUMNS(*)"
-    columns = ", ".join([*other_columns, f"CASE WHEN NOT list_contains([{MARKERS}], {text}) THEN {text} END"])
+    columns = ", ".join([*other_columns, f"list_filter([{text}], lambda cell: cell NOT IN ({MARKERS}))[1]"])
     return f"SELECT {columns} FROM {table}"
 
 
@@ -111,8 +111,9 @@ VIEWS = {
     "clean_quarterly_metrics": _cleaned("quarterly_metrics"),
     "clean_infections": _cleaned("infection_counts"),
     "clean_benchmarks": f"""
-        SELECT sheet_name, metric_code, benchmark_class, nullif(winners, 'NaN') AS winners,
-               nullif(non_winners, 'NaN') AS non_winners, nullif(expected_sir, 'NaN') AS expected_sir
+        SELECT sheet_name, metric_code, benchmark_class, if(isnan(winners), NULL, winners) AS winners,
+               if(isnan(non_winners), NULL, non_winners) AS non_winners,
+               if(isnan(expected_sir), NULL, expected_sir) AS expected_sir
         FROM ({_cleaned("peer_benchmarks", "winners", "non_winners", "expected_sir")})""",
     "distinct_records": "SELECT DISTINCT * EXCLUDE (line_id, batch_no, received_at) FROM extracts",
     "current_encounters": f"""
@@ -126,7 +127,8 @@ VIEWS = {
             string_split(raw_line::VARCHAR, '\x'),
             lambda piece, place: CASE
                 WHEN place = 1 THEN piece
-                WHEN piece[1] IN ('8', '9') THEN '{_WINDOWS_CHARACTERS}'[('0x' || piece[:2])::INTEGER - 127] || piece[3:]
+                WHEN piece[1] IN ('8', '9')
+                    THEN '{_WINDOWS_CHARACTERS}'[('0x' || piece[:2])::INTEGER - 127] || piece[3:]
                 ELSE chr(('0x' || piece[:2])::INTEGER) || piece[3:] END), '') AS line
         FROM legacy_records""",
     "legacy_fields": rf"""

@@ -19,7 +19,7 @@ from wardline.operators.checks import reconcile_counts
 from wardline.operators.columns import conform_layout, layout_drift, require_columns, union_by_name
 from wardline.operators.records import to_flat, to_records
 from wardline.sources import delimited
-from wardline.sources.tables import Source, is_text_file, load_raw, open_source
+from wardline.sources.tables import Source, is_text_file, load_raw, open_source, with_declared_types
 
 LINEAGE_COLUMNS = ("line_id", "batch_no", "received_at")
 
@@ -38,7 +38,10 @@ def load_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_extracts(
-    spark: SparkSession, sources: Source | Sequence[str], required: Sequence[str] = ENCOUNTER_KEY
+    spark: SparkSession,
+    sources: Source | Sequence[str],
+    required: Sequence[str] = ENCOUNTER_KEY,
+    first_batch_no: int = 1,
 ) -> Extracts:
     """Open one table that has ``batch_no`` and ``line_id``, or delimited files from oldest to newest.
 
@@ -49,8 +52,8 @@ def open_extracts(
     if not sources or (len(sources) > 1 and not all(map(is_text_file, sources))):
         raise InputError("give either one table of extracts or any number of delimited files")
     frames, findings, lines_before = [], [], 0
-    for batch_no, source in enumerate(sources, start=1):
-        df = open_source(spark, source)
+    for batch_no, source in enumerate(sources, start=first_batch_no):
+        df = with_declared_types(open_source(spark, source), "encounter_extracts")
         name = source if isinstance(source, str) else "the extract table"
         require_columns(df, required, name)
         finding = {"source": name, **layout_drift(df.drop(*LINEAGE_COLUMNS), FLAT_COLUMNS)}

@@ -48,11 +48,12 @@ def split_fields(line: Column) -> Column:
 def parse_legacy_lines(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFrame:
     """One record per line as submitted, with its ``field_count``; absent fields are null."""
     text = lines.select(*keep, decode_windows_1252("raw_line").alias("line"))
-    split = text.select(*keep, split_fields(F.col("line")).alias("fields"))
-    counted = split.selectExpr("*", "IF(fields = array(''), 0, size(fields)) AS field_count")
+    line = F.col("line")
+    split = text.select(*keep, F.when(line == "", F.array()).otherwise(split_fields(line)).alias("fields"))
+    counted = split.withColumn("field_count", F.size("fields"))
     header = dict.fromkeys(HEADER_COLUMNS, "CAST(NULL AS STRING)")
     header.update({name: f"get(fields, {place})" for name, place in LEGACY_HEADER_POSITIONS.items()})
     slots = {
         array: [f"get(fields, {place})" for place in places] for array, places in LEGACY_SLOT_POSITIONS.items()
     }
-    return build_records(counted, header, slots, [*keep, "field_count"])
+    return build_records(counted, header, slots, [*keep, "field_count"], is_filled="!= ''")

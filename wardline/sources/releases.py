@@ -81,15 +81,19 @@ class Draft(Release):
         self.tables[name] = {"folders": [self._folder(name)]}
         return self.path(name)
 
-    def replace(self, table: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Make ``df`` the whole table, and return it as stored."""
+    def write(self, table: str, df: DataFrame, partition_by: str | None = None) -> None:
+        """Make ``df`` the whole table."""
         df.write.parquet(f"{self.root}/{self._folder(table)}", partitionBy=partition_by)
         self.tables[table] = {"folders": [self._folder(table)], "schema": df.schema.jsonValue()}
-        return self.read(table)
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace several tables, writing them side by side."""
-        run_together(self.spark, *[partial(self.replace, table, df) for table, df in tables.items()])
+    def write_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Write several tables side by side."""
+        run_together(self.spark, *[partial(self.write, table, df) for table, df in tables.items()])
+
+    def store(self, table: str, df: DataFrame) -> DataFrame:
+        """Write a table and return it as stored, so that it is not computed again."""
+        self.write(table, df)
+        return self.read(table)
 
     def append(
         self, table: str, df: DataFrame, compact: Callable[[DataFrame], DataFrame] | None = None
@@ -102,7 +106,7 @@ class Draft(Release):
         if compact and len(earlier) >= MAX_FOLDERS:
             earlier = [self._folder(f"{table}-compacted")]
             compact(self.read(table)).write.parquet(f"{self.root}/{earlier[0]}")
-        added = self.replace(table, df)
+        added = self.store(table, df)
         self.tables[table]["folders"][:0] = earlier
         return added
 

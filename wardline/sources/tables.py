@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
+    DataType,
     DoubleType,
     IntegerType,
     LongType,
@@ -20,7 +22,7 @@ from pyspark.sql.types import (
 from wardline.errors import InputError
 from wardline.functions.values import parse_number
 from wardline.layout import FLAT_COLUMNS, HEADER_COLUMNS
-from wardline.operators.columns import null_missing, require_columns
+from wardline.operators.columns import conform_layout, null_missing, require_columns, union_labelled
 from wardline.sources.delimited import COMMA, PIPE, read_delimited, text_schema
 
 # A DataFrame; ``table:<name>`` for a catalog table; or a path. A path ending in ``.parquet`` is
@@ -39,6 +41,7 @@ QUARTERLY_MEASURES = (
     "qualified", "observed_src", "expected_src", "oe_ratio_src", "observed", "expected", "oe_ratio",
 )
 INFECTION_MEASURES = ("observed_c", "expected_c")
+_MEASURES = {*FACILITY_MEASURES, *QUARTERLY_MEASURES, *INFECTION_MEASURES}
 
 SCHEMAS = {
     "encounter_extracts": StructType(
@@ -69,6 +72,14 @@ SCHEMAS = {
     ),
 }
 
+# Declared columns that a source may lack; they are read as null.
+OPTIONAL_COLUMNS = {
+    "split_discharges": (
+        "mrn", "spttype", "admdate", "totalclm", "zip", "dob", "sex", "attmd", "opermd", "conmd1", "conmd2", "conmd3",
+    ),
+    "hospitals": ("fac_id",),
+}
+
 # Headings in delivered files that stand for a declared column, once put in lower snake case.
 HEADING_ALIASES = {
     "proc": "prccode",
@@ -101,25 +112,32 @@ def open_source(spark: SparkSession, source: Source) -> DataFrame:
     return df if names == df.columns else df.toDF(*names)
 
 
-def read_raw(spark: SparkSession, source: Source, table: str) -> DataFrame:
-    """A source with exactly the declared columns and types of ``table``, missing markers left in.
+def _as_declared(field: StructField, found: DataType) -> Column:
+    """Only measures may come as numbers: an identifier would already have lost its leading zeros."""
+    if field.dataType == StringType() and field.name not in _MEASURES:
+        raise InputError(f"{field.name} must be text, not {found.simpleString()}")
+    if (found, field.dataType) == (StringType(), DoubleType()):
+        return parse_number(field.name)
+    return F.col(field.name).cast(field.dataType)
 
-    Text is never made from numbers, because an identifier's leading zeros would already be lost.
-    """
-    declared = SCHEMAS[table]
-    df = open_source(spark, source)
-    require_columns(df, declared.names, table)
+
+def with_declared_types(df: DataFrame, table: str) -> DataFrame:
+    """``df`` with the declared type in each of its columns that ``table`` has."""
     found = {field.name: field.dataType for field in df.schema}
-    casts = {}
-    for field in declared:
-        if found[field.name] == field.dataType:
-            continue
-        if field.dataType == StringType() and field.name not in (*FACILITY_MEASURES, *QUARTERLY_MEASURES, *INFECTION_MEASURES):
-            raise InputError(f"{table}.{field.name} must be text, not {found[field.name].simpleString()}")
-        is_number_text = (found[field.name], field.dataType) == (StringType(), DoubleType())
-        casts[field.name] = parse_number(field.name) if is_number_text else F.col(field.name).cast(field.dataType)
-    df = df.withColumns(casts) if casts else df
-    return df if df.columns == declared.names else df.select(*declared.names)
+    casts = {
+        field.name: _as_declared(field, found[field.name])
+        for field in SCHEMAS[table]
+        if found.get(field.name, field.dataType) != field.dataType
+    }
+    return df.withColumns(casts) if casts else df
+
+
+def read_raw(spark: SparkSession, source: Source, table: str) -> DataFrame:
+    """A source with exactly the declared columns and types of ``table``, missing markers left in."""
+    declared = SCHEMAS[table].names
+    df = open_source(spark, source)
+    require_columns(df, [name for name in declared if name not in OPTIONAL_COLUMNS.get(table, ())], table)
+    return conform_layout(with_declared_types(df, table), declared)
 
 
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
@@ -127,6 +145,19 @@ def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     return null_missing(read_raw(spark, source, table))
 
 
+def read_code_lists(spark: SparkSession, lists: Mapping[str, Source]) -> DataFrame:
+    """``code_lookups`` from one source per list, each of which begins with a code and its description."""
+    opened = {name: open_source(spark, source) for name, source in lists.items()}
+    pairs = {name: df.select(*df.columns[:2]).toDF("code", "description") for name, df in opened.items()}
+    return read_table(spark, union_labelled(pairs, "list_name"), "code_lookups")
+
+
+def read_peer_benchmarks(spark: SparkSession, sheets: Mapping[str, Source]) -> DataFrame:
+    """``peer_benchmarks`` from the separate sheets ``class`` and ``infection``."""
+    opened = {name: open_source(spark, source) for name, source in sheets.items()}
+    return read_table(spark, union_labelled(opened, "sheet_name"), "peer_benchmarks")
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Where a data folder keeps a table."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"

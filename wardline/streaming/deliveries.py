@@ -14,6 +14,9 @@ from wardline.operators.dedupe import keep_last
 from wardline.sources.releases import Draft, Release, open_release
 from wardline.sources.workspace import scratch_folder
 
+# A replayed delivery is cut into enough files to keep all cores busy, but none much smaller than this.
+MIN_FILE_ROWS = 20_000
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType, files_per_delivery: int = 1_000
@@ -26,7 +29,9 @@ def replay(table: DataFrame, deliveries: int = 3) -> DataFrame:
     """All rows of a table as a stream of several deliveries, to fill a new stream's output from history."""
     spark = table.sparkSession
     folder = scratch_folder(spark, "deliveries")
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / deliveries)).parquet(folder)
+    delivery_rows = math.ceil(table.count() / deliveries)
+    files_each = min(2 * spark.sparkContext.defaultParallelism, delivery_rows // MIN_FILE_ROWS + 1)
+    table.write.option("maxRecordsPerFile", math.ceil(delivery_rows / files_each)).parquet(folder)
     files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
     return read_arrivals(spark, folder, table.schema, math.ceil(files / deliveries))
 

@@ -1,36 +1,31 @@
-"""Streams over arriving extract rows. Each takes flat rows and starts its queries."""
+"""Streams over arriving extracts. Each takes the result of ``read_arriving_extracts`` and starts its queries."""
 
 from __future__ import annotations
 
 import operator
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardline.functions.measures import MONEY_NOISE, snap_to_zero
 from wardline.functions.stays import died
 from wardline.functions.values import flag, is_malformed, or_default, parse_date, parse_number
-from wardline.layout import (
-    DIAGNOSES,
-    ENCOUNTER_KEY,
-    FLAT_COLUMNS,
-    HEADER_DATES,
-    RECORD_COLUMNS,
-    REQUIRED_FIELDS,
-    VERSION_ORDER,
-)
-from wardline.operators.columns import conform_layout, null_missing, union_labelled
+from wardline.layout import DIAGNOSES, ENCOUNTER_KEY, HEADER_DATES, RECORD_COLUMNS, REQUIRED_FIELDS, VERSION_ORDER
+from wardline.operators.columns import union_labelled
 from wardline.operators.dedupe import keep_last
 from wardline.operators.records import to_records
 from wardline.plans.encounters import has_key
 from wardline.plans.review.tables import diagnosis_long
+from wardline.sources.encounters import LINEAGE_COLUMNS
 from wardline.sources.releases import Draft, Release, open_release
-from wardline.streaming.deliveries import LiveTable, StreamOutput
+from wardline.sources.tables import SCHEMAS
+from wardline.streaming.deliveries import LiveTable, StreamOutput, read_arrivals
 
-# The columns that each of the narrower streams reads.
-DIAGNOSIS_LOAD_COLUMNS = (*VERSION_ORDER, *ENCOUNTER_KEY, "disdate", *DIAGNOSES.flat_columns)
+# The columns that each stream needs.
+LATEST_COLUMNS = (*VERSION_ORDER, *RECORD_COLUMNS)
+DIAGNOSIS_LOAD_COLUMNS = (*VERSION_ORDER, *ENCOUNTER_KEY, "disdate", DIAGNOSES.codes, DIAGNOSES.details)
 MONTHLY_TOTAL_COLUMNS = (*VERSION_ORDER, *ENCOUNTER_KEY, "disdate", "status", "totalclm")
 MONITOR_COLUMNS = ("received_at", *REQUIRED_FIELDS)
 
@@ -42,13 +37,18 @@ _MONTH = ("provnum", "month_start")
 _EXACT_MONEY = "decimal(38, 6)"
 
 
+def read_arriving_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of the flat extract files that arrive in a folder."""
+    return to_records(read_arrivals(spark, folder, SCHEMAS["encounter_extracts"]), LINEAGE_COLUMNS)
+
+
 def _latest(rows: DataFrame) -> DataFrame:
     return keep_last(rows.where(has_key()), ENCOUNTER_KEY, VERSION_ORDER, times_sent=F.count("*"))
 
 
 def track_latest_encounters(arrivals: DataFrame, output: StreamOutput) -> list[StreamingQuery]:
     """Keep ``LATEST_ENCOUNTERS`` current in any order of arrival; rows without a key go to ``quarantine``."""
-    rows = to_records(arrivals, VERSION_ORDER).select(*VERSION_ORDER, *RECORD_COLUMNS)
+    rows = arrivals.select(*LATEST_COLUMNS)
     return [output.publish(_latest(rows), LATEST_ENCOUNTERS.store), output.append(rows.where(~has_key()), "quarantine")]
 
 
@@ -60,14 +60,10 @@ def load_diagnoses(arrivals: DataFrame, output: StreamOutput) -> list[StreamingQ
         .when(F.isnull("disdate"), "missing_disdate")
         .when(parse_date("disdate").isNull(), "malformed_disdate")
     )
-    flat = conform_layout(arrivals.select(*DIAGNOSIS_LOAD_COLUMNS), [*VERSION_ORDER, *FLAT_COLUMNS])
-    rows = to_records(flat, VERSION_ORDER).withColumn("reason", reason)
+    rows = arrivals.withColumn("reason", reason)
     diagnoses = diagnosis_long(rows.where(F.isnull("reason")), keep=VERSION_ORDER)
     diagnoses = diagnoses.select("line_id", "seq", "batch_no", *ENCOUNTER_KEY, "disdate", "dx", "poa")
-    rejected = rows.where(F.isnotnull("reason")).select(
-        *VERSION_ORDER, *ENCOUNTER_KEY, "disdate", DIAGNOSES.codes, DIAGNOSES.details, "reason"
-    )
-    return [output.append(diagnoses, "diagnoses"), output.append(rejected, "quarantine")]
+    return [output.append(diagnoses, "diagnoses"), output.append(rows.where(F.isnotnull("reason")), "quarantine")]
 
 
 def _sum_adjustments(adjustments: DataFrame) -> DataFrame:
@@ -96,7 +92,7 @@ def _adjust_totals(draft: Draft, changed: DataFrame) -> None:
 
 def track_monthly_totals(arrivals: DataFrame, output: StreamOutput) -> list[StreamingQuery]:
     """Keep each provider's monthly discharges, deaths and charges current as encounters are corrected."""
-    rows = null_missing(arrivals.select(*MONTHLY_TOTAL_COLUMNS)).select(
+    rows = arrivals.select(
         *ENCOUNTER_KEY,
         *VERSION_ORDER,
         F.trunc(parse_date("disdate"), "month").alias("month_start"),
@@ -116,7 +112,7 @@ def read_monthly_totals(release: Release) -> DataFrame:
 def monitor_deliveries(arrivals: DataFrame, output: StreamOutput, alert_percent: int = 5) -> list[StreamingQuery]:
     """Keep ``WEEKLY_QUALITY`` current: each provider's rows and faulty rows per week of arrival."""
     day = F.col("received_at").cast("date")
-    rows = null_missing(arrivals.select(*MONITOR_COLUMNS)).select(
+    rows = arrivals.select(
         "provnum",
         F.date_sub(day, F.weekday(day)).alias("week_start"),
         reduce(operator.or_, map(F.isnull, REQUIRED_FIELDS)).alias("incomplete"),

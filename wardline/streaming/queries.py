@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardline.defaults import LEGACY_PROVIDERS, REPORT_SETTINGS
 from wardline.layout import VERSION_ORDER
 from wardline.operators.records import to_nested
+from wardline.sources.encounters import load_extracts
 from wardline.sources.tables import load_raw
 from wardline.sources.workspace import scratch_folder
 from wardline.streaming import extracts, infections, submissions
@@ -19,20 +20,25 @@ def _replay(spark: SparkSession, data_dir: str, table: str, columns: Sequence[st
     return replay(load_raw(spark, data_dir, table).select(*columns))
 
 
+def _replay_extracts(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    return replay(load_extracts(spark, data_dir).select(*columns))
+
+
 def _new_output(spark: SparkSession) -> StreamOutput:
     return StreamOutput(spark, scratch_folder(spark, "stream"))
 
 
 def stream_latest_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every encounter, once all extract rows have streamed in."""
+    arrivals = _replay_extracts(spark, data_dir, extracts.LATEST_COLUMNS)
     output = _new_output(spark)
-    await_all(extracts.track_latest_encounters(_replay(spark, data_dir, "encounter_extracts"), output))
+    await_all(extracts.track_latest_encounters(arrivals, output))
     return to_nested(extracts.LATEST_ENCOUNTERS.read(output.release()), after=[*VERSION_ORDER, "times_sent"])
 
 
 def stream_diagnosis_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long diagnosis table of all accepted extract rows."""
-    arrivals = _replay(spark, data_dir, "encounter_extracts", extracts.DIAGNOSIS_LOAD_COLUMNS)
+    arrivals = _replay_extracts(spark, data_dir, extracts.DIAGNOSIS_LOAD_COLUMNS)
     output = _new_output(spark)
     await_all(extracts.load_diagnoses(arrivals, output))
     return output.appended("diagnoses")
@@ -40,7 +46,7 @@ def stream_diagnosis_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_monthly_discharges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly discharges, deaths and charges per provider, net of all corrections."""
-    arrivals = _replay(spark, data_dir, "encounter_extracts", extracts.MONTHLY_TOTAL_COLUMNS)
+    arrivals = _replay_extracts(spark, data_dir, extracts.MONTHLY_TOTAL_COLUMNS)
     output = _new_output(spark)
     await_all(extracts.track_monthly_totals(arrivals, output))
     return extracts.read_monthly_totals(output.release())
@@ -48,7 +54,7 @@ def stream_monthly_discharges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_delivery_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of each provider's rows per week of arrival."""
-    arrivals = _replay(spark, data_dir, "encounter_extracts", extracts.MONITOR_COLUMNS)
+    arrivals = _replay_extracts(spark, data_dir, extracts.MONITOR_COLUMNS)
     output = _new_output(spark)
     await_all(extracts.monitor_deliveries(arrivals, output))
     return extracts.WEEKLY_QUALITY.read(output.release())

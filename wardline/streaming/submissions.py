@@ -29,7 +29,9 @@ def convert_legacy_lines(lines: DataFrame, output: StreamOutput, providers: Mapp
     shuffle, so copies are first thinned out under a salt; a flood of one line never meets one task.
     """
     records = recode_records(submitted_records(lines), providers).select(
-        *RECORD_COLUMNS, fingerprint(*RECORD_COLUMNS).alias("record"), F.pmod("line_id", F.lit(_COPY_SALTS)).alias("salt")
+        *RECORD_COLUMNS,
+        fingerprint(*RECORD_COLUMNS).alias("record"),
+        F.pmod("line_id", F.lit(_COPY_SALTS)).alias("salt"),
     )
     new = records.dropDuplicates(["record", "salt"]).dropDuplicates(["record"])
     return [output.append(new.select(*RECORD_COLUMNS), "records")]
