@@ -213,7 +213,10 @@ class OddTables:
                 for _ in range(10)
             ],
             "code_lookups": self.lookups(),
-            "hospitals": [{**self.facility(), "benchmark_class": self.pick(CLASSES)} for _ in range(7)],
+            "hospitals": [
+                {**self.facility(), "benchmark_class": self.pick(CLASSES), "quarters_available": stated}
+                for stated in ("7", "07", "6", "5", "7.0", "", None)
+            ],
             "facility_metrics": self.metrics(FACILITY_MEASURES, 150),
             "quarterly_metrics": self.metrics(QUARTERLY_MEASURES, 1_200),
             "infection_counts": self.infections(),

@@ -43,11 +43,6 @@ def test_negated_membership_and_flags_treat_null_as_no(check):
     check(values.flag(F.col("x") > 1), {2: 1, 1: 0, None: 0})
 
 
-def test_fingerprints_tell_shifted_and_joined_values_apart(spark):
-    rows = frame(spark, a=["x", None, "x,y", "x", "", "x"], b=[None, "x", None, "y", None, None])
-    assert rows.select(values.fingerprint("a", "b")).distinct().count() == 5
-
-
 def test_the_three_recodes_differ_in_unlisted_values(check):
     check(recodes.map_values("x", {"M30": "30D M"}), {"M30": "30D M", "M30-HA": None, None: None})
     check(recodes.recode_values("x", {"M30": "30D M"}), {"M30": "30D M", "M30-HA": "M30-HA", None: None})

@@ -55,6 +55,13 @@ def test_a_marker_in_a_late_slot_does_not_make_a_different_record(make_extracts)
     assert extracts.select(*RECORD_COLUMNS).distinct().count() == 1
 
 
+def test_digests_tell_shifted_and_joined_values_apart(make_extracts):
+    shifted = [{name: "x"} for name in ("pcn", "mrn", "paycode1", "prdiag", "secdx1", "prdiagpoa")]
+    joined = [{"pcn": f"x{separator}y"} for separator in ("", "|", "\x00", "ÿ", "\ufffd")]
+    extracts = make_extracts({"pcn": "x", "mrn": "y"}, *shifted, *joined)
+    assert extracts.select(records.record_digest()).distinct().count() == extracts.count()
+
+
 def test_pivoting_undoes_unpivoting(spark, odd_dir):
     extracts = load_extracts(spark, odd_dir)
     long = records.unpivot_slots(extracts, DIAGNOSES, ["line_id", F.lit("dx").alias("family")])
@@ -72,7 +79,7 @@ def test_the_last_row_wins_whole_and_null_is_one_key(spark):
 def test_duplicates_are_counted_by_row_and_by_key(spark):
     df = frame(spark, key=["k", "k", "k"], value=["a", "a", "b"])
     assert rows(dedupe.duplicate_counts(dedupe.count_copies(df), ["key"])) == [(3, 2, 1, 2, 1, False)]
-    assert rows(dedupe.drop_full_duplicates(df, df.columns, ["key"])) == [("k",), ("k",)]
+    assert rows(dedupe.drop_full_duplicates(df, F.concat(*df.columns), ["key"])) == [("k",), ("k",)]
 
 
 def test_lookups_match_nulls_multiply_repeats_and_can_be_audited(spark):

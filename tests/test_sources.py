@@ -18,7 +18,7 @@ from tests.odd_tables import AWKWARD, legacy_line
 from wardline.errors import CheckFailed, InputError
 from wardline.sources import databases, delimited, encounters, legacy, releases, tables, workspace
 
-HOSTILE_TEXT = st.text('a |"\\\r\n\t,#é😀', min_size=1, max_size=6)
+HOSTILE_TEXT = st.text('a |"\\\r\n\t\x00\ufeff,#é😀', min_size=1, max_size=6)
 
 
 @given(values=st.lists(HOSTILE_TEXT, min_size=60, max_size=60))
@@ -63,6 +63,15 @@ def test_extract_files_are_aligned_by_their_own_headers(spark, tmp_path):
     ]
 
 
+def test_a_quoted_line_break_is_read_but_a_stray_quote_that_swallows_lines_is_noticed(spark, tmp_path):
+    (tmp_path / "broken.txt").write_text('provnum|mrn|pcn\n1|5" tall|A\n1|"a|b"|B\n1|"two\nlines"|C\n')
+    extracts = encounters.open_extracts(spark, str(tmp_path / "broken.txt"))
+    assert rows(extracts.rows, "line_id", "mrn") == [(1, '5" tall'), (2, "a|b"), (3, "two\nlines")]
+    (tmp_path / "stray.txt").write_text('provnum|mrn|pcn\n1|"open|A\n1|m|B\n1|m|C\n')
+    with pytest.raises(CheckFailed, match="3 lines but gave 1 rows"):
+        encounters.open_extracts(spark, str(tmp_path / "stray.txt"))
+
+
 def test_sheet_headings_become_declared_columns(spark, tmp_path):
     (tmp_path / "counts.csv").write_text(
         "Facility ID,Measure,Year,Quarter Number,Observed_c,Expected_c,Remark\n000417,MRSA,2023,1,#N/A,0.5,x\n"

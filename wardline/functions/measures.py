@@ -16,6 +16,12 @@ def percent(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(column(part) * 100.0, whole)
 
 
+def per_case(total: Column | str, cases: Column | str) -> Column:
+    """An average per case; null without cases."""
+    average = F.try_divide(total, cases)
+    return F.when(F.abs(average) < float("inf"), average)
+
+
 def guarded_ratio(observed: Column | str, expected: Column | str, minimum: float = 1.0) -> Column:
     """Observed over expected, suppressed where too few events are expected for it to mean much.
 

@@ -78,8 +78,3 @@ def flag(condition: Column) -> Column:
 def or_default(value: Column | str, default: object) -> Column:
     """The value, or a constant where it is null."""
     return F.coalesce(value, F.lit(default))
-
-
-def fingerprint(*columns: Column | str) -> Column:
-    """A 32-byte SHA-256 digest that stands in for a wide row when rows are compared."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))

@@ -16,7 +16,7 @@ from wardline.operators.dedupe import duplicate_counts
 from wardline.operators.profiling import describe_dates
 from wardline.plans.intake import extracts as extract_plans
 from wardline.plans.intake import legacy, split, submissions
-from wardline.sources.delimited import read_delimited
+from wardline.sources.delimited import PIPE
 from wardline.sources.encounters import in_export_order, open_extracts, read_encounter_file, write_encounter_file
 from wardline.sources.legacy import read_legacy_lines
 from wardline.sources.releases import Draft, Release, open_release
@@ -102,7 +102,7 @@ def assemble_split(
     }
     draft = open_release(spark, output).draft()
     _write_with_reports(draft, split.assemble_records(submission), reports)
-    if read_delimited(spark, draft.path(ENCOUNTER_FILE)).columns != list(FLAT_COLUMNS):
+    if spark.read.text(draft.path(ENCOUNTER_FILE)).first().value != PIPE.join(FLAT_COLUMNS):
         raise CheckFailed("the assembled file does not have the columns of the standard layout")
     shares = draft.read("coverage").groupBy("family").agg(100 * F.sum("matched") / F.sum("discharges"))
     draft.report(percent_with_children=dict(shares.collect()), expected_percent=split.EXPECTED_COVERAGE)

@@ -35,7 +35,7 @@ def _convert(draft: Draft, submission: Source, providers: Mapping[str, str]) ->
 def _append(draft: Draft, history: Source | Sequence[str]) -> None:
     old = open_extracts(draft.spark, history, required=["pcn", "disdate"]).rows
     new_batch = (old.agg(F.max("batch_no")).first()[0] or 0) + 1
-    new = stage(read_encounter_file(draft.spark, draft.path(CONVERTED_FILE), place="line_id"), "converted")
+    new = read_encounter_file(draft.spark, draft.path(CONVERTED_FILE), place="line_id")
     extracts = union_by_name([old, new.withColumn("batch_no", F.lit(new_batch))])
     batches = extracts.groupBy("pcn").agg(F.min("batch_no").alias("oldest"), F.max("batch_no").alias("newest"))
     submitted = batches.where(F.col("newest") == new_batch).selectExpr("pcn", "oldest < newest AS replaced")

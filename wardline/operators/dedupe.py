@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.values import fingerprint, or_default
+from wardline.functions.values import or_default
 
 
 def keep_last(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], **totals: Column) -> DataFrame:
@@ -25,12 +25,9 @@ def keep_last(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], **tot
     return grouped.select(*keys, "_last.*", *totals)
 
 
-def drop_full_duplicates(df: DataFrame, identity: Sequence[str], keep: Sequence[Column | str]) -> DataFrame:
-    """``keep`` once for each different row, rows being compared on the ``identity`` columns.
-
-    ``keep`` must follow from ``identity``. Only it and a digest of the row are shuffled.
-    """
-    return df.select(fingerprint(*identity).alias("_row"), *keep).distinct().drop("_row")
+def drop_full_duplicates(df: DataFrame, digest: Column, keep: Sequence[Column | str]) -> DataFrame:
+    """``keep`` once for each different row. Only it and the ``digest`` of the whole row are shuffled."""
+    return df.select(digest.alias("_digest"), *keep).distinct().drop("_digest")
 
 
 def count_copies(df: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Equi-joins in which null matches null.
 
-Nothing is hinted for broadcast: Spark broadcasts a side once its measured size is under the
-session's threshold, and otherwise shuffles it and splits oversized partitions.
+A side is broadcast only after its size has been measured, by Spark or by ``broadcast_if_small``.
+Otherwise it is shuffled, and Spark splits oversized partitions or ``salted_join`` spreads hot keys.
 """
 
 from __future__ import annotations
@@ -13,6 +13,16 @@ from pyspark.sql import functions as F
 
 HOT_KEY_ROWS = 2_000
 MAX_HOT_KEYS = 1_000
+MAX_BROADCAST_BYTES = 16 * 2**20
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Measure a hand-kept table and mark it for broadcast if it is small; a large one is returned as it is.
+
+    This spares the other side a shuffle by a few codes even where Spark cannot tell the table's size.
+    """
+    size = lookup.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+    return F.broadcast(lookup) if size <= MAX_BROADCAST_BYTES else lookup
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -67,6 +67,16 @@ def to_records(flat: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return build_records(flat, fields, SLOT_ARRAYS, keep)
 
 
+def record_digest() -> Column:
+    """A 32-byte SHA-256 digest that stands in for a whole record when records are compared.
+
+    Values are joined by bytes that never occur in UTF-8, so no two records give the same text.
+    """
+    arrays = (f"array({', '.join(HEADER_COLUMNS)})", *SLOT_ARRAYS)
+    texts = ", ".join(f"array_join({array}, string(X'FF'), '')" for array in arrays)
+    return F.expr(f"unhex(sha2(concat_ws(string(X'FE'), {texts}), 256))")
+
+
 def to_flat(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The 264 flat columns of records, after the columns in ``keep``."""
     slots = {
@@ -108,21 +118,21 @@ def pivot_slots(slots: DataFrame, keys: Sequence[str], families: Sequence[SlotFa
     ``slots`` has ``family``, ``seq`` (from 0), ``code`` and ``detail``, at most one row per slot,
     so a key never gathers more entries than the layout has slots.
     """
-    entries = {
-        array: F.map_from_entries(
-            F.collect_list(
-                F.when((F.col("family") == family.label) & F.col(part).isNotNull(), F.struct("seq", part))
-            )
-        ).alias(array)
-        for family in families
-        for array, part in ((family.codes, "code"), (family.details, "detail"))
-    }
 
-    def as_array(name: str) -> Column:
-        places = F.sequence(F.lit(0), F.array_max(F.map_keys(name)))
-        return F.transform(places, lambda place: F.try_element_at(name, place)).alias(name)
+    def as_array(family: SlotFamily, part: str) -> Column:
+        filled = F.filter("slots", lambda slot: (slot["family"] == family.label) & slot[part].isNotNull())
+        # Inserting past the end of an array pads it with nulls.
+        return F.aggregate(
+            filled, F.expr(_NO_SLOTS), lambda array, slot: F.array_insert(array, slot["seq"] + 1, slot[part])
+        )
 
-    return slots.groupBy(*keys).agg(*entries.values()).select(*keys, *map(as_array, entries))
+    in_order = F.sort_array(F.collect_list(F.struct("seq", "family", "code", "detail")))
+    arrays = [
+        as_array(family, part).alias(array)
+        for family in families
+        for array, part in ((family.codes, "code"), (family.details, "detail"))
+    ]
+    return slots.groupBy(*keys).agg(in_order.alias("slots")).select(*keys, *arrays)
 
 
 def with_empty_slots(df: DataFrame) -> DataFrame:

@@ -44,6 +44,18 @@ def diagnosis_code_summary(extracts: DataFrame) -> DataFrame:
     )
 
 
+def misspelt_diagnoses(extracts: DataFrame) -> DataFrame:
+    """The diagnosis codes that each provider sends dotted, padded or in lower case.
+
+    Codes compare exactly everywhere, so these uses are missing from the counts of ``standard_dx``.
+    """
+    slots = current_encounters(extracts, DIAGNOSES.codes).select("provnum", F.explode(DIAGNOSES.codes).alias("dx"))
+    counts = slots.dropna().groupBy("provnum", "dx").agg(F.count("*").alias("uses"))
+    system = counts.groupBy(F.col("dx").alias("standard_dx")).agg(F.sum("uses").alias("standard_uses"))
+    misspelt = counts.withColumn("standard_dx", F.upper(F.translate("dx", ". ", ""))).where("dx != standard_dx")
+    return lookup_join(misspelt, system).fillna({"standard_uses": 0})
+
+
 def procedure_code_summary(extracts: DataFrame) -> DataFrame:
     """Every procedure code's uses, its operators, and how long after admission it is performed."""
     admitted = parse_date("admdate").alias("admitted")

@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.values import fingerprint, parse_date
-from wardline.layout import ENCOUNTER_KEY, HEADER_COLUMNS, RECORD_COLUMNS, SLOT_ARRAYS, VERSION_ORDER
+from wardline.functions.values import parse_date
+from wardline.layout import ENCOUNTER_KEY, HEADER_COLUMNS, SLOT_ARRAYS, VERSION_ORDER
 from wardline.operators.columns import stack, text_array
 from wardline.operators.ordering import BlockedOrder
 from wardline.operators.quantiles import accumulate_tallies, quantile
+from wardline.operators.records import record_digest
 from wardline.plans.encounters import has_key
 
 VERSION_VALUES = ("disdate", "totalclm", "status", "paycode1")
@@ -32,7 +33,7 @@ def _sending_order(extracts: DataFrame) -> BlockedOrder:
 def version_history(extracts: DataFrame) -> DataFrame:
     """One row per version of each encounter: a run of consecutive rows that are equal throughout."""
     rows = extracts.where(has_key()).select(
-        *ENCOUNTER_KEY, *VERSION_ORDER, *VERSION_VALUES, fingerprint(*RECORD_COLUMNS).alias("content")
+        *ENCOUNTER_KEY, *VERSION_ORDER, *VERSION_VALUES, record_digest().alias("content")
     )
     numbered = _sending_order(extracts).number_runs(rows, "content", "run")
     # Each row also reports to the version before its own, which so learns what superseded it.

@@ -17,6 +17,11 @@ def diagnosis_code_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return coding.diagnosis_code_summary(load_extracts(spark, data_dir))
 
 
+def misspelt_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dotted, padded and lower-case diagnosis codes per provider, beside their standard spelling."""
+    return coding.misspelt_diagnoses(load_extracts(spark, data_dir))
+
+
 def procedure_code_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The use and timing of every procedure code."""
     return coding.procedure_code_summary(load_extracts(spark, data_dir))

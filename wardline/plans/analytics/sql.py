@@ -19,6 +19,14 @@ DIAGNOSIS_CODE_SUMMARY = statement(f"""
     FROM {slots("current_encounters", DIAGNOSES, "provnum, pcn")} WHERE code IS NOT NULL GROUP BY code
 """)
 
+MISSPELT_DIAGNOSES = statement(f"""
+    WITH coded AS (FROM {slots("current_encounters", DIAGNOSES, "provnum")} WHERE code IS NOT NULL)
+    SELECT *, (SELECT count(*) FROM coded WHERE code = standard_dx) AS standard_uses
+    FROM (SELECT provnum, code AS dx, count(*) AS uses, upper(regexp_replace(code, '[. ]', '', 'g')) AS standard_dx
+          FROM coded GROUP BY provnum, code)
+    WHERE dx <> standard_dx
+""")
+
 PROCEDURE_CODE_SUMMARY = statement(f"""
     SELECT code AS px, {_USES}, count(DISTINCT opermd) AS operators, {count_if("detail IS NULL")} AS undated,
            avg({date("detail")} - admitted) AS mean_days_from_admission

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.layout import ENCOUNTER_KEY, RECORD_COLUMNS, VERSION_ORDER
+from wardline.layout import ENCOUNTER_KEY, VERSION_ORDER
 from wardline.operators.dedupe import drop_full_duplicates, keep_last
+from wardline.operators.records import record_digest
 
 
 def has_key() -> Column:
@@ -16,7 +17,7 @@ def has_key() -> Column:
 
 def distinct_records(extracts: DataFrame, *columns: Column | str) -> DataFrame:
     """``columns`` once for each different record; corrected versions of an encounter all stay."""
-    return drop_full_duplicates(extracts, RECORD_COLUMNS, columns)
+    return drop_full_duplicates(extracts, record_digest(), columns)
 
 
 def current_encounters(extracts: DataFrame, *columns: Column | str) -> DataFrame:

@@ -78,6 +78,24 @@ def pcn_collisions(extracts: DataFrame) -> DataFrame:
     )
 
 
+def padded_keys(extracts: DataFrame) -> DataFrame:
+    """Encounters whose key has spaces around it, which a correction under the clean key would not replace.
+
+    All ``spellings`` of such a key are listed; ``is_newest`` marks the one that trimming would keep.
+    """
+    trimmed = {f"trimmed_{name}": F.trim(name) for name in ENCOUNTER_KEY}
+    encounters = current_encounters(extracts).withColumns(trimmed)
+    version = F.struct(*VERSION_ORDER)
+    keys = encounters.groupBy(*trimmed).agg(
+        F.count("*").alias("spellings"),
+        F.max(version).alias("newest"),
+        F.bool_or(F.struct(*ENCOUNTER_KEY) != F.struct(*trimmed)).alias("padded"),
+    )
+    return encounters.join(keys.where("padded"), list(trimmed)).select(
+        *ENCOUNTER_KEY, *trimmed, "spellings", *VERSION_ORDER, (version == F.col("newest")).alias("is_newest")
+    )
+
+
 def sort_positions(extracts: DataFrame) -> DataFrame:
     """Each encounter's place when sorted by discharge date as text, and when sorted by the calendar.
 

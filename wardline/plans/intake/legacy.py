@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from wardline.functions.recodes import recode_values, replace_substrings
 from wardline.functions.stays import short_zip
-from wardline.functions.values import fingerprint, or_default
+from wardline.functions.values import or_default
 from wardline.layout import LEGACY_FIELD_COUNT, RECORD_COLUMNS
 from wardline.operators.columns import stack
 from wardline.operators.joins import salted_join
+from wardline.operators.records import record_digest
 from wardline.sources.legacy import parse_legacy_lines
 from wardline.sources.workspace import checkpoint
 
@@ -82,7 +83,7 @@ def line_audit(lines: DataFrame) -> DataFrame:
     digested = lines.withColumn("bytes_digest", F.unhex(F.sha2("raw_line", 256)))
     parsed = parse_legacy_lines(digested, ["line_id", "bytes_digest"])
     fields = F.col("field_count")
-    record = F.when(fields > 0, fingerprint(*RECORD_COLUMNS)).alias("record")
+    record = F.when(fields > 0, record_digest()).alias("record")
     digests = checkpoint(parsed.select("line_id", "field_count", "bytes_digest", record))
     firsts = digests.where(fields > 0).groupBy("record").agg(F.min("line_id").alias("first_line_id"))
     originals = digests.groupBy(F.col("bytes_digest").alias("new_bytes")).agg(F.min("line_id").alias("line_id"))

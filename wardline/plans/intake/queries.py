@@ -22,6 +22,14 @@ def _split_submission(spark: SparkSession, data_dir: str) -> split.SplitSubmissi
     return split.SplitSubmission(*[load_table(spark, data_dir, table) for table in SPLIT_TABLES])
 
 
+def _all_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {
+        "extracts": load_extracts(spark, data_dir),
+        "legacy": legacy.recode_records(_legacy_records(spark, data_dir), LEGACY_PROVIDERS),
+        "split": load_table(spark, data_dir, "split_discharges"),
+    }
+
+
 def append_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proof for each appended extract that no row was lost or doubled."""
     return extracts.append_reconciliation(load_extracts(spark, data_dir))
@@ -100,9 +108,14 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's encounters by the kinds of submission in which they came."""
-    sources = {
-        "extracts": load_extracts(spark, data_dir),
-        "legacy": legacy.recode_records(_legacy_records(spark, data_dir), LEGACY_PROVIDERS),
-        "split": load_table(spark, data_dir, "split_discharges"),
-    }
-    return submissions.source_overlap(sources)
+    return submissions.source_overlap(_all_sources(spark, data_dir))
+
+
+def source_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields on which each provider's kinds of submission contradict each other."""
+    return submissions.source_disagreements(_all_sources(spark, data_dir))
+
+
+def padded_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounters that were sent with spaces around their key."""
+    return extracts.padded_keys(load_extracts(spark, data_dir))

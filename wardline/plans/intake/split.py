@@ -17,6 +17,7 @@ from wardline.operators.dedupe import count_copies
 from wardline.operators.joins import hot_keys, lookup_join, salted_join
 from wardline.operators.ordering import BlockedOrder
 from wardline.operators.records import pivot_slots, with_empty_slots
+from wardline.sources.workspace import stage
 
 # The codes for "not known" that stand in for absent header values.
 HEADER_DEFAULTS = {"admsrc": "9", "admtype": "9", "paycode1": UNKNOWN_PAYER}
@@ -85,20 +86,21 @@ def rejected_rows(submission: SplitSubmission) -> DataFrame:
     """The different child rows that assembly leaves out, each with its reason and number of copies."""
     children = submission.children
     slot = F.struct("family", "number")
-    disputed = _claimed_slots(children).where("conflict").select(*ENCOUNTER_KEY, slot.alias("disputed"))
-    discharged = submission.discharges.select(*ENCOUNTER_KEY, F.lit(True).alias("has_discharge"))
-    encounters = union_by_name([disputed, discharged]).groupBy(*ENCOUNTER_KEY).agg(
-        F.collect_list("disputed").alias("disputed"), F.max("has_discharge").alias("has_discharge")
+    claims = _claimed_slots(children).select(*ENCOUNTER_KEY, F.when(F.col("conflict"), slot).alias("disputed"))
+    discharged = submission.discharges.select(*ENCOUNTER_KEY, F.lit(True).alias("discharge"))
+    encounters = union_by_name([claims, discharged]).distinct().groupBy(*ENCOUNTER_KEY).agg(
+        F.collect_list("disputed").alias("disputed"), (F.count("discharge") == 0).alias("is_orphan")
     )
+    troubled = stage(encounters.where("is_orphan OR size(disputed) > 0"), "troubled-encounters")
     number = F.col("number")
     reason = (
         F.when(number.isNull(), "bad_sequence")
         .when(number < 1, "below_one")
         .when(number > _slot_limit(), "over_limit")
         .when(F.array_contains("disputed", slot), "conflict")
-        .when(F.col("has_discharge").isNull(), "orphan")
+        .when(F.col("is_orphan"), "orphan")
     )
-    judged = salted_join(_numbered(children), encounters, ENCOUNTER_KEY)
+    judged = salted_join(_numbered(children), troubled, ENCOUNTER_KEY)
     return count_copies(judged.select(*children.columns, reason.alias("reason")).where("reason IS NOT NULL"))
 
 

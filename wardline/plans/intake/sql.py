@@ -179,3 +179,24 @@ SOURCE_OVERLAP = statement(f"""
           WHERE provnum IS NOT NULL AND pcn IS NOT NULL GROUP BY provnum, pcn)
     GROUP BY ALL
 """)
+
+SOURCE_DISAGREEMENTS = statement(f"""
+    WITH cells AS (
+        SELECT kind, provnum, pcn,
+               unnest(['mrn', 'dob', 'sex', 'admdate', 'disdate', 'status', 'totalclm', 'paycode1']) AS field_name,
+               unnest([mrn, dob, sex, admdate, disdate, status, totalclm, paycode1]) AS cell
+        FROM (SELECT 1 AS kind, {HEADER} FROM extracts UNION ALL SELECT 2, {HEADER} FROM legacy_converted
+              UNION ALL SELECT 3, {HEADER} FROM clean_discharges))
+    SELECT provnum, field_name, count(*) AS compared, {count_if("variants > 1")} AS disagreements
+    FROM (SELECT provnum, field_name, count(DISTINCT cell) AS variants FROM cells WHERE COLUMNS(*) IS NOT NULL
+          GROUP BY provnum, pcn, field_name HAVING count(DISTINCT kind) > 1)
+    GROUP BY ALL
+""")
+
+PADDED_KEYS = statement(f"""
+    SELECT provnum, pcn, trim(provnum, ' ') AS trimmed_provnum, trim(pcn, ' ') AS trimmed_pcn,
+           count(*) OVER alike AS spellings, batch_no, line_id,
+           row_number() OVER (alike {NEWEST_FIRST}) = 1 AS is_newest
+    FROM current_encounters WINDOW alike AS (PARTITION BY trimmed_provnum, trimmed_pcn)
+    QUALIFY bool_or(provnum <> trimmed_provnum OR pcn <> trimmed_pcn) OVER alike
+""")

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.values import fingerprint, parse_date
-from wardline.layout import ENCOUNTER_KEY, RECORD_COLUMNS
+from wardline.functions.values import parse_date
+from wardline.layout import ENCOUNTER_KEY
 from wardline.operators.columns import union_labelled
 from wardline.operators.dedupe import count_copies, duplicate_counts
 from wardline.operators.profiling import profile_columns
+from wardline.operators.records import record_digest
 from wardline.plans.encounters import has_key
 from wardline.plans.intake.split import SplitSubmission
 
+# The header fields that no kind of submission recodes or defaults in a way of its own.
+COMPARED_FIELDS = ("mrn", "dob", "sex", "admdate", "disdate", "status", "totalclm", "paycode1")
+
 
 def extract_duplicate_counts(extracts: DataFrame) -> DataFrame:
     """Surplus extract rows, keyed by the encounter number alone and together with the provider."""
-    copies = count_copies(extracts.select(*ENCOUNTER_KEY, fingerprint(*RECORD_COLUMNS).alias("record")))
+    copies = count_copies(extracts.select(*ENCOUNTER_KEY, record_digest().alias("record")))
     keys = {"extracts_by_pcn": ["pcn"], "encounter_extracts": ENCOUNTER_KEY}
     return union_labelled({name: duplicate_counts(copies, key) for name, key in keys.items()}, "check_name")
 
@@ -39,18 +43,37 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_labelled({name: profile_columns(df, df.columns) for name, df in tables.items()}, "table_name")
 
 
+def _per_encounter(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    # Keyless rows are dropped after the shuffle: a filter before it would have every legacy line
+    # split into fields again for each key column.
+    return rows.groupBy(*ENCOUNTER_KEY).agg(*aggregates, F.bool_and(has_key()).alias("has_key")).where("has_key")
+
+
 def source_overlap(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Per provider, the encounters in each combination of sources, and those whose discharge dates differ."""
-    rows = union_labelled({name: df.select(*ENCOUNTER_KEY, "disdate") for name, df in sources.items()}, "source")
     day = parse_date("disdate").alias("day")
-    encounters = rows.select(*ENCOUNTER_KEY, "source", day).groupBy(*ENCOUNTER_KEY).agg(
-        *[F.bool_or(F.col("source") == name).alias(f"in_{name}") for name in sources],
-        (F.min("day") != F.max("day")).alias("dates_differ"),
-        # As a filter before the shuffle, this would have every legacy line parsed again for each key column.
-        F.bool_and(has_key()).alias("has_key"),
+    rows = union_labelled({name: df.select(*ENCOUNTER_KEY, day) for name, df in sources.items()}, "source")
+    presence = [F.bool_or(F.col("source") == name).alias(f"in_{name}") for name in sources]
+    encounters = _per_encounter(rows, *presence, (F.min("day") != F.max("day")).alias("dates_differ"))
+    return encounters.groupBy("provnum", *[f"in_{name}" for name in sources]).agg(
+        F.count("*").alias("encounters"), F.count_if("dates_differ").alias("date_conflicts")
+    )
+
+
+def source_disagreements(sources: Mapping[str, DataFrame], fields: Sequence[str] = COMPARED_FIELDS) -> DataFrame:
+    """Per provider and field, how often encounters that come in several sources are sent with different values.
+
+    An encounter is ``compared`` on a field that at least two sources fill.
+    """
+    rows = union_labelled(
+        {1 << place: df.select(*ENCOUNTER_KEY, *fields) for place, df in enumerate(sources.values())}, "source_bit"
     )
-    return (
-        encounters.where("has_key")
-        .groupBy("provnum", *[f"in_{name}" for name in sources])
-        .agg(F.count("*").alias("encounters"), F.count_if("dates_differ").alias("date_conflicts"))
+    verdicts = [
+        F.when(F.bit_count(F.bit_or(F.when(F.isnotnull(name), F.col("source_bit")))) > 1, F.min(name) != F.max(name))
+        for name in fields
+    ]
+    encounters = _per_encounter(rows, *[verdict.alias(name) for name, verdict in zip(fields, verdicts)])
+    cells = encounters.unpivot("provnum", list(fields), "field_name", "differs").dropna()
+    return cells.groupBy("provnum", "field_name").agg(
+        F.count("*").alias("compared"), F.count_if("differs").alias("disagreements")
     )

@@ -11,7 +11,7 @@ from wardline.functions.recodes import recode_values
 from wardline.functions.values import flag, or_default, parse_number
 from wardline.operators.columns import union_by_name
 from wardline.operators.dedupe import count_copies
-from wardline.operators.joins import lookup_join
+from wardline.operators.joins import broadcast_if_small, lookup_join
 from wardline.plans.reporting.catalog import INFECTION_CODES, INFECTION_COMPOSITE, INFECTION_SPELLINGS
 from wardline.sources.tables import FACILITY_COLUMNS, INFECTION_MEASURES
 
@@ -62,13 +62,31 @@ def composite(yearly: DataFrame) -> DataFrame:
     ).where("valid_measures > 0")
 
 
+def ratio_intervals(yearly: DataFrame, z: float = 1.96) -> DataFrame:
+    """Each valid ratio with its confidence interval, and whether it differs from 1 by more than chance.
+
+    The limits are Byar's approximation to those of a Poisson count; the default ``z`` gives 95%.
+    """
+
+    def limit(events: Column, side: int) -> Column:
+        cube_root = 1 - 1 / (9 * events) + side * z / (3 * F.sqrt(events))
+        return F.greatest(F.when(events > 0, events * cube_root**3 / F.col("expected_c")), F.lit(0.0))
+
+    observed = F.col("observed_c")
+    ratios = yearly.where("sir >= 0").drop("sir_note")
+    verdict = F.when(F.col("sir_low") > 1, "worse").when(F.col("sir_high") < 1, "better").otherwise("as_expected")
+    bounded = ratios.withColumns({"sir_low": limit(observed, -1), "sir_high": limit(observed + 1, 1)})
+    return bounded.withColumn("verdict", verdict)
+
+
 def infection_report(
     yearly: DataFrame, titles: DataFrame, hospitals: DataFrame, peer_benchmarks: DataFrame
 ) -> DataFrame:
     """Ratios and composites with title, facility and the ratio to meet, and a marker for each lookup."""
     rows = union_by_name([yearly, composite(yearly).withColumn("counts_note", F.lit(NO_COUNTS_NOTE))])
     targets = peer_benchmarks.where(F.col("sheet_name") == "infection").select("metric_code", "expected_sir")
-    for marker, lookup in zip(REPORT_MARKERS, (titles, hospitals.select(*FACILITY_COLUMNS), targets)):
+    lookups = titles, hospitals.select(*FACILITY_COLUMNS), broadcast_if_small(targets)
+    for marker, lookup in zip(REPORT_MARKERS, lookups):
         rows = lookup_join(rows, lookup, marker=marker)
     return rows.select(
         *FACILITY_COLUMNS,

@@ -10,10 +10,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.functions.measures import per_case
 from wardline.functions.recodes import map_values, recode_values
 from wardline.functions.values import is_in, parse_number
 from wardline.operators.columns import null_missing, union_labelled
-from wardline.operators.joins import lookup_join
+from wardline.operators.joins import broadcast_if_small, lookup_join
 from wardline.plans.reporting import catalog
 from wardline.sources.tables import FACILITY_COLUMNS, FACILITY_MEASURES, METRIC_LABELS, QUARTERLY_MEASURES
 
@@ -37,8 +38,8 @@ def _prepare(sheet: DataFrame, measures: Sequence[str], benchmark: str) -> DataF
     )
     return typed.withColumns(
         {
-            "average_observed": F.try_divide("observed_src", "qualified"),
-            "average_expected": F.try_divide("expected_src", "qualified"),
+            "average_observed": per_case("observed_src", "qualified"),
+            "average_expected": per_case("expected_src", "qualified"),
         }
     )
 
@@ -91,7 +92,7 @@ def current_quarter(facts: DataFrame, peer_benchmarks: DataFrame, periods: Mappi
         *("qualified", "observed_src", "expected_src", "oe_ratio_src", "average_observed"),
     )
     peers = peer_benchmarks.where(F.col("sheet_name") == "class").select(*key, "winners", "non_winners")
-    return lookup_join(current, peers, key, marker="has_class_benchmark")
+    return lookup_join(current, broadcast_if_small(peers), key, marker="has_class_benchmark")
 
 
 def _labels(sheets: Mapping[str, DataFrame]) -> DataFrame:

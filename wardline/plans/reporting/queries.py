@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.defaults import REPORT_SETTINGS
-from wardline.plans.reporting import infections, metrics, trends
+from wardline.operators.columns import union_by_name
+from wardline.plans.reporting import infections, metrics, roster, trends
 from wardline.sources.tables import load_raw, load_table
 
 
@@ -93,3 +94,19 @@ def hai_system_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infection ratios pooled by benchmark class and for the whole system."""
     counts, hospitals = (load_table(spark, data_dir, table) for table in ("infection_counts", "hospitals"))
     return infections.system_rollup(counts, hospitals, REPORT_SETTINGS.infection_quarter)
+
+
+def hai_sir_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infection ratios with their 95% intervals, which tell real differences from chance."""
+    return infections.ratio_intervals(hai_yearly_sir(spark, data_dir))
+
+
+def roster_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Results whose facility name sends them to no bundle, or to one that is not theirs alone."""
+    results = union_by_name([load_four_quarters(spark, data_dir), load_facts(spark, data_dir)])
+    return roster.name_mismatches(results, load_table(spark, data_dir, "hospitals"))
+
+
+def quarters_available_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the roster states each facility's number of quarters correctly."""
+    return roster.quarters_available_audit(load_facts(spark, data_dir), load_table(spark, data_dir, "hospitals"))

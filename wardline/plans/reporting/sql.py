@@ -1,6 +1,6 @@
 """What the report tables and checks return, in DuckDB SQL."""
 
-from wardline.plans.sql import count_if, number, same, statement
+from wardline.plans.sql import count_if, number, same, statement, whole_number
 from wardline.sources.tables import FACILITY_COLUMNS, FACILITY_MEASURES, QUARTERLY_MEASURES
 
 FACILITY = ", ".join(FACILITY_COLUMNS)
@@ -177,3 +177,35 @@ HAI_SYSTEM_ROLLUP = report_statement(f"""
           FROM infection_rows i)
     GROUP BY rolling_year, CUBE (benchmark_class, metric_code)
 """)
+
+HAI_SIR_INTERVALS = report_statement("""
+    SELECT * EXCLUDE (sir_note, n, m),
+           CASE WHEN n = 0 THEN 0
+                ELSE greatest(n * pow(1 - 1 / (9 * n) - 1.96 / (3 * sqrt(n)), 3) / expected_c, 0) END AS sir_low,
+           m * pow(1 - 1 / (9 * m) + 1.96 / (3 * sqrt(m)), 3) / expected_c AS sir_high,
+           CASE WHEN sir_low > 1 THEN 'worse' WHEN sir_high < 1 THEN 'better' ELSE 'as_expected' END AS verdict
+    FROM (SELECT *, observed_c AS n, observed_c + 1 AS m FROM yearly WHERE sir >= 0)
+""")
+
+ROSTER_NAME_MISMATCHES = report_statement("""
+    WITH listings AS (
+        SELECT DISTINCT medicare_id AS id, facility_name AS name FROM clean_hospitals
+        WHERE medicare_id IS NOT NULL AND facility_name IS NOT NULL),
+    results AS (
+        SELECT medicare_id, facility_name, (SELECT min(name) FROM listings WHERE id = medicare_id) AS rostered_name,
+               (SELECT list(id) FROM listings WHERE name = facility_name) AS owners, count(*) AS row_count
+        FROM both_sheets WHERE benchmark_name = 'Top Decile' AND medicare_id IS NOT NULL
+        GROUP BY medicare_id, facility_name)
+    SELECT medicare_id, facility_name, rostered_name,
+           CASE WHEN len(owners) > 1 THEN 'shared_name' WHEN owners IS NOT NULL THEN 'name_of_another'
+                WHEN rostered_name IS NULL THEN 'not_rostered' ELSE 'name_differs' END AS problem, row_count
+    FROM results WHERE owners IS DISTINCT FROM [medicare_id]
+""")
+
+QUARTERS_AVAILABLE_AUDIT = report_statement(f"""
+    SELECT *, quarters_stated IS NOT DISTINCT FROM quarters_found AS passed
+    FROM (SELECT DISTINCT medicare_id, {whole_number("quarters_available")} AS quarters_stated,
+                 (SELECT count(DISTINCT year_quarter) FROM facts f
+                  WHERE f.medicare_id = h.medicare_id AND metric_code = 'A') AS quarters_found
+          FROM clean_hospitals h WHERE medicare_id IS NOT NULL)
+""")

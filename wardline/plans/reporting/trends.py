@@ -12,7 +12,7 @@ from wardline.functions.periods import quarter_index
 from wardline.functions.recodes import map_values
 from wardline.functions.values import is_in
 from wardline.operators.dedupe import count_copies
-from wardline.operators.joins import fill_gaps, lookup_join
+from wardline.operators.joins import broadcast_if_small, fill_gaps, lookup_join
 from wardline.operators.ordering import running_total
 from wardline.operators.quantiles import quantile
 from wardline.plans.reporting.catalog import COHORTS, MAJOR_METRICS
@@ -35,7 +35,7 @@ _RATIO_NOISE = 1e-9
 def metric_titles(lookups: DataFrame) -> DataFrame:
     """The ``metric_description`` of each report ``metric_code``, from the code lists."""
     listed = lookups.where(F.col("list_name") == "metric")
-    return listed.selectExpr("code AS metric_code", "description AS metric_description")
+    return broadcast_if_small(listed.selectExpr("code AS metric_code", "description AS metric_description"))
 
 
 def _is_major() -> Column:

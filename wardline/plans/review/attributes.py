@@ -10,7 +10,7 @@ from wardline.functions.recodes import map_values
 from wardline.functions.stays import standard_poa
 from wardline.functions.values import or_default
 from wardline.layout import DIAGNOSES
-from wardline.operators.joins import lookup_join
+from wardline.operators.joins import broadcast_if_small, lookup_join
 from wardline.operators.profiling import value_counts
 
 # Each attribute column with its name in reports. All but sex are described by a code list.
@@ -45,6 +45,7 @@ def describe_records(records: DataFrame, lookups: DataFrame, organization: str)
             "sex_description": map_values("sex", SEX_LABELS),
         }
     )
+    lookups = broadcast_if_small(lookups)
     for name in LISTED_ATTRIBUTES:
         code_list = lookups.where(F.col("list_name") == name)
         code_list = code_list.selectExpr(f"code AS {name}", f"description AS {name}_description")
@@ -89,3 +90,29 @@ def lookup_match_audit(records: DataFrame, lookups: DataFrame) -> DataFrame:
         commonest.alias("top_unmatched_code"),
         F.bool_and(listed).alias("passed"),
     )
+
+
+def code_list_audit(extracts: DataFrame, lookups: DataFrame) -> DataFrame:
+    """The entries of the five code lists that need a keeper's attention, with the submitted rows they affect.
+
+    A code that is listed twice doubles its records when they are described, and one without a
+    description drops them from the attribute summary.
+    """
+    entries = _listings(lookups).groupBy(*_FIELD).agg(
+        F.count("*").alias("listings"), F.count_distinct("description").alias("descriptions")
+    )
+    problem = (
+        F.when(F.col("listings") > 1, "listed_twice")
+        .when(F.isnull("field_value"), "no_code")
+        .when(F.col("descriptions") == 0, "no_description")
+        .when(F.isnull("record_count"), "unused")
+    )
+    audited = lookup_join(entries, value_counts(extracts, LISTED_ATTRIBUTES)).select(
+        F.col("field_name").alias("list_name"),
+        F.col("field_value").alias("code"),
+        problem.alias("problem"),
+        "listings",
+        "descriptions",
+        or_default("record_count", 0).alias("row_count"),
+    )
+    return audited.dropna(subset=["problem"])

@@ -61,9 +61,12 @@ def required_fields_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.required_fields_check(load_extracts(spark, data_dir))
 
 
-def malformed_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every date and amount that would stop a strict load (see ``audits.require_well_formed``)."""
-    return audits.malformed_values(load_extracts(spark, data_dir))
+def malformed_value_report(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Every date and amount that would stop a strict load; with ``strict``, any of them is an error."""
+    malformed = audits.malformed_values(load_extracts(spark, data_dir))
+    if strict:
+        audits.require_well_formed(malformed)
+    return malformed
 
 
 def provider_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +89,8 @@ def procedure_date_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
 def charge_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detail charges against the total charge of each itemized encounter."""
     return audits.charge_reconciliation(load_extracts(spark, data_dir))
+
+
+def code_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code list entries that are doubled, incomplete or unused."""
+    return attributes.code_list_audit(load_extracts(spark, data_dir), load_table(spark, data_dir, "code_lookups"))

@@ -158,3 +158,21 @@ CHARGE_RECONCILIATION = statement(f"""
                 FROM {slots("current_encounters", CHARGES, "provnum, pcn, charge")})
           WHERE amount IS NOT NULL GROUP BY provnum, pcn, charge)
 """)
+
+CODE_LIST_AUDIT = statement("""
+    WITH uses AS (
+        SELECT unnest(['admsrc', 'admtype', 'paycode1', 'status', 'race']) AS field_name,
+               unnest([admsrc, admtype, paycode1, status, race]) AS field_value
+        FROM extracts),
+    entries AS (
+        SELECT list_name, code, count(*) AS listings, count(DISTINCT description) AS descriptions,
+               (SELECT count(*) FROM uses
+                WHERE field_name = list_name AND field_value IS NOT DISTINCT FROM code) AS row_count
+        FROM clean_lookups WHERE list_name IN ('admsrc', 'admtype', 'paycode1', 'status', 'race')
+        GROUP BY list_name, code)
+    SELECT list_name, code,
+           CASE WHEN listings > 1 THEN 'listed_twice' WHEN code IS NULL THEN 'no_code'
+                WHEN descriptions = 0 THEN 'no_description' WHEN row_count = 0 THEN 'unused' END AS problem,
+           listings, descriptions, row_count
+    FROM entries WHERE problem IS NOT NULL
+""")

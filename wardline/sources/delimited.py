@@ -11,14 +11,17 @@ from pyspark.sql.types import StringType, StructField, StructType
 from wardline.functions.values import or_default
 from wardline.operators.checks import reconcile_counts
 from wardline.operators.ordering import so_far
+from wardline.sources.workspace import stage
 
 PIPE, COMMA = "|", ","
 POSITION_COLUMNS = ("_split", "_row")
 
 # Quotes are escaped by doubling them, and spaces are part of a value.
+QUOTED = r'"(?:[^"]++|"")*+"'
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -29,11 +32,14 @@ def text_schema(columns: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in columns])
 
 
-def read_delimited(spark: SparkSession, path: str, separator: str = PIPE, multiline: bool = False) -> DataFrame:
+def read_delimited(spark: SparkSession, path: str, separator: str = PIPE) -> DataFrame:
     """A delivered file, or a folder of files with one header, under the header's own names.
 
-    A file is split between tasks unless ``multiline`` allows line breaks inside quoted values.
+    Files are split between tasks, unless a quick pass finds a quoted value that runs past a line end.
     """
+    line, plain = F.col("value"), f"[^{separator}]*+"
+    open_quote = rf'\A(?:(?:{QUOTED}|(?!")){plain}[{separator}])*+"(?:[^"]++|"")*+\z'
+    multiline = not spark.read.text(path).where(line.contains('"') & line.rlike(open_quote)).isEmpty()
     return spark.read.options(**_DIALECT).csv(path, sep=separator, enforceSchema=False, multiLine=multiline)
 
 
@@ -57,17 +63,26 @@ def write_delimited(df: DataFrame, path: str, separator: str = PIPE, partition_b
 
 
 def count_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The physical ``lines`` of each ``file``, header included, and how many are ``blank_lines``."""
+    """The physical ``lines`` of each ``file``, header included."""
     lines = spark.read.text(path, lineSep="\n")
-    return lines.groupBy(F.col("_metadata.file_path").alias("file")).agg(
-        F.count("*").alias("lines"), F.count_if(F.btrim("value", F.lit(" \t\r")) == "").alias("blank_lines")
-    )
+    return lines.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.count("*").alias("lines"))
 
 
-def count_data_lines(spark: SparkSession, path: str, skip_blank: bool = False) -> int:
+def count_data_lines(spark: SparkSession, path: str) -> int:
     """The lines under the headers of all files at a path."""
-    lines = F.col("lines") - 1 - (F.col("blank_lines") if skip_blank else 0)
-    return count_lines(spark, path).agg(or_default(F.sum(lines), 0)).first()[0]
+    return count_lines(spark, path).agg(or_default(F.sum(F.col("lines") - 1), 0)).first()[0]
+
+
+def row_count_bounds(spark: SparkSession, path: str, columns: int, separator: str = PIPE) -> tuple[int, int]:
+    """The fewest and the most rows that delivered lines can make: those with all fields, and those with any.
+
+    The two are equal unless lines are cut short or values hold line breaks.
+    """
+    line = F.col("value")
+    separators = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(separator)))
+    lines = spark.read.text(path).select(line, "_metadata.file_path").where(F.trim(line) != "")
+    headers = F.count_distinct("file_path")
+    return tuple(lines.agg(F.count_if(separators + 1 >= columns) - headers, F.count("*") - headers).first())
 
 
 def write_verified(df: DataFrame, path: str, separator: str = PIPE) -> int:
@@ -92,16 +107,19 @@ def with_file_position(scan: DataFrame) -> DataFrame:
     )
 
 
-def number_records(rows: DataFrame, within: Sequence[str], place: str) -> DataFrame:
-    """Number rows from 1 by file name and position in the file, without sorting them.
+def number_records(rows: DataFrame, within: Sequence[str], place: str, first_by: Sequence[str] = ()) -> DataFrame:
+    """Number rows from 1 by ``first_by``, file name and position in the file, without sorting them.
 
-    Row ids are consecutive only within one split of one file, and Spark hands out splits by size.
-    So the splits are counted first, and each one's rows are shifted by those that precede it.
+    Row ids are consecutive only within one split of one file, so the splits are counted and each
+    one's rows are shifted by those that precede it. How files are split depends on the executors
+    at hand, which is why the text is scanned once and kept.
     """
+    rows = stage(rows, "positioned")
     # Spark pads part numbers to five digits only; pad them further so that part 100000 sorts last.
     file_order = F.regexp_replace("_split.file_path", r"/part-(?=[0-9]{5}-[^/]*\z)", "/part-0")
-    splits = rows.groupBy(*within, "_split").agg(F.count("*").alias("_rows"), F.min("_row").alias("_first"))
-    earlier = so_far(Window.partitionBy(*within).orderBy(file_order, "_split.file_block_start"))
+    split = [*within, *first_by, "_split"]
+    sizes = rows.groupBy(*split).agg(F.count("*").alias("_rows"), F.min("_row").alias("_first"))
+    earlier = so_far(Window.partitionBy(*within).orderBy(*first_by, file_order, "_split.file_block_start"))
     shift = F.sum("_rows").over(earlier) - F.col("_rows") - F.col("_first") + 1
-    numbered = rows.join(splits.select("_split", shift.alias("_shift")), "_split")
+    numbered = rows.join(stage(sizes.select(*split, shift.alias("_shift")), "splits"), split)
     return numbered.withColumn(place, F.col("_row") + F.col("_shift")).drop(*POSITION_COLUMNS, "_shift")

@@ -6,20 +6,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.errors import InputError
+from wardline.errors import CheckFailed, InputError
 from wardline.layout import ENCOUNTER_KEY, FLAT_COLUMNS, VERSION_ORDER
-from wardline.operators.checks import reconcile_counts
-from wardline.operators.columns import conform_layout, layout_drift, require_columns, union_by_name
+from wardline.operators.checks import count_where
+from wardline.operators.columns import conform_layout, layout_drift, require_columns, union_labelled
 from wardline.operators.records import to_flat, to_records
 from wardline.sources import delimited
-from wardline.sources.tables import Source, is_text_file, load_raw, open_source, with_declared_types
+from wardline.sources.tables import Source, is_text_file, load_raw, open_source, separator_of, with_declared_types
 
 LINEAGE_COLUMNS = ("line_id", "batch_no", "received_at")
 
@@ -49,24 +49,37 @@ def open_extracts(
     Layout columns that are not ``required`` may be absent; they are reported and read as null.
     """
     sources = [sources] if isinstance(sources, Source) else list(sources)
-    if not sources or (len(sources) > 1 and not all(map(is_text_file, sources))):
+    if len(sources) == 1 and not is_text_file(sources[0]):
+        table = with_declared_types(open_source(spark, sources[0]), "encounter_extracts")
+        require_columns(table, [*VERSION_ORDER, *required], "the extract table")
+        return Extracts(_records(table, VERSION_ORDER), [layout_drift(table.drop(*LINEAGE_COLUMNS), FLAT_COLUMNS)])
+    if not sources or not all(map(is_text_file, sources)):
         raise InputError("give either one table of extracts or any number of delimited files")
-    frames, findings, lines_before = [], [], 0
-    for batch_no, source in enumerate(sources, start=first_batch_no):
-        df = with_declared_types(open_source(spark, source), "encounter_extracts")
-        name = source if isinstance(source, str) else "the extract table"
-        require_columns(df, required, name)
-        finding = {"source": name, **layout_drift(df.drop(*LINEAGE_COLUMNS), FLAT_COLUMNS)}
-        if is_text_file(source):
-            finding.update(lines=delimited.count_data_lines(spark, source, skip_blank=True), rows=df.count())
-            reconcile_counts({name: finding["rows"]}, {name: finding["lines"]})
-            df = delimited.number_records(delimited.with_file_position(df), [], "line_id")
-            df = df.withColumns({"batch_no": F.lit(batch_no), "line_id": F.col("line_id") + lines_before})
-            lines_before += finding["rows"]
-        require_columns(df, VERSION_ORDER, name)
-        frames.append(conform_layout(df, [*VERSION_ORDER, *FLAT_COLUMNS]))
-        findings.append(finding)
-    return Extracts(to_records(union_by_name(frames), VERSION_ORDER), findings)
+    return _open_files(spark, dict(enumerate(sources, start=first_batch_no)), required)
+
+
+def _records(flat: DataFrame, keep: Sequence[str]) -> DataFrame:
+    return to_records(conform_layout(flat, [*keep, *FLAT_COLUMNS]), keep)
+
+
+def _open_files(spark: SparkSession, paths: Mapping[int, str], required: Sequence[str]) -> Extracts:
+    scans = {batch_no: open_source(spark, path) for batch_no, path in paths.items()}
+    for batch_no, scan in scans.items():
+        require_columns(scan, required, paths[batch_no])
+    positioned = {
+        batch_no: _records(delimited.with_file_position(scan), delimited.POSITION_COLUMNS)
+        for batch_no, scan in scans.items()
+    }
+    rows = delimited.number_records(union_labelled(positioned, "batch_no"), [], "line_id", first_by=["batch_no"])
+    row_counts = count_where(rows, {batch_no: F.col("batch_no") == batch_no for batch_no in paths})
+    findings = []
+    for batch_no, path in paths.items():
+        scan, read = scans[batch_no], row_counts[batch_no]
+        fewest, lines = delimited.row_count_bounds(spark, path, len(scan.columns), separator_of(path))
+        if not fewest <= read <= lines:
+            raise CheckFailed(f"{path} has {lines} lines but gave {read} rows; look for a stray quote")
+        findings.append({"source": path, "lines": lines, "rows": read, **layout_drift(scan, FLAT_COLUMNS)})
+    return Extracts(rows, findings)
 
 
 def in_export_order(records: DataFrame) -> DataFrame:

@@ -9,21 +9,19 @@ from pyspark.sql import functions as F
 
 from wardline.layout import HEADER_COLUMNS, LEGACY_HEADER_POSITIONS, LEGACY_SLOT_POSITIONS
 from wardline.operators.records import build_records
-from wardline.sources.delimited import number_records, with_file_position
+from wardline.sources.delimited import POSITION_COLUMNS, QUOTED, number_records, with_file_position
 from wardline.sources.tables import Source, is_text_file, read_raw
 
 # windows-1252 differs from ISO-8859-1, which Spark can decode, in these bytes alone.
 _WINDOWS_BYTES = bytes(range(0x80, 0xA0))
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-
 
 def read_legacy_lines(spark: SparkSession, source: Source) -> DataFrame:
     """``line_id`` and undecoded ``raw_line`` from legacy files, or from a table of their lines."""
     if not is_text_file(source):
         return read_raw(spark, source, "legacy_records")
-    lines = number_records(with_file_position(spark.read.text(source)), [], "line_id")
-    return lines.select("line_id", F.col("value").cast("binary").alias("raw_line"))
+    lines = with_file_position(spark.read.text(source)).selectExpr("binary(value) AS raw_line", *POSITION_COLUMNS)
+    return number_records(lines, [], "line_id").select("line_id", "raw_line")
 
 
 def decode_windows_1252(raw: Column | str) -> Column:
@@ -39,9 +37,9 @@ def split_fields(line: Column) -> Column:
 
     def unquote(field: Column) -> Column:
         inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(field)
+        return F.when(field.rlike(rf"\A{QUOTED}\z"), inner).otherwise(field)
 
-    fields = F.regexp_extract_all(F.concat(line, F.lit("|")), F.lit(rf"({_QUOTED}|[^|]*+)\|"), 1)
+    fields = F.regexp_extract_all(F.concat(line, F.lit("|")), F.lit(rf"({QUOTED}|[^|]*+)\|"), 1)
     return F.when(line.contains('"'), F.transform(fields, unquote)).otherwise(F.split(line, r"\|"))
 
 

@@ -95,15 +95,13 @@ class Draft(Release):
         self.write(table, df)
         return self.read(table)
 
-    def append(
-        self, table: str, df: DataFrame, compact: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
+    def append(self, table: str, df: DataFrame, compact: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
         """Add rows to a table, and return just those as stored.
 
         ``compact`` merges rows that supersede each other; it is applied once folders have piled up.
         """
         earlier = self.tables.get(table, {}).get("folders", [])
-        if compact and len(earlier) >= MAX_FOLDERS:
+        if len(earlier) >= MAX_FOLDERS:
             earlier = [self._folder(f"{table}-compacted")]
             compact(self.read(table)).write.parquet(f"{self.root}/{earlier[0]}")
         added = self.store(table, df)

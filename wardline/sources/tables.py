@@ -97,12 +97,17 @@ def is_text_file(source: Source) -> bool:
     return not source.startswith(CATALOG_PREFIX) and not source.rstrip("/").endswith(".parquet")
 
 
+def separator_of(path: str) -> str:
+    """The separator that a text file's name implies."""
+    return COMMA if path.rstrip("/").endswith(".csv") else PIPE
+
+
 def open_source(spark: SparkSession, source: Source) -> DataFrame:
     """All of a source's columns as they come, with headings like ``Medicare ID`` as ``medicare_id``."""
     if isinstance(source, DataFrame):
         df = source
     elif is_text_file(source):
-        df = read_delimited(spark, source, COMMA if source.rstrip("/").endswith(".csv") else PIPE)
+        df = read_delimited(spark, source, separator_of(source))
     elif source.startswith(CATALOG_PREFIX):
         df = spark.table(source.removeprefix(CATALOG_PREFIX))
     else:

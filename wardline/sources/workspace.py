@@ -42,7 +42,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def stage(df: DataFrame, purpose: str) -> DataFrame:
-    """Compute a wide table now and keep it as Parquet, so that each later use reads only its columns."""
+    """Compute a table now and keep it as Parquet: later uses read only their columns, and joins know its size."""
     path = scratch_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -61,9 +61,10 @@ class StreamOutput:
 
     def publish(self, stream: DataFrame, store: Callable[[Draft, DataFrame], object]) -> StreamingQuery:
         """Start publishing one release per delivery; ``store`` writes the delivery's new or changed rows."""
+        release = self.release()
 
         def on_delivery(rows: DataFrame, delivery: int) -> None:
-            release = self.release()
+            nonlocal release
             if release.figures.get("delivery") == delivery:
                 # Published just before a stop. Spark still needs the rows computed to restore its state.
                 rows.write.format("noop").mode("append").save()
@@ -71,7 +72,7 @@ class StreamOutput:
             draft = release.draft()
             store(draft, rows)
             draft.report(delivery=delivery)
-            draft.publish()
+            release = draft.publish()
 
         return self._writer(stream, "releases").outputMode("update").foreachBatch(on_delivery).start()
 

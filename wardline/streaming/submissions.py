@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardline.functions.values import fingerprint, parse_date, parse_whole_number
+from wardline.functions.values import parse_date, parse_whole_number
 from wardline.layout import ENCOUNTER_KEY, PROCEDURES, RECORD_COLUMNS
 from wardline.operators.columns import null_missing, union_by_name
 from wardline.operators.joins import hot_keys, salted_join, unmatched_rows
+from wardline.operators.records import record_digest
 from wardline.plans.encounters import has_key
 from wardline.plans.intake.legacy import recode_records, submitted_records
 from wardline.sources.releases import Draft
@@ -30,7 +31,7 @@ def convert_legacy_lines(lines: DataFrame, output: StreamOutput, providers: Mapp
     """
     records = recode_records(submitted_records(lines), providers).select(
         *RECORD_COLUMNS,
-        fingerprint(*RECORD_COLUMNS).alias("record"),
+        record_digest().alias("record"),
         F.pmod("line_id", F.lit(_COPY_SALTS)).alias("salt"),
     )
     new = records.dropDuplicates(["record", "salt"]).dropDuplicates(["record"])
