@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tests.comparing import frame, rows
 from tests.odd_tables import AWKWARD, legacy_line
+from wardline import workspace
 from wardline.errors import CheckFailed, InputError
-from wardline.sources import databases, delimited, encounters, legacy, releases, tables, workspace
+from wardline.sources import databases, delimited, encounters, legacy, releases, tables
 
 HOSTILE_TEXT = st.text('a |"\\\r\n\t\x00\ufeff,#é😀', min_size=1, max_size=6)
 

@@ -69,7 +69,7 @@ def test_a_late_old_row_is_counted_but_changes_no_value(inbox, output):
     forget_last_commit(output)
     inbox.deliver(line(3, 1, sex="F"))
     assert run() == [(2, None, 2)]
-    assert rows(output.appended("quarantine"), "line_id") == [(2,)]
+    assert rows(output.release().read("quarantine"), "line_id") == [(2,)]
 
 
 def test_a_correction_takes_back_exactly_what_was_added(inbox, output, monkeypatch):
@@ -143,3 +143,4 @@ def test_a_ratio_appears_once_a_whole_infection_is_expected(spark, tmp_path, out
         inbox.deliver({**count, "quarter_number": quarter})
         await_all(infections.track_infection_ratios(inbox.stream(), output, "2023 Q2"))
         assert rows(infections.YEARLY_RATIOS.read(output.release()), "sir", "quarters_reported") == [expected]
+        forget_last_commit(output)

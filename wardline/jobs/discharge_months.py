@@ -12,7 +12,7 @@ from wardline.operators.dedupe import keep_last
 from wardline.plans.encounters import has_key
 from wardline.plans.review.tables import discharge_facts
 from wardline.sources.releases import Release, open_release
-from wardline.sources.workspace import stage
+from wardline.workspace import stage
 
 TABLE = "discharges"
 UNDATED = "undated"

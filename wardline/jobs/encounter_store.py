@@ -18,7 +18,7 @@ from wardline.operators.dedupe import keep_last
 from wardline.operators.joins import unmatched_rows
 from wardline.plans.encounters import has_key
 from wardline.sources.releases import Release, open_release
-from wardline.sources.workspace import run_together
+from wardline.workspace import run_together
 
 _VERSION = (*VERSION_ORDER, "first_batch_no")
 

@@ -20,7 +20,7 @@ from wardline.plans.reporting import infections, metrics, trends
 from wardline.plans.reporting.catalog import INFECTION_CODES, ReportSettings
 from wardline.sources.releases import Draft, Release, open_release
 from wardline.sources.tables import FACILITY_COLUMNS, INFECTION_MEASURES, Source, read_raw, read_table
-from wardline.sources.workspace import run_together
+from wardline.workspace import run_together, stage
 
 SHEETS = ("facility_metrics", "quarterly_metrics")
 INPUTS = (*SHEETS, "infection_counts", "hospitals", "code_lookups", "peer_benchmarks")
@@ -61,7 +61,7 @@ def _dashboard_tables(draft: Draft, inputs: Mapping[str, DataFrame], settings: R
     four_quarters, facts, infection_report, _ = run_together(
         draft.spark,
         lambda: steps.facility_sheet_step(draft, sheets["facility_metrics"], settings),
-        lambda: steps.quarterly_sheet_step(draft, sheets["quarterly_metrics"], settings),
+        lambda: stage(steps.quarterly_sheet_step(draft, sheets["quarterly_metrics"], settings), "facts"),
         lambda: steps.infection_step(draft, counts, titles, hospitals, benchmarks, settings),
         lambda: draft.write_all(checks),
     )

@@ -21,7 +21,7 @@ from wardline.sources.encounters import in_export_order, open_extracts, read_enc
 from wardline.sources.legacy import read_legacy_lines
 from wardline.sources.releases import Draft, Release, open_release
 from wardline.sources.tables import Source, read_table
-from wardline.sources.workspace import run_together, stage
+from wardline.workspace import run_together, stage
 
 ENCOUNTER_FILE = "encounters"
 
@@ -31,13 +31,17 @@ def read_output(release: Release) -> DataFrame:
     return read_encounter_file(release.spark, release.path(ENCOUNTER_FILE))
 
 
-def _write_with_reports(draft: Draft, records: DataFrame, reports: Mapping[str, DataFrame]) -> int:
-    path = draft.new_path(ENCOUNTER_FILE)
-    rows, _ = run_together(draft.spark, lambda: write_encounter_file(records, path), lambda: draft.write_all(reports))
+def _write_records(draft: Draft, records: DataFrame) -> int:
+    rows = write_encounter_file(records, draft.new_path(ENCOUNTER_FILE))
     draft.report(rows_written=rows)
     return rows
 
 
+def _write_with_reports(draft: Draft, records: DataFrame, reports: Mapping[str, DataFrame]) -> int:
+    rows, _ = run_together(draft.spark, lambda: _write_records(draft, records), lambda: draft.write_all(reports))
+    return rows
+
+
 def combine_step(draft: Draft, deliveries: Mapping[int, DataFrame], keep: Sequence[str] = ()) -> DataFrame:
     """Flat deliveries as one table of records; each one's absent and extra columns are reported."""
     draft.report(layouts={number: layout_drift(df, [*keep, *FLAT_COLUMNS]) for number, df in deliveries.items()})
@@ -87,6 +91,15 @@ def convert_legacy(spark: SparkSession, source: Source, output: str, providers:
     return draft.publish()
 
 
+def _assemble_step(draft: Draft, submission: split.SplitSubmission) -> None:
+    claims = stage(split.claimed_slots(submission), "claimed-slots")
+    run_together(
+        draft.spark,
+        lambda: _write_records(draft, split.assemble_records(submission, claims)),
+        lambda: draft.write("quarantine", split.rejected_rows(submission, claims)),
+    )
+
+
 def assemble_split(
     spark: SparkSession, discharges: Source, diagnoses: Source, procedures: Source, output: str
 ) -> Release:
@@ -95,13 +108,12 @@ def assemble_split(
     tables = {name: read_table(spark, source, name) for name, source in sources.items()}
     submission = split.SplitSubmission(*tables.values())
     reports = {
-        "quarantine": split.rejected_rows(submission),
         "duplicates": submissions.split_duplicate_counts(submission),
         "column_profile": submissions.profile_tables(tables),
         "coverage": split.child_coverage(submission),
     }
     draft = open_release(spark, output).draft()
-    _write_with_reports(draft, split.assemble_records(submission), reports)
+    run_together(spark, lambda: _assemble_step(draft, submission), lambda: draft.write_all(reports))
     if spark.read.text(draft.path(ENCOUNTER_FILE)).first().value != PIPE.join(FLAT_COLUMNS):
         raise CheckFailed("the assembled file does not have the columns of the standard layout")
     shares = draft.read("coverage").groupBy("family").agg(100 * F.sum("matched") / F.sum("discharges"))

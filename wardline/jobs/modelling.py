@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wardline.plans.analytics import estimates
 from wardline.plans.models import peers, risk, stay_effects
 from wardline.sources.releases import Draft, Release, open_release
-from wardline.sources.workspace import checkpoint
+from wardline.workspace import checkpoint
 
 
 def load_model(release: Release) -> PipelineModel:

@@ -21,7 +21,7 @@ from wardline.sources.encounters import open_extracts, read_encounter_file, writ
 from wardline.sources.legacy import read_legacy_lines
 from wardline.sources.releases import Draft, Release, open_release
 from wardline.sources.tables import Source
-from wardline.sources.workspace import run_together, stage
+from wardline.workspace import run_together, stage
 
 CONVERTED_FILE = "converted"
 

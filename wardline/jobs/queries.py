@@ -28,7 +28,7 @@ from wardline.plans.review.tables import HOSPITAL_SYSTEM_RULES, STANDARD_RULES,
 from wardline.sources.encounters import load_extracts
 from wardline.sources.releases import Release, run_step
 from wardline.sources.tables import load_raw, load_table, table_path
-from wardline.sources.workspace import scratch_folder
+from wardline.workspace import scratch_folder
 
 
 def append_extracts_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from wardline.plans.reporting.catalog import COHORTS, ReportSettings
 from wardline.sources.delimited import COMMA, write_delimited
 from wardline.sources.releases import Draft
 from wardline.sources.tables import FACILITY_MEASURES, INFECTION_MEASURES, QUARTERLY_MEASURES
-from wardline.sources.workspace import run_together
+from wardline.workspace import run_together
 
 
 def write_check_extract(draft: Draft, name: str, df: DataFrame) -> None:

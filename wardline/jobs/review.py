@@ -20,7 +20,7 @@ from wardline.plans.review.tables import STANDARD_RULES, ReviewRules
 from wardline.sources.encounters import open_extracts
 from wardline.sources.releases import Draft, Release, open_release
 from wardline.sources.tables import Source, open_source, read_table
-from wardline.sources.workspace import run_together, stage
+from wardline.workspace import run_together, stage
 
 REVIEW_TABLES = ("discharges", "diagnoses", "procedures", "physicians")
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.operators.joins import hot_keys, salted_join
-from wardline.sources.workspace import checkpoint
+from wardline.workspace import checkpoint
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

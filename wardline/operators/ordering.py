@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardline.functions.values import column
-from wardline.sources.workspace import checkpoint
+from wardline.workspace import checkpoint
 
 
 def so_far(window: WindowSpec) -> WindowSpec:

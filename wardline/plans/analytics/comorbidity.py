@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wardline.functions.values import or_default
 from wardline.layout import ENCOUNTER_KEY
 from wardline.operators.joins import lookup_join, null_safe_join
-from wardline.sources.workspace import checkpoint, stage
+from wardline.workspace import checkpoint, stage
 
 TILE_CODES = 64
 _MASK_BITS = 63

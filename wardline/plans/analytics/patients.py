@@ -12,7 +12,7 @@ from wardline.operators.columns import stack
 from wardline.operators.components import connected_components
 from wardline.operators.joins import salted_join
 from wardline.plans.encounters import current_encounters
-from wardline.sources.workspace import checkpoint
+from wardline.workspace import checkpoint
 
 CHART = ("provnum", "mrn")
 PERSON = ("dob", "sex", "zip")

@@ -9,7 +9,7 @@ from wardline.operators.profiling import estimate_cardinalities
 from wardline.plans.analytics import coding, comorbidity, corrections, estimates, patients, providers
 from wardline.sources.encounters import load_extracts
 from wardline.sources.tables import load_raw, load_table
-from wardline.sources.workspace import stage
+from wardline.workspace import stage
 
 
 def diagnosis_code_summary(spark: SparkSession, data_dir: str) -> DataFrame:

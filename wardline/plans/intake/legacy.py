@@ -15,7 +15,7 @@ from wardline.operators.columns import stack
 from wardline.operators.joins import salted_join
 from wardline.operators.records import record_digest
 from wardline.sources.legacy import parse_legacy_lines
-from wardline.sources.workspace import checkpoint
+from wardline.workspace import checkpoint
 
 # The legacy spellings and codes that the standard layout writes differently.
 SEX_SPELLINGS = {"Female": "F", "Male": "M", "Unknown": "U"}

@@ -9,7 +9,7 @@ from wardline.operators.columns import union_by_name
 from wardline.plans.intake import extracts, legacy, split, submissions
 from wardline.sources.encounters import LINEAGE_COLUMNS, load_extracts
 from wardline.sources.tables import load_raw, load_table
-from wardline.sources.workspace import stage
+from wardline.workspace import stage
 
 SPLIT_TABLES = ("split_discharges", "split_diagnoses", "split_procedures")
 
@@ -72,7 +72,8 @@ def legacy_campus_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The diagnosis and procedure rows to return to the submitter, as stored in a quarantine table."""
-    return stage(split.rejected_rows(_split_submission(spark, data_dir)), "quarantine")
+    submission = _split_submission(spark, data_dir)
+    return stage(split.rejected_rows(submission, split.claimed_slots(submission)), "quarantine")
 
 
 def child_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

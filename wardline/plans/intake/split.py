@@ -17,7 +17,7 @@ from wardline.operators.dedupe import count_copies
 from wardline.operators.joins import hot_keys, lookup_join, salted_join
 from wardline.operators.ordering import BlockedOrder
 from wardline.operators.records import pivot_slots, with_empty_slots
-from wardline.sources.workspace import stage
+from wardline.workspace import stage
 
 # The codes for "not known" that stand in for absent header values.
 HEADER_DEFAULTS = {"admsrc": "9", "admtype": "9", "paycode1": UNKNOWN_PAYER}
@@ -60,17 +60,17 @@ def _within_layout(children: DataFrame) -> DataFrame:
     return _numbered(children).where(F.col("number").between(1, _slot_limit()))
 
 
-def _claimed_slots(children: DataFrame) -> DataFrame:
+def claimed_slots(submission: SplitSubmission) -> DataFrame:
     """Each slot that children claim, with a ``content`` and whether the claims ``conflict``."""
     content = F.struct("code", "detail")
-    return _within_layout(children).groupBy(*_SLOT).agg(
+    return _within_layout(submission.children).groupBy(*_SLOT).agg(
         F.min(content).alias("content"), (F.min(content) != F.max(content)).alias("conflict")
     )
 
 
-def assemble_records(submission: SplitSubmission) -> DataFrame:
-    """One record per different discharge, with sequence n in slot n - 1; disputed slots stay empty."""
-    agreed = _claimed_slots(submission.children).where(~F.col("conflict"))
+def assemble_records(submission: SplitSubmission, claims: DataFrame) -> DataFrame:
+    """One record per different discharge, with sequence n in slot n - 1; disputed ``claimed_slots`` stay empty."""
+    agreed = claims.where(~F.col("conflict"))
     slots = agreed.select(*ENCOUNTER_KEY, "family", (F.col("number") - 1).alias("seq"), "content.*")
     headers = submission.discharges.fillna(HEADER_DEFAULTS).distinct()
     assembled = salted_join(
@@ -82,13 +82,13 @@ def assemble_records(submission: SplitSubmission) -> DataFrame:
     return with_empty_slots(assembled).select(*RECORD_COLUMNS)
 
 
-def rejected_rows(submission: SplitSubmission) -> DataFrame:
+def rejected_rows(submission: SplitSubmission, claims: DataFrame) -> DataFrame:
     """The different child rows that assembly leaves out, each with its reason and number of copies."""
     children = submission.children
     slot = F.struct("family", "number")
-    claims = _claimed_slots(children).select(*ENCOUNTER_KEY, F.when(F.col("conflict"), slot).alias("disputed"))
+    disputes = claims.select(*ENCOUNTER_KEY, F.when(F.col("conflict"), slot).alias("disputed"))
     discharged = submission.discharges.select(*ENCOUNTER_KEY, F.lit(True).alias("discharge"))
-    encounters = union_by_name([claims, discharged]).distinct().groupBy(*ENCOUNTER_KEY).agg(
+    encounters = union_by_name([disputes, discharged]).distinct().groupBy(*ENCOUNTER_KEY).agg(
         F.collect_list("disputed").alias("disputed"), (F.count("discharge") == 0).alias("is_orphan")
     )
     troubled = stage(encounters.where("is_orphan OR size(disputed) > 0"), "troubled-encounters")

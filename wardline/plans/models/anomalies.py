@@ -14,7 +14,7 @@ from wardline.functions.values import is_malformed, or_default, parse_date, pars
 from wardline.layout import HEADER_COLUMNS, HEADER_DATES
 from wardline.operators.joins import lookup_join, null_safe_join
 from wardline.plans.review.attributes import ATTRIBUTES
-from wardline.sources.workspace import checkpoint
+from wardline.workspace import checkpoint
 
 VOLUME_DRIFT = 0.1
 SHARE_DRIFT = 0.05

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.values import flag, or_default
-from wardline.sources.workspace import checkpoint
+from wardline.workspace import checkpoint
 
 # The metrics whose recent ratios make up a facility's profile, in its order.
 PROFILE_METRICS = ("M", "C", "A", "$", "R", "H", "30D M", "30D R")

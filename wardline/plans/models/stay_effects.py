@@ -21,7 +21,7 @@ from wardline.operators.columns import union_by_name
 from wardline.operators.components import connected_components
 from wardline.operators.joins import lookup_join
 from wardline.plans.encounters import current_encounters
-from wardline.sources.workspace import checkpoint
+from wardline.workspace import checkpoint
 
 REMEMBERED_STEPS = 12
 MAX_EXTRAPOLATION = 1.0

@@ -15,7 +15,7 @@ from wardline.operators.columns import stack, text_array, union_by_name, union_l
 from wardline.operators.joins import lookup_join
 from wardline.operators.records import unpivot_slots
 from wardline.plans.encounters import current_encounters
-from wardline.sources.workspace import checkpoint
+from wardline.workspace import checkpoint
 
 
 def required_fields_check(extracts: DataFrame, fields: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:

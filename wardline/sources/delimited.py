@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from wardline.functions.values import or_default
 from wardline.operators.checks import reconcile_counts
 from wardline.operators.ordering import so_far
-from wardline.sources.workspace import stage
+from wardline.workspace import stage
 
 PIPE, COMMA = "|", ","
 POSITION_COLUMNS = ("_split", "_row")

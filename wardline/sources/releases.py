@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardline.sources import files
-from wardline.sources.workspace import run_together, scratch_folder
+from wardline.workspace import run_together, scratch_folder
 
 LOG = logging.getLogger(__name__)
 

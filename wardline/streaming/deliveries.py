@@ -7,12 +7,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from wardline.operators.dedupe import keep_last
 from wardline.sources.releases import Draft, Release, open_release
-from wardline.sources.workspace import scratch_folder
+from wardline.workspace import scratch_folder
 
 # A replayed delivery is cut into enough files to keep all cores busy, but none much smaller than this.
 MIN_FILE_ROWS = 20_000
@@ -83,23 +84,29 @@ class StreamOutput:
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A stored streaming aggregate. Deliveries append the groups they change; the highest ``count`` is current."""
+    """A stored table with one current row per key, to which each delivery appends only what it changes.
+
+    Of a key's rows, the last by ``order_by`` is current; the ``summed`` columns add up over all of them.
+    """
 
     name: str
     keys: Sequence[str]
-    count: str
+    order_by: Sequence[str]
+    summed: Sequence[str] = ()
 
-    def _current(self, rows: DataFrame) -> DataFrame:
-        return keep_last(rows, self.keys, [self.count]).select(*rows.columns)
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """One row per key."""
+        sums = {name: F.sum(name) for name in self.summed}
+        return keep_last(rows, self.keys, self.order_by, **sums).select(*rows.columns)
 
     def store(self, draft: Draft, changed: DataFrame) -> DataFrame:
-        """Add the changed groups, and return them as stored."""
-        return draft.append(self.name, changed, compact=self._current)
+        """Add rows, and return them as stored."""
+        return draft.append(self.name, changed, compact=self.merge)
 
     def read(self, release: Release, only: DataFrame | None = None) -> DataFrame:
-        """The current row of every group, or of the groups in ``only``."""
+        """The current row of every key, or of the keys in ``only``."""
         rows = release.read(self.name)
-        return self._current(rows if only is None else rows.join(only, list(self.keys), "left_semi"))
+        return self.merge(rows if only is None else rows.join(only, list(self.keys), "left_semi"))
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

@@ -1,4 +1,8 @@
-"""Streams over arriving extracts. Each takes the result of ``read_arriving_extracts`` and starts its queries."""
+"""Streams over arriving extracts. Each takes the result of ``read_arriving_extracts`` and starts its queries.
+
+What must be remembered per encounter is kept in the stored tables, so that the executors' state
+stores hold only totals and do not grow with the history.
+"""
 
 from __future__ import annotations
 
@@ -14,7 +18,6 @@ from wardline.functions.stays import died
 from wardline.functions.values import flag, is_malformed, or_default, parse_date, parse_number
 from wardline.layout import DIAGNOSES, ENCOUNTER_KEY, HEADER_DATES, RECORD_COLUMNS, REQUIRED_FIELDS, VERSION_ORDER
 from wardline.operators.columns import union_labelled
-from wardline.operators.dedupe import keep_last
 from wardline.operators.records import to_records
 from wardline.plans.encounters import has_key
 from wardline.plans.review.tables import diagnosis_long
@@ -22,6 +25,7 @@ from wardline.sources.encounters import LINEAGE_COLUMNS
 from wardline.sources.releases import Draft, Release, open_release
 from wardline.sources.tables import SCHEMAS
 from wardline.streaming.deliveries import LiveTable, StreamOutput, read_arrivals
+from wardline.workspace import run_together
 
 # The columns that each stream needs.
 LATEST_COLUMNS = (*VERSION_ORDER, *RECORD_COLUMNS)
@@ -29,10 +33,10 @@ DIAGNOSIS_LOAD_COLUMNS = (*VERSION_ORDER, *ENCOUNTER_KEY, "disdate", DIAGNOSES.c
 MONTHLY_TOTAL_COLUMNS = (*VERSION_ORDER, *ENCOUNTER_KEY, "disdate", "status", "totalclm")
 MONITOR_COLUMNS = ("received_at", *REQUIRED_FIELDS)
 
-LATEST_ENCOUNTERS = LiveTable("encounters", ENCOUNTER_KEY, "times_sent")
-WEEKLY_QUALITY = LiveTable("weekly_quality", ("provnum", "week_start"), "row_count")
+LATEST_ENCOUNTERS = LiveTable("encounters", ENCOUNTER_KEY, VERSION_ORDER, summed=["times_sent"])
+WEEKLY_QUALITY = LiveTable("weekly_quality", ("provnum", "week_start"), order_by=["row_count"])
 
-_CONTRIBUTIONS = LiveTable("contributions", ENCOUNTER_KEY, "times_sent")
+_CONTRIBUTIONS = LiveTable("contributions", ENCOUNTER_KEY, VERSION_ORDER)
 _MONTH = ("provnum", "month_start")
 _EXACT_MONEY = "decimal(38, 6)"
 
@@ -42,14 +46,18 @@ def read_arriving_extracts(spark: SparkSession, folder: str) -> DataFrame:
     return to_records(read_arrivals(spark, folder, SCHEMAS["encounter_extracts"]), LINEAGE_COLUMNS)
 
 
-def _latest(rows: DataFrame) -> DataFrame:
-    return keep_last(rows.where(has_key()), ENCOUNTER_KEY, VERSION_ORDER, times_sent=F.count("*"))
+def _store_encounters(draft: Draft, rows: DataFrame) -> None:
+    latest = LATEST_ENCOUNTERS.merge(rows.where(has_key()).withColumn("times_sent", F.lit(1)))
+    run_together(
+        draft.spark,
+        lambda: LATEST_ENCOUNTERS.store(draft, latest),
+        lambda: draft.append("quarantine", rows.where(~has_key())),
+    )
 
 
 def track_latest_encounters(arrivals: DataFrame, output: StreamOutput) -> list[StreamingQuery]:
     """Keep ``LATEST_ENCOUNTERS`` current in any order of arrival; rows without a key go to ``quarantine``."""
-    rows = arrivals.select(*LATEST_COLUMNS)
-    return [output.publish(_latest(rows), LATEST_ENCOUNTERS.store), output.append(rows.where(~has_key()), "quarantine")]
+    return [output.publish(arrivals.select(*LATEST_COLUMNS), _store_encounters)]
 
 
 def load_diagnoses(arrivals: DataFrame, output: StreamOutput) -> list[StreamingQuery]:
@@ -71,12 +79,13 @@ def _sum_adjustments(adjustments: DataFrame) -> DataFrame:
     return adjustments.groupBy(*_MONTH).agg(*[F.sum(name).alias(name) for name in measures])
 
 
-def _adjust_totals(draft: Draft, changed: DataFrame) -> None:
-    """Add what the changed encounters contribute now, and take back what they contributed before."""
-    before = open_release(draft.spark, draft.root, draft.number - 1)
-    signed = {1: _CONTRIBUTIONS.store(draft, changed)}
-    if before.number:
-        signed[-1] = _CONTRIBUTIONS.read(before, only=signed[1])
+def _adjust_totals(draft: Draft, rows: DataFrame) -> None:
+    """Add what the delivered encounters contribute now, and take back what they contributed before."""
+    delivered = _CONTRIBUTIONS.store(draft, _CONTRIBUTIONS.merge(rows))
+    signed = {1: delivered}
+    if draft.number > 1:
+        known = _CONTRIBUTIONS.read(open_release(draft.spark, draft.root, draft.number - 1), only=delivered)
+        signed = {1: _CONTRIBUTIONS.merge(delivered.union(known)), -1: known}
     # Decimals cancel exactly, so a huge mistaken charge leaves no trace once it is corrected.
     exact = or_default(F.col("charges").try_cast("decimal(24, 6)"), 0)
     sign = F.col("sign")
@@ -92,14 +101,14 @@ def _adjust_totals(draft: Draft, changed: DataFrame) -> None:
 
 def track_monthly_totals(arrivals: DataFrame, output: StreamOutput) -> list[StreamingQuery]:
     """Keep each provider's monthly discharges, deaths and charges current as encounters are corrected."""
-    rows = arrivals.select(
+    rows = arrivals.where(has_key()).select(
         *ENCOUNTER_KEY,
         *VERSION_ORDER,
         F.trunc(parse_date("disdate"), "month").alias("month_start"),
         flag(died()).alias("died"),
         or_default(parse_number("totalclm"), 0.0).alias("charges"),
     )
-    return [output.publish(_latest(rows), _adjust_totals)]
+    return [output.publish(rows, _adjust_totals)]
 
 
 def read_monthly_totals(release: Release) -> DataFrame:

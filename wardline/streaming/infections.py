@@ -10,7 +10,7 @@ from wardline.operators.columns import null_missing
 from wardline.plans.reporting.infections import YEARLY_KEY, in_rolling_years, pooled_ratio
 from wardline.streaming.deliveries import LiveTable, StreamOutput
 
-YEARLY_RATIOS = LiveTable("yearly_ratios", YEARLY_KEY, "row_count")
+YEARLY_RATIOS = LiveTable("yearly_ratios", YEARLY_KEY, order_by=["row_count"])
 
 
 def track_infection_ratios(counts: DataFrame, output: StreamOutput, last_quarter: str) -> list[StreamingQuery]:

@@ -11,9 +11,9 @@ from wardline.layout import VERSION_ORDER
 from wardline.operators.records import to_nested
 from wardline.sources.encounters import load_extracts
 from wardline.sources.tables import load_raw
-from wardline.sources.workspace import scratch_folder
 from wardline.streaming import extracts, infections, submissions
 from wardline.streaming.deliveries import StreamOutput, await_all, replay
+from wardline.workspace import scratch_folder
 
 
 def _replay(spark: SparkSession, data_dir: str, table: str, columns: Sequence[str] = ("*",)) -> DataFrame:
