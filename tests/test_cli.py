@@ -13,8 +13,9 @@ from tests.odd_tables import legacy_line
 from wardline.cli import main
 from wardline.jobs import encounter_store, facility_reports
 from wardline.sources.releases import open_release
-from wardline.sources.tables import table_path
+from wardline.sources.tables import SCHEMAS, table_path
 from wardline.streaming.extracts import WEEKLY_QUALITY
+from wardline.streaming.infections import YEARLY_RATIOS
 
 
 @pytest.fixture
@@ -103,3 +104,11 @@ def test_queries_and_streams_store_their_results(spark, tmp_path, run, odd_dir):
     run("stream", "monitor", tmp_path / "arrivals")
     weeks = WEEKLY_QUALITY.read(open_release(spark, str(tmp_path / "stream")))
     assert sum(week.row_count for week in weeks.collect()) == spark.read.parquet(delivered).count()
+
+
+def test_a_stream_reads_delimited_text(spark, tmp_path, run, text_file):
+    (tmp_path / "arrivals").mkdir()
+    text_file("arrivals/first.txt", "|".join(SCHEMAS["infection_counts"].names), "007|MRSA|2023|1|3|2")
+    run("stream", "infections", tmp_path / "arrivals", "--separator=|", "--infection-quarter=2023 Q1")
+    ratios = YEARLY_RATIOS.read(open_release(spark, str(tmp_path / "stream")))
+    assert rows(ratios, "medicare_id", "rolling_year", "sir") == [("007", "Year 4", 1.5)]

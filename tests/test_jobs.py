@@ -56,9 +56,10 @@ def test_exported_extracts_keep_their_order_across_files(spark, odd_dir, tmp_pat
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     flat = load_raw(spark, odd_dir, "encounter_extracts")
     release = extract_files.export_extracts(flat.withColumn("spttype", flat.line_id.cast("string")), str(tmp_path))
-    read_back = rows(extract_files.read_exported(release), "batch_no", "record_no", "spttype")
+    draft = release.draft()
+    read_back = rows(extract_files.ingest_step(draft, release), "batch_no", "record_no", "spttype")
     assert [(batch, int(line)) for batch, _, line in read_back] == rows(flat, "batch_no", "line_id")
-    counts = release.read("line_counts").collect()
+    counts = draft.read("line_counts").collect()
     assert len(counts) > len({file.batch_no for file in counts})
     assert all(file.lines > file.records for file in counts)
 

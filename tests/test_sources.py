@@ -73,6 +73,14 @@ def test_a_quoted_line_break_is_read_but_a_stray_quote_that_swallows_lines_is_no
         encounters.open_extracts(spark, str(tmp_path / "stray.txt"))
 
 
+def test_a_stray_separator_is_noticed_but_a_short_line_is_padded(spark, tmp_path):
+    (tmp_path / "short.txt").write_text("provnum|pcn|mrn\n1|A\n")
+    assert rows(encounters.open_extracts(spark, str(tmp_path / "short.txt")).rows, "pcn", "mrn") == [("A", None)]
+    (tmp_path / "long.txt").write_text("provnum|mrn|pcn\n1|m|old|A\n")
+    with pytest.raises(CheckFailed, match="1 lines with more fields"):
+        encounters.open_extracts(spark, str(tmp_path / "long.txt"))
+
+
 def test_sheet_headings_become_declared_columns(spark, tmp_path):
     (tmp_path / "counts.csv").write_text(
         "Facility ID,Measure,Year,Quarter Number,Observed_c,Expected_c,Remark\n000417,MRSA,2023,1,#N/A,0.5,x\n"

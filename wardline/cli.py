@@ -5,12 +5,14 @@ from __future__ import annotations
 import argparse
 import json
 import logging
+import re
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.errors import CheckFailed, InputError
@@ -48,7 +50,9 @@ def _pair(text: str) -> tuple[str, str]:
 
 def _combined(spark: SparkSession, sources: Sequence[str], read_parts: Callable[..., DataFrame]) -> Source:
     """One source that holds all parts, or several given as ``NAME=SOURCE``."""
-    return sources[0] if len(sources) == 1 else read_parts(spark, dict(map(_pair, sources)))
+    if len(sources) == 1 and not re.match(r"\w+=", sources[0]):
+        return sources[0]
+    return read_parts(spark, dict(map(_pair, sources)))
 
 
 def _numbered_extracts(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -118,19 +122,21 @@ def _train(spark: SparkSession, args: Namespace) -> Release:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Process the Parquet files that arrive in a folder."""
-    output, folder = StreamOutput(spark, args.output, args.interval), args.arrivals
+    """Process the files that arrive in a folder."""
+    output = StreamOutput(spark, args.output, args.interval)
+
+    def arriving(table: str, folder: str = args.arrivals) -> DataFrame:
+        return read_arrivals(spark, folder, SCHEMAS[table], args.separator)
+
     if args.name in EXTRACT_STREAMS:
-        queries = EXTRACT_STREAMS[args.name](extract_streams.read_arriving_extracts(spark, folder), output)
+        extracts = extract_streams.read_arriving_extracts(spark, args.arrivals, args.separator)
+        queries = EXTRACT_STREAMS[args.name](extracts, output)
     elif args.name == "legacy":
-        lines = read_arrivals(spark, folder, SCHEMAS["legacy_records"])
-        queries = convert_legacy_lines(lines, output, dict(args.provider))
+        queries = convert_legacy_lines(arriving("legacy_records"), output, dict(args.provider))
     elif args.name == "procedures" and args.discharges:
-        discharges = read_arrivals(spark, args.discharges, SCHEMAS["split_discharges"])
-        queries = match_procedures(discharges, read_arrivals(spark, folder, SCHEMAS["split_procedures"]), output)
+        queries = match_procedures(arriving("split_discharges", args.discharges), arriving("split_procedures"), output)
     elif args.name == "infections" and args.infection_quarter:
-        counts = read_arrivals(spark, folder, SCHEMAS["infection_counts"])
-        queries = track_infection_ratios(counts, output, args.infection_quarter)
+        queries = track_infection_ratios(arriving("infection_counts"), output, args.infection_quarter)
     else:
         raise InputError("the procedures stream needs --discharges, and the infections stream --infection-quarter")
     await_all(queries)
@@ -192,6 +198,7 @@ def build_parser() -> argparse.ArgumentParser:
     streaming = [
         _option("name", choices=[*EXTRACT_STREAMS, "legacy", "procedures", "infections"]),
         _option("arrivals"),
+        _option("--separator", help="read delimited text with this separator instead of Parquet"),
         _option("--interval", help="keep running and look for files this often, such as '5 minutes'"),
         _option("--discharges", help="where the discharges for the procedures stream arrive"),
         _option("--infection-quarter", help="the last quarter of the infections stream's rolling years"),
@@ -226,7 +233,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("wardline").setLevel(logging.INFO)
     try:
         release = args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (InputError, CheckFailed) as error:
+    except (InputError, CheckFailed, AnalysisException) as error:
         print(f"wardline: {error}", file=sys.stderr)
         return 1
     if release:

@@ -2,39 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.layout import FLAT_COLUMNS, VERSION_ORDER
 from wardline.operators.checks import reconcile_counts
 from wardline.operators.records import to_records
 from wardline.sources import delimited
-from wardline.sources.releases import Release, open_release
+from wardline.sources.releases import Draft, Release, open_release
 
 EXTRACT_FILES = "extracts"
 
 
-def _scan(spark: SparkSession, path: str) -> DataFrame:
-    return delimited.read_written(spark, path, delimited.text_schema(FLAT_COLUMNS).add("batch_no", "integer"))
-
-
 def export_extracts(flat: DataFrame, output: str) -> Release:
-    """Write one folder of files per ``batch_no``, in ``line_id`` order, with each file's lines beside its records."""
-    spark = flat.sparkSession
-    draft = open_release(spark, output).draft()
-    path = draft.new_path(EXTRACT_FILES)
-    in_order = flat.orderBy(*VERSION_ORDER).select("batch_no", *FLAT_COLUMNS)
-    written = delimited.write_delimited(in_order, path, partition_by="batch_no")
-    records = _scan(spark, path).groupBy("batch_no", F.col("_metadata.file_path").alias("file"))
-    counts = records.agg(F.count("*").alias("records")).join(delimited.count_lines(spark, path), "file")
-    read_back = draft.store("line_counts", counts).agg(F.sum("records")).first()[0] or 0
-    reconcile_counts({"records read back": read_back}, {"records read back": written})
-    draft.report(rows_written=written)
+    """Write one folder of files per ``batch_no``, in ``line_id`` order but without the ids themselves."""
+    draft = open_release(flat.sparkSession, output).draft()
+    in_order = flat.orderBy(*VERSION_ORDER).selectExpr("batch_no", *FLAT_COLUMNS)
+    rows = delimited.write_delimited(in_order, draft.new_path(EXTRACT_FILES), partition_by="batch_no")
+    draft.report(rows_written=rows)
     return draft.publish()
 
 
-def read_exported(release: Release) -> DataFrame:
-    """The exported records, with a ``batch_no`` and ``record_no`` that come from the files alone."""
-    positioned = delimited.with_file_position(_scan(release.spark, release.path(EXTRACT_FILES)))
-    records = to_records(positioned, ["batch_no", *delimited.POSITION_COLUMNS])
-    return delimited.number_records(records, ["batch_no"], "record_no")
+def ingest_step(draft: Draft, exported: Release) -> DataFrame:
+    """The exported records, with a ``batch_no`` and ``record_no`` that come from the files alone.
+
+    ``line_counts`` stores each file's physical lines beside the records read from it.
+    """
+    spark, path = draft.spark, exported.path(EXTRACT_FILES)
+    scan = delimited.read_written(spark, path, delimited.text_schema(FLAT_COLUMNS).add("batch_no", "integer"))
+    records = to_records(delimited.with_file_position(scan), ["batch_no", *delimited.POSITION_COLUMNS])
+    numbered = delimited.number_records(records, ["batch_no"], "record_no")
+    per_file = numbered.groupBy("batch_no", "file").agg(F.count("*").alias("records"))
+    counts = draft.store("line_counts", per_file.join(delimited.count_lines(spark, path), "file"))
+    read_back = counts.agg(F.sum("records")).first()[0] or 0
+    reconcile_counts({"records read": read_back}, {"records read": exported.figures["rows_written"]})
+    return numbered

@@ -30,21 +30,23 @@ _INFECTION_PANEL = (
     *INFECTION_MEASURES, "sir_note", "counts_note",
 )
 
-# A folder is named by the plain start of the facility's name and a digest of all of it.
+# A folder is named by the plain start of the facility's name and a digest of all of it. Folders
+# stand on 256 shelves, so that no directory grows too large to list quickly.
 _NOT_PLAIN = "[^A-Za-z0-9]+"
 _PLAIN_LENGTH, _DIGEST_LENGTH = 40, 24
 
 
-def _folder_column() -> Column:
+def _folder_columns() -> dict[str, Column]:
     plain = F.substring(F.regexp_replace("facility_name", _NOT_PLAIN, "-"), 1, _PLAIN_LENGTH)
-    return F.concat_ws("_", plain, F.substring(F.sha2("facility_name", 256), 1, _DIGEST_LENGTH))
+    digest = F.substring(F.sha2("facility_name", 256), 1, _DIGEST_LENGTH)
+    return {"shelf": F.substring(digest, 1, 2), "facility": F.concat_ws("_", plain, digest)}
 
 
 def bundle_path(release: Release, facility_name: str) -> str:
     """The folder of one facility's bundle."""
     plain = re.sub(_NOT_PLAIN, "-", facility_name)[:_PLAIN_LENGTH]
     digest = hashlib.sha256(facility_name.encode()).hexdigest()[:_DIGEST_LENGTH]
-    return f"{release.path('bundles')}/facility={plain}_{digest}"
+    return f"{release.path('bundles')}/shelf={digest[:2]}/facility={plain}_{digest}"
 
 
 def _dashboard_tables(draft: Draft, inputs: Mapping[str, DataFrame], settings: ReportSettings) -> dict[str, DataFrame]:
@@ -104,8 +106,9 @@ def build_bundles(
     tables = _dashboard_tables(draft, inputs, settings)
     # The roster's own row gives a facility without any results its folder too.
     rows = union_labelled({**tables, "roster": names.select("facility_name")}, "table_name")
-    rows = rows.join(names.withColumn("facility", _folder_column()), "facility_name")
-    draft.write("bundles", rows.hint("rebalance", "facility"), partition_by="facility")
+    folder = _folder_columns()
+    rows = rows.join(names.withColumns(folder), "facility_name")
+    draft.write("bundles", rows.hint("rebalance", "facility"), partition_by=list(folder))
     draft.report(bundle_tables={name: table.columns for name, table in tables.items()})
     return draft.publish()
 

@@ -13,9 +13,10 @@ from wardline.layout import FLAT_COLUMNS, RECORD_COLUMNS
 from wardline.operators.checks import reconcile_counts
 from wardline.operators.columns import layout_drift
 from wardline.operators.dedupe import duplicate_counts
-from wardline.operators.profiling import describe_dates
+from wardline.operators.profiling import describe_dates, value_counts
 from wardline.plans.intake import extracts as extract_plans
 from wardline.plans.intake import legacy, split, submissions
+from wardline.plans.review.attributes import ATTRIBUTES
 from wardline.sources.delimited import PIPE
 from wardline.sources.encounters import in_export_order, open_extracts, read_encounter_file, write_encounter_file
 from wardline.sources.legacy import read_legacy_lines
@@ -55,11 +56,10 @@ def merge_step(draft: Draft, extracts: DataFrame, keys: Sequence[str]) -> None:
         "reconciliation": extract_plans.append_reconciliation(extracts, keys),
     }
     rows = _write_with_reports(draft, in_export_order(extract_plans.merge_extracts(extracts, keys)), reports)
-    final_rows, failures = draft.read("reconciliation").agg(F.max("final_rows"), F.count_if(~F.col("passed"))).first()
-    reconcile_counts(
-        {"merged rows": rows, "unbalanced appends": failures},
-        {"merged rows": rows if final_rows is None else final_rows, "unbalanced appends": 0},
-    )
+    if not draft.read("reconciliation").where("NOT passed").isEmpty():
+        raise CheckFailed("an extract's final rows are not its previous and new rows less the duplicates")
+    counted = draft.read("discharge_dates").where("batch_no IS NULL").first()
+    reconcile_counts({"merged rows": rows}, {"merged rows": counted.total_rows if counted else 0})
 
 
 def append_extracts(
@@ -75,8 +75,8 @@ def append_extracts(
 
 def convert_legacy(spark: SparkSession, source: Source, output: str, providers: Mapping[str, str]) -> Release:
     """Convert a legacy submission into an encounter file. ``providers`` maps submitter ids to provider numbers."""
-    submitted = stage(legacy.submitted_records(read_legacy_lines(spark, source)), "legacy-records")
-    records = legacy.convert_records(submitted, providers)
+    submitted = legacy.submitted_records(read_legacy_lines(spark, source))
+    records = stage(legacy.convert_records(submitted, providers), "converted")
     reports = {
         "recodes": legacy.recode_audit(submitted, providers),
         "duplicates": duplicate_counts(records, ["pcn"]),
@@ -111,6 +111,8 @@ def assemble_split(
         "duplicates": submissions.split_duplicate_counts(submission),
         "column_profile": submissions.profile_tables(tables),
         "coverage": split.child_coverage(submission),
+        "attribute_values": value_counts(submission.discharges, ATTRIBUTES),
+        "discharge_dates": describe_dates(submission.discharges, parse_date("disdate")),
     }
     draft = open_release(spark, output).draft()
     run_together(spark, lambda: _assemble_step(draft, submission), lambda: draft.write_all(reports))

@@ -101,7 +101,7 @@ def extract_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each extract as delimited files, and return the records that are read back."""
     flat = load_raw(spark, data_dir, "encounter_extracts")
     release = extract_files.export_extracts(flat, scratch_folder(spark, "extract-files"))
-    return to_nested(extract_files.read_exported(release), before=["batch_no", "record_no"])
+    return to_nested(run_step(spark, extract_files.ingest_step, release), before=["batch_no", "record_no"])
 
 
 def facility_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

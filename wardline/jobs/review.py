@@ -13,7 +13,7 @@ from wardline.layout import CODED_FAMILIES, ENCOUNTER_KEY, FLAT_COLUMNS, RECORD_
 from wardline.operators.checks import reconcile_counts, totals
 from wardline.operators.columns import null_missing
 from wardline.operators.dedupe import duplicate_counts
-from wardline.operators.profiling import describe_dates, profile_columns
+from wardline.operators.profiling import describe_dates, profile_columns, value_counts
 from wardline.operators.records import to_flat
 from wardline.plans.review import attributes, audits, tables
 from wardline.plans.review.tables import STANDARD_RULES, ReviewRules
@@ -90,6 +90,7 @@ def run_review(
             "discharge_dates": describe_dates(records, parse_date("disdate"), weight="copies"),
             "duplicates": duplicate_counts(records, ENCOUNTER_KEY),
             "provider_records": audits.records_per_provider(records),
+            "attribute_values": value_counts(records, attributes.ATTRIBUTES),
             "lookup_matches": attributes.lookup_match_audit(records, lookups),
             "attribute_summary": attributes.attribute_summary(records, lookups, organization),
         }

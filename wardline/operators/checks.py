@@ -23,8 +23,11 @@ def count_where(df: DataFrame, conditions: Mapping[str, Column]) -> dict[str, in
 
 def join_audit(df: DataFrame, markers: Sequence[str]) -> dict[str, dict[str, int]]:
     """Matched and unmatched rows for each marker column that a lookup join has left."""
-    counts = count_where(df, {"": F.lit(True), **{marker: F.col(marker) for marker in markers}})
-    return {marker: {"matched": counts[marker], "unmatched": counts[""] - counts[marker]} for marker in markers}
+    outcomes = {
+        marker: F.struct(F.count_if(marker).alias("matched"), F.count_if(~F.col(marker)).alias("unmatched"))
+        for marker in markers
+    }
+    return {marker: counts.asDict() for marker, counts in totals(df, outcomes).items()}
 
 
 def reconcile_counts(actual: Mapping[str, int], expected: Mapping[str, int]) -> None:

@@ -36,15 +36,13 @@ def _mark_largest(codes: DataFrame, count: int) -> DataFrame:
 def _count_together(codes: DataFrame) -> DataFrame:
     """In how many encounters each pair of codes occurs."""
     place = F.row_number().over(Window.partitionBy(*ENCOUNTER_KEY).orderBy("dx")) - 1
-    tiles = (
-        codes.withColumn("tile", F.floor(place / TILE_CODES))
-        .groupBy(*ENCOUNTER_KEY, "tile")
-        .agg(F.collect_list("dx").alias("codes"))
-    )
-    later = tiles.toDF(*ENCOUNTER_KEY, "later_tile", "later_codes")
-    tile_pairs = tiles.join(later, list(ENCOUNTER_KEY)).where("tile <= later_tile")
+    numbered = codes.withColumn("tile", F.floor(place / TILE_CODES))
+    tiles = checkpoint(numbered.groupBy(*ENCOUNTER_KEY, "tile").agg(F.collect_list("dx").alias("codes")))
+    later = tiles.where("tile > 0").toDF(*ENCOUNTER_KEY, "later_tile", "later_codes")
+    across = tiles.join(later, list(ENCOUNTER_KEY)).where("tile < later_tile")
+    across = across.repartition(*ENCOUNTER_KEY, "tile", "later_tile").select("codes", "later_codes")
     return (
-        tile_pairs.repartition(*ENCOUNTER_KEY, "tile", "later_tile")
+        across.union(tiles.select("codes", "codes"))
         .select(F.explode("codes").alias("dx_a"), "later_codes")
         .select("dx_a", F.explode("later_codes").alias("dx_b"))
         .where("dx_a < dx_b")

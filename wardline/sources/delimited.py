@@ -8,17 +8,18 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from wardline.errors import CheckFailed
 from wardline.functions.values import or_default
 from wardline.operators.checks import reconcile_counts
 from wardline.operators.ordering import so_far
 from wardline.workspace import stage
 
 PIPE, COMMA = "|", ","
-POSITION_COLUMNS = ("_split", "_row")
+POSITION_COLUMNS = ("file", "_split", "_row")
 
 # Quotes are escaped by doubling them, and spaces are part of a value.
 QUOTED = r'"(?:[^"]++|"")*+"'
-_DIALECT = {
+DIALECT = {
     "header": True,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
@@ -40,12 +41,12 @@ def read_delimited(spark: SparkSession, path: str, separator: str = PIPE) -> Dat
     line, plain = F.col("value"), f"[^{separator}]*+"
     open_quote = rf'\A(?:(?:{QUOTED}|(?!")){plain}[{separator}])*+"(?:[^"]++|"")*+\z'
     multiline = not spark.read.text(path).where(line.contains('"') & line.rlike(open_quote)).isEmpty()
-    return spark.read.options(**_DIALECT).csv(path, sep=separator, enforceSchema=False, multiLine=multiline)
+    return spark.read.options(**DIALECT).csv(path, sep=separator, enforceSchema=False, multiLine=multiline)
 
 
 def read_written(spark: SparkSession, path: str, schema: StructType, separator: str = PIPE) -> DataFrame:
     """What ``write_delimited`` wrote, one task per part. A header that differs from the schema is an error."""
-    reader = spark.read.schema(schema).options(**_DIALECT)
+    reader = spark.read.schema(schema).options(**DIALECT)
     return reader.csv(path, sep=separator, enforceSchema=False, multiLine=True, lineSep="\n")
 
 
@@ -55,7 +56,7 @@ def write_delimited(df: DataFrame, path: str, separator: str = PIPE, partition_b
     Taken in name order, the parts keep the order of ``df``.
     """
     seen = Observation()
-    writer = df.observe(seen, F.count("*").alias("rows")).write.options(**_DIALECT)
+    writer = df.observe(seen, F.count("*").alias("rows")).write.options(**DIALECT)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.csv(path, sep=separator, emptyValue="", lineSep="\n")
@@ -73,16 +74,26 @@ def count_data_lines(spark: SparkSession, path: str) -> int:
     return count_lines(spark, path).agg(or_default(F.sum(F.col("lines") - 1), 0)).first()[0]
 
 
-def row_count_bounds(spark: SparkSession, path: str, columns: int, separator: str = PIPE) -> tuple[int, int]:
-    """The fewest and the most rows that delivered lines can make: those with all fields, and those with any.
+def check_lines(spark: SparkSession, path: str, rows: int, columns: int, separator: str = PIPE) -> int:
+    """Check a delivered file's lines against the ``rows`` read from it, and return those under its headers.
 
-    The two are equal unless lines are cut short or values hold line breaks.
+    Spark would cut off the surplus fields after a stray separator, and let a stray quote swallow
+    whole lines, without a word. Blank and short lines are harmless.
     """
     line = F.col("value")
-    separators = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(separator)))
-    lines = spark.read.text(path).select(line, "_metadata.file_path").where(F.trim(line) != "")
+    fields = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(separator))) + 1
     headers = F.count_distinct("file_path")
-    return tuple(lines.agg(F.count_if(separators + 1 >= columns) - headers, F.count("*") - headers).first())
+    text = spark.read.text(path).select(line, "_metadata.file_path").where(F.trim(line) != "")
+    lines, complete, overlong = text.agg(
+        F.count("*") - headers,
+        F.count_if(fields >= columns) - headers,
+        F.count_if((fields > columns) & ~line.contains('"')),
+    ).first()
+    if overlong:
+        raise CheckFailed(f"{path} has {overlong} lines with more fields than its header")
+    if not complete <= rows <= lines:
+        raise CheckFailed(f"{path} has {lines} lines but gave {rows} rows; look for a stray quote")
+    return lines
 
 
 def write_verified(df: DataFrame, path: str, separator: str = PIPE) -> int:
@@ -99,10 +110,11 @@ def write_verified(df: DataFrame, path: str, separator: str = PIPE) -> int:
 
 
 def with_file_position(scan: DataFrame) -> DataFrame:
-    """Note where each row of a file scan was read, for ``number_records``."""
+    """Note the ``file`` and place from which each row of a scan was read, for ``number_records``."""
     return scan.select(
         "*",
-        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_row"),
     )
 
@@ -116,10 +128,10 @@ def number_records(rows: DataFrame, within: Sequence[str], place: str, first_by:
     """
     rows = stage(rows, "positioned")
     # Spark pads part numbers to five digits only; pad them further so that part 100000 sorts last.
-    file_order = F.regexp_replace("_split.file_path", r"/part-(?=[0-9]{5}-[^/]*\z)", "/part-0")
-    split = [*within, *first_by, "_split"]
+    file_order = F.regexp_replace("file", r"/part-(?=[0-9]{5}-[^/]*\z)", "/part-0")
+    split = [*within, *first_by, "file", "_split"]
     sizes = rows.groupBy(*split).agg(F.count("*").alias("_rows"), F.min("_row").alias("_first"))
-    earlier = so_far(Window.partitionBy(*within).orderBy(*first_by, file_order, "_split.file_block_start"))
+    earlier = so_far(Window.partitionBy(*within).orderBy(*first_by, file_order, "_split"))
     shift = F.sum("_rows").over(earlier) - F.col("_rows") - F.col("_first") + 1
     numbered = rows.join(stage(sizes.select(*split, shift.alias("_shift")), "splits"), split)
-    return numbered.withColumn(place, F.col("_row") + F.col("_shift")).drop(*POSITION_COLUMNS, "_shift")
+    return numbered.withColumn(place, F.col("_row") + F.col("_shift")).drop("_split", "_row", "_shift")

@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.errors import CheckFailed, InputError
+from wardline.errors import InputError
 from wardline.layout import ENCOUNTER_KEY, FLAT_COLUMNS, VERSION_ORDER
 from wardline.operators.checks import count_where
 from wardline.operators.columns import conform_layout, layout_drift, require_columns, union_labelled
@@ -75,9 +75,7 @@ def _open_files(spark: SparkSession, paths: Mapping[int, str], required: Sequenc
     findings = []
     for batch_no, path in paths.items():
         scan, read = scans[batch_no], row_counts[batch_no]
-        fewest, lines = delimited.row_count_bounds(spark, path, len(scan.columns), separator_of(path))
-        if not fewest <= read <= lines:
-            raise CheckFailed(f"{path} has {lines} lines but gave {read} rows; look for a stray quote")
+        lines = delimited.check_lines(spark, path, read, len(scan.columns), separator_of(path))
         findings.append({"source": path, "lines": lines, "rows": read, **layout_drift(scan, FLAT_COLUMNS)})
     return Extracts(rows, findings)
 

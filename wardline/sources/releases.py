@@ -81,7 +81,7 @@ class Draft(Release):
         self.tables[name] = {"folders": [self._folder(name)]}
         return self.path(name)
 
-    def write(self, table: str, df: DataFrame, partition_by: str | None = None) -> None:
+    def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Make ``df`` the whole table."""
         df.write.parquet(f"{self.root}/{self._folder(table)}", partitionBy=partition_by)
         self.tables[table] = {"folders": [self._folder(table)], "schema": df.schema.jsonValue()}

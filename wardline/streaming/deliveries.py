@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from wardline.operators.dedupe import keep_last
+from wardline.sources.delimited import DIALECT
 from wardline.sources.releases import Draft, Release, open_release
 from wardline.workspace import scratch_folder
 
@@ -20,10 +21,16 @@ MIN_FILE_ROWS = 20_000
 
 
 def read_arrivals(
-    spark: SparkSession, folder: str, schema: StructType, files_per_delivery: int = 1_000
+    spark: SparkSession, folder: str, schema: StructType, separator: str | None = None, files_per_delivery: int = 1_000
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_delivery).parquet(folder)
+    """The files that arrive in a folder, as a stream: Parquet, or text with the given ``separator``.
+
+    A text file whose header is not that of the schema stops the stream.
+    """
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_delivery)
+    if separator:
+        return reader.options(**DIALECT).csv(folder, sep=separator, enforceSchema=False)
+    return reader.parquet(folder)
 
 
 def replay(table: DataFrame, deliveries: int = 3) -> DataFrame:
@@ -34,7 +41,7 @@ def replay(table: DataFrame, deliveries: int = 3) -> DataFrame:
     files_each = min(2 * spark.sparkContext.defaultParallelism, delivery_rows // MIN_FILE_ROWS + 1)
     table.write.option("maxRecordsPerFile", math.ceil(delivery_rows / files_each)).parquet(folder)
     files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return read_arrivals(spark, folder, table.schema, math.ceil(files / deliveries))
+    return read_arrivals(spark, folder, table.schema, files_per_delivery=math.ceil(files / deliveries))
 
 
 @dataclass(frozen=True)
