@@ -103,6 +103,21 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(skewed, small_
     assert largest_share(salted) < 0.25
 
 
+def test_a_salted_join_spreads_identical_copies_too(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    copies = spark.range(64_000, numPartitions=64).selectExpr("IF(id >= 0, 'hot', NULL) AS key")
+    assert largest_share(joins.salted_join(copies, frame(spark, key=["hot"], value=[1]), ["key"])) < 0.3
+
+
+def test_only_a_lookup_that_measures_small_is_broadcast(skewed, configure, monkeypatch, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    for limit, strategy in ((10**6, "BroadcastHashJoin"), (10**3, "SortMergeJoin")):
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+        joins.lookup_join(skewed, joins.broadcast_if_small(skewed.select("place"))).explain()
+        assert strategy in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("hot_key_rows", [2, 1_000])
 def test_only_unmatched_scaffold_rows_are_filled(spark, monkeypatch, hot_key_rows):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", hot_key_rows)

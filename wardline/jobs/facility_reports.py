@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wardline.jobs import report_steps as steps
 from wardline.operators.columns import union_labelled
-from wardline.operators.joins import lookup_join
+from wardline.operators.joins import broadcast_if_small, lookup_join
 from wardline.plans.reporting import infections, metrics, trends
 from wardline.plans.reporting.catalog import INFECTION_CODES, ReportSettings
 from wardline.sources.releases import Draft, Release, open_release
@@ -107,7 +107,7 @@ def build_bundles(
     # The roster's own row gives a facility without any results its folder too.
     rows = union_labelled({**tables, "roster": names.select("facility_name")}, "table_name")
     folder = _folder_columns()
-    rows = rows.join(names.withColumns(folder), "facility_name")
+    rows = rows.join(broadcast_if_small(names.withColumns(folder)), "facility_name")
     draft.write("bundles", rows.hint("rebalance", "facility"), partition_by=list(folder))
     draft.report(bundle_tables={name: table.columns for name, table in tables.items()})
     return draft.publish()

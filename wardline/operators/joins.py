@@ -17,7 +17,7 @@ MAX_BROADCAST_BYTES = 16 * 2**20
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Measure a hand-kept table and mark it for broadcast if it is small; a large one is returned as it is.
+    """Measure a lookup table and mark it for broadcast if it is small; a large one is returned as it is.
 
     This spares the other side a shuffle by a few codes even where Spark cannot tell the table's size.
     """
@@ -77,10 +77,11 @@ def salt_count(df: DataFrame) -> int:
 def _salt(spread: DataFrame, copied: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
     """Scatter the hot rows of one side over the salts, and copy those of the other to every salt.
 
-    The salt follows from a row's content, so a task that is run again sends it to the same place.
+    The salt follows from a row's content and input partition, not from chance or row order. Identical
+    copies are thus spread too, and a task that is run again sends each row to the same place.
     """
     salts = salt_count(spread)
-    one = F.when(is_hot, F.pmod(F.hash(*spread.columns), F.lit(salts))).otherwise(0)
+    one = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *spread.columns), F.lit(salts))).otherwise(0)
     every = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return spread.withColumn("_salt", one), copied.withColumn("_salt", F.explode(every))
 

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from wardline.functions.values import or_default
 from wardline.layout import ENCOUNTER_KEY
-from wardline.operators.joins import lookup_join, null_safe_join
-from wardline.workspace import checkpoint, stage
+from wardline.operators.joins import broadcast_if_small, lookup_join, null_safe_join
+from wardline.workspace import checkpoint
 
 TILE_CODES = 64
 _MASK_BITS = 63
@@ -56,7 +56,7 @@ def diagnosis_pairs(diagnoses: DataFrame, min_together: int = 10) -> DataFrame:
     codes = checkpoint(diagnoses.select(*ENCOUNTER_KEY, "dx").dropna().distinct())
     marked = _mark_largest(codes, min(min_together - 1, _MASK_BITS))
     support = marked.groupBy("dx").agg(F.count("*").alias("encounters"), or_default(F.bit_or("bit"), 0).alias("mask"))
-    common = stage(support.where(F.col("encounters") >= min_together), "common-codes")
+    common = broadcast_if_small(checkpoint(support.where(F.col("encounters") >= min_together)))
     pairs = _count_together(null_safe_join(marked.where(F.isnull("bit")), common.select("dx"), ["dx"]))
     for side in "ab":
         pairs = lookup_join(pairs, common.toDF(*[f"{name}_{side}" for name in common.columns]))

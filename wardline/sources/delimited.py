@@ -11,8 +11,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from wardline.errors import CheckFailed
 from wardline.functions.values import or_default
 from wardline.operators.checks import reconcile_counts
+from wardline.operators.joins import broadcast_if_small
 from wardline.operators.ordering import so_far
-from wardline.workspace import stage
+from wardline.workspace import checkpoint, stage
 
 PIPE, COMMA = "|", ","
 POSITION_COLUMNS = ("file", "_split", "_row")
@@ -133,5 +134,6 @@ def number_records(rows: DataFrame, within: Sequence[str], place: str, first_by:
     sizes = rows.groupBy(*split).agg(F.count("*").alias("_rows"), F.min("_row").alias("_first"))
     earlier = so_far(Window.partitionBy(*within).orderBy(*first_by, file_order, "_split"))
     shift = F.sum("_rows").over(earlier) - F.col("_rows") - F.col("_first") + 1
-    numbered = rows.join(stage(sizes.select(*split, shift.alias("_shift")), "splits"), split)
+    shifts = checkpoint(sizes.select(*split, shift.alias("_shift")))
+    numbered = rows.join(broadcast_if_small(shifts), split)
     return numbered.withColumn(place, F.col("_row") + F.col("_shift")).drop("_split", "_row", "_shift")
