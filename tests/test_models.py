@@ -1,4 +1,4 @@
-"""The fitted models: held-out accuracy, brute-force fits and planted faults."""
+"""The fitted models: held-out accuracy, brute-force fits and faults that are made up for the test."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""The general operators, against plain windows, plain joins and brute force."""
+"""The general operators, against plain windows, plain joins and brute force. All rows are made up."""
 
 from __future__ import annotations
 
@@ -148,6 +148,13 @@ def test_blocked_orders_equal_plain_windows_at_any_block_width(skewed, width):
     assert rows(order.number_runs(skewed, "value", "run")) == rows(runs)
 
 
+def test_even_blocks_rise_with_the_value_however_it_is_spread(spark):
+    ids = spark.range(20_000).selectExpr("IF(id < 15000, id, id * 400000000000000) AS number")
+    blocks = rows(ids.groupBy(ordering.even_blocks(ids, "number")).agg(F.min("number"), F.max("number"), F.count("*")))
+    assert all(one[2] < following[1] for one, following in zip(blocks, blocks[1:]))
+    assert max(size for *_, size in blocks) < 20_000 / 12
+
+
 def test_calendars_are_filled_between_each_keys_own_dates(spark):
     counts = frame(spark, key=["a", "a", "b"], day=[date(2022, 12, 1), date(2023, 2, 1), date(2020, 1, 1)], n=[1, 2, 3])
     assert rows(ordering.fill_calendar(counts, ["key"], "day", "month")) == [

@@ -1,4 +1,4 @@
-"""The rules that are easiest to get wrong, against results worked out by hand."""
+"""The rules that are easiest to get wrong, against results worked out by hand. All rows are made up."""
 
 from __future__ import annotations
 

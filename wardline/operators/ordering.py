@@ -9,12 +9,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardline.functions.values import column
+from wardline.operators.joins import salt_count
 from wardline.workspace import checkpoint
 
+MAX_BLOCKS = 16_384
+
 
 def so_far(window: WindowSpec) -> WindowSpec:
     """The frame from a window's first row to the current one."""
@@ -68,6 +72,19 @@ def number_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column |
     return placed.select(*df.columns, F.expr("_offset + _row - _first_row + 1").alias(place))
 
 
+def even_blocks(df: DataFrame, number: str) -> Column:
+    """An expression that cuts a unique numeric column into blocks of about equally many rows. Runs a job."""
+    blocks = min(salt_count(df), MAX_BLOCKS)
+    quantiles = df.approxQuantile(number, [block / blocks for block in range(1, blocks)], 0.5 / blocks)
+    bounds = F.lit(np.array(quantiles, dtype=float))
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.try_element_at(bounds, passed + stride) <= F.col(number), passed + stride).otherwise(passed)
+
+    # A binary search for the number of bounds at or below the value.
+    return F.aggregate(F.lit([2**bit for bit in reversed(range(blocks.bit_length()))]), F.lit(0), advance)
+
+
 @dataclass(frozen=True)
 class BlockedOrder:
     """The order of each key's rows, with a ``block`` expression that never falls along that order."""
@@ -104,15 +121,16 @@ class BlockedOrder:
     def number_runs(self, df: DataFrame, value: Column | str, name: str) -> DataFrame:
         """Number each key's runs of consecutive equal values from 1, in the column ``name``."""
         value, first = column(value), F.col("_first")
-        changed = ~first & ~value.eqNullSafe(F.col("_before"))
-        rows = self._mark_edges(df, value).withColumn(
-            "_changes", F.count_if(changed).over(so_far(self._within_block))
-        )
-        edges = self._across_blocks
+        block, edges = self._within_block, self._across_blocks
+        # Count the changes of value since the start of the block.
+        changes = F.count_if(~first & ~value.eqNullSafe(F.col("_before"))).over(so_far(block))
+        rows = self._mark_edges(df, value).withColumn("_changes", changes)
+        # Number the edge rows: a block's first may open a run, and its last adds the changes inside it.
         opens_run = (F.row_number().over(edges) == 1) | ~value.eqNullSafe(F.lag(value).over(edges))
         rows = rows.withColumn("_step", F.when(first, opens_run.cast("long")).otherwise(F.col("_changes")))
         rows = rows.withColumn("_edge_run", F.sum("_step").over(so_far(edges)))
-        run = F.first("_edge_run").over(so_far(self._within_block)) + F.col("_changes")
+        # Every row continues from its block's first.
+        run = F.first("_edge_run").over(so_far(block)) + F.col("_changes")
         return rows.select(*df.columns, run.alias(name))
 
 

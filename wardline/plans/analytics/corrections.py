@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardline.functions.values import parse_date
 from wardline.layout import ENCOUNTER_KEY, HEADER_COLUMNS, SLOT_ARRAYS, VERSION_ORDER
 from wardline.operators.columns import stack, text_array
-from wardline.operators.ordering import BlockedOrder
+from wardline.operators.ordering import BlockedOrder, even_blocks
 from wardline.operators.quantiles import accumulate_tallies, quantile
 from wardline.operators.records import record_digest
 from wardline.plans.encounters import has_key
@@ -19,14 +19,8 @@ VERSION_VALUES = ("disdate", "totalclm", "status", "paycode1")
 
 
 def _sending_order(extracts: DataFrame) -> BlockedOrder:
-    """An encounter's rows from first to last sent.
-
-    Line ids are unique, so blocks as wide as the square root of their span bound both the rows in
-    a block and the blocks in an extract by that root: a million of each for 10^12 lines.
-    """
-    span = F.max("line_id").cast("double") - F.min("line_id").cast("double")
-    width = extracts.agg(F.sqrt(span + 1)).first()[0] or 1.0
-    block = F.struct("batch_no", F.floor(F.col("line_id") / width).alias("lines"))
+    """An encounter's rows from first to last sent."""
+    block = F.struct("batch_no", even_blocks(extracts, "line_id").alias("lines"))
     return BlockedOrder(ENCOUNTER_KEY, VERSION_ORDER, block)
 
 

@@ -100,9 +100,9 @@ def monthly_volume_gaps(extracts: DataFrame) -> DataFrame:
     counts = encounters.dropna().groupBy("provnum", "month_start").agg(F.count("*").alias("discharges"))
     preceding = Window.partitionBy("provnum").orderBy("month_start").rowsBetween(-3, -1)
     discharges = F.col("discharges")
-    verdict = F.when(discharges == 0, "gap").when(discharges < F.col("prior_mean") / 2, "drop").otherwise("ok")
+    finding = F.when(discharges == 0, "gap").when(discharges < F.col("prior_mean") / 2, "drop").otherwise("ok")
     months = fill_calendar(counts, ["provnum"], "month_start", "month")
-    return months.withColumn("prior_mean", F.avg(discharges).over(preceding)).withColumn("volume_flag", verdict)
+    return months.withColumn("prior_mean", F.avg(discharges).over(preceding)).withColumn("volume_flag", finding)
 
 
 def daily_census(extracts: DataFrame) -> DataFrame:

@@ -100,8 +100,8 @@ def rejected_rows(submission: SplitSubmission, claims: DataFrame) -> DataFrame:
         .when(F.array_contains("disputed", slot), "conflict")
         .when(F.col("is_orphan"), "orphan")
     )
-    judged = salted_join(_numbered(children), troubled, ENCOUNTER_KEY)
-    return count_copies(judged.select(*children.columns, reason.alias("reason")).where("reason IS NOT NULL"))
+    classified = salted_join(_numbered(children), troubled, ENCOUNTER_KEY)
+    return count_copies(classified.select(*children.columns, reason.alias("reason")).where("reason IS NOT NULL"))
 
 
 def child_coverage(submission: SplitSubmission) -> DataFrame:

@@ -68,11 +68,11 @@ def source_disagreements(sources: Mapping[str, DataFrame], fields: Sequence[str]
     rows = union_labelled(
         {1 << place: df.select(*ENCOUNTER_KEY, *fields) for place, df in enumerate(sources.values())}, "source_bit"
     )
-    verdicts = [
+    differences = [
         F.when(F.bit_count(F.bit_or(F.when(F.isnotnull(name), F.col("source_bit")))) > 1, F.min(name) != F.max(name))
         for name in fields
     ]
-    encounters = _per_encounter(rows, *[verdict.alias(name) for name, verdict in zip(fields, verdicts)])
+    encounters = _per_encounter(rows, *[differs.alias(name) for name, differs in zip(fields, differences)])
     cells = encounters.unpivot("provnum", list(fields), "field_name", "differs").dropna()
     return cells.groupBy("provnum", "field_name").agg(
         F.count("*").alias("compared"), F.count_if("differs").alias("disagreements")

@@ -74,9 +74,9 @@ def ratio_intervals(yearly: DataFrame, z: float = 1.96) -> DataFrame:
 
     observed = F.col("observed_c")
     ratios = yearly.where("sir >= 0").drop("sir_note")
-    verdict = F.when(F.col("sir_low") > 1, "worse").when(F.col("sir_high") < 1, "better").otherwise("as_expected")
+    finding = F.when(F.col("sir_low") > 1, "worse").when(F.col("sir_high") < 1, "better").otherwise("as_expected")
     bounded = ratios.withColumns({"sir_low": limit(observed, -1), "sir_high": limit(observed + 1, 1)})
-    return bounded.withColumn("verdict", verdict)
+    return bounded.withColumn("finding", finding)
 
 
 def infection_report(

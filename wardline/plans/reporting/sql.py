@@ -183,7 +183,7 @@ HAI_SIR_INTERVALS = report_statement("""
            CASE WHEN n = 0 THEN 0
                 ELSE greatest(n * pow(1 - 1 / (9 * n) - 1.96 / (3 * sqrt(n)), 3) / expected_c, 0) END AS sir_low,
            m * pow(1 - 1 / (9 * m) + 1.96 / (3 * sqrt(m)), 3) / expected_c AS sir_high,
-           CASE WHEN sir_low > 1 THEN 'worse' WHEN sir_high < 1 THEN 'better' ELSE 'as_expected' END AS verdict
+           CASE WHEN sir_low > 1 THEN 'worse' WHEN sir_high < 1 THEN 'better' ELSE 'as_expected' END AS finding
     FROM (SELECT *, observed_c AS n, observed_c + 1 AS m FROM yearly WHERE sir >= 0)
 """)
 

@@ -80,10 +80,10 @@ def lost_facts(facts: DataFrame, titles: DataFrame) -> DataFrame:
     labels = count_copies(facts.select(*period, "metric_code", "metric_description"))
     parent_of = {cohort: parent for parent, cohorts in COHORTS.items() for cohort in cohorts}
     parents = facts.where(F.col("metric_code").isin(*COHORTS)).selectExpr(*period, "metric_code AS parent").distinct()
-    judged = labels.withColumn("parent", map_values("metric_code", parent_of))
-    judged = lookup_join(judged, parents, marker="has_parent")
-    judged = lookup_join(judged, titles.select("metric_code").distinct(), marker="code_listed")
-    judged = lookup_join(judged, titles.distinct(), marker="title_listed")
+    classified = labels.withColumn("parent", map_values("metric_code", parent_of))
+    classified = lookup_join(classified, parents, marker="has_parent")
+    classified = lookup_join(classified, titles.select("metric_code").distinct(), marker="code_listed")
+    classified = lookup_join(classified, titles.distinct(), marker="title_listed")
     is_cohort = F.isnotnull("parent")
     title_matches = F.when(F.col("code_listed"), F.col("title_listed")).otherwise(F.isnull("metric_description"))
     reason = (
@@ -92,7 +92,7 @@ def lost_facts(facts: DataFrame, titles: DataFrame) -> DataFrame:
         .when(~title_matches, "title_mismatch")
     )
     return (
-        judged.withColumn("reason", reason)
+        classified.withColumn("reason", reason)
         .where(F.isnotnull("reason"))
         .groupBy(*_SERIES, "reason")
         .agg(F.sum("copies").alias("lost_rows"), F.count_distinct("year_quarter").alias("periods"))

@@ -134,7 +134,7 @@ def procedure_date_exceptions(extracts: DataFrame) -> DataFrame:
         .when(early > 0, "before_admission")
         .when(late > 0, "after_discharge")
     )
-    judged = slots.withColumn("performed", parse_date("detail")).select(
+    classified = slots.withColumn("performed", parse_date("detail")).select(
         *ENCOUNTER_KEY,
         "seq",
         F.col("code").alias("px"),
@@ -143,7 +143,7 @@ def procedure_date_exceptions(extracts: DataFrame) -> DataFrame:
         F.when(early > 0, early).when(late > 0, late).alias("days_outside"),
         F.when(F.isnull("detail"), F.col("admitted")).alias("imputed_date"),
     )
-    return judged.where(F.isnotnull("problem"))
+    return classified.where(F.isnotnull("problem"))
 
 
 def charge_reconciliation(extracts: DataFrame) -> DataFrame:

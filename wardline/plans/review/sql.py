@@ -75,7 +75,7 @@ ATTRIBUTE_DISTRIBUTION = statement(f"""
 """)
 
 LOOKUP_MATCH_AUDIT = statement(f"""
-    WITH judged AS (
+    WITH classified AS (
         SELECT *, count(*) OVER (PARTITION BY provnum, field_name, field_value) AS uses,
                EXISTS (FROM clean_lookups WHERE list_name = field_name AND code IS NOT DISTINCT FROM field_value) AS hit
         FROM {_ATTRIBUTE_VALUES} WHERE field_name <> 'sex')
@@ -84,7 +84,7 @@ LOOKUP_MATCH_AUDIT = statement(f"""
            first(field_value ORDER BY uses DESC, field_value)
                FILTER (NOT hit AND field_value IS NOT NULL) AS top_unmatched_code,
            unmatched = 0 AS passed
-    FROM judged GROUP BY provnum, field_name
+    FROM classified GROUP BY provnum, field_name
 """)
 
 REQUIRED_FIELDS_CHECK = statement(f"""

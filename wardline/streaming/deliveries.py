@@ -63,9 +63,9 @@ class StreamOutput:
         """Start appending a stream to a Parquet table."""
         return self._writer(stream, table).format("parquet").start(f"{self.root}/{table}")
 
-    def appended(self, table: str, schema: StructType | None = None) -> DataFrame:
-        """All that has been appended to a table. Before its first rows, only ``schema`` can give its columns."""
-        return self.spark.read.load(f"{self.root}/{table}", "parquet", schema)
+    def appended(self, table: str) -> DataFrame:
+        """All that has been appended to a table."""
+        return self.spark.read.parquet(f"{self.root}/{table}")
 
     def publish(self, stream: DataFrame, store: Callable[[Draft, DataFrame], object]) -> StreamingQuery:
         """Start publishing one release per delivery; ``store`` writes the delivery's new or changed rows."""
@@ -118,9 +118,10 @@ class LiveTable:
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait for the queries to end. If one fails, stop the others and raise its error."""
+    running = list(queries)
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
     finally:
         for query in queries:
             query.stop()

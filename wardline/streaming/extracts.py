@@ -86,7 +86,8 @@ def _adjust_totals(draft: Draft, rows: DataFrame) -> None:
     if draft.number > 1:
         known = _CONTRIBUTIONS.read(open_release(draft.spark, draft.root, draft.number - 1), only=delivered)
         signed = {1: _CONTRIBUTIONS.merge(delivered.union(known)), -1: known}
-    # Decimals cancel exactly, so a huge mistaken charge leaves no trace once it is corrected.
+    # Decimals cancel exactly, so a huge mistaken charge leaves no trace once it is corrected. The
+    # little that a decimal cannot hold is carried beside it.
     exact = or_default(F.col("charges").try_cast("decimal(24, 6)"), 0)
     sign = F.col("sign")
     adjustments = union_labelled(signed, "sign").select(
