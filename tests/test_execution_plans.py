@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from tests.comparing import rows
 from wardline.plans.review import tables
 from wardline.queries import ready_made_queries
 from wardline.sources.encounters import load_extracts
@@ -87,3 +88,18 @@ def test_first_rows_are_chosen_before_the_shuffle(plan_of, name):
 )
 def test_joins_have_keys_and_rows_stay_in_the_jvm(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|Python", plan_of(name))
+
+
+@pytest.mark.parametrize("name", ["pcn_collisions", "padded_keys", "readmissions_30_day", "transfer_episodes"])
+def test_encounters_are_not_broadcast_however_small_they_look(plan_of, name):
+    assert "Broadcast" not in plan_of(name)
+
+
+@pytest.mark.parametrize("name", ["discharge_sort_positions", "legacy_line_audit", "review_sample"])
+def test_lost_shuffle_files_are_recomputed_to_the_same_rows(spark, odd_dir, small_hot_keys, configure, name):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    result = QUERIES[name](spark, odd_dir)
+    before = rows(result)
+    outputs = spark._jvm.org.apache.spark.SparkEnv.get()
+    outputs.mapOutputTracker().removeOutputsOnExecutor(outputs.executorId())
+    assert rows(result) == before

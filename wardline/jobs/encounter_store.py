@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wardline.layout import ENCOUNTER_KEY, RECORD_COLUMNS, VERSION_ORDER
 from wardline.operators.columns import require_columns, union_by_name
 from wardline.operators.dedupe import keep_last
-from wardline.operators.joins import unmatched_rows
+from wardline.operators.joins import never_broadcast, unmatched_rows
 from wardline.plans.encounters import has_key
 from wardline.sources.releases import Release, open_release
 from wardline.workspace import run_together
@@ -36,7 +36,7 @@ def _changes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
         .when(F.struct(*VERSION_ORDER) > F.struct("known.batch_no", "known.line_id"), "replaced")
         .when(F.col("first_batch_no") < F.col("known.first_batch_no"), "backdated")
     )
-    compared = incoming.join(known, list(ENCOUNTER_KEY), "left").withColumn("change", change)
+    compared = incoming.join(never_broadcast(known), list(ENCOUNTER_KEY), "left").withColumn("change", change)
     return compared.where(F.isnotnull("change")).drop("known")
 
 

@@ -14,7 +14,7 @@ from wardline.jobs.intake import merge_step, read_output
 from wardline.jobs.review import load_step
 from wardline.layout import CODED_FAMILIES
 from wardline.operators.columns import union_by_name
-from wardline.operators.joins import lookup_join
+from wardline.operators.joins import lookup_join, never_broadcast
 from wardline.plans.intake.legacy import convert_records, submitted_records
 from wardline.plans.review.tables import STANDARD_RULES, ReviewRules
 from wardline.sources.encounters import open_extracts, read_encounter_file, write_encounter_file
@@ -54,7 +54,7 @@ def _summary(records: DataFrame, submitted: DataFrame) -> DataFrame:
         parse_number("totalclm").alias("totalclm"),
         *[filled_slots(family.codes).alias(family.name) for family in CODED_FAMILIES],
     )
-    return lookup_join(values, submitted, ["pcn"]).selectExpr(
+    return lookup_join(values, never_broadcast(submitted), ["pcn"]).selectExpr(
         *values.columns[:2],
         "IF(replaced IS NULL, 'extract', 'legacy') AS origin",
         "coalesce(replaced, false) AS replaced",

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from wardline.functions.stays import filled_slots
 from wardline.functions.values import is_in, or_default, parse_date
-from wardline.layout import CODED_FAMILIES, ENCOUNTER_KEY, FLAT_COLUMNS, RECORD_COLUMNS, REQUIRED_FIELDS
+from wardline.layout import (
+    CODED_FAMILIES,
+    ENCOUNTER_KEY,
+    FLAT_COLUMNS,
+    PRINCIPAL_CODES,
+    RECORD_COLUMNS,
+    REQUIRED_FIELDS,
+)
 from wardline.operators.checks import reconcile_counts, totals
 from wardline.operators.columns import null_missing
 from wardline.operators.dedupe import duplicate_counts
@@ -27,7 +34,7 @@ REVIEW_TABLES = ("discharges", "diagnoses", "procedures", "physicians")
 
 def stage_records(extracts: DataFrame) -> DataFrame:
     """Each different record with its ``copies`` and first line, stored so that the wide input is read once."""
-    records = extracts.groupBy(*RECORD_COLUMNS).agg(
+    records = extracts.groupBy(*RECORD_COLUMNS, *PRINCIPAL_CODES).agg(
         F.count("*").alias("copies"),
         F.min("line_id").alias("line_id"),
         F.min_by("batch_no", "line_id").alias("batch_no"),

@@ -84,6 +84,10 @@ SLOT_ARRAYS = {
 }
 RECORD_COLUMNS = HEADER_COLUMNS + tuple(SLOT_ARRAYS)
 
+# Records that are read from flat rows also keep these, so that a plan which needs no other slot reads two
+# columns rather than 72.
+PRINCIPAL_CODES = ("prdiag", "prproc")
+
 ENCOUNTER_KEY = ("provnum", "pcn")
 VERSION_ORDER = ("batch_no", "line_id")
 REQUIRED_FIELDS = ("provnum", "pcn", "mrn", "admdate", "disdate", "totalclm", "dob")

@@ -25,6 +25,15 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if size <= MAX_BROADCAST_BYTES else lookup
 
 
+def never_broadcast(df: DataFrame) -> DataFrame:
+    """Mark a side of a join between two tables that both grow with the data.
+
+    Spark takes seven of 264 mostly empty columns to hold 7/264 of the bytes, and on that estimate
+    would broadcast millions of encounters.
+    """
+    return df.hint("merge")
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns, which appear once in the result."""
     twins = {name: f"_right_{name}" for name in on}
@@ -52,7 +61,7 @@ def lookup_join(
 
 def unmatched_rows(df: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows of ``df`` whose key ``other`` does not have."""
-    return null_safe_join(df, other.select(*on), on, "left_anti")
+    return null_safe_join(df, never_broadcast(other.select(*on)), on, "left_anti")
 
 
 def _key_text(keys: Sequence[str]) -> Column:
@@ -99,6 +108,7 @@ def salted_join(
     than ``rows`` shows the same keys; it affects the speed only.
     """
     hot = hot_keys(rows, on) if hot is None else hot
+    rows = never_broadcast(rows)
     if not hot:
         return null_safe_join(rows, per_key, on, how)
     rows, per_key = _salt(rows, per_key, _key_text(on).isin(*hot))
@@ -110,6 +120,7 @@ def fill_gaps(
 ) -> DataFrame:
     """Left-join facts to a scaffold and fill only the unmatched rows; a fact's own nulls stay."""
     hot = hot_keys(facts, on)
+    facts = never_broadcast(facts)
     if hot:
         is_hot = _key_text(on).isin(*hot)
         facts, scaffold = _salt(facts, scaffold, is_hot)

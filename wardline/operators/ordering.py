@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardline.functions.values import column
-from wardline.operators.joins import salt_count
+from wardline.operators.joins import never_broadcast, salt_count
 from wardline.workspace import checkpoint
 
 MAX_BLOCKS = 16_384
@@ -59,7 +59,7 @@ def running_total(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column
     """Add ``running``, the sum of ``weight`` up to and including each row of a key, and its ``total``."""
     rows = _in_blocks(df, keys, order_by)
     running = F.col("_offset") + F.sum(weight).over(so_far(Window.partitionBy("_block").orderBy("_row")))
-    placed = rows.join(_block_offsets(rows, keys, weight), "_block")
+    placed = never_broadcast(rows).join(_block_offsets(rows, keys, weight), "_block")
     return placed.select(*df.columns, running.alias("running"), "total")
 
 
@@ -68,7 +68,7 @@ def number_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column |
     rows = _in_blocks(df, keys, order_by)
     offsets = _block_offsets(rows, keys, F.lit(1))
     # Without keys there is one block per shuffle partition, which is few enough to broadcast.
-    placed = rows.join(offsets if keys else F.broadcast(offsets), "_block")
+    placed = rows.join(never_broadcast(offsets) if keys else F.broadcast(offsets), "_block")
     return placed.select(*df.columns, F.expr("_offset + _row - _first_row + 1").alias(place))
 
 

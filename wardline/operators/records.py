@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.values import is_marker_sql, without_marker_sql
-from wardline.layout import FAMILIES, FLAT_COLUMNS, HEADER_COLUMNS, SLOT_ARRAYS, SlotFamily
+from wardline.layout import FAMILIES, FLAT_COLUMNS, HEADER_COLUMNS, PRINCIPAL_CODES, SLOT_ARRAYS, SlotFamily
 
 _NO_SLOTS = "CAST(array() AS ARRAY<STRING>)"
 
@@ -58,12 +58,8 @@ def build_records(
 
 
 def to_records(flat: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Records from the 264 flat columns, after the columns in ``keep``.
-
-    The two principal codes also stay as plain columns, so that a plan which needs only them
-    reads two columns rather than 72.
-    """
-    fields = {name: name for name in (*HEADER_COLUMNS, "prdiag", "prproc")}
+    """Records and their principal codes from the 264 flat columns, after the columns in ``keep``."""
+    fields = {name: name for name in (*HEADER_COLUMNS, *PRINCIPAL_CODES)}
     return build_records(flat, fields, SLOT_ARRAYS, keep)
 
 

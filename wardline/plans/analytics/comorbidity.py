@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.values import or_default
 from wardline.layout import ENCOUNTER_KEY
-from wardline.operators.joins import broadcast_if_small, lookup_join, null_safe_join
+from wardline.operators.joins import broadcast_if_small, lookup_join, never_broadcast, null_safe_join
 from wardline.workspace import checkpoint
 
 TILE_CODES = 64
@@ -39,7 +39,7 @@ def _count_together(codes: DataFrame) -> DataFrame:
     numbered = codes.withColumn("tile", F.floor(place / TILE_CODES))
     tiles = checkpoint(numbered.groupBy(*ENCOUNTER_KEY, "tile").agg(F.collect_list("dx").alias("codes")))
     later = tiles.where("tile > 0").toDF(*ENCOUNTER_KEY, "later_tile", "later_codes")
-    across = tiles.join(later, list(ENCOUNTER_KEY)).where("tile < later_tile")
+    across = never_broadcast(tiles).join(later, list(ENCOUNTER_KEY)).where("tile < later_tile")
     across = across.repartition(*ENCOUNTER_KEY, "tile", "later_tile").select("codes", "later_codes")
     return (
         across.union(tiles.select("codes", "codes"))

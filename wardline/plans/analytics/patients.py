@@ -10,7 +10,7 @@ from wardline.functions.values import is_in, parse_date
 from wardline.layout import DIED, ENCOUNTER_KEY, PLACEHOLDER_MRN, TRANSFERRED
 from wardline.operators.columns import stack
 from wardline.operators.components import connected_components
-from wardline.operators.joins import salted_join
+from wardline.operators.joins import never_broadcast, salted_join
 from wardline.plans.encounters import current_encounters
 from wardline.workspace import checkpoint
 
@@ -70,7 +70,7 @@ def link_patients(extracts: DataFrame) -> DataFrame:
         return salted_join(members, firsts.where("size > 1"), identity, "inner").select("line_id", "first")
 
     components = connected_components(links_by(CHART).union(links_by(PERSON)), "line_id", "first")
-    labelled = encounters.join(components, F.col("line_id") == F.col("node"), "left")
+    labelled = never_broadcast(encounters).join(components, F.col("line_id") == F.col("node"), "left")
     patients = checkpoint(labelled.select(*ENCOUNTER_KEY, F.coalesce("component", "line_id").alias("patient_id")))
     sizes = patients.groupBy("patient_id").agg(
         F.count("*").alias("patient_encounters"), F.count_distinct("provnum").alias("patient_providers")
@@ -111,7 +111,7 @@ def transfer_episodes(extracts: DataFrame) -> DataFrame:
     """Episodes of care: stays joined by transfers from one hospital to another, in chains of any length."""
     stays = checkpoint(_dated_stays(extracts, *_person()).dropna(subset=PERSON))
     components = connected_components(_transfer_links(stays), "line_id", "partner")
-    members = stays.join(components, F.col("line_id") == F.col("node"))
+    members = never_broadcast(stays).join(components, F.col("line_id") == F.col("node"))
     return members.groupBy(F.col("component").alias("episode_id")).agg(
         F.count("*").alias("encounters"),
         F.count_distinct("provnum").alias("providers"),

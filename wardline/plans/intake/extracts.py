@@ -11,7 +11,7 @@ from wardline.functions.values import flag, parse_date
 from wardline.layout import ENCOUNTER_KEY, FLAT_COLUMNS, HEADER_COLUMNS, RECORD_COLUMNS, VERSION_ORDER
 from wardline.operators.columns import conform_layout, union_by_name, union_labelled
 from wardline.operators.dedupe import keep_last
-from wardline.operators.joins import lookup_join, null_safe_join
+from wardline.operators.joins import lookup_join, never_broadcast, null_safe_join
 from wardline.operators.ordering import number_rows, so_far, top_rows
 from wardline.operators.profiling import describe_dates
 from wardline.operators.records import to_records
@@ -73,7 +73,7 @@ def pcn_collisions(extracts: DataFrame) -> DataFrame:
         F.count("*").alias("row_count"), F.max(F.struct(*VERSION_ORDER)).alias("newest")
     )
     shared = users.groupBy("pcn").agg(F.count("*").alias("providers"), F.max("newest").alias("winner"))
-    return null_safe_join(users, shared.where("providers > 1"), ["pcn"]).select(
+    return null_safe_join(never_broadcast(users), shared.where("providers > 1"), ["pcn"]).select(
         "pcn", "provnum", "providers", "row_count", "newest.*", F.expr("newest = winner").alias("survives")
     )
 
@@ -91,7 +91,7 @@ def padded_keys(extracts: DataFrame) -> DataFrame:
         F.max(version).alias("newest"),
         F.bool_or(F.struct(*ENCOUNTER_KEY) != F.struct(*trimmed)).alias("padded"),
     )
-    return encounters.join(keys.where("padded"), list(trimmed)).select(
+    return never_broadcast(encounters).join(keys.where("padded"), list(trimmed)).select(
         *ENCOUNTER_KEY, *trimmed, "spellings", *VERSION_ORDER, (version == F.col("newest")).alias("is_newest")
     )
 

@@ -12,7 +12,7 @@ from wardline.functions.stays import short_zip
 from wardline.functions.values import or_default
 from wardline.layout import LEGACY_FIELD_COUNT, RECORD_COLUMNS
 from wardline.operators.columns import stack
-from wardline.operators.joins import salted_join
+from wardline.operators.joins import never_broadcast, salted_join
 from wardline.operators.records import record_digest
 from wardline.sources.legacy import parse_legacy_lines
 from wardline.workspace import checkpoint
@@ -99,5 +99,5 @@ def line_audit(lines: DataFrame) -> DataFrame:
         .when(F.col("new_bytes").isNull(), "resent")
         .otherwise("continuation")
     )
-    audited = salted_join(digests, firsts, ["record"]).join(originals, "line_id", "left")
+    audited = salted_join(digests, firsts, ["record"]).join(never_broadcast(originals), "line_id", "left")
     return audited.select("line_id", "field_count", shape.alias("shape"), "first_line_id", kind.alias("line_kind"))

@@ -14,10 +14,10 @@ from wardline.functions.values import or_default, parse_whole_number
 from wardline.layout import CODED_FAMILIES, ENCOUNTER_KEY, RECORD_COLUMNS, UNKNOWN_PAYER
 from wardline.operators.columns import stack, union_by_name, union_labelled
 from wardline.operators.dedupe import count_copies
-from wardline.operators.joins import hot_keys, lookup_join, salted_join
+from wardline.operators.joins import broadcast_if_small, hot_keys, lookup_join, salted_join
 from wardline.operators.ordering import BlockedOrder
 from wardline.operators.records import pivot_slots, with_empty_slots
-from wardline.workspace import stage
+from wardline.workspace import checkpoint
 
 # The codes for "not known" that stand in for absent header values.
 HEADER_DEFAULTS = {"admsrc": "9", "admtype": "9", "paycode1": UNKNOWN_PAYER}
@@ -91,7 +91,7 @@ def rejected_rows(submission: SplitSubmission, claims: DataFrame) -> DataFrame:
     encounters = union_by_name([disputes, discharged]).distinct().groupBy(*ENCOUNTER_KEY).agg(
         F.collect_list("disputed").alias("disputed"), (F.count("discharge") == 0).alias("is_orphan")
     )
-    troubled = stage(encounters.where("is_orphan OR size(disputed) > 0"), "troubled-encounters")
+    troubled = broadcast_if_small(checkpoint(encounters.where("is_orphan OR size(disputed) > 0")))
     number = F.col("number")
     reason = (
         F.when(number.isNull(), "bad_sequence")

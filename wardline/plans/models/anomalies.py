@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.values import is_malformed, or_default, parse_date, parse_number
 from wardline.layout import HEADER_COLUMNS, HEADER_DATES
-from wardline.operators.joins import lookup_join, null_safe_join
+from wardline.operators.joins import lookup_join, never_broadcast, null_safe_join
 from wardline.plans.review.attributes import ATTRIBUTES
 from wardline.workspace import checkpoint
 
@@ -64,7 +64,8 @@ def _share_scores(tallies: DataFrame, sizes: DataFrame) -> DataFrame:
     usual = tallies.groupBy("provnum", *_TRAIT).agg(F.sum("rows").alias("trait_rows"))
     other_rows = F.sum("row_count").over(Window.partitionBy("provnum")) - F.col("row_count")
     comparable = sizes.withColumn("other_rows", other_rows).where("other_rows > 0")
-    cells = lookup_join(null_safe_join(comparable, usual, ["provnum"]), tallies).fillna({"rows": 0})
+    cells = null_safe_join(comparable, never_broadcast(usual), ["provnum"])
+    cells = lookup_join(cells, never_broadcast(tallies)).fillna({"rows": 0})
     share, others = F.expr("rows / row_count"), F.expr("(trait_rows - rows) / other_rows")
     # One faulty delivery spoils the others' joint share, and the median is erratic for small
     # deliveries. Any share between the two therefore counts as usual.

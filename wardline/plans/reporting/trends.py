@@ -12,7 +12,7 @@ from wardline.functions.periods import quarter_index
 from wardline.functions.recodes import map_values
 from wardline.functions.values import is_in
 from wardline.operators.dedupe import count_copies
-from wardline.operators.joins import broadcast_if_small, fill_gaps, lookup_join
+from wardline.operators.joins import broadcast_if_small, fill_gaps, lookup_join, never_broadcast
 from wardline.operators.ordering import running_total
 from wardline.operators.quantiles import quantile
 from wardline.plans.reporting.catalog import COHORTS, MAJOR_METRICS
@@ -81,7 +81,7 @@ def lost_facts(facts: DataFrame, titles: DataFrame) -> DataFrame:
     parent_of = {cohort: parent for parent, cohorts in COHORTS.items() for cohort in cohorts}
     parents = facts.where(F.col("metric_code").isin(*COHORTS)).selectExpr(*period, "metric_code AS parent").distinct()
     classified = labels.withColumn("parent", map_values("metric_code", parent_of))
-    classified = lookup_join(classified, parents, marker="has_parent")
+    classified = lookup_join(classified, never_broadcast(parents), marker="has_parent")
     classified = lookup_join(classified, titles.select("metric_code").distinct(), marker="code_listed")
     classified = lookup_join(classified, titles.distinct(), marker="title_listed")
     is_cohort = F.isnotnull("parent")
@@ -143,6 +143,6 @@ def peer_rankings(facts: DataFrame) -> DataFrame:
     )
     ties = running_total(count_copies(ratios.drop("medicare_id")), _PEER_GROUP, ["oe_ratio"], "copies")
     medians = ties.groupBy(*_PEER_GROUP).agg(quantile("oe_ratio", "copies", 0.5).alias("peer_median"))
-    return lookup_join(lookup_join(ratios, ties), medians).selectExpr(
+    return lookup_join(lookup_join(ratios, never_broadcast(ties)), medians).selectExpr(
         *ratios.columns, "int(running - copies + 1) AS ratio_rank", "total AS peers", "peer_median"
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.defaults import ORGANIZATION
-from wardline.layout import DIAGNOSES, ENCOUNTER_KEY, HEADER_COLUMNS, PROCEDURES
+from wardline.layout import DIAGNOSES, ENCOUNTER_KEY, HEADER_COLUMNS, PRINCIPAL_CODES, PROCEDURES
 from wardline.operators.profiling import value_distribution
 from wardline.plans.encounters import distinct_records
 from wardline.plans.review import attributes, audits, tables
@@ -19,7 +19,7 @@ def _records(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 def discharge_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed discharge table."""
-    return tables.discharge_facts(_records(spark, data_dir, *HEADER_COLUMNS, DIAGNOSES.codes, PROCEDURES.codes))
+    return tables.discharge_facts(_records(spark, data_dir, *HEADER_COLUMNS, *PRINCIPAL_CODES))
 
 
 def diagnosis_long(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,8 +34,8 @@ def discharge_facts(records: DataFrame, rules: ReviewRules = STANDARD_RULES, kee
         {
             **{name: parse_date(name) for name in HEADER_DATES},
             "totalclm": F.when(F.isnull("totalclm"), rules.missing_charge).otherwise(parse_number("totalclm")),
-            "pdx": F.get(DIAGNOSES.codes, 0),
-            "ppx": F.get(PROCEDURES.codes, 0),
+            "pdx": F.col("prdiag"),
+            "ppx": F.col("prproc"),
             "payer": F.col("paycode1"),
         }
     )
