@@ -5,13 +5,17 @@ from __future__ import annotations
 import json
 import shutil
 from pathlib import Path
+from unittest import mock
 
+import pandas as pd
 import pytest
 
-from tests.comparing import rows
+from tests.comparing import assert_matches_sql, rows
 from tests.odd_tables import legacy_line
 from wardline.cli import main
 from wardline.jobs import encounter_store, facility_reports
+from wardline.jobs.sql import FACILITY_REPORT_JOB
+from wardline.plans.reporting.catalog import ReportSettings
 from wardline.sources.releases import open_release
 from wardline.sources.tables import SCHEMAS, table_path
 from wardline.streaming.extracts import WEEKLY_QUALITY
@@ -89,12 +93,27 @@ def test_files_are_upserted_under_the_given_batch_number(spark, tmp_path, run, t
     assert rows(stored, "sex", "batch_no", "first_batch_no") == [("F", 8, 7)]
 
 
-def test_reports_take_their_periods_from_the_command_line(run, odd_dir):
-    sources = [f"--{name.replace('_', '-')}={table_path(odd_dir, name)}" for name in facility_reports.INPUTS]
-    periods = ["--quarter=1999 Q1", "--claims-quarter=1999 Q1", "--spending-year=1999", "--infection-quarter=2020 Q4"]
-    printed = run("report", *sources, *periods, "--suffix=_trial")
-    assert "/period_trial/" in printed["outputs"]["bundles"][0]
-    assert printed["figures"]["current_quarter"] == {"has_class_benchmark": {"matched": 0, "unmatched": 0}}
+def test_reports_are_built_from_sheets_saved_as_csv(spark, tmp_path, run, odd_dir):
+    headings = {"benchmark_name": "Benchmark", "year_quarter": "YearQuarter", "report_year": "Year"}
+    for name in facility_reports.INPUTS:
+        sheet = pd.read_parquet(table_path(odd_dir, name))
+        sheet.columns = [headings.get(column, column.replace("_", " ").title()) for column in sheet.columns]
+        sheet.to_csv(tmp_path / f"{name}.csv", index=False, encoding="utf-8-sig", lineterminator="\r\n")
+    sources = [f"--{name.replace('_', '-')}={tmp_path / name}.csv" for name in facility_reports.INPUTS]
+    periods = ["--quarter=2023 Q2", "--claims-quarter=2022 Q2", "--spending-year=2020", "--infection-quarter=2023 Q2"]
+    run("report", *sources, *periods, "--suffix=_2023q2")
+    release = facility_reports.open_period(spark, str(tmp_path / "report"), "_2023q2")
+    assert_matches_sql(facility_reports.bundle_contents(release), FACILITY_REPORT_JOB, odd_dir)
+
+
+def test_reports_take_their_periods_from_the_command_line(run):
+    sources = [f"--{name.replace('_', '-')}={name}.csv" for name in facility_reports.INPUTS]
+    periods = ["--quarter=1999 Q1", "--claims-quarter=1998 Q2", "--spending-year=1997", "--infection-quarter=1996 Q4"]
+    with mock.patch.object(facility_reports, "build_bundles", return_value=None) as build:
+        run("report", *sources, *periods, "--suffix=_trial", "--benchmark=Peer Median")
+    settings = build.call_args.args[3]
+    assert settings == ReportSettings("Peer Median", "1999 Q1", "1998 Q2", "1997", "1996 Q4", "_trial")
+    assert [settings.current_periods[code] for code in ("M", "30D M", "MSPB")] == ["1999 Q1", "1998 Q2", "1997"]
 
 
 def test_queries_and_streams_store_their_results(spark, tmp_path, run, odd_dir):

@@ -77,7 +77,7 @@ def test_a_stray_separator_is_noticed_but_a_short_line_is_padded(spark, tmp_path
     (tmp_path / "short.txt").write_text("provnum|pcn|mrn\n1|A\n")
     assert rows(encounters.open_extracts(spark, str(tmp_path / "short.txt")).rows, "pcn", "mrn") == [("A", None)]
     (tmp_path / "long.txt").write_text("provnum|mrn|pcn\n1|m|old|A\n")
-    with pytest.raises(CheckFailed, match="1 lines with more fields"):
+    with pytest.raises(InputError, match="4 fields under a header of 3"):
         encounters.open_extracts(spark, str(tmp_path / "long.txt"))
 
 

@@ -1,4 +1,4 @@
-"""Ratios that give null rather than an error, an infinity or an unreliable figure."""
+"""Sums, and ratios that give null rather than an error, an infinity or an unreliable figure."""
 
 from __future__ import annotations
 
@@ -30,6 +30,11 @@ def guarded_ratio(observed: Column | str, expected: Column | str, minimum: float
     return F.when(F.round(expected, 6) >= minimum, F.try_divide(observed, expected))
 
 
+def array_sum(numbers: Column | str) -> Column:
+    """The sum of an array's doubles, nulls left out."""
+    return F.aggregate(F.array_compact(numbers), F.lit(0.0), lambda total, number: total + number)
+
+
 def snap_to_zero(value: Column | str, noise: float) -> Column:
     """Zero for a value smaller in size than ``noise``; null stays null."""
     value = column(value)

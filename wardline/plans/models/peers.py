@@ -6,6 +6,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.functions.measures import array_sum
 from wardline.functions.values import flag, or_default
 from wardline.workspace import checkpoint
 
@@ -42,5 +43,5 @@ def cluster_profiles(assigned: DataFrame) -> DataFrame:
 def cluster_distances(assigned: DataFrame, clusters: DataFrame) -> DataFrame:
     """Each facility's Euclidean distance from the mean profile of its cluster."""
     squares = F.zip_with("profile", "mean_profile", lambda own, mean: (own - mean) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)).alias("distance")
+    distance = F.sqrt(array_sum(squares)).alias("distance")
     return assigned.join(clusters, "cluster_id").select("medicare_id", "metrics_present", "cluster_id", distance)

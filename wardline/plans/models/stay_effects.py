@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.errors import CheckFailed
+from wardline.functions.measures import array_sum
 from wardline.functions.stays import diagnosis_category, length_of_stay
 from wardline.functions.values import parse_date
 from wardline.operators.columns import union_by_name
@@ -23,8 +24,9 @@ from wardline.operators.joins import lookup_join
 from wardline.plans.encounters import current_encounters
 from wardline.workspace import checkpoint
 
-REMEMBERED_STEPS = 12
+REMEMBERED_STEPS = 30
 MAX_EXTRAPOLATION = 1.0
+RIDGE = 1e-8
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,10 @@ def _with_expected_days(cells: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def _refit(cells: DataFrame, categories: DataFrame, remembered: int) -> DataFrame:
-    """Fit the providers to the category factors, and note each category's misfit and corrected factor."""
+    """Fit the providers to the category factors, and see how far each category's days are then off.
+
+    That log ratio goes to the front of ``misfits``, and the log factor that would cure it to that of ``steps``.
+    """
     provider = Window.partitionBy("provnum")
     fitted = F.col("expected") * F.sum("days").over(provider) / F.sum("expected").over(provider)
     fits = _with_expected_days(cells, categories).select("category", "days", fitted.alias("fitted"))
@@ -62,14 +67,22 @@ def _refit(cells: DataFrame, categories: DataFrame, remembered: int) -> DataFram
     )
 
 
+def _remember(products: np.ndarray, newest: list[float]) -> np.ndarray:
+    """The inner products of the remembered misfits, newest first. After an overshoot, only the newest is kept."""
+    products = np.pad(products, (1, 0))
+    products[0, :] = products[:, 0] = newest
+    kept = 1 if products[0, 0] > 100 * np.diag(products).min() else REMEMBERED_STEPS
+    return products[:kept, :kept]
+
+
 def _mix_steps(categories: DataFrame, products: np.ndarray) -> DataFrame:
     """Move to the mix of remembered steps whose mixed misfit is least, but never far from the last one."""
     sizes = np.sqrt(np.diag(products))
-    weights = np.linalg.solve(products / np.outer(sizes, sizes) + 1e-12 * np.eye(len(sizes)), 1 / sizes) / sizes
-    steps = F.col("steps")
-    shift = sum(float(weight) * (steps[age] - steps[0]) for age, weight in enumerate(weights / weights.sum()))
-    limit = F.lit(MAX_EXTRAPOLATION)
-    return categories.withColumn("log_factor", steps[0] + F.greatest(F.least(shift, limit), -limit))
+    correlations = products / np.outer(sizes, sizes) + RIDGE * np.eye(len(sizes))
+    weights = np.linalg.solve(correlations, 1 / sizes) / sizes
+    last, limit = F.col("steps")[0], F.lit(MAX_EXTRAPOLATION)
+    shift = array_sum(F.zip_with("steps", F.lit(weights / weights.sum()), lambda step, weight: weight * (step - last)))
+    return categories.withColumn("log_factor", last + F.greatest(F.least(shift, limit), -limit))
 
 
 def _scaled_providers(cells: DataFrame, categories: DataFrame) -> DataFrame:
@@ -111,10 +124,6 @@ def fit_stay_effects(cells: DataFrame, tolerance: float = 1e-10, max_iterations:
         if error <= tolerance:
             fitted = categories.withColumn("log_factor", F.col("steps")[0])
             return StayEffects(_scaled_providers(cells, fitted), iteration, error)
-        products = np.pad(products, (1, 0))
-        products[0, :] = products[:, 0] = newest
-        overshot = products[0, 0] > 100 * np.diag(products).min()
-        kept = 1 if overshot else REMEMBERED_STEPS
-        products = products[:kept, :kept]
+        products = _remember(products, newest)
         categories = _mix_steps(categories, products)
     raise CheckFailed(f"the stay factors did not converge in {max_iterations} iterations")

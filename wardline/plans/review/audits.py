@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.errors import InputError
-from wardline.functions.measures import MONEY_NOISE, percent, snap_to_zero
+from wardline.functions.measures import MONEY_NOISE, array_sum, percent, snap_to_zero
 from wardline.functions.values import is_malformed, or_default, parse_date, parse_number
 from wardline.layout import CHARGES, CODED_FAMILIES, ENCOUNTER_KEY, HEADER_DATES, PROCEDURES, REQUIRED_FIELDS
 from wardline.operators.columns import stack, text_array, union_by_name, union_labelled
@@ -154,12 +154,11 @@ def charge_reconciliation(extracts: DataFrame) -> DataFrame:
     amounts = F.transform(CHARGES.details, parse_number)
     itemized = encounters.where(F.exists(CHARGES.details, lambda amount: parse_number(amount).isNotNull()))
     billed_codes = F.zip_with(CHARGES.codes, "amounts", lambda code, amount: F.when(amount.isNotNull(), code))
-    line_total = F.aggregate(F.array_compact("amounts"), F.lit(0.0), lambda total, amount: total + amount)
     summed = itemized.withColumn("amounts", amounts).select(
         *ENCOUNTER_KEY,
         F.size(F.array_compact("amounts")).alias("charge_lines"),
         F.size(F.array_distinct(F.array_compact(billed_codes))).alias("revenue_codes"),
-        line_total.alias("line_total"),
+        array_sum("amounts").alias("line_total"),
         "totalclm",
     )
     outcome = F.when(F.isnull("totalclm"), "no_total").when(F.col("difference") == 0, "balanced")

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from wardline.errors import CheckFailed
+from wardline.errors import CheckFailed, InputError
 from wardline.functions.values import or_default
 from wardline.operators.checks import reconcile_counts
 from wardline.operators.joins import broadcast_if_small
@@ -34,15 +34,28 @@ def text_schema(columns: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in columns])
 
 
+def _field_count(line: Column, separator: str) -> Column:
+    """The fields of a line, if none of them is quoted."""
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(separator))) + 1
+
+
 def read_delimited(spark: SparkSession, path: str, separator: str = PIPE) -> DataFrame:
     """A delivered file, or a folder of files with one header, under the header's own names.
 
-    Files are split between tasks, unless a quick pass finds a quoted value that runs past a line end.
+    A quick pass over the lines comes first. It refuses lines with surplus fields, which Spark would
+    cut off without a word, and keeps files whole if a quoted value runs past a line end.
     """
-    line, plain = F.col("value"), f"[^{separator}]*+"
-    open_quote = rf'\A(?:(?:{QUOTED}|(?!")){plain}[{separator}])*+"(?:[^"]++|"")*+\z'
-    multiline = not spark.read.text(path).where(line.contains('"') & line.rlike(open_quote)).isEmpty()
-    return spark.read.options(**DIALECT).csv(path, sep=separator, enforceSchema=False, multiLine=multiline)
+    line = F.col("value")
+    closed_fields = f'(?:(?:{QUOTED}|(?!"))[^{separator}]*+[{separator}])*+'
+    ends_inside_quotes = line.rlike(rf'\A{closed_fields}"(?:[^"]++|"")*+\z')
+    multiline, most_fields = spark.read.text(path).agg(
+        F.count_if(line.contains('"') & ends_inside_quotes) > 0,
+        or_default(F.max(F.when(~line.contains('"'), _field_count(line, separator))), 0),
+    ).first()
+    df = spark.read.options(**DIALECT).csv(path, sep=separator, enforceSchema=False, multiLine=multiline)
+    if most_fields > len(df.columns):
+        raise InputError(f"{path} has a line of {most_fields} fields under a header of {len(df.columns)}")
+    return df
 
 
 def read_written(spark: SparkSession, path: str, schema: StructType, separator: str = PIPE) -> DataFrame:
@@ -76,22 +89,14 @@ def count_data_lines(spark: SparkSession, path: str) -> int:
 
 
 def check_lines(spark: SparkSession, path: str, rows: int, columns: int, separator: str = PIPE) -> int:
-    """Check a delivered file's lines against the ``rows`` read from it, and return those under its headers.
+    """Return the non-blank lines under a delivered file's headers, after checking them against the ``rows`` read.
 
-    Spark would cut off the surplus fields after a stray separator, and let a stray quote swallow
-    whole lines, without a word. Blank and short lines are harmless.
+    Each line with all its fields must give a row; a stray quote would swallow such lines.
     """
-    line = F.col("value")
-    fields = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(separator))) + 1
-    headers = F.count_distinct("file_path")
+    line, headers = F.col("value"), F.count_distinct("file_path")
     text = spark.read.text(path).select(line, "_metadata.file_path").where(F.trim(line) != "")
-    lines, complete, overlong = text.agg(
-        F.count("*") - headers,
-        F.count_if(fields >= columns) - headers,
-        F.count_if((fields > columns) & ~line.contains('"')),
-    ).first()
-    if overlong:
-        raise CheckFailed(f"{path} has {overlong} lines with more fields than its header")
+    is_complete = _field_count(line, separator) >= columns
+    lines, complete = text.agg(F.count("*") - headers, F.count_if(is_complete) - headers).first()
     if not complete <= rows <= lines:
         raise CheckFailed(f"{path} has {lines} lines but gave {rows} rows; look for a stray quote")
     return lines

@@ -24,6 +24,7 @@ from wardline.functions.values import parse_number
 from wardline.layout import FLAT_COLUMNS, HEADER_COLUMNS
 from wardline.operators.columns import conform_layout, null_missing, require_columns, union_labelled
 from wardline.sources.delimited import COMMA, PIPE, read_delimited, text_schema
+from wardline.workspace import stage
 
 # A DataFrame; ``table:<name>`` for a catalog table; or a path. A path ending in ``.parquet`` is
 # Parquet, one ending in ``.csv`` is comma-separated, and any other is pipe-delimited.
@@ -138,11 +139,15 @@ def with_declared_types(df: DataFrame, table: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, source: Source, table: str) -> DataFrame:
-    """A source with exactly the declared columns and types of ``table``, missing markers left in."""
+    """A source with exactly the declared columns and types of ``table``, missing markers left in.
+
+    Text is parsed once and kept as Parquet, because jobs make several passes over their inputs.
+    """
     declared = SCHEMAS[table].names
     df = open_source(spark, source)
     require_columns(df, [name for name in declared if name not in OPTIONAL_COLUMNS.get(table, ())], table)
-    return conform_layout(with_declared_types(df, table), declared)
+    df = conform_layout(with_declared_types(df, table), declared)
+    return stage(df, table) if is_text_file(source) else df
 
 
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
