@@ -14,9 +14,20 @@ from tests.comparing import frame, rows
 from tests.odd_tables import legacy_line
 from wardline.defaults import REPORT_SETTINGS
 from wardline.errors import CheckFailed, InputError
-from wardline.jobs import discharge_months, encounter_store, extract_files, facility_reports, intake, monthly, review
+from wardline.jobs import (
+    discharge_months,
+    encounter_store,
+    extract_files,
+    facility_reports,
+    intake,
+    monthly,
+    report_steps,
+    review,
+)
 from wardline.layout import FLAT_COLUMNS
 from wardline.plans.intake import extracts as extract_plans
+from wardline.plans.reporting import trends
+from wardline.plans.reporting.queries import load_facts, load_titles
 from wardline.plans.review import tables
 from wardline.sources import delimited, releases
 from wardline.sources.releases import Draft, open_release
@@ -164,6 +175,17 @@ def test_a_month_refresh_moves_encounters_and_leaves_other_months_files_alone(ma
     assert rows(after.read("discharges")) == rows(again.read("discharges")) == rows(late.read("discharges"))
 
 
+def test_a_scaffold_or_trend_table_that_loses_rows_stops_the_report(spark, odd_dir, tmp_path):
+    facts, titles = load_facts(spark, odd_dir), load_titles(spark, odd_dir)
+    draft = open_release(spark, str(tmp_path)).draft()
+    scaffold = trends.trend_scaffold(facts, titles)
+    with mock.patch.object(trends, "expand_cohorts", lambda parents, _: parents), pytest.raises(CheckFailed):
+        report_steps.scaffold_step(draft, facts, titles)
+    without_gaps = trends.trend_table(facts, scaffold).where("has_fact")
+    with mock.patch.object(trends, "trend_table", return_value=without_gaps), pytest.raises(CheckFailed):
+        report_steps.trend_step(draft, facts, scaffold)
+
+
 def test_bundles_stand_alone_and_periods_do_not_touch(spark, odd_dir, tmp_path):
     sources = {table: table_path(odd_dir, table) for table in facility_reports.INPUTS}
     release = facility_reports.build_bundles(spark, sources, str(tmp_path), REPORT_SETTINGS)

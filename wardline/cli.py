@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline.errors import CheckFailed, InputError
 from wardline.jobs import discharge_months, encounter_store, facility_reports, intake, modelling, monthly, review
+from wardline.operators.columns import union_by_name
 from wardline.plans.reporting.catalog import ReportSettings
 from wardline.plans.review.tables import ReviewRules
 from wardline.queries import ready_made_queries
@@ -58,7 +59,9 @@ def _combined(spark: SparkSession, sources: Sequence[str], read_parts: Callable[
 def _numbered_extracts(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.batch_no is None and any(map(is_text_file, args.extracts)):
         raise InputError("files carry no batch number; give that of the first with --batch-no")
-    return open_extracts(spark, args.extracts, first_batch_no=args.batch_no or 0).rows
+    # Opened one by one, a file gets the same line ids whichever others are applied with it.
+    numbered = enumerate(args.extracts, start=args.batch_no or 0)
+    return union_by_name(open_extracts(spark, source, first_batch_no=number).rows for number, source in numbered)
 
 
 def _rules(args: Namespace) -> ReviewRules:

@@ -16,6 +16,7 @@ from wardline.layout import ENCOUNTER_KEY, RECORD_COLUMNS, VERSION_ORDER
 from wardline.operators.columns import require_columns, union_by_name
 from wardline.operators.dedupe import keep_last
 from wardline.operators.joins import never_broadcast, unmatched_rows
+from wardline.plans.analytics.corrections import version_history
 from wardline.plans.encounters import has_key
 from wardline.sources.releases import Release, open_release
 from wardline.workspace import run_together
@@ -71,3 +72,10 @@ def upsert_extracts(extracts: DataFrame, store: str) -> Release:
 def read_store(release: Release) -> DataFrame:
     """Each encounter's current record with its ``batch_no``, ``line_id`` and ``first_batch_no``."""
     return _merge_versions(release.read("encounters").drop("change"))
+
+
+def write_history(extracts: DataFrame, output: str) -> Release:
+    """Publish a ``history`` table with every version of each encounter, where the store keeps only the last."""
+    draft = open_release(extracts.sparkSession, output).draft()
+    draft.write("history", version_history(extracts))
+    return draft.publish()

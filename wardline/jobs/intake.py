@@ -91,12 +91,17 @@ def convert_legacy(spark: SparkSession, source: Source, output: str, providers:
     return draft.publish()
 
 
+def quarantine_step(draft: Draft, submission: split.SplitSubmission, claims: DataFrame) -> DataFrame:
+    """Store the children that assembly leaves out as ``quarantine``, and return them."""
+    return draft.store("quarantine", split.rejected_rows(submission, claims))
+
+
 def _assemble_step(draft: Draft, submission: split.SplitSubmission) -> None:
     claims = stage(split.claimed_slots(submission), "claimed-slots")
     run_together(
         draft.spark,
         lambda: _write_records(draft, split.assemble_records(submission, claims)),
-        lambda: draft.write("quarantine", split.rejected_rows(submission, claims)),
+        lambda: quarantine_step(draft, submission, claims),
     )
 
 

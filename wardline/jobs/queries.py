@@ -20,7 +20,8 @@ from wardline.jobs import (
 from wardline.layout import VERSION_ORDER
 from wardline.operators.records import to_nested
 from wardline.plans.analytics.estimates import estimate_patients
-from wardline.plans.intake.queries import SPLIT_TABLES
+from wardline.plans.intake.queries import SPLIT_TABLES, load_split_submission
+from wardline.plans.intake.split import claimed_slots
 from wardline.plans.reporting import trends
 from wardline.plans.reporting.queries import load_facts, load_four_quarters, load_titles
 from wardline.plans.review.attributes import DESCRIPTION_COLUMNS
@@ -49,6 +50,12 @@ def assemble_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_nested(intake.read_output(intake.assemble_split(spark, *sources, scratch_folder(spark, "assemble"))))
 
 
+def split_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the diagnosis and procedure rows that cannot be assembled, and return them with their reasons."""
+    submission = load_split_submission(spark, data_dir)
+    return run_step(spark, intake.quarantine_step, submission, claimed_slots(submission))
+
+
 def _review(spark: SparkSession, data_dir: str, rules: ReviewRules) -> Release:
     sources = [table_path(data_dir, table) for table in ("encounter_extracts", "code_lookups", "physicians")]
     return review.run_review(spark, *sources, scratch_folder(spark, "review"), ORGANIZATION, rules)
@@ -88,6 +95,12 @@ def encounter_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_nested(encounter_store.read_store(releases[-1]), after=[*VERSION_ORDER, "first_batch_no"])
 
 
+def encounter_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of every encounter in a history table, and return it."""
+    extracts, output = load_extracts(spark, data_dir), scratch_folder(spark, "history")
+    return encounter_store.write_history(extracts, output).read("history")
+
+
 def review_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the discharges by month, apply the newest extract, and return what it did to each month."""
     extracts, output = load_extracts(spark, data_dir), scratch_folder(spark, "months")

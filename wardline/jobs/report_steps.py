@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,22 +45,33 @@ def quarterly_sheet_step(draft: Draft, sheet: DataFrame, settings: ReportSetting
     return metrics.prepare_quarterly_metrics(sheet, settings.benchmark)
 
 
+def _rows_per_code(df: DataFrame, codes: Iterable[str]) -> dict[str, int]:
+    return count_where(df, {code: F.col("metric_code") == code for code in codes})
+
+
+def _expected_cohort_rows(facts: DataFrame, titles: DataFrame) -> dict[str, int]:
+    """Each parent's rows times its cohorts; a cohort whose title is listed twice counts twice."""
+    listings = _rows_per_code(titles, chain.from_iterable(COHORTS.values()))
+    return {
+        parent: rows * sum(max(listings[cohort], 1) for cohort in COHORTS[parent])
+        for parent, rows in _rows_per_code(facts, COHORTS).items()
+    }
+
+
 def scaffold_step(draft: Draft, facts: DataFrame, titles: DataFrame) -> DataFrame:
     """The trend scaffold, checked to hold each parent row once per cohort; untitled codes are reported."""
-    code = F.col("metric_code")
-    parents = facts.where(code.isin(*COHORTS)).select("metric_code")
-    scaffold = trends.trend_scaffold(facts, titles)
-    in_family = {parent: code.isin(*cohorts) for parent, cohorts in COHORTS.items()}
+    scaffold, code = trends.trend_scaffold(facts, titles), F.col("metric_code")
     # The scaffold holds only the codes of the catalog, so this set is small.
     untitled = F.sort_array(F.collect_set(F.when(F.isnull("metric_description"), code)))
-    parent_rows, cohort_rows, findings = run_together(
+    figures = {parent: F.count_if(code.isin(*cohorts)) for parent, cohorts in COHORTS.items()}
+    found, expected = run_together(
         draft.spark,
-        lambda: count_where(parents, {parent: code == parent for parent in COHORTS}),
-        lambda: count_where(trends.expand_cohorts(parents, COHORTS), in_family),
-        lambda: totals(scaffold, {"rows": F.count("*"), "codes_without_description": untitled}),
+        lambda: totals(scaffold, {"rows": F.count("*"), "codes_without_description": untitled, **figures}),
+        lambda: _expected_cohort_rows(facts, titles),
     )
-    reconcile_counts(cohort_rows, {parent: rows * len(COHORTS[parent]) for parent, rows in parent_rows.items()})
-    draft.report(scaffold={**findings, "parent_rows": parent_rows, "cohort_rows": cohort_rows})
+    cohort_rows = {parent: found.pop(parent) for parent in COHORTS}
+    reconcile_counts(cohort_rows, expected)
+    draft.report(scaffold={**found, "cohort_rows": cohort_rows})
     return scaffold.drop("has_title")
 
 

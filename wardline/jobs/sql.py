@@ -1,6 +1,7 @@
 """What the jobs and their steps return, in DuckDB SQL."""
 
 from wardline.layout import DIAGNOSES, PROCEDURES, SlotFamily
+from wardline.plans.analytics.sql import SENT_ROWS
 from wardline.plans.reporting.sql import FACILITY, report_statement
 from wardline.plans.review.sql import discharge_table
 from wardline.plans.sql import NESTED, NEWEST_FIRST, coded, count_if, date, number, same, slots, statement
@@ -36,6 +37,18 @@ ASSEMBLE_SPLIT_JOB = statement(f"""
     FROM stays s LEFT JOIN gathered g ON {same("s", "g", "provnum", "pcn")}
 """)
 
+SPLIT_REJECTED_ROWS = statement(f"""
+    SELECT family, provnum, pcn, sequence_text, code, detail, reason, count(*) AS copies
+    FROM (SELECT *, CASE
+              WHEN seq IS NULL THEN 'bad_sequence' WHEN seq < 1 THEN 'below_one'
+              WHEN seq > last_seq THEN 'over_limit'
+              WHEN count(DISTINCT [code, detail]) OVER (PARTITION BY family, provnum, pcn, seq) > 1 THEN 'conflict'
+              WHEN NOT EXISTS (FROM clean_discharges d WHERE {same("c", "d", "provnum", "pcn")}) THEN 'orphan'
+              END AS reason
+          FROM child_rows c)
+    WHERE reason IS NOT NULL GROUP BY ALL
+""")
+
 QUALITY_REVIEW_JOB = statement(f"""
     WITH stays AS (
         SELECT provnum, count(*) AS discharges, {count_if("status = '20'")} AS deaths,
@@ -85,6 +98,21 @@ ENCOUNTER_STORE_UPSERT = statement(f"""
     JOIN (SELECT provnum, pcn, min(batch_no) AS first_batch_no FROM extracts GROUP BY ALL) USING (provnum, pcn)
 """)
 
+ENCOUNTER_VERSION_HISTORY = statement(f"""
+    WITH versions AS (
+        SELECT provnum, pcn, version_no, first(line_id ORDER BY batch_no, line_id) AS first_line_id,
+               min(batch_no) AS first_batch_no, max(batch_no) AS last_batch_no, count(*) AS copies,
+               disdate, totalclm, status, paycode1
+        FROM (SELECT *, {count_if("content IS DISTINCT FROM previous")}
+                        OVER (PARTITION BY provnum, pcn ORDER BY batch_no, line_id)::INTEGER AS version_no
+              FROM {SENT_ROWS})
+        GROUP BY ALL)
+    SELECT provnum, pcn, version_no, first_line_id, first_batch_no, last_batch_no, copies,
+           lead(first_batch_no) OVER (PARTITION BY provnum, pcn ORDER BY version_no) AS superseded_batch_no,
+           superseded_batch_no IS NULL AS is_current, disdate, totalclm, status, paycode1
+    FROM versions
+""")
+
 REVIEW_MONTH_REFRESH = statement(f"""
     WITH resent AS (
         SELECT DISTINCT provnum, pcn, true AS again FROM extracts

@@ -9,7 +9,6 @@ from wardline.operators.profiling import estimate_cardinalities
 from wardline.plans.analytics import coding, comorbidity, corrections, estimates, patients, providers
 from wardline.sources.encounters import load_extracts
 from wardline.sources.tables import load_raw, load_table
-from wardline.workspace import stage
 
 
 def diagnosis_code_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,11 +71,6 @@ def observed_expected_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return providers.observed_expected_outcomes(load_extracts(spark, data_dir))
 
 
-def encounter_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every encounter, as stored in a history table."""
-    return stage(corrections.version_history(load_extracts(spark, data_dir)), "version-history")
-
-
 def field_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that each extract corrects."""
     return corrections.field_corrections(load_extracts(spark, data_dir))

@@ -6,7 +6,7 @@ from wardline.plans.sql import FLAT, coded, count_if, date, quoted, slots, state
 _USES = f"""{count_if("seq = 0")} AS principal_count, {count_if("seq > 0")} AS secondary_count,
     count(DISTINCT [provnum, pcn]) AS encounters"""
 
-_SENT_ROWS = f"""(
+SENT_ROWS = f"""(
     SELECT *, lag(content) OVER (PARTITION BY provnum, pcn ORDER BY batch_no, line_id) AS previous
     FROM (SELECT provnum, pcn, batch_no, line_id, disdate, totalclm, status, paycode1, [{FLAT}] AS content
           FROM extracts WHERE provnum IS NOT NULL AND pcn IS NOT NULL))"""
@@ -141,27 +141,12 @@ OBSERVED_EXPECTED_OUTCOMES = statement(f"""
     GROUP BY provnum, year_quarter
 """)
 
-ENCOUNTER_VERSION_HISTORY = statement(f"""
-    WITH versions AS (
-        SELECT provnum, pcn, version_no, first(line_id ORDER BY batch_no, line_id) AS first_line_id,
-               min(batch_no) AS first_batch_no, max(batch_no) AS last_batch_no, count(*) AS copies,
-               disdate, totalclm, status, paycode1
-        FROM (SELECT *, {count_if("content IS DISTINCT FROM previous")}
-                        OVER (PARTITION BY provnum, pcn ORDER BY batch_no, line_id)::INTEGER AS version_no
-              FROM {_SENT_ROWS})
-        GROUP BY ALL)
-    SELECT provnum, pcn, version_no, first_line_id, first_batch_no, last_batch_no, copies,
-           lead(first_batch_no) OVER (PARTITION BY provnum, pcn ORDER BY version_no) AS superseded_batch_no,
-           superseded_batch_no IS NULL AS is_current, disdate, totalclm, status, paycode1
-    FROM versions
-""")
-
 FIELD_CORRECTIONS = statement(f"""
     SELECT batch_no, column_name, {count_if("was IS NULL")} AS filled, {count_if("now IS NULL")} AS cleared,
            {count_if("was <> now")} AS altered, count(DISTINCT provnum) AS providers
     FROM (SELECT batch_no, provnum, unnest([{quoted(FLAT_COLUMNS)}]) AS column_name,
                  unnest(previous) AS was, unnest(content) AS now
-          FROM {_SENT_ROWS} WHERE previous IS NOT NULL)
+          FROM {SENT_ROWS} WHERE previous IS NOT NULL)
     WHERE was IS DISTINCT FROM now GROUP BY ALL
 """)
 

@@ -9,7 +9,6 @@ from wardline.operators.columns import union_by_name
 from wardline.plans.intake import extracts, legacy, split, submissions
 from wardline.sources.encounters import LINEAGE_COLUMNS, load_extracts
 from wardline.sources.tables import load_raw, load_table
-from wardline.workspace import stage
 
 SPLIT_TABLES = ("split_discharges", "split_diagnoses", "split_procedures")
 
@@ -18,7 +17,8 @@ def _legacy_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return legacy.submitted_records(load_raw(spark, data_dir, "legacy_records"))
 
 
-def _split_submission(spark: SparkSession, data_dir: str) -> split.SplitSubmission:
+def load_split_submission(spark: SparkSession, data_dir: str) -> split.SplitSubmission:
+    """The three files of the split submission."""
     return split.SplitSubmission(*[load_table(spark, data_dir, table) for table in SPLIT_TABLES])
 
 
@@ -70,20 +70,14 @@ def legacy_campus_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return legacy.campus_month_counts(legacy.convert_records(_legacy_records(spark, data_dir), LEGACY_PROVIDERS))
 
 
-def split_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The diagnosis and procedure rows to return to the submitter, as stored in a quarantine table."""
-    submission = _split_submission(spark, data_dir)
-    return stage(split.rejected_rows(submission, split.claimed_slots(submission)), "quarantine")
-
-
 def child_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's share of discharges with diagnoses and with procedures."""
-    return split.child_coverage(_split_submission(spark, data_dir))
+    return split.child_coverage(load_split_submission(spark, data_dir))
 
 
 def sequence_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diagnosis and procedure rows per sequence number."""
-    return split.sequence_profile(_split_submission(spark, data_dir))
+    return split.sequence_profile(load_split_submission(spark, data_dir))
 
 
 def poa_fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +90,7 @@ def duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_by_name(
         [
             submissions.extract_duplicate_counts(load_extracts(spark, data_dir)),
-            submissions.split_duplicate_counts(_split_submission(spark, data_dir)),
+            submissions.split_duplicate_counts(load_split_submission(spark, data_dir)),
         ]
     )
 

@@ -86,18 +86,6 @@ LEGACY_CAMPUS_MONTH_COUNTS = statement("""
     WHERE group_value IS NOT NULL GROUP BY ALL
 """)
 
-SPLIT_REJECTED_ROWS = statement(f"""
-    SELECT family, provnum, pcn, sequence_text, code, detail, reason, count(*) AS copies
-    FROM (SELECT *, CASE
-              WHEN seq IS NULL THEN 'bad_sequence' WHEN seq < 1 THEN 'below_one'
-              WHEN seq > last_seq THEN 'over_limit'
-              WHEN count(DISTINCT [code, detail]) OVER (PARTITION BY family, provnum, pcn, seq) > 1 THEN 'conflict'
-              WHEN NOT EXISTS (FROM clean_discharges d WHERE {same("c", "d", "provnum", "pcn")}) THEN 'orphan'
-              END AS reason
-          FROM child_rows c)
-    WHERE reason IS NOT NULL GROUP BY ALL
-""")
-
 CHILD_COVERAGE = statement(f"""
     WITH kids AS (SELECT DISTINCT family, provnum, pcn FROM child_rows WHERE seq BETWEEN 1 AND last_seq),
     stays AS (SELECT unnest(['dx', 'px']) AS family, provnum, pcn FROM (SELECT DISTINCT * FROM clean_discharges)),
