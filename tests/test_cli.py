@@ -93,6 +93,15 @@ def test_files_are_upserted_under_the_given_batch_number(spark, tmp_path, run, t
     assert rows(stored, "sex", "batch_no", "first_batch_no") == [("F", 8, 7)]
 
 
+def test_show_lists_the_folders_that_earlier_runs_contribute(tmp_path, run, text_file, capsys):
+    for month in (1, 2):
+        extract = text_file(f"{month}.txt", "PROVNUM|PCN|DISDATE", f"1|{month}|0{month}152023")
+        run("refresh-months", extract, "--batch-no", month)
+    assert main(["show", "--output", str(tmp_path / "refresh-months")]) == 0
+    folders = json.loads(capsys.readouterr().out)["outputs"]["discharges"]
+    assert [Path(folder).name for folder in folders] == ["month=2023-01", "month=2023-02"]
+
+
 def test_reports_are_built_from_sheets_saved_as_csv(spark, tmp_path, run, odd_dir):
     headings = {"benchmark_name": "Benchmark", "year_quarter": "YearQuarter", "report_year": "Year"}
     for name in facility_reports.INPUTS:

@@ -92,6 +92,20 @@ def test_cohorts_get_their_parents_periods_and_no_others(spark, make_tables):
     assert trends.trend_table(facts, retitled, on=without_title).where("has_fact").count() == 3
 
 
+def test_trends_cover_the_sheets_infection_rows_and_skip_absent_quarters(spark, make_tables):
+    series = {"benchmark_name": "Top Decile", "medicare_id": "1", "metric_code": "I-MRSA", "expected_src": "1"}
+    ratios = {"2021 Q4": "1", "2022 Q3": "4", "2022 Q4": "5"}
+    data_dir = make_tables(
+        quarterly_metrics=[
+            series | {"year_quarter": quarter, "observed_src": ratio, "oe_ratio_src": ratio}
+            for quarter, ratio in ratios.items()
+        ]
+    )
+    rolling = reporting_queries.rolling_four_quarter_ratio(spark, data_dir)
+    assert rows(rolling, "observed_sum", "quarters_present") == [(1, 1), (5, 2), (9, 2)]
+    assert rows(reporting_queries.metric_trend_slopes(spark, data_dir), "slope_per_quarter") == [(pytest.approx(1),)]
+
+
 def test_infection_ratios_are_of_sums_and_the_composite_skips_suppressed_ones(spark, make_tables):
     counts = [("A", "CDIF", "1", "0.5"), ("A", "CDIF", "1", "0.5"), ("A", "MRSA", "1", "2")]
     counts += [("A", "CAUTI", "9", "0.75"), ("B", "MRSA", "1", None)]

@@ -24,12 +24,13 @@ def is_infection_row() -> Column:
     return is_in("metric_code", catalog.INFECTION_CODES)
 
 
-def _reported_rows(sheet: DataFrame, benchmark: str) -> DataFrame:
-    return null_missing(sheet.where((F.col("benchmark_name") == benchmark) & ~is_infection_row()))
+def _reported_rows(sheet: DataFrame, benchmark: str, keep_infections: bool = False) -> DataFrame:
+    rows = sheet.where(F.col("benchmark_name") == benchmark)
+    return null_missing(rows if keep_infections else rows.where(~is_infection_row()))
 
 
-def _prepare(sheet: DataFrame, measures: Sequence[str], benchmark: str) -> DataFrame:
-    typed = _reported_rows(sheet, benchmark).withColumns(
+def _prepare(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    typed = rows.withColumns(
         {
             "metric_code": recode_values("metric_code", catalog.REPORT_CODES),
             "metric_description": recode_values("metric_description", catalog.REPORT_TITLES),
@@ -46,12 +47,18 @@ def _prepare(sheet: DataFrame, measures: Sequence[str], benchmark: str) -> DataF
 
 def prepare_facility_metrics(sheet: DataFrame, benchmark: str = catalog.TOP_DECILE) -> DataFrame:
     """One benchmark's four-quarter results with typed measures, report codes and per-case averages."""
-    return _prepare(sheet, FACILITY_MEASURES, benchmark).selectExpr("metric_code AS lu_key", "*")
+    return _prepare(_reported_rows(sheet, benchmark), FACILITY_MEASURES).selectExpr("metric_code AS lu_key", "*")
 
 
-def prepare_quarterly_metrics(sheet: DataFrame, benchmark: str = catalog.TOP_DECILE) -> DataFrame:
-    """One benchmark's quarterly results, prepared likewise; ``bench`` is the charts' line at a ratio of 1."""
-    return _prepare(sheet, QUARTERLY_MEASURES, benchmark).withColumn("bench", F.lit(1))
+def prepare_quarterly_metrics(
+    sheet: DataFrame, benchmark: str = catalog.TOP_DECILE, keep_infections: bool = False
+) -> DataFrame:
+    """One benchmark's quarterly results, prepared likewise; ``bench`` is the charts' line at a ratio of 1.
+
+    Dashboards leave out the sheet's infection rows; analyses of every metric keep them.
+    """
+    rows = _reported_rows(sheet, benchmark, keep_infections)
+    return _prepare(rows, QUARTERLY_MEASURES).withColumn("bench", F.lit(1))
 
 
 def performance_matrix(prepared: DataFrame) -> DataFrame:

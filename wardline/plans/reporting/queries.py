@@ -15,10 +15,10 @@ def load_four_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.prepare_facility_metrics(load_raw(spark, data_dir, "facility_metrics"), REPORT_SETTINGS.benchmark)
 
 
-def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_facts(spark: SparkSession, data_dir: str, keep_infections: bool = False) -> DataFrame:
     """The quarterly sheet, prepared for reporting."""
     sheet = load_raw(spark, data_dir, "quarterly_metrics")
-    return metrics.prepare_quarterly_metrics(sheet, REPORT_SETTINGS.benchmark)
+    return metrics.prepare_quarterly_metrics(sheet, REPORT_SETTINGS.benchmark, keep_infections)
 
 
 def load_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,12 +62,12 @@ def trend_lost_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_four_quarter_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed over expected for the trailing four quarters."""
-    return trends.rolling_four_quarter_ratio(load_facts(spark, data_dir))
+    return trends.rolling_four_quarter_ratio(load_facts(spark, data_dir, keep_infections=True))
 
 
 def metric_trend_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rise or fall per quarter of each facility's ratios."""
-    return trends.trend_slopes(load_facts(spark, data_dir))
+    return trends.trend_slopes(load_facts(spark, data_dir, keep_infections=True))
 
 
 def peer_rankings(spark: SparkSession, data_dir: str) -> DataFrame:

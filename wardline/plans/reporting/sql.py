@@ -49,10 +49,14 @@ _VIEWS = {
               UNION ALL
               SELECT {FACILITY}, year_quarter, cohort, benchmark_name FROM facts JOIN cohorts ON parent = metric_code) s
         LEFT JOIN titles ON code = metric_code""",
-    "quarter_points": """
-        SELECT *, 4 * try_cast(year_quarter[:4] AS INTEGER) + try_cast(year_quarter[7] AS INTEGER) AS place FROM facts
-        WHERE medicare_id IS NOT NULL AND metric_code IS NOT NULL
-          AND regexp_full_match(year_quarter, '[0-9]{4} Q[1-4]')""",
+    "quarter_points": f"""
+        SELECT medicare_id, {_REPORT_CODE} AS metric_code, year_quarter,
+               4 * try_cast(year_quarter[:4] AS INTEGER) + try_cast(year_quarter[7] AS INTEGER) AS place,
+               {number("observed_src")} AS observed_src, {number("expected_src")} AS expected_src,
+               {number("oe_ratio_src")} AS oe_ratio_src
+        FROM clean_quarterly_metrics
+        WHERE benchmark_name = 'Top Decile' AND medicare_id IS NOT NULL AND metric_code IS NOT NULL
+          AND regexp_full_match(year_quarter, '[0-9]{{4}} Q[1-4]')""",
     "rolling_quarters": """
         SELECT (2019 + (n + 2) // 4) || ' Q' || ((n + 2) % 4 + 1) AS label, 'Year ' || (n // 4 + 1) AS rolling_year
         FROM range(16) AS quarters(n)""",
