@@ -63,6 +63,17 @@ def test_dirty_encounters_get_a_positive_expected_stay(spark, odd_dir):
     assert all(0 < value < math.inf for (value,) in rows(scores, "expected_los"))
 
 
+def test_one_mistyped_century_does_not_wreck_expected_stays(make_extracts):
+    def encounter(number: int) -> dict:
+        dates = {"admdate": "01011722" if number == 5 else "01012022", "disdate": f"010{1 + number % 9}2022"}
+        patient = {"sex": "FM"[number % 2], "prdiag": "ABB"[number % 3], "dob": f"0101{1930 + number % 60}"}
+        return {"provnum": "1", "pcn": str(number), **dates, **patient}
+
+    cases = risk.stay_cases(make_extracts(*map(encounter, range(150)))).checkpoint()
+    expected = risk.score_stay(risk.fit_stay(cases), cases.where("los < 10")).toPandas().expected_los
+    assert expected.between(1, 20).all()
+
+
 def test_a_model_needs_past_encounters(make_extracts):
     with pytest.raises(InputError):
         risk.fit_stay(risk.stay_cases(make_extracts()))

@@ -19,6 +19,7 @@ from wardline.operators.ordering import so_far
 from wardline.plans.encounters import current_encounters
 
 OLDEST_AGE = 110
+LONGEST_STAY = 365
 MIN_TERM_CASES = 10
 
 _NUMBERS = ("age", "diagnoses", "log_diagnoses", "complications")
@@ -106,9 +107,12 @@ def stay_cases(extracts: DataFrame) -> DataFrame:
 
 
 def fit_stay(cases: DataFrame) -> PipelineModel:
-    """A Poisson regression, whose predictions are positive and add up to the days it learned from."""
-    learner = GeneralizedLinearRegression(labelCol="los", family="poisson", regParam=0.02, maxIter=10, tol=1e-2)
-    return _fit(cases, learner, max_terms=500)
+    """A Poisson regression, whose predictions are positive and add up to the days it learned from.
+
+    It learns from no more than a year of any stay, because one mistyped century would wreck the fit.
+    """
+    learner = GeneralizedLinearRegression(labelCol="los", family="poisson", regParam=0.02, maxIter=25, tol=1e-2)
+    return _fit(cases.withColumn("los", F.least("los", F.lit(LONGEST_STAY))), learner, max_terms=500)
 
 
 def score_stay(model: PipelineModel, cases: DataFrame) -> DataFrame:
