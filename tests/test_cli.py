@@ -16,6 +16,7 @@ from wardline.cli import main
 from wardline.jobs import encounter_store, facility_reports
 from wardline.jobs.sql import FACILITY_REPORT_JOB
 from wardline.plans.reporting.catalog import ReportSettings
+from wardline.sources.delimited import COMMA, read_delimited
 from wardline.sources.releases import open_release
 from wardline.sources.tables import SCHEMAS, table_path
 from wardline.streaming.extracts import WEEKLY_QUALITY
@@ -114,6 +115,11 @@ def test_reports_are_built_from_sheets_saved_as_csv(spark, tmp_path, run, odd_di
     release = facility_reports.open_period(spark, str(tmp_path / "report"), "_2023q2")
     assert_matches_sql(facility_reports.bundle_contents(release), FACILITY_REPORT_JOB, odd_dir)
 
+    files = run("export-bundle", tmp_path / "report", "_2023q2", "007")["outputs"]
+    assert len(files) == 14
+    exported = read_delimited(spark, files["facility_details.csv"][0], COMMA)
+    assert rows(exported) == rows(facility_reports.read_bundle(release, "007")["facility_details"]) != []
+
 
 def test_reports_take_their_periods_from_the_command_line(run):
     sources = [f"--{name.replace('_', '-')}={name}.csv" for name in facility_reports.INPUTS]

@@ -102,6 +102,14 @@ def _report(spark: SparkSession, args: Namespace) -> Release:
     return facility_reports.build_bundles(spark, sources, args.output, settings, roster)
 
 
+def _export_bundle(spark: SparkSession, args: Namespace) -> Release:
+    """Write one facility's 14 tables as CSV files."""
+    period = facility_reports.open_period(spark, args.reports, args.suffix)
+    if not period.number:
+        raise InputError(f"{args.reports} has no bundles with the suffix {args.suffix}")
+    return facility_reports.export_bundle(period, args.facility, args.output)
+
+
 def _monthly(spark: SparkSession, args: Namespace) -> Release:
     """Convert, append and reload the review tables; resumes after a stop."""
     inputs = args.submission, args.extracts
@@ -212,6 +220,7 @@ def build_parser() -> argparse.ArgumentParser:
         "assemble": (_assemble, [_option(name) for name in ("discharges", "diagnoses", "procedures")]),
         "review": (_review, [extracts, code_lists, *reviewing, *rules]),
         "report": (_report, [code_lists, *reporting]),
+        "export-bundle": (_export_bundle, [_option(name) for name in ("reports", "suffix", "facility")]),
         "monthly": (_monthly, [*legacy, extracts, _option("--run-id", required=True), *rules]),
         "upsert": (_upsert, numbered),
         "refresh-months": (_refresh_months, numbered),

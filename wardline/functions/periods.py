@@ -7,6 +7,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardline.errors import InputError
 from wardline.functions.recodes import map_values
 from wardline.functions.values import column
 
@@ -28,8 +29,8 @@ def quarter_label(year: Column | str, quarter: Column | str) -> Column:
 def rolling_year(label: Column | str, last_quarter: str, years: int = 4) -> Column:
     """``Year 1`` (oldest) to ``Year <years>``, which ends at ``last_quarter``; null outside them."""
     if not re.fullmatch(_QUARTER, last_quarter):
-        raise ValueError(f"{last_quarter!r} is not a quarter like '2023 Q2'")
-    year, quarter = map(int, last_quarter.split(" Q"))
-    first = year * 4 + quarter - 4 * years
-    quarters = (divmod(first + step, 4) for step in range(4 * years))
-    return map_values(label, {f"{y} Q{q + 1}": f"Year {step // 4 + 1}" for step, (y, q) in enumerate(quarters)})
+        raise InputError(f"{last_quarter!r} is not a quarter like '2023 Q2'")
+    last_year = int(last_quarter[:4])
+    calendar = [f"{year} Q{quarter}" for year in range(last_year - years, last_year + 1) for quarter in range(1, 5)]
+    quarters = calendar[: calendar.index(last_quarter) + 1][-4 * years :]
+    return map_values(label, {quarter: f"Year {place // 4 + 1}" for place, quarter in enumerate(quarters)})

@@ -125,6 +125,15 @@ def read_bundle(release: Release, facility_name: str) -> dict[str, DataFrame]:
     return {name: rows.where(F.col("table_name") == name).select(*columns) for name, columns in layouts.items()}
 
 
+def export_bundle(release: Release, facility_name: str, output: str) -> Release:
+    """Publish one facility's tables as comma-separated files, from which a workbook can be filled."""
+    draft = open_release(release.spark, output).draft()
+    for name, table in read_bundle(release, facility_name).items():
+        steps.write_check_extract(draft, name, table.orderBy(*table.columns))
+    draft.report(facility_name=facility_name)
+    return draft.publish()
+
+
 def bundle_contents(release: Release) -> DataFrame:
     """The number of stored rows in each table of each bundle, empty tables included."""
     table_names = F.explode(F.lit(list(release.figures["bundle_tables"]))).alias("table_name")

@@ -16,7 +16,7 @@ from wardline.operators.records import record_digest
 from wardline.plans.encounters import has_key
 from wardline.plans.intake.split import SplitSubmission
 
-# The header fields that no kind of submission recodes or defaults in a way of its own.
+# Header fields on which all kinds of submission should agree. Conversion cuts ZIP and regroups race.
 COMPARED_FIELDS = ("mrn", "dob", "sex", "admdate", "disdate", "status", "totalclm", "paycode1")
 
 
