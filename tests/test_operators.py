@@ -88,6 +88,7 @@ def test_lookups_match_nulls_multiply_repeats_and_can_be_audited(spark):
     joined = joins.lookup_join(df, lookup, marker="found")
     assert rows(joined) == [(None, None, True), ("a", "one", True), ("a", "two", True), ("b", None, False)]
     assert checks.join_audit(joined, ["found"]) == {"found": {"matched": 3, "unmatched": 1}}
+    assert rows(joins.matched_rows(df, lookup, ["code"])) == [(None,), ("a",)]
     assert rows(joins.unmatched_rows(df, lookup, ["code"])) == [("b",)]
     with pytest.raises(ValueError):
         joins.lookup_join(df, lookup.select("label"))

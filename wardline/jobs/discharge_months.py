@@ -9,6 +9,7 @@ from wardline.functions.values import or_default
 from wardline.layout import ENCOUNTER_KEY, VERSION_ORDER
 from wardline.operators.columns import union_labelled
 from wardline.operators.dedupe import keep_last
+from wardline.operators.joins import matched_rows
 from wardline.plans.encounters import has_key
 from wardline.plans.review.tables import discharge_facts
 from wardline.sources.releases import Release, open_release
@@ -39,7 +40,7 @@ def refresh_months(extracts: DataFrame, output: str) -> Release:
 
     incoming = stage(incoming, "incoming-discharges")
     placing = [*ENCOUNTER_KEY, *VERSION_ORDER, "disdate"]
-    resent = draft.read(TABLE).select(*placing).join(incoming, list(ENCOUNTER_KEY), "left_semi")
+    resent = matched_rows(draft.read(TABLE).select(*placing), incoming, ENCOUNTER_KEY)
     winners = keep_last(resent.union(incoming.select(*placing)), ENCOUNTER_KEY, VERSION_ORDER)
     touched = _months_of(resent.union(winners))
     rewritten = keep_last(draft.read(TABLE, partitions=touched).unionByName(incoming), ENCOUNTER_KEY, VERSION_ORDER)

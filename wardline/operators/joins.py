@@ -59,6 +59,11 @@ def lookup_join(
     return joined.withColumn(marker, F.col(marker).isNotNull())
 
 
+def matched_rows(df: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows of ``df`` whose key ``other`` has. ``df`` is shuffled only if those keys are too many to broadcast."""
+    return null_safe_join(never_broadcast(df), broadcast_if_small(other.select(*on)), on, "left_semi")
+
+
 def unmatched_rows(df: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows of ``df`` whose key ``other`` does not have."""
     return null_safe_join(df, never_broadcast(other.select(*on)), on, "left_anti")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from wardline.functions.values import or_default
 from wardline.layout import ENCOUNTER_KEY
 from wardline.operators.joins import broadcast_if_small, lookup_join, never_broadcast, null_safe_join
+from wardline.operators.ordering import number_rows
 from wardline.workspace import checkpoint
 
 TILE_CODES = 64
@@ -34,19 +35,19 @@ def _mark_largest(codes: DataFrame, count: int) -> DataFrame:
 
 
 def _count_together(codes: DataFrame) -> DataFrame:
-    """In how many encounters each pair of codes occurs."""
-    place = F.row_number().over(Window.partitionBy(*ENCOUNTER_KEY).orderBy("dx")) - 1
+    """In how many encounters each pair of ``code_no`` values occurs."""
+    place = F.row_number().over(Window.partitionBy(*ENCOUNTER_KEY).orderBy("code_no")) - 1
     numbered = codes.withColumn("tile", F.floor(place / TILE_CODES))
-    tiles = checkpoint(numbered.groupBy(*ENCOUNTER_KEY, "tile").agg(F.collect_list("dx").alias("codes")))
+    tiles = checkpoint(numbered.groupBy(*ENCOUNTER_KEY, "tile").agg(F.collect_list("code_no").alias("codes")))
     later = tiles.where("tile > 0").toDF(*ENCOUNTER_KEY, "later_tile", "later_codes")
     across = never_broadcast(tiles).join(later, list(ENCOUNTER_KEY)).where("tile < later_tile")
     across = across.repartition(*ENCOUNTER_KEY, "tile", "later_tile").select("codes", "later_codes")
     return (
         across.union(tiles.select("codes", "codes"))
-        .select(F.explode("codes").alias("dx_a"), "later_codes")
-        .select("dx_a", F.explode("later_codes").alias("dx_b"))
-        .where("dx_a < dx_b")
-        .groupBy("dx_a", "dx_b")
+        .select(F.explode("codes").alias("code_no_a"), "later_codes")
+        .select("code_no_a", F.explode("later_codes").alias("code_no_b"))
+        .where("code_no_a < code_no_b")
+        .groupBy("code_no_a", "code_no_b")
         .agg(F.count("*").alias("expanded"))
     )
 
@@ -56,8 +57,10 @@ def diagnosis_pairs(diagnoses: DataFrame, min_together: int = 10) -> DataFrame:
     codes = checkpoint(diagnoses.select(*ENCOUNTER_KEY, "dx").dropna().distinct())
     marked = _mark_largest(codes, min(min_together - 1, _MASK_BITS))
     support = marked.groupBy("dx").agg(F.count("*").alias("encounters"), or_default(F.bit_or("bit"), 0).alias("mask"))
-    common = broadcast_if_small(checkpoint(support.where(F.col("encounters") >= min_together)))
-    pairs = _count_together(null_safe_join(marked.where(F.isnull("bit")), common.select("dx"), ["dx"]))
+    # Pairs are counted by the codes' numbers in alphabetical order, which is much faster than by their text.
+    common = number_rows(support.where(F.col("encounters") >= min_together), [], ["dx"], "code_no")
+    common = broadcast_if_small(checkpoint(common))
+    pairs = _count_together(null_safe_join(marked.where(F.isnull("bit")), common.select("dx", "code_no"), ["dx"]))
     for side in "ab":
         pairs = lookup_join(pairs, common.toDF(*[f"{name}_{side}" for name in common.columns]))
     all_encounters = codes.agg(F.count_distinct(*ENCOUNTER_KEY)).scalar()

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from wardline.operators.dedupe import keep_last
+from wardline.operators.joins import matched_rows
 from wardline.sources.delimited import DIALECT
 from wardline.sources.releases import Draft, Release, open_release
 from wardline.workspace import scratch_folder
@@ -113,7 +114,7 @@ class LiveTable:
     def read(self, release: Release, only: DataFrame | None = None) -> DataFrame:
         """The current row of every key, or of the keys in ``only``."""
         rows = release.read(self.name)
-        return self.merge(rows if only is None else rows.join(only, list(self.keys), "left_semi"))
+        return self.merge(rows if only is None else matched_rows(rows, only, self.keys))
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
