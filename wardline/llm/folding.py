@@ -12,8 +12,8 @@ HOMOGLYPHS = {
     **dict(zip("ΖΗΜΝΥ", "zhmny")),
     "ı": "i",
 }
-# Digits and symbols, and the letters that they stand in for. A 1 may be an i or an l, so those two are merged.
-SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "l": "i"}
+# Digits and symbols, and the letters that they stand in for.
+DIGITS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g"}
 SYMBOLS = {"@": "a", "$": "s", "!": "i"}
 
 # A symbol counts as a letter only before one, and an exclamation mark only between two.
@@ -25,13 +25,12 @@ class _Letters(dict):
     """A translation table that works out each character when it is first met."""
 
     def __missing__(self, code: int) -> str:
-        parts = unicodedata.normalize("NFKD", chr(code))
         folded = ""
-        for part in "".join(HOMOGLYPHS.get(part, part) for part in parts).casefold():
+        for part in HOMOGLYPHS.get(chr(code), chr(code)).casefold():
             category = unicodedata.category(part)
             if category[0] in "LN" or category == "Mc":
                 letter = HOMOGLYPHS.get(part, part)
-                folded += SUBSTITUTES.get(letter, letter)
+                folded += DIGITS.get(letter, letter)
             elif category not in ("Mn", "Me", "Cf"):
                 folded += " "
         self[code] = folded
@@ -42,6 +41,12 @@ _LETTERS = _Letters()
 
 
 def folded_words(content: str | None) -> list[str]:
-    """The words of a text without case, accents, invisible characters, homoglyphs or stand-in digits."""
-    spelt = _SYMBOLS_IN_WORDS.sub(lambda found: found[0].translate(_SYMBOL_LETTERS), content or "")
+    """The words of a text without case, styled letters, loose marks, invisible characters, homoglyphs or digits."""
+    plain = unicodedata.normalize("NFKC", content or "")
+    spelt = _SYMBOLS_IN_WORDS.sub(lambda found: found[0].translate(_SYMBOL_LETTERS), plain)
     return spelt.translate(_LETTERS).split()
+
+
+def merge_strokes(folded: str) -> str:
+    """Write l as i, since a 1 may stand for either. Terms are compared in this form but shown without it."""
+    return folded.replace("l", "i")

@@ -7,8 +7,7 @@ The weights of the terms outside exceptions, per word of text, go through a logi
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -18,16 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.arrays import slices_by_bytes
-from wardline.llm.folding import folded_words
+from wardline.llm.arrays import each_utf8
+from wardline.llm.folding import folded_words, merge_strokes
+from wardline.llm.minhash import MinHash
 from wardline.llm.rows import bounded_sample, text, with_fields
 from wardline.llm.scratch import Scratch
 
-STEM_LENGTHS = (4, 5, 6)
-MIN_TOXIC_SHARE = 0.8
+STEM_LENGTHS = range(3, 9)
+MIN_TOXIC_SHARE = 0.5
 MIN_EXCEPTION_TEXTS = 3
 PRIOR_WORDS = 20
-COUNTED_AT_ONCE = 2**22
+WORDS_PER_EXAMPLE = 400
 
 
 @dataclass(frozen=True)
@@ -55,12 +55,12 @@ class _Matcher:
         for term, weight in [*lexicon.weights.items(), *((phrase, None) for phrase in lexicon.exceptions)]:
             if words := folded_words(term):
                 pattern = " " + " ".join(words) + ("" if term.endswith("*") else " ")
-                self._automaton.add_word(pattern, (len(pattern), weight, term))
+                self._automaton.add_word(merge_strokes(pattern), (len(pattern), weight, term))
         self._automaton.make_automaton()
 
     def hits(self, folded: str) -> list[Hit]:
         """The heaviest term at each word of a folded text, unless an exception phrase covers it."""
-        matches = self._automaton.iter(folded) if len(self._automaton) else ()
+        matches = self._automaton.iter(merge_strokes(folded)) if len(self._automaton) else ()
         found = [Hit(last + 1 - size, last + 1, weight, term) for last, (size, weight, term) in matches]
         hits, excused_until = {}, 0
         for hit in sorted(found, key=lambda hit: (hit.start, -math.inf if hit.weight is None else hit.weight)):
@@ -103,33 +103,50 @@ def _logistic(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per label and word or stem: its ``uses``, where a text uses each word once, and the ``texts`` that hold it."""
-    for batch in batches:
-        for part in slices_by_bytes(batch["text"], COUNTED_AT_ONCE):
-            counts = {label: (Counter(), Counter()) for label in (False, True)}
-            for example in batch[part].to_pylist():
-                words = set(folded_words(example["text"]))
-                stems = [word[:size] + "*" for size in STEM_LENGTHS for word in words if len(word) >= size]
-                uses, texts = counts[example["toxic"]]
-                uses.update([*words, *stems])
-                texts.update(words.union(stems))
-            for label, (uses, texts) in counts.items():
-                if uses:
-                    columns = [list(uses), [label] * len(uses), list(uses.values()), [texts[term] for term in uses]]
-                    yield pa.record_batch(columns, names=["term", "toxic", "uses", "texts"])
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """One text per label and lowest shingle hash, or all words of a much-copied toxic text would look toxic."""
 
+    @F.arrow_udf("binary")
+    def family(texts: pa.Array) -> pa.Array:
+        return pa.array([shingles[:1].tobytes() for shingles in map(MinHash().shingles, each_utf8(texts))])
 
-def _learn_weights(examples: DataFrame, scratch: Scratch) -> dict[str, float]:
-    """The log odds ratio of each term that toxic texts use too exclusively for chance, given how many were tried."""
-    counts = examples.mapInArrow(_count_terms, "term string, toxic boolean, uses long, texts long")
-    counts = scratch.table(
-        counts.groupBy("term").agg(
-            F.expr("sum(if(toxic, uses, 0)) AS toxic"),
-            F.expr("sum(if(toxic, 0, uses)) AS clean"),
-            F.expr("sum(if(toxic, texts, 0)) > 1 AS recurs"),
+    return examples.withColumn("family", family("text")).groupBy("family", "toxic").agg(F.min("text").alias("text"))
+
+
+def _term_uses(examples: DataFrame) -> DataFrame:
+    """The ``toxic`` and ``clean`` uses of each word and stem, and whether it ``recurs`` in several toxic texts.
+
+    A text uses each of its words once, and those of a long text are scaled down so that it cannot outvote the others.
+    """
+
+    @F.arrow_udf("array<string>")
+    def vocabulary(texts: pa.Array) -> pa.Array:
+        words = (set(folded_words(content.as_py())) for content in texts)
+        return pa.concat_arrays([pa.array([list(own)], pa.list_(pa.string())) for own in words])
+
+    words = examples.select("toxic", F.xxhash64("text").alias("example"), vocabulary("text").alias("words"))
+    words = words.withColumn("use", WORDS_PER_EXAMPLE / F.greatest(F.size("words"), F.lit(WORDS_PER_EXAMPLE)))
+    toxic_example = F.when(F.col("toxic"), F.col("example"))
+    words = (
+        words.select("toxic", "example", "use", F.explode_outer("words").alias("word"))
+        .groupBy("word")
+        .agg(
+            F.expr("sum(if(toxic, use, 0)) AS toxic"),
+            F.expr("sum(if(toxic, 0, use)) AS clean"),
+            F.min(toxic_example).alias("first"),
+            F.max(toxic_example).alias("last"),
         )
     )
+    word = F.col("word")
+    stems = [F.when(F.length(word) >= size, F.concat(word.substr(1, size), F.lit("*"))) for size in STEM_LENGTHS]
+    terms = words.withColumn("term", F.explode(F.array(word, *stems))).dropna(subset="term").groupBy("term")
+    recurs = F.min("first") < F.max("last")
+    return terms.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), recurs.alias("recurs"))
+
+
+def _learn_weights(examples: DataFrame, scratch: Scratch) -> dict[str, float]:
+    """The log odds ratio of each term that toxic texts use too exclusively for chance, given how many were tried."""
+    counts = scratch.table(_term_uses(examples))
     all_toxic, all_clean, tried = counts.agg(F.sum("toxic"), F.sum("clean"), F.count_if("recurs")).first()
     if not (tried and all_clean):
         return {}
@@ -186,13 +203,13 @@ def learn_lexicon(
     """Extend ``start`` with terms, exceptions and a curve learned from at most ``max_examples`` labelled documents.
 
     ``labels`` has a ``doc_id`` and ``toxic``, 0 or 1. Null labels and ids are ignored, a document
-    labelled both ways is toxic, and copies of a text count once. Without labels nothing is added.
+    labelled both ways is toxic, and near copies count once. Without labels nothing is added.
     """
     marks = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     marks = bounded_sample(marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), max_examples, "doc_id")
     examples = docs.select("doc_id", text()).join(F.broadcast(marks), "doc_id")
     with Scratch(docs.sparkSession, "lexicon") as scratch:
-        examples = scratch.table(examples.groupBy("text").agg(F.max("toxic").alias("toxic")))
+        examples = scratch.table(_without_near_copies(examples))
         lexicon = replace(start, weights={**_learn_weights(examples, scratch), **start.weights})
         lexicon = replace(lexicon, exceptions=[*start.exceptions, *_learn_exceptions(examples, lexicon)])
         return _calibrate(examples, lexicon)
