@@ -7,6 +7,8 @@ import re
 import pytest
 
 from tests.comparing import rows
+from wardline.plans.intake import split
+from wardline.plans.intake.queries import load_split_submission
 from wardline.plans.review import tables
 from wardline.queries import ready_made_queries
 from wardline.sources.encounters import load_extracts
@@ -95,6 +97,12 @@ def test_encounters_are_not_broadcast_however_small_they_look(plan_of, name):
     assert "Broadcast" not in plan_of(name)
 
 
+def test_rejected_children_are_found_without_salting_the_broadcast_side(spark, odd_dir, small_hot_keys, plan_of):
+    submission = load_split_submission(spark, odd_dir)
+    plan = plan_of(split.rejected_rows(submission, split.claimed_slots(submission)))
+    assert "BroadcastExchange" in plan and "explode" not in plan
+
+
 @pytest.mark.parametrize("name", ["discharge_sort_positions", "legacy_line_audit", "review_sample"])
 def test_lost_shuffle_files_are_recomputed_to_the_same_rows(spark, odd_dir, small_hot_keys, configure, name):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)

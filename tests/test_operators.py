@@ -111,6 +111,22 @@ def test_a_salted_join_spreads_identical_copies_too(spark, configure):
     assert largest_share(joins.salted_join(copies, frame(spark, key=["hot"], value=[1]), ["key"])) < 0.3
 
 
+def test_each_hot_key_gets_salts_by_its_size(spark):
+    sized = spark.range(320_000).selectExpr("CASE WHEN id < 105000 THEN -1 WHEN id < 120000 THEN -2 ELSE id % 50 END key")
+    assert joins.hot_keys(sized, ["key"]) == {'{"key":-1}': 11, '{"key":-2}': 2}
+
+
+def test_a_measured_join_broadcasts_or_salts_but_never_both(skewed, small_hot_keys, monkeypatch, capsys):
+    sizes = skewed.groupBy("key").count()
+    for limit, is_small in ((10**6, True), (10, False)):
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+        joined = joins.measured_join(skewed, sizes, ["key"])
+        joined.explain()
+        plan = capsys.readouterr().out
+        assert ("Broadcast" in plan, "explode" in plan) == (is_small, not is_small)
+        assert rows(joined) == rows(joins.lookup_join(skewed, sizes))
+
+
 def test_only_a_lookup_that_measures_small_is_broadcast(skewed, configure, monkeypatch, capsys):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     for limit, strategy in ((10**6, "BroadcastHashJoin"), (10**3, "SortMergeJoin")):

@@ -6,7 +6,7 @@ needs about as many iterations as the logarithm of the longest chain, and the ed
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,18 +19,18 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
 
 
-def _with_lowest_neighbour(edges: DataFrame, hubs: Sequence[str]) -> DataFrame:
+def _with_lowest_neighbour(edges: DataFrame, hubs: Mapping[str, int]) -> DataFrame:
     lowest = edges.groupBy("node").agg(F.min("other").alias("lowest"))
     return salted_join(edges, lowest, ["node"], "inner", hubs)
 
 
-def _large_star(edges: DataFrame, hubs: Sequence[str]) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: Mapping[str, int]) -> DataFrame:
     """Point every node's higher neighbours at the lowest node around it."""
     upward = _with_lowest_neighbour(_both_ways(edges), hubs).where(F.col("other") > F.col("node"))
     return upward.select(F.col("other").alias("node"), F.least("node", "lowest").alias("other"))
 
 
-def _small_star(edges: DataFrame, hubs: Sequence[str]) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: Mapping[str, int]) -> DataFrame:
     """Point every node and its lower neighbours at the lowest of them."""
     moved = F.when(F.col("other") == F.col("lowest"), F.col("node")).otherwise(F.col("other"))
     return _with_lowest_neighbour(edges, hubs).select(moved.alias("node"), F.col("lowest").alias("other"))

@@ -6,23 +6,34 @@ Otherwise it is shuffled, and Spark splits oversized partitions or ``salted_join
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardline.functions.recodes import map_values
+
 HOT_KEY_ROWS = 2_000
 MAX_HOT_KEYS = 1_000
 MAX_BROADCAST_BYTES = 16 * 2**20
 
 
+def _size() -> Column:
+    return F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0)")
+
+
+def _is_small(df: DataFrame) -> bool:
+    return df.agg(_size()).first()[0] <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Measure a lookup table and mark it for broadcast if it is small; a large one is returned as it is.
 
     This spares the other side a shuffle by a few codes even where Spark cannot tell the table's size.
     """
-    size = lookup.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
-    return F.broadcast(lookup) if size <= MAX_BROADCAST_BYTES else lookup
+    return F.broadcast(lookup) if _is_small(lookup) else lookup
 
 
 def never_broadcast(df: DataFrame) -> DataFrame:
@@ -59,9 +70,22 @@ def lookup_join(
     return joined.withColumn(marker, F.col(marker).isNotNull())
 
 
+def key_filter(other: DataFrame, on: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that cuts a table to the rows whose key ``other`` has. Runs a job over those keys.
+
+    The keys' range reaches the table's scan, which skips the files and row groups outside it. The
+    rest is shuffled only if the keys are too many to broadcast.
+    """
+    keys = other.select(*on)
+    size, *ranges = keys.agg(_size(), *[F.struct(F.min(key), F.max(key)) for key in on]).first()
+    in_range = reduce(and_, [F.isnull(key) | F.col(key).between(*ends) for key, ends in zip(on, ranges)])
+    keys = F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys
+    return lambda df: null_safe_join(never_broadcast(df.where(in_range)), keys, on, "left_semi")
+
+
 def matched_rows(df: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows of ``df`` whose key ``other`` has. ``df`` is shuffled only if those keys are too many to broadcast."""
-    return null_safe_join(never_broadcast(df), broadcast_if_small(other.select(*on)), on, "left_semi")
+    """The rows of ``df`` whose key ``other`` has."""
+    return key_filter(other, on)(df)
 
 
 def unmatched_rows(df: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -73,31 +97,36 @@ def _key_text(keys: Sequence[str]) -> Column:
     return F.to_json(F.struct(*keys))
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str]) -> list[str]:
-    """The commonest keys with at least ``HOT_KEY_ROWS`` rows, as text. Runs a job over the key columns.
+def hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[str, int]:
+    """The keys, as text, with more rows than one task should get, and the parts that each needs. Runs a job.
 
-    At most ``MAX_HOT_KEYS`` are fetched, so any other key holds under a thousandth of the rows.
+    A part has ``HOT_KEY_ROWS`` rows, or more in a large table, so all parts together stay near
+    ``salt_count``. At most ``MAX_HOT_KEYS`` are fetched; any other holds under a thousandth of the rows.
     """
-    sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") >= HOT_KEY_ROWS)
-    largest = sizes.select(_key_text(keys).alias("key"), "_rows").orderBy(F.desc("_rows"))
-    return [row.key for row in largest.take(MAX_HOT_KEYS)]
+    sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    part_rows = F.greatest(sizes.agg(F.sum("_rows") / salt_count(df)).scalar(), F.lit(HOT_KEY_ROWS))
+    parts = sizes.select(_key_text(keys), (F.floor(F.col("_rows") / part_rows) + 1).alias("parts"))
+    return dict(parts.where("parts > 1").orderBy(F.desc("parts")).take(MAX_HOT_KEYS))
 
 
 def salt_count(df: DataFrame) -> int:
-    """Into how many parts a hot key is cut: enough to reach every shuffle partition."""
+    """Into how many parts a key that held all rows would be cut: enough to reach every shuffle partition."""
     return 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _salt(spread: DataFrame, copied: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
-    """Scatter the hot rows of one side over the salts, and copy those of the other to every salt.
+def _parts(keys: Sequence[str], hot: Mapping[str, int]) -> Column:
+    # Spark tests membership in a hash set but searches a map entry by entry, so only hot rows reach the map.
+    return F.when(_key_text(keys).isin(*hot), map_values(_key_text(keys), hot)).otherwise(1)
+
+
+def _salt(spread: DataFrame, copied: DataFrame, parts: Column) -> tuple[DataFrame, DataFrame]:
+    """Scatter the rows of one side over their key's parts, and copy those of the other to each part.
 
     The salt follows from a row's content and input partition, not from chance or row order. Identical
     copies are thus spread too, and a task that is run again sends each row to the same place.
     """
-    salts = salt_count(spread)
-    one = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *spread.columns), F.lit(salts))).otherwise(0)
-    every = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return spread.withColumn("_salt", one), copied.withColumn("_salt", F.explode(every))
+    one = F.pmod(F.hash(F.spark_partition_id(), *spread.columns), parts)
+    return spread.withColumn("_salt", one), copied.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
 
 
 def salted_join(
@@ -105,7 +134,7 @@ def salted_join(
     per_key: DataFrame,
     on: Sequence[str],
     how: str = "left",
-    hot: Sequence[str] | None = None,
+    hot: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table that grows with the data, spreading their hot keys over many tasks.
 
@@ -116,10 +145,15 @@ def salted_join(
     rows = never_broadcast(rows)
     if not hot:
         return null_safe_join(rows, per_key, on, how)
-    rows, per_key = _salt(rows, per_key, _key_text(on).isin(*hot))
+    rows, per_key = _salt(rows, per_key, _parts(on, hot))
     return null_safe_join(rows, per_key, [*on, "_salt"], how).drop("_salt")
 
 
+def measured_join(rows: DataFrame, per_key: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left-join a table that is usually small: by broadcast if it measures so, and with salts only otherwise."""
+    return lookup_join(rows, F.broadcast(per_key), on) if _is_small(per_key) else salted_join(rows, per_key, on)
+
+
 def fill_gaps(
     scaffold: DataFrame, facts: DataFrame, on: Sequence[str], fills: Mapping[str, object], marker: str
 ) -> DataFrame:
@@ -128,7 +162,7 @@ def fill_gaps(
     facts = never_broadcast(facts)
     if hot:
         is_hot = _key_text(on).isin(*hot)
-        facts, scaffold = _salt(facts, scaffold, is_hot)
+        facts, scaffold = _salt(facts, scaffold, _parts(on, hot))
         # A hot key is known to have facts, so a copy that found none under its salt is no gap.
         joined = lookup_join(scaffold, facts, [*on, "_salt"], marker).where(F.col(marker) | ~is_hot)
     else:

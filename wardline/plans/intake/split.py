@@ -14,7 +14,7 @@ from wardline.functions.values import or_default, parse_whole_number
 from wardline.layout import CODED_FAMILIES, ENCOUNTER_KEY, RECORD_COLUMNS, UNKNOWN_PAYER
 from wardline.operators.columns import stack, union_by_name, union_labelled
 from wardline.operators.dedupe import count_copies
-from wardline.operators.joins import broadcast_if_small, hot_keys, lookup_join, salted_join
+from wardline.operators.joins import hot_keys, lookup_join, measured_join, salted_join
 from wardline.operators.ordering import BlockedOrder
 from wardline.operators.records import pivot_slots, with_empty_slots
 from wardline.workspace import checkpoint
@@ -91,7 +91,7 @@ def rejected_rows(submission: SplitSubmission, claims: DataFrame) -> DataFrame:
     encounters = union_by_name([disputes, discharged]).distinct().groupBy(*ENCOUNTER_KEY).agg(
         F.collect_list("disputed").alias("disputed"), (F.count("discharge") == 0).alias("is_orphan")
     )
-    troubled = broadcast_if_small(checkpoint(encounters.where("is_orphan OR size(disputed) > 0")))
+    troubled = checkpoint(encounters.where("is_orphan OR size(disputed) > 0"))
     number = F.col("number")
     reason = (
         F.when(number.isNull(), "bad_sequence")
@@ -100,7 +100,7 @@ def rejected_rows(submission: SplitSubmission, claims: DataFrame) -> DataFrame:
         .when(F.array_contains("disputed", slot), "conflict")
         .when(F.col("is_orphan"), "orphan")
     )
-    classified = salted_join(_numbered(children), troubled, ENCOUNTER_KEY)
+    classified = measured_join(_numbered(children), troubled, ENCOUNTER_KEY)
     return count_copies(classified.select(*children.columns, reason.alias("reason")).where("reason IS NOT NULL"))
 
 

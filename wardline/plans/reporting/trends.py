@@ -12,7 +12,7 @@ from wardline.functions.periods import quarter_index
 from wardline.functions.recodes import map_values
 from wardline.functions.values import is_in
 from wardline.operators.dedupe import count_copies
-from wardline.operators.joins import broadcast_if_small, fill_gaps, lookup_join, never_broadcast
+from wardline.operators.joins import broadcast_if_small, fill_gaps, lookup_join, never_broadcast, salted_join
 from wardline.operators.ordering import running_total
 from wardline.operators.quantiles import quantile
 from wardline.plans.reporting.catalog import COHORTS, MAJOR_METRICS
@@ -143,6 +143,6 @@ def peer_rankings(facts: DataFrame) -> DataFrame:
     )
     ties = running_total(count_copies(ratios.drop("medicare_id")), _PEER_GROUP, ["oe_ratio"], "copies")
     medians = ties.groupBy(*_PEER_GROUP).agg(quantile("oe_ratio", "copies", 0.5).alias("peer_median"))
-    return lookup_join(lookup_join(ratios, never_broadcast(ties)), medians).selectExpr(
+    return lookup_join(salted_join(ratios, ties, [*_PEER_GROUP, "oe_ratio"]), medians).selectExpr(
         *ratios.columns, "int(running - copies + 1) AS ratio_rank", "total AS peers", "peer_median"
     )
