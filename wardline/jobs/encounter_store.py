@@ -1,8 +1,8 @@
 """A stored table of current encounters, kept up to date one load at a time.
 
 A load writes only the encounters that it changes, and reads only the key and version columns of the
-store. Versions are merged on reading, by a rule that ignores order and repetition, so late,
-repeated and restarted loads all lead to the same table.
+store, which it cuts to its own keys before any shuffle. Versions are merged on reading, by a rule that
+ignores order and repetition, so late, repeated and restarted loads all lead to the same table.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wardline.layout import ENCOUNTER_KEY, RECORD_COLUMNS, VERSION_ORDER
 from wardline.operators.columns import require_columns, union_by_name
 from wardline.operators.dedupe import keep_last
-from wardline.operators.joins import never_broadcast, unmatched_rows
+from wardline.operators.joins import matched_rows, never_broadcast, unmatched_rows
 from wardline.plans.analytics.corrections import version_history
 from wardline.plans.encounters import has_key
 from wardline.sources.releases import Release, open_release
@@ -51,8 +51,10 @@ def upsert_extracts(extracts: DataFrame, store: str) -> Release:
     draft = open_release(extracts.sparkSession, store).draft()
     rows = extracts.select(*VERSION_ORDER, *RECORD_COLUMNS)
     incoming = _merge_versions(rows.where(has_key()).withColumn("first_batch_no", F.col("batch_no")))
-    changes = _changes(incoming, draft.read_or_empty("encounters", like=incoming))
-    keyless = unmatched_rows(rows.where(~has_key()), draft.read_or_empty("quarantine", like=rows), VERSION_ORDER)
+    changes, keyless = incoming.withColumn("change", F.lit("inserted")), rows.where(~has_key())
+    if draft.number > 1:
+        changes = _changes(incoming, matched_rows(draft.read("encounters"), rows, ENCOUNTER_KEY))
+        keyless = unmatched_rows(keyless, matched_rows(draft.read("quarantine"), keyless, VERSION_ORDER), VERSION_ORDER)
     changed, _ = run_together(
         draft.spark,
         partial(draft.append, "encounters", changes, compact=_merge_versions),

@@ -24,7 +24,7 @@ from wardline.workspace import run_together, scratch_folder
 
 LOG = logging.getLogger(__name__)
 
-# An appended table is rewritten into one folder when it has this many.
+# The newest folders of an appended table are merged when it has this many.
 MAX_FOLDERS = 32
 
 
@@ -56,6 +56,9 @@ class Release:
         folders = self.folders(table)
         if partitions is not None:
             folders = [folder for folder in folders if folder.rpartition("=")[2] in partitions]
+        return self._scan(table, folders)
+
+    def _scan(self, table: str, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(StructType.fromJson(self.tables[table]["schema"])).parquet(*folders)
 
     def read_or_empty(self, table: str, like: DataFrame) -> DataFrame:
@@ -102,12 +105,25 @@ class Draft(Release):
         """
         earlier = self.tables.get(table, {}).get("folders", [])
         if len(earlier) >= MAX_FOLDERS:
-            earlier = [self._folder(f"{table}-compacted")]
-            compact(self.read(table)).write.parquet(f"{self.root}/{earlier[0]}")
+            earlier = self._merge_newest(table, compact)
         added = self.store(table, df)
         self.tables[table]["folders"][:0] = earlier
         return added
 
+    def _merge_newest(self, table: str, compact: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """The table's folders with the newest merged. An older one joins only if they reach half its size.
+
+        A large base is therefore left alone until the loads since then rival it.
+        """
+        paths = self.folders(table)
+        sizes = [files.size_of(self.spark, path) for path in paths]
+        first = len(paths) - 2
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        merged = self._folder(f"{table}-compacted")
+        compact(self._scan(table, paths[first:])).write.parquet(f"{self.root}/{merged}")
+        return [*self.tables[table]["folders"][:first], merged]
+
     def replace_partitions(self, table: str, df: DataFrame, column: str, values: Collection[str]) -> None:
         """Put ``df`` in place of the partitions with these values; all others keep their files."""
         kept = [folder for value, folder in self.partitions(table).items() if value not in values]

@@ -108,8 +108,8 @@ class LiveTable:
         return keep_last(rows, self.keys, self.order_by, **sums).select(*rows.columns)
 
     def store(self, draft: Draft, changed: DataFrame) -> DataFrame:
-        """Add rows, and return them as stored."""
-        return draft.append(self.name, changed, compact=self.merge)
+        """Add rows, and return them as stored. Merged folders are sorted by key, so that lookups can skip files."""
+        return draft.append(self.name, changed, compact=lambda rows: self.merge(rows).orderBy(*self.keys))
 
     def read(self, release: Release, only: DataFrame | None = None) -> DataFrame:
         """The current row of every key, or of the keys in ``only``."""

@@ -11,31 +11,24 @@ from pyspark.sql.streaming import StreamingQuery
 from wardline.functions.values import parse_date, parse_whole_number
 from wardline.layout import ENCOUNTER_KEY, PROCEDURES, RECORD_COLUMNS
 from wardline.operators.columns import null_missing, union_by_name
-from wardline.operators.joins import hot_keys, salted_join, unmatched_rows
+from wardline.operators.joins import hot_keys, key_filter, salted_join, unmatched_rows
 from wardline.operators.records import record_digest
 from wardline.plans.encounters import has_key
 from wardline.plans.intake.legacy import recode_records, submitted_records
 from wardline.sources.releases import Draft
 from wardline.streaming.deliveries import StreamOutput
+from wardline.workspace import checkpoint
 
 DISCHARGE_COLUMNS = (*ENCOUNTER_KEY, "admdate", "disdate")
 
-_COPY_SALTS = 256
-
 
 def convert_legacy_lines(lines: DataFrame, output: StreamOutput, providers: Mapping[str, str]) -> list[StreamingQuery]:
     """Append each converted record to ``records`` once, however far apart its lines arrive.
 
-    The state holds a digest per record. A stream's de-duplication does not reduce rows before its
-    shuffle, so copies are first thinned out under a salt; a flood of one line never meets one task.
+    The state holds a digest per record.
     """
-    records = recode_records(submitted_records(lines), providers).select(
-        *RECORD_COLUMNS,
-        record_digest().alias("record"),
-        F.pmod("line_id", F.lit(_COPY_SALTS)).alias("salt"),
-    )
-    new = records.dropDuplicates(["record", "salt"]).dropDuplicates(["record"])
-    return [output.append(new.select(*RECORD_COLUMNS), "records")]
+    records = recode_records(submitted_records(lines), providers).withColumn("record", record_digest())
+    return [output.append(records.dropDuplicates(["record"]).select(*RECORD_COLUMNS), "records")]
 
 
 def _procedures(rows: DataFrame) -> DataFrame:
@@ -47,9 +40,13 @@ def _discharges(rows: DataFrame) -> DataFrame:
 
 
 def _emit_matches(draft: Draft, delivered: DataFrame) -> None:
-    """Match each side's new rows with all rows of the other side so far, and keep the matches not yet emitted."""
+    """Match each side's new rows with the other side's rows so far, and keep the matches not yet emitted.
+
+    Both stored tables are cut to the delivery's encounters before anything is shuffled.
+    """
     new = draft.append("arrived", delivered.distinct(), compact=DataFrame.distinct)
-    arrived = draft.read("arrived")
+    of_delivery = key_filter(new, ENCOUNTER_KEY)
+    arrived = checkpoint(of_delivery(draft.read("arrived")))
     hot = hot_keys(arrived, ENCOUNTER_KEY)
     pairs = union_by_name(
         salted_join(_procedures(left), _discharges(right), ENCOUNTER_KEY, "inner", hot)
@@ -58,7 +55,7 @@ def _emit_matches(draft: Draft, delivered: DataFrame) -> None:
     matches = pairs.selectExpr(
         *ENCOUNTER_KEY, "seq", "px", "admit_date", "disch_date", "IF(undated, admit_date, px_date) AS px_date"
     ).distinct()
-    emitted = draft.read_or_empty("matches", like=matches)
+    emitted = of_delivery(draft.read_or_empty("matches", like=matches))
     draft.append("matches", unmatched_rows(matches, emitted, matches.columns))
 
 
