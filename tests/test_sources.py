@@ -64,13 +64,41 @@ def test_extract_files_are_aligned_by_their_own_headers(spark, tmp_path):
     ]
 
 
-def test_a_quoted_line_break_is_read_but_a_stray_quote_that_swallows_lines_is_noticed(spark, tmp_path):
+def test_a_quoted_line_break_is_read_on_request_but_a_stray_quote_that_swallows_lines_is_noticed(spark, tmp_path):
     (tmp_path / "broken.txt").write_text('provnum|mrn|pcn\n1|5" tall|A\n1|"a|b"|B\n1|"two\nlines"|C\n')
-    extracts = encounters.open_extracts(spark, str(tmp_path / "broken.txt"))
+    extracts = encounters.open_extracts(spark, f"multiline:{tmp_path}/broken.txt")
     assert rows(extracts.rows, "line_id", "mrn") == [(1, '5" tall'), (2, "a|b"), (3, "two\nlines")]
+    with pytest.raises(InputError, match="read it as multiline"):
+        encounters.open_extracts(spark, str(tmp_path / "broken.txt"))
     (tmp_path / "stray.txt").write_text('provnum|mrn|pcn\n1|"open|A\n1|m|B\n1|m|C\n')
     with pytest.raises(CheckFailed, match="3 lines but gave 1 rows"):
-        encounters.open_extracts(spark, str(tmp_path / "stray.txt"))
+        encounters.open_extracts(spark, f"multiline:{tmp_path}/stray.txt")
+    (tmp_path / "long.txt").write_text('provnum|mrn|pcn\n1|"two\nlines"|old|A\n')
+    with pytest.raises(InputError, match="header's 3 fields"):
+        encounters.open_extracts(spark, f"multiline:{tmp_path}/long.txt")
+
+
+@pytest.mark.parametrize(
+    ("line", "message"),
+    [
+        ('1|A|1|"I10|Y', "1 lines with a quoted value"),
+        ('1|A|1|"I"10|Y', "1 lines with a quoted value"),
+        ('1|5" x|A|1|I10|Y', "6 fields under a header of 5"),
+        ('1|"A|""B"""|old|1|I10|', "6 fields under a header of 5"),
+    ],
+)
+def test_a_line_that_would_swallow_or_shift_values_is_refused(spark, tmp_path, line, message):
+    (tmp_path / "dx.txt").write_text("\n".join(["provnum|pcn|dxsqn|dx|dxpoa", line, "1|A|2|E11|Y", '1|A|3|J45"|Y']))
+    with pytest.raises(InputError, match=message):
+        tables.read_table(spark, str(tmp_path / "dx.txt"), "split_diagnoses")
+
+
+def test_a_large_file_with_a_stray_quote_is_read_by_several_tasks(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 10_000)
+    (tmp_path / "large.txt").write_text("\n".join(['"n"|note', '0|5" tall', *[f'{n}|"a|""b"' for n in range(1, 5_000)]]))
+    scan = delimited.read_delimited(spark, str(tmp_path / "large.txt"))
+    assert scan.select(F.spark_partition_id()).distinct().count() > 3
+    assert rows(scan.groupBy("note").count()) == [('5" tall', 1), ('a|"b', 4_999)]
 
 
 def test_a_stray_separator_is_noticed_but_a_short_line_is_padded(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -39,22 +40,43 @@ def _field_count(line: Column, separator: str) -> Column:
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(separator))) + 1
 
 
-def read_delimited(spark: SparkSession, path: str, separator: str = PIPE) -> DataFrame:
+def _check_single_lines(spark: SparkSession, path: str, separator: str, columns: int) -> None:
+    line, edge = F.col("value"), re.escape(separator)
+    emptied = F.regexp_replace(line, rf"(?<![^{edge}]){QUOTED}(?![^{edge}])", "")
+    lines = spark.read.text(path).select(F.when(line.contains('"'), emptied).otherwise(line).alias("value"))
+    is_open = line.startswith('"') | line.contains(f'{separator}"')
+    open_quotes, most_fields = lines.agg(F.count_if(is_open), F.max(_field_count(line, separator))).first()
+    if open_quotes:
+        raise InputError(
+            f"{path} has {open_quotes} lines with a quoted value that does not end at a separator;"
+            " if values hold line breaks, read it as multiline"
+        )
+    if (most_fields or 0) > columns:
+        raise InputError(f"{path} has a line of {most_fields} fields under a header of {columns}")
+
+
+def _check_multiline_records(spark: SparkSession, path: str, separator: str, columns: int) -> None:
+    fields = [f"field_{place}" for place in range(columns)]
+    reader = spark.read.schema(text_schema([*fields, "faulty"])).options(**DIALECT)
+    records = reader.csv(path, sep=separator, multiLine=True, columnNameOfCorruptRecord="faulty")
+    # Spark counts a record's fields only if all of them are used.
+    rows, faulty, _ = records.agg(F.count("*"), F.count("faulty"), F.max(F.hash(*fields))).first()
+    check_lines(spark, path, rows, columns, separator)
+    if faulty:
+        raise InputError(f"{path} has {faulty} records that do not have the header's {columns} fields")
+
+
+def read_delimited(spark: SparkSession, path: str, separator: str = PIPE, multiline: bool = False) -> DataFrame:
     """A delivered file, or a folder of files with one header, under the header's own names.
 
-    A quick pass over the lines comes first. It refuses lines with surplus fields, which Spark would
-    cut off without a word, and keeps files whole if a quoted value runs past a line end.
+    A quick pass comes first and refuses what Spark would misread without a word: surplus fields,
+    and quotes that are left open. Every other non-blank line is one row, padded if it is short.
+    With ``multiline``, quoted values may hold line breaks; each file is then read by one task, and
+    every record must have all its fields.
     """
-    line = F.col("value")
-    closed_fields = f'(?:(?:{QUOTED}|(?!"))[^{separator}]*+[{separator}])*+'
-    ends_inside_quotes = line.rlike(rf'\A{closed_fields}"(?:[^"]++|"")*+\z')
-    multiline, most_fields = spark.read.text(path).agg(
-        F.count_if(line.contains('"') & ends_inside_quotes) > 0,
-        or_default(F.max(F.when(~line.contains('"'), _field_count(line, separator))), 0),
-    ).first()
     df = spark.read.options(**DIALECT).csv(path, sep=separator, enforceSchema=False, multiLine=multiline)
-    if most_fields > len(df.columns):
-        raise InputError(f"{path} has a line of {most_fields} fields under a header of {len(df.columns)}")
+    check = _check_multiline_records if multiline else _check_single_lines
+    check(spark, path, separator, len(df.columns))
     return df
 
 

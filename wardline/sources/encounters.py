@@ -19,7 +19,7 @@ from wardline.operators.checks import count_where
 from wardline.operators.columns import conform_layout, layout_drift, require_columns, union_labelled
 from wardline.operators.records import to_flat, to_records
 from wardline.sources import delimited
-from wardline.sources.tables import Source, is_text_file, load_raw, open_source, separator_of, with_declared_types
+from wardline.sources.tables import Source, is_text_file, load_raw, open_source, reconcile_lines, with_declared_types
 
 LINEAGE_COLUMNS = ("line_id", "batch_no", "received_at")
 
@@ -75,7 +75,7 @@ def _open_files(spark: SparkSession, paths: Mapping[int, str], required: Sequenc
     findings = []
     for batch_no, path in paths.items():
         scan, read = scans[batch_no], row_counts[batch_no]
-        lines = delimited.check_lines(spark, path, read, len(scan.columns), separator_of(path))
+        lines = reconcile_lines(spark, path, read, len(scan.columns))
         findings.append({"source": path, "lines": lines, "rows": read, **layout_drift(scan, FLAT_COLUMNS)})
     return Extracts(rows, findings)
 

@@ -23,14 +23,16 @@ from wardline.errors import InputError
 from wardline.functions.values import parse_number
 from wardline.layout import FLAT_COLUMNS, HEADER_COLUMNS
 from wardline.operators.columns import conform_layout, null_missing, require_columns, union_labelled
-from wardline.sources.delimited import COMMA, PIPE, read_delimited, text_schema
+from wardline.sources.delimited import COMMA, PIPE, check_lines, read_delimited, text_schema
 from wardline.workspace import stage
 
 # A DataFrame; ``table:<name>`` for a catalog table; or a path. A path ending in ``.parquet`` is
-# Parquet, one ending in ``.csv`` is comma-separated, and any other is pipe-delimited.
+# Parquet, one ending in ``.csv`` is comma-separated, and any other is pipe-delimited. Text whose
+# quoted values hold line breaks is given as ``multiline:<path>``.
 Source = DataFrame | str
 
 CATALOG_PREFIX = "table:"
+MULTILINE_PREFIX = "multiline:"
 
 FACILITY_COLUMNS = ("medicare_id", "facility_name", "facility_abbreviation")
 METRIC_LABELS = (*FACILITY_COLUMNS, "benchmark_name", "metric_code", "metric_description")
@@ -103,12 +105,18 @@ def separator_of(path: str) -> str:
     return COMMA if path.rstrip("/").endswith(".csv") else PIPE
 
 
+def reconcile_lines(spark: SparkSession, source: str, rows: int, columns: int) -> int:
+    """Check the ``rows`` that were read from a text source against its lines, and return those."""
+    return check_lines(spark, source.removeprefix(MULTILINE_PREFIX), rows, columns, separator_of(source))
+
+
 def open_source(spark: SparkSession, source: Source) -> DataFrame:
     """All of a source's columns as they come, with headings like ``Medicare ID`` as ``medicare_id``."""
     if isinstance(source, DataFrame):
         df = source
     elif is_text_file(source):
-        df = read_delimited(spark, source, separator_of(source))
+        path = source.removeprefix(MULTILINE_PREFIX)
+        df = read_delimited(spark, path, separator_of(path), multiline=path != source)
     elif source.startswith(CATALOG_PREFIX):
         df = spark.table(source.removeprefix(CATALOG_PREFIX))
     else:
@@ -146,8 +154,11 @@ def read_raw(spark: SparkSession, source: Source, table: str) -> DataFrame:
     declared = SCHEMAS[table].names
     df = open_source(spark, source)
     require_columns(df, [name for name in declared if name not in OPTIONAL_COLUMNS.get(table, ())], table)
-    df = conform_layout(with_declared_types(df, table), declared)
-    return stage(df, table) if is_text_file(source) else df
+    conformed = conform_layout(with_declared_types(df, table), declared)
+    if is_text_file(source):
+        conformed = stage(conformed, table)
+        reconcile_lines(spark, source, conformed.count(), len(df.columns))
+    return conformed
 
 
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
