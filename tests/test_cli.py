@@ -12,14 +12,18 @@ import pytest
 
 from tests.comparing import assert_matches_sql, rows
 from tests.odd_tables import legacy_line
+from tests.test_streams import forget_last_commit
+from wardline import cli
 from wardline.cli import main
 from wardline.jobs import encounter_store, facility_reports
 from wardline.jobs.sql import FACILITY_REPORT_JOB
+from wardline.layout import FLAT_COLUMNS
 from wardline.plans.reporting.catalog import ReportSettings
 from wardline.sources.delimited import COMMA, read_delimited
 from wardline.sources.releases import open_release
 from wardline.sources.tables import SCHEMAS, table_path
-from wardline.streaming.extracts import WEEKLY_QUALITY
+from wardline.streaming.deliveries import StreamOutput
+from wardline.streaming.extracts import LATEST_ENCOUNTERS, WEEKLY_QUALITY
 from wardline.streaming.infections import YEARLY_RATIOS
 
 
@@ -79,6 +83,23 @@ def test_submissions_flow_from_files_into_the_review_tables(spark, tmp_path, run
     assert summary == [("Alpha", 50), ("Female", 100), ("Not known", 50), ("Other", 100)]
 
 
+def test_a_plain_table_is_reviewed_and_copied_to_a_database(spark, tmp_path, run, text_file, make_tables):
+    data_dir = make_tables(encounter_extracts=[{"pcn": "A", "secdx3": "NULL"}, {"pcn": "A", "mrn": "N/A"}])
+    plain = spark.read.parquet(table_path(data_dir, "encounter_extracts")).select(*FLAT_COLUMNS)
+    plain.createOrReplaceTempView("plain_encounters")
+    with mock.patch.object(cli, "copy_to_jdbc") as copy:
+        run(
+            *("review", "table:plain_encounters", "--organization", "Somewhere"),
+            *("--code-lookups", table_path(data_dir, "code_lookups"), "--physicians", table_path(data_dir, "physicians")),
+            *("--jdbc-url", "jdbc:example", "--jdbc-properties", text_file("login.txt", "user=nobody", "")),
+        )
+    review, *target = copy.call_args.args
+    assert target == [("discharges", "diagnoses", "procedures", "physicians"), "jdbc:example", {"user": "nobody"}]
+    assert rows(review.read("discharges"), "pcn") == [("A",)]
+    marked = review.read("column_profile").where("marker_count > 0")
+    assert rows(marked, "column_name", "total_rows", "marker_count") == [("mrn", 2, 1), ("secdx3", 2, 1)]
+
+
 def test_a_file_without_its_key_column_is_refused(spark, tmp_path, text_file, capsys):
     assert main(["append", str(text_file("bad.txt", "PROVNUM|DISDATE", "1|")), "--output", str(tmp_path / "out")]) == 1
     assert "lacks the required columns pcn" in capsys.readouterr().err
@@ -140,9 +161,36 @@ def test_queries_and_streams_store_their_results(spark, tmp_path, run, odd_dir):
     assert sum(week.row_count for week in weeks.collect()) == spark.read.parquet(delivered).count()
 
 
-def test_a_stream_reads_delimited_text(spark, tmp_path, run, text_file):
+def test_a_stream_refuses_a_shifted_line_and_goes_on_once_it_is_mended(spark, tmp_path, run, text_file, capsys):
     (tmp_path / "arrivals").mkdir()
-    text_file("arrivals/first.txt", "|".join(SCHEMAS["infection_counts"].names), "007|MRSA|2023|1|3|2")
-    run("stream", "infections", tmp_path / "arrivals", "--separator=|", "--infection-quarter=2023 Q1")
+    header = "|".join(SCHEMAS["infection_counts"].names)
+    command = ["stream", "infections", str(tmp_path / "arrivals"), "--text", "--infection-quarter=2023 Q1"]
+    text_file("arrivals/first.txt", header, "007|MRSA|2023|1|3|7|2")
+    assert main([*command, "--output", str(tmp_path / "stream")]) == 1
+    assert "7 fields under a header of 6" in capsys.readouterr().err
+    text_file("arrivals/first.txt", header, "007|MRSA|2023|1|3|2")
+    run(*command)
     ratios = YEARLY_RATIOS.read(open_release(spark, str(tmp_path / "stream")))
     assert rows(ratios, "medicare_id", "rolling_year", "sir") == [("007", "Year 4", 1.5)]
+
+
+def test_a_stream_reads_headerless_legacy_files_across_a_restart(spark, tmp_path, run):
+    (tmp_path / "arrivals").mkdir()
+    output = StreamOutput(spark, str(tmp_path / "stream"))
+    for name, pcns in (("may", "AB"), ("june", "BC")):
+        lines = [legacy_line({"pcn": pcn, "mrn": "é|€"}, remark=name) for pcn in pcns]
+        (tmp_path / "arrivals" / f"{name}.txt").write_bytes(b"\r\n".join(lines))
+        run("stream", "legacy", tmp_path / "arrivals", "--text")
+        forget_last_commit(output)
+    assert rows(output.appended("records"), "pcn", "mrn") == [(pcn, "é|€") for pcn in "ABC"]
+
+
+def test_a_stream_numbers_standard_extracts_by_their_arrival_across_a_restart(spark, tmp_path, run, text_file):
+    (tmp_path / "arrivals").mkdir()
+    output = StreamOutput(spark, str(tmp_path / "stream"))
+    for name, lines in (("may 2023", ["1|A|old", "1|B|old"]), ("june", ["1|B|wrong", "1|B|new"])):
+        text_file(f"arrivals/{name}.txt", "|".join(FLAT_COLUMNS).upper(), *[line + "|" * 261 for line in lines])
+        run("stream", "encounters", tmp_path / "arrivals", "--text")
+        forget_last_commit(output)
+    latest = rows(LATEST_ENCOUNTERS.read(output.release()), "pcn", "mrn", "batch_no", "times_sent")
+    assert latest == [("A", "old", 1, 1), ("B", "new", 2, 3)]

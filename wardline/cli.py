@@ -11,8 +11,10 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
+from functools import partial
+from pathlib import Path
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.errors import CheckFailed, InputError
@@ -22,7 +24,7 @@ from wardline.plans.reporting.catalog import ReportSettings
 from wardline.plans.review.tables import ReviewRules
 from wardline.queries import ready_made_queries
 from wardline.session import build_session
-from wardline.sources.databases import register_views
+from wardline.sources.databases import copy_to_jdbc, register_views
 from wardline.sources.encounters import open_extracts
 from wardline.sources.releases import Release, open_release
 from wardline.sources.tables import SCHEMAS, Source, is_text_file, open_source, read_code_lists, read_peer_benchmarks
@@ -30,6 +32,7 @@ from wardline.streaming import extracts as extract_streams
 from wardline.streaming.deliveries import StreamOutput, await_all, read_arrivals
 from wardline.streaming.infections import track_infection_ratios
 from wardline.streaming.submissions import convert_legacy_lines, match_procedures
+from wardline.streaming.text_files import TextArrivals
 
 EXTRACT_STREAMS = {
     "encounters": extract_streams.track_latest_encounters,
@@ -89,6 +92,9 @@ def _review(spark: SparkSession, args: Namespace) -> Release:
     release = review.run_review(spark, *inputs, args.output, args.organization, _rules(args), args.strict)
     if args.database:
         register_views(release, review.REVIEW_TABLES, args.database)
+    if args.jdbc_url:
+        lines = Path(args.jdbc_properties).read_text().splitlines() if args.jdbc_properties else []
+        copy_to_jdbc(release, review.REVIEW_TABLES, args.jdbc_url, dict(map(_pair, filter(None, lines))))
     return release
 
 
@@ -135,13 +141,14 @@ def _train(spark: SparkSession, args: Namespace) -> Release:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Process the files that arrive in a folder."""
     output = StreamOutput(spark, args.output, args.interval)
+    text = TextArrivals(output)
 
     def arriving(table: str, folder: str = args.arrivals) -> DataFrame:
-        return read_arrivals(spark, folder, SCHEMAS[table], args.separator)
+        return text.table(folder, table) if args.text else read_arrivals(spark, folder, SCHEMAS[table])
 
     if args.name in EXTRACT_STREAMS:
-        extracts = extract_streams.read_arriving_extracts(spark, args.arrivals, args.separator)
-        queries = EXTRACT_STREAMS[args.name](extracts, output)
+        read = text.extracts if args.text else partial(extract_streams.read_arriving_extracts, spark)
+        queries = EXTRACT_STREAMS[args.name](read(args.arrivals), output)
     elif args.name == "legacy":
         queries = convert_legacy_lines(arriving("legacy_records"), output, dict(args.provider))
     elif args.name == "procedures" and args.discharges:
@@ -150,7 +157,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         queries = track_infection_ratios(arriving("infection_counts"), output, args.infection_quarter)
     else:
         raise InputError("the procedures stream needs --discharges, and the infections stream --infection-quarter")
-    await_all(queries)
+    await_all([*text.queries, *queries])
 
 
 def _query(spark: SparkSession, args: Namespace) -> Release:
@@ -192,6 +199,8 @@ def build_parser() -> argparse.ArgumentParser:
         _option("--organization", required=True),
         _option("--strict", action="store_true", help="stop at a malformed date or amount"),
         _option("--database", help="also point views in this catalog database at the review tables"),
+        _option("--jdbc-url", help="also empty and refill the tables of the same names in this database"),
+        _option("--jdbc-properties", help="a local file of NAME=VALUE lines, such as the user and password"),
     ]
     reporting = [
         *[_option(name, required=True) for name in ("--facility-metrics", "--quarterly-metrics", "--infection-counts")],
@@ -209,7 +218,7 @@ def build_parser() -> argparse.ArgumentParser:
     streaming = [
         _option("name", choices=[*EXTRACT_STREAMS, "legacy", "procedures", "infections"]),
         _option("arrivals"),
-        _option("--separator", help="read delimited text with this separator instead of Parquet"),
+        _option("--text", action="store_true", help="read files as hospitals send them instead of Parquet"),
         _option("--interval", help="keep running and look for files this often, such as '5 minutes'"),
         _option("--discharges", help="where the discharges for the procedures stream arrive"),
         _option("--infection-quarter", help="the last quarter of the infections stream's rolling years"),
@@ -245,7 +254,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("wardline").setLevel(logging.INFO)
     try:
         release = args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (InputError, CheckFailed, AnalysisException) as error:
+    except (InputError, CheckFailed, AnalysisException, StreamingQueryException) as error:
         print(f"wardline: {error}", file=sys.stderr)
         return 1
     if release:

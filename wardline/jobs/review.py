@@ -21,13 +21,12 @@ from wardline.operators.checks import reconcile_counts, totals
 from wardline.operators.columns import null_missing
 from wardline.operators.dedupe import duplicate_counts
 from wardline.operators.profiling import describe_dates, profile_columns, value_counts
-from wardline.operators.records import to_flat
 from wardline.plans.review import attributes, audits, tables
 from wardline.plans.review.tables import STANDARD_RULES, ReviewRules
 from wardline.sources.encounters import open_extracts
 from wardline.sources.releases import Draft, Release, open_release
 from wardline.sources.tables import Source, open_source, read_table
-from wardline.workspace import run_together, stage
+from wardline.workspace import checkpoint, run_together, stage
 
 REVIEW_TABLES = ("discharges", "diagnoses", "procedures", "physicians")
 
@@ -79,11 +78,15 @@ def run_review(
 
     Malformed dates and amounts are reported and loaded as null; with ``strict`` they stop the run.
     """
-    extracts = open_extracts(spark, encounters, required=[*REQUIRED_FIELDS, *attributes.ATTRIBUTES])
+    extracts = open_extracts(spark, encounters, required=[*REQUIRED_FIELDS, *attributes.ATTRIBUTES], ordered=False)
     lookups = read_table(spark, code_lists, "code_lookups")
     physician_list = null_missing(open_source(spark, physicians))
     dropped = is_in("provnum", rules.dropped_providers)
-    records = stage_records(extracts.rows.where(~dropped))
+    records, profile = run_together(
+        spark,
+        lambda: stage_records(extracts.rows.where(~dropped)),
+        lambda: checkpoint(profile_columns(extracts.flat.where(~dropped), FLAT_COLUMNS)),
+    )
     malformed = audits.malformed_values(records)
     if strict:
         audits.require_well_formed(malformed)
@@ -93,7 +96,7 @@ def run_review(
     draft.write_all(
         {
             "malformed_values": malformed,
-            "column_profile": profile_columns(to_flat(records, ["copies"]), FLAT_COLUMNS, weight="copies"),
+            "column_profile": profile,
             "discharge_dates": describe_dates(records, parse_date("disdate"), weight="copies"),
             "duplicates": duplicate_counts(records, ENCOUNTER_KEY),
             "provider_records": audits.records_per_provider(records),

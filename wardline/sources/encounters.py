@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wardline.errors import InputError
 from wardline.layout import ENCOUNTER_KEY, FLAT_COLUMNS, VERSION_ORDER
 from wardline.operators.checks import count_where
-from wardline.operators.columns import conform_layout, layout_drift, require_columns, union_labelled
+from wardline.operators.columns import conform_layout, layout_drift, require_columns, union_by_name, union_labelled
 from wardline.operators.records import to_flat, to_records
 from wardline.sources import delimited
 from wardline.sources.tables import Source, is_text_file, load_raw, open_source, reconcile_lines, with_declared_types
@@ -26,15 +26,16 @@ LINEAGE_COLUMNS = ("line_id", "batch_no", "received_at")
 
 @dataclass(frozen=True)
 class Extracts:
-    """The rows of one or more extracts, and what was found when each was opened."""
+    """The rows of one or more extracts, their ``flat`` columns as sent, and what was found when each was opened."""
 
     rows: DataFrame
+    flat: DataFrame
     findings: list[dict[str, Any]]
 
 
-def load_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_extracts(spark: SparkSession, data_dir: str, table: str = "encounter_extracts") -> DataFrame:
     """The extracts of a data folder, with their arrival times."""
-    return to_records(load_raw(spark, data_dir, "encounter_extracts"), LINEAGE_COLUMNS)
+    return to_records(load_raw(spark, data_dir, table), LINEAGE_COLUMNS)
 
 
 def open_extracts(
@@ -42,17 +43,21 @@ def open_extracts(
     sources: Source | Sequence[str],
     required: Sequence[str] = ENCOUNTER_KEY,
     first_batch_no: int = 1,
+    ordered: bool = True,
 ) -> Extracts:
     """Open one table that has ``batch_no`` and ``line_id``, or delimited files from oldest to newest.
 
     Files are aligned by their own headers, and each one's rows are checked against its lines.
-    Layout columns that are not ``required`` may be absent; they are reported and read as null.
+    Layout columns that are not ``required`` may be absent; they are reported and read as null. So may
+    a table's ``batch_no`` and ``line_id``, if the rows need not be ``ordered``.
     """
     sources = [sources] if isinstance(sources, Source) else list(sources)
     if len(sources) == 1 and not is_text_file(sources[0]):
-        table = with_declared_types(open_source(spark, sources[0]), "encounter_extracts")
-        require_columns(table, [*VERSION_ORDER, *required], "the extract table")
-        return Extracts(_records(table, VERSION_ORDER), [layout_drift(table.drop(*LINEAGE_COLUMNS), FLAT_COLUMNS)])
+        table = open_source(spark, sources[0])
+        require_columns(table, [*VERSION_ORDER, *required] if ordered else required, "the extract table")
+        flat = with_declared_types(conform_layout(table, [*VERSION_ORDER, *FLAT_COLUMNS]), "encounter_extracts")
+        drift = layout_drift(table.drop(*LINEAGE_COLUMNS), FLAT_COLUMNS)
+        return Extracts(to_records(flat, VERSION_ORDER), flat.drop(*VERSION_ORDER), [drift])
     if not sources or not all(map(is_text_file, sources)):
         raise InputError("give either one table of extracts or any number of delimited files")
     return _open_files(spark, dict(enumerate(sources, start=first_batch_no)), required)
@@ -77,7 +82,7 @@ def _open_files(spark: SparkSession, paths: Mapping[int, str], required: Sequenc
         scan, read = scans[batch_no], row_counts[batch_no]
         lines = reconcile_lines(spark, path, read, len(scan.columns))
         findings.append({"source": path, "lines": lines, "rows": read, **layout_drift(scan, FLAT_COLUMNS)})
-    return Extracts(rows, findings)
+    return Extracts(rows, union_by_name(conform_layout(scan, FLAT_COLUMNS) for scan in scans.values()), findings)
 
 
 def in_export_order(records: DataFrame) -> DataFrame:

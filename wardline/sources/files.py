@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +37,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def create_folder(spark: SparkSession, path: str, fill: Callable[[str], object]) -> None:
+    """Have ``fill`` write a new folder that then appears whole at ``path``, unless that is already there."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        pending = f"{path.rpartition('/')[0]}/_pending-{uuid.uuid4().hex}"
+        fill(pending)
+        if not system.rename(_locate(spark, pending)[1], location):
+            raise OSError(f"could not move {pending} into place")
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that appears whole or not at all. An existing file is never replaced."""
     system, location = _locate(spark, path)

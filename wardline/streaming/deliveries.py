@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 
 from wardline.operators.dedupe import keep_last
 from wardline.operators.joins import matched_rows
-from wardline.sources.delimited import DIALECT
 from wardline.sources.releases import Draft, Release, open_release
 from wardline.workspace import scratch_folder
 
@@ -21,17 +20,9 @@ from wardline.workspace import scratch_folder
 MIN_FILE_ROWS = 20_000
 
 
-def read_arrivals(
-    spark: SparkSession, folder: str, schema: StructType, separator: str | None = None, files_per_delivery: int = 1_000
-) -> DataFrame:
-    """The files that arrive in a folder, as a stream: Parquet, or text with the given ``separator``.
-
-    A text file whose header is not that of the schema stops the stream.
-    """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_delivery)
-    if separator:
-        return reader.options(**DIALECT).csv(folder, sep=separator, enforceSchema=False)
-    return reader.parquet(folder)
+def read_arrivals(spark: SparkSession, folder: str, schema: StructType, files_per_delivery: int = 1_000) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_delivery).parquet(folder)
 
 
 def replay(table: DataFrame, deliveries: int = 3) -> DataFrame:
@@ -56,13 +47,14 @@ class StreamOutput:
     root: str
     interval: str | None = None
 
-    def _writer(self, stream: DataFrame, name: str) -> DataStreamWriter:
+    def writer(self, stream: DataFrame, name: str) -> DataStreamWriter:
+        """A writer with this output's trigger and a checkpoint of that name."""
         writer = stream.writeStream.option("checkpointLocation", f"{self.root}/checkpoints/{name}")
         return writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
 
     def append(self, stream: DataFrame, table: str) -> StreamingQuery:
         """Start appending a stream to a Parquet table."""
-        return self._writer(stream, table).format("parquet").start(f"{self.root}/{table}")
+        return self.writer(stream, table).format("parquet").start(f"{self.root}/{table}")
 
     def appended(self, table: str) -> DataFrame:
         """All that has been appended to a table."""
@@ -83,7 +75,7 @@ class StreamOutput:
             draft.report(delivery=delivery)
             release = draft.publish()
 
-        return self._writer(stream, "releases").outputMode("update").foreachBatch(on_delivery).start()
+        return self.writer(stream, "releases").outputMode("update").foreachBatch(on_delivery).start()
 
     def release(self) -> Release:
         """What ``publish`` has stored so far."""

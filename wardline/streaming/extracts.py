@@ -41,9 +41,9 @@ _MONTH = ("provnum", "month_start")
 _EXACT_MONEY = "decimal(38, 6)"
 
 
-def read_arriving_extracts(spark: SparkSession, folder: str, separator: str | None = None) -> DataFrame:
-    """The records of the flat extract files that arrive in a folder."""
-    return to_records(read_arrivals(spark, folder, SCHEMAS["encounter_extracts"], separator), LINEAGE_COLUMNS)
+def read_arriving_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of the flat Parquet extracts that arrive in a folder."""
+    return to_records(read_arrivals(spark, folder, SCHEMAS["encounter_extracts"]), LINEAGE_COLUMNS)
 
 
 def _store_encounters(draft: Draft, rows: DataFrame) -> None:
