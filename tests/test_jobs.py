@@ -25,7 +25,9 @@ from wardline.jobs import (
     review,
 )
 from wardline.layout import FLAT_COLUMNS
+from wardline.operators.dedupe import keep_last
 from wardline.plans.intake import extracts as extract_plans
+from wardline.plans.intake.queries import SPLIT_TABLES
 from wardline.plans.reporting import trends
 from wardline.plans.reporting.queries import load_facts, load_titles
 from wardline.plans.review import tables
@@ -55,6 +57,7 @@ def test_a_merge_that_loses_rows_or_lines_is_not_published(spark, odd_dir, tmp_p
     merge = extract_plans.merge_extracts
     faults = [
         mock.patch.object(extract_plans, "merge_extracts", lambda *given: merge(*given).limit(5)),
+        mock.patch.object(extract_plans, "keep_last", lambda *given: keep_last(*given).limit(5)),
         mock.patch.object(delimited, "count_data_lines", return_value=5),
     ]
     for fault in faults:
@@ -75,6 +78,33 @@ def test_exported_extracts_keep_their_order_across_files(spark, odd_dir, tmp_pat
     assert all(file.lines > file.records for file in counts)
 
 
+def test_an_assembled_file_comes_with_its_checks_even_if_they_fail(spark, make_tables, tmp_path):
+    def key(provnum: str, **values: str | None) -> dict:
+        return {"provnum": provnum, "pcn": "A", **values}
+
+    payers = [key("1", paycode1=payer, disdate="01022023") for payer in ("NULL", "90", "10")]
+    diagnoses = [("1", "1", "Y"), ("1", "1", "Y"), ("1", "3", "N/A"), ("2", "1", "1"), ("2", "50", "Y")]
+    data_dir = make_tables(
+        split_discharges=[*payers, key("2")],
+        split_diagnoses=[key(provnum, dxsqn=seq, dxpoa=poa) for provnum, seq, poa in diagnoses],
+        split_procedures=[key("3", prcsqn="x")],
+    )
+    release = intake.assemble_split(spark, *[table_path(data_dir, table) for table in SPLIT_TABLES], str(tmp_path))
+    assert rows(release.read("provider_checks")) == [
+        ("1", 2, 1, 1, 2, 0, 3, None, 1, 0, 0.5, False),
+        ("2", 1, 0, 0, 2, 0, 50, None, 1, 0, 1.0, True),
+        ("3", 0, 0, 0, 0, 1, None, None, 0, 0, None, False),
+    ]
+    assert (release.figures["rows_written"], release.figures["providers_failing_checks"]) == (3, 2)
+    assert rows(release.read("repeated_keys")) == [("1", "A", 2)]
+    assert rows(release.read("poa_values")) == [(None, 1, 0.25), ("1", 1, 0.25), ("Y", 2, 0.5)]
+    sequences = rows(release.read("sequence_profile"), "family", "seq", "row_count")
+    assert sequences == [("dx", 1, 2), ("dx", 3, 1), ("dx", 50, 1), ("px", None, 1)]
+    assert rows(release.read("discharge_dates"), "total_rows", "date_count") == [(3, 2)]
+    marked = release.read("column_profile").where("marker_count > 0")
+    assert rows(marked, "column_name", "marker_count") == [("dxpoa", 1), ("paycode1", 1)]
+
+
 class TestReview:
     @pytest.fixture
     def run(self, spark, odd_dir, tmp_path):

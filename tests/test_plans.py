@@ -37,7 +37,7 @@ def test_children_fill_their_own_slots_and_conflicts_leave_them_empty(spark, mak
         split_diagnoses=[{**KEY, "dxsqn": seq, "dx": code} for seq, code in claims]
         + [{"provnum": "1", "pcn": "2_3", "dxsqn": "1", "dx": "F"}],
     )
-    submission = split.SplitSubmission(*[load_table(spark, data_dir, table) for table in SPLIT_TABLES])
+    submission = split.SplitSubmission.of(*[load_table(spark, data_dir, table) for table in SPLIT_TABLES])
     slots = split.claimed_slots(submission)
     assert rows(split.assemble_records(submission, slots), "pcn", "admsrc", "paycode1", "dx_codes") == [
         ("1", "9", "90", ["A", None, None, "D"]),

@@ -11,18 +11,18 @@ from wardline.errors import CheckFailed
 from wardline.functions.values import parse_date
 from wardline.layout import FLAT_COLUMNS, RECORD_COLUMNS
 from wardline.operators.checks import reconcile_counts
-from wardline.operators.columns import layout_drift
+from wardline.operators.columns import layout_drift, null_missing
 from wardline.operators.dedupe import duplicate_counts
 from wardline.operators.profiling import describe_dates, value_counts
 from wardline.plans.intake import extracts as extract_plans
-from wardline.plans.intake import legacy, split, submissions
+from wardline.plans.intake import legacy, split, split_checks, submissions
 from wardline.plans.review.attributes import ATTRIBUTES
 from wardline.sources.delimited import PIPE
 from wardline.sources.encounters import in_export_order, open_extracts, read_encounter_file, write_encounter_file
 from wardline.sources.legacy import read_legacy_lines
 from wardline.sources.releases import Draft, Release, open_release
-from wardline.sources.tables import Source, read_table
-from wardline.workspace import run_together, stage
+from wardline.sources.tables import Source, read_raw
+from wardline.workspace import checkpoint, run_together, stage
 
 ENCOUNTER_FILE = "encounters"
 
@@ -56,10 +56,9 @@ def merge_step(draft: Draft, extracts: DataFrame, keys: Sequence[str]) -> None:
         "reconciliation": extract_plans.append_reconciliation(extracts, keys),
     }
     rows = _write_with_reports(draft, in_export_order(extract_plans.merge_extracts(extracts, keys)), reports)
-    if not draft.read("reconciliation").where("NOT passed").isEmpty():
-        raise CheckFailed("an extract's final rows are not its previous and new rows less the duplicates")
-    counted = draft.read("discharge_dates").where("batch_no IS NULL").first()
-    reconcile_counts({"merged rows": rows}, {"merged rows": counted.total_rows if counted else 0})
+    last_append = draft.read("reconciliation").orderBy(F.desc("batch_no")).first()
+    counted = last_append.final_rows if last_append else extracts.select(*keys).distinct().count()
+    reconcile_counts({"merged rows": rows}, {"merged rows": counted})
 
 
 def append_extracts(
@@ -105,24 +104,45 @@ def _assemble_step(draft: Draft, submission: split.SplitSubmission) -> None:
     )
 
 
+def _check_step(draft: Draft, submission: split.SplitSubmission) -> None:
+    tallies = checkpoint(split.child_tallies(submission))
+    draft.write_all(
+        {
+            "duplicates": submissions.split_duplicate_counts(submission),
+            "coverage": split.child_coverage(submission.discharges, submission.children),
+            "attribute_values": value_counts(submission.discharges, ATTRIBUTES),
+            "sequence_profile": split.sequence_profile(tallies),
+            "poa_values": split_checks.poa_values(tallies),
+            "repeated_keys": split_checks.records_per_key(submission.headers).where("records > 1"),
+            "discharge_dates": describe_dates(submission.headers, parse_date("disdate")),
+            "provider_checks": split_checks.provider_summary(tallies, submission.headers),
+        }
+    )
+    shares = draft.read("coverage").groupBy("family").agg(100 * F.sum("matched") / F.sum("discharges"))
+    draft.report(
+        percent_with_children=dict(shares.collect()),
+        expected_percent=split.EXPECTED_COVERAGE,
+        providers_failing_checks=draft.read("provider_checks").where("NOT passed").count(),
+    )
+
+
 def assemble_split(
     spark: SparkSession, discharges: Source, diagnoses: Source, procedures: Source, output: str
 ) -> Release:
-    """Assemble the three files of a split submission into an encounter file, quarantining unusable children."""
+    """Assemble the three files of a split submission into an encounter file, quarantining unusable children.
+
+    Each input is read twice: for its profile, and for its different rows, from which all else is
+    made. A provider that fails the ``provider_checks`` is reported and does not stop the run.
+    """
     sources = {"split_discharges": discharges, "split_diagnoses": diagnoses, "split_procedures": procedures}
-    tables = {name: read_table(spark, source, name) for name, source in sources.items()}
-    submission = split.SplitSubmission(*tables.values())
-    reports = {
-        "duplicates": submissions.split_duplicate_counts(submission),
-        "column_profile": submissions.profile_tables(tables),
-        "coverage": split.child_coverage(submission),
-        "attribute_values": value_counts(submission.discharges, ATTRIBUTES),
-        "discharge_dates": describe_dates(submission.discharges, parse_date("disdate")),
-    }
+    tables = {name: read_raw(spark, source, name) for name, source in sources.items()}
     draft = open_release(spark, output).draft()
-    run_together(spark, lambda: _assemble_step(draft, submission), lambda: draft.write_all(reports))
+
+    def assemble_and_check() -> None:
+        submission = split.SplitSubmission.of(*map(null_missing, tables.values())).staged()
+        run_together(spark, lambda: _assemble_step(draft, submission), lambda: _check_step(draft, submission))
+
+    run_together(spark, assemble_and_check, lambda: draft.write("column_profile", submissions.profile_tables(tables)))
     if spark.read.text(draft.path(ENCOUNTER_FILE)).first().value != PIPE.join(FLAT_COLUMNS):
         raise CheckFailed("the assembled file does not have the columns of the standard layout")
-    shares = draft.read("coverage").groupBy("family").agg(100 * F.sum("matched") / F.sum("discharges"))
-    draft.report(percent_with_children=dict(shares.collect()), expected_percent=split.EXPECTED_COVERAGE)
     return draft.publish()

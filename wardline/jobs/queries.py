@@ -44,15 +44,24 @@ def convert_legacy_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_nested(intake.read_output(intake.convert_legacy(spark, source, output, LEGACY_PROVIDERS)))
 
 
+def _assemble(spark: SparkSession, data_dir: str) -> Release:
+    sources = [table_path(data_dir, table) for table in SPLIT_TABLES]
+    return intake.assemble_split(spark, *sources, scratch_folder(spark, "assemble"))
+
+
 def assemble_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble the split submission into an encounter file, and return its records."""
-    sources = [table_path(data_dir, table) for table in SPLIT_TABLES]
-    return to_nested(intake.read_output(intake.assemble_split(spark, *sources, scratch_folder(spark, "assemble"))))
+    return to_nested(intake.read_output(_assemble(spark, data_dir)))
+
+
+def split_submission_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assemble the split submission, and return each provider's repeated keys, sequence faults and POA fill rate."""
+    return _assemble(spark, data_dir).read("provider_checks")
 
 
 def split_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the diagnosis and procedure rows that cannot be assembled, and return them with their reasons."""
-    submission = load_split_submission(spark, data_dir)
+    submission = load_split_submission(spark, data_dir).staged()
     return run_step(spark, intake.quarantine_step, submission, claimed_slots(submission))
 
 

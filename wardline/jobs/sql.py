@@ -23,11 +23,13 @@ def _assembled(family: SlotFamily) -> str:
     return f"list_transform(range({family.size}), lambda place: {slot}) AS {family.name}"
 
 
+_HEADERS = """
+    SELECT DISTINCT * REPLACE (
+        coalesce(admsrc, '9') AS admsrc, coalesce(admtype, '9') AS admtype, coalesce(paycode1, '90') AS paycode1)
+    FROM clean_discharges"""
+
 ASSEMBLE_SPLIT_JOB = statement(f"""
-    WITH stays AS (
-        SELECT DISTINCT * REPLACE (
-            coalesce(admsrc, '9') AS admsrc, coalesce(admtype, '9') AS admtype, coalesce(paycode1, '90') AS paycode1)
-        FROM clean_discharges),
+    WITH stays AS ({_HEADERS}),
     agreed AS (
         FROM (SELECT DISTINCT provnum, pcn, family, seq, code, detail FROM child_rows)
         QUALIFY count(*) OVER (PARTITION BY provnum, pcn, family, seq) = 1),
@@ -37,6 +39,25 @@ ASSEMBLE_SPLIT_JOB = statement(f"""
     FROM stays s LEFT JOIN gathered g ON {same("s", "g", "provnum", "pcn")}
 """)
 
+SPLIT_SUBMISSION_CHECK_JOB = statement(f"""
+    WITH keys AS (SELECT provnum, pcn, count(*) AS n FROM ({_HEADERS}) GROUP BY ALL),
+    kids AS (SELECT DISTINCT * FROM child_rows),
+    counts AS (SELECT provnum, family, seq, count(*) AS n FROM kids GROUP BY ALL),
+    rises AS (
+        SELECT c.provnum, {count_if("c.family = 'dx'")} AS dx, {count_if("c.family = 'px'")} AS px
+        FROM counts c LEFT JOIN counts b ON {same("c", "b", "provnum", "family")} AND b.seq = c.seq - 1
+        WHERE c.seq > 1 AND c.n > coalesce(b.n, 0) GROUP BY ALL)
+    SELECT p.provnum, coalesce(sum(n), 0)::BIGINT AS records, {count_if("n > 1")} AS repeated_keys,
+           records - count(n) AS surplus_records, {count_if("family = 'dx'")} AS diagnoses,
+           {count_if("family = 'px'")} AS procedures, max(seq) FILTER (family = 'dx') AS max_dx_seq,
+           max(seq) FILTER (family = 'px') AS max_px_seq, coalesce(min(dx), 0) AS dx_rises,
+           coalesce(min(px), 0) AS px_rises,
+           {count_if("family = 'dx' AND detail IN ('Y', '1')")} / nullif(diagnoses, 0) AS poa_fill_rate,
+           surplus_records = 0 AND (poa_fill_rate >= 0.9) IS TRUE AS passed
+    FROM (FROM keys UNION ALL BY NAME FROM kids) p LEFT JOIN rises r ON {same("p", "r", "provnum")}
+    GROUP BY p.provnum
+""")
+
 SPLIT_REJECTED_ROWS = statement(f"""
     SELECT family, provnum, pcn, sequence_text, code, detail, reason, count(*) AS copies
     FROM (SELECT *, CASE

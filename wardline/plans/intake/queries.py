@@ -19,7 +19,7 @@ def _legacy_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_split_submission(spark: SparkSession, data_dir: str) -> split.SplitSubmission:
     """The three files of the split submission."""
-    return split.SplitSubmission(*[load_table(spark, data_dir, table) for table in SPLIT_TABLES])
+    return split.SplitSubmission.of(*[load_table(spark, data_dir, table) for table in SPLIT_TABLES])
 
 
 def _all_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -72,12 +72,13 @@ def legacy_campus_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def child_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's share of discharges with diagnoses and with procedures."""
-    return split.child_coverage(load_split_submission(spark, data_dir))
+    discharges, *children = (load_table(spark, data_dir, table) for table in SPLIT_TABLES)
+    return split.child_coverage(discharges.distinct(), split.all_children(*children))
 
 
 def sequence_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diagnosis and procedure rows per sequence number."""
-    return split.sequence_profile(load_split_submission(spark, data_dir))
+    return split.sequence_profile(split.child_tallies(load_split_submission(spark, data_dir)))
 
 
 def poa_fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:

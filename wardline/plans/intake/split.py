@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from wardline.operators.dedupe import count_copies
 from wardline.operators.joins import hot_keys, lookup_join, measured_join, salted_join
 from wardline.operators.ordering import BlockedOrder
 from wardline.operators.records import pivot_slots, with_empty_slots
-from wardline.workspace import checkpoint
+from wardline.workspace import checkpoint, run_together, stage
 
 # The codes for "not known" that stand in for absent header values.
 HEADER_DEFAULTS = {"admsrc": "9", "admtype": "9", "paycode1": UNKNOWN_PAYER}
@@ -25,27 +25,42 @@ HEADER_DEFAULTS = {"admsrc": "9", "admtype": "9", "paycode1": UNKNOWN_PAYER}
 # The percentage of discharges that should have diagnoses and procedures.
 EXPECTED_COVERAGE = {"dx": 99, "px": 60}
 EXPECTED_POA_PERCENT = 90
+FILLED_POA = ("Y", "1")
 
 _SLOT = (*ENCOUNTER_KEY, "family", "number")
 
 
+def all_children(diagnoses: DataFrame, procedures: DataFrame) -> DataFrame:
+    """Diagnoses and procedures in one shape, told apart by ``family``."""
+    names = (*ENCOUNTER_KEY, "sequence_text", "code", "detail")
+    families = {
+        "dx": diagnoses.select(*ENCOUNTER_KEY, "dxsqn", "dx", "dxpoa").toDF(*names),
+        "px": procedures.select(*ENCOUNTER_KEY, "prcsqn", "prccode", "prcdate").toDF(*names),
+    }
+    return union_labelled(families, "family")
+
+
 @dataclass(frozen=True)
 class SplitSubmission:
-    """The three files of one submission."""
+    """The different rows of one submission, each with its number of ``copies``."""
 
     discharges: DataFrame
-    diagnoses: DataFrame
-    procedures: DataFrame
+    children: DataFrame
+
+    @classmethod
+    def of(cls, discharges: DataFrame, diagnoses: DataFrame, procedures: DataFrame) -> SplitSubmission:
+        """The submission that the three files hold."""
+        return cls(count_copies(discharges), count_copies(all_children(diagnoses, procedures)))
+
+    def staged(self) -> SplitSubmission:
+        """The same rows, stored, so that the files are not read again however many tables are made of them."""
+        steps = [partial(stage, df, "submission") for df in (self.discharges, self.children)]
+        return SplitSubmission(*run_together(self.children.sparkSession, *steps))
 
     @cached_property
-    def children(self) -> DataFrame:
-        """Diagnoses and procedures in one shape, told apart by ``family``."""
-        names = (*ENCOUNTER_KEY, "sequence_text", "code", "detail")
-        families = {
-            "dx": self.diagnoses.select(*ENCOUNTER_KEY, "dxsqn", "dx", "dxpoa").toDF(*names),
-            "px": self.procedures.select(*ENCOUNTER_KEY, "prcsqn", "prccode", "prcdate").toDF(*names),
-        }
-        return union_labelled(families, "family")
+    def headers(self) -> DataFrame:
+        """The header of each assembled record."""
+        return self.discharges.drop("copies").fillna(HEADER_DEFAULTS).distinct()
 
 
 def _slot_limit() -> Column:
@@ -72,9 +87,8 @@ def assemble_records(submission: SplitSubmission, claims: DataFrame) -> DataFram
     """One record per different discharge, with sequence n in slot n - 1; disputed ``claimed_slots`` stay empty."""
     agreed = claims.where(~F.col("conflict"))
     slots = agreed.select(*ENCOUNTER_KEY, "family", (F.col("number") - 1).alias("seq"), "content.*")
-    headers = submission.discharges.fillna(HEADER_DEFAULTS).distinct()
     assembled = salted_join(
-        headers,
+        submission.headers,
         pivot_slots(slots, ENCOUNTER_KEY, CODED_FAMILIES),
         ENCOUNTER_KEY,
         hot=hot_keys(submission.discharges, ENCOUNTER_KEY),
@@ -101,13 +115,13 @@ def rejected_rows(submission: SplitSubmission, claims: DataFrame) -> DataFrame:
         .when(F.col("is_orphan"), "orphan")
     )
     classified = measured_join(_numbered(children), troubled, ENCOUNTER_KEY)
-    return count_copies(classified.select(*children.columns, reason.alias("reason")).where("reason IS NOT NULL"))
+    return classified.select(*children.columns[:-1], reason.alias("reason"), "copies").where("reason IS NOT NULL")
 
 
-def child_coverage(submission: SplitSubmission) -> DataFrame:
-    """Per provider and family, the share of discharges with children, and the matches and orphans."""
-    discharges = submission.discharges.distinct().select(*ENCOUNTER_KEY)
-    children = _within_layout(submission.children).select(*ENCOUNTER_KEY, "family")
+def child_coverage(discharges: DataFrame, children: DataFrame) -> DataFrame:
+    """Per provider and family, the share of the different ``discharges`` with children, and the matches and orphans."""
+    discharges = discharges.select(*ENCOUNTER_KEY)
+    children = _within_layout(children).select(*ENCOUNTER_KEY, "family")
     encounters = union_by_name([discharges, children]).groupBy(*ENCOUNTER_KEY).agg(
         F.count_if(F.col("family").isNull()).alias("rows"),
         *[F.bool_or(F.col("family").eqNullSafe(label)).alias(label) for label in EXPECTED_COVERAGE],
@@ -126,13 +140,16 @@ def child_coverage(submission: SplitSubmission) -> DataFrame:
     return providers.where("discharges > 0").withColumn("passed", passed)
 
 
-def sequence_profile(submission: SplitSubmission) -> DataFrame:
-    """Different child rows per sequence number. Counts that rise with the number point to a faulty export."""
-    counts = (
-        submission.children.distinct()
-        .groupBy("family", parse_whole_number("sequence_text").alias("seq"))
-        .agg(F.count("*").alias("row_count"))
-    )
+def child_tallies(submission: SplitSubmission) -> DataFrame:
+    """The different child ``rows`` per provider, family, sequence number ``seq`` and, for diagnoses, ``poa``."""
+    poa = F.when(F.col("family") == "dx", F.col("detail")).alias("poa")
+    kinds = submission.children.groupBy("provnum", "family", parse_whole_number("sequence_text").alias("seq"), poa)
+    return kinds.agg(F.count("*").alias("rows"))
+
+
+def sequence_profile(tallies: DataFrame) -> DataFrame:
+    """``child_tallies`` per sequence number. Counts that rise with the number point to a faulty export."""
+    counts = tallies.groupBy("family", "seq").agg(F.sum("rows").alias("row_count"))
     families = counts.groupBy("family").agg(F.sum("row_count").alias("rows"), F.max("seq").alias("max_seq"))
     seq = F.col("seq")
     # A faulty export can put a row number in this column, so there may be as many numbers as rows.
@@ -152,7 +169,7 @@ def sequence_profile(submission: SplitSubmission) -> DataFrame:
 def poa_fill_rate(diagnoses: DataFrame) -> DataFrame:
     """Per provider, the share of different diagnosis rows that are submitted with POA ``Y`` or ``1``."""
     poa, rows = F.col("dxpoa"), F.count("*")
-    filled = F.count_if(poa.isin("Y", "1"))
+    filled = F.count_if(poa.isin(*FILLED_POA))
     return diagnoses.distinct().groupBy("provnum").agg(
         rows.alias("diagnoses"),
         filled.alias("poa_filled"),

@@ -29,12 +29,12 @@ def extract_duplicate_counts(extracts: DataFrame) -> DataFrame:
 
 def split_duplicate_counts(submission: SplitSubmission) -> DataFrame:
     """Surplus rows in each file of a split submission; children are keyed by their sequence as text."""
-    files = {
-        "split_discharges": (submission.discharges, ENCOUNTER_KEY),
-        "split_diagnoses": (submission.diagnoses, [*ENCOUNTER_KEY, "dxsqn"]),
-        "split_procedures": (submission.procedures, [*ENCOUNTER_KEY, "prcsqn"]),
+    child_key = [*ENCOUNTER_KEY, "sequence_text"]
+    counts = {
+        "split_discharges": duplicate_counts(submission.discharges, ENCOUNTER_KEY),
+        "split_diagnoses": duplicate_counts(submission.children.where("family = 'dx'"), child_key),
+        "split_procedures": duplicate_counts(submission.children.where("family = 'px'"), child_key),
     }
-    counts = {name: duplicate_counts(count_copies(df), key) for name, (df, key) in files.items()}
     return union_labelled(counts, "check_name")
 
 
