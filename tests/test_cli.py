@@ -136,10 +136,10 @@ def test_reports_are_built_from_sheets_saved_as_csv(spark, tmp_path, run, odd_di
     release = facility_reports.open_period(spark, str(tmp_path / "report"), "_2023q2")
     assert_matches_sql(facility_reports.bundle_contents(release), FACILITY_REPORT_JOB, odd_dir)
 
-    files = run("export-bundle", tmp_path / "report", "_2023q2", "007")["outputs"]
-    assert len(files) == 14
-    exported = read_delimited(spark, files["facility_details.csv"][0], COMMA)
-    assert rows(exported) == rows(facility_reports.read_bundle(release, "007")["facility_details"]) != []
+    run("export", tmp_path / "report", "_2023q2")
+    folder = facility_reports.bundle_path(facility_reports.open_period(spark, str(tmp_path / "export"), "_2023q2"), "007")
+    exported = read_delimited(spark, f"{folder}/table_name=facility_details", COMMA)
+    assert rows(exported) == rows(facility_reports.read_bundle(release, "007")["facility_details"].drop("fac_id")) != []
 
 
 def test_reports_take_their_periods_from_the_command_line(run):

@@ -9,6 +9,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import frame, rows
 from tests.odd_tables import legacy_line
@@ -18,6 +19,7 @@ from wardline.jobs import (
     discharge_months,
     encounter_store,
     extract_files,
+    facility_export,
     facility_reports,
     intake,
     monthly,
@@ -33,7 +35,7 @@ from wardline.plans.reporting.queries import load_facts, load_titles
 from wardline.plans.review import tables
 from wardline.sources import delimited, releases
 from wardline.sources.releases import Draft, open_release
-from wardline.sources.tables import load_raw, table_path
+from wardline.sources.tables import SCHEMAS, load_raw, table_path
 
 
 def stay(pcn: str | None, batch_no: int, **values: str) -> dict:
@@ -223,6 +225,7 @@ def test_bundles_stand_alone_and_periods_do_not_touch(spark, odd_dir, tmp_path):
     for name in {name for name, _ in contents}:
         bundle = facility_reports.read_bundle(release, name)
         assert len(bundle) == 14
+        assert bundle["hai_I-MRSA"].columns == bundle["hai_report"].columns
         assert rows(bundle["trend_table"], "facility_name") == [(name,)] * contents[name, "trend_table"]
     for extract in ("trend_facts", "trend_scaffold", "trend_table", "hai_report"):
         assert "facility_name," in next(Path(release.path(f"{extract}.csv")).glob("*.csv")).read_text().splitlines()[0]
@@ -236,3 +239,32 @@ def test_bundles_stand_alone_and_periods_do_not_touch(spark, odd_dir, tmp_path):
     assert stored == [("007_2023q1",), ("Closed last year_2023q1",)]
     assert facility_reports.read_bundle(other, "Closed last year")["hai_I"].isEmpty()
     assert facility_reports.open_period(spark, str(tmp_path), "_2023q2").tables == release.tables
+
+
+def test_one_run_exports_every_facility_with_its_values_intact(spark, make_tables, tmp_path):
+    name = ' Clínica "Sol", Este'
+    counts = [("MRSA", "2023", "0.5"), ("CAUTI", "2023", "3"), ("CAUTI", "2020", "4")]
+    data_dir = make_tables(
+        hospitals=[{"medicare_id": "007", "facility_name": name, "quarters_available": "4 "}, {"facility_name": "New"}],
+        infection_counts=[
+            dict(zip(SCHEMAS["infection_counts"].names, ("007", measure, year, "1", "1", expected)))
+            for measure, year, expected in counts
+        ],
+    )
+    sources = {table: table_path(data_dir, table) for table in facility_reports.INPUTS}
+    facility_reports.build_bundles(spark, sources, f"{tmp_path}/reports", REPORT_SETTINGS)
+    export = facility_export.export_bundles(spark, f"{tmp_path}/reports", "_2023q2", f"{tmp_path}/export")
+
+    def lines(facility: str, table: str) -> list[str]:
+        (file,) = Path(facility_reports.bundle_path(export, facility), f"table_name={table}").glob("part-*")
+        return file.read_text(encoding="utf-8").splitlines()
+
+    assert lines(name, "facility_details")[1:] == ['007," Clínica ""Sol"", Este",,,4 ']
+    assert lines(name, "hai_I-CAUTI")[1:] == ["I-CAUTI,Year 1,0.25,,1.0,4.0", f"I-CAUTI,Year 4,{1 / 3},,1.0,3.0"]
+    assert lines(name, "hai_I-MRSA")[1:] == ["I-MRSA,Year 4,Expected < 1,,1.0,0.5"]
+    assert lines(name, "hai_I")[1] == "I,Year 1,0.25,,N/A,N/A"
+    assert lines("New", "hai_I") == ["metric_code,rolling_year,sir,expected_sir,observed_c,expected_c"]
+
+    with mock.patch.object(facility_export, "_line", lambda _: F.lit("a\nb")), pytest.raises(CheckFailed):
+        facility_export.export_bundles(spark, f"{tmp_path}/reports", "_2023q2", f"{tmp_path}/export")
+    assert facility_reports.open_period(spark, f"{tmp_path}/export", "_2023q2").tables == export.tables

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline.errors import CheckFailed, InputError
 from wardline.jobs import discharge_months, encounter_store, facility_reports, intake, modelling, monthly, review
+from wardline.jobs.facility_export import export_bundles
 from wardline.operators.columns import union_by_name
 from wardline.plans.reporting.catalog import ReportSettings
 from wardline.plans.review.tables import ReviewRules
@@ -108,12 +109,9 @@ def _report(spark: SparkSession, args: Namespace) -> Release:
     return facility_reports.build_bundles(spark, sources, args.output, settings, roster)
 
 
-def _export_bundle(spark: SparkSession, args: Namespace) -> Release:
-    """Write one facility's 14 tables as CSV files."""
-    period = facility_reports.open_period(spark, args.reports, args.suffix)
-    if not period.number:
-        raise InputError(f"{args.reports} has no bundles with the suffix {args.suffix}")
-    return facility_reports.export_bundle(period, args.facility, args.output)
+def _export(spark: SparkSession, args: Namespace) -> Release:
+    """Write every facility's 14 tables of one period as comma-separated files."""
+    return export_bundles(spark, args.reports, args.suffix, args.output)
 
 
 def _monthly(spark: SparkSession, args: Namespace) -> Release:
@@ -229,7 +227,7 @@ def build_parser() -> argparse.ArgumentParser:
         "assemble": (_assemble, [_option(name) for name in ("discharges", "diagnoses", "procedures")]),
         "review": (_review, [extracts, code_lists, *reviewing, *rules]),
         "report": (_report, [code_lists, *reporting]),
-        "export-bundle": (_export_bundle, [_option(name) for name in ("reports", "suffix", "facility")]),
+        "export": (_export, [_option("reports"), _option("suffix")]),
         "monthly": (_monthly, [*legacy, extracts, _option("--run-id", required=True), *rules]),
         "upsert": (_upsert, numbered),
         "refresh-months": (_refresh_months, numbered),

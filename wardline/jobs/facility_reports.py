@@ -19,31 +19,27 @@ from wardline.operators.joins import broadcast_if_small, lookup_join
 from wardline.plans.reporting import infections, metrics, trends
 from wardline.plans.reporting.catalog import INFECTION_CODES, ReportSettings
 from wardline.sources.releases import Draft, Release, open_release
-from wardline.sources.tables import FACILITY_COLUMNS, INFECTION_MEASURES, Source, read_raw, read_table
+from wardline.sources.tables import FACILITY_COLUMNS, Source, read_raw, read_table
 from wardline.workspace import run_together, stage
 
 SHEETS = ("facility_metrics", "quarterly_metrics")
 INPUTS = (*SHEETS, "infection_counts", "hospitals", "code_lookups", "peer_benchmarks")
 
-_INFECTION_PANEL = (
-    "facility_name", "metric_code", "rolling_year", "sir", "expected_sir",
-    *INFECTION_MEASURES, "sir_note", "counts_note",
-)
-
 # A folder is named by the plain start of the facility's name and a digest of all of it. Folders
 # stand on 256 shelves, so that no directory grows too large to list quickly.
 _NOT_PLAIN = "[^A-Za-z0-9]+"
 _PLAIN_LENGTH, _DIGEST_LENGTH = 40, 24
 
 
-def _folder_columns() -> dict[str, Column]:
+def folder_columns() -> dict[str, Column]:
+    """The partition columns that give each ``facility_name`` its folder."""
     plain = F.substring(F.regexp_replace("facility_name", _NOT_PLAIN, "-"), 1, _PLAIN_LENGTH)
     digest = F.substring(F.sha2("facility_name", 256), 1, _DIGEST_LENGTH)
     return {"shelf": F.substring(digest, 1, 2), "facility": F.concat_ws("_", plain, digest)}
 
 
 def bundle_path(release: Release, facility_name: str) -> str:
-    """The folder of one facility's bundle."""
+    """The folder of one facility's bundle, stored or exported."""
     plain = re.sub(_NOT_PLAIN, "-", facility_name)[:_PLAIN_LENGTH]
     digest = hashlib.sha256(facility_name.encode()).hexdigest()[:_DIGEST_LENGTH]
     return f"{release.path('bundles')}/shelf={digest[:2]}/facility={plain}_{digest}"
@@ -75,7 +71,6 @@ def _dashboard_tables(draft: Draft, inputs: Mapping[str, DataFrame], settings: R
         lambda: steps.write_check_extract(draft, "trend_facts", trends.trend_facts(facts)),
         lambda: steps.write_check_extract(draft, "trend_scaffold", scaffold),
     )
-    panels = infection_report.select(*_INFECTION_PANEL)
     return {
         "facility_quarters": metrics.facility_quarters(facts),
         "performance_matrix": metrics.performance_matrix(four_quarters),
@@ -84,7 +79,7 @@ def _dashboard_tables(draft: Draft, inputs: Mapping[str, DataFrame], settings: R
         "current_quarter_benchmarks": current_quarter,
         "facility_details": hospitals.select(*FACILITY_COLUMNS, "fac_id", "benchmark_class", "quarters_available"),
         "hai_report": infection_report,
-        **{f"hai_{code}": panels.where(F.col("metric_code") == code) for code in INFECTION_CODES},
+        **{f"hai_{code}": infection_report.where(F.col("metric_code") == code) for code in INFECTION_CODES},
     }
 
 
@@ -106,7 +101,7 @@ def build_bundles(
     tables = _dashboard_tables(draft, inputs, settings)
     # The roster's own row gives a facility without any results its folder too.
     rows = union_labelled({**tables, "roster": names.select("facility_name")}, "table_name")
-    folder = _folder_columns()
+    folder = folder_columns()
     rows = rows.join(broadcast_if_small(names.withColumns(folder)), "facility_name")
     draft.write("bundles", rows.hint("rebalance", "facility"), partition_by=list(folder))
     draft.report(bundle_tables={name: table.columns for name, table in tables.items()})
@@ -125,15 +120,6 @@ def read_bundle(release: Release, facility_name: str) -> dict[str, DataFrame]:
     return {name: rows.where(F.col("table_name") == name).select(*columns) for name, columns in layouts.items()}
 
 
-def export_bundle(release: Release, facility_name: str, output: str) -> Release:
-    """Publish one facility's tables as comma-separated files, from which a workbook can be filled."""
-    draft = open_release(release.spark, output).draft()
-    for name, table in read_bundle(release, facility_name).items():
-        steps.write_check_extract(draft, name, table.orderBy(*table.columns))
-    draft.report(facility_name=facility_name)
-    return draft.publish()
-
-
 def bundle_contents(release: Release) -> DataFrame:
     """The number of stored rows in each table of each bundle, empty tables included."""
     table_names = F.explode(F.lit(list(release.figures["bundle_tables"]))).alias("table_name")

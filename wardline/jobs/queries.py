@@ -10,6 +10,7 @@ from wardline.jobs import (
     discharge_months,
     encounter_store,
     extract_files,
+    facility_export,
     facility_reports,
     intake,
     modelling,
@@ -126,11 +127,22 @@ def extract_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_nested(run_step(spark, extract_files.ingest_step, release), before=["batch_no", "record_no"])
 
 
+def _bundles(spark: SparkSession, data_dir: str, reports: str) -> Release:
+    sources = {table: table_path(data_dir, table) for table in facility_reports.INPUTS}
+    return facility_reports.build_bundles(spark, sources, reports, REPORT_SETTINGS)
+
+
 def facility_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every facility's bundle, and return the rows stored in each of its tables."""
-    sources = {table: table_path(data_dir, table) for table in facility_reports.INPUTS}
-    release = facility_reports.build_bundles(spark, sources, scratch_folder(spark, "reports"), REPORT_SETTINGS)
-    return facility_reports.bundle_contents(release)
+    return facility_reports.bundle_contents(_bundles(spark, data_dir, scratch_folder(spark, "reports")))
+
+
+def facility_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export every facility's tables as comma-separated files, and return control totals of each column."""
+    reports, output = scratch_folder(spark, "reports"), scratch_folder(spark, "export")
+    _bundles(spark, data_dir, reports)
+    export = facility_export.export_bundles(spark, reports, REPORT_SETTINGS.suffix, output)
+    return export.read("control_totals").drop("bundle_rows")
 
 
 def prepared_facility_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

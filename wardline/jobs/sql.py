@@ -2,12 +2,14 @@
 
 from wardline.layout import DIAGNOSES, PROCEDURES, SlotFamily
 from wardline.plans.analytics.sql import SENT_ROWS
+from wardline.plans.reporting.catalog import HEADLINE_LABELS, INFECTION_CODES
 from wardline.plans.reporting.sql import FACILITY, report_statement
 from wardline.plans.review.sql import discharge_table
 from wardline.plans.sql import NESTED, NEWEST_FIRST, coded, count_if, date, number, same, slots, statement
 from wardline.sources.tables import METRIC_LABELS
 
 _LISTED = ("admsrc", "admtype", "paycode1", "status", "race")
+_HEADLINES = "metric_code IN ('M', 'C', 'A', '$', 'R', '30D M', '30D R', 'H', 'OM', 'O', 'MSPB')"
 _ZERO_FILLED = ("observed_src", "expected_src", "oe_ratio_src", "observed", "expected", "oe_ratio")
 
 APPEND_EXTRACTS_JOB = statement(f"""
@@ -193,8 +195,7 @@ HAI_REPORT = report_statement(_INFECTION_REPORT)
 FACILITY_REPORT_JOB = report_statement(f"""
     WITH held AS (
         SELECT facility_name, 'facility_quarters' AS table_name FROM facts WHERE metric_code = 'A'
-        UNION ALL SELECT facility_name, 'performance_matrix' FROM four_quarters
-            WHERE metric_code IN ('M', 'C', 'A', '$', 'R', '30D M', '30D R', 'H', 'OM', 'O', 'MSPB')
+        UNION ALL SELECT facility_name, 'performance_matrix' FROM four_quarters WHERE {_HEADLINES}
         UNION ALL SELECT facility_name, 'current_four_quarters' FROM four_quarters
             WHERE metric_code IS DISTINCT FROM 'O'
         UNION ALL SELECT facility_name, 'trend_table' FROM ({_TREND})
@@ -210,3 +211,59 @@ FACILITY_REPORT_JOB = report_statement(f"""
     SELECT facility_name, facility_name || '_2023q2' AS bundle_name, table_name, count(held.table_name) AS row_count
     FROM due LEFT JOIN held USING (facility_name, table_name) GROUP BY ALL
 """)
+
+_LABELS = ", ".join(METRIC_LABELS)
+_RATIOS = "sir, expected_sir, observed_c, expected_c"
+
+# Each exported table's rows and columns.
+_EXPORTED = {
+    "facility_quarters": ("FROM facts WHERE metric_code = 'A'", "facility_abbreviation, year_quarter"),
+    "performance_matrix": (
+        f"SELECT *, MAP {HEADLINE_LABELS}[metric_code] AS metric_abbrv FROM four_quarters WHERE {_HEADLINES}",
+        f"lu_key, {FACILITY}, benchmark_name, metric_code, recent, improvement, metric_abbrv",
+    ),
+    "current_four_quarters": (
+        "FROM four_quarters WHERE metric_code IS DISTINCT FROM 'O'",
+        f"lu_key, {_LABELS}, qualified, observed_src, expected_src, recent_src, average_observed, average_expected",
+    ),
+    "trend_table": (
+        _TREND,
+        f"lu_key, {_LABELS}, year_quarter, qualified, {', '.join(_ZERO_FILLED)}, bench, average_observed, "
+        "average_expected",
+    ),
+    "current_quarter_benchmarks": (
+        _CURRENT_QUARTER,
+        f"lu_key, {FACILITY}, benchmark_class, year_quarter, benchmark_name, metric_code, metric_description, "
+        "qualified, observed_src, expected_src, oe_ratio_src, average_observed, winners, non_winners",
+    ),
+    "facility_details": ("FROM clean_hospitals", f"{FACILITY}, benchmark_class, quarters_available"),
+    "hai_report": ("FROM report", f"{FACILITY}, metric_code, metric_description, rolling_year, {_RATIOS}"),
+    **{
+        f"hai_{code}": (f"FROM report WHERE metric_code = '{code}'", f"metric_code, rolling_year, {_RATIOS}")
+        for code in INFECTION_CODES
+    },
+}
+
+
+def _exported_cells(table: str, rows: str, columns: str) -> str:
+    notes = {"sir": "sir_note", "observed_c": "counts_note", "expected_c": "counts_note"}
+    cells = ", ".join(
+        f"""{{'column_name': '{name}', 'column_no': {place}, 'kind': typeof(t.{name}), 'cell': t.{name}::VARCHAR,
+              'note': {notes.get(name, "NULL")}::VARCHAR}}"""
+        for place, name in enumerate(columns.split(", "), start=1)
+    )
+    return f"""
+        SELECT n.facility_name, '{table}' AS table_name, t.facility_name AS held, unnest([{cells}], recursive := true)
+        FROM names n LEFT JOIN ({rows}) t ON n.facility_name = t.facility_name"""
+
+
+FACILITY_EXPORT_JOB = report_statement(f"""
+    WITH names AS (SELECT DISTINCT facility_name FROM clean_hospitals WHERE facility_name IS NOT NULL),
+    report AS ({_INFECTION_REPORT})
+    SELECT facility_name, table_name, column_name, column_no, count(held) AS row_count,
+           count(coalesce(note, cell)) AS filled_cells, count(note) AS note_cells,
+           coalesce(sum(abs(try_cast(cell AS DOUBLE))) FILTER (kind = 'DOUBLE' AND note IS NULL), 0) AS number_total,
+           coalesce(sum(length(cell)) FILTER (kind = 'VARCHAR'), 0)::BIGINT AS text_length
+    FROM ({" UNION ALL ".join(_exported_cells(table, *parts) for table, parts in _EXPORTED.items())})
+    GROUP BY ALL
+""")
