@@ -221,4 +221,5 @@ class OddTables:
             "quarterly_metrics": self.metrics(QUARTERLY_MEASURES, 1_200),
             "infection_counts": self.infections(),
             "peer_benchmarks": self.benchmarks(),
+            "monthly_deliveries": self.extracts(),
         }

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.stays import died, short_zip
-from wardline.functions.values import is_in, parse_date
+from wardline.functions.values import is_in, or_default, parse_date
 from wardline.layout import DIED, ENCOUNTER_KEY, PLACEHOLDER_MRN, TRANSFERRED
 from wardline.operators.columns import stack
 from wardline.operators.components import connected_components
@@ -56,6 +56,30 @@ def readmissions(extracts: DataFrame, within_days: int = 30) -> DataFrame:
     )
 
 
+def overlapping_stays(extracts: DataFrame) -> DataFrame:
+    """Each stay, and whether it begins while an earlier one of the patient at that provider is still running.
+
+    Stays are ordered by admission, discharge and number. ``earlier_pcn`` is the earlier stay that ends
+    last. Stays with the same dates enter the window as one row, so the calendar bounds its size.
+    """
+    stays = checkpoint(_dated_stays(extracts, real_mrn()).where(F.isnotnull("mrn")))
+    span = [*CHART, "admdate", "disdate"]
+    ends_last = F.struct(-F.unix_date("disdate"), "admdate", "pcn", "disdate")
+    earlier_spans = Window.partitionBy(*CHART).orderBy("admdate", "disdate").rowsBetween(Window.unboundedPreceding, -1)
+    spans = stays.groupBy(*span).agg(F.min(ends_last).alias("first"))
+    spans = spans.withColumn("before", F.min("first").over(earlier_spans))
+
+    earlier = F.least("before", F.when(F.col("pcn") != F.col("first.pcn"), F.col("first")))
+    overlaps = or_default(earlier["disdate"] > F.col("admdate"), False)
+    return salted_join(stays, spans, span).select(
+        *ENCOUNTER_KEY,
+        *span[1:],
+        overlaps.alias("overlapping"),
+        F.when(overlaps, earlier["pcn"]).alias("earlier_pcn"),
+        F.when(overlaps, F.datediff(F.least("disdate", earlier["disdate"]), "admdate")).alias("overlap_days"),
+    )
+
+
 def link_patients(extracts: DataFrame) -> DataFrame:
     """Each encounter's patient: encounters chained by a shared record number, or birth date, sex and ZIP.
 

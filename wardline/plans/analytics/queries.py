@@ -86,6 +86,11 @@ def readmissions_30_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return patients.readmissions(load_extracts(spark, data_dir))
 
 
+def overlapping_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stay of the monthly deliveries, flagged if it begins during an earlier one of the same patient."""
+    return patients.overlapping_stays(load_extracts(spark, data_dir, "monthly_deliveries"))
+
+
 def patient_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patient behind each encounter."""
     return patients.link_patients(load_extracts(spark, data_dir))

@@ -1,7 +1,7 @@
 """What the analyses return, in DuckDB SQL."""
 
 from wardline.layout import DIAGNOSES, FLAT_COLUMNS, PROCEDURES
-from wardline.plans.sql import FLAT, coded, count_if, date, quoted, slots, statement
+from wardline.plans.sql import FLAT, NEWEST_FIRST, coded, count_if, date, quoted, slots, statement
 
 _USES = f"""{count_if("seq = 0")} AS principal_count, {count_if("seq > 0")} AS secondary_count,
     count(DISTINCT [provnum, pcn]) AS encounters"""
@@ -172,6 +172,20 @@ READMISSIONS_30_DAY = statement("""
     QUALIFY row_number() OVER (PARTITION BY s.provnum, s.pcn ORDER BY r.admitted, r.pcn) = 1
 """)
 
+OVERLAPPING_STAYS = statement(f"""
+    WITH latest AS (
+        SELECT provnum, pcn, mrn, {date("admdate")} AS admdate, {date("disdate")} AS disdate FROM clean_deliveries
+        WHERE provnum IS NOT NULL AND pcn IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY provnum, pcn {NEWEST_FIRST}) = 1),
+    stays AS (FROM latest WHERE mrn <> '000000000' AND admdate <= disdate)
+    SELECT s.*, e.pcn IS NOT NULL AS overlapping, e.pcn AS earlier_pcn,
+           if(overlapping, least(s.disdate, e.disdate) - s.admdate, NULL)::INTEGER AS overlap_days
+    FROM stays s LEFT JOIN stays e
+      ON s.provnum = e.provnum AND s.mrn = e.mrn AND e.disdate > s.admdate
+     AND (e.admdate, e.disdate, e.pcn) < (s.admdate, s.disdate, s.pcn)
+    QUALIFY row_number() OVER (PARTITION BY s.provnum, s.pcn ORDER BY e.disdate DESC, e.admdate, e.pcn) = 1
+""")
+
 _LOWEST_REACHED = """
     reach AS (
         SELECT one AS line_id, one AS reached FROM links

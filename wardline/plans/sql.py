@@ -101,6 +101,7 @@ _WINDOWS_CHARACTERS = bytes(range(0x80, 0xA0)).decode("cp1252", "replace")
 # Named subqueries that any statement may use. Each refers only to those above it.
 VIEWS = {
     "extracts": _cleaned("encounter_extracts", "line_id", "batch_no", "received_at"),
+    "clean_deliveries": _cleaned("monthly_deliveries", "line_id", "batch_no", "received_at"),
     "clean_discharges": _cleaned("split_discharges"),
     "clean_diagnoses": _cleaned("split_diagnoses"),
     "clean_procedures": _cleaned("split_procedures"),

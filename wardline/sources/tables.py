@@ -46,15 +46,18 @@ QUARTERLY_MEASURES = (
 INFECTION_MEASURES = ("observed_c", "expected_c")
 _MEASURES = {*FACILITY_MEASURES, *QUARTERLY_MEASURES, *INFECTION_MEASURES}
 
+_EXTRACT_LINES = StructType(
+    [
+        StructField("line_id", LongType()),
+        StructField("batch_no", IntegerType()),
+        StructField("received_at", TimestampNTZType()),
+        *text_schema(FLAT_COLUMNS),
+    ]
+)
+
 SCHEMAS = {
-    "encounter_extracts": StructType(
-        [
-            StructField("line_id", LongType()),
-            StructField("batch_no", IntegerType()),
-            StructField("received_at", TimestampNTZType()),
-            *text_schema(FLAT_COLUMNS),
-        ]
-    ),
+    "encounter_extracts": _EXTRACT_LINES,
+    "monthly_deliveries": _EXTRACT_LINES,
     "legacy_records": StructType([StructField("line_id", LongType()), StructField("raw_line", BinaryType())]),
     "split_discharges": text_schema(HEADER_COLUMNS),
     "split_diagnoses": text_schema(["provnum", "pcn", "dxsqn", "dx", "dxpoa"]),
