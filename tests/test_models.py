@@ -158,6 +158,27 @@ def test_planted_faults_are_flagged_and_little_else(spark, large_dir):
     assert scores.anomalous.mean() < 0.02
 
 
+def test_a_loss_that_hits_a_whole_extract_is_flagged_but_the_long_history_is_not(spark, large_dir):
+    cut = load_extracts(spark, large_dir).where("batch_no != 5 OR line_id % 10 = 0")
+    scores = anomalies.score_deliveries(cut).toPandas()
+    sizeable = scores[(scores.batch_no == 5) & (scores.expected_rows >= 40)]
+    assert len(sizeable) > 3 and (sizeable.volume_score < -4).all()
+    history = scores[scores.batch_no == 1].set_index("provnum").volume_score.abs()
+    assert history["000417"] < 2 and (history > 4).mean() < 0.02
+
+
+def test_a_lone_providers_short_delivery_is_flagged(make_extracts):
+    months = {1: range(1, 7), 2: [7], 3: [8], 4: [9], 5: [10]}
+    sent = [
+        {"provnum": "1", "batch_no": batch_no, "disdate": f"{month:02d}152022"}
+        for batch_no in months
+        for month in months[batch_no]
+        for _ in range(45 if batch_no == 4 else 400)
+    ]
+    scores = anomalies.score_deliveries(make_extracts(*sent))
+    assert rows(scores.where("anomalous"), "batch_no", "row_count", "expected_rows") == [(4, 45, 400)]
+
+
 def test_every_dirty_delivery_is_scored(spark, odd_dir):
     extracts = load_extracts(spark, odd_dir)
     scores = anomalies.score_deliveries(extracts).where("row_count > 0 AND NOT isnan(volume_score + 0)")

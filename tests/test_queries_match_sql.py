@@ -48,6 +48,7 @@ def test_query_matches_its_statement(comparisons, name, tables):
 def test_only_estimates_and_models_lack_a_statement():
     assert {name for name in QUERIES if not statement_of(name)} == {
         "anomalous_deliveries",
+        "anomalous_monthly_deliveries",
         "approx_column_cardinality",
         "approx_distinct_patients",
         "approx_frequent_diagnoses",

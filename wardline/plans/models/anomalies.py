@@ -22,16 +22,20 @@ SHARE_DRIFT = 0.05
 # Extracts overlap, so the rows of a provider's other deliveries hold each stay about twice.
 OVERLAP = 2
 
+# An extract covers the months that have at least this share of the rows of its busiest; the rest came late.
+COVERED_SHARE = 1 / 3
+
+_UNDATED = "undated"
 _DELIVERY = ("provnum", "batch_no")
 _TRAIT = ("aspect", "trait")
 
 
 def _traits() -> Column:
-    """What there is to notice about a row: that it exists, which fields it lacks, and its codes."""
+    """What there is to notice about a row: its discharge month, which fields it lacks, and its codes."""
     parsers = {**dict.fromkeys(HEADER_DATES, parse_date), "totalclm": parse_number}
     codes = {**{name: F.col(name) for name in ATTRIBUTES}, "prdiag chapter": F.substring("prdiag", 1, 1)}
     traits = [
-        ("volume", F.lit("rows")),
+        ("volume", or_default(F.trunc(parse_date("disdate"), "month").cast("string"), _UNDATED)),
         *[("fill", F.when(F.isnull(name), f"{name} missing")) for name in (*HEADER_COLUMNS[1:], "prdiag", "prproc")],
         *[("fill", F.when(is_malformed(name, parse), f"{name} malformed")) for name, parse in parsers.items()],
         *[("mix", F.concat(F.lit(f"{name} "), code)) for name, code in codes.items()],
@@ -44,33 +48,71 @@ def _deviance(observed: Column, expected: Column) -> Column:
     return F.greatest(2 * (surprise - observed + expected), F.lit(0.0))
 
 
-def _volume_scores(sizes: DataFrame) -> DataFrame:
-    """Each delivery's rows against the provider's median share of an extract, absent deliveries included."""
-    batches = sizes.groupBy("batch_no").agg(F.sum("row_count").alias("batch_rows"))
-    all_batches = batches.agg(F.collect_list(F.struct(*batches.columns))).scalar()
-    providers = sizes.groupBy("provnum").agg(F.min("batch_no").alias("since")).withColumn("batches", all_batches)
-    due = providers.select("provnum", "since", F.inline("batches")).where("batch_no >= since")
-    deliveries = lookup_join(due, sizes, _DELIVERY).fillna({"row_count": 0})
-    usual_share = F.median(F.col("row_count") / F.col("batch_rows")).over(Window.partitionBy("provnum"))
+def _extract_lengths(months: DataFrame) -> DataFrame:
+    """Each extract's ``turn`` and the number of ``months`` that it covers, which does not depend on its size.
+
+    One that covers fewer months than most is taken to have lost some.
+    """
+    dated_rows = F.sum(F.when(F.col("trait") != _UNDATED, F.col("rows"))).alias("rows")
+    busiest = F.max("rows").over(Window.partitionBy("batch_no"))
+    lengths = (
+        months.groupBy("batch_no", "trait")
+        .agg(dated_rows)
+        .withColumn("covered", F.col("rows") >= COVERED_SHARE * busiest)
+        .groupBy("batch_no")
+        .agg(F.count_if("covered").alias("months"))
+    )
+    return lengths.select(
+        "batch_no",
+        F.row_number().over(Window.orderBy("batch_no")).alias("turn"),
+        F.greatest("months", F.floor(F.median("months").over(Window.partitionBy())), F.lit(1)).alias("months"),
+    )
+
+
+def _volume_scores(sizes: DataFrame, lengths: DataFrame) -> DataFrame:
+    """Each delivery's rows against the provider's own median rows per month, absent deliveries included."""
+    provider = Window.partitionBy("provnum")
+    sent = sizes.join(lengths, "batch_no").select(
+        "provnum",
+        F.col("row_count").alias("rows_sent"),
+        F.col("turn").alias("sent"),
+        F.median(F.col("row_count") / F.col("months")).over(provider).alias("monthly_rows"),
+        F.lead("turn", default=lengths.count() + 1).over(provider.orderBy("turn")).alias("next"),
+    )
+    due = sent.withColumn("turn", F.explode(F.sequence("sent", F.col("next") - 1))).join(lengths, "turn")
     rows, expected = F.col("row_count"), F.greatest("expected_rows", F.lit(0.5))
     score = F.signum(rows - expected) * F.sqrt(_deviance(rows, expected) / (1 + VOLUME_DRIFT**2 * expected))
-    return deliveries.select(
-        *_DELIVERY, "row_count", (usual_share * F.col("batch_rows")).alias("expected_rows")
+    return due.selectExpr(
+        *_DELIVERY, "IF(turn = sent, rows_sent, 0) AS row_count", "monthly_rows * months AS expected_rows"
     ).withColumn("volume_score", score)
 
 
-def _share_scores(tallies: DataFrame, sizes: DataFrame) -> DataFrame:
+def _trait_cells(tallies: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The rows of each trait in each delivery, with the provider's total and median share of it.
+
+    A trait's absence is unusual only if at least half of the provider's deliveries have it. Only
+    those traits get their zeros, so junk codes never meet the deliveries that lack them.
+    """
+    provider = Window.partitionBy("provnum")
+    comparable = sizes.withColumn("other_rows", F.sum("row_count").over(provider) - F.col("row_count"))
+    comparable = comparable.where("other_rows > 0")
+    traits = tallies.groupBy("provnum", *_TRAIT).agg(F.sum("rows").alias("trait_rows"), F.count("*").alias("seen"))
+    traits = lookup_join(traits, sizes.groupBy("provnum").count()).withColumn("regular", F.expr("2 * seen >= count"))
+    traits, tallies = never_broadcast(traits), never_broadcast(tallies)
+
+    regular = lookup_join(null_safe_join(comparable, traits.where("regular"), ["provnum"]), tallies).fillna({"rows": 0})
+    median = F.median(F.expr("rows / row_count")).over(Window.partitionBy("provnum", *_TRAIT))
+    rare = null_safe_join(tallies, traits.where("NOT regular"), ["provnum", *_TRAIT])
+    rare = null_safe_join(rare, comparable, _DELIVERY).withColumn("median_share", F.lit(0.0))
+    return regular.withColumn("median_share", median).unionByName(rare)
+
+
+def _share_scores(cells: DataFrame) -> DataFrame:
     """Each delivery's most unusual trait of fill and of code mix, against the provider's other deliveries."""
-    usual = tallies.groupBy("provnum", *_TRAIT).agg(F.sum("rows").alias("trait_rows"))
-    other_rows = F.sum("row_count").over(Window.partitionBy("provnum")) - F.col("row_count")
-    comparable = sizes.withColumn("other_rows", other_rows).where("other_rows > 0")
-    cells = null_safe_join(comparable, never_broadcast(usual), ["provnum"])
-    cells = lookup_join(cells, never_broadcast(tallies)).fillna({"rows": 0})
     share, others = F.expr("rows / row_count"), F.expr("(trait_rows - rows) / other_rows")
     # One faulty delivery spoils the others' joint share, and the median is erratic for small
     # deliveries. Any share between the two therefore counts as usual.
-    median = F.median(share).over(Window.partitionBy("provnum", *_TRAIT))
-    cells = cells.withColumn("usual_share", F.sort_array(F.array(share, others, median))[1])
+    cells = cells.withColumn("usual_share", F.sort_array(F.array(share, others, "median_share"))[1])
     here, elsewhere, usual_share = F.col("row_count"), F.col("other_rows") / OVERLAP, F.col("usual_share")
     pooled = (here * share + elsewhere * usual_share) / (here + elsewhere)
     deviance = sum(
@@ -97,8 +139,10 @@ def score_deliveries(extracts: DataFrame, threshold: float = 4.0) -> DataFrame:
     """
     traits = extracts.select(*_DELIVERY, _traits().alias(*_TRAIT)).where(F.isnotnull("trait"))
     tallies = checkpoint(traits.groupBy(*_DELIVERY, *_TRAIT).agg(F.count("*").alias("rows")))
-    sizes = tallies.where("aspect = 'volume'").selectExpr(*_DELIVERY, "rows AS row_count")
-    scored = lookup_join(_volume_scores(sizes), _share_scores(tallies.where("aspect != 'volume'"), sizes))
+    months = tallies.where("aspect = 'volume'")
+    sizes = months.groupBy(*_DELIVERY).agg(F.sum("rows").alias("row_count"))
+    volumes = _volume_scores(sizes, checkpoint(_extract_lengths(months)))
+    scored = lookup_join(volumes, _share_scores(_trait_cells(tallies.where("aspect != 'volume'"), sizes)))
     alarms = [F.when(F.abs(f"{aspect}_score") > threshold, aspect) for aspect in ("volume", "fill", "mix")]
     reasons = F.nullif(F.concat_ws(", ", *alarms), F.lit(""))
     return scored.withColumns({"reasons": reasons, "anomalous": reasons.isNotNull()})

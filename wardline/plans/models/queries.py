@@ -11,3 +11,8 @@ from wardline.sources.encounters import load_extracts
 def anomalous_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery, flagged if its volume, fill rates or code mix is unusual for its provider."""
     return score_deliveries(load_extracts(spark, data_dir))
+
+
+def anomalous_monthly_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every provider's monthly file, flagged if its volume, fill rates or code mix is unusual for it."""
+    return score_deliveries(load_extracts(spark, data_dir, "monthly_deliveries"))
