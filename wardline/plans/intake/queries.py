@@ -109,7 +109,7 @@ def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields on which each provider's kinds of submission contradict each other."""
-    return submissions.source_disagreements(_all_sources(spark, data_dir))
+    return submissions.source_disagreements(*_all_sources(spark, data_dir).values())
 
 
 def padded_keys(spark: SparkSession, data_dir: str) -> DataFrame:

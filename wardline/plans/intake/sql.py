@@ -169,15 +169,22 @@ SOURCE_OVERLAP = statement(f"""
 """)
 
 SOURCE_DISAGREEMENTS = statement(f"""
-    WITH cells AS (
-        SELECT kind, provnum, pcn,
-               unnest(['mrn', 'dob', 'sex', 'admdate', 'disdate', 'status', 'totalclm', 'paycode1']) AS field_name,
-               unnest([mrn, dob, sex, admdate, disdate, status, totalclm, paycode1]) AS cell
-        FROM (SELECT 1 AS kind, {HEADER} FROM extracts UNION ALL SELECT 2, {HEADER} FROM legacy_converted
-              UNION ALL SELECT 3, {HEADER} FROM clean_discharges))
+    WITH latest AS (
+        SELECT 1 AS kind, {HEADER} FROM current_encounters
+        UNION ALL SELECT 2, {HEADER} FROM legacy_converted
+            QUALIFY line_id = max(line_id) OVER (PARTITION BY provnum, pcn)
+        UNION ALL SELECT 3, {HEADER} FROM clean_discharges),
+    coarse AS (
+        SELECT * REPLACE (
+            left(zip, 5) AS zip, if(race IN ('6', '9'), NULL, race) AS race, if(kind = 2, NULL, spttype) AS spttype)
+        FROM latest WHERE provnum IS NOT NULL AND pcn IS NOT NULL),
+    stated AS (
+        SELECT provnum, pcn, field_name, min(cell) AS cell
+        FROM (UNPIVOT coarse ON COLUMNS(* EXCLUDE (kind, provnum, pcn)) INTO NAME field_name VALUE cell)
+        GROUP BY kind, provnum, pcn, field_name HAVING count(DISTINCT cell) = 1)
     SELECT provnum, field_name, count(*) AS compared, {count_if("variants > 1")} AS disagreements
-    FROM (SELECT provnum, field_name, count(DISTINCT cell) AS variants FROM cells WHERE COLUMNS(*) IS NOT NULL
-          GROUP BY provnum, pcn, field_name HAVING count(DISTINCT kind) > 1)
+    FROM (SELECT provnum, field_name, count(DISTINCT cell) AS variants FROM stated
+          GROUP BY provnum, pcn, field_name HAVING count(*) > 1)
     GROUP BY ALL
 """)
 

@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardline.functions.recodes import recode_values
+from wardline.functions.stays import short_zip
 from wardline.functions.values import parse_date
-from wardline.layout import ENCOUNTER_KEY
-from wardline.operators.columns import union_labelled
-from wardline.operators.dedupe import count_copies, duplicate_counts
+from wardline.layout import ENCOUNTER_KEY, HEADER_COLUMNS
+from wardline.operators.columns import union_by_name, union_labelled
+from wardline.operators.dedupe import count_copies, duplicate_counts, keep_last
 from wardline.operators.profiling import profile_columns
 from wardline.operators.records import record_digest
-from wardline.plans.encounters import has_key
+from wardline.plans.encounters import current_encounters, has_key
+from wardline.plans.intake.legacy import RACE_CODES, UNKNOWN_RACE
 from wardline.plans.intake.split import SplitSubmission
+from wardline.workspace import checkpoint
 
-# Header fields on which all kinds of submission should agree. Conversion cuts ZIP and regroups race.
-COMPARED_FIELDS = ("mrn", "dob", "sex", "admdate", "disdate", "status", "totalclm", "paycode1")
+COMPARED_FIELDS = tuple(name for name in HEADER_COLUMNS if name not in ENCOUNTER_KEY)
 
 
 def extract_duplicate_counts(extracts: DataFrame) -> DataFrame:
@@ -60,20 +63,33 @@ def source_overlap(sources: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def source_disagreements(sources: Mapping[str, DataFrame], fields: Sequence[str] = COMPARED_FIELDS) -> DataFrame:
-    """Per provider and field, how often encounters that come in several sources are sent with different values.
+def _comparable(current: DataFrame) -> DataFrame:
+    """Header values as coarse as conversion leaves them: short ZIP codes, and race regrouped or else not stated."""
+    race = F.nullif(recode_values("race", RACE_CODES), F.lit(UNKNOWN_RACE))
+    return current.select(*HEADER_COLUMNS).withColumns({"zip": short_zip("zip"), "race": race})
 
-    An encounter is ``compared`` on a field that at least two sources fill.
+
+def source_disagreements(extracts: DataFrame, converted: DataFrame, discharges: DataFrame) -> DataFrame:
+    """Per provider and header field, how often the kinds of submission now state different values for an encounter.
+
+    Extracts and legacy lines count with their last row, so a correction is no contradiction. Split
+    discharges have no order and state a value only if their rows agree on it. An encounter is
+    ``compared`` on a field that at least two kinds state.
     """
-    rows = union_labelled(
-        {1 << place: df.select(*ENCOUNTER_KEY, *fields) for place, df in enumerate(sources.values())}, "source_bit"
+    # Conversion sets the patient type itself, so legacy lines do not state one.
+    legacy = keep_last(converted.select("line_id", *HEADER_COLUMNS), ENCOUNTER_KEY, ["line_id"])
+    legacy = checkpoint(legacy.withColumn("spttype", F.lit(None).cast("string")))
+    agreed = [F.when(F.min(name) == F.max(name), F.min(name)).alias(name) for name in COMPARED_FIELDS]
+    stated = union_by_name(
+        [
+            _comparable(current_encounters(extracts, *COMPARED_FIELDS)),
+            _comparable(legacy),
+            _comparable(discharges).groupBy(*ENCOUNTER_KEY).agg(*agreed),
+        ]
     )
-    differences = [
-        F.when(F.bit_count(F.bit_or(F.when(F.isnotnull(name), F.col("source_bit")))) > 1, F.min(name) != F.max(name))
-        for name in fields
-    ]
-    encounters = _per_encounter(rows, *[differs.alias(name) for name, differs in zip(fields, differences)])
-    cells = encounters.unpivot("provnum", list(fields), "field_name", "differs").dropna()
+    differences = [F.when(F.count(name) > 1, F.min(name) != F.max(name)).alias(name) for name in COMPARED_FIELDS]
+    encounters = stated.where(has_key()).groupBy(*ENCOUNTER_KEY).agg(*differences)
+    cells = encounters.unpivot("provnum", list(COMPARED_FIELDS), "field_name", "differs").dropna()
     return cells.groupBy("provnum", "field_name").agg(
         F.count("*").alias("compared"), F.count_if("differs").alias("disagreements")
     )

@@ -16,17 +16,23 @@ def name_mismatches(results: DataFrame, hospitals: DataFrame) -> DataFrame:
     Bundles are filled by name, so a name that is spelled differently empties a dashboard without an error.
     """
     facility = ["medicare_id", "facility_name"]
-    listings = hospitals.select(*facility).dropna().distinct()
-    by_id = listings.groupBy("medicare_id").agg(F.min("facility_name").alias("rostered_name"))
-    by_name = listings.groupBy("facility_name").agg(F.count("*").alias("owners"), F.min("medicare_id").alias("owner"))
-    counts = results.dropna(subset=["medicare_id"]).groupBy(*facility).agg(F.count("*").alias("row_count"))
+    listings = hospitals.select(*facility).distinct()
+    by_id = listings.dropna(subset="medicare_id").groupBy("medicare_id").agg(
+        F.min("facility_name").alias("rostered_name")
+    )
+    by_name = listings.dropna(subset="facility_name").groupBy("facility_name").agg(
+        F.count("medicare_id").alias("owners"), F.min("medicare_id").alias("owner")
+    )
+    counts = results.groupBy(*facility).agg(F.count("*").alias("row_count"))
     problem = (
         F.when(F.col("owners") > 1, "shared_name")
+        .when(F.isnull("medicare_id"), F.when(F.isnull("owners"), "no_id"))
         .when(F.col("owner") != F.col("medicare_id"), "name_of_another")
-        .when(F.isnull("rostered_name"), "not_rostered")
+        .when(~F.col("rostered"), "not_rostered")
+        .when(F.isnull("rostered_name"), "rostered_without_name")
         .when(F.isnull("owner"), "name_differs")
     )
-    checked = lookup_join(lookup_join(counts, by_id), by_name)
+    checked = lookup_join(lookup_join(counts, by_id, marker="rostered"), by_name)
     return checked.select(*facility, "rostered_name", problem.alias("problem"), "row_count").dropna(subset=["problem"])
 
 

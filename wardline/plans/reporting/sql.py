@@ -8,7 +8,7 @@ FACILITY = ", ".join(FACILITY_COLUMNS)
 _NOT_INFECTION = """(metric_code IS NULL
     OR metric_code NOT IN ('I', 'I-CAUTI', 'I-CDIFF', 'I-CLABSI', 'I-MRSA', 'I-SSI-CS', 'I-SSI-HY'))"""
 _MAJOR = "metric_code IN ('M', 'C', 'A', '$', 'R', 'H', 'OM', 'O', 'MSPB', '30D M', '30D R', '30D RS')"
-_REPORT_CODE = """CASE metric_code WHEN 'M30' THEN '30D M' WHEN 'R30' THEN '30D R' WHEN 'RS30' THEN '30D RS'
+REPORT_CODE = """CASE metric_code WHEN 'M30' THEN '30D M' WHEN 'R30' THEN '30D R' WHEN 'RS30' THEN '30D RS'
     WHEN 'L' THEN 'A' WHEN 'S' THEN 'H' ELSE metric_code END"""
 _REPORT_TITLE = """CASE
     WHEN regexp_full_match(metric_description, '30 Day Mortality - (Heart Attack|Heart Failure|Pneumonia)')
@@ -27,7 +27,7 @@ def _prepared(sheet: str, measures: tuple[str, ...], added: str) -> str:
                   expected_src / nullif(qualified, 0) AS average_expected"""
     return f"""
         SELECT {added.format(f"*, {averages}")}
-        FROM (SELECT * REPLACE ({_REPORT_CODE} AS metric_code, {_REPORT_TITLE} AS metric_description, {typed})
+        FROM (SELECT * REPLACE ({REPORT_CODE} AS metric_code, {_REPORT_TITLE} AS metric_description, {typed})
               FROM {sheet} WHERE benchmark_name = 'Top Decile' AND {_NOT_INFECTION})"""
 
 
@@ -50,7 +50,7 @@ _VIEWS = {
               SELECT {FACILITY}, year_quarter, cohort, benchmark_name FROM facts JOIN cohorts ON parent = metric_code) s
         LEFT JOIN titles ON code = metric_code""",
     "quarter_points": f"""
-        SELECT medicare_id, {_REPORT_CODE} AS metric_code, year_quarter,
+        SELECT medicare_id, {REPORT_CODE} AS metric_code, year_quarter,
                4 * try_cast(year_quarter[:4] AS INTEGER) + try_cast(year_quarter[7] AS INTEGER) AS place,
                {number("observed_src")} AS observed_src, {number("expected_src")} AS expected_src,
                {number("oe_ratio_src")} AS oe_ratio_src
@@ -108,7 +108,7 @@ BENCHMARK_BALANCE = report_statement(f"""
 
 METRIC_RECODE_AUDIT = report_statement(f"""
     SELECT table_name, metric_code AS code_before, metric_description AS title_before,
-           {_REPORT_CODE} AS code_after, {_REPORT_TITLE} AS title_after,
+           {REPORT_CODE} AS code_after, {_REPORT_TITLE} AS title_after,
            count(*) AS row_count, count(medicare_id) AS rows_with_id,
            code_before IS DISTINCT FROM code_after OR title_before IS DISTINCT FROM title_after AS changed
     FROM both_sheets WHERE benchmark_name = 'Top Decile' GROUP BY table_name, metric_code, metric_description
@@ -192,18 +192,19 @@ HAI_SIR_INTERVALS = report_statement("""
 """)
 
 ROSTER_NAME_MISMATCHES = report_statement("""
-    WITH listings AS (
-        SELECT DISTINCT medicare_id AS id, facility_name AS name FROM clean_hospitals
-        WHERE medicare_id IS NOT NULL AND facility_name IS NOT NULL),
+    WITH listings AS (SELECT DISTINCT medicare_id AS id, facility_name AS name FROM clean_hospitals),
     results AS (
         SELECT medicare_id, facility_name, (SELECT min(name) FROM listings WHERE id = medicare_id) AS rostered_name,
-               (SELECT list(id) FROM listings WHERE name = facility_name) AS owners, count(*) AS row_count
-        FROM both_sheets WHERE benchmark_name = 'Top Decile' AND medicare_id IS NOT NULL
-        GROUP BY medicare_id, facility_name)
+               (SELECT list(id) FROM listings WHERE name = facility_name AND id IS NOT NULL) AS owners,
+               EXISTS (FROM listings WHERE id = medicare_id) AS rostered,
+               EXISTS (FROM listings WHERE name = facility_name) AS has_bundle, count(*) AS row_count
+        FROM both_sheets WHERE benchmark_name = 'Top Decile' GROUP BY medicare_id, facility_name)
     SELECT medicare_id, facility_name, rostered_name,
-           CASE WHEN len(owners) > 1 THEN 'shared_name' WHEN owners IS NOT NULL THEN 'name_of_another'
-                WHEN rostered_name IS NULL THEN 'not_rostered' ELSE 'name_differs' END AS problem, row_count
-    FROM results WHERE owners IS DISTINCT FROM [medicare_id]
+           CASE WHEN len(owners) > 1 THEN 'shared_name' WHEN medicare_id IS NULL THEN if(has_bundle, NULL, 'no_id')
+                WHEN owners IS NOT NULL THEN if(owners = [medicare_id], NULL, 'name_of_another')
+                WHEN NOT rostered THEN 'not_rostered' WHEN rostered_name IS NULL THEN 'rostered_without_name'
+                ELSE 'name_differs' END AS problem, row_count
+    FROM results WHERE problem IS NOT NULL
 """)
 
 QUARTERS_AVAILABLE_AUDIT = report_statement(f"""

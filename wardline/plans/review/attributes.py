@@ -92,13 +92,14 @@ def lookup_match_audit(records: DataFrame, lookups: DataFrame) -> DataFrame:
     )
 
 
-def code_list_audit(extracts: DataFrame, lookups: DataFrame) -> DataFrame:
-    """The entries of the five code lists that need a keeper's attention, with the submitted rows they affect.
+def code_list_audit(extracts: DataFrame, metric_codes: DataFrame, lookups: DataFrame) -> DataFrame:
+    """The entries of all code lists that need a keeper's attention, with the submitted rows they affect.
 
-    A code that is listed twice doubles its records when they are described, and one without a
-    description drops them from the attribute summary.
+    A code that is listed twice doubles its records or trend rows, and one without a description drops
+    them from reports. ``metric_codes`` has the report code of each row of the metric sheets.
     """
-    entries = _listings(lookups).groupBy(*_FIELD).agg(
+    uses = value_counts(extracts, LISTED_ATTRIBUTES).union(value_counts(metric_codes.toDF("metric"), ["metric"]))
+    entries = lookups.selectExpr("list_name AS field_name", "code AS field_value", "description").groupBy(*_FIELD).agg(
         F.count("*").alias("listings"), F.count_distinct("description").alias("descriptions")
     )
     problem = (
@@ -107,7 +108,7 @@ def code_list_audit(extracts: DataFrame, lookups: DataFrame) -> DataFrame:
         .when(F.col("descriptions") == 0, "no_description")
         .when(F.isnull("record_count"), "unused")
     )
-    audited = lookup_join(entries, value_counts(extracts, LISTED_ATTRIBUTES)).select(
+    audited = lookup_join(entries, uses).select(
         F.col("field_name").alias("list_name"),
         F.col("field_value").alias("code"),
         problem.alias("problem"),

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.defaults import ORGANIZATION
+from wardline.functions.recodes import recode_values
 from wardline.layout import DIAGNOSES, ENCOUNTER_KEY, HEADER_COLUMNS, PRINCIPAL_CODES, PROCEDURES
+from wardline.operators.columns import union_by_name
 from wardline.operators.profiling import value_distribution
 from wardline.plans.encounters import distinct_records
+from wardline.plans.reporting.catalog import REPORT_CODES
 from wardline.plans.review import attributes, audits, tables
 from wardline.sources.encounters import load_extracts
 from wardline.sources.tables import load_table
@@ -93,4 +96,7 @@ def charge_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def code_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code list entries that are doubled, incomplete or unused."""
-    return attributes.code_list_audit(load_extracts(spark, data_dir), load_table(spark, data_dir, "code_lookups"))
+    sheets = union_by_name(load_table(spark, data_dir, table) for table in ("facility_metrics", "quarterly_metrics"))
+    codes = sheets.select(recode_values("metric_code", REPORT_CODES))
+    lookups = load_table(spark, data_dir, "code_lookups")
+    return attributes.code_list_audit(load_extracts(spark, data_dir), codes, lookups)

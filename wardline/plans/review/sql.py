@@ -1,6 +1,7 @@
 """What the review tables and audits return, in DuckDB SQL."""
 
 from wardline.layout import CHARGES, DIAGNOSES, PROCEDURES
+from wardline.plans.reporting.sql import REPORT_CODE
 from wardline.plans.sql import count_if, date, number, quoted, slots, statement
 
 _ATTRIBUTE_VALUES = """(
@@ -159,17 +160,18 @@ CHARGE_RECONCILIATION = statement(f"""
           WHERE amount IS NOT NULL GROUP BY provnum, pcn, charge)
 """)
 
-CODE_LIST_AUDIT = statement("""
+CODE_LIST_AUDIT = statement(f"""
     WITH uses AS (
         SELECT unnest(['admsrc', 'admtype', 'paycode1', 'status', 'race']) AS field_name,
                unnest([admsrc, admtype, paycode1, status, race]) AS field_value
-        FROM extracts),
+        FROM extracts
+        UNION ALL SELECT 'metric', {REPORT_CODE} FROM clean_facility_metrics
+        UNION ALL SELECT 'metric', {REPORT_CODE} FROM clean_quarterly_metrics),
     entries AS (
         SELECT list_name, code, count(*) AS listings, count(DISTINCT description) AS descriptions,
                (SELECT count(*) FROM uses
                 WHERE field_name = list_name AND field_value IS NOT DISTINCT FROM code) AS row_count
-        FROM clean_lookups WHERE list_name IN ('admsrc', 'admtype', 'paycode1', 'status', 'race')
-        GROUP BY list_name, code)
+        FROM clean_lookups GROUP BY list_name, code)
     SELECT list_name, code,
            CASE WHEN listings > 1 THEN 'listed_twice' WHEN code IS NULL THEN 'no_code'
                 WHEN descriptions = 0 THEN 'no_description' WHEN row_count = 0 THEN 'unused' END AS problem,
