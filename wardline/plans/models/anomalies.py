@@ -77,11 +77,14 @@ def _volume_scores(sizes: DataFrame, lengths: DataFrame) -> DataFrame:
         F.col("row_count").alias("rows_sent"),
         F.col("turn").alias("sent"),
         F.median(F.col("row_count") / F.col("months")).over(provider).alias("monthly_rows"),
+        F.sum("months").over(provider).alias("all_months"),
         F.lead("turn", default=lengths.count() + 1).over(provider.orderBy("turn")).alias("next"),
     )
     due = sent.withColumn("turn", F.explode(F.sequence("sent", F.col("next") - 1))).join(lengths, "turn")
     rows, expected = F.col("row_count"), F.greatest("expected_rows", F.lit(0.5))
-    score = F.signum(rows - expected) * F.sqrt(_deviance(rows, expected) / (1 + VOLUME_DRIFT**2 * expected))
+    # What is expected of a long extract is itself uncertain if it comes from a few short ones.
+    guesswork = OVERLAP * F.col("months") / F.greatest(F.col("all_months") - F.col("months"), F.lit(1))
+    score = F.signum(rows - expected) * F.sqrt(_deviance(rows, expected) / (1 + guesswork + VOLUME_DRIFT**2 * expected))
     return due.selectExpr(
         *_DELIVERY, "IF(turn = sent, rows_sent, 0) AS row_count", "monthly_rows * months AS expected_rows"
     ).withColumn("volume_score", score)
