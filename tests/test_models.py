@@ -74,6 +74,17 @@ def test_one_mistyped_century_does_not_wreck_expected_stays(make_extracts):
     assert expected.between(1, 20).all()
 
 
+def test_a_rare_procedure_among_thousands_moves_the_expected_stay(make_extracts):
+    def encounter(number: int) -> dict:
+        procedure, day = ("RARE", 31) if number < 3 else (f"P{number % 1_500}", 3 + number % 3)
+        dates = {"admdate": "01012022", "disdate": f"01{day:02}2022"}
+        return {"provnum": "1", "pcn": str(number), "prproc": procedure, **dates}
+
+    cases = risk.stay_cases(make_extracts(*map(encounter, range(3_000)))).checkpoint()
+    expected = dict(rows(risk.score_stay(risk.fit_stay(cases), cases), "pcn", "expected_los"))
+    assert expected["0"] > 1.5 * expected["7"]
+
+
 def test_a_model_needs_past_encounters(make_extracts):
     with pytest.raises(InputError):
         risk.fit_stay(risk.stay_cases(make_extracts()))

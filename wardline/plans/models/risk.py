@@ -1,12 +1,16 @@
-"""Expected deaths and days of stay, learned from the case mix of past encounters."""
+"""Expected deaths and days of stay, learned from the case mix of past encounters.
+
+Every code and age counts, however rare: terms are hashed, so there is no vocabulary to cut, and
+penalties keep the weights of thinly supported terms small.
+"""
 
 from __future__ import annotations
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,9 +22,7 @@ from wardline.operators.checks import totals
 from wardline.operators.ordering import so_far
 from wardline.plans.encounters import current_encounters
 
-OLDEST_AGE = 110
-LONGEST_STAY = 365
-MIN_TERM_CASES = 10
+HASHED_TERMS = 2**14
 
 _NUMBERS = ("age", "diagnoses", "log_diagnoses", "complications")
 
@@ -31,8 +33,7 @@ def _term(prefix: str, value: Column | str) -> Column:
 
 def _case_mix(*more_terms: Column) -> list[Column]:
     """What is known about a case, as a set of ``terms`` and a few numbers of about unit size."""
-    years = stays.age_in_years("dob", "admdate", rounded=False)
-    age = F.when(years.between(0, OLDEST_AGE), years)
+    age = stays.age_in_years("dob", "admdate", rounded=False)
     header = F.array(
         _term("decade", or_default(F.floor(age / 10), -1)),
         *[_term(name, or_default(name, "")) for name in ("sex", "admtype", "admsrc")],
@@ -44,7 +45,8 @@ def _case_mix(*more_terms: Column) -> list[Column]:
     depth = stays.filled_slots(DIAGNOSES.codes)
     return [
         F.array_compact(F.concat(header, secondary, *more_terms)).alias("terms"),
-        or_default(age / 25, 0.0).alias("age"),
+        # Nearly linear over a lifetime, and level beyond it, so that a mistyped birth year has little leverage.
+        or_default(6 * F.tanh(age / 150), 0.0).alias("age"),
         (depth / 5).alias("diagnoses"),
         F.log1p(depth).alias("log_diagnoses"),
         F.log1p(F.size(F.filter(DIAGNOSES.details, lambda poa: poa == "N"))).alias("complications"),
@@ -58,10 +60,10 @@ def _encounters(extracts: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def _fit(cases: DataFrame, learner: Estimator, max_terms: int) -> PipelineModel:
+def _fit(cases: DataFrame, learner: Estimator) -> PipelineModel:
     if cases.isEmpty():
         raise InputError("there are no past encounters to learn from")
-    terms = CountVectorizer(inputCol="terms", outputCol="flags", vocabSize=max_terms, minDF=MIN_TERM_CASES, binary=True)
+    terms = HashingTF(inputCol="terms", outputCol="flags", numFeatures=HASHED_TERMS, binary=True)
     features = VectorAssembler(inputCols=["flags", *_NUMBERS], outputCol="features")
     return Pipeline(stages=[terms, features, learner]).fit(cases)
 
@@ -75,7 +77,7 @@ def mortality_cases(extracts: DataFrame) -> DataFrame:
 def fit_mortality(cases: DataFrame) -> PipelineModel:
     """A logistic regression with a lasso penalty, which leaves out the many terms that tell nothing."""
     learner = LogisticRegression(labelCol="died", family="binomial", regParam=0.002, elasticNetParam=1.0, maxIter=20)
-    return _fit(cases, learner, max_terms=20_000)
+    return _fit(cases, learner)
 
 
 def score_mortality(model: PipelineModel, cases: DataFrame) -> DataFrame:
@@ -107,17 +109,20 @@ def stay_cases(extracts: DataFrame) -> DataFrame:
 
 
 def fit_stay(cases: DataFrame) -> PipelineModel:
-    """A Poisson regression, whose predictions are positive and add up to the days it learned from.
+    """A ridge regression of the logarithm of the stay, on which even a mistyped century is a modest error.
 
-    It learns from no more than a year of any stay, because one mistyped century would wreck the fit.
+    A last stage turns the prediction into the mean of a log-normal stay with the residuals' variance.
     """
-    learner = GeneralizedLinearRegression(labelCol="los", family="poisson", regParam=0.02, maxIter=25, tol=1e-2)
-    return _fit(cases.withColumn("los", F.least("los", F.lit(LONGEST_STAY))), learner, max_terms=500)
+    learner = LinearRegression(labelCol="log_los", regParam=0.001, standardization=False, solver="l-bfgs", maxIter=30)
+    model = _fit(cases.withColumn("log_los", F.log("los")), learner)
+    variance = model.stages[-1].summary.meanSquaredError
+    days = SQLTransformer(statement=f"SELECT *, exp(prediction + {variance / 2}D) AS expected_los FROM __THIS__")
+    return PipelineModel([*model.stages, days])
 
 
 def score_stay(model: PipelineModel, cases: DataFrame) -> DataFrame:
     """Each case's expected days of stay."""
-    return model.transform(cases).select(*ENCOUNTER_KEY, "los", F.col("prediction").alias("expected_los"))
+    return model.transform(cases).select(*ENCOUNTER_KEY, "los", "expected_los")
 
 
 def stay_performance(scores: DataFrame, past: DataFrame) -> dict[str, float | None]:
