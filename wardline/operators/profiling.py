@@ -31,20 +31,16 @@ def _per_column(df: DataFrame, columns: Sequence[str], *aggregates: Column) -> D
     return names.join(cells.groupBy("place").agg(*aggregates), "place", "left")
 
 
-def profile_columns(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
-    """Filled, null and marker counts and the longest value of each text column.
-
-    ``weight`` names a column that says how many rows each row stands for.
-    """
-    rows = F.col(weight) if weight else F.lit(1)
+def profile_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Filled, null and marker counts and the longest value of each text column."""
     marker = F.col("is_marker")
     profile = _per_column(
         df,
         columns,
-        F.sum(F.when(~marker, rows)).alias("filled"),
-        F.sum(F.when(marker, rows)).alias("markers"),
+        F.count_if(~marker).alias("filled"),
+        F.count_if(marker).alias("markers"),
         F.max(F.when(~marker, F.length("value"))).alias("max_length"),
-    ).withColumn("total_rows", df.agg(or_default(F.sum(rows), 0)).scalar())
+    ).withColumn("total_rows", df.agg(F.count("*")).scalar())
     return profile.select(
         "column_name",
         (F.col("place") + 1).alias("column_no"),
