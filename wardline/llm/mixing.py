@@ -32,7 +32,7 @@ class Targets:
 
     Weights of domains that the classifier does not know, or that are no document's likeliest, are
     dropped and the others rescaled. ``total_tokens`` defaults to the size of the corpus, or less where
-    a domain would otherwise need more than ``max_rate`` times its supply.
+    a domain would otherwise need more than ``max_rate`` times what its own documents hold of it.
     """
 
     weights: Mapping[str, float] = field(default_factory=dict)
@@ -46,7 +46,8 @@ class Targets:
         if min(self.weights.values(), default=0) < 0 or self.max_rate <= 0:
             raise ValueError("weights must not be negative, and the highest rate must be positive")
 
-    def tokens(self, domains: Sequence[str], supply: np.ndarray, present: np.ndarray) -> np.ndarray:
+    def tokens(self, domains: Sequence[str], supply: np.ndarray, own: np.ndarray) -> np.ndarray:
+        present = own > 0
         shares = np.array([self.weights.get(domain, 0.0) for domain in domains]) * present
         free = np.array([domain not in self.weights for domain in domains]) * present * supply**self.flattening
         if free.any():
@@ -54,7 +55,7 @@ class Targets:
         if not shares.any():
             return shares
         shares = shares / shares.sum()
-        feasible = self.max_rate * (supply[shares > 0] / shares[shares > 0]).min()
+        feasible = self.max_rate * (own[shares > 0] / shares[shares > 0]).min()
         return shares * (min(supply.sum(), feasible) if self.total_tokens is None else self.total_tokens)
 
 
@@ -88,10 +89,12 @@ def _domain_totals(docs: DataFrame, domains: Sequence[str], rate: Column) -> np.
     return np.array([total or 0.0 for total in totals.first()])
 
 
-def _present(docs: DataFrame, domains: Sequence[str]) -> np.ndarray:
+def _own_supply(docs: DataFrame, domains: Sequence[str]) -> np.ndarray:
+    """Each domain's expected tokens within the documents whose likeliest domain it is."""
     odds = F.map_values("posterior")
-    likeliest = docs.where("n_tokens > 0").agg(F.collect_set(F.array_position(odds, F.array_max(odds)) - 1))
-    return np.isin(np.arange(len(domains)), likeliest.first()[0])
+    likeliest = docs.groupBy(F.array_position(odds, F.array_max(odds)) - 1)
+    own = dict(likeliest.agg(F.sum(F.col("n_tokens") * F.array_max(odds))).collect())
+    return np.array([own.get(number, 0.0) for number in range(len(domains))])
 
 
 def fit_rates(docs: DataFrame, domains: Sequence[str], targets: Targets) -> Column:
@@ -103,7 +106,7 @@ def fit_rates(docs: DataFrame, domains: Sequence[str], targets: Targets) -> Colu
     steps: list[np.ndarray] = []
     supply = _domain_totals(docs, domains, F.lit(1.0)) if domains else np.empty(0)
     if supply.any():
-        wanted = targets.tokens(domains, supply, _present(docs, domains))
+        wanted = targets.tokens(domains, supply, _own_supply(docs, domains))
         slack = targets.tolerance * wanted.sum()
         totals = before = supply * min(1.0, targets.max_rate)
         while len(steps) < targets.max_steps and np.abs(wanted - totals).max() > slack:
