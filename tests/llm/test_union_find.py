@@ -1,0 +1,27 @@
+import random
+
+from tests.llm.corpora import lowest_linked
+from wardline.llm.scratch import Scratch
+from wardline.llm.union_find import union_find
+from wardline.sources.files import list_names
+from wardline.workspace import shared_folder
+
+
+def test_roots_of_a_chain_a_hub_and_random_links(spark):
+    chance = random.Random(1)
+    links = {(node, node + 1) for node in range(60)} | {(300, node) for node in range(100, 160)} | {(7, 7), (500, 500)}
+    links |= {(chance.randrange(400, 480), chance.randrange(400, 480)) for _ in range(60)}
+    nodes = sorted({node for link in links for node in link})
+    expected = lowest_linked(nodes, lambda one, other: (one, other) in links or (other, one) in links)
+    roots = union_find(spark.createDataFrame(sorted(links), "node long, other long")).collect()
+    assert sorted(roots) == [(node, root) for node, root in expected.items() if node != root]
+
+
+def test_scratch_removes_its_own_tables_and_no_others(spark):
+    with Scratch(spark, "outer") as outer:
+        numbers = outer.table(spark.range(3))
+        before = list_names(spark, shared_folder(spark))
+        with Scratch(spark, "inner") as inner:
+            assert inner.table(numbers).count() == 3
+        assert list_names(spark, shared_folder(spark)) == before
+        assert numbers.count() == 3
