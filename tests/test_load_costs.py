@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -44,24 +46,39 @@ LOADS = {
 }
 
 
-def rows_moved(spark) -> dict[int, int]:
-    """The rows that each stage so far has shuffled or written."""
-    context = spark.sparkContext._jsc.sc()
+@contextmanager
+def event_log(spark, folder: Path) -> Iterator[None]:
+    """Write Spark's event log for just this block; for the whole session it would slow all tests down."""
+    folder.mkdir()
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "load", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    listener.start()
     context.listenerBus().waitUntilEmpty()
-    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
-    stages = context.statusStore().stageList(None, False, False, no_quantiles, None).take(200)
-    stages = [stages.apply(place) for place in range(stages.size())]
-    return {stage.stageId(): stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages}
+    context.addSparkListener(listener)
+    try:
+        yield
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+
+
+def rows_shuffled_or_written(log: Path) -> int:
+    return sum(map(int, re.findall(r'Records Written":(\d+)', (log / "load").read_text())))
 
 
 @pytest.mark.parametrize("name", LOADS)
 def test_a_load_moves_no_more_rows_onto_a_history_twenty_times_larger(spark, tmp_path, name):
     costs = []
     for history in (500, 10_000):
-        LOADS[name](encounters(spark, history, 1), tmp_path / str(history))
-        last = max(rows_moved(spark))
-        LOADS[name](encounters(spark, 50, 2), tmp_path / str(history))
-        costs.append(sum(moved for stage, moved in rows_moved(spark).items() if stage > last))
+        store, log = tmp_path / f"store-{history}", tmp_path / f"log-{history}"
+        LOADS[name](encounters(spark, history, 1), store)
+        with event_log(spark, log):
+            LOADS[name](encounters(spark, 50, 2), store)
+        costs.append(rows_shuffled_or_written(log))
     assert 50 <= costs[1] <= 1.2 * costs[0]
 
 
