@@ -90,7 +90,8 @@ def test_a_plain_table_is_reviewed_and_copied_to_a_database(spark, tmp_path, run
     with mock.patch.object(cli, "copy_to_jdbc") as copy:
         run(
             *("review", "table:plain_encounters", "--organization", "Somewhere"),
-            *("--code-lookups", table_path(data_dir, "code_lookups"), "--physicians", table_path(data_dir, "physicians")),
+            *("--code-lookups", table_path(data_dir, "code_lookups")),
+            *("--physicians", table_path(data_dir, "physicians")),
             *("--jdbc-url", "jdbc:example", "--jdbc-properties", text_file("login.txt", "user=nobody", "")),
         )
     review, *target = copy.call_args.args
@@ -137,7 +138,7 @@ def test_reports_are_built_from_sheets_saved_as_csv(spark, tmp_path, run, odd_di
     assert_matches_sql(facility_reports.bundle_contents(release), FACILITY_REPORT_JOB, odd_dir)
 
     run("export", tmp_path / "report", "_2023q2")
-    folder = facility_reports.bundle_path(facility_reports.open_period(spark, str(tmp_path / "export"), "_2023q2"), "007")
+    folder = facility_reports.bundle_path(facility_reports.open_period(spark, f"{tmp_path}/export", "_2023q2"), "007")
     exported = read_delimited(spark, f"{folder}/table_name=facility_details", COMMA)
     assert rows(exported) == rows(facility_reports.read_bundle(release, "007")["facility_details"].drop("fac_id")) != []
 

@@ -112,7 +112,7 @@ def test_a_salted_join_spreads_identical_copies_too(spark, configure):
 
 
 def test_each_hot_key_gets_salts_by_its_size(spark):
-    sized = spark.range(320_000).selectExpr("CASE WHEN id < 105000 THEN -1 WHEN id < 120000 THEN -2 ELSE id % 50 END key")
+    sized = spark.range(320_000).selectExpr("IF(id < 105000, -1, IF(id < 120000, -2, id % 50)) AS key")
     assert joins.hot_keys(sized, ["key"]) == {'{"key":-1}': 11, '{"key":-2}': 2}
 
 

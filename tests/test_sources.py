@@ -95,7 +95,8 @@ def test_a_line_that_would_swallow_or_shift_values_is_refused(spark, tmp_path, l
 
 def test_a_large_file_with_a_stray_quote_is_read_by_several_tasks(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 10_000)
-    (tmp_path / "large.txt").write_text("\n".join(['"n"|note', '0|5" tall', *[f'{n}|"a|""b"' for n in range(1, 5_000)]]))
+    lines = ['"n"|note', '0|5" tall', *[f'{n}|"a|""b"' for n in range(1, 5_000)]]
+    (tmp_path / "large.txt").write_text("\n".join(lines))
     scan = delimited.read_delimited(spark, str(tmp_path / "large.txt"))
     assert scan.select(F.spark_partition_id()).distinct().count() > 3
     assert rows(scan.groupBy("note").count()) == [('5" tall', 1), ('a|"b', 4_999)]

@@ -66,7 +66,8 @@ def test_poa_fill_rate(run):
 
 
 def test_duplicate_counts(run):
-    found = run("duplicate_counts", sent("provnum pcn", "1A", "2A"), split_diagnoses=table("dxsqn dx", "1X", "1X", "1Y"))
+    diagnoses = table("dxsqn dx", "1X", "1X", "1Y")
+    found = run("duplicate_counts", sent("provnum pcn", "1A", "2A"), split_diagnoses=diagnoses)
     assert rows(found.where("total_rows > 0")) == [
         ("encounter_extracts", 2, 2, 0, 0, 0, True),
         ("extracts_by_pcn", 2, 2, 0, 1, 1, False),
@@ -171,17 +172,19 @@ def test_benchmark_balance(run):
 
 
 def test_prepared_facility_metrics(run):
-    metrics = sheet("metric_code qualified observed_src expected_src", "L468", "M01x", "I111") + table("metric_code", "C")
+    metrics = sheet("metric_code qualified observed_src expected_src", "L468", "M01x", "I111")
+    metrics += table("metric_code", "C")
     found = run("prepared_facility_metrics", facility_metrics=metrics)
     assert rows(found, "lu_key", "average_observed", "average_expected") == [("A", 1.5, 2), ("M", None, None)]
 
 
 def test_current_quarter_benchmarks(run):
     periods = [("M", "2023 Q2"), ("M", "2022 Q2"), ("M30", "2022 Q2"), ("M30", "2023 Q2"), ("MSPB", "2020")]
+    peers = table("metric_code winners benchmark_class", ("M", 0.8), ("30D M", 0.7, "A"), sheet_name="class")
     found = run(
         "current_quarter_benchmarks",
         quarterly_metrics=sheet("metric_code year_quarter", *periods, qualified="4", observed_src="2"),
-        peer_benchmarks=table("metric_code winners benchmark_class", ("M", 0.8), ("30D M", 0.7, "A"), sheet_name="class"),
+        peer_benchmarks=peers,
     )
     assert rows(found, "lu_key", "year_quarter", "average_observed", "winners") == [
         ("30D M", "2022 Q2", 0.5, None),
@@ -225,7 +228,8 @@ def infections(*counts: tuple | str) -> list[dict]:
 
 def test_hai_completeness(run):
     counts = infections(*[f"1{measure}12" for measure in "abcdef"], "2a12", "3a10", "4a12")
-    found = run("hai_completeness", infection_counts=counts, hospitals=table("medicare_id facility_name", "1A", "2B", "3C"))
+    hospitals = table("medicare_id facility_name", "1A", "2B", "3C")
+    found = run("hai_completeness", infection_counts=counts, hospitals=hospitals)
     assert rows(found) == [("B", "2", "Year 4", 2, True), ("C", "3", "Year 4", 1, False)]
 
 
@@ -243,7 +247,8 @@ def test_misspelt_diagnoses(run):
 
 
 def test_payer_mix_rollup(run):
-    extracts = sent("provnum totalclm disdate paycode1", ("1", "5", "01012023"), ("1", "7", "02012023", "10"), "21", "2")
+    dated = [("1", "5", "01012023"), ("1", "7", "02012023", "10")]
+    extracts = sent("provnum totalclm disdate paycode1", *dated, "21", "2")
     assert rows(run("payer_mix_rollup", extracts)) == [
         ("all", None, None, None, 4, 13, 100),
         ("payer", "1", 2023, "10", 1, 7, 50),
@@ -273,7 +278,8 @@ def test_daily_census(run):
 def test_overlapping_stays(run):
     spans = [(1, 10), (2, 3), (5, 12), (5, 12), (6, 6), (12, 14)]
     stays = sent("mrn admdate disdate", *[("m", january(start), january(end)) for start, end in spans])
-    assert rows(run("overlapping_stays", monthly_deliveries=stays), "pcn", "overlapping", "earlier_pcn", "overlap_days") == [
+    found = run("overlapping_stays", monthly_deliveries=stays)
+    assert rows(found, "pcn", "overlapping", "earlier_pcn", "overlap_days") == [
         ("1", False, None, None),
         ("2", True, "1", 1),
         ("3", True, "1", 5),
@@ -285,7 +291,8 @@ def test_overlapping_stays(run):
 
 def test_observed_expected_outcomes(run):
     cases = [("1", "A011", "20", 7), ("2", "A012", "01", 3), ("2", "B02", "01", 1)]
-    extracts = sent("provnum prdiag status admdate disdate", *[(*case, january(1), january(end)) for *case, end in cases])
+    stays = [(*case, january(1), january(end)) for *case, end in cases]
+    extracts = sent("provnum prdiag status admdate disdate", *stays)
     assert rows(run("observed_expected_outcomes", extracts)) == [
         ("1", "2023 Q1", 1, 1, 0.5, 2, 6, 4, 1.5),
         ("2", "2023 Q1", 2, 0, 0.5, 0, 3, 5, 0.6),
@@ -300,7 +307,8 @@ def test_late_submissions(run):
 
 
 def test_field_corrections(run):
-    extracts = sent("pcn batch_no sex totalclm secdx2", ("A", 1, "F", "0"), ("A", 3, "F", "0.00"), ("A", 2, None, "0", "X"))
+    versions = [("A", 1, "F", "0"), ("A", 3, "F", "0.00"), ("A", 2, None, "0", "X")]
+    extracts = sent("pcn batch_no sex totalclm secdx2", *versions)
     assert rows(run("field_corrections", extracts)) == [
         (2, "secdx2", 1, 0, 0, 1),
         (2, "sex", 0, 1, 0, 1),
