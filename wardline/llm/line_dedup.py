@@ -2,25 +2,51 @@
 
 Equal lines become one *node*, named by a 64-bit hash. Nodes that agree on a band of their
 signatures share a *bucket*. A bucket is not expanded into pairs: its lines are verified against its
-*pivot*, and only those that this leaves outside the pivot's component meet the other lines. So
-thousands of variants of one line cost as many comparisons, and no link within a bucket is lost.
+*pivot*, so thousands of variants of one line cost as many comparisons. Only the *strays*, which this
+leaves outside the pivot's component, meet the bucket's other lines, in tiles of bounded size and
+through bitmaps that rule out most pairs exactly. No link within a bucket is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.llm.arrays import odd_multipliers
 from wardline.llm.rows import IDENTITY, attach, earliest, identity, text
 from wardline.llm.scratch import Scratch, keep
+from wardline.llm.tiles import TILE, tiled
 from wardline.llm.union_find import union_find, with_root
 from wardline.workspace import checkpoint
 
-CHARACTER_BYTES = 4
+THROWS_PER_BIN = 2
+SAMPLED_EVERY = 128
+HOT_SAMPLE_LINES = 8
+MAX_HOT_BUCKETS = 10_000
+BITMAP_WORDS = 32
+LINES_PER_BLOCK = 512
+
+
+@dataclass(frozen=True)
+class LineSimilarity:
+    """Lines are similar if the Jaccard similarity of their shingles of ``width`` characters reaches ``threshold``."""
+
+    threshold: float = 0.8
+    width: int = 8
+    bands: int = 10
+    band_rows: int = 4
+
+    def __post_init__(self) -> None:
+        if not 0 < self.threshold <= 1 or self.band_rows not in (1, 2, 4, 8):
+            raise ValueError("the threshold must be above 0 and at most 1, and a band have 1, 2, 4 or 8 rows")
+
+    def allows(self, sizes: Column, differing: Column) -> Column:
+        """Whether two sets with ``sizes`` elements together are similar if ``differing`` are in only one."""
+        least, whole = Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+        return differing.cast("long") * (whole + least) <= sizes.cast("long") * (whole - least)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -29,79 +55,128 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    lines = docs.select(*identity(), F.posexplode(F.split(text(), "\n")).alias("line_no", "line"))
-    lines = lines.withColumn("line", F.btrim("line", F.lit(" \t\r"))).where(F.col("line") != "")
-    return lines.withColumn("node", F.xxhash64("line"))
+    docs = docs.select(*identity(), text())
+    lines = docs.select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    # Trimming spaces costs nothing, but trimming other characters walks the whole line.
+    line = F.trim("line")
+    is_padded = line.startswith("\t") | line.startswith("\r") | line.endswith("\t") | line.endswith("\r")
+    lines = lines.withColumn("line", F.when(is_padded, F.btrim(line, F.lit(" \t\r"))).otherwise(line))
+    return lines.where(F.col("line") != "").withColumn("node", F.xxhash64("line"))
+
 
+def _nodes(docs: DataFrame) -> DataFrame:
+    return _lines(docs).groupBy("node").agg(F.first("line").alias("line"))
 
-def _characters(line: str) -> Column:
-    """A line at a fixed width per character, so that cutting a shingle does not walk along it."""
-    return F.encode(line, "UTF-32")
 
+def _shingle_starts(units: Column, width: int, unit_bytes: int) -> Column:
+    """Lines are encoded at a fixed width per character, so that cutting a shingle does not walk along them."""
+    last = F.greatest(F.length(units) - width * unit_bytes + 1, F.lit(1))
+    return F.sequence(F.lit(1), last, F.lit(unit_bytes))
 
-def _shingle_starts(characters: Column, width: int) -> Column:
-    last = F.greatest(F.length(characters) - width * CHARACTER_BYTES + 1, F.lit(1))
-    return F.sequence(F.lit(1), last, F.lit(CHARACTER_BYTES))
 
+def _shingles(line: str, width: int) -> Column:
+    def cut(units: Column) -> Column:
+        starts = _shingle_starts(units, width, 4)
+        return F.transform(starts, lambda start: F.xxhash64(F.substring(units, start, 4 * width)))
 
-def _shingle(characters: Column, start: Column, width: int) -> Column:
-    return F.xxhash64(F.substring(characters, start, width * CHARACTER_BYTES))
+    return _let(F.encode(line, "UTF-32"), cut)
 
 
-def _band_keys(lines: DataFrame, width: int, bands: int, band_rows: int) -> DataFrame:
-    """Each node's ``buckets``. Shingles stream through generated code into running minima and are never stored."""
-    characters = F.col("characters")
-    shingles = (
-        lines.select("node", _characters("line").alias("characters"))
-        .select("node", characters, F.explode(_shingle_starts(characters, width)).alias("start"))
-        .select("node", F.shiftright(_shingle(characters, F.col("start"), width), 32).alias("shingle"))
+def line_buckets(nodes: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The ``bucket`` of each band of each ``node``, by one-permutation MinHash (Dahlgaard et al., 2017).
+
+    A shingle's hash throws it into one row of one band, with a rank, and each row keeps the lowest;
+    an empty row borrows from its neighbours. A short line throws its shingles for several turns, of
+    which later ones rank higher. Throws stream through generated code, and the n-th is aggregated
+    only if its rank is low enough to have a fair chance against the n before it. The characters are
+    UTF-16 units here, which are quicker to encode.
+    """
+    sure = THROWS_PER_BIN * similarity.bands * similarity.band_rows
+    units, turn, start, hashed = map(F.col, ("units", "turn", "start", "hash"))
+    shingles = F.greatest(F.length(units) / 2 - similarity.width + 1, F.lit(1))
+    throws = (
+        nodes.select("node", F.encode("line", "UTF-16LE").alias("units"))
+        .withColumn("turn", F.explode(F.sequence(F.lit(0), ((sure - 1) / shingles).cast("int"))))
+        .withColumn("start", F.explode(_shingle_starts(units, similarity.width, 2)))
+        .select("node", turn, start, F.xxhash64(F.substring(units, start, 2 * similarity.width), turn).alias("hash"))
     )
-    multipliers = (odd_multipliers(bands * band_rows) % 2**31).reshape(bands, band_rows).tolist()
-    keys = [
-        F.xxhash64(F.lit(band), *(F.min((F.col("shingle") * factor).bitwiseAND(2**32 - 1)) for factor in factors))
-        for band, factors in enumerate(multipliers)
-    ]
-    return shingles.groupBy("node").agg(F.array(*keys).alias("buckets"))
-
-
-def _shared_buckets(band_keys: DataFrame, scratch: Scratch) -> DataFrame:
-    """The nodes of all buckets that hold several, with the ``pivot``: the node with most company overall."""
-    entries = scratch.table(band_keys).select("node", F.explode("buckets").alias("bucket"))
-    shared = scratch.table(entries.groupBy("bucket").count().where(F.col("count") > 1))
-    nodes = entries.join(shared.hint("shuffle_hash"), "bucket").groupBy("node")
-    nodes = scratch.table(nodes.agg(F.sum("count").alias("company"), F.collect_list("bucket").alias("buckets")))
-    members = nodes.select("node", "company", F.explode("buckets").alias("bucket"))
+    rank_bits, row_bits = 2**30 - 1, (similarity.band_rows - 1) << 56
+    band = F.shiftright(F.shiftright(hashed, 32).bitwiseAND(2**16 - 1) * similarity.bands, 16).alias("band")
+    throw = hashed.bitwiseAND(row_bits | rank_bits).bitwiseOR(F.shiftleft(turn.cast("long"), 30)).alias("throw")
+    throws = throws.where(hashed.bitwiseAND(rank_bits) * start < 2 * sure << 30).select("node", band, throw)
+    lowest = [F.min(F.col("throw").bitwiseXOR(own << 56)) for own in range(similarity.band_rows)]
+    return throws.groupBy("node", "band").agg(F.xxhash64("band", *lowest).alias("bucket")).drop("band")
+
+
+def _hot_buckets(docs: DataFrame, similarity: LineSimilarity) -> list[int]:
+    """The buckets that a sample shows to be too large for one task. They change the speed, never the result."""
+    sample = _nodes(docs.where(F.xxhash64("text") % SAMPLED_EVERY == 0))
+    sizes = line_buckets(sample, similarity).groupBy("bucket").count().where(F.col("count") >= HOT_SAMPLE_LINES)
+    return [row.bucket for row in sizes.orderBy(F.desc("count")).take(MAX_HOT_BUCKETS)]
+
+
+def _candidates(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each ``node`` that shares ``buckets`` with others, with its ``line`` and a measure of its ``company``."""
+    nodes = _nodes(docs)
+    is_hot = F.col("bucket").isin(_hot_buckets(docs, similarity))
+    size = F.count("*").over(Window.partitionBy(F.when(is_hot, F.col("node")).otherwise(F.col("bucket"))))
+    shared = line_buckets(nodes, similarity).withColumn("size", size).where((F.col("size") > 1) | is_hot)
+    company = F.sum(F.when(is_hot, SAMPLED_EVERY * HOT_SAMPLE_LINES).otherwise(F.col("size"))).alias("company")
+    shared = shared.groupBy("node").agg(company, F.collect_list("bucket").alias("buckets"))
+    return nodes.join(shared.hint("shuffle_hash"), "node")
+
+
+def _members(candidates: DataFrame) -> DataFrame:
+    """Each bucket's ``pivot``, which is its node with the most company, beside each of its other nodes."""
+    members = candidates.select("node", "company", F.explode("buckets").alias("bucket"))
     pivots = checkpoint(members.groupBy("bucket").agg(F.max(F.struct("company", "node")).node.alias("pivot")))
-    return checkpoint(members.join(pivots.hint("shuffle_hash"), "bucket").drop("company"))
+    return checkpoint(members.join(pivots.hint("shuffle_hash"), "bucket").where("node != pivot").drop("company"))
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+def _verified(pairs: DataFrame, candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The pairs of ``node`` and ``other`` whose full shingle sets reach the threshold."""
+    lines = candidates.select("node", "line").hint("shuffle_hash")
+    both = pairs.join(lines, "node").join(lines.toDF("other", "other_line"), "other")
+    sets = F.struct(*(_shingles(line, similarity.width).alias(line) for line in ("line", "other_line")))
+    # The generators keep Spark from working a value out again for each of its uses.
+    both = both.select(*pairs.columns, F.inline(F.array(sets)))
+    common = F.size(F.array_intersect("line", "other_line"))
+    both = both.withColumn("common", F.explode(F.array(common)))
 
-    def shingles(line: str) -> Column:
-        return _let(
-            _characters(line),
-            lambda whole: F.transform(_shingle_starts(whole, width), lambda start: _shingle(whole, start, width)),
-        )
+    def similar(either: Column) -> Column:
+        return similarity.allows(either + F.col("common"), either - F.col("common"))
 
-    def similar(sets: Column) -> Column:
-        common = F.size(F.array_intersect(sets[0], sets[1])).cast("long")
-        either = F.size(F.array_union(sets[0], sets[1])).cast("long")
-        return common * threshold.denominator >= either * threshold.numerator
+    # The union has at most all the shingles, less the common ones. That mostly settles it without building it.
+    at_most = F.size("line") + F.size("other_line") - F.col("common")
+    return both.where(similar(at_most) | similar(F.size(F.array_union("line", "other_line")))).select(*pairs.columns)
 
-    lines = lines.hint("shuffle_hash")
-    both = pairs.join(lines, "node").join(lines.toDF("other", "other_line"), "other")
-    return both.where(_let(F.array(shingles("line"), shingles("other_line")), similar)).select(*pairs.columns)
+
+def _bitmaps(lines: DataFrame, width: int) -> DataFrame:
+    """Each line's number of shingles, and a bitmap in which each of them flips one bit.
+
+    Shared shingles cancel, so two lines differ in at least as many shingles as their bitmaps in bits.
+    """
+    shingles = lines.select("node", F.explode_outer(F.array_distinct(_shingles("line", width))).alias("shingle"))
+    words = shingles.groupBy("node", F.expr(f"pmod(shingle >> 6, {BITMAP_WORDS}) AS word"))
+    words = words.agg(F.count("*").alias("size"), F.expr("bit_xor(1L << int(shingle & 63)) AS bits"))
+    bitmap = F.array(*[F.expr(f"bit_or(if(word = {word}, bits, 0))") for word in range(BITMAP_WORDS)])
+    return words.groupBy("node").agg(F.sum("size").alias("size"), bitmap.alias("bitmap"))
 
 
-def _open_pairs(members: DataFrame, roots: DataFrame) -> DataFrame:
+def _open_pairs(members: DataFrame, roots: DataFrame, candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The pairs within buckets that could still join two components after the pivots have been tried."""
-    members = checkpoint(with_root(with_root(members, roots, "node", "root"), roots, "pivot", "pivot_root"))
-    strays = members.where(F.col("root") != F.col("pivot_root")).select("bucket", "node", "root")
-    others = members.select("bucket", "node", "root", F.col("root") == F.col("pivot_root"))
-    pairs = strays.join(others.toDF("bucket", "other", "other_root", "settled").hint("merge"), "bucket")
-    once = F.col("settled") | (F.col("root") < F.col("other_root"))
-    return checkpoint(pairs.where(once).select("node", "root", "other", "other_root").distinct())
+    members = with_root(with_root(members, roots, "node", "root"), roots, "pivot", "pivot")
+    members = members.selectExpr("bucket AS group", "node", "root", "root = pivot AS settled", "1 AS weight")
+    members = checkpoint(members)
+    tiles = checkpoint(tiled(members, members.where("NOT settled"), LINES_PER_BLOCK, LINES_PER_BLOCK))
+    lines = candidates.join(tiles.select("node").distinct().hint("shuffle_hash"), "node")
+    tiles = checkpoint(tiles.join(_bitmaps(lines, similarity.width).hint("shuffle_hash"), "node"))
+
+    pairs = tiles.where("is_query").alias("a").join(tiles.where("NOT is_query").alias("b").hint("merge"), list(TILE))
+    differing = " + ".join(f"bit_count(a.bitmap[{word}] ^ b.bitmap[{word}])" for word in range(BITMAP_WORDS))
+    pairs = pairs.where("b.settled OR a.root < b.root")
+    pairs = pairs.where(similarity.allows(F.expr("a.size + b.size"), F.expr(differing)))
+    return checkpoint(pairs.selectExpr("a.node", "a.root", "b.node AS other", "b.root AS other_root").distinct())
 
 
 def _surplus_lines(places: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
@@ -125,35 +200,24 @@ def _without_lines(surplus: Column) -> Column:
     )
 
 
-def remove_similar_lines(
-    docs: DataFrame, threshold: float = 0.8, shingle_chars: int = 8, bands: int = 10, band_rows: int = 4
-) -> DataFrame:
+def remove_similar_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """Rewrite ``text`` so that one line of each component of similar lines stays in the corpus.
 
-    Lines end at line feeds and are compared without surrounding spaces, tabs and carriage returns.
-    Two are similar if the Jaccard similarity of their character shingles reaches ``threshold``; a
-    line shorter than a shingle is one shingle. The default bands propose 99.5% of the pairs at a
-    similarity of 0.8, 99.94% at 0.85 and all equal lines. The line that stays is the first in the
-    document with the lowest id. ``removed_lines`` lists the others' numbers, counted from 0.
+    Lines end at line feeds and are compared without surrounding spaces, tabs and carriage returns; one
+    shorter than a shingle is one shingle. The default bands propose 99.5% of the pairs at a similarity
+    of 0.8, 99.9% at 0.85, and all equal lines. The line that stays is the first in the document with
+    the lowest id. ``removed_lines`` lists the others' numbers, counted from 0.
 
     Every row is returned. Blank lines and null or empty texts are left alone, and lines of any length
     are compared whole. Null ids come last. Rows with the same id and text are one document and get the
     same result; different texts under one id are different documents, ordered by their hash.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
-    least = Fraction(str(threshold))
-    lines = _lines(docs)
     with Scratch(docs.sparkSession, "similar-lines") as scratch:
-        members = _shared_buckets(_band_keys(lines, shingle_chars, bands, band_rows), scratch)
-        wanted = checkpoint(members.select("node").distinct()).hint("shuffle_hash")
-        candidates = scratch.table(lines.select("node", "line").join(wanted, "node", "left_semi").distinct())
-        members = members.where(F.col("node") != F.col("pivot"))
-
+        candidates = scratch.table(_candidates(docs, similarity))
+        members = _members(candidates)
         to_pivots = checkpoint(members.select("node", F.col("pivot").alias("other")).distinct())
-        roots = union_find(_verified(to_pivots, candidates, shingle_chars, least))
-        further = _verified(_open_pairs(members, roots), candidates, shingle_chars, least)
+        roots = union_find(_verified(to_pivots, candidates, similarity))
+        further = _verified(_open_pairs(members, roots, candidates, similarity), candidates, similarity)
         roots = union_find(further.select("root", "other_root").toDF("node", "other"), roots)
-
-        surplus = keep(_surplus_lines(lines.drop("line"), roots, scratch), "surplus-lines")
+        surplus = keep(_surplus_lines(_lines(docs).drop("line"), roots, scratch), "surplus-lines")
     return attach(docs, surplus, _without_lines)
