@@ -17,6 +17,8 @@ from wardline.llm.minhash import MinHash, near_duplicate_components
 from wardline.llm.mixing import MIX_COLUMNS, Targets, mixing_rates
 from wardline.llm.nearest_neighbours import Search, nearest_neighbours
 from wardline.llm.packing import Packing, pack_documents
+from wardline.llm.rows import labelled_sample
+from wardline.llm.scratch import Scratch
 from wardline.llm.secret_scan import BASE_RULES, scan_secrets
 from wardline.llm.substring_dedup import remove_repeated_substrings
 from wardline.llm.tokens import Encoder
@@ -43,12 +45,13 @@ def toxicity_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     return learn_lexicon(docs, labels.where(~_in_fold(0, 5)))
 
 
-def domain_classifier(docs: DataFrame, labels: DataFrame) -> TextClassifier:
-    """The domains of the labelled documents are their languages, with low-quality text as one more."""
-    quality = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).dropna()
-    labelled = docs.select("doc_id", "text", "lang").join(quality, "doc_id")
-    domain = F.when(F.col("quality") == 0, LOW_QUALITY).otherwise(F.col("lang"))
-    return train_classifier(labelled.withColumn("domain", domain), "domain", Training(max_examples=8_000))
+def domain_classifier(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000) -> TextClassifier:
+    """Learn from at most ``max_labels`` labelled documents. Domains are languages, and low-quality text is one more."""
+    quality = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    labelled = labelled_sample(docs.select("doc_id", "text", "lang"), quality, max_labels)
+    domain = F.when(F.col("quality") == 0, LOW_QUALITY).otherwise(F.col("lang")).alias("domain")
+    with Scratch(docs.sparkSession, "domain-examples") as scratch:
+        return train_classifier(scratch.table(labelled.select("text", domain)), "domain", Training(max_examples=8_000))
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:

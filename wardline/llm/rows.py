@@ -54,3 +54,8 @@ def bounded_sample(df: DataFrame, size: int, *keys: str) -> DataFrame:
     lowest = drawn.select("draw").distinct().orderBy("draw").limit(size)
     highest = lowest.agg(F.max("draw")).first()[0]
     return drawn.where(F.col("draw") <= F.lit(highest)).dropDuplicates(["draw"])
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+    """The documents of at most ``size`` labelled ids, with their labels. That bound spares the corpus a shuffle."""
+    return docs.join(F.broadcast(bounded_sample(labels.dropna(), size, "doc_id").drop("draw")), "doc_id")

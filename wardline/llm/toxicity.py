@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wardline.llm.arrays import each_utf8
 from wardline.llm.folding import folded_words, merge_strokes
 from wardline.llm.minhash import MinHash
-from wardline.llm.rows import bounded_sample, text, with_fields
+from wardline.llm.rows import labelled_sample, text, with_fields
 from wardline.llm.scratch import Scratch
 
 STEM_LENGTHS = range(3, 9)
@@ -205,9 +205,8 @@ def learn_lexicon(
     ``labels`` has a ``doc_id`` and ``toxic``, 0 or 1. Null labels and ids are ignored, a document
     labelled both ways is toxic, and near copies count once. Without labels nothing is added.
     """
-    marks = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
-    marks = bounded_sample(marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), max_examples, "doc_id")
-    examples = docs.select("doc_id", text()).join(F.broadcast(marks), "doc_id")
+    marks = labels.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic"))
+    examples = labelled_sample(docs.select("doc_id", text()), marks, max_examples)
     with Scratch(docs.sparkSession, "lexicon") as scratch:
         examples = scratch.table(_without_near_copies(examples))
         lexicon = replace(start, weights={**_learn_weights(examples, scratch), **start.weights})
