@@ -16,6 +16,8 @@ from wardline.llm.arrays import slices_by_bytes, to_lists
 
 REMEMBERED_WORDS = 2**19
 ENCODED_AT_ONCE = 2**16
+WORD_BYTES_AT_ONCE = 2**12
+DIVIDER = "~"
 
 
 class Encoder:
@@ -65,15 +67,31 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     return to_lists(np.concatenate(ids), lengths)
 
 
+def _encode_joined(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """Encode many words as one text, as a call costs more than a word, and cut the ids at a dividing word.
+
+    Where a word yields the divider's id itself, that run of words is encoded one by one.
+    """
+    divider, runs = tokenizer.encode(DIVIDER, add_special_tokens=False).ids, [_encode(tokenizer, words[:0])]
+    for part in slices_by_bytes(words, WORD_BYTES_AT_ONCE):
+        joined = f" {DIVIDER} ".join(words[part].to_numpy(zero_copy_only=False))
+        ids = np.array(tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, dtype=np.uint32)
+        divides = np.isin(ids, divider)
+        lengths = np.diff(np.flatnonzero(divides), prepend=-1, append=len(ids)) - 1
+        is_clear = len(divider) == 1 and len(lengths) == part.stop - part.start
+        runs.append(to_lists(ids[~divides], lengths) if is_clear else _encode(tokenizer, words[part]))
+    return pa.concat_arrays(runs)
+
+
 def _encode_words(memory: dict, words: pa.Array) -> pa.ListArray:
     """The ids of each word. The most used words stay in ``memory``; any other is just encoded again."""
     known, ids, uses = memory["known"]
     coded = pa.concat_arrays([known, words]).dictionary_encode()
     numbers = coded.indices[len(known) :]
-    ids = pa.concat_arrays([ids, _encode(memory["tokenizer"], coded.dictionary[len(known) :])])
+    ids = pa.concat_arrays([ids, _encode_joined(memory["tokenizer"], coded.dictionary[len(known) :])])
     uses = np.pad(uses, (0, len(ids) - len(uses))) + np.bincount(numbers, minlength=len(ids))
     stay = np.flatnonzero(pc.binary_length(coded.dictionary).to_numpy() <= 64)
     if len(stay) > REMEMBERED_WORDS:
-        stay = np.sort(stay[np.argsort(-uses[stay], kind="stable")[:REMEMBERED_WORDS]])
+        stay = np.sort(stay[np.argpartition(-uses[stay], REMEMBERED_WORDS)[:REMEMBERED_WORDS]])
     memory["known"] = (coded.dictionary.take(stay), ids.take(stay), uses[stay])
     return ids.take(numbers)
