@@ -48,9 +48,12 @@ def each_utf8(texts: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
 
 def slices_by_bytes(texts: pa.Array | pa.ChunkedArray, limit: int) -> Iterator[slice]:
     """Cut a column of texts into slices that pass ``limit`` bytes by at most one text."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1
-    for start, end in pairwise(run_bounds((np.cumsum(sizes) - sizes) // limit).tolist()):
+    offsets = np.cumsum(np.append(0, pc.binary_length(texts).fill_null(0).to_numpy() + 1))
+    start = 0
+    while start < len(texts):
+        end = min(int(offsets.searchsorted(offsets[start] + limit)), len(texts))
         yield slice(start, end)
+        start = end
 
 
 def to_lists(values: np.ndarray | pa.Array, lengths: Sequence[int] | np.ndarray) -> pa.ListArray:
