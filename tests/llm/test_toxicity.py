@@ -12,9 +12,11 @@ LEXICON = Lexicon({"fool": 3.0, "rotten egg": 5.0, "grub*": 1.0}, exceptions=["a
 
 def labels(spark, rows):
     return spark.createDataFrame(rows, "doc_id long, toxic int")
+DISGUISES = ["Pesto", "p3570", "реѕtο", "ｐｅｓｔｏ", "pe$to", "!pesto!!"]
+DISGUISES += ["pe\N{ZERO WIDTH SPACE}sto", "p\N{COMBINING LONG STROKE OVERLAY}esto"]
 
 
-@pytest.mark.parametrize("disguise", ["Pesto", "p3570", "реѕtο", "ｐｅｓｔｏ", "pe​sto", "pe$to", "!pesto!!", "p̶esto"])
+@pytest.mark.parametrize("disguise", DISGUISES)
 def test_disguises_fold_to_the_plain_word(disguise):
     assert folded_words(f"{disguise} and {disguise}$$$") == ["pesto", "and", "pesto"]
 

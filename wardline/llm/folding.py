@@ -12,8 +12,8 @@ HOMOGLYPHS = {
     **dict(zip("ΖΗΜΝΥ", "zhmny")),
     "ı": "i",
 }
-# Digits and symbols, and the letters that they stand in for.
-DIGITS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g"}
+# Digits and symbols, and the letters that they stand in for. A 1 stays, as it has two ``readings``.
+DIGITS = {"0": "o", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g"}
 SYMBOLS = {"@": "a", "$": "s", "!": "i"}
 
 # A symbol counts as a letter only before one, and an exclamation mark only between two.
@@ -47,6 +47,6 @@ def folded_words(content: str | None) -> list[str]:
     return spelt.translate(_LETTERS).split()
 
 
-def merge_strokes(folded: str) -> str:
-    """Write l as i, since a 1 may stand for either. Terms are compared in this form but shown without it."""
-    return folded.replace("l", "i")
+def readings(folded: str) -> set[str]:
+    """A folded text with each 1 read as i, and with each read as l."""
+    return {folded.replace("1", letter) for letter in "il"}

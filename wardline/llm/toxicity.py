@@ -7,8 +7,10 @@ The weights of the terms outside exceptions, per word of text, go through a logi
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import chain
 from typing import NamedTuple
 
 import ahocorasick
@@ -18,13 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.arrays import each_utf8
-from wardline.llm.folding import folded_words, merge_strokes
+from wardline.llm.folding import folded_words, readings
 from wardline.llm.minhash import MinHash
 from wardline.llm.rows import labelled_sample, text, with_fields
 from wardline.llm.scratch import Scratch
 
 STEM_LENGTHS = range(3, 9)
 MIN_TOXIC_SHARE = 0.5
+MIN_OWN_USES = 2
 MIN_EXCEPTION_TEXTS = 3
 PRIOR_WORDS = 20
 WORDS_PER_EXAMPLE = 400
@@ -55,12 +58,13 @@ class _Matcher:
         for term, weight in [*lexicon.weights.items(), *((phrase, None) for phrase in lexicon.exceptions)]:
             if words := folded_words(term):
                 pattern = " " + " ".join(words) + ("" if term.endswith("*") else " ")
-                self._automaton.add_word(merge_strokes(pattern), (len(pattern), weight, term))
+                for reading in readings(pattern):
+                    self._automaton.add_word(reading, (len(reading), weight, term))
         self._automaton.make_automaton()
 
     def hits(self, folded: str) -> list[Hit]:
         """The heaviest term at each word of a folded text, unless an exception phrase covers it."""
-        matches = self._automaton.iter(merge_strokes(folded)) if len(self._automaton) else ()
+        matches = chain.from_iterable(map(self._automaton.iter, readings(folded))) if len(self._automaton) else ()
         found = [Hit(last + 1 - size, last + 1, weight, term) for last, (size, weight, term) in matches]
         hits, excused_until = {}, 0
         for hit in sorted(found, key=lambda hit: (hit.start, -math.inf if hit.weight is None else hit.weight)):
@@ -153,9 +157,19 @@ def _learn_weights(examples: DataFrame, scratch: Scratch) -> dict[str, float]:
     toxic, clean, share = F.col("toxic"), F.col("clean"), all_toxic / (all_toxic + all_clean)
     uses = toxic + clean
     surprise = toxic * F.log(toxic / uses / share) + F.coalesce(clean * F.log(clean / uses / (1 - share)), F.lit(0))
-    odds_ratio = (toxic + share) / (clean + 1 - share) * (all_clean / all_toxic)
-    chosen = F.col("recurs") & (toxic >= max(MIN_TOXIC_SHARE, share) * uses) & (surprise >= math.log(10 * tried))
-    return dict(sorted(counts.where(chosen).select("term", F.log(odds_ratio)).collect()))
+    least_share = max(MIN_TOXIC_SHARE, share)
+    chosen = F.col("recurs") & (toxic >= least_share * uses) & (surprise >= math.log(10 * tried))
+
+    # A stem is judged by the uses that longer terms leave over, so it is kept only where it adds something.
+    weights, covered = {}, defaultdict(lambda: np.zeros(2))
+    candidates = counts.where(chosen).select("term", "toxic", "clean").collect()
+    for term, *total in sorted(candidates, key=lambda row: (row.term.endswith("*"), -len(row.term), row.term)):
+        own = total - covered[term]
+        if own[0] >= max(MIN_OWN_USES, least_share * own.sum()):
+            weights[term] = math.log((own[0] + share) / (own[1] + 1 - share) * all_clean / all_toxic)
+            for stem in {term.rstrip("*")[:size] for size in STEM_LENGTHS}:
+                covered[f"{stem}*"] += own
+    return weights
 
 
 def _learn_exceptions(examples: DataFrame, lexicon: Lexicon) -> list[str]:
