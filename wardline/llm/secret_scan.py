@@ -1,25 +1,18 @@
-"""Find credentials with regular expressions, each run only on the texts that a trigram index admits.
-
-The index is partitioned by document, as in a sharded search engine: each task indexes the segments
-of its own rows. Postings thus meet their texts without a shuffle, and no common trigram becomes a
-hot key.
-"""
+"""Find credentials with regular expressions, each run only on the texts that a trigram index admits."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.arrays import slices_by_bytes
-from wardline.llm.rows import text, with_fields
-from wardline.llm.trigrams import SEGMENT_TEXTS, TrigramIndex, trigram_query
+from wardline.llm.trigrams import candidates, trigram_index, trigram_query
 
-SEGMENT_BYTES = 2**20
 SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 
 
@@ -55,30 +48,33 @@ FORMAT_RULES = (
     Rule("bearer", re.compile(r"(?ai)\bbearer [\w.~+/-]{20,}=*")),
     Rule("url_password", re.compile(r"://[^\s/:@]+:[^\s/@]+@")),
 )
+RULES = BASE_RULES + FORMAT_RULES
 
 
-def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + FORMAT_RULES) -> DataFrame:
-    """Add ``secrets``: the ``kind``, ``start`` and exclusive ``end`` of each whole match, in code points.
+def search_index(index: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """``scan_secrets`` on a ``trigram_index`` that is already built."""
 
-    They are sorted by start and then in the order of the rules; matches of different rules may
-    overlap. A rule without a mandatory trigram, such as ``hex``, is run on every text. Each row is
-    scanned whole and alone, repeated or not; a null or empty text has no secrets.
-    """
-    queries = [trigram_query(rule.pattern) for rule in rules]
+    @F.arrow_udf("array<struct<kind: string, start: long, end: long>>")
+    def verify(texts: pa.Array, admitted: pa.Array) -> pa.Array:
+        found = []
+        for text, by_rule in zip(texts, admitted.to_pylist()):
+            content, tried = text.as_py() or "", compress(rules, by_rule)
+            spans = [(rule.kind, start, end) for rule in tried for start, end in rule.spans(content)]
+            found.append(sorted(spans, key=lambda span: span[1]))
+        return pa.array(found, pa.list_(SPAN))
 
-    def scan_segment(texts: pa.Array) -> list[list[tuple[str, int, int]]]:
-        index, found = TrigramIndex(texts), [[] for _ in range(len(texts))]
-        for number, (rule, query) in enumerate(zip(rules, queries)):
-            for row in index.candidates(query).tolist():
-                found[row] += [(start, number, end) for start, end in rule.spans(texts[row].as_py() or "")]
-        return [[(rules[number].kind, start, end) for start, number, end in sorted(spans)] for spans in found]
+    masks = F.array(*[candidates(trigram_query(rule.pattern)) for rule in rules]).cast("array<long>").alias("masks")
+    docs = index.select(masks, "documents").select("masks", F.posexplode("documents").alias("place", "document"))
+    admitted = F.transform("masks", lambda mask: F.getbit(mask, "place"))
+    return docs.select("document.*", verify("document.text", admitted).alias("secrets"))
 
-    @F.arrow_udf("secrets array<struct<kind: string, start: long, end: long>>")
-    def scan(texts: pa.Array) -> pa.Array:
-        found = []
-        for part in slices_by_bytes(texts, SEGMENT_BYTES):
-            for start in range(part.start, part.stop, SEGMENT_TEXTS):
-                found += scan_segment(texts[start : min(start + SEGMENT_TEXTS, part.stop)])
-        return pa.StructArray.from_arrays([pa.array(found, pa.list_(SPAN))], ["secrets"])
 
-    return with_fields(docs, scan(text()))
+def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Each row's ``doc_id``, ``text`` and ``secrets``: the ``kind``, ``start`` and ``end`` of each whole match.
+
+    Places count code points, and ends are exclusive. Matches are sorted by start and then in the
+    order of the rules; those of different rules may overlap. A rule without a mandatory trigram, such
+    as ``hex``, is run on every text. Each row is scanned whole and alone, repeated or not, and a null
+    or empty text has no secrets. Other columns are not carried over.
+    """
+    return search_index(trigram_index(docs), rules)

@@ -14,11 +14,15 @@ from re import _parser as syntax
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from wardline.llm.arrays import each_utf8
+from wardline.llm.arrays import each_utf8, run_bounds, slices_by_bytes, to_lists
+from wardline.llm.rows import text
 
 MAX_SPELLINGS = 16
-SEGMENT_TEXTS = 256  # a trigram and a text's number then fit 32 bits
+SEGMENT_TEXTS = 64  # one bit each in a long
+SEGMENT_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -106,23 +110,40 @@ def trigram_query(pattern: re.Pattern[str]) -> Query:
     return _as_query(_of_sequence(syntax.parse(pattern.pattern, pattern.flags), pattern.flags))
 
 
-class TrigramIndex:
-    """The postings of one segment of at most ``SEGMENT_TEXTS`` texts, sorted by trigram and then by text."""
-
-    def __init__(self, texts: pa.Array) -> None:
-        ended = [data.lower() + b"\xff" for data in each_utf8(texts)]
-        quads = np.ndarray((sum(map(len, ended)),), ">u4", b"".join([*ended, bytes(3)]), strides=(1,))
-        numbers = np.repeat(np.arange(len(ended), dtype=np.uint8), [len(data) for data in ended])
-        entries = np.sort(quads & np.uint32(0xFFFFFF00) | numbers)
-        self._entries = entries[np.append(True, entries[1:] != entries[:-1])]
-        self._all = np.arange(len(ended))
-
-    def candidates(self, query: Query) -> np.ndarray:
-        """The numbers of the texts that satisfy the query."""
-        if isinstance(query, AllOf):
-            return reduce(np.intersect1d, map(self.candidates, query.parts), self._all)
-        if isinstance(query, AnyOf):
-            return reduce(np.union1d, map(self.candidates, query.parts))
-        first = np.uint32(int.from_bytes(query) << 8)
-        start, end = self._entries.searchsorted(first), self._entries.searchsorted(first | 0xFF, side="right")
-        return self._entries[start:end] & 0xFF
+def _postings(texts: pa.Array) -> pa.MapArray:
+    # No UTF-8 text has the byte that ends each one here, so no query meets a trigram that spans two.
+    ended = [data.lower() + b"\xff" for data in each_utf8(texts)]
+    quads = np.ndarray((sum(map(len, ended)),), ">u4", b"".join([*ended, bytes(3)]), strides=(1,))
+    numbers = np.repeat(np.arange(len(ended), dtype=np.uint8), [len(data) for data in ended])
+    entries = np.sort(quads & np.uint32(0xFFFFFF00) | numbers)
+    starts = run_bounds(entries >> 8)[:-1]
+    holders = np.bitwise_or.reduceat(np.int64(1) << (entries & 0xFF), starts)
+    return pa.MapArray.from_arrays([0, len(starts)], (entries[starts] >> 8).astype(np.int32), holders)
+
+
+def _index_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), SEGMENT_TEXTS):
+            docs = batch[start : start + SEGMENT_TEXTS]
+            for segment in (docs[part] for part in slices_by_bytes(docs["text"], SEGMENT_BYTES)):
+                documents = to_lists(segment.to_struct_array(), [len(segment)])
+                yield pa.record_batch({"postings": _postings(segment["text"]), "documents": documents})
+
+
+def trigram_index(docs: DataFrame) -> DataFrame:
+    """One row per segment: its ``documents``, and ``postings`` that give each trigram a bit mask of those with it.
+
+    The index is partitioned by document, as in a sharded search engine. Postings thus meet their texts
+    without a shuffle, and no common trigram becomes a hot key. Store it to search it again.
+    """
+    schema = "postings map<int, long>, documents array<struct<doc_id: long, text: string>>"
+    return docs.select(F.col("doc_id").cast("long"), text()).mapInArrow(_index_segments, schema)
+
+
+def candidates(query: Query) -> Column:
+    """The bit mask of a segment's documents that satisfy the query."""
+    if isinstance(query, AllOf):
+        return reduce(Column.bitwiseAND, map(candidates, query.parts), F.lit(-1).cast("long"))
+    if isinstance(query, AnyOf):
+        return reduce(Column.bitwiseOR, map(candidates, query.parts))
+    return F.coalesce(F.try_element_at("postings", F.lit(int.from_bytes(query))), F.lit(0))
