@@ -1,7 +1,7 @@
 """A run-compressed Burrows-Wheeler transform of one shard of strings, sampled at the ends of its runs.
 
 The layout is the r-index of Gagie, Navarro and Prezza (2018): apart from the strings, it holds a few
-numbers per run and per string, and no suffix array.
+numbers per run and per string and one bit per row, but no suffix array.
 """
 
 from __future__ import annotations
@@ -13,29 +13,34 @@ import numpy as np
 from wardline.llm.arrays import run_bounds
 
 SEPARATOR = 1
-SYMBOL_BITS = 9
-SYMBOLS_PER_KEY = 7
 
 
 def _sort_suffixes(text: np.ndarray) -> np.ndarray:
-    """Prefix doubling that sorts only the suffixes which are still tied."""
+    """Prefix doubling that sorts only the suffixes which are still tied.
+
+    A sort key carries its suffix in its low bits, since sorting values is faster than sorting places.
+    """
     size = len(text)
-    padded = np.pad(text, (0, SYMBOLS_PER_KEY))
-    key = np.zeros(size, dtype=np.int64)
-    for shift in range(SYMBOLS_PER_KEY):
-        key <<= SYMBOL_BITS
+    place_bits, dense = size.bit_length(), np.cumsum(np.bincount(text) > 0)
+    if 3 * place_bits > 63:
+        raise ValueError("a shard must hold less than 2 MiB")
+    symbol_bits = int(dense[-1]).bit_length()
+    depth = (63 - place_bits) // symbol_bits
+    padded, key = np.pad(dense[text], (0, depth)), np.zeros(size, dtype=np.int64)
+    for shift in range(depth):
+        key <<= symbol_bits
         key |= padded[shift : shift + size]
     order, rank = np.empty(size, dtype=np.int64), np.zeros(size + 1, dtype=np.int64)
-    rows, suffixes, depth = np.arange(size), np.arange(size), SYMBOLS_PER_KEY
+    rows = suffixes = np.arange(size)
     while len(rows):
-        by_key = np.argsort(key)
-        order[rows] = suffixes = suffixes[by_key]
-        bounds = run_bounds(key[by_key])
-        ties = np.diff(bounds)
-        rank[suffixes] = np.repeat(rows[bounds[:-1]] + 1, ties)
-        tied = np.repeat(ties > 1, ties)
+        key = np.sort(key << place_bits | suffixes)
+        order[rows] = suffixes = key & (1 << place_bits) - 1
+        key >>= place_bits
+        starts = np.concatenate([[True], key[1:] != key[:-1], [True]])
+        rank[suffixes] = np.maximum.accumulate(rows * starts[:-1]) + 1
+        tied = np.flatnonzero(~(starts[:-1] & starts[1:]))
         rows, suffixes = rows[tied], suffixes[tied]
-        key = rank[suffixes] << 32 | rank[np.minimum(suffixes + depth, size)]
+        key = rank[suffixes] << place_bits | rank.take(suffixes + depth, mode="clip")
         depth *= 2
     return order
 
@@ -46,6 +51,7 @@ class RunLengthIndex:
     def __init__(self, strings: Sequence[bytes]) -> None:
         self.lengths = np.fromiter(map(len, strings), dtype=np.int64, count=len(strings))
         self.ends = np.cumsum(self.lengths + 1) - 1
+        self.starts = self.ends - self.lengths
         self.text = np.frombuffer(b"\0".join([*strings, b""]), dtype=np.uint8).astype(np.int16) + SEPARATOR + 1
         self.text[self.ends] = SEPARATOR
 
@@ -56,11 +62,21 @@ class RunLengthIndex:
         self.first_samples, self.last_samples = suffixes[self.run_starts], suffixes[bounds[1:] - 1]
         self.end_rows = np.argsort(suffixes[: len(strings)])
 
+        marks = np.zeros(len(self.text) // 64 * 64 + 64, dtype=bool)
+        marks[self.run_starts] = True
+        self.run_marks = np.packbits(marks).view(">u8").astype(np.uint64)
+        self.runs_before = np.cumsum(np.append(0, np.bitwise_count(self.run_marks)))
+
         self.by_symbol = np.argsort(transform[self.run_starts], kind="stable")
         sizes = np.diff(bounds)[self.by_symbol]
         self.run_targets = np.empty_like(self.run_starts)
         self.run_targets[self.by_symbol] = np.cumsum(sizes) - sizes
 
+    def _runs_of(self, rows: np.ndarray) -> np.ndarray:
+        """The run of each row, by counting the marks of run starts up to it."""
+        words = rows >> 6
+        return self.runs_before[words] + np.bitwise_count(self.run_marks[words] >> (~rows & 63).view(np.uint64)) - 1
+
     def _restart_lengths(self) -> np.ndarray:
         """The match length after a step back from each run's first row.
 
@@ -86,13 +102,13 @@ class RunLengthIndex:
         Within a run that suffix is preceded by the same byte, so the match just grows by one.
         """
         restarts = self._restart_lengths()
-        positions, rows, left = self.ends, self.end_rows, self.lengths
-        matched = np.zeros_like(left)
-        while (going := np.flatnonzero(left)).size:
-            positions, rows, left = positions[going] - 1, rows[going], left[going] - 1
-            runs = np.searchsorted(self.run_starts, rows, side="right") - 1
+        longest_first = np.argsort(-self.lengths)
+        positions, rows, matched = self.ends[longest_first], self.end_rows[longest_first], np.zeros_like(self.ends)
+        for going in len(self.ends) - np.cumsum(np.bincount(self.lengths))[:-1]:
+            positions, rows = positions[:going] - 1, rows[:going]
+            runs = self._runs_of(rows)
             within = rows - self.run_starts[runs]
-            matched = np.where(within > 0, matched[going] + 1, restarts[runs])
+            matched = np.where(within > 0, matched[:going] + 1, restarts[runs])
             rows = self.run_targets[runs] + within
             yield positions, rows, matched
 
