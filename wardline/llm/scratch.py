@@ -37,12 +37,12 @@ class Scratch:
         self._folder = scratch_folder(spark, purpose)
         self._tables = 0
 
-    def table(self, df: DataFrame) -> DataFrame:
+    def table(self, df: DataFrame, compression: str | None = None) -> DataFrame:
         """Compute a step now. It then survives lost executors, and Spark can split skewed joins with it."""
         self._tables += 1
         path = f"{self._folder}/{self._tables}"
         with _freeing_shuffles(self._spark):
-            df.write.parquet(path)
+            df.write.parquet(path, compression=compression)
         return self._spark.read.schema(df.schema).parquet(path)
 
     def __enter__(self) -> Scratch:

@@ -112,10 +112,11 @@ def _candidate_fragments(docs: DataFrame, window: int, scratch: Scratch) -> Data
     parcels = docs.mapInArrow(partial(_post_anchors, window=window, shards=shards), "shard long, postings binary")
     places = parcels.groupBy("shard").applyInArrow(_shared_places, PLACE_SCHEMA).groupBy(*IDENTITY)
     places = places.agg(F.sort_array(F.collect_set(F.struct("start", "windows", "anchor"))).alias("places"))
-    placed = docs.join(scratch.table(places).hint("shuffle_hash"), list(IDENTITY))
-    placed = placed.withColumn("text", F.col("text").cast("binary")).select(*IDENTITY, "text", F.inline("places"))
-    content = F.substring("text", F.col("start") + 1, F.col("windows").cast("int") + window - 1)
-    return scratch.table(placed.select(*IDENTITY, "start", "anchor", content.alias("bytes")))
+    content = F.substring("text", F.col("start") + 1, F.col("windows").cast("int") + window - 1).alias("bytes")
+    with Scratch(docs.sparkSession, "shared-anchors") as brief:
+        placed = docs.join(brief.table(places).hint("shuffle_hash"), list(IDENTITY))
+        placed = placed.withColumn("text", F.col("text").cast("binary")).select(*IDENTITY, "text", F.inline("places"))
+        return scratch.table(placed.select(*IDENTITY, "start", "anchor", content), compression="zstd")
 
 
 def _split_crowded(fragments: DataFrame, window: int, scratch: Scratch) -> DataFrame:
@@ -143,7 +144,7 @@ def _match_fragments(batches: Iterable[pa.RecordBatch], window: int) -> Iterator
     for shard in whole_groups(batches, ["anchor"], FRAGMENTS_PER_INDEX):
         index, owners = RunLengthIndex(shard["bytes"].to_pylist()), shard["owner"].to_numpy()
         windows = index.lengths - window + 1
-        firsts = index.first_owners(owners, window)[ranges(index.ends - index.lengths, windows)]
+        firsts = index.first_owners(owners, window)[ranges(index.starts, windows)]
         bits = (firsts < np.repeat(owners, windows)).astype(np.int64) << ranges(np.zeros_like(windows), windows)
         older = np.add.reduceat(bits, np.cumsum(windows) - windows)
         yield shard.select([*FRAGMENT_KEY, "owner"]).append_column("older", pa.array(older))
