@@ -14,6 +14,7 @@ from wardline.defaults import FIRST_SCORED_DAY
 from wardline.errors import CheckFailed, InputError
 from wardline.jobs import modelling, queries
 from wardline.plans.models import anomalies, peers, risk, stay_effects
+from wardline.plans.models.queries import anomalous_monthly_deliveries
 from wardline.plans.reporting.queries import load_four_quarters
 from wardline.plans.sql import statement
 from wardline.sources.encounters import load_extracts
@@ -194,3 +195,9 @@ def test_every_dirty_delivery_is_scored(spark, odd_dir):
     extracts = load_extracts(spark, odd_dir)
     scores = anomalies.score_deliveries(extracts).where("row_count > 0 AND NOT isnan(volume_score + 0)")
     assert rows(scores, "provnum", "batch_no", "row_count") == rows(extracts.groupBy("provnum", "batch_no").count())
+
+
+def test_the_monthly_batch_that_is_short_for_everyone_stands_out(spark, large_dir):
+    scores = anomalous_monthly_deliveries(spark, large_dir).where("expected_rows > 50").toPandas()
+    assert (scores.volume_score < -4).groupby(scores.batch_no).mean().max() > 0.5
+    assert 0.05 < scores.anomalous.mean() < 0.3

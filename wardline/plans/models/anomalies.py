@@ -85,9 +85,8 @@ def _volume_scores(sizes: DataFrame, lengths: DataFrame) -> DataFrame:
     # What is expected of a long extract is itself uncertain if it comes from a few short ones.
     guesswork = OVERLAP * F.col("months") / F.greatest(F.col("all_months") - F.col("months"), F.lit(1))
     score = F.signum(rows - expected) * F.sqrt(_deviance(rows, expected) / (1 + guesswork + VOLUME_DRIFT**2 * expected))
-    return due.selectExpr(
-        *_DELIVERY, "IF(turn = sent, rows_sent, 0) AS row_count", "monthly_rows * months AS expected_rows"
-    ).withColumn("volume_score", score)
+    due = due.selectExpr("*", "IF(turn = sent, rows_sent, 0) AS row_count", "monthly_rows * months AS expected_rows")
+    return due.select(*_DELIVERY, "row_count", "expected_rows", score.alias("volume_score"))
 
 
 def _trait_cells(tallies: DataFrame, sizes: DataFrame) -> DataFrame:
