@@ -24,7 +24,8 @@ def test_long_texts_are_counted_in_pieces_without_loss(monkeypatch):
 
 def test_odd_rows_under_a_sparse_model_from_a_bounded_sample(spark):
     rows = [(prose(20, n, letters), lang) for lang, letters in ALPHABETS.items() for n in range(20)]
-    rows += [(prose(20, -n, ALPHABETS["latin"]), "latin") for n in range(2_000)] + [(None, "xx"), ("", "xx"), ("a", None)]
+    rows += [(prose(20, -n, ALPHABETS["latin"]), "latin") for n in range(2_000)]
+    rows += [(None, "xx"), ("", "xx"), ("a", None)]
     model = train_language_identifier(with_clashes(labelled(spark, rows), "label"), Training(max_examples=90))
     assert model.classes == sorted(ALPHABETS)
     assert 0 < len(model.features) < (model.idf < model.idf.max()).sum()

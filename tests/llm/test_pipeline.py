@@ -16,7 +16,8 @@ def corpus(spark, tmp_path_factory):
     first_line = texts[1].split("\n")[0]
     texts |= {300: texts[0], 301: edited(first_line, 1, 0).replace(" ", "\n", 40), 302: None, 303: ""}
     texts |= {304: prose(30_000, "long", "abcdefgh"), None: prose(20, "no id")}
-    rows = [(n, text, None if n is None else "aa" if n % 4 else "zz", None, text and len(text) or 0) for n, text in texts.items()]
+    languages = {n: "aa" if n % 4 else "zz" for n in texts if n is not None}
+    rows = [(n, text, languages.get(n), None, len(text or "")) for n, text in texts.items()]
     folder = str(tmp_path_factory.mktemp("corpus"))
     with_clashes(spark.createDataFrame([*rows, rows[5]], SCHEMA), "score").write.parquet(f"{folder}/documents.parquet")
     labels = [(n, 1, int(n >= 200)) for n in range(230)]

@@ -31,7 +31,8 @@ def brute_force(rows, length=50):
 
 
 def outcome(result):
-    return in_order((row.doc_id, bytes(row.kept_bytes), list(map(tuple, row.removed_spans))) for row in result.collect())
+    rows = result.collect()
+    return in_order((row.doc_id, bytes(row.kept_bytes), list(map(tuple, row.removed_spans))) for row in rows)
 
 
 @given(STRINGS)
@@ -66,8 +67,8 @@ def test_equals_brute_force_with_crowded_anchors_and_many_shards(spark, monkeypa
 
 def test_odd_rows(spark):
     text, long_text = prose(20, 1), prose(40_000, 2)
-    rows = [(None, text), (2, text), (2, text), (2, f"{text} more"), (3, None), (4, ""), (5, f"\0{text}\0"), (6, "short")]
-    rows += [(7, long_text * 2), (8, long_text[-150_000:]), (9, text[:10]), (10, text[10:25])]
+    rows = [(None, text), (2, text), (2, text), (2, f"{text} more"), (3, None), (4, ""), (5, f"\0{text}\0")]
+    rows += [(6, "short"), (7, long_text * 2), (8, long_text[-150_000:]), (9, text[:10]), (10, text[10:25])]
     result = remove_repeated_substrings(with_clashes(documents(spark, rows), "kept_bytes"), min_bytes=21)
     assert outcome(result) == brute_force(rows, 21)
     assert keeps_inner_names(result)

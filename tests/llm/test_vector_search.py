@@ -77,7 +77,8 @@ def test_no_neighbours_without_other_rows(spark, rows):
 
 def test_neighbour_recall_of_the_query(spark, data_root):
     folder = str(data_root / "sf0.1")
-    points = np.array([row.embedding for row in queries.load_table(spark, folder, "embeddings").sort("vec_id").collect()])
+    vectors = queries.load_table(spark, folder, "embeddings").sort("vec_id")
+    points = np.array([row.embedding for row in vectors.collect()])
     found = queries.embedding_neighbours(spark, folder).collect()
     assert len(found) == len(points) // 10 and recall_of(found, points) >= 0.9
 

@@ -29,10 +29,10 @@ def identify_language(docs: DataFrame, model: TextClassifier) -> DataFrame:
 
     @F.arrow_udf("lang_pred string, score double")
     def identify(texts: pa.Array) -> pa.Array:
-        verdicts = [{"lang_pred": UNDETERMINED, "score": 0.0}] * len(texts)
+        answers = [{"lang_pred": UNDETERMINED, "score": 0.0}] * len(texts)
         for row, odds in enumerate(softmax(model.logits(texts)) if model.classes else ()):
             if LETTER.search(texts[row].as_py() or ""):
-                verdicts[row] = {"lang_pred": model.classes[odds.argmax()], "score": odds.max()}
-        return pa.array(verdicts)
+                answers[row] = {"lang_pred": model.classes[odds.argmax()], "score": odds.max()}
+        return pa.array(answers)
 
     return with_fields(docs, identify(text()))
