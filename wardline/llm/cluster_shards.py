@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wardline.llm.arrays import from_matrix, mix64, odd_multipliers, to_matrix
 from wardline.llm.scratch import Scratch
-from wardline.llm.tiles import TILE, tiled
+from wardline.llm.tiles import per_tile, tiled
 from wardline.llm.vectors import unit_rows
 
 OVERLAP = 2
@@ -70,10 +70,10 @@ def _split(rows: DataFrame, large: DataFrame, capacity: int, reach: float, level
     members = rows.where("member").join(large.hint("shuffle_hash"), "group")
     members = members.withColumn("draw", F.xxhash64("group", "node"))
     drawn = F.pmod("draw", "count") < F.col("clusters") * SAMPLE_PER_CLUSTER
-    clusters = members.where(drawn).groupBy("group")
+    clusters = scratch.table(members.where(drawn)).groupBy("group")
     clusters = clusters.applyInArrow(_fit_clusters, "group long, node long, vector array<double>, offset double")
     weighed = (side.withColumn("weight", F.lit(1)) for side in (rows, scratch.table(clusters)))
-    return tiled(*weighed, ASSIGNED_AT_ONCE, MAX_CLUSTERS).groupBy(*TILE).applyInArrow(assign, rows.schema)
+    return per_tile(tiled(*weighed, ASSIGNED_AT_ONCE, MAX_CLUSTERS), assign, rows.schema)
 
 
 def overlapping_shards(nodes: DataFrame, capacity: int, reach: float, scratch: Scratch) -> DataFrame:

@@ -24,7 +24,7 @@ from wardline.llm.cluster_shards import MIN_CLUSTERS, overlapping_shards
 from wardline.llm.proximity_graph import build_graph, medoids, range_search
 from wardline.llm.rows import bounded_sample
 from wardline.llm.scratch import Scratch, keep
-from wardline.llm.tiles import TILE, tiled
+from wardline.llm.tiles import per_tile, tiled
 from wardline.llm.union_find import union_find, with_root
 from wardline.llm.vectors import is_usable, unit_rows, vector
 
@@ -127,9 +127,8 @@ def _search_all(nodes: DataFrame, search: GraphSearch, scratch: Scratch) -> Data
     graph = scratch.table(_united_graph(shards, search)).hint("shuffle_hash")
     shards = scratch.table(shards.join(graph, "node").withColumn("weight", F.lit(1)))
     members, visitors = shards.where("member").drop("visits"), shards.drop("neighbours", "homes")
-    tiles = tiled(members, visitors, search.shard_rows, QUERIES_PER_TILE).groupBy(*TILE)
-    found = tiles.applyInArrow(lambda tile: _search_tile(tile, search), "node long, other long, links long")
-    return scratch.table(found)
+    tiles = tiled(members, visitors, search.shard_rows, QUERIES_PER_TILE)
+    return scratch.table(per_tile(tiles, lambda tile: _search_tile(tile, search), "node long, other long, links long"))
 
 
 def _true_links(nodes: DataFrame, search: GraphSearch) -> DataFrame:
@@ -192,5 +191,5 @@ def similar_vector_components(
         linked = rows.where(comparable).join(nodes, ["label", "vector"])
         linked = linked.selectExpr("vec_id", "coalesce(links, 0) + copies - 1 AS n_links", "component_id")
         found = linked.union(rows.where(~comparable).select("vec_id", F.lit(0), "vec_id"))
-        verdicts = {"kept": F.col("vec_id").eqNullSafe(F.col("component_id")), "audited_recall": F.lit(recall)}
-        return keep(found.withColumns(verdicts), "similar-vector-components")
+        added = {"kept": F.col("vec_id").eqNullSafe(F.col("component_id")), "audited_recall": F.lit(recall)}
+        return keep(found.withColumns(added), "similar-vector-components")

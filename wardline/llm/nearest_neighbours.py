@@ -21,7 +21,7 @@ from wardline.llm.arrays import from_matrix, to_matrix
 from wardline.llm.learned_partitions import Router, fit_router
 from wardline.llm.rows import bounded_sample
 from wardline.llm.scratch import Scratch, keep
-from wardline.llm.tiles import TILE, tiled
+from wardline.llm.tiles import per_tile, tiled
 from wardline.llm.vectors import is_usable, nearest, vector
 
 MATCH_SCHEMA = "query_id long, vec_id long, score double, group long"
@@ -74,7 +74,7 @@ def _rank_in_groups(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         return pa.table(_matches(tile.filter(pc.field("is_query")), tile.filter(~pc.field("is_query")), k))
 
     tiles = tiled(rows, queries, VALUES_PER_BLOCK, VALUES_PER_BLOCK)
-    return _best(tiles.groupBy(*TILE).applyInArrow(rank_tile, MATCH_SCHEMA), k)
+    return _best(per_tile(tiles, rank_tile, MATCH_SCHEMA), k)
 
 
 def _learn_router(rows: DataFrame, size: int, search: Search, scratch: Scratch) -> Router:

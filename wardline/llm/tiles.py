@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardline.workspace import checkpoint
 
@@ -40,3 +44,8 @@ def tiled(rows: DataFrame, queries: DataFrame, capacity: int, query_capacity: in
         F.when(is_query, F.col("across")).otherwise(block_of("blocks")).alias("block"),
         F.when(is_query, block_of("query_blocks")).otherwise(F.col("across")).alias("query_block"),
     )
+
+
+def per_tile(tiles: DataFrame, work: Callable[[pa.Table], pa.Table], schema: StructType | str) -> DataFrame:
+    """Apply ``work`` to each tile. The tiles are dealt out first, or Spark would leave a group's in one task."""
+    return tiles.repartition(*TILE).groupBy(*TILE).applyInArrow(work, schema)
