@@ -1,7 +1,11 @@
 import random
 
+import pyarrow as pa
+from pyspark import TaskContext
+
 from tests.llm.corpora import lowest_linked
 from wardline.llm.scratch import Scratch
+from wardline.llm.tiles import per_tile, tiled
 from wardline.llm.union_find import union_find
 from wardline.sources.files import list_names
 from wardline.workspace import shared_folder
@@ -13,8 +17,10 @@ def test_roots_of_a_chain_a_hub_and_random_links(spark):
     links |= {(chance.randrange(400, 480), chance.randrange(400, 480)) for _ in range(60)}
     nodes = sorted({node for link in links for node in link})
     expected = lowest_linked(nodes, lambda one, other: (one, other) in links or (other, one) in links)
-    roots = union_find(spark.createDataFrame(sorted(links), "node long, other long")).collect()
-    assert sorted(roots) == [(node, root) for node, root in expected.items() if node != root]
+    with Scratch(spark, "roots") as scratch:
+        roots = union_find(spark.createDataFrame(sorted(links), "node long, other long"), scratch)
+        assert sorted(roots.collect()) == [(node, root) for node, root in expected.items() if node != root]
+        assert roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**100
 
 
 def test_scratch_removes_its_own_tables_and_no_others(spark):
@@ -25,3 +31,16 @@ def test_scratch_removes_its_own_tables_and_no_others(spark):
             assert inner.table(numbers).count() == 3
         assert list_names(spark, shared_folder(spark)) == before
         assert numbers.count() == 3
+
+
+def test_tiles_of_one_large_group_are_spread_over_tasks_and_meet_every_pair_once(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = spark.range(1_000).selectExpr("0L AS group", "id AS node", "1 AS weight")
+
+    def count_pairs(tile: pa.Table) -> pa.Table:
+        queries = tile["is_query"].to_pylist().count(True)
+        return pa.table({"task": [TaskContext.get().partitionId()], "pairs": [queries * (len(tile) - queries)]})
+
+    tiles = per_tile(tiled(rows, rows.where("node < 300"), 100, 100), count_pairs, "task long, pairs long").collect()
+    assert sum(tile.pairs for tile in tiles) == 300_000 and max(tile.pairs for tile in tiles) < 20_000
+    assert len({tile.task for tile in tiles}) > 4

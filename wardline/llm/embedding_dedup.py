@@ -159,7 +159,7 @@ def _audited_search(nodes: DataFrame, search: GraphSearch, scratch: Scratch) ->
         if (recall := shares.first()[0]) >= search.recall:
             break
         search = replace(search, beam=2 * search.beam, reach=2 * search.reach)
-    return union_find(found.select("node", "other")), counts, recall
+    return union_find(found.select("node", "other"), scratch), counts, recall
 
 
 def similar_vector_components(

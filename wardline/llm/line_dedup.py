@@ -216,8 +216,8 @@ def remove_similar_lines(docs: DataFrame, similarity: LineSimilarity = LineSimil
         candidates = scratch.table(_candidates(docs, similarity))
         members = _members(candidates)
         to_pivots = checkpoint(members.select("node", F.col("pivot").alias("other")).distinct())
-        roots = union_find(_verified(to_pivots, candidates, similarity))
+        roots = union_find(_verified(to_pivots, candidates, similarity), scratch)
         further = _verified(_open_pairs(members, roots, candidates, similarity), candidates, similarity)
-        roots = union_find(further.select("root", "other_root").toDF("node", "other"), roots)
+        roots = union_find(further.select("root", "other_root").toDF("node", "other"), scratch, roots)
         surplus = keep(_surplus_lines(_lines(docs).drop("line"), roots, scratch), "surplus-lines")
     return attach(docs, surplus, _without_lines)

@@ -137,7 +137,8 @@ def _link_sets(sets: DataFrame, docs: DataFrame, method: MinHash, scratch: Scrat
     """The roots of the distinct shingle sets under confirmed links."""
     buckets = sets.select(F.explode("buckets").alias("group"), "node", F.lit(1).alias("weight"))
     signatures = sets.select("node", "signature")
-    families = union_find(spanning_links(buckets, signatures, method.likely_links, SIGNATURES_PER_BLOCK, scratch))
+    likely = spanning_links(buckets, signatures, method.likely_links, SIGNATURES_PER_BLOCK, scratch)
+    families = union_find(likely, scratch)
     families = families.union(families.select("root", "root").distinct()).toDF("node", "group")
 
     members = sets.drop("buckets", "digest").join(families.hint("shuffle_hash"), "node")
@@ -148,7 +149,7 @@ def _link_sets(sets: DataFrame, docs: DataFrame, method: MinHash, scratch: Scrat
     weight = F.greatest("n_shingles", F.lit(MIN_SHINGLE_WEIGHT)).alias("weight")
     members = scratch.table(members.select("group", "node", weight, "signature", "text").dropDuplicates(["node"]))
     contents = members.select("node", "signature", "text")
-    return union_find(spanning_links(members, contents, method.confirmed_links, SHINGLES_PER_BLOCK, scratch))
+    return union_find(spanning_links(members, contents, method.confirmed_links, SHINGLES_PER_BLOCK, scratch), scratch)
 
 
 def near_duplicate_components(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.llm.scratch import Scratch
 from wardline.workspace import checkpoint
 
 
@@ -15,10 +16,14 @@ def with_root(df: DataFrame, roots: DataFrame, node: str, root: str) -> DataFram
     return joined.withColumn(root, F.coalesce("_root", node)).drop("_node", "_root")
 
 
-def _compress_paths(parents: DataFrame) -> DataFrame:
-    """Point every node at its root. Each step halves all paths."""
+def _compress_paths(parents: DataFrame, scratch: Scratch) -> DataFrame:
+    """Point every node at its root. Each step halves all paths.
+
+    The steps are written as tables. A checkpoint would inherit Spark's estimate of its size, which
+    every self-join squares until that one number fills the memory.
+    """
     while True:
-        jumped = checkpoint(with_root(parents, parents, "root", "above"))
+        jumped = scratch.table(with_root(parents, parents, "root", "above"))
         parents = jumped.select("node", F.col("above").alias("root"))
         if jumped.where(F.col("root") != F.col("above")).isEmpty():
             return parents
@@ -29,7 +34,7 @@ def _downward(links: DataFrame) -> DataFrame:
     return apart.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
 
 
-def union_find(links: DataFrame, roots: DataFrame | None = None) -> DataFrame:
+def union_find(links: DataFrame, scratch: Scratch, roots: DataFrame | None = None) -> DataFrame:
     """The ``root``, which is the lowest node of its component, of every ``node`` that is not one itself.
 
     ``links`` has the columns ``node`` and ``other``. ``roots`` continues from an earlier result; the
@@ -40,7 +45,7 @@ def union_find(links: DataFrame, roots: DataFrame | None = None) -> DataFrame:
     """
     links = checkpoint(_downward(links))
     while not links.isEmpty():
-        hung = _compress_paths(checkpoint(links.groupBy("node").agg(F.min("other").alias("root"))))
+        hung = _compress_paths(checkpoint(links.groupBy("node").agg(F.min("other").alias("root"))), scratch)
         roots = hung if roots is None else checkpoint(with_root(roots, hung, "root", "root").union(hung))
         links = checkpoint(_downward(with_root(with_root(links, hung, "node", "node"), hung, "other", "other")))
     return links.toDF("node", "root") if roots is None else roots
