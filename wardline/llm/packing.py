@@ -116,6 +116,7 @@ def _pack_pools(batches: Iterable[pa.RecordBatch], encoder: Encoder, packing: Pa
                             rows.append((*place, ids[start : start + length].tobytes()))
                             offset += length
             yield pa.record_batch([list(column) for column in zip(*rows)], schema=PIECES)
+    pa.default_memory_pool().release_unused()
 
 
 def pack_documents(docs: DataFrame, encoder: Encoder, packing: Packing) -> DataFrame:

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from wardline.llm.arrays import slices_by_bytes, to_lists
 
 REMEMBERED_WORDS = 2**19
+REMEMBERED_WORD_BYTES = 64
 ENCODED_AT_ONCE = 2**16
 WORD_BYTES_AT_ONCE = 2**12
 DIVIDER = "~"
@@ -39,6 +40,8 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Sequence[np.ndarray]:
         """The ids of each text, without special tokens added; null is empty."""
+        # Arrow holds on to what earlier tasks have freed, and the tokenizer cannot reuse that.
+        pa.default_memory_pool().release_unused()
         # A worker keeps its copy of a broadcast value between tasks, and with it what is stored here.
         memory = self._shared.value
         if "tokenizer" not in memory:
@@ -86,12 +89,19 @@ def _encode_joined(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
 def _encode_words(memory: dict, words: pa.Array) -> pa.ListArray:
     """The ids of each word. The most used words stay in ``memory``; any other is just encoded again."""
     known, ids, uses = memory["known"]
-    coded = pa.concat_arrays([known, words]).dictionary_encode()
-    numbers = coded.indices[len(known) :]
-    ids = pa.concat_arrays([ids, _encode_joined(memory["tokenizer"], coded.dictionary[len(known) :])])
-    uses = np.pad(uses, (0, len(ids) - len(uses))) + np.bincount(numbers, minlength=len(ids))
-    stay = np.flatnonzero(pc.binary_length(coded.dictionary).to_numpy() <= 64)
+    coded = words.dictionary_encode()
+    # The known words are looked up among the given ones, which are fewer and make the smaller hash table.
+    places = pc.index_in(known, coded.dictionary).fill_null(-1).to_numpy()
+    numbers = np.full(len(coded.dictionary), -1, dtype=np.int32)
+    numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+    new = coded.dictionary.filter(numbers < 0)
+    numbers[numbers < 0] = len(known) + np.arange(len(new))
+    numbers = numbers[coded.indices.to_numpy()]
+
+    known, ids = pa.concat_arrays([known, new]), pa.concat_arrays([ids, _encode_joined(memory["tokenizer"], new)])
+    uses = np.pad(uses, (0, len(new))) + np.bincount(numbers, minlength=len(known))
+    stay = np.flatnonzero(pc.binary_length(known).to_numpy() <= REMEMBERED_WORD_BYTES)
     if len(stay) > REMEMBERED_WORDS:
         stay = np.sort(stay[np.argpartition(-uses[stay], REMEMBERED_WORDS)[:REMEMBERED_WORDS]])
-    memory["known"] = (coded.dictionary.take(stay), ids.take(stay), uses[stay])
+    memory["known"] = (known.take(stay), ids.take(stay), uses[stay])
     return ids.take(numbers)
