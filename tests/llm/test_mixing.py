@@ -59,6 +59,6 @@ def test_empty_tables(spark, model):
 
 
 def test_the_query_leaves_a_twentieth_to_low_quality_text(spark, sample_dir):
-    rated = queries.domain_mixing_rates(spark, sample_dir).select("*", F.explode("posterior"))
-    totals = dict(rated.groupBy("key").agg(F.expr("sum(rate * n_tokens * value)")).collect())
+    rated = queries.domain_mixing_rates(spark, sample_dir).select("*", F.inline("posterior"))
+    totals = dict(rated.groupBy("domain").agg(F.expr("sum(rate * n_tokens * probability)")).collect())
     assert totals[queries.LOW_QUALITY] / sum(totals.values()) == pytest.approx(0.05, abs=0.002)

@@ -67,12 +67,14 @@ def domain_mixing_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = load_table(spark, sf_dir, "documents")
     model = domain_classifier(docs, load_table(spark, sf_dir, "labels"))
     rated = mixing_rates(docs.select("doc_id", "text", "source"), model, Targets(DOMAIN_WEIGHTS))
-    return rated.select("doc_id", "source", *MIX_COLUMNS)
+    by_domain = F.map_entries("posterior").cast("array<struct<domain: string, probability: double>>")
+    return rated.select("doc_id", "source", *MIX_COLUMNS).withColumn("posterior", by_domain)
 
 
 def fuzzy_line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document without the lines that nearly repeat an earlier line of the corpus."""
-    cleaned = remove_similar_lines(load_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    docs = load_table(spark, sf_dir, "documents").select("doc_id", "text")
+    cleaned = remove_similar_lines(docs)
     return cleaned.withColumn("n_removed", F.size("removed_lines").cast("long"))
 
 
