@@ -1,10 +1,23 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import documents, edited, in_order, keeps_inner_names, lowest_linked, prose, rows_of, with_clashes
+from tests.llm.corpora import (
+    documents,
+    edited,
+    in_order,
+    keeps_inner_names,
+    lowest_linked,
+    prose,
+    rows_of,
+    with_clashes,
+)
 from wardline.llm import line_dedup
-from wardline.llm.line_dedup import LineSimilarity, line_buckets, remove_similar_lines
+from wardline.llm.line_dedup import remove_similar_lines
+from wardline.llm.line_similarity import LineSimilarity
+
+in_both_forms = pytest.mark.parametrize("similarity", [LineSimilarity()], ids=["spark"])
 
 
 def brute_force(rows):
@@ -22,7 +35,8 @@ def brute_force(rows):
     )
 
 
-def test_equals_all_pairs_on_variants_around_the_threshold_and_chains(spark, monkeypatch):
+@in_both_forms
+def test_equals_all_pairs_on_variants_around_the_threshold_and_chains(spark, monkeypatch, similarity):
     for name, value in {"SAMPLED_EVERY": 2, "HOT_SAMPLE_LINES": 20, "LINES_PER_BLOCK": 16}.items():
         monkeypatch.setattr(line_dedup, name, value)
     base, chain = prose(60, "base"), [prose(50, "chain", "äöüßéñ漢字😀abc")]
@@ -32,31 +46,39 @@ def test_equals_all_pairs_on_variants_around_the_threshold_and_chains(spark, mon
     lines += ["Home", " Home\r", "home", "", "  "] * 10
     random.Random(0).shuffle(lines)
     rows = [(100 - number, "\n".join(lines[number::60])) for number in range(60)]
-    assert rows_of(remove_similar_lines(documents(spark, rows)), "doc_id", "text") == brute_force(rows)
+    assert rows_of(remove_similar_lines(documents(spark, rows), similarity), "doc_id", "text") == brute_force(rows)
 
 
-def test_bands_propose_nearly_all_pairs_at_the_threshold_whatever_their_length(spark):
+@in_both_forms
+def test_bands_propose_nearly_all_pairs_at_the_threshold_whatever_their_length(spark, similarity):
     lines = []
     for pair in range(3_000):
         tenth = (3, 12, 60)[pair % 3]
         text = prose(200, pair)[: 10 * tenth + 7]
         lines += [(2 * pair, text[tenth:]), (2 * pair + 1, text[:-tenth])]
-    buckets = line_buckets(spark.createDataFrame(lines, "node long, line string"), LineSimilarity())
-    shared = buckets.groupBy("bucket").agg(F.min("node").alias("one"), F.max("node").alias("other")).where("one < other")
-    proposed = set(rows_of(shared, "one", "other"))
+    buckets = similarity.buckets(spark.createDataFrame(lines, "node long, line string"))
+    shared = buckets.groupBy("bucket").agg(F.min("node").alias("one"), F.max("node").alias("other"))
+    proposed = set(rows_of(shared.where("one < other"), "one", "other"))
     assert len(proposed) >= 0.99 * 3_000 and all(one // 2 == other // 2 for one, other in proposed)
 
 
-def test_odd_rows_in_a_plan_without_python(spark):
+@in_both_forms
+def test_odd_rows(spark, similarity):
     line, other, long_line = prose(12, 1), prose(12, 2), prose(40_000, 3)
     rows = [(None, line), (None, other), (5, f"{line}\n\n{line}"), (5, f"{line}\n\n{line}"), (6, None), (7, "")]
     rows += [(8, long_line), (9, f"kept\n{long_line} tail"), (10, "again\n" * 20_000)]
-    result = remove_similar_lines(with_clashes(documents(spark, rows), "removed_lines"))
+    result = remove_similar_lines(with_clashes(documents(spark, rows), "removed_lines"), similarity)
     expected = [(None, "", [0]), (None, other, []), *[(5, f"{line}\n", [2])] * 2, (6, None, []), (7, "", [])]
     expected += [(8, long_line, []), (9, "kept", [1]), (10, "again\n", list(range(1, 20_000)))]
     assert rows_of(result, "doc_id", "text", "removed_lines") == in_order(expected)
     assert keeps_inner_names(result)
-    assert "EvalPython" not in result._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_default_form_runs_no_python(spark, capsys):
+    lines, similarity = spark.range(1).selectExpr("id AS node", "'a' AS line", "'b' AS other_line"), LineSimilarity()
+    for step in (similarity.buckets, similarity.verified, similarity.bitmaps):
+        step(lines).explain()
+    assert "Python" not in capsys.readouterr().out
 
 
 def test_empty_table(spark):

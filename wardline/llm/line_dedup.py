@@ -1,4 +1,4 @@
-"""Remove lines that nearly repeat an earlier line, by MinHash. Uses Spark's own expressions only.
+"""Remove lines that nearly repeat an earlier line, by MinHash. By default no Python runs on the executors.
 
 Equal lines become one *node*, named by a 64-bit hash. Nodes that agree on a band of their
 signatures share a *bucket*. A bucket is not expanded into pairs: its lines are verified against its
@@ -9,51 +9,22 @@ through bitmaps that rule out most pairs exactly. No link within a bucket is los
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from fractions import Fraction
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.llm.line_similarity import BITMAP_WORDS, LineSimilarity, let
 from wardline.llm.rows import IDENTITY, attach, earliest, identity, text
 from wardline.llm.scratch import Scratch, keep
 from wardline.llm.tiles import TILE, tiled
 from wardline.llm.union_find import union_find, with_root
 from wardline.workspace import checkpoint
 
-THROWS_PER_BIN = 2
 SAMPLED_EVERY = 128
 HOT_SAMPLE_LINES = 8
 MAX_HOT_BUCKETS = 10_000
-BITMAP_WORDS = 32
 LINES_PER_BLOCK = 512
 
 
-@dataclass(frozen=True)
-class LineSimilarity:
-    """Lines are similar if the Jaccard similarity of their shingles of ``width`` characters reaches ``threshold``."""
-
-    threshold: float = 0.8
-    width: int = 8
-    bands: int = 10
-    band_rows: int = 4
-
-    def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or self.band_rows not in (1, 2, 4, 8):
-            raise ValueError("the threshold must be above 0 and at most 1, and a band have 1, 2, 4 or 8 rows")
-
-    def allows(self, sizes: Column, differing: Column) -> Column:
-        """Whether two sets with ``sizes`` elements together are similar if ``differing`` are in only one."""
-        least, whole = Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
-        return differing.cast("long") * (whole + least) <= sizes.cast("long") * (whole - least)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often the lambdas within ``body`` use it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _lines(docs: DataFrame) -> DataFrame:
     docs = docs.select(*identity(), text())
     lines = docs.select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -65,118 +36,59 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _nodes(docs: DataFrame) -> DataFrame:
-    return _lines(docs).groupBy("node").agg(F.first("line").alias("line"))
-
-
-def _shingle_starts(units: Column, width: int, unit_bytes: int) -> Column:
-    """Lines are encoded at a fixed width per character, so that cutting a shingle does not walk along them."""
-    last = F.greatest(F.length(units) - width * unit_bytes + 1, F.lit(1))
-    return F.sequence(F.lit(1), last, F.lit(unit_bytes))
-
-
-def _shingles(line: str, width: int) -> Column:
-    def cut(units: Column) -> Column:
-        starts = _shingle_starts(units, width, 4)
-        return F.transform(starts, lambda start: F.xxhash64(F.substring(units, start, 4 * width)))
-
-    return _let(F.encode(line, "UTF-32"), cut)
-
-
-def line_buckets(nodes: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The ``bucket`` of each band of each ``node``, by one-permutation MinHash (Dahlgaard et al., 2017).
-
-    A shingle's hash throws it into one row of one band, with a rank, and each row keeps the lowest;
-    an empty row borrows from its neighbours. A short line throws its shingles for several turns, of
-    which later ones rank higher. Throws stream through generated code, and the n-th is aggregated
-    only if its rank is low enough to have a fair chance against the n before it. The characters are
-    UTF-16 units here, which are quicker to encode.
-    """
-    sure = THROWS_PER_BIN * similarity.bands * similarity.band_rows
-    units, turn, start, hashed = map(F.col, ("units", "turn", "start", "hash"))
-    shingles = F.greatest(F.length(units) / 2 - similarity.width + 1, F.lit(1))
-    throws = (
-        nodes.select("node", F.encode("line", "UTF-16LE").alias("units"))
-        .withColumn("turn", F.explode(F.sequence(F.lit(0), ((sure - 1) / shingles).cast("int"))))
-        .withColumn("start", F.explode(_shingle_starts(units, similarity.width, 2)))
-        .select("node", turn, start, F.xxhash64(F.substring(units, start, 2 * similarity.width), turn).alias("hash"))
-    )
-    rank_bits, row_bits = 2**30 - 1, (similarity.band_rows - 1) << 56
-    band = F.shiftright(F.shiftright(hashed, 32).bitwiseAND(2**16 - 1) * similarity.bands, 16).alias("band")
-    throw = hashed.bitwiseAND(row_bits | rank_bits).bitwiseOR(F.shiftleft(turn.cast("long"), 30)).alias("throw")
-    throws = throws.where(hashed.bitwiseAND(rank_bits) * start < 2 * sure << 30).select("node", band, throw)
-    lowest = [F.min(F.col("throw").bitwiseXOR(own << 56)) for own in range(similarity.band_rows)]
-    return throws.groupBy("node", "band").agg(F.xxhash64("band", *lowest).alias("bucket")).drop("band")
+    return _lines(docs).groupBy("node").agg(F.first("line").alias("line"), F.count("*").alias("copies"))
 
 
 def _hot_buckets(docs: DataFrame, similarity: LineSimilarity) -> list[int]:
     """The buckets that a sample shows to be too large for one task. They change the speed, never the result."""
     sample = _nodes(docs.where(F.xxhash64("text") % SAMPLED_EVERY == 0))
-    sizes = line_buckets(sample, similarity).groupBy("bucket").count().where(F.col("count") >= HOT_SAMPLE_LINES)
+    sizes = similarity.buckets(sample).groupBy("bucket").count().where(F.col("count") >= HOT_SAMPLE_LINES)
     return [row.bucket for row in sizes.orderBy(F.desc("count")).take(MAX_HOT_BUCKETS)]
 
 
 def _candidates(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each ``node`` that shares ``buckets`` with others, with its ``line`` and a measure of its ``company``."""
-    nodes = _nodes(docs)
+    # Both uses of the nodes share one scan and shuffle only if both read all columns.
+    nodes = _nodes(docs).where("copies > 0")
     is_hot = F.col("bucket").isin(_hot_buckets(docs, similarity))
     size = F.count("*").over(Window.partitionBy(F.when(is_hot, F.col("node")).otherwise(F.col("bucket"))))
-    shared = line_buckets(nodes, similarity).withColumn("size", size).where((F.col("size") > 1) | is_hot)
+    shared = similarity.buckets(nodes).withColumn("size", size).where((F.col("size") > 1) | is_hot)
     company = F.sum(F.when(is_hot, SAMPLED_EVERY * HOT_SAMPLE_LINES).otherwise(F.col("size"))).alias("company")
     shared = shared.groupBy("node").agg(company, F.collect_list("bucket").alias("buckets"))
     return nodes.join(shared.hint("shuffle_hash"), "node")
 
 
 def _members(candidates: DataFrame) -> DataFrame:
-    """Each bucket's ``pivot``, which is its node with the most company, beside each of its other nodes."""
-    members = candidates.select("node", "company", F.explode("buckets").alias("bucket"))
-    pivots = checkpoint(members.groupBy("bucket").agg(F.max(F.struct("company", "node")).node.alias("pivot")))
-    return checkpoint(members.join(pivots.hint("shuffle_hash"), "bucket").where("node != pivot").drop("company"))
+    """Each bucket's ``pivot``, its node with the most company and then copies, beside each of its other nodes."""
+    members = candidates.withColumn("bucket", F.explode("buckets"))
+    pivots = members.groupBy("bucket").agg(F.max(F.struct("company", "copies", "node")).node.alias("pivot"))
+    members = members.select("bucket", "node", "buckets").join(checkpoint(pivots).hint("shuffle_hash"), "bucket")
+    return checkpoint(members.where("node != pivot"))
 
 
 def _verified(pairs: DataFrame, candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The pairs of ``node`` and ``other`` whose full shingle sets reach the threshold."""
     lines = candidates.select("node", "line").hint("shuffle_hash")
     both = pairs.join(lines, "node").join(lines.toDF("other", "other_line"), "other")
-    sets = F.struct(*(_shingles(line, similarity.width).alias(line) for line in ("line", "other_line")))
-    # The generators keep Spark from working a value out again for each of its uses.
-    both = both.select(*pairs.columns, F.inline(F.array(sets)))
-    common = F.size(F.array_intersect("line", "other_line"))
-    both = both.withColumn("common", F.explode(F.array(common)))
-
-    def similar(either: Column) -> Column:
-        return similarity.allows(either + F.col("common"), either - F.col("common"))
-
-    # The union has at most all the shingles, less the common ones. That mostly settles it without building it.
-    at_most = F.size("line") + F.size("other_line") - F.col("common")
-    return both.where(similar(at_most) | similar(F.size(F.array_union("line", "other_line")))).select(*pairs.columns)
-
-
-def _bitmaps(lines: DataFrame, width: int) -> DataFrame:
-    """Each line's number of shingles, and a bitmap in which each of them flips one bit.
-
-    Shared shingles cancel, so two lines differ in at least as many shingles as their bitmaps in bits.
-    """
-    shingles = lines.select("node", F.explode_outer(F.array_distinct(_shingles("line", width))).alias("shingle"))
-    words = shingles.groupBy("node", F.expr(f"pmod(shingle >> 6, {BITMAP_WORDS}) AS word"))
-    words = words.agg(F.count("*").alias("size"), F.expr("bit_xor(1L << int(shingle & 63)) AS bits"))
-    bitmap = F.array(*[F.expr(f"bit_or(if(word = {word}, bits, 0))") for word in range(BITMAP_WORDS)])
-    return words.groupBy("node").agg(F.sum("size").alias("size"), bitmap.alias("bitmap"))
+    return similarity.verified(both).select(*pairs.columns)
 
 
 def _open_pairs(members: DataFrame, roots: DataFrame, candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The pairs within buckets that could still join two components after the pivots have been tried."""
     members = with_root(with_root(members, roots, "node", "root"), roots, "pivot", "pivot")
-    members = members.selectExpr("bucket AS group", "node", "root", "root = pivot AS settled", "1 AS weight")
+    members = members.selectExpr("bucket AS group", "node", "buckets", "root", "root = pivot AS settled", "1 AS weight")
     members = checkpoint(members)
     tiles = checkpoint(tiled(members, members.where("NOT settled"), LINES_PER_BLOCK, LINES_PER_BLOCK))
     lines = candidates.join(tiles.select("node").distinct().hint("shuffle_hash"), "node")
-    tiles = checkpoint(tiles.join(_bitmaps(lines, similarity.width).hint("shuffle_hash"), "node"))
+    tiles = checkpoint(tiles.join(similarity.bitmaps(lines).hint("shuffle_hash"), "node"))
 
     pairs = tiles.where("is_query").alias("a").join(tiles.where("NOT is_query").alias("b").hint("merge"), list(TILE))
     differing = " + ".join(f"bit_count(a.bitmap[{word}] ^ b.bitmap[{word}])" for word in range(BITMAP_WORDS))
-    pairs = pairs.where("b.settled OR a.root < b.root")
-    pairs = pairs.where(similarity.allows(F.expr("a.size + b.size"), F.expr(differing)))
-    return checkpoint(pairs.selectExpr("a.node", "a.root", "b.node AS other", "b.root AS other_root").distinct())
+    possible = similarity.allows(F.expr("a.size + b.size"), F.expr(differing))
+    # The lambda also keeps Spark from generating the whole join as one method, which is too large to be compiled.
+    in_first_bucket = F.expr("NOT exists(a.buckets, bucket -> bucket < group AND array_contains(b.buckets, bucket))")
+    pairs = pairs.where(F.expr("b.settled OR a.root < b.root") & possible & in_first_bucket)
+    return checkpoint(pairs.selectExpr("a.node", "a.root", "b.node AS other", "b.root AS other_root"))
 
 
 def _surplus_lines(places: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
@@ -195,7 +107,7 @@ def _without_lines(surplus: Column) -> Column:
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
     return F.struct(
-        F.when(surplus.isNull(), text()).otherwise(_let(F.split(text(), "\n"), remaining)).alias("text"),
+        F.when(surplus.isNull(), text()).otherwise(let(F.split(text(), "\n"), remaining)).alias("text"),
         F.coalesce(surplus.removed_lines, F.array().cast("array<int>")).alias("removed_lines"),
     )
 
