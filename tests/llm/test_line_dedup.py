@@ -16,8 +16,9 @@ from tests.llm.corpora import (
 from wardline.llm import line_dedup
 from wardline.llm.line_dedup import remove_similar_lines
 from wardline.llm.line_similarity import LineSimilarity
+from wardline.llm.line_similarity_arrow import ArrowLineSimilarity
 
-in_both_forms = pytest.mark.parametrize("similarity", [LineSimilarity()], ids=["spark"])
+in_both_forms = pytest.mark.parametrize("similarity", [LineSimilarity(), ArrowLineSimilarity()], ids=["spark", "arrow"])
 
 
 def brute_force(rows):

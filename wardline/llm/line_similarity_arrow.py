@@ -1,0 +1,81 @@
+"""How lines are sketched and compared, in NumPy. It takes less than half the time of Spark's expressions."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardline.llm.arrays import from_matrix, mix64, odd_multipliers, slices_by_bytes
+from wardline.llm.line_similarity import BITMAP_WORDS, LineSimilarity
+
+HASHED_AT_ONCE = 2**15
+
+
+def _hashed(lines: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For one run of lines after the other, their shingles' hashes and the bounds of each line among those."""
+    factor = odd_multipliers(1)
+    for part in slices_by_bytes(lines, HASHED_AT_ONCE):
+        padded = [line.ljust(width, "\n") for line in lines[part].to_numpy(zero_copy_only=False)]
+        ends = np.cumsum([len(line) for line in padded])
+        characters = np.frombuffer("".join([*padded, "\n" * width]).encode("utf-32-le"), np.uint32).astype(np.uint64)
+        hashes, inside = np.zeros(ends[-1], dtype=np.uint64), np.ones(ends[-1], dtype=bool)
+        for shift in range(width):
+            hashes += characters[shift : shift + len(hashes)]
+            hashes *= factor
+        inside[ends[:, None] - np.arange(1, width)] = False
+        yield hashes[inside], np.append(0, ends) - (width - 1) * np.arange(len(ends) + 1)
+
+
+def _sets(lines: pa.Array, width: int) -> Iterator[np.ndarray]:
+    for hashes, bounds in _hashed(lines, width):
+        for start, end in pairwise(bounds.tolist()):
+            own = np.sort(hashes[start:end])
+            repeats = own[1:] == own[:-1]
+            yield own[np.append(True, ~repeats)] if repeats.any() else own
+
+
+class ArrowLineSimilarity(LineSimilarity):
+    """The same similarity and bands, with an independent permutation for each row of a band."""
+
+    def buckets(self, nodes: DataFrame) -> DataFrame:
+        factors = odd_multipliers(self.bands * self.band_rows)
+
+        @F.arrow_udf("array<long>")
+        def band_keys(lines: pa.Array) -> pa.Array:
+            minima = []
+            for hashes, bounds in _hashed(lines, self.width):
+                values, starts = (hashes >> 32).astype(np.uint32), bounds[:-1]
+                minima.append([np.minimum.reduceat(values * factor, starts) for factor in factors.astype(np.uint32)])
+            bands = (np.hstack(minima).T * factors).reshape(len(lines), self.bands, -1)
+            return from_matrix(mix64(bands.sum(axis=2)).view(np.int64))
+
+        return nodes.select("node", F.explode(band_keys("line")).alias("bucket"))
+
+    def verified(self, pairs: DataFrame) -> DataFrame:
+        @F.arrow_udf("array<long>")
+        def sizes_and_differing(lines: pa.Array, others: pa.Array) -> pa.Array:
+            counts = np.empty((len(lines), 2), dtype=np.int64)
+            for row, sets in enumerate(zip(_sets(lines, self.width), _sets(others, self.width))):
+                both = np.sort(np.concatenate(sets))
+                counts[row] = len(both), len(both) - 2 * np.count_nonzero(both[1:] == both[:-1])
+            return from_matrix(counts)
+
+        counts = sizes_and_differing("line", "other_line")
+        return pairs.where(self.allows(counts[0], counts[1]))
+
+    def bitmaps(self, nodes: DataFrame) -> DataFrame:
+        @F.arrow_udf("size long, bitmap array<long>")
+        def flipped(lines: pa.Array) -> pa.Array:
+            sizes, bitmaps = [], []
+            for shingles in _sets(lines, self.width):
+                flips = np.bincount((shingles.view(np.int64) >> 32) % (64 * BITMAP_WORDS), minlength=64 * BITMAP_WORDS)
+                sizes.append(len(shingles))
+                bitmaps.append(np.packbits(flips.astype(np.uint8) & 1).view(np.int64))
+            return pa.StructArray.from_arrays([sizes, from_matrix(np.array(bitmaps))], ["size", "bitmap"])
+
+        return nodes.select("node", flipped("line").alias("flipped")).select("node", "flipped.*")

@@ -13,6 +13,7 @@ from wardline.llm.classifier import TextClassifier, Training, train_classifier
 from wardline.llm.embedding_dedup import GraphSearch, similar_vector_components
 from wardline.llm.language import identify_language, train_language_identifier
 from wardline.llm.line_dedup import remove_similar_lines
+from wardline.llm.line_similarity_arrow import ArrowLineSimilarity
 from wardline.llm.minhash import MinHash, near_duplicate_components
 from wardline.llm.mixing import MIX_COLUMNS, Targets, mixing_rates
 from wardline.llm.nearest_neighbours import Search, nearest_neighbours
@@ -74,7 +75,7 @@ def domain_mixing_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fuzzy_line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document without the lines that nearly repeat an earlier line of the corpus."""
     docs = load_table(spark, sf_dir, "documents").select("doc_id", "text")
-    cleaned = remove_similar_lines(docs)
+    cleaned = remove_similar_lines(docs, ArrowLineSimilarity())
     return cleaned.withColumn("n_removed", F.size("removed_lines").cast("long"))
 
 
