@@ -63,6 +63,15 @@ def test_bands_propose_nearly_all_pairs_at_the_threshold_whatever_their_length(s
     assert len(proposed) >= 0.99 * 3_000 and all(one // 2 == other // 2 for one, other in proposed)
 
 
+@in_both_forms
+@pytest.mark.parametrize("first", ["a", "漢", "😀"])
+def test_verification_counts_characters_and_is_exact_at_the_threshold(spark, similarity, first):
+    text = "".join(chr(ord(first) + step) for step in range(12))
+    rows = [("4 of 5", text, text[:11]), ("3 of 4", text[:11], text[:10]), ("4 of 5, wide", text[:11], text[:11] + "🚀")]
+    pairs = spark.createDataFrame(rows, "shared string, line string, other_line string")
+    assert {row.shared for row in similarity.verified(pairs).collect()} == {"4 of 5", "4 of 5, wide"}
+
+
 @in_both_forms
 def test_odd_rows(spark, similarity):
     line, other, long_line = prose(12, 1), prose(12, 2), prose(40_000, 3)

@@ -46,8 +46,11 @@ def _hot_buckets(docs: DataFrame, similarity: LineSimilarity) -> list[int]:
     return [row.bucket for row in sizes.orderBy(F.desc("count")).take(MAX_HOT_BUCKETS)]
 
 
-def _candidates(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each ``node`` that shares ``buckets`` with others, with its ``line`` and a measure of its ``company``."""
+def _suspects(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each ``node`` that has several ``copies`` or shares ``buckets`` with others; all other lines stay as they are.
+
+    A node that shares buckets comes with its ``line`` and a measure of its ``company``.
+    """
     # Both uses of the nodes share one scan and shuffle only if both read all columns.
     nodes = _nodes(docs).where("copies > 0")
     is_hot = F.col("bucket").isin(_hot_buckets(docs, similarity))
@@ -55,13 +58,16 @@ def _candidates(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     shared = similarity.buckets(nodes).withColumn("size", size).where((F.col("size") > 1) | is_hot)
     company = F.sum(F.when(is_hot, SAMPLED_EVERY * HOT_SAMPLE_LINES).otherwise(F.col("size"))).alias("company")
     shared = shared.groupBy("node").agg(company, F.collect_list("bucket").alias("buckets"))
-    return nodes.join(shared.hint("shuffle_hash"), "node")
+    has_company = F.col("company").isNotNull()
+    suspects = nodes.join(shared.hint("shuffle_hash"), "node", "left").where(has_company | (F.col("copies") > 1))
+    return suspects.withColumn("line", F.when(has_company, F.col("line")))
 
 
 def _members(candidates: DataFrame) -> DataFrame:
     """Each bucket's ``pivot``, its node with the most company and then copies, beside each of its other nodes."""
     members = candidates.withColumn("bucket", F.explode("buckets"))
-    pivots = members.groupBy("bucket").agg(F.max(F.struct("company", "copies", "node")).node.alias("pivot"))
+    pivot = F.max(F.struct("company", "copies", "node")).node.alias("pivot")
+    pivots = members.groupBy("bucket").agg(pivot, F.count("*").alias("bucket_size"))
     members = members.select("bucket", "node", "buckets").join(checkpoint(pivots).hint("shuffle_hash"), "bucket")
     return checkpoint(members.where("node != pivot"))
 
@@ -75,15 +81,19 @@ def _verified(pairs: DataFrame, candidates: DataFrame, similarity: LineSimilarit
 
 def _open_pairs(members: DataFrame, roots: DataFrame, candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The pairs within buckets that could still join two components after the pivots have been tried."""
+    members = members.where("bucket_size > 2")
     members = with_root(with_root(members, roots, "node", "root"), roots, "pivot", "pivot")
     members = members.selectExpr("bucket AS group", "node", "buckets", "root", "root = pivot AS settled", "1 AS weight")
     members = checkpoint(members)
     tiles = checkpoint(tiled(members, members.where("NOT settled"), LINES_PER_BLOCK, LINES_PER_BLOCK))
     lines = candidates.join(tiles.select("node").distinct().hint("shuffle_hash"), "node")
-    tiles = checkpoint(tiles.join(similarity.bitmaps(lines).hint("shuffle_hash"), "node"))
+    # Every pair reads every word, and plain columns without nulls are much quicker to read than an array.
+    words = {f"word{word}": F.coalesce(F.col("bitmap")[word], F.lit(0)) for word in range(BITMAP_WORDS)}
+    bitmaps = similarity.bitmaps(lines).withColumns(words).drop("bitmap")
+    tiles = checkpoint(tiles.join(bitmaps.hint("shuffle_hash"), "node"))
 
     pairs = tiles.where("is_query").alias("a").join(tiles.where("NOT is_query").alias("b").hint("merge"), list(TILE))
-    differing = " + ".join(f"bit_count(a.bitmap[{word}] ^ b.bitmap[{word}])" for word in range(BITMAP_WORDS))
+    differing = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in words)
     possible = similarity.allows(F.expr("a.size + b.size"), F.expr(differing))
     # The lambda also keeps Spark from generating the whole join as one method, which is too large to be compiled.
     in_first_bucket = F.expr("NOT exists(a.buckets, bucket -> bucket < group AND array_contains(b.buckets, bucket))")
@@ -91,9 +101,10 @@ def _open_pairs(members: DataFrame, roots: DataFrame, candidates: DataFrame, sim
     return checkpoint(pairs.selectExpr("a.node", "a.root", "b.node AS other", "b.root AS other_root"))
 
 
-def _surplus_lines(places: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
+def _surplus_lines(places: DataFrame, suspects: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
     """Per document, the numbers of the lines that are not the first of their component."""
-    places = scratch.table(with_root(places, roots, "node", "root").drop("node"))
+    suspects = scratch.table(with_root(suspects.select("node"), roots, "node", "root"))
+    places = scratch.table(places.join(suspects.hint("shuffle_hash"), "node").drop("node"))
     firsts = places.groupBy("root").agg(earliest("line_no").alias("first"), F.count("*").alias("lines"))
     firsts = scratch.table(firsts.where(F.col("lines") > 1).select("root", "first"))
     is_first = F.struct(F.isnull("doc_id"), *IDENTITY, "line_no").eqNullSafe(F.col("first"))
@@ -125,11 +136,12 @@ def remove_similar_lines(docs: DataFrame, similarity: LineSimilarity = LineSimil
     same result; different texts under one id are different documents, ordered by their hash.
     """
     with Scratch(docs.sparkSession, "similar-lines") as scratch:
-        candidates = scratch.table(_candidates(docs, similarity))
+        suspects = scratch.table(_suspects(docs, similarity))
+        candidates = suspects.where(F.col("company").isNotNull())
         members = _members(candidates)
         to_pivots = checkpoint(members.select("node", F.col("pivot").alias("other")).distinct())
         roots = union_find(_verified(to_pivots, candidates, similarity), scratch)
         further = _verified(_open_pairs(members, roots, candidates, similarity), candidates, similarity)
         roots = union_find(further.select("root", "other_root").toDF("node", "other"), scratch, roots)
-        surplus = keep(_surplus_lines(_lines(docs).drop("line"), roots, scratch), "surplus-lines")
+        surplus = keep(_surplus_lines(_lines(docs).drop("line"), suspects, roots, scratch), "surplus-lines")
     return attach(docs, surplus, _without_lines)

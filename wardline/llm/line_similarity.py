@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 THROWS_PER_BIN = 2
 BITMAP_WORDS = 32
+ENCODINGS = {2: "UTF-16LE", 4: "UTF-32"}
+WIDE_CHARACTER = r"[\x{10000}-\x{10FFFF}]"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -18,18 +20,25 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _once(value: Column) -> Column:
+    """A column that Spark does not work out again for each filter and projection that uses it."""
+    return F.explode(F.array(value))
+
+
 def _shingle_starts(units: Column, width: int, unit_bytes: int) -> Column:
     """Lines are encoded at a fixed width per character, so that cutting a shingle does not walk along them."""
     last = F.greatest(F.length(units) - width * unit_bytes + 1, F.lit(1))
     return F.sequence(F.lit(1), last, F.lit(unit_bytes))
 
 
-def _shingles(line: str, width: int) -> Column:
+def _shingles(line: str, width: int, unit_bytes: int = 4) -> Column:
+    """The hashes of a line's shingles. Each of its characters must fit into ``unit_bytes``."""
+
     def cut(units: Column) -> Column:
-        starts = _shingle_starts(units, width, 4)
-        return F.transform(starts, lambda start: F.xxhash64(F.substring(units, start, 4 * width)))
+        starts = _shingle_starts(units, width, unit_bytes)
+        return F.transform(starts, lambda start: F.xxhash64(F.substring(units, start, unit_bytes * width)))
 
-    return let(F.encode(line, "UTF-32"), cut)
+    return let(F.encode(line, ENCODINGS[unit_bytes]), cut)
 
 
 @dataclass(frozen=True)
@@ -62,11 +71,12 @@ class LineSimilarity:
         sure = THROWS_PER_BIN * self.bands * self.band_rows
         units, turn, start, hashed = map(F.col, ("units", "turn", "start", "hash"))
         shingles = F.greatest(F.length(units) / 2 - self.width + 1, F.lit(1))
+        shingle_hash = F.xxhash64(F.substring(units, start, 2 * self.width), turn)
         throws = (
             nodes.select("node", F.encode("line", "UTF-16LE").alias("units"))
             .withColumn("turn", F.explode(F.sequence(F.lit(0), ((sure - 1) / shingles).cast("int"))))
             .withColumn("start", F.explode(_shingle_starts(units, self.width, 2)))
-            .select("node", turn, start, F.xxhash64(F.substring(units, start, 2 * self.width), turn).alias("hash"))
+            .select("node", turn, start, _once(shingle_hash).alias("hash"))
         )
         rank_bits, row_bits = 2**30 - 1, (self.band_rows - 1) << 56
         band = F.shiftright(F.shiftright(hashed, 32).bitwiseAND(2**16 - 1) * self.bands, 16).alias("band")
@@ -78,10 +88,10 @@ class LineSimilarity:
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The rows whose ``line`` and ``other_line`` are similar by their full sets of shingles."""
         lines = ("line", "other_line")
-        sets = F.struct(*(_shingles(line, self.width).alias(line) for line in lines))
-        # The generators keep Spark from working a value out again for each of its uses.
+        narrow, wide = (F.struct(*(_shingles(line, self.width, size).alias(line) for line in lines)) for size in (2, 4))
+        sets = F.when(F.concat(*lines).rlike(WIDE_CHARACTER), wide).otherwise(narrow)
         pairs = pairs.select(*pairs.drop(*lines).columns, F.inline(F.array(sets)))
-        pairs = pairs.withColumn("common", F.explode(F.array(F.size(F.array_intersect(*lines)))))
+        pairs = pairs.withColumn("common", _once(F.size(F.array_intersect(*lines))))
 
         def similar(either: Column) -> Column:
             return self.allows(either + F.col("common"), either - F.col("common"))
