@@ -63,6 +63,25 @@ def test_bands_propose_nearly_all_pairs_at_the_threshold_whatever_their_length(s
     assert len(proposed) >= 0.99 * 3_000 and all(one // 2 == other // 2 for one, other in proposed)
 
 
+@in_both_forms
+def test_buckets_do_not_depend_on_the_length_of_a_repeated_run(spark, similarity):
+    lines = []
+    for pair in range(120):
+        run, tail = ("-", ". ", "again ", "😀")[pair % 4], prose(60, pair)[: (3, 30, 200)[pair % 3]]
+        lines += [(2 * pair, run * 10 + tail), (2 * pair + 1, run * 1_000 + tail)]
+    buckets = rows_of(similarity.buckets(spark.createDataFrame(lines, "node long, line string")), "node", "bucket")
+    short, long = ({(node // 2, bucket) for node, bucket in buckets if node % 2 == side} for side in (0, 1))
+    assert len(short) == 120 * similarity.bands and short == long
+
+
+def test_a_similar_line_is_removed_after_a_long_repeated_run(spark):
+    texts = [prose(60, number) for number in range(100)]
+    firsts = ["-" * 10 + text for text in texts]
+    copies = ["-" * 1_000 + edited(text, 1, number) for number, text in enumerate(texts)]
+    result = remove_similar_lines(documents(spark, [(1, "\n".join(firsts)), (2, "\n".join(copies))]))
+    assert rows_of(result.select("doc_id", F.size("removed_lines"))) == [(1, 0), (2, 100)]
+
+
 @in_both_forms
 @pytest.mark.parametrize("first", ["a", "漢", "😀"])
 def test_verification_counts_characters_and_is_exact_at_the_threshold(spark, similarity, first):

@@ -9,7 +9,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-THROWS_PER_BIN = 2
+from wardline.llm.arrays import odd_multipliers
+
+RANKS = 2**29
 BITMAP_WORDS = 32
 ENCODINGS = {2: "UTF-16LE", 4: "UTF-32"}
 WIDE_CHARACTER = r"[\x{10000}-\x{10FFFF}]"
@@ -59,31 +61,52 @@ class LineSimilarity:
         least, whole = Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
         return differing.cast("long") * (whole + least) <= sizes.cast("long") * (whole - least)
 
+    def _lowest_ranks(self, nodes: DataFrame) -> DataFrame:
+        """Per ``node``, the ``lowest`` rank that its shingles throw into each row of each band, or null for none."""
+        units, hashed = F.col("units"), F.col("hash")
+        hashes = (
+            nodes.select("node", F.encode("line", ENCODINGS[4]).alias("units"))
+            .withColumn("start", F.explode(_shingle_starts(units, self.width, 4)))
+            .select("node", _once(F.xxhash64(F.substring(units, F.col("start"), 4 * self.width))).alias("hash"))
+        )
+        band = F.shiftright(F.shiftrightunsigned(hashed, 48) * self.bands, 16).alias("band")
+        throws = hashes.select("node", band, hashed.bitwiseAND(self.band_rows * RANKS - 1).alias("throw"))
+        # A throw is a row above a rank. Flipping a row's bits puts its own throws first, which needs no branch.
+        rows = range(self.band_rows)
+        bands = throws.groupBy("node", "band").agg(*[F.expr(f"min(throw ^ {row * RANKS}) AS row{row}") for row in rows])
+        lowest = [
+            F.expr(f"min(row{row}) FILTER (WHERE band = {number} AND row{row} < {RANKS})")
+            for number in range(self.bands)
+            for row in rows
+        ]
+        return bands.groupBy("node").agg(F.array(*lowest).alias("lowest"))
+
     def buckets(self, nodes: DataFrame) -> DataFrame:
-        """The ``bucket`` of each band of each ``node``, by one-permutation MinHash (Dahlgaard et al., 2017).
+        """The ``bucket`` of each band of each ``node``, by one-permutation MinHash.
 
-        A shingle's hash throws it into one row of one band, with a rank, and each row keeps the lowest;
-        an empty row borrows from its neighbours. A short line throws its shingles for several turns, of
-        which later ones rank higher. Throws stream through generated code, and the n-th is aggregated
-        only if its rank is low enough to have a fair chance against the n before it. The characters are
-        UTF-16 units here, which are quicker to encode.
+        Every shingle's hash throws it into one row of one band, with a rank, and each row keeps the lowest.
+        A row left empty takes the lowest of all the line's shingles under a permutation of its own. So the
+        buckets depend only on the set of shingles, not on where or how often they occur.
         """
-        sure = THROWS_PER_BIN * self.bands * self.band_rows
-        units, turn, start, hashed = map(F.col, ("units", "turn", "start", "hash"))
-        shingles = F.greatest(F.length(units) / 2 - self.width + 1, F.lit(1))
-        shingle_hash = F.xxhash64(F.substring(units, start, 2 * self.width), turn)
-        throws = (
-            nodes.select("node", F.encode("line", "UTF-16LE").alias("units"))
-            .withColumn("turn", F.explode(F.sequence(F.lit(0), ((sure - 1) / shingles).cast("int"))))
-            .withColumn("start", F.explode(_shingle_starts(units, self.width, 2)))
-            .select("node", turn, start, _once(shingle_hash).alias("hash"))
-        )
-        rank_bits, row_bits = 2**30 - 1, (self.band_rows - 1) << 56
-        band = F.shiftright(F.shiftright(hashed, 32).bitwiseAND(2**16 - 1) * self.bands, 16).alias("band")
-        throw = hashed.bitwiseAND(row_bits | rank_bits).bitwiseOR(F.shiftleft(turn.cast("long"), 30)).alias("throw")
-        throws = throws.where(hashed.bitwiseAND(rank_bits) * start < 2 * sure << 30).select("node", band, throw)
-        lowest = [F.min(F.col("throw").bitwiseXOR(own << 56)) for own in range(self.band_rows)]
-        return throws.groupBy("node", "band").agg(F.xxhash64("band", *lowest).alias("bucket")).drop("band")
+        lowest = F.col("lowest")
+        # Hashes of 32 bits and factors of 31 keep the products within a long.
+        hashes = F.transform(_shingles("line", self.width), lambda shingle: F.shiftrightunsigned(shingle, 32))
+        factors = F.lit((odd_multipliers(self.bands * self.band_rows) % 2**31).tolist())
+
+        def filled(values: Column) -> Column:
+            def permuted(factor: Column) -> Column:
+                return F.transform(values, lambda value: (value * factor).bitwiseAND(2**32 - 1))
+
+            return F.zip_with(lowest, factors, lambda rank, factor: F.coalesce(rank, F.array_min(permuted(factor))))
+
+        signature = F.when(F.exists(lowest, F.isnull), let(hashes, filled)).otherwise(lowest)
+        sketched = nodes.join(self._lowest_ranks(nodes).hint("merge"), "node")
+        signatures = sketched.select("node", _once(signature).alias("signature"))
+        buckets = [
+            F.xxhash64(F.lit(band), F.slice("signature", band * self.band_rows + 1, self.band_rows))
+            for band in range(self.bands)
+        ]
+        return signatures.select("node", F.explode(F.array(*buckets)).alias("bucket"))
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The rows whose ``line`` and ``other_line`` are similar by their full sets of shingles."""
