@@ -191,6 +191,20 @@ def test_a_lone_providers_short_delivery_is_flagged(make_extracts):
     assert rows(scores.where("anomalous"), "batch_no", "row_count", "expected_rows") == [(4, 45, 400)]
 
 
+def test_lost_slots_and_a_swapped_diagnosis_category_are_flagged(make_extracts):
+    slots = {"prdiagpoa": "Y", "secdx1": "E119", "secdx40poa": "N", "prproc": "0SR9", "secprc30": "5A19"}
+    slots |= {"secdat1": "01142022", "revcod1": "0120", "charge50": "10"}
+    usual = {"provnum": "1", "disdate": "01152022", "prdiag": "I509", **slots}
+    faults = [*({name: None} for name in slots), {"secdx1": "N/A"}]
+    changes = [*faults, {"prdiag": "I214"}, {}, {}]
+    sent = [{**usual, **change, "batch_no": batch_no} for batch_no, change in enumerate(changes) for _ in range(40)]
+    *lost, swapped, one, other = anomalies.score_deliveries(make_extracts(*sent)).orderBy("batch_no").collect()
+    assert [(row.reasons, row.fill_trait) for row in lost] == [("fill", f"{name} missing") for (name,) in faults]
+    assert all(row.fill_score > 4 for row in lost)
+    assert swapped.reasons == "mix" and swapped.mix_trait in ("prdiag category I21", "prdiag category I50")
+    assert not (one.anomalous or other.anomalous)
+
+
 def test_every_dirty_delivery_is_scored(spark, odd_dir):
     extracts = load_extracts(spark, odd_dir)
     scores = anomalies.score_deliveries(extracts).where("row_count > 0 AND NOT isnan(volume_score + 0)")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.values import is_malformed, or_default, parse_date, parse_number
-from wardline.layout import HEADER_COLUMNS, HEADER_DATES
+from wardline.layout import HEADER_COLUMNS, HEADER_DATES, SLOT_ARRAYS
 from wardline.operators.joins import lookup_join, never_broadcast, null_safe_join
 from wardline.plans.review.attributes import ATTRIBUTES
 from wardline.workspace import checkpoint
@@ -26,23 +26,33 @@ OVERLAP = 2
 COVERED_SHARE = 1 / 3
 
 _UNDATED = "undated"
+_FILLED_SLOT = "filled slot"
 _DELIVERY = ("provnum", "batch_no")
 _TRAIT = ("aspect", "trait")
 
 
 def _traits() -> Column:
-    """What there is to notice about a row: its discharge month, which fields it lacks, and its codes."""
+    """What there is to notice about a row: its discharge month, which header fields it lacks, and its codes."""
     parsers = {**dict.fromkeys(HEADER_DATES, parse_date), "totalclm": parse_number}
-    codes = {**{name: F.col(name) for name in ATTRIBUTES}, "prdiag chapter": F.substring("prdiag", 1, 1)}
+    codes = {**{name: F.col(name) for name in ATTRIBUTES}, "prdiag category": F.substring("prdiag", 1, 3)}
     traits = [
         ("volume", or_default(F.trunc(parse_date("disdate"), "month").cast("string"), _UNDATED)),
-        *[("fill", F.when(F.isnull(name), f"{name} missing")) for name in (*HEADER_COLUMNS[1:], "prdiag", "prproc")],
+        *[("fill", F.when(F.isnull(name), f"{name} missing")) for name in HEADER_COLUMNS],
         *[("fill", F.when(is_malformed(name, parse), f"{name} malformed")) for name, parse in parsers.items()],
         *[("mix", F.concat(F.lit(f"{name} "), code)) for name, code in codes.items()],
     ]
     return F.stack(F.lit(len(traits)), *[part for aspect, trait in traits for part in (F.lit(aspect), trait)])
 
 
+def _filled_slots(extracts: DataFrame) -> DataFrame:
+    """Per delivery and slot column, the rows that fill it. Most slots are empty, so those are the fewer to count."""
+    slots = extracts.select(*_DELIVERY, F.posexplode(F.array(*SLOT_ARRAYS)).alias("array_no", "slots"))
+    slots = slots.select(*_DELIVERY, "array_no", F.posexplode("slots").alias("place", "slot"))
+    tallies = slots.where(F.isnotnull("slot")).groupBy(*_DELIVERY, "array_no", "place").agg(F.count("*").alias("rows"))
+    name = F.lit([list(columns) for columns in SLOT_ARRAYS.values()])[F.col("array_no")][F.col("place")]
+    return tallies.select(*_DELIVERY, F.lit(_FILLED_SLOT).alias("aspect"), name.alias("trait"), "rows")
+
+
 def _deviance(observed: Column, expected: Column) -> Column:
     surprise = or_default(observed * F.log(F.try_divide(observed, expected)), 0.0)
     return F.greatest(2 * (surprise - observed + expected), F.lit(0.0))
@@ -123,7 +133,10 @@ def _share_scores(cells: DataFrame) -> DataFrame:
     )
     allowance = 1 + SHARE_DRIFT**2 / (1 / here + 1 / elsewhere)
     cells = cells.withColumn("score", F.signum(share - usual_share) * F.sqrt(deviance / allowance))
-    score = F.col("score")
+    score, is_slot = F.col("score"), F.col("aspect") == _FILLED_SLOT
+    # The rows that lack a slot have the score of those that fill it, with the other sign.
+    missing = {"aspect": F.lit("fill"), "trait": F.concat("trait", F.lit(" missing")), "score": 0 - score}
+    cells = cells.withColumns({name: F.when(is_slot, value).otherwise(F.col(name)) for name, value in missing.items()})
 
     def most_unusual(aspect: str) -> Column:
         finding = F.struct(F.abs(score), F.col("trait").alias(f"{aspect}_trait"), score.alias(f"{aspect}_score"))
@@ -137,10 +150,11 @@ def _share_scores(cells: DataFrame) -> DataFrame:
 def score_deliveries(extracts: DataFrame, threshold: float = 4.0) -> DataFrame:
     """One row per provider and extract since its first, with signed scores for volume, fill and code mix.
 
-    ``reasons`` names the aspects whose score exceeds ``threshold`` in size.
+    Fill covers every layout column. ``reasons`` names the aspects whose score exceeds ``threshold`` in size.
     """
     traits = extracts.select(*_DELIVERY, _traits().alias(*_TRAIT)).where(F.isnotnull("trait"))
-    tallies = checkpoint(traits.groupBy(*_DELIVERY, *_TRAIT).agg(F.count("*").alias("rows")))
+    tallies = traits.groupBy(*_DELIVERY, *_TRAIT).agg(F.count("*").alias("rows"))
+    tallies = checkpoint(tallies.unionByName(_filled_slots(extracts)))
     months = tallies.where("aspect = 'volume'")
     sizes = months.groupBy(*_DELIVERY).agg(F.sum("rows").alias("row_count"))
     volumes = _volume_scores(sizes, checkpoint(_extract_lengths(months)))
