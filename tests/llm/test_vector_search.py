@@ -122,6 +122,24 @@ def test_links_among_odd_rows(spark):
     assert rows_of(found.drop("audited_recall")) == in_order(linked + [(n, 0, n, True) for n, *_ in rows[4:]])
 
 
+def test_the_audit_notices_a_lost_link_when_links_are_rare(spark, monkeypatch):
+    search_all, narrowest = embedding_dedup._search_all, GraphSearch(audit_rows=8)
+
+    def blind_until_widened(nodes, search, scratch):
+        found = search_all(nodes, search, scratch)
+        return found.limit(0) if search == narrowest else found
+
+    monkeypatch.setattr(embedding_dedup, "_search_all", blind_until_widened)
+    points = np.vstack([np.eye(100), np.eye(100)[0] + 0.01])
+    found = similar_vector_components(numbered(spark, points), narrowest)
+    assert rows_of(found.where("n_links > 0")) == [(0, 1, 0, True, 1.0), (100, 1, 0, False, 1.0)]
+
+
+def test_recall_is_null_without_a_link_to_measure(spark):
+    found = similar_vector_components(numbered(spark, np.eye(8)), GraphSearch(audit_rows=8))
+    assert rows_of(found) == [(n, 0, n, True, None) for n in range(8)]
+
+
 def test_no_links_in_an_empty_table(spark):
     assert similar_vector_components(embeddings(spark, [])).collect() == []
 

@@ -4,7 +4,8 @@ Equal vectors become one node. A graph is built on each of a set of overlapping
 each node's adjacency lists are united. Every node is then searched for in the shards it visits,
 over the united edges among their members. A search reports how many links it found and enough of
 them to keep the components, so a dense mass of near copies is never written out as pairs. A sample
-is compared with all rows, and the search is widened until that audit shows the wanted recall.
+is compared with all rows, and grown until it holds enough linked nodes or all nodes. The search is
+widened until that audit shows the wanted recall.
 """
 
 from __future__ import annotations
@@ -31,11 +32,15 @@ from wardline.llm.vectors import is_usable, unit_rows, vector
 QUERIES_PER_TILE = 2_048
 SEARCHED_AT_ONCE = 256
 AUDITED_AT_ONCE = 1_024
+DRAWN_AT_ONCE = 8_192
 
 
 @dataclass(frozen=True)
 class GraphSearch:
-    """``reach`` is how far, in link lengths, a vector looks into other shards; ``audit_rows`` bounds the audit."""
+    """``reach`` is how far, in link lengths, a vector looks into other shards.
+
+    The audit starts with ``audit_rows`` vectors, and goes on until ``audit_linked`` have links or none is left.
+    """
 
     threshold: float = 0.93
     shard_rows: int = 1_024
@@ -46,6 +51,7 @@ class GraphSearch:
     recall: float = 0.99
     audit_rows: int = 1_024
     widenings: int = 6
+    audit_linked: int = 300
 
     def __post_init__(self) -> None:
         if not -1 <= self.threshold < 1 or self.shard_rows < MIN_CLUSTERS:
@@ -131,9 +137,8 @@ def _search_all(nodes: DataFrame, search: GraphSearch, scratch: Scratch) -> Data
     return scratch.table(per_tile(tiles, lambda tile: _search_tile(tile, search), "node long, other long, links long"))
 
 
-def _true_links(nodes: DataFrame, search: GraphSearch) -> DataFrame:
-    """For a sample of the nodes, the number of linked vectors by brute force, where there are any."""
-    audited = bounded_sample(nodes, search.audit_rows, "node").toArrow()
+def _true_links(nodes: DataFrame, audited: pa.Table, search: GraphSearch) -> DataFrame:
+    """For the ``audited`` nodes, the number of linked vectors by brute force, where there are any."""
 
     def brute_force(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,14 +154,29 @@ def _true_links(nodes: DataFrame, search: GraphSearch) -> DataFrame:
     return counts.groupBy("node").agg(F.sum("true_links").alias("true_links"))
 
 
-def _audited_search(nodes: DataFrame, search: GraphSearch, scratch: Scratch) -> tuple[DataFrame, DataFrame, float]:
+def _audit(nodes: DataFrame, search: GraphSearch) -> DataFrame:
+    """The ``true_links`` of one block of nodes after the other, until enough linked ones or all have been seen."""
+    unseen, size, linked, blocks = nodes, search.audit_rows, 0, []
+    while True:
+        audited = bounded_sample(unseen, size, "node").toArrow()
+        blocks.append(_true_links(nodes, audited, search).toArrow())
+        linked += len(blocks[-1])
+        if linked >= search.audit_linked or len(audited) < max(size, 1):
+            return nodes.sparkSession.createDataFrame(pa.concat_tables(blocks).combine_chunks())
+        unseen = nodes.where(F.xxhash64("node") > pc.max(audited["draw"]).as_py())
+        size = max(size, min(2 * size, DRAWN_AT_ONCE))
+
+
+def _audited_search(
+    nodes: DataFrame, search: GraphSearch, scratch: Scratch
+) -> tuple[DataFrame, DataFrame, float | None]:
     """The roots, each node's ``links``, and the mean share of an audited node's true links that was found."""
-    truth = scratch.table(_true_links(nodes, search))
+    truth = _audit(nodes, search)
     for _ in range(search.widenings + 1):
         found = _search_all(nodes, search, scratch)
         counts = scratch.table(found.groupBy("node").agg(F.sum("links").alias("links")))
-        shares = truth.join(counts, "node", "left").selectExpr("coalesce(avg(coalesce(links, 0) / true_links), 1)")
-        if (recall := shares.first()[0]) >= search.recall:
+        shares = truth.join(counts, "node", "left").selectExpr("avg(coalesce(links, 0) / true_links)")
+        if (recall := shares.first()[0]) is None or recall >= search.recall:
             break
         search = replace(search, beam=2 * search.beam, reach=2 * search.reach)
     return union_find(found.select("node", "other"), scratch), counts, recall
@@ -170,6 +190,7 @@ def similar_vector_components(
     Rows are linked if the search finds that their cosine, in double precision, reaches the threshold,
     and if the column ``within`` is equal and not null. ``n_links`` counts the other rows linked
     directly, ``component_id`` is the lowest id that links reach, and ``kept`` marks the rows with that id.
+    ``audited_recall`` is null if no two different vectors are linked, so that there is nothing to measure.
 
     A vector that is null, zero or has a null or non-finite component links with nothing, and vectors
     of different lengths do not link. Repeated rows link with each other. Null ids come last, so a
@@ -191,5 +212,6 @@ def similar_vector_components(
         linked = rows.where(comparable).join(nodes, ["label", "vector"])
         linked = linked.selectExpr("vec_id", "coalesce(links, 0) + copies - 1 AS n_links", "component_id")
         found = linked.union(rows.where(~comparable).select("vec_id", F.lit(0), "vec_id"))
-        added = {"kept": F.col("vec_id").eqNullSafe(F.col("component_id")), "audited_recall": F.lit(recall)}
+        kept = F.col("vec_id").eqNullSafe(F.col("component_id"))
+        added = {"kept": kept, "audited_recall": F.lit(recall).cast("double")}
         return keep(found.withColumns(added), "similar-vector-components")
