@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 from collections.abc import Callable, Hashable, Iterable, Sequence
 from itertools import combinations
+from pathlib import Path
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,5 +58,14 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=repr)
 
 
+def sql_rows(statement: str, folder: str, *tables: str) -> list[tuple]:
+    """What a DuckDB statement returns over the named tables of a folder."""
+    database = duckdb.connect()
+    for table in tables:
+        path = Path(folder, f"{table}.parquet")
+        database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+    return in_order(database.sql(statement).fetchall())
+
+
 def keeps_inner_names(df: DataFrame) -> bool:
     return rows_of(df.select(*INNER_NAMES).distinct()) == [("mine",) * len(INNER_NAMES)]

@@ -74,6 +74,19 @@ def group_bounds(rows: pa.Table | pa.RecordBatch, keys: Sequence[str]) -> np.nda
     return run_bounds(*(rows[key].to_numpy() for key in keys))
 
 
+def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches until they hold ``size`` bytes. None of the results is empty."""
+    waiting, held = [], 0
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        held += batch.nbytes
+        if held >= size:
+            yield pa.concat_batches(waiting)
+            waiting, held = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str], rows: int) -> Iterator[pa.RecordBatch]:
     """Recut a stream that is sorted by ``keys`` into batches of about ``rows`` rows which split no group.
 

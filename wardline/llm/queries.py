@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Sequence
 from pathlib import Path
@@ -11,18 +12,22 @@ from pyspark.sql import functions as F
 
 from wardline.llm.classifier import TextClassifier, Training, train_classifier
 from wardline.llm.embedding_dedup import GraphSearch, similar_vector_components
+from wardline.llm.filter_audit import ExactCopy, Losses, audit_filters
 from wardline.llm.language import identify_language, train_language_identifier
 from wardline.llm.line_dedup import remove_similar_lines
 from wardline.llm.minhash import MinHash, near_duplicate_components
 from wardline.llm.mixing import MIX_COLUMNS, Targets, mixing_rates
 from wardline.llm.nearest_neighbours import Search, nearest_neighbours
 from wardline.llm.packing import Packing, pack_documents
+from wardline.llm.phrase_dedup import remove_repeated_phrases
 from wardline.llm.rows import labelled_sample
 from wardline.llm.scratch import Scratch
 from wardline.llm.secret_scan import BASE_RULES, scan_secrets
 from wardline.llm.substring_dedup import remove_repeated_substrings
 from wardline.llm.tokens import Encoder
 from wardline.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
+from wardline.llm.vector_codes import Quantizer, compress_vectors
+from wardline.operators.joins import measured_join
 
 TOXIC_SCORE = 0.5
 LOW_QUALITY = "low_quality"
@@ -40,6 +45,26 @@ def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def _whole_text() -> Column:
+    return F.coalesce("text", F.lit(""))
+
+
+def _words() -> Column:
+    return F.regexp_extract_all(_whole_text(), F.lit(r"\S+"), 0)
+
+
+def quality_filters() -> dict[str, Column | ExactCopy]:
+    """Too short, too repetitive, too many capitals, markup symbols, and an exact copy."""
+    text, words = _whole_text(), _words()
+    return {
+        "A": F.size(words) < 50,
+        "B": 100 * F.size(F.array_distinct(words)).cast("long") < 65 * F.size(words).cast("long"),
+        "C": 100 * F.regexp_count(text, F.lit("[A-Z]")).cast("long") > 5 * F.length(text).cast("long"),
+        "D": text.rlike("[#$%&*|]"),
+        "E": ExactCopy(),
+    }
+
+
 def toxicity_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     """Learn from four fifths of the labels; the rest is held out to measure the scores."""
     return learn_lexicon(docs, labels.where(~_in_fold(0, 5)))
@@ -143,3 +168,34 @@ def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 512, 1,024 or 2,048 tokens."""
     return packed_pieces(load_table(spark, sf_dir, "documents")).drop("ids")
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each of five quality filters removes from each source, in every order and on average."""
+    kinds = {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1}
+    losses = Losses(load_table(spark, sf_dir, "labels"), kinds)
+    source = F.coalesce("source", F.lit(""))
+    return audit_filters(load_table(spark, sf_dir, "documents"), quality_filters(), source, losses).drop("filter_name")
+
+
+def embedding_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector as 16 bytes, with its error, that of its label, and a digest of the codebooks."""
+    vectors = load_table(spark, sf_dir, "embeddings").select("vec_id", "embedding", "label")
+    compressed = compress_vectors(vectors, Quantizer(scale=256, parts=16, entries=64, rounds=2))
+    digest = hashlib.sha256(",".join(map(str, compressed.codebooks.ravel())).encode()).hexdigest()
+    per_label = compressed.rows.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    return measured_join(compressed.rows, per_label, ["label"]).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def repeated_phrase_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document lie in a repeated run of 20, and a digest of the others."""
+    cut = remove_repeated_phrases(load_table(spark, sf_dir, "documents").select("doc_id", "text"), window_words=20)
+    removed = F.aggregate("removed_words", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return cut.select("doc_id", removed.alias("n_removed"), _words().alias("kept")).select(
+        "doc_id",
+        (F.size("kept") + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        F.sha2(F.array_join("kept", " "), 256).alias("kept_sha256"),
+    )

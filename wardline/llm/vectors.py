@@ -17,10 +17,14 @@ def vector() -> Column:
     return F.col("embedding").cast("array<double>").alias("vector")
 
 
+def is_finite(values: Column) -> Column:
+    """False for a vector that is null or has a null or non-finite component."""
+    return F.coalesce(F.forall(values, lambda value: F.abs(value) < math.inf), F.lit(False))
+
+
 def is_usable(values: Column) -> Column:
     """False for a vector that is null, empty or zero, or has a null or non-finite component."""
-    finite = F.forall(values, lambda value: F.abs(value) < math.inf)
-    return F.coalesce(finite & F.exists(values, lambda value: value != 0), F.lit(False))
+    return is_finite(values) & F.exists(values, lambda value: value != 0)
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
