@@ -6,11 +6,15 @@ import random
 from collections.abc import Callable, Hashable, Iterable, Sequence
 from itertools import combinations
 from pathlib import Path
+from types import ModuleType
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.llm.tiles import TILE, tiled
+
 # Names that the operators use within their plans.
 INNER_NAMES = ("version", "node", "facts", "Fields", "group", "count", "line", "start", "vector", "weight", "copy")
 
@@ -58,6 +62,20 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=repr)
 
 
+def pairs_in_tiles(module: ModuleType, monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """A list that receives the number of pairs in each set of tiles that the module makes."""
+    counts = []
+
+    def counted(*arguments: object) -> DataFrame:
+        tiles = tiled(*arguments)
+        pairs = tiles.groupBy(*TILE).agg(F.expr("count_if(is_query) * count_if(NOT is_query) AS pairs"))
+        counts.append(pairs.agg(F.sum("pairs")).first()[0] or 0)
+        return tiles
+
+    monkeypatch.setattr(module, "tiled", counted)
+    return counts
+
+
 def sql_rows(statement: str, folder: str, *tables: str) -> list[tuple]:
     """What a DuckDB statement returns over the named tables of a folder."""
     database = duckdb.connect()

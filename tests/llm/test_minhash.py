@@ -8,12 +8,13 @@ from tests.llm.corpora import (
     in_order,
     keeps_inner_names,
     lowest_linked,
+    pairs_in_tiles,
     prose,
     rows_of,
     with_clashes,
     words,
 )
-from wardline.llm import minhash, queries, sql
+from wardline.llm import group_links, minhash, queries, sql
 from wardline.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_components
 
 
@@ -51,6 +52,17 @@ def test_equals_all_pairs_when_a_family_spans_many_blocks(spark, monkeypatch):
     assert rows_of(found) == in_order((n, len(sets[n]), first[n], first[n] == n) for n in sets)
 
 
+def test_templated_documents_meet_only_those_that_share_their_rare_shingles(spark, monkeypatch):
+    pairs = pairs_in_tiles(group_links, monkeypatch)
+    texts = [f"{prose(100, 'template')} {prose(15, number)}" for number in range(1_500)]
+    texts += [f"{text} {prose(16 + number % 8, -number)}" for number, text in enumerate(texts[:40])]
+    found = near_duplicate_components(documents(spark, enumerate(texts)), MinHash(0.85))
+    # A text has 111 shingles, so its copy stays within 85% with at most 19 more.
+    copies = [(1_500 + number, number) for number in range(40) if 16 + number % 8 <= 19]
+    assert rows_of(found.where("NOT kept"), "doc_id", "component_id") == copies
+    assert 0 < sum(pairs) < len(texts) ** 2 / 20
+
+
 def test_odd_rows(spark):
     text, other, long_text = prose(80, 1), prose(80, 2), prose(100_000, 3)
     stay = [(2, text), (2, other), (3, None), (4, ""), (5, " \n"), (6, ""), (7, long_text), (None, "no id")]

@@ -3,7 +3,8 @@
 A group is hashed into blocks of bounded weight, and each block reports one link per member. A large
 group sends a few *witnesses* to all its blocks. Members that their block connects to the leading
 witness are connected with each other and need never meet. Only the rest, the *strays*, are compared
-with the other blocks. A huge group of near copies therefore costs about its size, and no
+with the other blocks, or, where they are many, with the members that share one of their rarest
+shingles. A huge group of near copies or of templated texts therefore costs about its size, and no
 connection is missed.
 """
 
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.arrays import group_bounds, whole_groups
+from wardline.llm.prefix_filter import PrefixFilter
 from wardline.llm.scratch import Scratch
 from wardline.llm.tiles import TILE, block_of, every_block, tiled
 
@@ -54,7 +56,7 @@ def _link_tiles(
             if (witnesses := np.flatnonzero(witness[start:end])).size:
                 leader = max(_components(witnesses, linked), key=len)[0]
                 stray[start:end] = own != own[leader]
-        found = {name: batch[name] for name in ("group", "node", "weight")} | {"other": lowest, "stray": stray}
+        found = {name: batch[name] for name in ("group", "node")} | {"other": lowest, "stray": stray}
         yield pa.record_batch(found).filter(stray | (lowest != nodes))
 
 
@@ -63,18 +65,19 @@ def spanning_links(
     contents: DataFrame,
     matcher: Callable[[pa.RecordBatch], Matcher],
     capacity: int,
+    prefixes: PrefixFilter,
     scratch: Scratch,
 ) -> DataFrame:
-    """Pairs of ``node`` and ``other`` with the same components as all matching pairs within the groups.
+    """Pairs of ``node`` and ``other`` that match, and that connect all similar pairs within the groups.
 
     ``members`` has a ``group``, a ``node`` and a ``weight``, of which a block holds about ``capacity``.
     ``contents`` has one row per node, with the columns that ``matcher`` reads from a tile.
     """
 
     def link(tiles: DataFrame) -> DataFrame:
-        tiles = tiles.select(*TILE, "node", "weight", "witness").join(contents.hint("shuffle_hash"), "node")
+        tiles = tiles.select(*TILE, "node", "weight", "witness").join(contents.hint("merge"), "node")
         tiles = tiles.repartition(*TILE).sortWithinPartitions(*TILE, "node")
-        schema = "group long, node long, weight long, other long, stray boolean"
+        schema = "group long, node long, other long, stray boolean"
         return scratch.table(tiles.mapInArrow(partial(_link_tiles, matcher=matcher), schema))
 
     members = members.select("group", "node", F.col("weight").cast("long"))
@@ -89,8 +92,10 @@ def spanning_links(
     own = F.when(F.col("witness"), every_block("blocks")).otherwise(F.array(block_of("blocks")))
     links = link(blocks.withColumn("block", F.explode(own)).withColumn("query_block", F.lit(0)))
 
-    strays = links.where("stray").select("group", "node", "weight")
+    strays = links.where("stray")
     if not strays.isEmpty():
-        large = members.where(F.col("blocks") > 1).select(*strays.columns)
-        links = links.union(link(tiled(large, strays, capacity, capacity).withColumn("witness", F.lit(False))))
+        large = members.where(F.col("blocks") > 1)
+        weights = scratch.table(large.select("node", "weight").distinct())
+        sides = [scratch.table(side.join(weights, "node")) for side in prefixes.regroup(large, strays, scratch)]
+        links = links.union(link(tiled(*sides, capacity, capacity).withColumn("witness", F.lit(False))))
     return links.select("node", "other")

@@ -9,6 +9,7 @@ are texts fetched, once per family member, and links confirmed on the full shing
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
@@ -19,8 +20,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.arrays import each_utf8, from_matrix, mix64, odd_multipliers, ranges, to_matrix
+from wardline.llm.arrays import each_utf8, from_matrix, mix64, odd_multipliers, ranges, to_lists, to_matrix
 from wardline.llm.group_links import Matcher, spanning_links
+from wardline.llm.prefix_filter import PrefixFilter
 from wardline.llm.rows import IDENTITY, attach, earliest, identity, text, unused_name
 from wardline.llm.scratch import Scratch, keep
 from wardline.llm.union_find import union_find, with_root
@@ -30,6 +32,7 @@ SIGNATURES_PER_BLOCK = 512
 SHINGLES_PER_BLOCK = 2**19
 MIN_SHINGLE_WEIGHT = SHINGLES_PER_BLOCK // SIGNATURES_PER_BLOCK
 ESTIMATE_DEVIATIONS = 5
+TESTS_PER_TILE_ROW = 256
 
 
 @dataclass(frozen=True)
@@ -133,23 +136,42 @@ def _sketch(method: MinHash) -> Column:
     return sketch(text())
 
 
+def _with_texts(sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each set with the ``text`` of its first document."""
+    texts = docs.select(*identity(), text()).join(
+        sets.withColumnsRenamed({"doc_id": "member_id", "version": "member_version"}).hint("shuffle_hash"),
+        F.col("doc_id").eqNullSafe(F.col("member_id")) & (F.col("version") == F.col("member_version")),
+    )
+    return texts.dropDuplicates(["node"])
+
+
+def _prefix_filter(texts_of: Callable[[DataFrame], DataFrame], method: MinHash) -> PrefixFilter:
+    @F.arrow_udf("array<long>")
+    def shingles(texts: pa.Array) -> pa.Array:
+        sets = [method.shingles(data) for data in each_utf8(texts)]
+        return to_lists(np.concatenate(sets).view(np.int64), list(map(len, sets)))
+
+    return PrefixFilter(
+        lambda nodes: texts_of(nodes).withColumn("shingles", shingles("text")), method.threshold, TESTS_PER_TILE_ROW
+    )
+
+
 def _link_sets(sets: DataFrame, docs: DataFrame, method: MinHash, scratch: Scratch) -> DataFrame:
     """The roots of the distinct shingle sets under confirmed links."""
     buckets = sets.select(F.explode("buckets").alias("group"), "node", F.lit(1).alias("weight"))
-    signatures = sets.select("node", "signature")
-    likely = spanning_links(buckets, signatures, method.likely_links, SIGNATURES_PER_BLOCK, scratch)
+    sets, signatures = sets.drop("buckets", "digest"), sets.select("node", "signature")
+    prefixes = _prefix_filter(lambda nodes: _with_texts(sets.join(nodes, "node"), docs), method)
+    likely = spanning_links(buckets, signatures, method.likely_links, SIGNATURES_PER_BLOCK, prefixes, scratch)
     families = union_find(likely, scratch)
     families = families.union(families.select("root", "root").distinct()).toDF("node", "group")
 
-    members = sets.drop("buckets", "digest").join(families.hint("shuffle_hash"), "node")
-    members = docs.select(*identity(), text()).join(
-        members.withColumnsRenamed({"doc_id": "member_id", "version": "member_version"}).hint("shuffle_hash"),
-        F.col("doc_id").eqNullSafe(F.col("member_id")) & (F.col("version") == F.col("member_version")),
-    )
+    members = _with_texts(sets.join(families.hint("shuffle_hash"), "node"), docs)
     weight = F.greatest("n_shingles", F.lit(MIN_SHINGLE_WEIGHT)).alias("weight")
-    members = scratch.table(members.select("group", "node", weight, "signature", "text").dropDuplicates(["node"]))
+    members = scratch.table(members.select("group", "node", weight, "signature", "text"))
     contents = members.select("node", "signature", "text")
-    return union_find(spanning_links(members, contents, method.confirmed_links, SHINGLES_PER_BLOCK, scratch), scratch)
+    prefixes = _prefix_filter(lambda nodes: contents.join(nodes, "node"), method)
+    confirmed = spanning_links(members, contents, method.confirmed_links, SHINGLES_PER_BLOCK, prefixes, scratch)
+    return union_find(confirmed, scratch)
 
 
 def near_duplicate_components(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
@@ -162,7 +184,7 @@ def near_duplicate_components(docs: DataFrame, method: MinHash = MinHash()) -> D
 
     A null or wordless text has no shingles and no links. Null ids come last, so a component's id is
     null only if all its ids are. Repeated rows get the same result. Different texts under one id are
-    different documents, and if they are linked, the one with the lower hash is kept.
+    different documents, and if they are linked, the one with the lower hash is kept. An empty table stays empty.
     """
     with Scratch(docs.sparkSession, "near-duplicates") as scratch:
         sketches = scratch.table(docs.select(*identity(), _sketch(method).alias("s")).select(*IDENTITY, "s.*"))
