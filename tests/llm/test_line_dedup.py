@@ -9,16 +9,19 @@ from tests.llm.corpora import (
     in_order,
     keeps_inner_names,
     lowest_linked,
+    pairs_in_tiles,
     prose,
     rows_of,
     with_clashes,
 )
-from wardline.llm import line_dedup
+from wardline.llm import line_dedup, prefix_filter
 from wardline.llm.line_dedup import remove_similar_lines
 from wardline.llm.line_similarity import LineSimilarity
-from wardline.llm.line_similarity_arrow import ArrowLineSimilarity
 
-in_both_forms = pytest.mark.parametrize("similarity", [LineSimilarity(), ArrowLineSimilarity()], ids=["spark", "arrow"])
+
+@pytest.fixture
+def similarity():
+    return LineSimilarity()
 
 
 def brute_force(rows):
@@ -36,7 +39,6 @@ def brute_force(rows):
     )
 
 
-@in_both_forms
 def test_equals_all_pairs_on_variants_around_the_threshold_and_chains(spark, monkeypatch, similarity):
     for name, value in {"SAMPLED_EVERY": 2, "HOT_SAMPLE_LINES": 20, "LINES_PER_BLOCK": 16}.items():
         monkeypatch.setattr(line_dedup, name, value)
@@ -50,7 +52,27 @@ def test_equals_all_pairs_on_variants_around_the_threshold_and_chains(spark, mon
     assert rows_of(remove_similar_lines(documents(spark, rows), similarity), "doc_id", "text") == brute_force(rows)
 
 
-@in_both_forms
+def templated(count):
+    """Made-up log lines, which share 69% of their shingles."""
+    return [f"{prose(30, 'template')[:97]}{random.Random(number).getrandbits(80):020x}" for number in range(count)]
+
+
+def test_equals_all_pairs_where_a_template_crowds_the_buckets(spark, monkeypatch):
+    monkeypatch.setattr(prefix_filter, "CROWDED_QUERIES", 4)
+    lines = templated(300)
+    lines += [line[: -number % 9 - 9] + "Z" * (number % 7) for number, line in enumerate(lines[:80])]
+    rows = [(number, "\n".join(lines[number::40])) for number in range(40)]
+    expected = brute_force(rows)
+    assert rows_of(remove_similar_lines(documents(spark, rows)), "doc_id", "text") == expected != in_order(rows)
+
+
+def test_the_lines_of_one_long_log_are_not_compared_with_each_other(spark, monkeypatch):
+    pairs = pairs_in_tiles(line_dedup, monkeypatch)
+    result = remove_similar_lines(documents(spark, [(1, "\n".join(templated(4_000)))]))
+    assert rows_of(result, "removed_lines") == [([],)]
+    assert sum(pairs) < 30 * 4_000
+
+
 def test_bands_propose_nearly_all_pairs_at_the_threshold_whatever_their_length(spark, similarity):
     lines = []
     for pair in range(3_000):
@@ -63,7 +85,6 @@ def test_bands_propose_nearly_all_pairs_at_the_threshold_whatever_their_length(s
     assert len(proposed) >= 0.99 * 3_000 and all(one // 2 == other // 2 for one, other in proposed)
 
 
-@in_both_forms
 def test_buckets_do_not_depend_on_the_length_of_a_repeated_run(spark, similarity):
     lines = []
     for pair in range(120):
@@ -82,7 +103,6 @@ def test_a_similar_line_is_removed_after_a_long_repeated_run(spark):
     assert rows_of(result.select("doc_id", F.size("removed_lines"))) == [(1, 0), (2, 100)]
 
 
-@in_both_forms
 @pytest.mark.parametrize("first", ["a", "漢", "😀"])
 def test_verification_counts_characters_and_is_exact_at_the_threshold(spark, similarity, first):
     text = "".join(chr(ord(first) + step) for step in range(12))
@@ -91,7 +111,6 @@ def test_verification_counts_characters_and_is_exact_at_the_threshold(spark, sim
     assert {row.shared for row in similarity.verified(pairs).collect()} == {"4 of 5", "4 of 5, wide"}
 
 
-@in_both_forms
 def test_odd_rows(spark, similarity):
     line, other, long_line = prose(12, 1), prose(12, 2), prose(40_000, 3)
     rows = [(None, line), (None, other), (5, f"{line}\n\n{line}"), (5, f"{line}\n\n{line}"), (6, None), (7, "")]

@@ -1,10 +1,11 @@
-"""Remove lines that nearly repeat an earlier line, by MinHash. By default no Python runs on the executors.
+"""Remove lines that nearly repeat an earlier line, by MinHash. No Python runs on the executors.
 
 Equal lines become one *node*, named by a 64-bit hash. Nodes that agree on a band of their
 signatures share a *bucket*. A bucket is not expanded into pairs: its lines are verified against its
 *pivot*, so thousands of variants of one line cost as many comparisons. Only the *strays*, which this
 leaves outside the pivot's component, meet the bucket's other lines, in tiles of bounded size and
-through bitmaps that rule out most pairs exactly. No link within a bucket is lost.
+through bitmaps that rule out most pairs exactly. Where strays crowd a bucket, as lines from one
+template do, each meets only the lines that share one of its rarest shingles. No link within a bucket is lost.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.llm.line_similarity import BITMAP_WORDS, LineSimilarity, let
+from wardline.llm.prefix_filter import PrefixFilter
 from wardline.llm.rows import IDENTITY, attach, earliest, identity, text
-from wardline.llm.scratch import Scratch, keep
+from wardline.llm.scratch import Scratch, configured, keep
 from wardline.llm.tiles import TILE, tiled
 from wardline.llm.union_find import union_find, with_root
 from wardline.workspace import checkpoint
@@ -23,6 +25,10 @@ SAMPLED_EVERY = 128
 HOT_SAMPLE_LINES = 8
 MAX_HOT_BUCKETS = 10_000
 LINES_PER_BLOCK = 512
+BITMAP_TESTS_PER_TILE_ROW = 32
+
+# Spark aggregates a task's first groups in a quick generated hash map. Signatures have a group per line and band.
+QUICK_GROUPS = ("spark.sql.codegen.aggregate.fastHashMap.capacityBit", 20)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -39,21 +45,26 @@ def _nodes(docs: DataFrame) -> DataFrame:
     return _lines(docs).groupBy("node").agg(F.first("line").alias("line"), F.count("*").alias("copies"))
 
 
-def _hot_buckets(docs: DataFrame, similarity: LineSimilarity) -> list[int]:
+def _places(docs: DataFrame) -> DataFrame:
+    """Where each ``node`` occurs. The ``line`` is kept only for a sample of the nodes, and is null for the others."""
+    return _lines(docs).withColumn("line", F.when(F.col("node") % SAMPLED_EVERY == 0, F.col("line")))
+
+
+def _hot_buckets(places: DataFrame, similarity: LineSimilarity) -> list[int]:
     """The buckets that a sample shows to be too large for one task. They change the speed, never the result."""
-    sample = _nodes(docs.where(F.xxhash64("text") % SAMPLED_EVERY == 0))
+    sample = places.select("node", "line").dropna().dropDuplicates(["node"])
     sizes = similarity.buckets(sample).groupBy("bucket").count().where(F.col("count") >= HOT_SAMPLE_LINES)
     return [row.bucket for row in sizes.orderBy(F.desc("count")).take(MAX_HOT_BUCKETS)]
 
 
-def _suspects(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _suspects(docs: DataFrame, hot_buckets: list[int], similarity: LineSimilarity) -> DataFrame:
     """Each ``node`` that has several ``copies`` or shares ``buckets`` with others; all other lines stay as they are.
 
     A node that shares buckets comes with its ``line`` and a measure of its ``company``.
     """
     # Both uses of the nodes share one scan and shuffle only if both read all columns.
     nodes = _nodes(docs).where("copies > 0")
-    is_hot = F.col("bucket").isin(_hot_buckets(docs, similarity))
+    is_hot = F.col("bucket").isin(hot_buckets)
     size = F.count("*").over(Window.partitionBy(F.when(is_hot, F.col("node")).otherwise(F.col("bucket"))))
     shared = similarity.buckets(nodes).withColumn("size", size).where((F.col("size") > 1) | is_hot)
     company = F.sum(F.when(is_hot, SAMPLED_EVERY * HOT_SAMPLE_LINES).otherwise(F.col("size"))).alias("company")
@@ -74,31 +85,43 @@ def _members(candidates: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The pairs of ``node`` and ``other`` whose full shingle sets reach the threshold."""
-    lines = candidates.select("node", "line").hint("shuffle_hash")
+    lines = candidates.select("node", "line").hint("merge")
     both = pairs.join(lines, "node").join(lines.toDF("other", "other_line"), "other")
     return similarity.verified(both).select(*pairs.columns)
 
 
-def _open_pairs(members: DataFrame, roots: DataFrame, candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The pairs within buckets that could still join two components after the pivots have been tried."""
-    members = members.where("bucket_size > 2")
+def _stray_tiles(
+    members: DataFrame, roots: DataFrame, candidates: DataFrame, similarity: LineSimilarity, scratch: Scratch
+) -> DataFrame:
+    """Tiles in which each stray meets every line of its buckets that can be similar to it."""
+    members = members.where("bucket_size > 2").selectExpr("bucket AS group", "node", "pivot")
     members = with_root(with_root(members, roots, "node", "root"), roots, "pivot", "pivot")
-    members = members.selectExpr("bucket AS group", "node", "buckets", "root", "root = pivot AS settled", "1 AS weight")
-    members = checkpoint(members)
-    tiles = checkpoint(tiled(members, members.where("NOT settled"), LINES_PER_BLOCK, LINES_PER_BLOCK))
+    members = checkpoint(members.selectExpr("group", "node", "root != pivot AS is_stray"))
+
+    def sets(nodes: DataFrame) -> DataFrame:
+        return similarity.sets(candidates.join(nodes.hint("shuffle_hash"), "node"))
+
+    prefixes = PrefixFilter(sets, similarity.threshold, BITMAP_TESTS_PER_TILE_ROW)
+    sides = prefixes.regroup(members, members.where("is_stray"), scratch)
+    return checkpoint(tiled(*(side.withColumn("weight", F.lit(1)) for side in sides), LINES_PER_BLOCK, LINES_PER_BLOCK))
+
+
+def _open_pairs(tiles: DataFrame, roots: DataFrame, candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The pairs within tiles that could still join two components, as far as their bitmaps tell."""
     lines = candidates.join(tiles.select("node").distinct().hint("shuffle_hash"), "node")
     # Every pair reads every word, and plain columns without nulls are much quicker to read than an array.
     words = {f"word{word}": F.coalesce(F.col("bitmap")[word], F.lit(0)) for word in range(BITMAP_WORDS)}
-    bitmaps = similarity.bitmaps(lines).withColumns(words).drop("bitmap")
+    bitmaps = with_root(similarity.bitmaps(lines).withColumns(words).drop("bitmap"), roots, "node", "root")
     tiles = checkpoint(tiles.join(bitmaps.hint("shuffle_hash"), "node"))
 
     pairs = tiles.where("is_query").alias("a").join(tiles.where("NOT is_query").alias("b").hint("merge"), list(TILE))
     differing = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in words)
     possible = similarity.allows(F.expr("a.size + b.size"), F.expr(differing))
-    # The lambda also keeps Spark from generating the whole join as one method, which is too large to be compiled.
-    in_first_bucket = F.expr("NOT exists(a.buckets, bucket -> bucket < group AND array_contains(b.buckets, bucket))")
-    pairs = pairs.where(F.expr("b.settled OR a.root < b.root") & possible & in_first_bucket)
-    return checkpoint(pairs.selectExpr("a.node", "a.root", "b.node AS other", "b.root AS other_root"))
+    # A lambda keeps Spark from generating the whole join as one method, which is too large to be compiled.
+    apart = let(F.col("a.root"), lambda root: root != F.col("b.root"))
+    ends = [F.struct(f"{side}.node", f"{side}.root") for side in "ab"]
+    pairs = pairs.where(possible & apart).select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other"))
+    return checkpoint(pairs.select("one.*", "other.*").toDF("node", "root", "other", "other_root").distinct())
 
 
 def _surplus_lines(places: DataFrame, suspects: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
@@ -127,21 +150,24 @@ def remove_similar_lines(docs: DataFrame, similarity: LineSimilarity = LineSimil
     """Rewrite ``text`` so that one line of each component of similar lines stays in the corpus.
 
     Lines end at line feeds and are compared without surrounding spaces, tabs and carriage returns; one
-    shorter than a shingle is one shingle. The default bands propose 99.5% of the pairs at a similarity
-    of 0.8, 99.9% at 0.85, and all equal lines. The line that stays is the first in the document with
-    the lowest id. ``removed_lines`` lists the others' numbers, counted from 0.
+    shorter than a shingle is one shingle. The default bands propose all equal lines and 99.5% of the pairs
+    at a similarity of 0.8, or 99% among lines of under 40 characters. The line that stays is the first in
+    the document with the lowest id. ``removed_lines`` lists the others' numbers, counted from 0.
 
-    Every row is returned. Blank lines and null or empty texts are left alone, and lines of any length
-    are compared whole. Null ids come last. Rows with the same id and text are one document and get the
-    same result; different texts under one id are different documents, ordered by their hash.
+    Every row is returned, so an empty table stays empty. Blank lines and null or empty texts are left alone,
+    and lines of any length are compared whole. Null ids come last. Rows with the same id and text are one
+    document and get the same result; different texts under one id are different documents, ordered by their hash.
     """
     with Scratch(docs.sparkSession, "similar-lines") as scratch:
-        suspects = scratch.table(_suspects(docs, similarity))
+        places = scratch.table(_places(docs))
+        with configured(docs.sparkSession, *QUICK_GROUPS):
+            suspects = scratch.table(_suspects(docs, _hot_buckets(places, similarity), similarity))
         candidates = suspects.where(F.col("company").isNotNull())
         members = _members(candidates)
         to_pivots = checkpoint(members.select("node", F.col("pivot").alias("other")).distinct())
         roots = union_find(_verified(to_pivots, candidates, similarity), scratch)
-        further = _verified(_open_pairs(members, roots, candidates, similarity), candidates, similarity)
+        tiles = _stray_tiles(members, roots, candidates, similarity, scratch)
+        further = _verified(_open_pairs(tiles, roots, candidates, similarity), candidates, similarity)
         roots = union_find(further.select("root", "other_root").toDF("node", "other"), scratch, roots)
-        surplus = keep(_surplus_lines(_lines(docs).drop("line"), suspects, roots, scratch), "surplus-lines")
+        surplus = keep(_surplus_lines(places.drop("line"), suspects, roots, scratch), "surplus-lines")
     return attach(docs, surplus, _without_lines)

@@ -13,8 +13,10 @@ from wardline.llm.arrays import odd_multipliers
 
 RANKS = 2**29
 BITMAP_WORDS = 32
-ENCODINGS = {2: "UTF-16LE", 4: "UTF-32"}
-WIDE_CHARACTER = r"[\x{10000}-\x{10FFFF}]"
+PROBES = 9
+
+# A shingle's *span* is its first byte, shifted by this many bits, plus its number of bytes.
+SPAN_BITS = 16
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -27,20 +29,40 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _shingle_starts(units: Column, width: int, unit_bytes: int) -> Column:
-    """Lines are encoded at a fixed width per character, so that cutting a shingle does not walk along them."""
-    last = F.greatest(F.length(units) - width * unit_bytes + 1, F.lit(1))
-    return F.sequence(F.lit(1), last, F.lit(unit_bytes))
+def _units(line: str) -> Column:
+    """A line in UTF-16, where cutting a shingle does not walk along the characters before it."""
+    return F.encode(line, "UTF-16BE")
+
+
+def _spans(line: str, units: Column, width: int) -> Column:
+    """Where each shingle lies in a line's ``units``. Only a line with four-byte characters is searched for that."""
+    size = F.length(units).cast("long")
+
+    def span(start: Column, length: Column) -> Column:
+        return F.shiftleft(start.cast("long"), SPAN_BITS) + length
+
+    def is_start(place: Column) -> Column:
+        return ~F.substring(units, place.cast("int"), 1).between(F.lit(b"\xdc"), F.lit(b"\xdf"))
+
+    def uneven(bounds: Column) -> Column:
+        reach = F.least(F.lit(width), F.size(bounds) - 1)
+        starts = F.slice(bounds, 1, F.size(bounds) - reach)
+        return F.transform(starts, lambda start, number: span(start, bounds[number + reach] - start))
+
+    length = F.least(size, F.lit(2 * width))
+    even = F.sequence(span(F.lit(1), length), span(size - length + 1, length), F.lit(2 << SPAN_BITS))
+    bounds = F.filter(F.sequence(F.lit(1), size + 1, F.lit(2)), is_start)
+    return F.when(size == 2 * F.length(line), even).otherwise(let(bounds, uneven))
 
 
-def _shingles(line: str, width: int, unit_bytes: int = 4) -> Column:
-    """The hashes of a line's shingles. Each of its characters must fit into ``unit_bytes``."""
+def _hash_of(units: Column, span: Column) -> Column:
+    start, length = F.shiftright(span, SPAN_BITS).cast("int"), span.bitwiseAND(2**SPAN_BITS - 1).cast("int")
+    return F.xxhash64(F.substring(units, start, length))
 
-    def cut(units: Column) -> Column:
-        starts = _shingle_starts(units, width, unit_bytes)
-        return F.transform(starts, lambda start: F.xxhash64(F.substring(units, start, unit_bytes * width)))
 
-    return let(F.encode(line, ENCODINGS[unit_bytes]), cut)
+def _shingles(line: str, width: int) -> Column:
+    """The hashes of a line's shingles."""
+    return let(_units(line), lambda units: F.transform(_spans(line, units, width), lambda span: _hash_of(units, span)))
 
 
 @dataclass(frozen=True)
@@ -56,6 +78,10 @@ class LineSimilarity:
         if not 0 < self.threshold <= 1 or self.band_rows not in (1, 2, 4, 8):
             raise ValueError("the threshold must be above 0 and at most 1, and a band have 1, 2, 4 or 8 rows")
 
+    @property
+    def bins(self) -> int:
+        return self.bands * self.band_rows
+
     def allows(self, sizes: Column, differing: Column) -> Column:
         """Whether two sets with ``sizes`` elements together are similar if ``differing`` are in only one."""
         least, whole = Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
@@ -64,10 +90,12 @@ class LineSimilarity:
     def _lowest_ranks(self, nodes: DataFrame) -> DataFrame:
         """Per ``node``, the ``lowest`` rank that its shingles throw into each row of each band, or null for none."""
         units, hashed = F.col("units"), F.col("hash")
+        # The spans are a step of their own, since their lambdas would keep the loop over them out of generated code.
         hashes = (
-            nodes.select("node", F.encode("line", ENCODINGS[4]).alias("units"))
-            .withColumn("start", F.explode(_shingle_starts(units, self.width, 4)))
-            .select("node", _once(F.xxhash64(F.substring(units, F.col("start"), 4 * self.width))).alias("hash"))
+            nodes.select("node", "line", _units("line").alias("units"))
+            .select("node", units, _spans("line", units, self.width).alias("spans"))
+            .select("node", units, F.explode_outer("spans").alias("span"))
+            .select("node", _hash_of(units, F.col("span")).alias("hash"))
         )
         band = F.shiftright(F.shiftrightunsigned(hashed, 48) * self.bands, 16).alias("band")
         throws = hashes.select("node", band, hashed.bitwiseAND(self.band_rows * RANKS - 1).alias("throw"))
@@ -81,38 +109,35 @@ class LineSimilarity:
         ]
         return bands.groupBy("node").agg(F.array(*lowest).alias("lowest"))
 
+    def _probes(self) -> list[list[int]]:
+        """The bins that each row of a band tries in turn, counted from the band's first: its own, then other bands'."""
+        draws = odd_multipliers(self.band_rows * (self.bins - self.band_rows)).reshape(self.band_rows, -1)
+        return [[row, *others[:PROBES]] for row, others in enumerate((self.band_rows + draws.argsort()).tolist())]
+
     def buckets(self, nodes: DataFrame) -> DataFrame:
-        """The ``bucket`` of each band of each ``node``, by one-permutation MinHash.
+        """The ``bucket`` of each band of each ``node``, by densified one-permutation MinHash (Shrivastava, 2017).
 
-        Every shingle's hash throws it into one row of one band, with a rank, and each row keeps the lowest.
-        A row left empty takes the lowest of all the line's shingles under a permutation of its own. So the
-        buckets depend only on the set of shingles, not on where or how often they occur.
+        Every shingle's hash throws it into one bin, which is one row of one band, and each bin keeps the
+        lowest rank. An empty bin borrows from the first filled one among its probes, or else takes the
+        lowest of all. So the buckets depend only on the set of shingles, and each shingle is hashed once.
         """
-        lowest = F.col("lowest")
-        # Hashes of 32 bits and factors of 31 keep the products within a long.
-        hashes = F.transform(_shingles("line", self.width), lambda shingle: F.shiftrightunsigned(shingle, 32))
-        factors = F.lit((odd_multipliers(self.bands * self.band_rows) % 2**31).tolist())
-
-        def filled(values: Column) -> Column:
-            def permuted(factor: Column) -> Column:
-                return F.transform(values, lambda value: (value * factor).bitwiseAND(2**32 - 1))
-
-            return F.zip_with(lowest, factors, lambda rank, factor: F.coalesce(rank, F.array_min(permuted(factor))))
-
-        signature = F.when(F.exists(lowest, F.isnull), let(hashes, filled)).otherwise(lowest)
-        sketched = nodes.join(self._lowest_ranks(nodes).hint("merge"), "node")
-        signatures = sketched.select("node", _once(signature).alias("signature"))
-        buckets = [
-            F.xxhash64(F.lit(band), F.slice("signature", band * self.band_rows + 1, self.band_rows))
-            for band in range(self.bands)
-        ]
-        return signatures.select("node", F.explode(F.array(*buckets)).alias("bucket"))
+
+        def rank_at(probe: int) -> Column:
+            return F.get("lowest", (F.col("first_bin") + probe) % self.bins)
+
+        first_bins = F.lit(list(range(0, self.bins, self.band_rows)))
+        bands = self._lowest_ranks(nodes).withColumn("first_bin", F.explode(first_bins))
+        rows = [F.coalesce(*map(rank_at, probes), F.array_min("lowest")) for probes in self._probes()]
+        return bands.select("node", F.xxhash64("first_bin", *rows).alias("bucket"))
+
+    def sets(self, nodes: DataFrame) -> DataFrame:
+        """Each ``node`` with the hashes of its line's distinct ``shingles``."""
+        return nodes.select("node", F.array_distinct(_shingles("line", self.width)).alias("shingles"))
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The rows whose ``line`` and ``other_line`` are similar by their full sets of shingles."""
         lines = ("line", "other_line")
-        narrow, wide = (F.struct(*(_shingles(line, self.width, size).alias(line) for line in lines)) for size in (2, 4))
-        sets = F.when(F.concat(*lines).rlike(WIDE_CHARACTER), wide).otherwise(narrow)
+        sets = F.struct(*(_shingles(line, self.width).alias(line) for line in lines))
         pairs = pairs.select(*pairs.drop(*lines).columns, F.inline(F.array(sets)))
         pairs = pairs.withColumn("common", _once(F.size(F.array_intersect(*lines))))
 
@@ -128,7 +153,7 @@ class LineSimilarity:
 
         Shared shingles cancel, so two lines differ in at least as many shingles as their bitmaps in bits.
         """
-        shingles = nodes.select("node", F.explode(F.array_distinct(_shingles("line", self.width))).alias("shingle"))
+        shingles = self.sets(nodes).select("node", F.explode_outer("shingles").alias("shingle"))
         words = shingles.groupBy("node", F.expr(f"pmod(shingle >> 6, {BITMAP_WORDS}) AS word"))
         words = words.agg(F.count("*").alias("size"), F.expr("bit_xor(1L << int(shingle & 63)) AS bits"))
         bitmap = F.array(*[F.expr(f"bit_or(if(word = {word}, bits, 0))") for word in range(BITMAP_WORDS)])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,14 +13,19 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a write's shuffle files when it ends, and not at some later garbage collection."""
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+def configured(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
+    """Change a setting of the session for the jobs within the ``with`` block."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, value)
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        spark.conf.set(setting, before)
+
+
+def _freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark drop a write's shuffle files when it ends, and not at some later garbage collection."""
+    return configured(spark, SHUFFLE_CLEANUP, True)
 
 
 def keep(df: DataFrame, purpose: str) -> DataFrame:
