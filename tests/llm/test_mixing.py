@@ -13,7 +13,20 @@ DOMAINS = ["a", "b", "c"]
 def fitted(spark, tokens, posteriors, targets):
     rows = spark.createDataFrame(zip(range(len(tokens)), tokens.tolist(), posteriors.tolist()), ["id", "n_tokens", "p"])
     rows = rows.coalesce(2).withColumn("posterior", F.map_from_arrays(F.lit(DOMAINS), "p")).cache()
-    return np.array([rate for _, rate in sorted(rows.select("id", fit_rates(rows, DOMAINS, targets)).collect())])
+    mix = fit_rates(rows, DOMAINS, targets)
+    return np.array([rate for _, rate in sorted(rows.select("id", mix.rate).collect())]), mix.totals
+
+
+def bounded_least_squares(contributions, wanted, max_rate):
+    """The totals of the best rates from 0 to ``max_rate``, found by setting one rate at a time."""
+    supply = contributions.sum(axis=0)
+    rates, totals = np.ones(len(contributions)), supply.copy()
+    for _ in range(300):
+        for row, own in enumerate(contributions):
+            rate = np.clip(rates[row] + (own / supply) @ (wanted - totals) / ((own / supply) @ own), 0, max_rate)
+            totals += (rate - rates[row]) * own
+            rates[row] = rate
+    return totals
 
 
 @pytest.fixture(scope="module")
@@ -25,21 +38,57 @@ def model(spark):
 def test_expected_totals_meet_the_targets_under_soft_membership(spark):
     chance = np.random.default_rng(0)
     tokens, posteriors = chance.integers(1, 500, 400), chance.dirichlet([1.2, 0.4, 0.3], 400)
-    rates = fitted(spark, tokens, posteriors, Targets({"a": 0.3, "b": 0.3, "c": 0.4}, total_tokens=60_000))
+    rates, _ = fitted(spark, tokens, posteriors, Targets({"a": 0.3, "b": 0.3, "c": 0.4}, total_tokens=60_000))
     assert (rates * tokens) @ posteriors == pytest.approx([18_000, 18_000, 24_000], abs=120)
     assert rates.min() == 0 and rates.max() <= 4
 
 
-def test_targets_out_of_reach_are_approached_within_the_highest_rate(spark):
-    targets = Targets({"a": 0.1, "b": 0.9, "c": 0.0}, max_rate=2, total_tokens=500)
-    assert fitted(spark, np.full(3, 100), np.eye(3), targets) == pytest.approx([0.5, 2, 0], abs=0.01)
+def test_a_scarce_domains_shortfall_goes_to_the_others(spark):
+    targets = Targets({"a": 0.1, "b": 0.9, "c": 0.0}, max_rate=2, total_tokens=350)
+    rates, totals = fitted(spark, np.full(3, 100), np.eye(3), targets)
+    assert rates == pytest.approx([1.5, 2, 0], abs=0.01)
+    assert [total.target for total in totals] == pytest.approx([150, 200, 0])
+
+
+def test_targets_out_of_reach_end_where_a_plain_solver_does_and_report_their_gaps(spark):
+    chance = np.random.default_rng(1)
+    tokens, posteriors = chance.integers(1, 500, 200), chance.dirichlet([3, 3, 3], 200)
+    rates, totals = fitted(spark, tokens, posteriors, Targets({"a": 0.8, "b": 0.2, "c": 0.0}, size=0.6))
+    _, _, wanted, reached, gaps = map(np.array, zip(*totals))
+    best = bounded_least_squares(tokens[:, None] * posteriors, wanted, max_rate=4)
+    assert (rates * tokens) @ posteriors == pytest.approx(reached)
+    assert reached == pytest.approx(best, abs=0.005 * wanted.sum())
+    assert gaps == pytest.approx(wanted - reached) and gaps[2] < -0.1 * wanted.sum()
+
+
+@pytest.mark.parametrize("junk", [100, 10, 1, 0])
+def test_the_good_tokens_kept_do_not_depend_on_how_much_junk_there_is(spark, junk):
+    kinds = np.repeat([0, 1, 2], [700, 200, junk])
+    tokens, posteriors = np.full(len(kinds), 100), np.eye(3)[kinds] * 0.97 + 0.01
+    rates, totals = fitted(spark, tokens, posteriors, Targets(ceilings={"c": 0.05}, size=0.8, max_rate=1))
+    assert (rates * tokens)[kinds < 2].sum() == pytest.approx(0.8 * 90_000, rel=0.01)
+    assert totals[2].reached <= 0.051 * (rates * tokens).sum()
+    assert junk == 100 or (totals[2].gap == 0 and rates[kinds == 2].min(initial=1) > 0.99)
+
+
+def test_a_document_that_ties_belongs_to_the_first_domain(spark):
+    _, totals = fitted(spark, np.array([100]), np.array([[0.0, 0.5, 0.5]]), Targets())
+    assert [total.target for total in totals] == [0, 100, 0]
+
+
+def test_null_and_conflicting_labels_of_the_domains(spark):
+    languages = ["kept", "disputed", "unjudged", None, "no id"]
+    rows = zip([1, 2, 3, 4, None], [prose(20, number) for number in range(5)], languages)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(1, 1), (1, None), (2, 1), (2, 0), (3, None), (4, 1), (None, 1)])
+    assert queries.domain_classifier(docs, labels.toDF("doc_id", "quality")).classes == ["kept", queries.LOW_QUALITY]
 
 
 def test_odd_rows_and_resampling(spark, model):
     rows = [(n, prose(20, -n, "abc" if n % 10 else "xyz")) for n in range(1_000)]
     odd = [(None, prose(20, 1, "xyz")), rows[0], (-1, None), (-2, ""), (-3, "cab" * 200_000)]
     docs = with_clashes(documents(spark, rows + odd), "rate")
-    rated = mixing_rates(docs, model, Targets({"abc": 0.5, "xyz": 0.5, "unknown": 0.5}))
+    rated = mixing_rates(docs, model, Targets({"abc": 0.5, "xyz": 0.5, "unknown": 0.5}, size=0.7))
     assert rated.count() == len(rows + odd)
     empty = (0, {"abc": 0.5, "xyz": 0.5})
     assert rows_of(rated.where("doc_id IN (-1, -2)"), "n_tokens", "posterior") == [empty, empty]

@@ -16,6 +16,7 @@ def corpus(spark, tmp_path_factory):
     first_line = texts[1].split("\n")[0]
     texts |= {300: texts[0], 301: edited(first_line, 1, 0).replace(" ", "\n", 40), 302: None, 303: ""}
     texts |= {304: prose(30_000, "long", "abcdefgh"), None: prose(20, "no id")}
+    texts |= {305: f"{first_line}\n{prose(15, 'stub', 'abcdefgh')}"}
     languages = {n: "aa" if n % 4 else "zz" for n in texts if n is not None}
     rows = [(n, text, languages.get(n), None, len(text or "")) for n, text in texts.items()]
     folder = str(tmp_path_factory.mktemp("corpus"))
@@ -25,16 +26,21 @@ def corpus(spark, tmp_path_factory):
     return folder
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus):
-    docs, kept = spark.read.parquet(f"{corpus}/documents.parquet"), {}
-    for name, apply in corpus_pipeline.STAGES:
-        docs = keep(apply(spark, docs, corpus), name)
+def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, monkeypatch):
+    kept = {}
+
+    def keep_and_note(docs, name):
+        docs = keep(docs, name)
         kept[name] = docs.collect()
         assert name == "packing" or docs.dtypes == spark.createDataFrame([], SCHEMA).dtypes
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "keep", keep_and_note)
+    assert corpus_pipeline.run(spark, corpus).count() == len(kept["packing"])
     ids = {name: {row.doc_id for row in rows} for name, rows in kept.items()}
 
-    assert ids["toxicity"] == {*range(200), *range(300, 305), None}
-    assert ids["line_dedup"] == ids["toxicity"] - {300}
+    assert ids["toxicity"] == {*range(200), *range(300, 306), None}
+    assert ids["line_dedup"] == ids["toxicity"] - {300, 305}
     assert [row.doc_id for row in kept["line_dedup"] if BANNER in (row.text or "")] == [0]
     assert all(row.n_chars == len(row.text or "") for row in kept["line_dedup"])
     assert ids["minhash_near_dedup"] == ids["line_dedup"] - {301}

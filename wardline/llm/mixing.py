@@ -5,13 +5,16 @@ tokens in expectation. The rates minimise the squared gaps between those totals
 each divided by the domain's supply, by accelerated projected gradient descent. With rates measured
 per token, that objective's curvature is at most 1, so full steps are safe. A step moves a rate by
 the posterior's product with one number per domain. The list of those numbers determines all rates,
-so a step is one aggregation over the posteriors and stores nothing per document.
+so a step is one aggregation over the posteriors and stores nothing per document. For a domain that
+starts below its ceiling, only an excess counts as a gap.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,40 +26,86 @@ from wardline.llm.classifier import TextClassifier
 from wardline.llm.rows import identity, text, unused_name
 from wardline.llm.scratch import keep
 
-MIX_COLUMNS = ("n_tokens", "posterior", "rate", "copies")
+MIX_COLUMNS = ("n_tokens", "posterior", "rate", "copies", "domain_totals")
+
+_DOMAIN_TOTALS = "array<struct<domain: string, supply: double, target: double, reached: double, gap: double>>"
+
+
+def _share_out(total: float, shares: np.ndarray, capacities: np.ndarray) -> np.ndarray:
+    """Split ``total`` by the shares; what exceeds a capacity goes to the others, for as long as any has room."""
+    amounts, has_room = np.zeros(len(shares)), shares > 0
+    while has_room.any():
+        amounts[has_room] = (total - amounts[~has_room].sum()) * shares[has_room] / shares[has_room].sum()
+        full = has_room & (amounts > capacities)
+        if not full.any():
+            break
+        amounts[full], has_room[full] = capacities[full], False
+    return amounts
 
 
 @dataclass(frozen=True)
 class Targets:
-    """Named domains get their ``weights``; the others share the rest by their supply to the power ``flattening``.
+    """How large the mix is to be, and how its tokens are to be divided among the domains.
 
-    Weights of domains that the classifier does not know, or that are no document's likeliest, are
-    dropped and the others rescaled. ``total_tokens`` defaults to the size of the corpus, or less where
-    a domain would otherwise need more than ``max_rate`` times what its own documents hold of it.
+    A domain with one of the ``ceilings`` is tolerated: it is thinned to that share of the mix, and
+    never filled up to it. The other domains are wanted, and together get ``size`` times the tokens that
+    they have, or what the ceilings leave of ``total_tokens``. Those with ``weights`` get that share of
+    it, and the others share the rest by their supply to the power ``flattening``.
+
+    A wanted domain gets at most ``max_rate`` times what its own documents hold of it, and its shortfall
+    goes to the others. Its own are those whose likeliest domain it is, the first by name in a tie.
+    Weights of domains without such documents, or unknown to the classifier, are dropped.
     """
 
     weights: Mapping[str, float] = field(default_factory=dict)
+    ceilings: Mapping[str, float] = field(default_factory=dict)
     flattening: float = 0.5
     max_rate: float = 4.0
+    size: float = 1.0
     total_tokens: float | None = None
     tolerance: float = 1e-3
-    max_steps: int = 200
 
     def __post_init__(self) -> None:
-        if min(self.weights.values(), default=0) < 0 or self.max_rate <= 0:
-            raise ValueError("weights must not be negative, and the highest rate must be positive")
+        if min([*self.weights.values(), *self.ceilings.values()], default=0) < 0 or sum(self.ceilings.values()) >= 1:
+            raise ValueError("weights and ceilings must not be negative, and the ceilings must add up to less than 1")
+        if min(self.max_rate, self.size, self.tolerance) <= 0:
+            raise ValueError("the highest rate, the size and the tolerance must be positive")
+
+    def tolerated(self, domains: Sequence[str]) -> np.ndarray:
+        return np.array([domain in self.ceilings for domain in domains], dtype=bool)
 
     def tokens(self, domains: Sequence[str], supply: np.ndarray, own: np.ndarray) -> np.ndarray:
-        present = own > 0
+        """The target of each wanted domain, and the ceiling of each tolerated one."""
+        tolerated = self.tolerated(domains)
+        ceilings = np.array([self.ceilings.get(domain, 0.0) for domain in domains])
+        present = ~tolerated & (own > 0)
         shares = np.array([self.weights.get(domain, 0.0) for domain in domains]) * present
         free = np.array([domain not in self.weights for domain in domains]) * present * supply**self.flattening
         if free.any():
             shares = shares + max(1 - shares.sum(), 0) * free / free.sum()
-        if not shares.any():
-            return shares
-        shares = shares / shares.sum()
-        feasible = self.max_rate * (own[shares > 0] / shares[shares > 0]).min()
-        return shares * (min(supply.sum(), feasible) if self.total_tokens is None else self.total_tokens)
+        if self.total_tokens is None:
+            total = self.size * supply[~tolerated].sum()
+        else:
+            total = self.total_tokens * (1 - ceilings.sum())
+        wanted = _share_out(total, shares, self.max_rate * own)
+        return wanted + ceilings * wanted.sum() / (1 - ceilings.sum())
+
+
+class DomainTotal(NamedTuple):
+    """A domain's expected tokens. ``gap`` is the target less what was reached, and 0 below a ceiling."""
+
+    domain: str
+    supply: float
+    target: float
+    reached: float
+    gap: float
+
+
+class Mix(NamedTuple):
+    """The ``rate`` of each row, and the ``totals`` to which those rates lead."""
+
+    rate: Column
+    totals: list[DomainTotal]
 
 
 def word_count() -> Column:
@@ -97,25 +146,33 @@ def _own_supply(docs: DataFrame, domains: Sequence[str]) -> np.ndarray:
     return np.array([own.get(number, 0.0) for number in range(len(domains))])
 
 
-def fit_rates(docs: DataFrame, domains: Sequence[str], targets: Targets) -> Column:
-    """The rate of each row, given ``n_tokens`` and a ``posterior`` map whose keys are ``domains`` in order.
+def fit_rates(docs: DataFrame, domains: Sequence[str], targets: Targets) -> Mix:
+    """Fit rates to rows with ``n_tokens`` and a ``posterior`` map whose keys are ``domains`` in order.
 
-    The descent ends when every total is within the tolerance, as a share of all target tokens, or
-    when the totals stop moving: targets that no rates can meet are approached as closely as possible.
+    The descent ends when every total is within the tolerance, as a share of all target tokens, or when
+    the totals stop moving. Targets that no rates can meet are thus approached as closely as possible,
+    and the result shows the gaps that remain.
     """
     steps: list[np.ndarray] = []
-    supply = _domain_totals(docs, domains, F.lit(1.0)) if domains else np.empty(0)
-    if supply.any():
-        wanted = targets.tokens(domains, supply, _own_supply(docs, domains))
-        slack = targets.tolerance * wanted.sum()
-        totals = before = supply * min(1.0, targets.max_rate)
-        while len(steps) < targets.max_steps and np.abs(wanted - totals).max() > slack:
-            gaps = wanted - _ahead(totals, before, len(steps))
-            steps.append(np.divide(gaps, supply, out=np.zeros_like(gaps), where=supply > 0))
-            totals, before, earlier = _domain_totals(docs, domains, _rate(steps, targets.max_rate)), totals, before
-            if np.abs([totals - before, before - earlier]).max() <= slack / 10:
-                break
-    return _rate(steps, targets.max_rate)
+    if not domains:
+        return Mix(_rate(steps, targets.max_rate), [])
+    supply = _domain_totals(docs, domains, F.lit(1.0))
+    wanted = targets.tokens(domains, supply, _own_supply(docs, domains))
+    slack = targets.tolerance * (wanted.sum() or supply.sum())
+    totals = before = supply * min(1.0, targets.max_rate)
+    may_fall_short = targets.tolerated(domains) & (totals <= wanted)
+
+    def gaps(reached: np.ndarray, one_sided: np.ndarray = may_fall_short) -> np.ndarray:
+        return np.where(one_sided, np.minimum(wanted - reached, 0), wanted - reached)
+
+    while np.abs(gaps(totals)).max() > slack:
+        ahead = gaps(_ahead(totals, before, len(steps)))
+        steps.append(np.divide(ahead, supply, out=np.zeros_like(ahead), where=supply > 0))
+        totals, before, earlier = _domain_totals(docs, domains, _rate(steps, targets.max_rate)), totals, before
+        if np.abs([totals - before, before - earlier]).max() <= slack / 10:
+            break
+    figures = np.column_stack([supply, wanted, totals, gaps(totals, targets.tolerated(domains))]).tolist()
+    return Mix(_rate(steps, targets.max_rate), [DomainTotal(domain, *own) for domain, own in zip(domains, figures)])
 
 
 def mixing_rates(
@@ -123,19 +180,23 @@ def mixing_rates(
 ) -> DataFrame:
     """Add ``n_tokens``, the ``posterior`` by domain, the fitted ``rate`` and ``copies``, a draw with that mean.
 
-    ``tokens`` counts a row's tokens and defaults to its words. The draw is a hash of the id, the text
-    and ``seed``, so a repeated task or a repeated row draws the same.
+    ``domain_totals`` is the same in every row, and lists a ``DomainTotal`` for each domain. ``tokens``
+    counts a row's tokens and defaults to its words. The draw is a hash of the id, the text and
+    ``seed``, so a repeated task or a repeated row draws the same.
 
-    Every row is returned and counts, whatever its id, and texts are classified whole. A null or empty
-    text has no tokens and an even posterior. Under a model without domains, the rates stay at their start.
+    Every row is returned and counts, whatever its id, so an empty table stays empty. Texts are classified
+    whole, and rows with the same posterior get the same rate. A null or empty text has no tokens and an
+    even posterior. Under a model without domains, the rates stay at their start.
     """
     posterior = F.map_from_arrays(F.lit(model.classes).cast("array<string>"), model.posteriors(text()))
     tokens = F.greatest((word_count() if tokens is None else tokens).cast("long"), F.lit(0))
     # Storing the rows with their posteriors is cheaper than joining the rates back, and the fit reads two columns.
     scored = keep(docs.withColumns({"n_tokens": tokens, "posterior": posterior}), "domain-posteriors")
-    rated = scored.withColumn("rate", fit_rates(scored, model.classes, targets))
+    mix = fit_rates(scored, model.classes, targets)
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity()), 24) / 2**40
-    return rated.withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
+    totals = F.from_json(F.lit(json.dumps([total._asdict() for total in mix.totals])), _DOMAIN_TOTALS)
+    rated = scored.withColumn("rate", mix.rate)
+    return rated.withColumns({"copies": F.floor(F.col("rate") + chance).cast("int"), "domain_totals": totals})
 
 
 def resample(rated: DataFrame) -> DataFrame:

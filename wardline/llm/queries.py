@@ -31,7 +31,7 @@ from wardline.operators.joins import measured_join
 
 TOXIC_SCORE = 0.5
 LOW_QUALITY = "low_quality"
-DOMAIN_WEIGHTS = {LOW_QUALITY: 0.05}
+DOMAIN_CEILINGS = {LOW_QUALITY: 0.05}
 TOKENIZER_FILE = "word_bpe_49k.json"
 PACKING = Packing(end_id=1, tiers=(512, 1_024, 2_048))
 
@@ -70,13 +70,19 @@ def toxicity_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     return learn_lexicon(docs, labels.where(~_in_fold(0, 5)))
 
 
-def domain_classifier(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000) -> TextClassifier:
-    """Learn from at most ``max_labels`` labelled documents. Domains are languages, and low-quality text is one more."""
+def domain_classifier(
+    docs: DataFrame, labels: DataFrame, max_labels: int = 20_000, training: Training = Training(max_examples=8_000)
+) -> TextClassifier:
+    """Learn the domains, which are the languages and low-quality text, from at most ``max_labels`` labelled documents.
+
+    All of those count for the n-gram frequencies, and ``training.max_examples`` of them for the weights.
+    Null labels and ids are ignored, as is a good document without a language. One labelled both ways is low-quality.
+    """
     quality = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
     labelled = labelled_sample(docs.select("doc_id", "text", "lang"), quality, max_labels)
     domain = F.when(F.col("quality") == 0, LOW_QUALITY).otherwise(F.col("lang")).alias("domain")
     with Scratch(docs.sparkSession, "domain-examples") as scratch:
-        return train_classifier(scratch.table(labelled.select("text", domain)), "domain", Training(max_examples=8_000))
+        return train_classifier(scratch.table(labelled.select("text", domain)), "domain", training)
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
@@ -88,10 +94,10 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
 
 
 def domain_mixing_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How often to use each document so that 5% of the words are low-quality and the languages more even."""
+    """How often to use each document so that at most 5% of the words are low-quality and the languages more even."""
     docs = load_table(spark, sf_dir, "documents")
     model = domain_classifier(docs, load_table(spark, sf_dir, "labels"))
-    rated = mixing_rates(docs.select("doc_id", "text", "source"), model, Targets(DOMAIN_WEIGHTS))
+    rated = mixing_rates(docs.select("doc_id", "text", "source"), model, Targets(ceilings=DOMAIN_CEILINGS))
     by_domain = F.map_entries("posterior").cast("array<struct<domain: string, probability: double>>")
     return rated.select("doc_id", "source", *MIX_COLUMNS).withColumn("posterior", by_domain)
 
