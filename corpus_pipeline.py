@@ -19,6 +19,12 @@ from wardline.llm.toxicity import score_toxicity
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
+# A document that keeps less than this share of its characters in line de-duplication was mostly a copy.
+MIN_KEPT_SHARE = 0.5
+
+# The mix takes 80% of the good tokens. No document is repeated, as that would undo the de-duplication.
+MIX = Targets(ceilings=queries.DOMAIN_CEILINGS, size=0.8, max_rate=1.0)
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the lexicon of the labelled corpus rejects; null and empty texts stay."""
@@ -28,11 +34,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines that nearly repeat earlier ones and recount ``n_chars``; a document that loses all of them goes."""
-    cleaned = remove_similar_lines(docs.select(DOCUMENT_COLUMNS))
-    changed = F.size("removed_lines") > 0
-    cleaned = cleaned.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")))
-    return cleaned.where(~changed | F.col("text").rlike(r"[^ \t\r\n]")).select(DOCUMENT_COLUMNS)
+    """Cut lines that nearly repeat earlier ones and recount ``n_chars``; a document that is left a stub goes."""
+    cleaned = remove_similar_lines(docs.select(*DOCUMENT_COLUMNS, F.length("text").alias("chars_before")))
+    changed, chars = F.size("removed_lines") > 0, F.length("text")
+    is_stub = (chars < MIN_KEPT_SHARE * F.col("chars_before")) | ~F.col("text").rlike(r"[^ \t\r\n]")
+    cleaned = cleaned.withColumn("n_chars", F.when(changed, chars).otherwise(F.col("n_chars")))
+    return cleaned.where(~(changed & is_stub)).select(DOCUMENT_COLUMNS)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,9 +48,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin the over-represented domains. No document is repeated, as that would undo the de-duplication."""
+    """Thin the over-represented languages, and low-quality text where it is above its ceiling."""
     model = queries.domain_classifier(*_labelled_corpus(spark, sf_dir))
-    return resample(mixing_rates(docs.select(DOCUMENT_COLUMNS), model, Targets(queries.DOMAIN_WEIGHTS, max_rate=1.0)))
+    return resample(mixing_rates(docs.select(DOCUMENT_COLUMNS), model, MIX))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
