@@ -1,19 +1,50 @@
+import random
+import re
+import zlib
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import documents, edited, keeps_inner_names, prose, with_clashes
+from tests.llm.corpora import documents, edited, keeps_inner_names, prose, rows_of, with_clashes
 from wardline.llm import queries
 from wardline.llm.folding import folded_words
 from wardline.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
 
 # All insults and disguised spellings in this file are made up for the tests.
 LEXICON = Lexicon({"fool": 3.0, "rotten egg": 5.0, "grub*": 1.0}, exceptions=["april fool", "grubstake"])
+DISGUISES = ["Pesto", "p3570", "реѕtο", "ｐｅｓｔｏ", "pe$to", "!pesto!!"]
+DISGUISES += ["pe\N{ZERO WIDTH SPACE}sto", "p\N{COMBINING LONG STROKE OVERLAY}esto"]
 
 
 def labels(spark, rows):
     return spark.createDataFrame(rows, "doc_id long, toxic int")
-DISGUISES = ["Pesto", "p3570", "реѕtο", "ｐｅｓｔｏ", "pe$to", "!pesto!!"]
-DISGUISES += ["pe\N{ZERO WIDTH SPACE}sto", "p\N{COMBINING LONG STROKE OVERLAY}esto"]
+
+
+def naive_weight(text, lexicon):
+    """The weight of a text's terms, from trying every term at every word."""
+    words = folded_words(text)
+
+    def end_of(term, start):
+        pattern = re.sub("[il]", r"[\g<0>1]", term).replace("*", r"\S*")
+        end = start + len(term.split())
+        return end if re.fullmatch(pattern, " ".join(words[start:end])) else 0
+
+    total = excused_until = 0
+    for start in range(len(words)):
+        excused_until = max(excused_until, *(end_of(phrase, start) for phrase in lexicon.exceptions))
+        total += max(weight * (end_of(term, start) > excused_until) for term, weight in lexicon.weights.items())
+    return total
+
+
+def test_equals_a_naive_matcher(spark):
+    lexicon = Lexicon({**LEXICON.weights, "villain": 2.0, "vill*": 2.0, "rotten": 0.5}, LEXICON.exceptions)
+    vocabulary = "fool f001 fooi april apr11 rotten egg grub grubstake grubs v111a1n villaln viilain calm".split()
+    chance = random.Random(0)
+    texts = ["v111a1n", *(" ".join(chance.choices(vocabulary, k=length)) for length in range(60) for _ in range(3))]
+    scored = score_toxicity(documents(spark, enumerate(texts)), lexicon).orderBy("doc_id").collect()
+    densities = [1_000 * naive_weight(text, lexicon) / (len(text.split()) + 20) for text in texts]
+    assert [row.density for row in scored] == pytest.approx(densities)
+    assert scored[0].toxic_terms == ["villain"]
 
 
 @pytest.mark.parametrize("disguise", DISGUISES)
@@ -65,3 +96,13 @@ def test_held_out_documents_are_told_apart(spark, data_root):
     scores = queries.toxicity_scores(spark, folder).join(queries.load_table(spark, folder, "labels"), "doc_id")
     flagged = dict(scores.where("held_out").groupBy("toxic").agg(F.avg("predicted")).collect())
     assert flagged[1] > 0.9 and flagged[0] < 0.02
+
+
+def test_held_out_labels_change_no_score(spark, sample_dir, tmp_path):
+    flipped = F.expr("IF(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic)")
+    marks = queries.load_table(spark, sample_dir, "labels").withColumn("toxic", flipped)
+    marks.write.parquet(f"{tmp_path}/labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{sample_dir}/documents.parquet")
+    given, changed = (sorted(rows_of(queries.toxicity_scores(spark, folder))) for folder in (sample_dir, str(tmp_path)))
+    assert all(held_out == (zlib.crc32(b"%d" % doc_id) % 5 == 0) for doc_id, held_out, *_ in given)
+    assert [row[2] for row in changed] == pytest.approx([row[2] for row in given])

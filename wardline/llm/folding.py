@@ -12,7 +12,7 @@ HOMOGLYPHS = {
     **dict(zip("ΖΗΜΝΥ", "zhmny")),
     "ı": "i",
 }
-# Digits and symbols, and the letters that they stand in for. A 1 stays, as it has two ``readings``.
+# Digits and symbols, and the letters that they stand in for. A 1 stays, as it may be an i or an l.
 DIGITS = {"0": "o", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g"}
 SYMBOLS = {"@": "a", "$": "s", "!": "i"}
 
@@ -47,6 +47,11 @@ def folded_words(content: str | None) -> list[str]:
     return spelt.translate(_LETTERS).split()
 
 
-def readings(folded: str) -> set[str]:
-    """A folded text with each 1 read as i, and with each read as l."""
-    return {folded.replace("1", letter) for letter in "il"}
+def skeleton(folded: str) -> str:
+    """A folded text in which 1, i and l are one letter, so that a single search finds every reading."""
+    return folded.replace("1", "i").replace("l", "i")
+
+
+def read_alike(one: str, other: str) -> bool:
+    """Whether two texts with the same skeleton are equal, if each 1 may be either letter."""
+    return all(own == theirs or "1" in (own, theirs) for own, theirs in zip(one, other))

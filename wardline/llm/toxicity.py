@@ -10,7 +10,6 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import chain
 from typing import NamedTuple
 
 import ahocorasick
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.arrays import each_utf8
-from wardline.llm.folding import folded_words, readings
+from wardline.llm.folding import folded_words, read_alike, skeleton
 from wardline.llm.minhash import MinHash
 from wardline.llm.rows import labelled_sample, text, with_fields
 from wardline.llm.scratch import Scratch
@@ -58,16 +57,21 @@ class _Matcher:
         for term, weight in [*lexicon.weights.items(), *((phrase, None) for phrase in lexicon.exceptions)]:
             if words := folded_words(term):
                 pattern = " " + " ".join(words) + ("" if term.endswith("*") else " ")
-                for reading in readings(pattern):
-                    self._automaton.add_word(reading, (len(reading), weight, term))
+                key = skeleton(pattern)
+                self._automaton.add_word(key, [*self._automaton.get(key, []), (pattern, weight, term)])
         self._automaton.make_automaton()
 
     def hits(self, folded: str) -> list[Hit]:
         """The heaviest term at each word of a folded text, unless an exception phrase covers it."""
-        matches = chain.from_iterable(map(self._automaton.iter, readings(folded))) if len(self._automaton) else ()
-        found = [Hit(last + 1 - size, last + 1, weight, term) for last, (size, weight, term) in matches]
+        matches = self._automaton.iter(skeleton(folded)) if len(self._automaton) else ()
+        found = [
+            Hit(start, last + 1, weight, term)
+            for last, entries in matches
+            for pattern, weight, term in entries
+            if read_alike(pattern, folded[(start := last + 1 - len(pattern)) : last + 1])
+        ]
         hits, excused_until = {}, 0
-        for hit in sorted(found, key=lambda hit: (hit.start, -math.inf if hit.weight is None else hit.weight)):
+        for hit in sorted(found, key=lambda hit: (hit.start, hit.weight is not None, hit.weight or 0, hit.term)):
             if hit.weight is None:
                 excused_until = max(excused_until, hit.end)
             elif hit.end > excused_until:
@@ -83,7 +87,8 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add ``score``, from 0 to 1, the ``toxic_terms`` found, and ``density``, their weight per 1,000 words.
 
     Each row is judged by its whole text alone, repeated or not. A null or empty text scores like any
-    text without terms. A few words are added to the length, so that a tiny text is not all density.
+    text without terms. A few words are added to the length, so that a tiny text is not all density. Of
+    equally heavy terms at one word, the last by name counts. An empty table stays empty.
     """
 
     @F.arrow_udf("score double, density double, toxic_terms array<string>")
