@@ -1,6 +1,6 @@
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 from pathlib import Path
 
@@ -66,6 +66,12 @@ def test_gaps_are_filled_from_shorter_tiers():
     }
 
 
+def test_a_short_document_is_cut_at_most_once():
+    windows = fill_windows([39, *[2_046] * 30], [512, 1_024, 2_048])
+    pieces = Counter(piece.document for own in windows.values() for window in own for piece in window)
+    assert pieces[0] == 2
+
+
 @given(st.lists(st.integers(1, 100)))
 def test_at_most_one_window_needs_padding(lengths):
     windows = fill_windows(lengths, [8, 16, 32])

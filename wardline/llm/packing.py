@@ -59,7 +59,10 @@ class Piece(NamedTuple):
 
 
 def fill_windows(lengths: Sequence[int], tiers: Sequence[int]) -> dict[int, list[list[Piece]]]:
-    """The windows of each tier for documents of these lengths."""
+    """The windows of each tier for documents of these lengths.
+
+    To close a gap, the shortest piece that no gap has cut yet is cut, or failing that the longest.
+    """
     tiers = sorted(tiers)
     longest, windows, waiting = tiers[-1], {tier: [] for tier in tiers}, []
     for document, length in enumerate(lengths):
@@ -75,7 +78,8 @@ def fill_windows(lengths: Sequence[int], tiers: Sequence[int]) -> dict[int, list
             if fitting := bisect_left(waiting, (gap + 1,)):
                 piece = waiting.pop(fitting - 1)
             else:
-                piece, rest = waiting.pop(0).cut(gap)
+                uncut = (number for number, other in enumerate(waiting) if other.start % longest == 0)
+                piece, rest = waiting.pop(next(uncut, -1)).cut(gap)
                 insort(waiting, rest)
             window.append(piece)
             gap -= piece.length
@@ -128,7 +132,8 @@ def pack_documents(docs: DataFrame, encoder: Encoder, packing: Packing) -> DataF
 
     Every token lies in exactly one piece, however long the text. A null or empty text is its end id
     alone. Every row is packed, so a repeated row appears as often as it is repeated, and a null id
-    stays null. Other columns are not carried over.
+    stays null. Pieces of equal length are ordered by the hash of their text, and then by id. An empty
+    table gives no pieces, and other columns are not carried over.
     """
     docs = docs.select(*identity(), text())
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
