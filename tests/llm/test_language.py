@@ -1,3 +1,7 @@
+import math
+import zlib
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -40,6 +44,28 @@ def test_odd_rows_under_a_sparse_model_from_a_bounded_sample(spark):
         assert row.score == 0 if row.lang_pred == "und" else 1 / 3 < row.score <= 1
 
 
+def test_predictions_equal_plain_tf_idf_under_the_learned_weights(spark):
+    rows = [(prose(12, n, letters), lang) for lang, letters in ALPHABETS.items() for n in range(12)]
+    model = train_language_identifier(labelled(spark, rows))
+    holders = Counter(feature for text, _ in rows for feature in count_grams(text, model.training)[0])
+    weights = dict(zip(model.features, model.weights))
+    texts = [prose(3, number, "abcxyαβ") for number in range(20)]
+    for row in identify_language(documents(spark, enumerate(texts)), model).collect():
+        values = {
+            feature: (1 + math.log(count)) * (1 + math.log((1 + len(rows)) / (1 + holders[feature])))
+            for feature, count in zip(*count_grams(row.text, model.training))
+        }
+        logits = sum(value * weights.get(feature, 0) for feature, value in values.items())
+        odds = np.exp(logits / math.hypot(*values.values()) / model.temperature)
+        assert row.lang_pred == model.classes[odds.argmax()]
+        assert row.score == pytest.approx(odds.max() / odds.sum(), rel=1e-3)
+
+
+def test_a_tie_goes_to_the_first_language_by_name(spark):
+    undecided = classifier.TextClassifier(["aa", "bb"], Training(), np.ones(2**18), np.arange(0), np.empty((0, 2)))
+    assert rows_of(identify_language(documents(spark, [(1, "word")]), undecided), "lang_pred", "score") == [("aa", 0.5)]
+
+
 def test_scores_are_calibrated_when_labels_are_noisy(spark):
     names = ["latin", "greek"]
     rows = [(prose(20, n, ALPHABETS[names[n % 2]]), names[(n + (n % 5 == 0)) % 2]) for n in range(4_000)]
@@ -58,3 +84,13 @@ def test_held_out_accuracy(spark, sample_dir):
     found = queries.document_languages(spark, sample_dir).where("held_out")
     found = found.join(queries.load_table(spark, sample_dir, "documents"), "doc_id")
     assert found.selectExpr("avg(int(lang = lang_pred))").first()[0] > 0.97
+
+
+def test_held_out_languages_change_no_prediction(spark, sample_dir, tmp_path):
+    hidden = F.expr("IF(crc32(string(doc_id)) % 3 = 1, 'hidden', lang)")
+    docs = queries.load_table(spark, sample_dir, "documents").withColumn("lang", hidden)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    given, changed = (sorted(rows_of(queries.document_languages(spark, path))) for path in (sample_dir, str(tmp_path)))
+    assert all(held_out == (zlib.crc32(b"%d" % doc_id) % 3 == 1) for doc_id, held_out, *_ in given)
+    assert [row[:3] for row in changed] == [row[:3] for row in given]
+    assert [row[3] for row in changed] == pytest.approx([row[3] for row in given])

@@ -25,6 +25,7 @@ def identify_language(docs: DataFrame, model: TextClassifier) -> DataFrame:
 
     Each row is judged by its text alone, repeated or not. A null text, one without a letter, and any
     text under a model without languages is ``und`` with score 0. A tie goes to the first language by name.
+    An empty table stays empty.
     """
 
     @F.arrow_udf("lang_pred string, score double")

@@ -75,6 +75,6 @@ def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     Places count code points, and ends are exclusive. Matches are sorted by start and then in the
     order of the rules; those of different rules may overlap. A rule without a mandatory trigram, such
     as ``hex``, is run on every text. Each row is scanned whole and alone, repeated or not, and a null
-    or empty text has no secrets. Other columns are not carried over.
+    or empty text has no secrets. An empty table stays empty, and other columns are not carried over.
     """
     return search_index(trigram_index(docs), rules)
