@@ -4,8 +4,8 @@ import duckdb
 import numpy as np
 import pytest
 
-from tests.llm.corpora import in_order, lowest_linked, rows_of, with_clashes
-from wardline.llm import embedding_dedup, nearest_neighbours, queries, sql
+from tests.llm.corpora import in_order, lowest_linked, pairs_in_tiles, rows_of, with_clashes
+from wardline.llm import embedding_dedup, nearest_neighbours, queries, shard_search, sql
 from wardline.llm.cluster_shards import overlapping_shards
 from wardline.llm.embedding_dedup import GraphSearch, similar_vector_components
 from wardline.llm.learned_partitions import fit_router, partition_graph
@@ -48,7 +48,7 @@ def test_partitions_are_balanced_and_the_router_finds_the_neighbours():
     edges = np.array(nearest(points, ids, points, ids, 10)[:2])
     labels = partition_graph(points, edges, 8)
     assert np.bincount(labels).max() <= 210 and (labels[edges[0]] != labels[edges[1]]).mean() < 0.1
-    ranking = fit_router(points, edges, 8).ranking(points)
+    ranking = np.argsort(-fit_router(points, edges, 8).log_odds(points), axis=1)
     assert (ranking[edges[0], :2] == ranking[edges[1], :1]).any(axis=1).mean() > 0.97
 
 
@@ -62,6 +62,20 @@ def test_neighbour_recall_in_small_tiles_when_a_third_of_the_rows_are_one_vector
     assert len(found) == 1_500 and recall_of(found, points) >= 0.9
 
 
+def test_four_times_the_rows_cost_a_query_about_twice_as_much_beyond_one_routers_parts(spark, monkeypatch):
+    pairs, ranked = pairs_in_tiles(nearest_neighbours, monkeypatch), []
+    for count in (4_000, 16_000):
+        points = clustered(count, count // 80, 0.15)
+        vectors = numbered(spark, points).cache()
+        search = Search(sample_rows=1_600, audit_queries=100)
+        pairs.clear()
+        found = nearest_neighbours.nearest_neighbours(vectors, vectors.where("vec_id < 200"), search).collect()
+        assert recall_of(found, points) >= 0.9 and found[0].audited_recall >= 0.9
+        # The first tiles are those of the sample's own neighbour graph.
+        ranked.append(sum(pairs[1:]) / 200)
+    assert ranked[1] < 2.5 * ranked[0] < 1_000
+
+
 def test_neighbours_among_odd_rows(spark):
     rows = [(0, [1.0, 0.0]), (4, [1.0, 2.0]), (3, [1.0, -2.0]), (3, [1.0, -2.0]), (2, [4.0, 4.0]), (2, [5.0, 0.0])]
     rows += [(None, [1.0, 0.0]), (5, [1.0, 0.0, 0.0]), *enumerate(UNUSABLE, start=10)]
@@ -93,22 +107,22 @@ def test_pruning_drops_shadowed_edges_and_search_from_medoids_finds_whole_ranges
     assert edges.sum(axis=1).max() <= 17 and not (found & ~true).any() and found.sum() > 0.9 * true.sum()
 
 
-def test_parallel_vectors_end_in_bounded_shards(spark):
+def test_parallel_vectors_end_in_two_bounded_shards_each(spark):
     rows = [(0, n, 1, [n + 1.0, 2 * (n + 1.0)]) for n in range(150)]
     nodes = spark.createDataFrame(rows, "group long, node long, copies long, vector array<double>")
     with Scratch(spark, "shards") as scratch:
-        members = overlapping_shards(nodes, 64, 1.0, scratch).where("member")
-        assert members.groupBy("group").count().agg({"count": "max"}).first()[0] <= 64
-        assert members.select("node").distinct().count() == 150
+        members = overlapping_shards(nodes, 16, scratch)
+        assert members.groupBy("group").count().agg({"count": "max"}).first()[0] <= 16
+        assert rows_of(members.distinct().groupBy("node").count()) == in_order((n, 2) for n in range(150))
 
 
 def test_links_equal_all_pairs_when_a_dense_group_spans_shards(spark, monkeypatch):
-    monkeypatch.setattr(embedding_dedup, "QUERIES_PER_TILE", 150)
+    monkeypatch.setattr(shard_search, "QUERIES_PER_TILE", 150)
     points = np.vstack([clustered(500, 1, 0.1), clustered(900, 200, 0.25), np.ones((100, 24))])
     ids = np.arange(len(points))
     true = (unit_rows(points) @ unit_rows(points).T >= 0.93) & (ids[:, None] % 2 == ids % 2) & (ids[:, None] != ids)
     first = lowest_linked(ids.tolist(), lambda one, other: true[one, other])
-    search = GraphSearch(shard_rows=128, reach=1.5, recall=1.0, audit_rows=2_000)
+    search = GraphSearch(shard_rows=128, recall=1.0, audit_rows=2_000)
     found = similar_vector_components(numbered(spark, points, labels=2), search, "label")
     assert rows_of(found) == in_order((n, int(true[n].sum()), first[n], first[n] == n, 1.0) for n in first)
 
@@ -122,22 +136,38 @@ def test_links_among_odd_rows(spark):
     assert rows_of(found.drop("audited_recall")) == in_order(linked + [(n, 0, n, True) for n, *_ in rows[4:]])
 
 
-def test_the_audit_notices_a_lost_link_when_links_are_rare(spark, monkeypatch):
-    search_all, narrowest = embedding_dedup._search_all, GraphSearch(audit_rows=8)
+def barely_linked_pairs(count):
+    """Vectors without structure, of which the first and second half are linked in order, at a cosine of 0.935."""
+    chance = np.random.default_rng(count)
+    firsts, aside = unit_rows(chance.normal(size=(count, 32))), chance.normal(size=(count, 32))
+    aside = unit_rows(aside - (aside * firsts).sum(axis=1, keepdims=True) * firsts)
+    return np.vstack([firsts, 0.935 * firsts + math.sqrt(1 - 0.935**2) * aside])
+
+
+def test_edges_lead_to_links_in_other_shards_and_only_the_audit_meets_all_rows(spark, monkeypatch):
+    compared = []
+
+    def counted(nodes, asked, *settings):
+        compared.append(asked.count())
+        return shard_search.exact_findings(nodes, asked, *settings)
+
+    monkeypatch.setattr(embedding_dedup, "exact_findings", counted)
+    search = GraphSearch(shard_rows=64, audit_rows=300)
+    found = similar_vector_components(numbered(spark, barely_linked_pairs(1_000)), search).collect()
+    assert compared == [600] and found[0].audited_recall >= 0.99
+    assert np.mean([row.n_links == 1 and row.component_id == row.vec_id % 1_000 for row in found]) >= 0.98
 
-    def blind_until_widened(nodes, search, scratch):
-        found = search_all(nodes, search, scratch)
-        return found.limit(0) if search == narrowest else found
 
-    monkeypatch.setattr(embedding_dedup, "_search_all", blind_until_widened)
-    points = np.vstack([np.eye(100), np.eye(100)[0] + 0.01])
-    found = similar_vector_components(numbered(spark, points), narrowest)
-    assert rows_of(found.where("n_links > 0")) == [(0, 1, 0, True, 1.0), (100, 1, 0, False, 1.0)]
+def test_a_search_that_cannot_reach_its_recall_ends_in_an_exact_one(spark):
+    search = GraphSearch(shard_rows=16, widenings=0)
+    found = similar_vector_components(numbered(spark, barely_linked_pairs(300)), search)
+    assert rows_of(found) == in_order((n, 1, n % 300, n < 300, 1.0) for n in range(600))
 
 
-def test_recall_is_null_without_a_link_to_measure(spark):
-    found = similar_vector_components(numbered(spark, np.eye(8)), GraphSearch(audit_rows=8))
-    assert rows_of(found) == [(n, 0, n, True, None) for n in range(8)]
+def test_probes_measure_the_recall_of_a_table_without_links_and_join_nothing(spark):
+    arc = [[math.cos(0.45 * step), math.sin(0.45 * step)] for step in range(8)]
+    found = similar_vector_components(numbered(spark, np.array(arc)))
+    assert rows_of(found) == [(n, 0, n, True, 1.0) for n in range(8)]
 
 
 def test_no_links_in_an_empty_table(spark):

@@ -1,8 +1,8 @@
 """Cut groups of unit vectors into overlapping shards of bounded size, by repeated clustering.
 
-A vector is a *member* of its two closest clusters, and *visits* every cluster that is nearly as close
-as the best. Clusters that are still too large are cut again, so a group of any size, or a dense
-mass of near copies within it, ends in shards that one task can hold.
+A vector goes to its two closest clusters. Clusters that are still too large are cut again without
+overlap, so a vector lies in two shards however large its group is, and even a dense mass of near
+copies ends in shards that one task can hold.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ MIN_CLUSTERS = 8
 MAX_CLUSTERS = 256
 SAMPLE_PER_CLUSTER = 32
 ASSIGNED_AT_ONCE = 4_096
-COLUMNS = ("group", "node", "copies", "vector", "member")
+COLUMNS = ("group", "node", "copies", "vector")
 
 
 def _directions(sample: np.ndarray, clusters: int) -> np.ndarray:
@@ -47,9 +47,10 @@ def _fit_clusters(sample: pa.Table) -> pa.Table:
     return pa.table({"group": group, "node": children, "vector": from_matrix(directions), "offset": offsets})
 
 
-def _split(rows: DataFrame, large: DataFrame, capacity: int, reach: float, level: int, scratch: Scratch) -> DataFrame:
+def _split(rows: DataFrame, large: DataFrame, capacity: int, level: int, scratch: Scratch) -> DataFrame:
     # Noise breaks the ties between parallel vectors. It grows with the depth, so that any group is cut in the end.
     noise = 10.0 ** (level - 8)
+    overlap, fewest = (1, 2) if level else (OVERLAP, MIN_CLUSTERS)
 
     def assign(tile: pa.Table) -> pa.Table:
         clusters, block = tile.filter(pc.field("is_query")), tile.filter(~pc.field("is_query")).select(COLUMNS)
@@ -58,16 +59,13 @@ def _split(rows: DataFrame, large: DataFrame, capacity: int, reach: float, level
         vectors, children = unit_rows(to_matrix(block["vector"])), clusters["node"].to_numpy()
         scores = vectors @ to_matrix(clusters["vector"]).T - clusters["offset"].to_numpy()
         scores += noise * (mix64((block["node"].to_numpy()[:, None] + children).view(np.uint64)) / 2**64)
-        ranked = np.sort(scores, axis=1)
-        closest = scores >= ranked[:, -OVERLAP, None]
-        row, cluster = np.nonzero(closest | (scores >= ranked[:, -1:] - reach / np.sqrt(vectors.shape[1]) - noise))
-        member = closest[row, cluster] & block["member"].to_numpy()[row]
-        kept = block.drop_columns(["group", "member"]).take(row)
-        return kept.add_column(0, "group", [children[cluster]]).append_column("member", [member])
-
-    wanted = F.ceil(F.col("count") * OVERLAP * 2 / capacity)
-    large = large.withColumn("clusters", F.least(F.greatest(wanted, F.lit(MIN_CLUSTERS)), F.lit(MAX_CLUSTERS)))
-    members = rows.where("member").join(large.hint("shuffle_hash"), "group")
+        closest = np.argsort(-scores, axis=1)[:, :overlap]
+        kept = block.drop_columns("group").take(np.arange(len(block)).repeat(overlap))
+        return kept.add_column(0, "group", [children[closest.ravel()]])
+
+    wanted = F.ceil(F.col("count") * overlap * 2 / capacity)
+    large = large.withColumn("clusters", F.least(F.greatest(wanted, F.lit(fewest)), F.lit(MAX_CLUSTERS)))
+    members = rows.where("copies > 0").join(large.hint("shuffle_hash"), "group")
     members = members.withColumn("draw", F.xxhash64("group", "node"))
     drawn = F.pmod("draw", "count") < F.col("clusters") * SAMPLE_PER_CLUSTER
     clusters = scratch.table(members.where(drawn)).groupBy("group")
@@ -76,17 +74,16 @@ def _split(rows: DataFrame, large: DataFrame, capacity: int, reach: float, level
     return per_tile(tiled(*weighed, ASSIGNED_AT_ONCE, MAX_CLUSTERS), assign, rows.schema)
 
 
-def overlapping_shards(nodes: DataFrame, capacity: int, reach: float, scratch: Scratch) -> DataFrame:
-    """The rows of ``nodes`` once per shard they visit, which replaces their ``group``, and whether as a ``member``.
+def overlapping_shards(nodes: DataFrame, capacity: int, scratch: Scratch) -> DataFrame:
+    """The rows of ``nodes`` once for each of their shards, which replaces their ``group``.
 
-    No shard has more than ``capacity`` members. A vector visits the clusters to which a typical
-    displacement of length ``reach`` could move it; in d dimensions that shifts a projection by ``reach / sqrt(d)``.
+    No shard has more than ``capacity`` members. A row without ``copies`` is placed but is no member.
     """
-    rows, shards = nodes.withColumn("member", F.lit(True)).select(*COLUMNS), None
+    rows, shards = nodes.select(*COLUMNS), None
     for level in count():
-        large = scratch.table(rows.where("member").groupBy("group").count().where(F.col("count") > capacity))
+        large = scratch.table(rows.where("copies > 0").groupBy("group").count().where(F.col("count") > capacity))
         if large.isEmpty():
             return rows if shards is None else shards.union(rows)
         small = scratch.table(rows.join(large.hint("shuffle_hash"), "group", "left_anti"))
         shards = small if shards is None else shards.union(small)
-        rows = scratch.table(_split(rows, large, capacity, reach, level, scratch))
+        rows = scratch.table(_split(rows, large, capacity, level, scratch))

@@ -1,45 +1,34 @@
 """Near-duplicate vectors by range search in a robust-pruned graph.
 
 Equal vectors become one node. A graph is built on each of a set of overlapping cluster shards, and
-each node's adjacency lists are united. Every node is then searched for in the shards it visits,
-over the united edges among their members. A search reports how many links it found and enough of
-them to keep the components, so a dense mass of near copies is never written out as pairs. A sample
-is compared with all rows, and grown until it holds enough linked nodes or all nodes. The search is
-widened until that audit shows the wanted recall.
+each node's adjacency lists are united. Every node is searched for in its own shards, and then along
+the united edges in others, for as long as an audit of fixed size shows too low a recall. If widening
+cannot reach the wanted recall, all pairs are compared instead.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.arrays import mix64, to_lists, to_matrix
-from wardline.llm.cluster_shards import MIN_CLUSTERS, overlapping_shards
-from wardline.llm.proximity_graph import build_graph, medoids, range_search
+from wardline.llm.cluster_shards import COLUMNS, MIN_CLUSTERS, overlapping_shards
 from wardline.llm.rows import bounded_sample
 from wardline.llm.scratch import Scratch, keep
-from wardline.llm.tiles import per_tile, tiled
+from wardline.llm.shard_search import exact_findings, first_routes, hop, next_routes, united_graph
 from wardline.llm.union_find import union_find, with_root
 from wardline.llm.vectors import is_usable, unit_rows, vector
 
-QUERIES_PER_TILE = 2_048
-SEARCHED_AT_ONCE = 256
-AUDITED_AT_ONCE = 1_024
-DRAWN_AT_ONCE = 8_192
-
 
 @dataclass(frozen=True)
 class GraphSearch:
-    """``reach`` is how far, in link lengths, a vector looks into other shards.
+    """Each of up to ``widenings`` doubles the ``beam``, and the ``fanout`` of further shards that a search visits.
 
-    The audit starts with ``audit_rows`` vectors, and goes on until ``audit_linked`` have links or none is left.
+    The audit draws ``audit_rows`` vectors, and makes a *probe* of each that is only just linked to it.
     """
 
     threshold: float = 0.93
@@ -47,139 +36,76 @@ class GraphSearch:
     degree: int = 16
     alpha: float = 1.2
     beam: int = 12
-    reach: float = 2.5
+    fanout: int = 2
     recall: float = 0.99
     audit_rows: int = 1_024
     widenings: int = 6
-    audit_linked: int = 300
 
     def __post_init__(self) -> None:
-        if not -1 <= self.threshold < 1 or self.shard_rows < MIN_CLUSTERS:
-            raise ValueError(f"the threshold must be a cosine below 1, and a shard hold {MIN_CLUSTERS} rows or more")
-
-
-def _in_hash_order(rows: pa.Table) -> pa.Table:
-    return rows.take(np.argsort(mix64(rows["node"].to_numpy().view(np.uint64))))
-
-
-def _united_graph(shards: DataFrame, search: GraphSearch) -> DataFrame:
-    """Per node, its ``neighbours`` from all its shards, the ``homes`` it is a member of and its ``visits``."""
-
-    def build(members: pa.Table) -> pa.Table:
-        members = _in_hash_order(members)
-        edges = build_graph(unit_rows(to_matrix(members["vector"])), search.degree, search.alpha)
-        neighbours = to_lists(members["node"].to_numpy()[np.nonzero(edges)[1]], edges.sum(axis=1))
-        return pa.table({"node": members["node"], "home": members["group"], "neighbours": neighbours})
-
-    built = shards.where("member").groupBy("group").applyInArrow(build, "node long, home long, neighbours array<long>")
-    return (
-        built.unionByName(shards.select("node", "group"), allowMissingColumns=True)
-        .groupBy("node")
-        .agg(
-            F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"),
-            F.collect_list("home").alias("homes"),
-            F.collect_list("group").alias("visits"),
-        )
-    )
-
-
-def _listed(lists: pa.ChunkedArray, values: np.ndarray) -> np.ndarray:
-    """For each list, which of the distinct ``values`` it holds."""
-    lists = lists.combine_chunks()
-    places = pc.index_in(lists.flatten(), pa.array(values)).fill_null(len(values)).to_numpy()
-    listed = np.zeros((len(lists), len(values) + 1), dtype=bool)
-    listed[lists.value_parent_indices().to_numpy(), places] = True
-    return listed[:, :-1]
-
-
-def _lowest_linked(links: np.ndarray, query_ids: np.ndarray, member_ids: np.ndarray) -> np.ndarray:
-    """The lowest id in the component of each query and then each member, by spreading minima over the links."""
-    query, member = np.nonzero(links)
-    ends, lowest = np.array([query, len(query_ids) + member]), np.concatenate([query_ids, member_ids])
-    while (lowest[ends[0]] != lowest[ends[1]]).any():
-        np.minimum.at(lowest, ends[0], lowest[ends[1]])
-        np.minimum.at(lowest, ends[1], lowest[ends[0]])
-    return lowest
-
-
-def _search_tile(tile: pa.Table, search: GraphSearch) -> pa.Table:
-    queries, members = tile.filter(pc.field("is_query")), _in_hash_order(tile.filter(~pc.field("is_query")))
-    query_ids, member_ids = queries["node"].to_numpy(), members["node"].to_numpy()
-    if not (len(query_ids) and len(member_ids)):
-        return pa.table(dict.fromkeys(["node", "other", "links"], pa.array([], pa.int64())))
-    asked, nodes = unit_rows(to_matrix(queries["vector"])), unit_rows(to_matrix(members["vector"]))
-    edges = _listed(members["neighbours"], member_ids)
-    edges = edges | edges.T
-    own = query_ids[:, None] == member_ids
-    entries = own | np.isin(np.arange(len(nodes)), medoids(nodes))
-    blocks = [slice(start, start + SEARCHED_AT_ONCE) for start in range(0, len(asked), SEARCHED_AT_ONCE)]
-    links = [range_search(asked[part], nodes, edges, entries[part], search.threshold, search.beam) for part in blocks]
-    links = np.vstack(links) & ~own
-
-    # A pair that meets in several shards is counted in the lowest of them.
-    lower = np.unique(pc.list_flatten(members["homes"]).to_numpy())
-    lower = lower[lower < tile["group"][0].as_py()]
-    met = _listed(queries["visits"], lower).astype(np.float32) @ _listed(members["homes"], lower).T
-    counts = np.pad((links & (met == 0)) @ members["copies"].to_numpy(), (0, len(member_ids)))
-
-    ids, lowest = np.concatenate([query_ids, member_ids]), _lowest_linked(links, query_ids, member_ids)
-    return pa.table({"node": ids, "other": lowest, "links": counts}).filter((ids != lowest) | (counts > 0))
-
-
-def _search_all(nodes: DataFrame, search: GraphSearch, scratch: Scratch) -> DataFrame:
-    """Rows that connect a ``node`` to an ``other``, and whose ``links`` add up to the other vectors linked to it."""
-    link_length = math.sqrt(2 - 2 * search.threshold)
-    shards = overlapping_shards(nodes, search.shard_rows, search.reach * link_length, scratch)
-    graph = scratch.table(_united_graph(shards, search)).hint("shuffle_hash")
-    shards = scratch.table(shards.join(graph, "node").withColumn("weight", F.lit(1)))
-    members, visitors = shards.where("member").drop("visits"), shards.drop("neighbours", "homes")
-    tiles = tiled(members, visitors, search.shard_rows, QUERIES_PER_TILE)
-    return scratch.table(per_tile(tiles, lambda tile: _search_tile(tile, search), "node long, other long, links long"))
-
-
-def _true_links(nodes: DataFrame, audited: pa.Table, search: GraphSearch) -> DataFrame:
-    """For the ``audited`` nodes, the number of linked vectors by brute force, where there are any."""
-
-    def brute_force(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for group in np.intersect1d(batch["group"], audited["group"]):
-                sample, rows = (side.filter(pc.field("group") == group) for side in (audited, pa.table(batch)))
-                ids, asked = sample["node"].to_numpy(), unit_rows(to_matrix(sample["vector"]))
-                for block in rows.to_batches(AUDITED_AT_ONCE):
-                    links = asked @ unit_rows(to_matrix(block["vector"])).T >= search.threshold
-                    counts = (links & (ids[:, None] != block["node"].to_numpy())) @ block["copies"].to_numpy()
-                    yield pa.record_batch({"node": ids, "true_links": counts}).filter(counts > 0)
-
-    counts = nodes.mapInArrow(brute_force, "node long, true_links long")
-    return counts.groupBy("node").agg(F.sum("true_links").alias("true_links"))
-
-
-def _audit(nodes: DataFrame, search: GraphSearch) -> DataFrame:
-    """The ``true_links`` of one block of nodes after the other, until enough linked ones or all have been seen."""
-    unseen, size, linked, blocks = nodes, search.audit_rows, 0, []
-    while True:
-        audited = bounded_sample(unseen, size, "node").toArrow()
-        blocks.append(_true_links(nodes, audited, search).toArrow())
-        linked += len(blocks[-1])
-        if linked >= search.audit_linked or len(audited) < max(size, 1):
-            return nodes.sparkSession.createDataFrame(pa.concat_tables(blocks).combine_chunks())
-        unseen = nodes.where(F.xxhash64("node") > pc.max(audited["draw"]).as_py())
-        size = max(size, min(2 * size, DRAWN_AT_ONCE))
-
-
-def _audited_search(
-    nodes: DataFrame, search: GraphSearch, scratch: Scratch
-) -> tuple[DataFrame, DataFrame, float | None]:
-    """The roots, each node's ``links``, and the mean share of an audited node's true links that was found."""
-    truth = _audit(nodes, search)
-    for _ in range(search.widenings + 1):
-        found = _search_all(nodes, search, scratch)
-        counts = scratch.table(found.groupBy("node").agg(F.sum("links").alias("links")))
-        shares = truth.join(counts, "node", "left").selectExpr("avg(coalesce(links, 0) / true_links)")
-        if (recall := shares.first()[0]) is None or recall >= search.recall:
-            break
-        search = replace(search, beam=2 * search.beam, reach=2 * search.reach)
-    return union_find(found.select("node", "other"), scratch), counts, recall
+        if not -1 <= self.threshold < 1 or self.shard_rows < MIN_CLUSTERS or self.audit_rows < 1:
+            raise ValueError(f"the threshold must be a cosine below 1, a shard hold {MIN_CLUSTERS} rows, the audit one")
+
+
+def _probes(sample: DataFrame, threshold: float) -> DataFrame:
+    """Each vector turned in a random direction until it is barely linked to where it was. A probe has no copies.
+
+    That gives the audit links of the hardest kind to look for, even in a table that has none.
+    """
+    cosine = threshold + (1 - threshold) / 100
+
+    @F.arrow_udf("array<double>")
+    def turned(nodes: pa.Array, vectors: pa.Array) -> pa.Array:
+        def turn(node: int, values: list[float]) -> np.ndarray:
+            start = unit_rows(np.array([values]))
+            aside = np.random.default_rng(node % 2**64).normal(size=start.shape)
+            aside = unit_rows(aside - (aside @ start.T) * start)
+            return (cosine * start + math.sqrt(1 - cosine**2) * aside)[0]
+
+        return pa.array(map(turn, nodes.to_pylist(), vectors.to_pylist()), pa.list_(pa.float64()))
+
+    node, copies = F.xxhash64(F.lit("probe"), "node"), F.lit(0).cast("long")
+    return sample.withColumns({"node": node, "copies": copies, "vector": turned("node", "vector")})
+
+
+def _link_counts(findings: DataFrame) -> DataFrame:
+    return findings.where("links > 0").groupBy("node").agg(F.sum("links").alias("links"))
+
+
+def _recall(truth: DataFrame, findings: DataFrame) -> float | None:
+    """The mean share of its true links that was found, for a probe or for a linked node, whichever is lower."""
+    # The audit has at most twice ``audit_rows`` rows.
+    found = _link_counts(findings.join(F.broadcast(truth.select("node")), "node"))
+    shares = truth.join(found, "node", "left").groupBy("is_probe").agg(F.expr("avg(coalesce(links, 0) / true_links)"))
+    return min((share for _, share in shares.collect()), default=None)
+
+
+def _true_links(nodes: DataFrame, audited: DataFrame, search: GraphSearch) -> DataFrame:
+    """The number of vectors linked to each of the ``audited`` that has any, by brute force."""
+    counts = _link_counts(exact_findings(nodes, audited, search.shard_rows, search.threshold))
+    return counts.join(audited, "node").selectExpr("node", "copies = 0 AS is_probe", "links AS true_links")
+
+
+def _audited_search(nodes: DataFrame, search: GraphSearch, scratch: Scratch) -> tuple[DataFrame, float | None]:
+    """What the search finds for all nodes, and its audited recall."""
+    sample = scratch.table(bounded_sample(nodes, search.audit_rows, "node").select(*COLUMNS))
+    probes = scratch.table(_probes(sample, search.threshold))
+    truth, queries = scratch.table(_true_links(nodes, sample.union(probes), search)), nodes.union(probes)
+    shards = overlapping_shards(queries, search.shard_rows, scratch)
+    graph = united_graph(shards, search.degree, search.alpha, scratch)
+
+    routes, findings, widened = first_routes(shards), None, 0
+    while findings is None or not routes.isEmpty():
+        going, beam, fanout = queries.join(routes, "node"), search.beam << widened, search.fanout << widened
+        found = scratch.table(hop(graph, going, search.shard_rows, search.threshold, beam, fanout))
+        findings = found if findings is None else findings.union(found)
+        recall = _recall(truth, findings)
+        is_short = recall is not None and recall < search.recall
+        widens = is_short and widened < search.widenings
+        routes = scratch.table(next_routes(routes, found, fanout if widens else 0))
+        widened += widens
+    if is_short:
+        return scratch.table(exact_findings(nodes, nodes, search.shard_rows, search.threshold)), 1.0
+    return findings, recall
 
 
 def similar_vector_components(
@@ -190,11 +116,11 @@ def similar_vector_components(
     Rows are linked if the search finds that their cosine, in double precision, reaches the threshold,
     and if the column ``within`` is equal and not null. ``n_links`` counts the other rows linked
     directly, ``component_id`` is the lowest id that links reach, and ``kept`` marks the rows with that id.
-    ``audited_recall`` is null if no two different vectors are linked, so that there is nothing to measure.
+    ``audited_recall`` is what the audit measured; it is null only if no vector is usable.
 
     A vector that is null, zero or has a null or non-finite component links with nothing, and vectors
     of different lengths do not link. Repeated rows link with each other. Null ids come last, so a
-    component's id is null only if all its ids are. Other columns are not carried over.
+    component's id is null only if all its ids are. An empty table stays empty. Other columns are not carried over.
     """
     label = F.lit(0) if within is None else F.col(within)
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), label.alias("label"), vector())
@@ -204,11 +130,12 @@ def similar_vector_components(
         nodes = nodes.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
         ids = {"group": F.xxhash64("label", F.size("vector")), "node": F.xxhash64("label", "vector", "first_id")}
         nodes = scratch.table(nodes.withColumns(ids))
-        roots, counts, recall = _audited_search(nodes.drop("label", "first_id"), search, scratch)
+        findings, recall = _audited_search(nodes.select(*COLUMNS), search, scratch)
+        roots = union_find(findings.select("node", "other"), scratch)
 
-        nodes = scratch.table(with_root(nodes.join(counts, "node", "left"), roots, "node", "root"))
+        nodes = scratch.table(with_root(nodes.join(_link_counts(findings), "node", "left"), roots, "node", "root"))
         firsts = scratch.table(nodes.groupBy("root").agg(F.min("first_id").alias("component_id")))
-        nodes = nodes.join(firsts.hint("shuffle_hash"), "root").hint("shuffle_hash")
+        nodes = nodes.join(firsts.hint("shuffle_hash"), "root").hint("merge")
         linked = rows.where(comparable).join(nodes, ["label", "vector"])
         linked = linked.selectExpr("vec_id", "coalesce(links, 0) + copies - 1 AS n_links", "component_id")
         found = linked.union(rows.where(~comparable).select("vec_id", F.lit(0), "vec_id"))

@@ -6,6 +6,7 @@ a small network learns to predict in which parts a vector's neighbours lie.
 
 from __future__ import annotations
 
+import io
 import math
 from dataclasses import dataclass
 
@@ -65,10 +66,24 @@ class Router:
     def parts(self) -> int:
         return len(self.layers[-1])
 
-    def ranking(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector, all parts from the most to the least probable."""
-        logits = _forward((vectors - self.centre) / self.scale, self.layers)[1]
-        return np.argsort(-logits, axis=1, kind="stable")
+    def log_odds(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector, the logarithm of each part's probability."""
+        logits = _forward(_standardised(vectors, self.centre, self.scale), self.layers)[1]
+        logits -= logits.max(axis=1, keepdims=True)
+        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+
+    def to_bytes(self) -> bytes:
+        np.savez(buffer := io.BytesIO(), self.centre, self.scale, *self.layers)
+        return buffer.getvalue()
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> Router:
+        centre, scale, *layers = np.load(io.BytesIO(data)).values()
+        return cls(centre, float(scale), layers)
+
+
+def _standardised(vectors: np.ndarray, centre: np.ndarray, scale: float) -> np.ndarray:
+    return ((vectors - centre) / scale).clip(-100, 100)
 
 
 def _forward(points: np.ndarray, layers: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -101,7 +116,7 @@ def fit_router(sample: np.ndarray, edges: np.ndarray, parts: int) -> Router:
     """Partition the sample's neighbour graph, and learn for each point the parts of itself and its neighbours."""
     centre = np.median(sample, axis=0)
     scale = float(np.median(np.abs(sample - centre).mean(axis=1))) or 1.0
-    points = ((sample - centre) / scale).clip(-100, 100)
+    points = _standardised(sample, centre, scale)
     labels = partition_graph(points, edges, parts)
     targets = np.eye(parts, dtype=np.float32)[labels]
     np.add.at(targets, (edges[0], labels[edges[1]]), 1)

@@ -1,8 +1,9 @@
 """Approximate nearest neighbours over learned partitions.
 
 Every row goes to its most probable partition, and every query to its several most probable ones,
-where the rows are ranked exactly. How many a query needs depends on the data, so it is measured: a
-sample of the queries is answered by brute force, and the fewest probes that reach the recall are used.
+where the rows are ranked exactly. How probable a partition must be depends on the data, so it is
+measured: some queries are answered by brute force, and the highest bar that reaches the recall is used.
+Other queries, which had no part in that choice, audit the result.
 """
 
 from __future__ import annotations
@@ -14,11 +15,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.llm.arrays import from_matrix, to_matrix
-from wardline.llm.learned_partitions import Router, fit_router
+from wardline.llm.arrays import to_matrix
+from wardline.llm.learned_partitions import fit_router
+from wardline.llm.partition_index import PartitionIndex, top_parts
 from wardline.llm.rows import bounded_sample
 from wardline.llm.scratch import Scratch, keep
 from wardline.llm.tiles import per_tile, tiled
@@ -26,13 +28,12 @@ from wardline.llm.vectors import is_usable, nearest, vector
 
 MATCH_SCHEMA = "query_id long, vec_id long, score double, group long"
 RESULT_SCHEMA = "query_id long, rank int, vec_id long, score double, audited_recall double"
-SAMPLE_ROWS_PER_PART = 32
 VALUES_PER_BLOCK = 2**18
 
 
 @dataclass(frozen=True)
 class Search:
-    """Partitions are learned from at most ``sample_rows`` rows, and recall is audited on ``audit_queries``."""
+    """Each router learns from up to ``sample_rows`` rows. ``audit_queries`` set the probes, and as many audit them."""
 
     k: int = 10
     recall: float = 0.97
@@ -77,39 +78,35 @@ def _rank_in_groups(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     return _best(per_tile(tiles, rank_tile, MATCH_SCHEMA), k)
 
 
-def _learn_router(rows: DataFrame, size: int, search: Search, scratch: Scratch) -> Router:
+def _learn_index(rows: DataFrame, size: int, search: Search, scratch: Scratch) -> PartitionIndex:
     sample = bounded_sample(rows, search.sample_rows, "vector")
     sample = sample.select(F.col("draw").alias("node"), "vector", "weight", F.lit(0).cast("long").alias("group"))
     sample = scratch.table(sample)
     points = sample.toArrow().sort_by("node")
     graph = _rank_in_groups(sample, sample, search.graph_neighbours).select("query_id", "vec_id").toArrow()
     edges = points["node"].to_numpy().searchsorted([column.to_numpy() for column in graph.columns])
-    parts = max(min(math.isqrt(size), len(points) // SAMPLE_ROWS_PER_PART), 1)
-    return fit_router(to_matrix(points["vector"]), edges, parts)
+    parts, has_branches = top_parts(size, len(points))
+    index = PartitionIndex(fit_router(to_matrix(points["vector"]), edges, parts))
+    if has_branches:
+        return index.divided(rows, math.isqrt(size), search.sample_rows, search.graph_neighbours, scratch)
+    return index
 
 
-def _likeliest(router: Router, probes: int) -> Column:
-    @F.arrow_udf("array<long>")
-    def route(vectors: pa.Array) -> pa.Array:
-        blocks = np.array_split(to_matrix(vectors), len(vectors) // 1_024 + 1)
-        return from_matrix(np.vstack([router.ranking(block)[:, :probes] for block in blocks]))
-
-    return route("vector")
+def _true_neighbours(indexed: DataFrame, few_queries: DataFrame, k: int) -> DataFrame:
+    """The exact nearest rows of a bounded number of queries, from one scan."""
+    asked = few_queries.select("node", "vector").toArrow()
 
+    def brute_force(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_matches(asked, batch, k) for batch in batches)
 
-def _probes_needed(indexed: DataFrame, queries: DataFrame, router: Router, search: Search) -> np.ndarray:
-    """For each true neighbour of the audited queries, how many partitions must be probed to find it; sorted."""
-    audited = bounded_sample(queries, search.audit_queries, "node").toArrow().sort_by("node")
+    return _best(indexed.mapInArrow(brute_force, MATCH_SCHEMA), k)
 
-    def brute_force(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_matches(audited, batch, search.k) for batch in batches)
 
-    truth = _best(indexed.mapInArrow(brute_force, MATCH_SCHEMA), search.k).toArrow()
-    if not truth.num_rows:
-        return np.ones(1, dtype=np.int64)
-    places = np.argsort(router.ranking(to_matrix(audited["vector"])), axis=1)
-    asking = audited["node"].to_numpy().searchsorted(truth["query_id"].to_numpy())
-    return np.sort(places[asking, truth["group"].to_numpy()]) + 1
+def _least_odds(index: PartitionIndex, tuning: DataFrame, truth: DataFrame, recall: float, scratch: Scratch) -> float:
+    """The odds that the partitions of this share of the tuning queries' true neighbours reach."""
+    everywhere = index.route(tuning, scratch, -math.inf).selectExpr("node AS query_id", "group", "odds")
+    odds = sorted((row.odds for row in truth.join(everywhere, ["query_id", "group"]).collect()), reverse=True)
+    return odds[math.ceil(recall * len(odds)) - 1] - 1e-9 if odds else -math.inf
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search = Search()) -> DataFrame:
@@ -117,11 +114,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search =
 
     Distances are exact in double precision, ties go to the lower id, and no query is its own
     neighbour. A query whose partitions hold fewer than ``k`` rows searches all partitions.
-    ``audited_recall`` is the share of the audited queries' true neighbours that the probes reach.
+    ``audited_recall`` is the share of the audited queries' true neighbours that was found, or null if
+    there are too few queries to set one aside.
 
     A row or query takes no part if its id is null, if its vector is null, zero or has a null or
     non-finite component, or if its length is not the commonest among the rows. Of several vectors
-    under one id, the smallest counts. Other columns are not carried over.
+    under one id, the smallest counts. An empty table gives no rows. Other columns are not carried over.
     """
     with Scratch(vectors.sparkSession, "nearest-neighbours") as scratch:
         rows = scratch.table(_usable(vectors))
@@ -131,19 +129,26 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search =
         fits = F.col("weight") == commonest.weight
         rows, queries = rows.where(fits), scratch.table(_usable(queries).where(fits))
 
-        router = _learn_router(rows, commonest["count"], search, scratch)
-        indexed = scratch.table(rows.withColumn("group", _likeliest(router, 1)[0]))
-        needed = _probes_needed(indexed, queries, router, search)
-        probes = int(needed[math.ceil(search.recall * len(needed)) - 1])
+        index = _learn_index(rows, commonest["count"], search, scratch)
+        indexed = index.route(rows, scratch)
 
-        def answer(asking: DataFrame, probes: int) -> DataFrame:
-            routed = scratch.table(asking.withColumn("group", _likeliest(router, probes)))
-            return _rank_in_groups(indexed, routed.withColumn("group", F.explode("group")), search.k)
+        # Half of the ids may audit. Where too few queries are left to set the probes, rows stand in for them.
+        audits = F.xxhash64(F.lit("audit"), "node") % 2 == 0
+        audited = scratch.table(bounded_sample(queries.where(audits), search.audit_queries, "node"))
+        tuning = scratch.table(bounded_sample(queries.where(~audits), search.audit_queries, "node"))
+        stand_ins = bounded_sample(rows.where(~audits), search.audit_queries - tuning.count(), "node")
+        tuning = scratch.table(tuning.union(stand_ins).dropDuplicates(["node"]))
+        truth = scratch.table(_true_neighbours(indexed, tuning.unionByName(audited), search.k))
+        least_odds = _least_odds(index, tuning, truth, search.recall, scratch)
 
-        found = scratch.table(answer(queries, probes))
+        found = scratch.table(_rank_in_groups(indexed, index.route(queries, scratch, least_odds), search.k))
         complete = found.where(F.col("rank") == search.k).select("query_id")
         short = scratch.table(queries.join(complete.toDF("node"), "node", "left_anti"))
         if not short.isEmpty():
-            found = found.join(complete, "query_id", "left_semi").unionByName(answer(short, router.parts))
-        recall = F.lit(float(np.mean(needed <= probes))).alias("audited_recall")
+            everywhere = _rank_in_groups(indexed, index.route(short, scratch, -math.inf), search.k)
+            found = scratch.table(found.join(complete, "query_id", "left_semi").unionByName(everywhere))
+
+        expected = truth.drop("rank").join(audited.selectExpr("node AS query_id"), "query_id")
+        hits = expected.join(found, ["query_id", "vec_id"], "left").selectExpr("avg(int(rank IS NOT NULL))")
+        recall = F.lit(hits.first()[0]).cast("double").alias("audited_recall")
         return keep(found.select("query_id", "rank", "vec_id", "score", recall), "nearest-neighbours")
