@@ -31,7 +31,7 @@ def outcome(result):
 
 @pytest.fixture
 def tiny_shards(monkeypatch, configure):
-    for name, value in {"SHARD_SPAN": 2_048, "CHUNK_WINDOWS": 16, "MATCHED_BYTES": 500}.items():
+    for name, value in {"SHARD_SPAN": 2_048, "BUCKET_SPAN": 4_096, "CHUNK_WINDOWS": 16, "MATCHED_BYTES": 500}.items():
         monkeypatch.setattr(recurring_passages, name, value)
     monkeypatch.setattr(phrase_dedup, "AUTOMATON_BYTES", 400)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)

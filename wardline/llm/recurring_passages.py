@@ -14,7 +14,6 @@ fixed size, the chance of mistaking a window for another stays near 1e-13 for a
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import pairwise
@@ -40,7 +39,6 @@ from wardline.llm.arrays import (
 )
 from wardline.llm.rows import identity, text
 from wardline.llm.scratch import Scratch
-from wardline.operators.joins import salt_count
 
 # A document takes as many addresses as it has bytes, so these two are also amounts of text.
 SHARD_SPAN = 2**21
@@ -200,13 +198,14 @@ def recurring_passages(laid_out: DataFrame, width: int, sweeps: int, scratch: Sc
     """
     texts = laid_out.select("shard", "address", "text")
     corpus_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    per_sweep = max(math.ceil(corpus_bytes / BUCKET_SPAN / sweeps), salt_count(laid_out))
+    per_sweep = corpus_bytes // (BUCKET_SPAN * sweeps) + 1
+    tasks = min(per_sweep, int(laid_out.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def sweep(number: int) -> DataFrame:
         wanted = range(number * per_sweep, (number + 1) * per_sweep)
         report = partial(_report_windows, width=width, buckets=sweeps * per_sweep, wanted=wanted)
         reports = texts.mapInArrow(report, "bucket long, origin long, keys array<long>, places array<int>")
-        reports = reports.repartition("bucket").sortWithinPartitions("bucket", "origin")
+        reports = reports.repartitionById(tasks, F.col("bucket").cast("int")).sortWithinPartitions("bucket", "origin")
         recurring = reports.mapInArrow(_confirm_recurring, "origin long, places array<int>, firsts array<long>")
         return scratch.table(recurring, compression="zstd")
 
