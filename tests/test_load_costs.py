@@ -2,32 +2,35 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 
 from tests.comparing import rows
+from tests.costs import event_log, rows_read, rows_shuffled_or_written
+from wardline.jobs.discharge_months import refresh_months
 from wardline.jobs.encounter_store import upsert_extracts
-from wardline.sources import releases
+from wardline.sources import keyed, releases
 from wardline.sources.encounters import open_extracts
+from wardline.sources.keyed import KeyedTable
 from wardline.streaming import extracts, submissions
 from wardline.streaming.deliveries import StreamOutput, await_all, read_arrivals
 
 
 def encounters(spark, count: int, batch_no: int) -> DataFrame:
+    """Any 20 span all providers and the whole range of encounter numbers. Each month has 500."""
+    day = "date_format(add_months(DATE'2023-06-01', -(id div 500)), 'MMddyyyy')"
     return spark.range(count, numPartitions=1).selectExpr(
-        *("id AS line_id", f"{batch_no} AS batch_no", "'1' AS provnum", "md5(string(id)) AS pcn"),
-        *(f"'0{batch_no}012023' AS {name}" for name in ("admdate", "disdate", "prcdate")),
-        *(f"'1' AS {name}" for name in ("status", "totalclm", "prcsqn", "prccode")),
+        *("id AS line_id", f"{batch_no} AS batch_no", "string(id % 20) AS provnum", "md5(string(id)) AS pcn"),
+        *(f"{day} AS {name}" for name in ("admdate", "disdate", "prcdate")),
+        *(f"'{batch_no}' AS {name}" for name in ("status", "totalclm", "prcsqn", "prccode")),
     )
 
 
-def upsert(load: DataFrame, folder: Path) -> None:
-    upsert_extracts(open_extracts(load.sparkSession, load).rows, str(folder))
+def in_one_run(job: Callable) -> Callable[[DataFrame, Path], None]:
+    return lambda load, folder: job(open_extracts(load.sparkSession, load).rows, str(folder))
 
 
 def streamed(start: Callable) -> Callable[[DataFrame, Path], None]:
@@ -40,46 +43,57 @@ def streamed(start: Callable) -> Callable[[DataFrame, Path], None]:
 
 
 LOADS = {
-    "upsert": upsert,
+    "upsert": in_one_run(upsert_extracts),
+    "month refresh": in_one_run(refresh_months),
     "monthly totals": streamed(extracts.track_monthly_totals),
     "procedure matches": streamed(lambda both, output: submissions.match_procedures(both, both, output)),
 }
 
 
-@contextmanager
-def event_log(spark, folder: Path) -> Iterator[None]:
-    """Write Spark's event log for just this block; for the whole session it would slow all tests down."""
-    folder.mkdir()
-    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
-    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
-    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
-        "load", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
-    )
-    listener.start()
-    context.listenerBus().waitUntilEmpty()
-    context.addSparkListener(listener)
-    try:
-        yield
-    finally:
-        context.listenerBus().waitUntilEmpty()
-        context.removeSparkListener(listener)
-        listener.stop()
-
-
-def rows_shuffled_or_written(log: Path) -> int:
-    return sum(map(int, re.findall(r'Records Written":(\d+)', (log / "load").read_text())))
-
-
 @pytest.mark.parametrize("name", LOADS)
-def test_a_load_moves_no_more_rows_onto_a_history_twenty_times_larger(spark, tmp_path, name):
-    costs = []
-    for history in (500, 10_000):
+def test_a_load_reads_and_moves_no_more_rows_on_a_history_twenty_times_larger(spark, tmp_path, name):
+    read, moved = [], []
+    for history in (5_000, 100_000):
         store, log = tmp_path / f"store-{history}", tmp_path / f"log-{history}"
         LOADS[name](encounters(spark, history, 1), store)
         with event_log(spark, log):
-            LOADS[name](encounters(spark, 50, 2), store)
-        costs.append(rows_shuffled_or_written(log))
-    assert 50 <= costs[1] <= 1.2 * costs[0]
+            LOADS[name](encounters(spark, 20, 2), store)
+        read.append(rows_read(log))
+        moved.append(rows_shuffled_or_written(log))
+    assert 20 <= moved[1] <= 1.2 * moved[0]
+    assert 20 <= read[1] <= 1.25 * read[0] < 5_000
+
+
+def test_a_lookup_finds_the_same_rows_by_seeking_as_by_scanning(spark, tmp_path, monkeypatch):
+    for name, value in {"BUCKET_ROWS": 400, "PAGE_ROWS": 8, "HASHES_PER_SCAN": 16}.items():
+        monkeypatch.setattr(keyed, name, value)
+    monkeypatch.setattr(releases, "MAX_FOLDERS", 3)
+    table, release = KeyedTable("numbers", ["key"], DataFrame.distinct), releases.open_release(spark, str(tmp_path))
+
+    def numbers(start: int, end: int, step: int = 1) -> DataFrame:
+        return spark.range(start, end, step).selectExpr("nullif(string(id div 2), '0') AS key", "id")
+
+    draft = release.draft()
+    draft.append("numbers", numbers(0, 9_000, 3))
+    for start, end in ((0, 3_000), (0, 0), (2_990, 3_010), (4_000, 4_002)):
+        draft = draft.publish().draft()
+        table.append(draft, numbers(start, end))
+        release, load = releases.open_release(spark, str(tmp_path)), numbers(0, 12_000, 250)
+        wanted = {key for key, _ in rows(load)}
+        assert rows(table.fetch(draft, load)) == [row for row in rows(draft.read("numbers")) if row[0] in wanted]
+    assert table.fetch(release, numbers(0, 12_000)).count() == release.read("numbers").count()
+    assert table.fetch(release, numbers(0, 0)).isEmpty()
+
+
+def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "BUCKET_ROWS", 100)
+    table, draft = KeyedTable("numbers", ["id"]), releases.open_release(spark, str(tmp_path)).draft()
+    table.append(draft, spark.range(1_500))
+    holder = draft.read("numbers").where("id = 7").selectExpr("input_file_name()").first()[0]
+    others = [file for file in tmp_path.rglob("*.parquet") if not holder.endswith(str(file))]
+    for file in others:
+        file.write_bytes(b"spoilt for the test")
+    assert len(others) == 15 and rows(table.fetch(draft, spark.range(7, 8))) == [(7,)]
 
 
 def test_small_loads_are_merged_with_each_other_and_leave_a_large_base_alone(spark, tmp_path, monkeypatch):

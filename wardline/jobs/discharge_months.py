@@ -1,7 +1,12 @@
-"""A discharge table stored by month, of which a new extract rewrites only the months it touches."""
+"""A discharge table stored by month, of which a new extract rewrites only the months it touches.
+
+A narrow table beside it says in which month each encounter lies, so the other months are not even read.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,15 +14,19 @@ from wardline.functions.values import or_default
 from wardline.layout import ENCOUNTER_KEY, VERSION_ORDER
 from wardline.operators.columns import union_labelled
 from wardline.operators.dedupe import keep_last
-from wardline.operators.joins import matched_rows
 from wardline.plans.encounters import has_key
 from wardline.plans.review.tables import discharge_facts
-from wardline.sources.releases import Release, open_release
-from wardline.workspace import stage
+from wardline.sources.keyed import KeyedTable
+from wardline.sources.releases import Draft, Release, open_release
+from wardline.workspace import run_together, stage
 
 TABLE = "discharges"
 UNDATED = "undated"
 
+_PLACING = (*ENCOUNTER_KEY, *VERSION_ORDER, "disdate")
+_newest = partial(keep_last, keys=ENCOUNTER_KEY, order_by=VERSION_ORDER)
+_PLACES = KeyedTable("places", ENCOUNTER_KEY, _newest)
+
 
 def _month() -> Column:
     return or_default(F.substring(F.col("disdate").cast("string"), 1, 7), UNDATED).alias("month")
@@ -28,24 +37,31 @@ def _months_of(discharges: DataFrame) -> list[str]:
     return sorted(row.month for row in discharges.select(_month()).distinct().collect())
 
 
+def _apply(draft: Draft, incoming: DataFrame) -> list[str]:
+    """Rewrite the months that hold the incoming encounters, before or after, and return them."""
+    incoming = stage(incoming, "incoming-discharges")
+    sent = incoming.select(*_PLACING)
+    known = _newest(_PLACES.fetch(draft, sent))
+    touched = _months_of(known.union(_newest(known.union(sent))))
+    rewritten = _newest(draft.read(TABLE, partitions=touched).unionByName(incoming))
+    run_together(
+        draft.spark,
+        partial(draft.replace_partitions, TABLE, rewritten.select("*", _month()), "month", touched),
+        partial(_PLACES.append, draft, sent),
+    )
+    return touched
+
+
 def refresh_months(extracts: DataFrame, output: str) -> Release:
     """Apply extracts to the stored table. Untouched months keep their files; an emptied month is gone."""
     draft = open_release(extracts.sparkSession, output).draft()
-    facts = discharge_facts(extracts.where(has_key()), keep=VERSION_ORDER)
-    incoming = keep_last(facts, ENCOUNTER_KEY, VERSION_ORDER)
-    if TABLE not in draft.tables:
+    incoming = _newest(discharge_facts(extracts.where(has_key()), keep=VERSION_ORDER))
+    is_first = TABLE not in draft.tables
+    if is_first:
         draft.replace_partitions(TABLE, incoming.select("*", _month()), "month", [])
-        draft.report(touched_months=sorted(draft.partitions(TABLE)))
-        return draft.publish()
-
-    incoming = stage(incoming, "incoming-discharges")
-    placing = [*ENCOUNTER_KEY, *VERSION_ORDER, "disdate"]
-    resent = matched_rows(draft.read(TABLE).select(*placing), incoming, ENCOUNTER_KEY)
-    winners = keep_last(resent.union(incoming.select(*placing)), ENCOUNTER_KEY, VERSION_ORDER)
-    touched = _months_of(resent.union(winners))
-    rewritten = keep_last(draft.read(TABLE, partitions=touched).unionByName(incoming), ENCOUNTER_KEY, VERSION_ORDER)
-    draft.replace_partitions(TABLE, rewritten.select("*", _month()), "month", touched)
-    draft.report(touched_months=touched)
+    if _PLACES.name not in draft.tables:
+        _PLACES.append(draft, draft.read(TABLE).select(*_PLACING))
+    draft.report(touched_months=sorted(draft.partitions(TABLE)) if is_first else _apply(draft, incoming))
     return draft.publish()
 
 

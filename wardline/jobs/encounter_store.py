@@ -1,8 +1,8 @@
 """A stored table of current encounters, kept up to date one load at a time.
 
-A load writes only the encounters that it changes, and reads only the key and version columns of the
-store, which it cuts to its own keys before any shuffle. Versions are merged on reading, by a rule that
-ignores order and repetition, so late, repeated and restarted loads all lead to the same table.
+A load writes only the encounters that it changes, and reads none of the stored records: it looks its own
+keys up in a narrow table of their versions. Versions are merged on reading, by a rule that ignores order
+and repetition, so late, repeated and restarted loads all lead to the same table.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from wardline.operators.dedupe import keep_last
 from wardline.operators.joins import matched_rows, never_broadcast, unmatched_rows
 from wardline.plans.analytics.corrections import version_history
 from wardline.plans.encounters import has_key
+from wardline.sources.keyed import KeyedTable
 from wardline.sources.releases import Release, open_release
 from wardline.workspace import run_together
 
@@ -28,10 +29,12 @@ def _merge_versions(versions: DataFrame) -> DataFrame:
     return keep_last(versions, ENCOUNTER_KEY, VERSION_ORDER, first_batch_no=F.min("first_batch_no"))
 
 
+_VERSIONS = KeyedTable("versions", ENCOUNTER_KEY, _merge_versions)
+
+
 def _changes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The incoming encounters that are new, newer, or prove an encounter older than it was known to be."""
-    known = _merge_versions(stored.select(*ENCOUNTER_KEY, *_VERSION))
-    known = known.select(*ENCOUNTER_KEY, F.struct(*_VERSION).alias("known"))
+    known = _merge_versions(stored).select(*ENCOUNTER_KEY, F.struct(*_VERSION).alias("known"))
     change = (
         F.when(F.isnull("known"), "inserted")
         .when(F.struct(*VERSION_ORDER) > F.struct("known.batch_no", "known.line_id"), "replaced")
@@ -53,7 +56,9 @@ def upsert_extracts(extracts: DataFrame, store: str) -> Release:
     incoming = _merge_versions(rows.where(has_key()).withColumn("first_batch_no", F.col("batch_no")))
     changes, keyless = incoming.withColumn("change", F.lit("inserted")), rows.where(~has_key())
     if draft.number > 1:
-        changes = _changes(incoming, matched_rows(draft.read("encounters"), rows, ENCOUNTER_KEY))
+        if _VERSIONS.name not in draft.tables:
+            _VERSIONS.append(draft, draft.read("encounters").select(*ENCOUNTER_KEY, *_VERSION))
+        changes = _changes(incoming, _VERSIONS.fetch(draft, rows.where(has_key())))
         keyless = unmatched_rows(keyless, matched_rows(draft.read("quarantine"), keyless, VERSION_ORDER), VERSION_ORDER)
     changed, _ = run_together(
         draft.spark,
@@ -67,7 +72,8 @@ def upsert_extracts(extracts: DataFrame, store: str) -> Release:
         F.count_if(~F.col("has_key")).alias("without_key"),
         *[F.count_if(F.col("change") == change).alias(change) for change in ("inserted", "replaced")],
     )
-    draft.append("loads", counts)
+    versions = changed.select(*ENCOUNTER_KEY, *_VERSION)
+    run_together(draft.spark, partial(draft.append, "loads", counts), partial(_VERSIONS.append, draft, versions))
     return draft.publish()
 
 

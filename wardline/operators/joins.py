@@ -6,11 +6,12 @@ Otherwise it is shuffled, and Spark splits oversized partitions or ``salted_join
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.recodes import map_values
@@ -45,6 +46,14 @@ def never_broadcast(df: DataFrame) -> DataFrame:
     return df.hint("merge")
 
 
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], **types: str) -> DataFrame:
+    """Rows that the driver holds, under the named columns, marked for broadcast only if they are small."""
+    text = json.dumps([dict(zip(types, row)) for row in rows])
+    schema = f"array<struct<{', '.join(f'`{name}`: {kind}' for name, kind in types.items())}>>"
+    table = spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), schema)))
+    return F.broadcast(table) if len(text) <= MAX_BROADCAST_BYTES else never_broadcast(table)
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns, which appear once in the result."""
     twins = {name: f"_right_{name}" for name in on}
@@ -70,22 +79,17 @@ def lookup_join(
     return joined.withColumn(marker, F.col(marker).isNotNull())
 
 
-def key_filter(other: DataFrame, on: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """A function that cuts a table to the rows whose key ``other`` has. Runs a job over those keys.
+def matched_rows(df: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows of ``df`` whose key ``other`` has. Runs a job over those keys.
 
-    The keys' range reaches the table's scan, which skips the files and row groups outside it. The
+    The keys' range reaches the scan of ``df``, which skips the files and row groups outside it. The
     rest is shuffled only if the keys are too many to broadcast.
     """
     keys = other.select(*on)
     size, *ranges = keys.agg(_size(), *[F.struct(F.min(key), F.max(key)) for key in on]).first()
     in_range = reduce(and_, [F.isnull(key) | F.col(key).between(*ends) for key, ends in zip(on, ranges)])
     keys = F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys
-    return lambda df: null_safe_join(never_broadcast(df.where(in_range)), keys, on, "left_semi")
-
-
-def matched_rows(df: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows of ``df`` whose key ``other`` has."""
-    return key_filter(other, on)(df)
+    return null_safe_join(never_broadcast(df.where(in_range)), keys, on, "left_semi")
 
 
 def unmatched_rows(df: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:

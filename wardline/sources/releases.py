@@ -17,7 +17,7 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from wardline.sources import files
 from wardline.workspace import run_together, scratch_folder
@@ -56,14 +56,13 @@ class Release:
         folders = self.folders(table)
         if partitions is not None:
             folders = [folder for folder in folders if folder.rpartition("=")[2] in partitions]
-        return self._scan(table, folders)
+        return self.scan(table, folders)
 
-    def _scan(self, table: str, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(self.tables[table]["schema"])).parquet(*folders)
-
-    def read_or_empty(self, table: str, like: DataFrame) -> DataFrame:
-        """A stored table, or no rows with the columns of ``like`` before its first load."""
-        return self.read(table) if table in self.tables else like.limit(0)
+    def scan(self, table: str, folders: list[str], *hidden: StructField) -> DataFrame:
+        """Some of a table's folders, with any ``hidden`` columns that its files have beyond its own."""
+        stored = self.tables[table]
+        reader = self.spark.read.schema(StructType([*StructType.fromJson(stored["schema"]), *hidden]))
+        return reader.parquet(*folders, recursiveFileLookup=stored.get("appended", False))
 
     def draft(self) -> Draft:
         """Begin the next release. It holds this one's tables until they are replaced."""
@@ -98,19 +97,27 @@ class Draft(Release):
         self.write(table, df)
         return self.read(table)
 
-    def append(self, table: str, df: DataFrame, compact: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
+    def append(
+        self,
+        table: str,
+        df: DataFrame,
+        compact: Callable[[DataFrame], DataFrame] = lambda df: df,
+        write: Callable[[DataFrame, str], None] = lambda df, path: df.write.parquet(path),
+    ) -> DataFrame:
         """Add rows to a table, and return just those as stored.
 
         ``compact`` merges rows that supersede each other; it is applied once folders have piled up.
+        ``write`` fills a new folder, and may arrange the files in subfolders.
         """
         earlier = self.tables.get(table, {}).get("folders", [])
         if len(earlier) >= MAX_FOLDERS:
-            earlier = self._merge_newest(table, compact)
-        added = self.store(table, df)
-        self.tables[table]["folders"][:0] = earlier
-        return added
+            earlier = self._merge_newest(table, lambda rows, path: write(compact(rows), path))
+        folder = self._folder(table)
+        write(df, f"{self.root}/{folder}")
+        self.tables[table] = {"folders": [*earlier, folder], "schema": df.schema.jsonValue(), "appended": True}
+        return self.scan(table, [f"{self.root}/{folder}"])
 
-    def _merge_newest(self, table: str, compact: Callable[[DataFrame], DataFrame]) -> list[str]:
+    def _merge_newest(self, table: str, write: Callable[[DataFrame, str], None]) -> list[str]:
         """The table's folders with the newest merged. An older one joins only if they reach half its size.
 
         A large base is therefore left alone until the loads since then rival it.
@@ -121,7 +128,7 @@ class Draft(Release):
         while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
             first -= 1
         merged = self._folder(f"{table}-compacted")
-        compact(self._scan(table, paths[first:])).write.parquet(f"{self.root}/{merged}")
+        write(self.scan(table, paths[first:]), f"{self.root}/{merged}")
         return [*self.tables[table]["folders"][:first], merged]
 
     def replace_partitions(self, table: str, df: DataFrame, column: str, values: Collection[str]) -> None:

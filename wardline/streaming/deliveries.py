@@ -12,7 +12,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from wardline.operators.dedupe import keep_last
-from wardline.operators.joins import matched_rows
 from wardline.sources.releases import Draft, Release, open_release
 from wardline.workspace import scratch_folder
 
@@ -100,13 +99,12 @@ class LiveTable:
         return keep_last(rows, self.keys, self.order_by, **sums).select(*rows.columns)
 
     def store(self, draft: Draft, changed: DataFrame) -> DataFrame:
-        """Add rows, and return them as stored. Merged folders are sorted by key, so that lookups can skip files."""
-        return draft.append(self.name, changed, compact=lambda rows: self.merge(rows).orderBy(*self.keys))
+        """Add rows, and return them as stored."""
+        return draft.append(self.name, changed, compact=self.merge)
 
-    def read(self, release: Release, only: DataFrame | None = None) -> DataFrame:
-        """The current row of every key, or of the keys in ``only``."""
-        rows = release.read(self.name)
-        return self.merge(rows if only is None else matched_rows(rows, only, self.keys))
+    def read(self, release: Release) -> DataFrame:
+        """The current row of every key."""
+        return self.merge(release.read(self.name))
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

@@ -7,7 +7,7 @@ stores hold only totals and do not grow with the history.
 from __future__ import annotations
 
 import operator
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +18,13 @@ from wardline.functions.stays import died
 from wardline.functions.values import flag, is_malformed, or_default, parse_date, parse_number
 from wardline.layout import DIAGNOSES, ENCOUNTER_KEY, HEADER_DATES, RECORD_COLUMNS, REQUIRED_FIELDS, VERSION_ORDER
 from wardline.operators.columns import union_labelled
+from wardline.operators.dedupe import keep_last
 from wardline.operators.records import to_records
 from wardline.plans.encounters import has_key
 from wardline.plans.review.tables import diagnosis_long
 from wardline.sources.encounters import LINEAGE_COLUMNS
-from wardline.sources.releases import Draft, Release, open_release
+from wardline.sources.keyed import KeyedTable
+from wardline.sources.releases import Draft, Release
 from wardline.sources.tables import SCHEMAS
 from wardline.streaming.deliveries import LiveTable, StreamOutput, read_arrivals
 from wardline.workspace import run_together
@@ -36,7 +38,8 @@ MONITOR_COLUMNS = ("received_at", *REQUIRED_FIELDS)
 LATEST_ENCOUNTERS = LiveTable("encounters", ENCOUNTER_KEY, VERSION_ORDER, summed=["times_sent"])
 WEEKLY_QUALITY = LiveTable("weekly_quality", ("provnum", "week_start"), order_by=["row_count"])
 
-_CONTRIBUTIONS = LiveTable("contributions", ENCOUNTER_KEY, VERSION_ORDER)
+_newest = partial(keep_last, keys=ENCOUNTER_KEY, order_by=VERSION_ORDER)
+_CONTRIBUTIONS = KeyedTable("contributions", ENCOUNTER_KEY, _newest)
 _MONTH = ("provnum", "month_start")
 _EXACT_MONEY = "decimal(38, 6)"
 
@@ -81,11 +84,9 @@ def _sum_adjustments(adjustments: DataFrame) -> DataFrame:
 
 def _adjust_totals(draft: Draft, rows: DataFrame) -> None:
     """Add what the delivered encounters contribute now, and take back what they contributed before."""
-    delivered = _CONTRIBUTIONS.store(draft, _CONTRIBUTIONS.merge(rows))
-    signed = {1: delivered}
-    if draft.number > 1:
-        known = _CONTRIBUTIONS.read(open_release(draft.spark, draft.root, draft.number - 1), only=delivered)
-        signed = {1: _CONTRIBUTIONS.merge(delivered.union(known)), -1: known}
+    known = _newest(_CONTRIBUTIONS.fetch(draft, rows)) if draft.number > 1 else None
+    delivered = _CONTRIBUTIONS.append(draft, _newest(rows))
+    signed = {1: delivered} if known is None else {1: _newest(delivered.union(known)), -1: known}
     # Decimals cancel exactly, so a huge mistaken charge leaves no trace once it is corrected. The
     # little that a decimal cannot hold is carried beside it.
     exact = or_default(F.col("charges").try_cast("decimal(24, 6)"), 0)

@@ -11,16 +11,20 @@ from pyspark.sql.streaming import StreamingQuery
 from wardline.functions.values import parse_date, parse_whole_number
 from wardline.layout import ENCOUNTER_KEY, PROCEDURES, RECORD_COLUMNS
 from wardline.operators.columns import null_missing, union_by_name
-from wardline.operators.joins import hot_keys, key_filter, salted_join, unmatched_rows
+from wardline.operators.joins import hot_keys, salted_join, unmatched_rows
 from wardline.operators.records import record_digest
 from wardline.plans.encounters import has_key
 from wardline.plans.intake.legacy import recode_records, submitted_records
+from wardline.sources.keyed import KeyedTable
 from wardline.sources.releases import Draft
 from wardline.streaming.deliveries import StreamOutput
-from wardline.workspace import checkpoint
+from wardline.workspace import stage
 
 DISCHARGE_COLUMNS = (*ENCOUNTER_KEY, "admdate", "disdate")
 
+_ARRIVED = KeyedTable("arrived", ENCOUNTER_KEY, DataFrame.distinct)
+_MATCHES = KeyedTable("matches", ENCOUNTER_KEY)
+
 
 def convert_legacy_lines(lines: DataFrame, output: StreamOutput, providers: Mapping[str, str]) -> list[StreamingQuery]:
     """Append each converted record to ``records`` once, however far apart its lines arrive.
@@ -42,11 +46,10 @@ def _discharges(rows: DataFrame) -> DataFrame:
 def _emit_matches(draft: Draft, delivered: DataFrame) -> None:
     """Match each side's new rows with the other side's rows so far, and keep the matches not yet emitted.
 
-    Both stored tables are cut to the delivery's encounters before anything is shuffled.
+    Of both stored tables, only the delivery's own encounters are fetched.
     """
-    new = draft.append("arrived", delivered.distinct(), compact=DataFrame.distinct)
-    of_delivery = key_filter(new, ENCOUNTER_KEY)
-    arrived = checkpoint(of_delivery(draft.read("arrived")))
+    new = _ARRIVED.append(draft, delivered.distinct())
+    arrived = _ARRIVED.fetch(draft, new) if draft.number > 1 else new
     hot = hot_keys(arrived, ENCOUNTER_KEY)
     pairs = union_by_name(
         salted_join(_procedures(left), _discharges(right), ENCOUNTER_KEY, "inner", hot)
@@ -55,8 +58,9 @@ def _emit_matches(draft: Draft, delivered: DataFrame) -> None:
     matches = pairs.selectExpr(
         *ENCOUNTER_KEY, "seq", "px", "admit_date", "disch_date", "IF(undated, admit_date, px_date) AS px_date"
     ).distinct()
-    emitted = of_delivery(draft.read_or_empty("matches", like=matches))
-    draft.append("matches", unmatched_rows(matches, emitted, matches.columns))
+    if draft.number > 1:
+        matches = unmatched_rows(matches, _MATCHES.fetch(draft, new), matches.columns)
+    _MATCHES.append(draft, stage(matches, "new-matches"))
 
 
 def match_procedures(discharges: DataFrame, procedures: DataFrame, output: StreamOutput) -> list[StreamingQuery]:
