@@ -17,7 +17,7 @@ from tests.comparing import frame, rows
 from tests.odd_tables import AWKWARD, legacy_line
 from wardline import workspace
 from wardline.errors import CheckFailed, InputError
-from wardline.sources import databases, delimited, encounters, legacy, releases, tables
+from wardline.sources import databases, delimited, encounters, legacy, releases, tables, text_scan
 
 HOSTILE_TEXT = st.text('a |"\\\r\n\t\x00\ufeff,#é😀', min_size=1, max_size=6)
 
@@ -43,10 +43,12 @@ def test_records_are_numbered_across_files_and_splits(spark, tmp_path, configure
     parts = {"00002": range(1, 4), "99999": range(4, 1_500), "100000": range(1_500, 1_600)}
     for name, numbers in parts.items():
         (tmp_path / f"part-{name}-x.txt").write_text("\n".join(["n", *map(str, numbers)]))
-    scan = delimited.read_delimited(spark, str(tmp_path))
-    assert scan.rdd.getNumPartitions() > len(parts)
-    numbered = delimited.number_records(delimited.with_file_position(scan), [], "place")
-    assert rows(numbered, "place", "n") == [(number, str(number)) for number in range(1, 1_600)]
+    lines = delimited.with_file_position(spark.read.text(str(tmp_path)).where("value != 'n'"))
+    assert lines.rdd.getNumPartitions() > len(parts)
+    expected = [(number, str(number)) for number in range(1, 1_600)]
+    assert rows(delimited.number_records(lines, [], "place"), "place", "value") == expected
+    scan = text_scan.TextScan(spark, text_scan.read_headers(spark, [text_scan.TextSource(str(tmp_path))]), ["n"])
+    assert rows(scan.rows(), text_scan.RECORD_NO, "n") == expected
 
 
 def test_extract_files_are_aligned_by_their_own_headers(spark, tmp_path):
@@ -97,7 +99,7 @@ def test_a_large_file_with_a_stray_quote_is_read_by_several_tasks(spark, tmp_pat
     configure("spark.sql.files.maxPartitionBytes", 10_000)
     lines = ['"n"|note', '0|5" tall', *[f'{n}|"a|""b"' for n in range(1, 5_000)]]
     (tmp_path / "large.txt").write_text("\n".join(lines))
-    scan = delimited.read_delimited(spark, str(tmp_path / "large.txt"))
+    scan = text_scan.read_delimited(spark, str(tmp_path / "large.txt"))
     assert scan.select(F.spark_partition_id()).distinct().count() > 3
     assert rows(scan.groupBy("note").count()) == [('5" tall', 1), ('a|"b', 4_999)]
 
@@ -156,7 +158,7 @@ def test_every_byte_decodes_as_windows_1252(spark):
 def test_legacy_fields_are_split_as_they_were_quoted(spark, fields):
     line = io.StringIO()
     csv.writer(line, delimiter="|", lineterminator="").writerow(fields)
-    assert rows(frame(spark, line=[line.getvalue()]).select(legacy.split_fields(F.col("line")))) == [(fields,)]
+    assert rows(frame(spark, line=[line.getvalue()]).select(delimited.split_fields(F.col("line")))) == [(fields,)]
 
 
 def test_legacy_files_keep_their_bytes_and_line_order(spark, tmp_path):

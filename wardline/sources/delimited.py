@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from wardline.errors import CheckFailed, InputError
 from wardline.functions.values import or_default
 from wardline.operators.checks import reconcile_counts
 from wardline.operators.joins import broadcast_if_small
@@ -35,49 +34,34 @@ def text_schema(columns: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in columns])
 
 
-def _field_count(line: Column, separator: str) -> Column:
-    """The fields of a line, if none of them is quoted."""
-    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(separator))) + 1
-
-
-def _check_single_lines(spark: SparkSession, path: str, separator: str, columns: int) -> None:
-    line, edge = F.col("value"), re.escape(separator)
-    emptied = F.regexp_replace(line, rf"(?<![^{edge}]){QUOTED}(?![^{edge}])", "")
-    lines = spark.read.text(path).select(F.when(line.contains('"'), emptied).otherwise(line).alias("value"))
-    is_open = line.startswith('"') | line.contains(f'{separator}"')
-    open_quotes, most_fields = lines.agg(F.count_if(is_open), F.max(_field_count(line, separator))).first()
-    if open_quotes:
-        raise InputError(
-            f"{path} has {open_quotes} lines with a quoted value that does not end at a separator;"
-            " if values hold line breaks, read it as multiline"
-        )
-    if (most_fields or 0) > columns:
-        raise InputError(f"{path} has a line of {most_fields} fields under a header of {columns}")
-
-
-def _check_multiline_records(spark: SparkSession, path: str, separator: str, columns: int) -> None:
-    fields = [f"field_{place}" for place in range(columns)]
-    reader = spark.read.schema(text_schema([*fields, "faulty"])).options(**DIALECT)
-    records = reader.csv(path, sep=separator, multiLine=True, columnNameOfCorruptRecord="faulty")
-    # Spark counts a record's fields only if all of them are used.
-    rows, faulty, _ = records.agg(F.count("*"), F.count("faulty"), F.max(F.hash(*fields))).first()
-    check_lines(spark, path, rows, columns, separator)
-    if faulty:
-        raise InputError(f"{path} has {faulty} records that do not have the header's {columns} fields")
-
-
-def read_delimited(spark: SparkSession, path: str, separator: str = PIPE, multiline: bool = False) -> DataFrame:
-    """A delivered file, or a folder of files with one header, under the header's own names.
-
-    A quick pass comes first and refuses what Spark would misread without a word: surplus fields,
-    and quotes that are left open. Every other non-blank line is one row, padded if it is short.
-    With ``multiline``, quoted values may hold line breaks; each file is then read by one task, and
-    every record must have all its fields.
-    """
-    df = spark.read.options(**DIALECT).csv(path, sep=separator, enforceSchema=False, multiLine=multiline)
-    check = _check_multiline_records if multiline else _check_single_lines
-    check(spark, path, separator, len(df.columns))
-    return df
+def count_of(text: Column, character: str) -> Column:
+    """How often an ASCII character occurs in a text."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+
+def split_fields(line: Column, separator: str = PIPE) -> Column:
+    """The fields of a delimited line. Only lines that hold a quote take the slower way."""
+    edge = re.escape(separator)
+
+    def unquote(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.rlike(rf"\A{QUOTED}\z"), inner).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(rf"({QUOTED}|[^{edge}]*+){edge}"), 1)
+    return F.when(line.contains('"'), F.transform(fields, unquote)).otherwise(F.split(line, edge))
+
+
+def delimited_line(columns: Sequence[str], separator: str = PIPE) -> Column:
+    """Text columns as one line, nulls empty. A field is quoted exactly if it holds a separator, quote or line break."""
+    fields = F.expr(f"array({', '.join(columns)})")
+    special = rf'[{re.escape(separator)}"\r\n]'
+
+    def quoted(field: Column) -> Column:
+        enclosed = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(field.rlike(special), enclosed).otherwise(field)
+
+    written = F.when(F.concat_ws("", fields).rlike(special), F.transform(fields, quoted)).otherwise(fields)
+    return F.array_join(written, separator, "")
 
 
 def read_written(spark: SparkSession, path: str, schema: StructType, separator: str = PIPE) -> DataFrame:
@@ -110,20 +94,6 @@ def count_data_lines(spark: SparkSession, path: str) -> int:
     return count_lines(spark, path).agg(or_default(F.sum(F.col("lines") - 1), 0)).first()[0]
 
 
-def check_lines(spark: SparkSession, path: str, rows: int, columns: int, separator: str = PIPE) -> int:
-    """Return the non-blank lines under a delivered file's headers, after checking them against the ``rows`` read.
-
-    Each line with all its fields must give a row; a stray quote would swallow such lines.
-    """
-    line, headers = F.col("value"), F.count_distinct("file_path")
-    text = spark.read.text(path).select(line, "_metadata.file_path").where(F.trim(line) != "")
-    is_complete = _field_count(line, separator) >= columns
-    lines, complete = text.agg(F.count("*") - headers, F.count_if(is_complete) - headers).first()
-    if not complete <= rows <= lines:
-        raise CheckFailed(f"{path} has {lines} lines but gave {rows} rows; look for a stray quote")
-    return lines
-
-
 def write_verified(df: DataFrame, path: str, separator: str = PIPE) -> int:
     """Write delimited text, recount its lines against the rows, and return the number of rows."""
     spark = df.sparkSession

@@ -6,7 +6,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -15,11 +15,19 @@ from pyspark.sql import functions as F
 
 from wardline.errors import InputError
 from wardline.layout import ENCOUNTER_KEY, FLAT_COLUMNS, VERSION_ORDER
-from wardline.operators.checks import count_where
-from wardline.operators.columns import conform_layout, layout_drift, require_columns, union_by_name, union_labelled
+from wardline.operators.columns import conform_layout, layout_drift, require_columns
 from wardline.operators.records import to_flat, to_records
 from wardline.sources import delimited
-from wardline.sources.tables import Source, is_text_file, load_raw, open_source, reconcile_lines, with_declared_types
+from wardline.sources.tables import (
+    Source,
+    is_text_file,
+    load_raw,
+    open_source,
+    standard_names,
+    text_source,
+    with_declared_types,
+)
+from wardline.sources.text_scan import OVERALL_NO, RECORD_NO, SOURCE, TextFile, read_headers, scan_or_refuse
 
 LINEAGE_COLUMNS = ("line_id", "batch_no", "received_at")
 
@@ -44,12 +52,14 @@ def open_extracts(
     required: Sequence[str] = ENCOUNTER_KEY,
     first_batch_no: int = 1,
     ordered: bool = True,
+    number_apart: bool = False,
 ) -> Extracts:
     """Open one table that has ``batch_no`` and ``line_id``, or delimited files from oldest to newest.
 
-    Files are aligned by their own headers, and each one's rows are checked against its lines.
-    Layout columns that are not ``required`` may be absent; they are reported and read as null. So may
-    a table's ``batch_no`` and ``line_id``, if the rows need not be ``ordered``.
+    Any number of files are aligned by their own headers and checked in one scan. Layout columns that
+    are not ``required`` may be absent; they are reported and read as null. So may a table's ``batch_no``
+    and ``line_id``, if the rows need not be ``ordered``. With ``number_apart``, each extract's lines count
+    from 1, so that they get the same ids whichever others are opened with it.
     """
     sources = [sources] if isinstance(sources, Source) else list(sources)
     if len(sources) == 1 and not is_text_file(sources[0]):
@@ -60,37 +70,33 @@ def open_extracts(
         return Extracts(to_records(flat, VERSION_ORDER), flat.drop(*VERSION_ORDER), [drift])
     if not sources or not all(map(is_text_file, sources)):
         raise InputError("give either one table of extracts or any number of delimited files")
-    return _open_files(spark, dict(enumerate(sources, start=first_batch_no)), required)
-
-
-def _records(flat: DataFrame, keep: Sequence[str]) -> DataFrame:
-    return to_records(conform_layout(flat, [*keep, *FLAT_COLUMNS]), keep)
-
-
-def _open_files(spark: SparkSession, paths: Mapping[int, str], required: Sequence[str]) -> Extracts:
-    scans = {batch_no: open_source(spark, path) for batch_no, path in paths.items()}
-    for batch_no, scan in scans.items():
-        require_columns(scan, required, paths[batch_no])
-    positioned = {
-        batch_no: _records(delimited.with_file_position(scan), delimited.POSITION_COLUMNS)
-        for batch_no, scan in scans.items()
+    headers = read_headers(spark, list(map(text_source, sources)), standard_names)
+    if empty := [source for source, text_files in zip(sources, headers) if not text_files]:
+        raise InputError(f"{empty[0]} has no header")
+    scan = scan_or_refuse(spark, headers, FLAT_COLUMNS, required)
+    order = {"batch_no": F.col(SOURCE) + first_batch_no, "line_id": F.col(RECORD_NO if number_apart else OVERALL_NO)}
+    flat = scan.rows().withColumns(order).drop(SOURCE, RECORD_NO, OVERALL_NO)
+    findings = list(map(_findings, sources, scan.files))
+    return Extracts(to_records(flat, VERSION_ORDER), flat.drop(*VERSION_ORDER), findings)
+
+
+def _findings(source: str, text_files: Sequence[TextFile]) -> dict[str, Any]:
+    headers = dict.fromkeys(file.header for file in text_files)
+    return {
+        "source": source,
+        "lines": sum(file.lines for file in text_files),
+        "rows": sum(file.records for file in text_files),
+        "absent": [name for name in FLAT_COLUMNS if any(name not in header for header in headers)],
+        "extra": list(dict.fromkeys(name for header in headers for name in header if name not in FLAT_COLUMNS)),
     }
-    rows = delimited.number_records(union_labelled(positioned, "batch_no"), [], "line_id", first_by=["batch_no"])
-    row_counts = count_where(rows, {batch_no: F.col("batch_no") == batch_no for batch_no in paths})
-    findings = []
-    for batch_no, path in paths.items():
-        scan, read = scans[batch_no], row_counts[batch_no]
-        lines = reconcile_lines(spark, path, read, len(scan.columns))
-        findings.append({"source": path, "lines": lines, "rows": read, **layout_drift(scan, FLAT_COLUMNS)})
-    return Extracts(rows, union_by_name(conform_layout(scan, FLAT_COLUMNS) for scan in scans.values()), findings)
 
 
 def in_export_order(records: DataFrame) -> DataFrame:
-    """Records by discharge date as text, which is how encounter files are sorted.
+    """Records by discharge date as text and then by encounter number, which is how encounter files are sorted.
 
-    The tie-breakers let Spark cut a busy day, or a much-used encounter number, between tasks.
+    The tie-breakers let Spark cut even a much-used encounter number between tasks.
     """
-    return records.orderBy(F.asc_nulls_last("disdate"), *ENCOUNTER_KEY, F.hash(*records.columns))
+    return records.orderBy(F.asc_nulls_last("disdate"), F.asc_nulls_last("pcn"), "provnum", F.hash(*records.columns))
 
 
 def write_encounter_file(records: DataFrame, path: str) -> int:

@@ -1,18 +1,81 @@
-"""Folders and small text files on whichever file system a path names."""
+"""Folders and files on whichever file system a path names."""
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing, contextmanager
+from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from wardline.errors import InputError
+
+COPY_BUFFER_BYTES = 2**20
+
+
+@dataclass(frozen=True)
+class StoredFile:
+    """``uri`` is the file's name in Spark's ``_metadata.file_path``, and ``modified`` is in milliseconds."""
+
+    path: str
+    uri: str
+    size: int
+    modified: int
+
+
+def _hadoop(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.{name}")
+
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop(spark, "fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _is_visible(name: str) -> bool:
+    return not name.startswith(("_", "."))
+
+
+def _move(spark: SparkSession, path: str, target: str) -> None:
+    system, location = _locate(spark, target)
+    if not system.rename(_locate(spark, path)[1], location):
+        raise OSError(f"could not move {path} to {target}")
+
+
+def literal_path(path: str) -> str:
+    """The pattern that matches just this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def list_files(spark: SparkSession, pattern: str) -> list[StoredFile]:
+    """The files that a pattern names or that lie under it, in name order and without hidden ones."""
+    (system, location), new_path = _locate(spark, pattern), _hadoop(spark, "fs.Path")
+    waiting, found = list(system.globStatus(location) or ()), []
+    if not waiting:
+        raise InputError(f"{pattern} does not exist")
+    for status in waiting:
+        path = status.getPath().toString()
+        if status.isDirectory():
+            inside = system.listStatus(status.getPath())
+            waiting += [entry for entry in inside if _is_visible(entry.getPath().getName())]
+        elif _is_visible(path.rpartition("/")[2]):
+            uri = new_path(path).toUri().toString()
+            found.append(StoredFile(path, uri, status.getLen(), status.getModificationTime()))
+    # Spark pads part numbers to five digits only.
+    return sorted(found, key=lambda file: re.sub(r"(?<=part-)[0-9]+", lambda digits: digits[0].zfill(10), file.path))
+
+
+def list_visible(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder that must exist, without hidden ones."""
+    system, location = _locate(spark, folder)
+    if not system.isDirectory(location):
+        raise InputError(f"{folder} is not a folder")
+    return list(filter(_is_visible, list_names(spark, folder)))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, location = _locate(spark, folder)
@@ -37,14 +100,33 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_start(spark: SparkSession, path: str, size: int) -> bytes:
+    """A file's first bytes, unpacked if its name says that it is compressed; none if it cannot be unpacked."""
+    system, location = _locate(spark, path)
+    codecs = _hadoop(spark, "io.compress.CompressionCodecFactory")(spark._jsc.hadoopConfiguration())
+    with closing(system.open(location)) as stream:
+        if (codec := codecs.getCodec(location)) is None:
+            return bytes(stream.readNBytes(size))
+        try:
+            with closing(codec.createInputStream(stream)) as unpacked:
+                return bytes(unpacked.readNBytes(size))
+        except Py4JJavaError:
+            return b""
+
+
+def copy(spark: SparkSession, path: str, target: str) -> None:
+    """Copy a file to a path that is still free, on any file system."""
+    ends = (*_locate(spark, path), *_locate(spark, target))
+    _hadoop(spark, "fs.FileUtil").copy(*ends, False, False, spark._jsc.hadoopConfiguration())
+
+
 def create_folder(spark: SparkSession, path: str, fill: Callable[[str], object]) -> None:
     """Have ``fill`` write a new folder that then appears whole at ``path``, unless that is already there."""
     system, location = _locate(spark, path)
     if not system.exists(location):
         pending = f"{path.rpartition('/')[0]}/_pending-{uuid.uuid4().hex}"
         fill(pending)
-        if not system.rename(_locate(spark, pending)[1], location):
-            raise OSError(f"could not move {pending} into place")
+        _move(spark, pending, path)
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
@@ -58,3 +140,47 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if system.exists(location) or not system.rename(pending, location):
         raise FileExistsError(f"another run has already written {path}")
+
+
+@contextmanager
+def work_folder_beside(spark: SparkSession, file: str) -> Iterator[str]:
+    """A new hidden folder from which a file can be moved to ``file`` in one step. It is removed afterwards."""
+    system, location = _locate(spark, file)
+    if system.isDirectory(location):
+        raise InputError(f"{file} is a folder")
+    folder = f"{system.makeQualified(location).getParent().toString()}/_pending-{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        system.delete(_locate(spark, folder)[1], True)
+
+
+def join_files(spark: SparkSession, pieces: Sequence[str], target: str) -> None:
+    """Make a new file of non-empty pieces that are not needed afterwards.
+
+    A file system that can, such as HDFS, joins them itself. On any other they are streamed through a small buffer.
+    """
+    system, location = _locate(spark, target)
+    if system.hasPathCapability(location, "fs.capability.paths.concat"):
+        siblings = spark.sparkContext._gateway.new_array(_hadoop(spark, "fs.Path"), len(pieces))
+        for number, piece in enumerate(pieces):
+            _move(spark, piece, f"{target}.{number}")
+            siblings[number] = location.suffix(f".{number}")
+        system.create(location, False).close()
+        system.concat(location, siblings)
+        return
+    with closing(system.create(location, False)) as joined:
+        for piece in pieces:
+            with closing(system.open(_locate(spark, piece)[1])) as stream:
+                _hadoop(spark, "io.IOUtils").copyBytes(stream, joined, COPY_BUFFER_BYTES)
+
+
+def put_in_place(spark: SparkSession, pending: str, file: str) -> None:
+    """Give a finished file its name. A file that has the name is kept in the folder ``_replaced`` beside it."""
+    system, location = _locate(spark, file)
+    if system.exists(location):
+        replaced = f"{system.makeQualified(location).getParent().toString()}/_replaced"
+        written = system.getFileStatus(location).getModificationTime()
+        system.mkdirs(_locate(spark, replaced)[1])
+        _move(spark, file, f"{replaced}/{written}-{uuid.uuid4().hex[:8]}-{location.getName()}")
+    _move(spark, pending, file)

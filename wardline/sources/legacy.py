@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardline.layout import HEADER_COLUMNS, LEGACY_HEADER_POSITIONS, LEGACY_SLOT_POSITIONS
 from wardline.operators.records import build_records
-from wardline.sources.delimited import POSITION_COLUMNS, QUOTED, number_records, with_file_position
+from wardline.sources.delimited import POSITION_COLUMNS, number_records, split_fields, with_file_position
 from wardline.sources.tables import Source, is_text_file, read_raw
 
 # windows-1252 differs from ISO-8859-1, which Spark can decode, in these bytes alone.
@@ -18,9 +18,12 @@ _WINDOWS_BYTES = bytes(range(0x80, 0xA0))
 
 def read_legacy_lines(spark: SparkSession, source: Source) -> DataFrame:
     """``line_id`` and undecoded ``raw_line`` from legacy files, or from a table of their lines."""
-    if not is_text_file(source):
-        return read_raw(spark, source, "legacy_records")
-    lines = with_file_position(spark.read.text(source)).selectExpr("binary(value) AS raw_line", *POSITION_COLUMNS)
+    return read_legacy_files(spark, [source]) if is_text_file(source) else read_raw(spark, source, "legacy_records")
+
+
+def read_legacy_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The lines of any number of legacy files, numbered in the order of the files' names."""
+    lines = with_file_position(spark.read.text(list(paths))).selectExpr("binary(value) AS raw_line", *POSITION_COLUMNS)
     return number_records(lines, [], "line_id").select("line_id", "raw_line")
 
 
@@ -32,17 +35,6 @@ def decode_windows_1252(raw: Column | str) -> Column:
     return F.when(is_ascii, latin).otherwise(windows)
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of a pipe-delimited line. Only lines that hold a quote take the slower way."""
-
-    def unquote(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.rlike(rf"\A{QUOTED}\z"), inner).otherwise(field)
-
-    fields = F.regexp_extract_all(F.concat(line, F.lit("|")), F.lit(rf"({QUOTED}|[^|]*+)\|"), 1)
-    return F.when(line.contains('"'), F.transform(fields, unquote)).otherwise(F.split(line, r"\|"))
-
-
 def parse_legacy_lines(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFrame:
     """One record per line as submitted, with its ``field_count``; absent fields are null."""
     text = lines.select(*keep, decode_windows_1252("raw_line").alias("line"))

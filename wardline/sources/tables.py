@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +23,8 @@ from wardline.errors import InputError
 from wardline.functions.values import parse_number
 from wardline.layout import FLAT_COLUMNS, HEADER_COLUMNS
 from wardline.operators.columns import conform_layout, null_missing, require_columns, union_labelled
-from wardline.sources.delimited import COMMA, PIPE, check_lines, read_delimited, text_schema
-from wardline.workspace import stage
+from wardline.sources.delimited import COMMA, PIPE, text_schema
+from wardline.sources.text_scan import TextSource, read_delimited
 
 # A DataFrame; ``table:<name>`` for a catalog table; or a path. A path ending in ``.parquet`` is
 # Parquet, one ending in ``.csv`` is comma-separated, and any other is pipe-delimited. Text whose
@@ -103,14 +103,21 @@ def is_text_file(source: Source) -> bool:
     return not source.startswith(CATALOG_PREFIX) and not source.rstrip("/").endswith(".parquet")
 
 
-def separator_of(path: str) -> str:
-    """The separator that a text file's name implies."""
-    return COMMA if path.rstrip("/").endswith(".csv") else PIPE
+def text_source(source: str) -> TextSource:
+    """A text source with the separator and the kind of values that its name implies."""
+    path = source.removeprefix(MULTILINE_PREFIX)
+    return TextSource(path, COMMA if path.rstrip("/").endswith(".csv") else PIPE, multiline=path != source)
 
 
-def reconcile_lines(spark: SparkSession, source: str, rows: int, columns: int) -> int:
-    """Check the ``rows`` that were read from a text source against its lines, and return those."""
-    return check_lines(spark, source.removeprefix(MULTILINE_PREFIX), rows, columns, separator_of(source))
+def standard_names(headings: Sequence[str]) -> list[str]:
+    """Headings in lower snake case, and under their declared names where they have one."""
+    snake = [re.sub(r"\W+", "_", heading.strip().lower()) for heading in headings]
+    return [name if HEADING_ALIASES.get(name) in snake else HEADING_ALIASES.get(name, name) for name in snake]
+
+
+def required_columns(table: str) -> list[str]:
+    """The declared columns that every source of a table must have."""
+    return [name for name in SCHEMAS[table].names if name not in OPTIONAL_COLUMNS.get(table, ())]
 
 
 def open_source(spark: SparkSession, source: Source) -> DataFrame:
@@ -118,14 +125,13 @@ def open_source(spark: SparkSession, source: Source) -> DataFrame:
     if isinstance(source, DataFrame):
         df = source
     elif is_text_file(source):
-        path = source.removeprefix(MULTILINE_PREFIX)
-        df = read_delimited(spark, path, separator_of(path), multiline=path != source)
+        text = text_source(source)
+        df = read_delimited(spark, text.path, text.separator, text.multiline)
     elif source.startswith(CATALOG_PREFIX):
         df = spark.table(source.removeprefix(CATALOG_PREFIX))
     else:
         df = spark.read.parquet(source)
-    snake = [re.sub(r"\W+", "_", heading.strip().lower()) for heading in df.columns]
-    names = [name if HEADING_ALIASES.get(name) in snake else HEADING_ALIASES.get(name, name) for name in snake]
+    names = standard_names(df.columns)
     return df if names == df.columns else df.toDF(*names)
 
 
@@ -154,14 +160,9 @@ def read_raw(spark: SparkSession, source: Source, table: str) -> DataFrame:
 
     Text is parsed once and kept as Parquet, because jobs make several passes over their inputs.
     """
-    declared = SCHEMAS[table].names
     df = open_source(spark, source)
-    require_columns(df, [name for name in declared if name not in OPTIONAL_COLUMNS.get(table, ())], table)
-    conformed = conform_layout(with_declared_types(df, table), declared)
-    if is_text_file(source):
-        conformed = stage(conformed, table)
-        reconcile_lines(spark, source, conformed.count(), len(df.columns))
-    return conformed
+    require_columns(df, required_columns(table), table)
+    return conform_layout(with_declared_types(df, table), SCHEMAS[table].names)
 
 
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:

@@ -1,14 +1,15 @@
 """Streams of the text files that hospitals send, which carry no batch or line numbers.
 
-Each arriving file goes through the same reader as in the batch jobs, which aligns it by its header,
-checks its lines and numbers them. It then lands once as Parquet, where the stream proper finds it.
-A file that is refused stops the stream; mend it in place and start the stream again.
+The files of a delivery go through the same scan as in the batch jobs, which aligns each by its header,
+checks its lines and numbers them. They then land once as Parquet, where the stream proper finds them.
+A file that is refused is copied to the output's ``refused`` folder with the reason, and the stream goes
+on. A stream reads each name once, so deliver the mended file under a new one.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -16,20 +17,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from wardline.layout import ENCOUNTER_KEY, FLAT_COLUMNS
 from wardline.operators.records import to_records
 from wardline.sources import files
-from wardline.sources.encounters import LINEAGE_COLUMNS, open_extracts
-from wardline.sources.legacy import read_legacy_lines
-from wardline.sources.tables import SCHEMAS, read_raw
+from wardline.sources.encounters import LINEAGE_COLUMNS
+from wardline.sources.legacy import read_legacy_files
+from wardline.sources.quarantine import set_aside
+from wardline.sources.tables import SCHEMAS, required_columns, standard_names, text_source, with_declared_types
+from wardline.sources.text_scan import RECORD_NO, SOURCE, TextScan, read_headers
 from wardline.streaming.deliveries import StreamOutput, await_all, read_arrivals
 
+LOG = logging.getLogger(__name__)
+
 LINES_PER_FILE = 10**10
+FILES_PER_DELIVERY = 1_000
 
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
-def _line_id(file_no: int) -> Column:
-    return F.col("line_id") + file_no * LINES_PER_FILE
+@dataclass(frozen=True)
+class _Delivery:
+    """Files in the order of their modification ``times``, in microseconds. They are numbered across deliveries."""
+
+    paths: Sequence[str]
+    times: Sequence[int]
+    first_file_no: int
+
+    def file_no(self) -> Column:
+        return F.col(SOURCE) + self.first_file_no
+
+    def arrival(self) -> Column:
+        return F.timestamp_micros(F.lit(list(self.times))[F.col(SOURCE)]).cast("timestamp_ntz")
 
 
 @dataclass(frozen=True)
@@ -42,10 +60,12 @@ class TextArrivals:
     def table(self, folder: str, table: str) -> DataFrame:
         """The rows of the files of a declared table; those of ``legacy_records`` are headerless legacy lines."""
 
-        def read(path: str, file_no: int, arrived: Column) -> DataFrame:
+        def read(delivery: _Delivery) -> DataFrame:
             if table == "legacy_records":
-                return read_legacy_lines(self.output.spark, path).withColumn("line_id", _line_id(file_no))
-            return read_raw(self.output.spark, path, table)
+                lines = read_legacy_files(self.output.spark, delivery.paths)
+                return lines.withColumn("line_id", F.col("line_id") + delivery.first_file_no * LINES_PER_FILE)
+            rows = self._readable_rows(delivery, table, SCHEMAS[table].names, required_columns(table))
+            return with_declared_types(rows.select(*SCHEMAS[table].names), table)
 
         return self._land(folder, table, SCHEMAS[table], read)
 
@@ -54,25 +74,42 @@ class TextArrivals:
         spark = self.output.spark
         schema = to_records(spark.createDataFrame([], SCHEMAS["encounter_extracts"]), LINEAGE_COLUMNS).schema
 
-        def read(path: str, file_no: int, arrived: Column) -> DataFrame:
-            rows = open_extracts(spark, path, first_batch_no=file_no).rows
-            return rows.withColumns({"line_id": _line_id(file_no), "received_at": arrived})
+        def read(delivery: _Delivery) -> DataFrame:
+            rows = self._readable_rows(delivery, "encounter_extracts", FLAT_COLUMNS, ENCOUNTER_KEY)
+            line_id = delivery.file_no() * LINES_PER_FILE + F.col(RECORD_NO)
+            lineage = {"line_id": line_id, "batch_no": delivery.file_no(), "received_at": delivery.arrival()}
+            return to_records(rows.withColumns(lineage), LINEAGE_COLUMNS)
 
         return self._land(folder, "encounter_extracts", schema, read)
 
-    def _land(
-        self, folder: str, name: str, schema: StructType, read: Callable[[str, int, Column], DataFrame]
+    def _readable_rows(
+        self, delivery: _Delivery, name: str, columns: Sequence[str], required: Sequence[str]
     ) -> DataFrame:
+        spark = self.output.spark
+        scan = TextScan(spark, read_headers(spark, list(map(text_source, delivery.paths)), standard_names), columns)
+        faults = scan.faults(required)
+        for source, fault in faults.items():
+            delivered, file_name = [file.stored for file in scan.files[source]], fault.file.rpartition("/")[2]
+            kept_at = set_aside(spark, f"{self.output.root}/refused/{name}", file_name, delivered, fault)
+            LOG.warning("%s %s; it is kept in %s", fault.file, fault.reason, kept_at)
+        return scan.rows(without=faults)
+
+    def _land(self, folder: str, name: str, schema: StructType, read: Callable[[_Delivery], DataFrame]) -> DataFrame:
         spark, landed = self.output.spark, f"{self.output.root}/landed/{name}"
 
-        def on_file(listing: DataFrame, delivery: int) -> None:
-            for path, micros in listing.select("path", F.unix_micros("modificationTime")).collect():
-                literal_path = re.sub(r"[][{}*?]", r"\\\g<0>", path)
-                rows = read(literal_path, delivery + 1, F.timestamp_micros(F.lit(micros)).cast("timestamp_ntz"))
-                files.create_folder(spark, f"{landed}/file-{delivery + 1}", rows.write.parquet)
-
-        reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING).option("maxFilesPerTrigger", 1)
-        query = self.output.writer(reader.load(folder).drop("content"), f"landed-{name}").foreachBatch(on_file).start()
+        def on_files(listing: DataFrame, earlier_deliveries: int) -> None:
+            if arrived := sorted(listing.select(F.unix_micros("modificationTime"), "path").collect()):
+                # A landed folder is named by the number of its delivery and that of its last file.
+                names = [entry.split("-") for entry in files.list_names(spark, landed) if entry.startswith("file-")]
+                earlier = max((int(parts[-1]) for parts in names if int(parts[1]) <= earlier_deliveries), default=0)
+                times, paths = zip(*arrived)
+                delivery = _Delivery(list(map(files.literal_path, paths)), times, earlier + 1)
+                target = f"{landed}/file-{earlier_deliveries + 1}-{earlier + len(paths)}"
+                files.create_folder(spark, target, lambda pending: read(delivery).write.parquet(pending))
+
+        reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
+        listings = reader.option("maxFilesPerTrigger", FILES_PER_DELIVERY).load(folder).drop("content")
+        query = self.output.writer(listings, f"landed-{name}").foreachBatch(on_files).start()
         if self.output.interval:
             self.queries.append(query)
         else:
