@@ -19,9 +19,10 @@ from wardline.jobs import encounter_store, facility_reports
 from wardline.jobs.sql import FACILITY_REPORT_JOB
 from wardline.layout import FLAT_COLUMNS
 from wardline.plans.reporting.catalog import ReportSettings
-from wardline.sources.delimited import COMMA, read_delimited
+from wardline.sources.delimited import COMMA
 from wardline.sources.releases import open_release
 from wardline.sources.tables import SCHEMAS, table_path
+from wardline.sources.text_scan import read_delimited
 from wardline.streaming.deliveries import StreamOutput
 from wardline.streaming.extracts import LATEST_ENCOUNTERS, WEEKLY_QUALITY
 from wardline.streaming.infections import YEARLY_RATIOS
@@ -63,6 +64,12 @@ def test_submissions_flow_from_files_into_the_review_tables(spark, tmp_path, run
     assert converted["figures"]["duplicates"]["full_duplicates"] == 1
 
     merged = run("append", *assembled["outputs"]["encounters"], *converted["outputs"]["encounters"])
+    assert run("handover", tmp_path / "append")["records"] == 2
+    assert [line[:11] for line in (tmp_path / "handover").read_text().splitlines()] == [
+        "PROVNUM|PCN",
+        "007|A||||01",
+        '007|B|"é|€"',
+    ]
     run(
         "review",
         *merged["outputs"]["encounters"],
@@ -162,17 +169,21 @@ def test_queries_and_streams_store_their_results(spark, tmp_path, run, odd_dir):
     assert sum(week.row_count for week in weeks.collect()) == spark.read.parquet(delivered).count()
 
 
-def test_a_stream_refuses_a_shifted_line_and_goes_on_once_it_is_mended(spark, tmp_path, run, text_file, capsys):
+def test_a_stream_sets_a_shifted_file_aside_and_goes_on_with_the_others(spark, tmp_path, run, text_file):
+    def ratios() -> list[tuple]:
+        run("stream", "infections", tmp_path / "arrivals", "--text", "--infection-quarter=2023 Q1")
+        return rows(YEARLY_RATIOS.read(open_release(spark, f"{tmp_path}/stream")), "medicare_id", "rolling_year", "sir")
+
     (tmp_path / "arrivals").mkdir()
     header = "|".join(SCHEMAS["infection_counts"].names)
-    command = ["stream", "infections", str(tmp_path / "arrivals"), "--text", "--infection-quarter=2023 Q1"]
-    text_file("arrivals/first.txt", header, "007|MRSA|2023|1|3|7|2")
-    assert main([*command, "--output", str(tmp_path / "stream")]) == 1
-    assert "7 fields under a header of 6" in capsys.readouterr().err
-    text_file("arrivals/first.txt", header, "007|MRSA|2023|1|3|2")
-    run(*command)
-    ratios = YEARLY_RATIOS.read(open_release(spark, str(tmp_path / "stream")))
-    assert rows(ratios, "medicare_id", "rolling_year", "sir") == [("007", "Year 4", 1.5)]
+    shifted = text_file("arrivals/first.txt", header, "007|MRSA|2022|4|9|1", "007|MRSA|2023|1|3|7|2")
+    text_file("arrivals/second.txt", header, "008|MRSA|2023|1|1|2")
+    assert ratios() == [("008", "Year 4", 0.5)]
+    (kept,) = (tmp_path / "stream/refused/infection_counts/first.txt").iterdir()
+    assert (kept / "first.txt").read_bytes() == shifted.read_bytes()
+    assert "7 fields under a header of 6" in json.loads((kept / "_reason.json").read_text())["reason"]
+    text_file("arrivals/first, mended.txt", header, "007|MRSA|2023|1|3|2")
+    assert ratios() == [("007", "Year 4", 1.5), ("008", "Year 4", 0.5)]
 
 
 def test_a_stream_reads_headerless_legacy_files_across_a_restart(spark, tmp_path, run):

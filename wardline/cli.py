@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline.errors import CheckFailed, InputError
 from wardline.jobs import discharge_months, encounter_store, facility_reports, intake, modelling, monthly, review
+from wardline.jobs.extract_folder import load_extract_folder
 from wardline.jobs.facility_export import export_bundles
+from wardline.jobs.handover import hand_over
 from wardline.operators.columns import union_by_name
 from wardline.plans.reporting.catalog import ReportSettings
 from wardline.plans.review.tables import ReviewRules
@@ -63,9 +65,9 @@ def _combined(spark: SparkSession, sources: Sequence[str], read_parts: Callable[
 def _numbered_extracts(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.batch_no is None and any(map(is_text_file, args.extracts)):
         raise InputError("files carry no batch number; give that of the first with --batch-no")
-    # Opened one by one, a file gets the same line ids whichever others are applied with it.
-    numbered = enumerate(args.extracts, start=args.batch_no or 0)
-    return union_by_name(open_extracts(spark, source, first_batch_no=number).rows for number, source in numbered)
+    if not any(map(is_text_file, args.extracts)):
+        return union_by_name(open_extracts(spark, table).rows for table in args.extracts)
+    return open_extracts(spark, args.extracts, first_batch_no=args.batch_no, number_apart=True).rows
 
 
 def _rules(args: Namespace) -> ReviewRules:
@@ -87,6 +89,17 @@ def _assemble(spark: SparkSession, args: Namespace) -> Release:
     return intake.assemble_split(spark, args.discharges, args.diagnoses, args.procedures, args.output)
 
 
+def _handover(spark: SparkSession, args: Namespace) -> None:
+    """Join the parts of an encounter file into the single file that --output names."""
+    print(json.dumps({"file": args.output, **hand_over(spark, args.intake_output, args.output)}, indent=2))
+
+
+def _load_folder(spark: SparkSession, args: Namespace) -> Release:
+    """Load a folder of many extracts, setting each unreadable one aside."""
+    required = args.require or ["pcn"]
+    return load_extract_folder(spark, args.folder, args.output, args.quarantine, required, not args.single_lines)
+
+
 def _review(spark: SparkSession, args: Namespace) -> Release:
     """Profile an encounter file and replace the review tables."""
     inputs = args.extracts, _combined(spark, args.code_lookups, read_code_lists), args.physicians
@@ -221,10 +234,18 @@ def build_parser() -> argparse.ArgumentParser:
         _option("--discharges", help="where the discharges for the procedures stream arrive"),
         _option("--infection-quarter", help="the last quarter of the infections stream's rolling years"),
     ]
+    loading = [
+        _option("folder", help="one file or subfolder per extract, with the batch number last in its name"),
+        _option("--quarantine", required=True, help="the folder to which refused extracts are copied"),
+        _option("--require", action="append", help="a column that every header must have; pcn by default"),
+        _option("--single-lines", action="store_true", help="refuse line breaks in values, and split large files"),
+    ]
     commands = {
         "append": (_append, [extracts, _option("--key", action="append", help="a key column; pcn by default")]),
         "convert": (_convert, legacy),
         "assemble": (_assemble, [_option(name) for name in ("discharges", "diagnoses", "procedures")]),
+        "handover": (_handover, [_option("intake_output", help="the output folder of append, convert or assemble")]),
+        "load-folder": (_load_folder, loading),
         "review": (_review, [extracts, code_lists, *reviewing, *rules]),
         "report": (_report, [code_lists, *reporting]),
         "export": (_export, [_option("reports"), _option("suffix")]),

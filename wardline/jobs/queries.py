@@ -12,6 +12,7 @@ from wardline.jobs import (
     extract_files,
     facility_export,
     facility_reports,
+    handover,
     intake,
     modelling,
     monthly,
@@ -39,6 +40,14 @@ def append_extracts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_nested(intake.read_output(intake.append_extracts(spark, source, scratch_folder(spark, "append"))))
 
 
+def single_file_handover_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all extracts, hand them over as a single file, and return its header and records in their order."""
+    work = scratch_folder(spark, "handover")
+    intake.append_extracts(spark, table_path(data_dir, "encounter_extracts"), f"{work}/merged")
+    handover.hand_over(spark, f"{work}/merged", f"{work}/delivered/encounters.txt")
+    return handover.read_handover(spark, f"{work}/delivered/encounters.txt")
+
+
 def convert_legacy_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the legacy submission into an encounter file, and return its records."""
     source, output = table_path(data_dir, "legacy_records"), scratch_folder(spark, "convert")

@@ -5,7 +5,7 @@ from wardline.plans.analytics.sql import SENT_ROWS
 from wardline.plans.reporting.catalog import HEADLINE_LABELS, INFECTION_CODES
 from wardline.plans.reporting.sql import FACILITY, report_statement
 from wardline.plans.review.sql import discharge_table
-from wardline.plans.sql import NESTED, NEWEST_FIRST, coded, count_if, date, number, same, slots, statement
+from wardline.plans.sql import FLAT, NESTED, NEWEST_FIRST, coded, count_if, date, number, same, slots, statement
 from wardline.sources.tables import METRIC_LABELS
 
 _LISTED = ("admsrc", "admtype", "paycode1", "status", "race")
@@ -16,6 +16,15 @@ APPEND_EXTRACTS_JOB = statement(f"""
     SELECT {NESTED} FROM extracts QUALIFY row_number() OVER (PARTITION BY pcn {NEWEST_FIRST}) = 1
 """)
 
+SINGLE_FILE_HANDOVER_JOB = statement(rf"""
+    SELECT 0::BIGINT AS record_no, upper(replace('{FLAT}', ', ', '|')) AS record_text
+    UNION ALL
+    SELECT row_number() OVER (ORDER BY disdate NULLS LAST, pcn NULLS LAST), array_to_string(list_transform(
+        [{FLAT}],
+        lambda f: if(regexp_matches(f, '[|"\r\n]'), '"' || replace(f, '"', '""') || '"', coalesce(f, ''))), '|')
+    FROM (FROM extracts QUALIFY row_number() OVER (PARTITION BY pcn {NEWEST_FIRST}) = 1)
+""")
+
 CONVERT_LEGACY_JOB = statement(f"SELECT {NESTED} FROM (SELECT DISTINCT * EXCLUDE (line_id) FROM legacy_converted)")
 
 
