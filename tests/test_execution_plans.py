@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 
 import pytest
 
 from tests.comparing import rows
-from wardline.plans.intake import split
+from wardline.plans.intake import split, submissions
 from wardline.plans.intake.queries import load_split_submission
 from wardline.plans.review import tables
 from wardline.queries import ready_made_queries
@@ -98,9 +99,12 @@ def test_encounters_are_not_broadcast_however_small_they_look(plan_of, name):
 
 
 def test_rejected_children_are_found_without_salting_the_broadcast_side(spark, odd_dir, small_hot_keys, plan_of):
-    submission = load_split_submission(spark, odd_dir)
-    plan = plan_of(split.rejected_rows(submission, split.claimed_slots(submission)))
+    assembly = split.Assembly.of(load_split_submission(spark, odd_dir))
+    plan = plan_of(assembly.rejected_rows())
     assert "BroadcastExchange" in plan and "explode" not in plan
+    assert rows(replace(assembly, troubled_bytes=2**40).rejected_rows()) == rows(assembly.rejected_rows())
+    for report in (assembly.coverage(), submissions.split_duplicate_counts(assembly.encounters)):
+        assert plan_of(report).count("Exchange ") == 1
 
 
 @pytest.mark.parametrize("name", ["discharge_sort_positions", "legacy_line_audit", "review_sample"])

@@ -65,7 +65,8 @@ def test_digests_tell_shifted_and_joined_values_apart(make_extracts):
 def test_pivoting_undoes_unpivoting(spark, odd_dir):
     extracts = load_extracts(spark, odd_dir)
     long = records.unpivot_slots(extracts, DIAGNOSES, ["line_id", F.lit("dx").alias("family")])
-    wide = records.with_empty_slots(records.pivot_slots(long, ["line_id"], CODED_FAMILIES))
+    slots = F.sort_array(F.collect_list(F.struct("family", "seq", "code", "detail"))).alias("slots")
+    wide = long.groupBy("line_id").agg(slots).withColumns(records.pivot_slots("slots", CODED_FAMILIES))
     assert rows(wide, "line_id", "dx_codes") == rows(extracts.where("size(dx_codes) > 0"), "line_id", "dx_codes")
     assert rows(records.unpivot_slots(wide, DIAGNOSES, ["line_id"])) == rows(long.drop("family"))
 

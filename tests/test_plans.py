@@ -38,13 +38,13 @@ def test_children_fill_their_own_slots_and_conflicts_leave_them_empty(spark, mak
         + [{"provnum": "1", "pcn": "2_3", "dxsqn": "1", "dx": "F"}],
     )
     submission = split.SplitSubmission.of(*[load_table(spark, data_dir, table) for table in SPLIT_TABLES])
-    slots = split.claimed_slots(submission)
-    assert rows(split.assemble_records(submission, slots), "pcn", "admsrc", "paycode1", "dx_codes") == [
+    assembly = split.Assembly.of(submission)
+    assert rows(assembly.records(), "pcn", "admsrc", "paycode1", "dx_codes") == [
         ("1", "9", "90", ["A", None, None, "D"]),
         ("3", "9", "90", []),
     ]
     reasons = [("B", "conflict"), ("C", "conflict"), ("E", "over_limit"), ("F", "orphan")]
-    assert rows(split.rejected_rows(submission, slots), "code", "reason") == reasons
+    assert rows(assembly.rejected_rows(), "code", "reason") == reasons
 
 
 def test_undescribed_codes_leave_the_attribute_summary_altogether(spark, make_extracts):

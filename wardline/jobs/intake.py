@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.errors import CheckFailed
+from wardline.functions.measures import percent
 from wardline.functions.values import parse_date
 from wardline.layout import FLAT_COLUMNS, RECORD_COLUMNS
 from wardline.operators.checks import reconcile_counts
@@ -90,40 +92,40 @@ def convert_legacy(spark: SparkSession, source: Source, output: str, providers:
     return draft.publish()
 
 
-def quarantine_step(draft: Draft, submission: split.SplitSubmission, claims: DataFrame) -> DataFrame:
+def quarantine_step(draft: Draft, assembly: split.Assembly) -> DataFrame:
     """Store the children that assembly leaves out as ``quarantine``, and return them."""
-    return draft.store("quarantine", split.rejected_rows(submission, claims))
+    return draft.store("quarantine", assembly.rejected_rows())
 
 
-def _assemble_step(draft: Draft, submission: split.SplitSubmission) -> None:
-    claims = stage(split.claimed_slots(submission), "claimed-slots")
-    run_together(
-        draft.spark,
-        lambda: _write_records(draft, split.assemble_records(submission, claims)),
-        lambda: quarantine_step(draft, submission, claims),
+def _encounter_reports_step(draft: Draft, assembly: split.Assembly) -> None:
+    def percent_matched(label: str) -> Column:
+        sums = [F.sum(F.when(F.col("family") == label, F.col(name))) for name in ("matched", "discharges")]
+        return percent(*sums).alias(label)
+
+    submission, shares = assembly.submission, Observation()
+    draft.write_all(
+        {
+            "duplicates": submissions.split_duplicate_counts(assembly.encounters),
+            "coverage": assembly.coverage().observe(shares, *map(percent_matched, split.EXPECTED_COVERAGE)),
+            "repeated_keys": assembly.records_per_key().where("records > 1"),
+            "attribute_values": value_counts(submission.discharges, ATTRIBUTES),
+            "discharge_dates": describe_dates(submission.headers, parse_date("disdate")),
+        }
     )
+    draft.report(percent_with_children=shares.get, expected_percent=split.EXPECTED_COVERAGE)
 
 
-def _check_step(draft: Draft, submission: split.SplitSubmission) -> None:
-    tallies = checkpoint(split.child_tallies(submission))
+def _child_reports_step(draft: Draft, assembly: split.Assembly) -> None:
+    tallies, failures = checkpoint(split.child_tallies(assembly.submission)), Observation()
+    checks = split_checks.provider_summary(tallies, assembly.records_per_key())
     draft.write_all(
         {
-            "duplicates": submissions.split_duplicate_counts(submission),
-            "coverage": split.child_coverage(submission.discharges, submission.children),
-            "attribute_values": value_counts(submission.discharges, ATTRIBUTES),
             "sequence_profile": split.sequence_profile(tallies),
             "poa_values": split_checks.poa_values(tallies),
-            "repeated_keys": split_checks.records_per_key(submission.headers).where("records > 1"),
-            "discharge_dates": describe_dates(submission.headers, parse_date("disdate")),
-            "provider_checks": split_checks.provider_summary(tallies, submission.headers),
+            "provider_checks": checks.observe(failures, F.count_if(~F.col("passed")).alias("providers_failing_checks")),
         }
     )
-    shares = draft.read("coverage").groupBy("family").agg(100 * F.sum("matched") / F.sum("discharges"))
-    draft.report(
-        percent_with_children=dict(shares.collect()),
-        expected_percent=split.EXPECTED_COVERAGE,
-        providers_failing_checks=draft.read("provider_checks").where("NOT passed").count(),
-    )
+    draft.report(**failures.get)
 
 
 def assemble_split(
@@ -139,8 +141,10 @@ def assemble_split(
     draft = open_release(spark, output).draft()
 
     def assemble_and_check() -> None:
-        submission = split.SplitSubmission.of(*map(null_missing, tables.values())).staged()
-        run_together(spark, lambda: _assemble_step(draft, submission), lambda: _check_step(draft, submission))
+        assembly = split.Assembly.of(split.SplitSubmission.of(*map(null_missing, tables.values())))
+        reports = (quarantine_step, _encounter_reports_step, _child_reports_step)
+        steps = [partial(step, draft, assembly) for step in reports]
+        run_together(spark, lambda: _write_records(draft, assembly.records()), *steps)
 
     run_together(spark, assemble_and_check, lambda: draft.write("column_profile", submissions.profile_tables(tables)))
     if spark.read.text(draft.path(ENCOUNTER_FILE)).first().value != PIPE.join(FLAT_COLUMNS):

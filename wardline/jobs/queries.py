@@ -23,7 +23,7 @@ from wardline.layout import VERSION_ORDER
 from wardline.operators.records import to_nested
 from wardline.plans.analytics.estimates import estimate_patients
 from wardline.plans.intake.queries import SPLIT_TABLES, load_split_submission
-from wardline.plans.intake.split import claimed_slots
+from wardline.plans.intake.split import Assembly
 from wardline.plans.reporting import trends
 from wardline.plans.reporting.queries import load_facts, load_four_quarters, load_titles
 from wardline.plans.review.attributes import DESCRIPTION_COLUMNS
@@ -71,8 +71,7 @@ def split_submission_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the diagnosis and procedure rows that cannot be assembled, and return them with their reasons."""
-    submission = load_split_submission(spark, data_dir).staged()
-    return run_step(spark, intake.quarantine_step, submission, claimed_slots(submission))
+    return run_step(spark, intake.quarantine_step, Assembly.of(load_split_submission(spark, data_dir)))
 
 
 def _review(spark: SparkSession, data_dir: str, rules: ReviewRules) -> Release:

@@ -35,15 +35,21 @@ def count_copies(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count("*").alias("copies"))
 
 
+def surplus_counts(rows: Column, different: Column, keys: Column, conflicting_keys: Column) -> dict[str, Column]:
+    """The figures of a duplicate check, from a table's numbers of rows, different rows and keys."""
+    return {
+        "total_rows": rows,
+        "distinct_rows": different,
+        "full_duplicates": rows - different,
+        "key_duplicates": rows - keys,
+        "conflicting_keys": conflicting_keys,
+        "passed": rows == keys,
+    }
+
+
 def duplicate_counts(copies: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row of surplus counts by whole row and by key, from the result of ``count_copies``."""
     per_key = copies.groupBy(*keys).agg(F.sum("copies").alias("copies"), F.count("*").alias("variants"))
     total, different = or_default(F.sum("copies"), 0), or_default(F.sum("variants"), 0)
-    return per_key.agg(
-        total.alias("total_rows"),
-        different.alias("distinct_rows"),
-        (total - different).alias("full_duplicates"),
-        (total - F.count("*")).alias("key_duplicates"),
-        F.count_if(F.col("variants") > 1).alias("conflicting_keys"),
-        (total == F.count("*")).alias("passed"),
-    )
+    figures = surplus_counts(total, different, F.count("*"), F.count_if(F.col("variants") > 1))
+    return per_key.agg(*[figure.alias(name) for name, figure in figures.items()])

@@ -16,19 +16,20 @@ QUARTILES = {"q1_day": 0.25, "median_day": 0.5, "q3_day": 0.75}
 
 
 def _per_column(df: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Aggregate each text column's non-null cells (``value``, ``is_marker``) in one pass.
+    """Aggregate each text column's non-null cells (``value``, ``is_marker``), and count ``total_rows``, in one pass.
 
-    Cells are grouped by position, which keeps the plan small however wide the table is. Every
-    column gets a row, with null aggregates if it has no cells.
+    Cells are grouped by position, which keeps the plan small however wide the table is. One more cell,
+    which is never null, counts the rows. Every column gets a row, with null aggregates if it has no cells.
     """
-    others = [name for name in df.columns if name not in columns]
-    rows = df.selectExpr(*others, f"array({', '.join(columns)}) AS cells")
-    cells = rows.selectExpr(*others, "posexplode_outer(cells) AS (place, value)")
+    rows = df.selectExpr(f"array({', '.join(columns)}, '') AS cells")
+    cells = rows.selectExpr("posexplode_outer(cells) AS (place, value)")
     cells = cells.where(F.col("value").isNotNull()).withColumn("is_marker", F.expr(is_marker_sql("value")))
-    names = df.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(text_array(columns)).alias("place", "column_name")
-    )
-    return names.join(cells.groupBy("place").agg(*aggregates), "place", "left")
+    tallies = cells.groupBy("place").agg(F.struct(*aggregates, F.count("*").alias("cells")).alias("tally"))
+    table = tallies.agg(F.map_from_entries(F.collect_list(F.struct("place", "tally"))).alias("tallies"))
+    named = table.select("tallies", F.posexplode(text_array(columns)).alias("place", "column_name"))
+    total_rows = or_default(F.col("tallies")[len(columns)].cells, 0).alias("total_rows")
+    own = named.select("place", "column_name", F.col("tallies")[F.col("place")].alias("tally"), total_rows)
+    return own.select("place", "column_name", "tally.*", "total_rows").drop("cells")
 
 
 def profile_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -40,7 +41,7 @@ def profile_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.count_if(~marker).alias("filled"),
         F.count_if(marker).alias("markers"),
         F.max(F.when(~marker, F.length("value"))).alias("max_length"),
-    ).withColumn("total_rows", df.agg(F.count("*")).scalar())
+    )
     return profile.select(
         "column_name",
         (F.col("place") + 1).alias("column_no"),
@@ -61,7 +62,7 @@ def estimate_cardinalities(df: DataFrame, columns: Sequence[str], relative_error
         F.count(filled).alias("non_null_count"),
         F.approx_count_distinct(filled, relative_error).alias("approx_distinct"),
     )
-    return estimates.drop("place").fillna(0)
+    return estimates.drop("place", "total_rows").fillna(0)
 
 
 def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

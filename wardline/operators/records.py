@@ -108,27 +108,25 @@ def unpivot_slots(records: DataFrame, family: SlotFamily, keep: Sequence[Column
     )
 
 
-def pivot_slots(slots: DataFrame, keys: Sequence[str], families: Sequence[SlotFamily]) -> DataFrame:
-    """One row per key with the slot arrays of each family; gaps stay empty.
+def pivot_slots(slots: Column | str, families: Sequence[SlotFamily]) -> dict[str, Column]:
+    """The slot arrays of each family, from an encounter's gathered slots; gaps stay empty.
 
-    ``slots`` has ``family``, ``seq`` (from 0), ``code`` and ``detail``, at most one row per slot,
-    so a key never gathers more entries than the layout has slots.
+    ``slots`` is an array of ``family``, ``seq`` (from 0), ``code`` and ``detail`` with at most one entry
+    per slot, and each family's entries in the order of ``seq``.
     """
 
     def as_array(family: SlotFamily, part: str) -> Column:
-        filled = F.filter("slots", lambda slot: (slot["family"] == family.label) & slot[part].isNotNull())
+        filled = F.filter(slots, lambda slot: (slot["family"] == family.label) & slot[part].isNotNull())
         # Inserting past the end of an array pads it with nulls.
         return F.aggregate(
             filled, F.expr(_NO_SLOTS), lambda array, slot: F.array_insert(array, slot["seq"] + 1, slot[part])
         )
 
-    in_order = F.sort_array(F.collect_list(F.struct("seq", "family", "code", "detail")))
-    arrays = [
-        as_array(family, part).alias(array)
+    return {
+        array: as_array(family, part)
         for family in families
         for array, part in ((family.codes, "code"), (family.details, "detail"))
-    ]
-    return slots.groupBy(*keys).agg(in_order.alias("slots")).select(*keys, *arrays)
+    }
 
 
 def with_empty_slots(df: DataFrame) -> DataFrame:

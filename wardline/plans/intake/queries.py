@@ -91,7 +91,7 @@ def duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_by_name(
         [
             submissions.extract_duplicate_counts(load_extracts(spark, data_dir)),
-            submissions.split_duplicate_counts(load_split_submission(spark, data_dir)),
+            submissions.split_duplicate_counts(split.encounter_table(load_split_submission(spark, data_dir))),
         ]
     )
 

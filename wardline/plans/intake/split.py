@@ -1,23 +1,28 @@
-"""Assembling a submission that comes as discharges and long files of diagnoses and procedures."""
+"""Assembling a submission that comes as discharges and long files of diagnoses and procedures.
+
+The three files meet once, in a table with one row per encounter. The assembled records, the rejected
+rows, the coverage and the duplicate counts all follow from that table.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.measures import percent
 from wardline.functions.recodes import map_values
 from wardline.functions.values import or_default, parse_whole_number
 from wardline.layout import CODED_FAMILIES, ENCOUNTER_KEY, RECORD_COLUMNS, UNKNOWN_PAYER
+from wardline.operators import joins
 from wardline.operators.columns import stack, union_by_name, union_labelled
 from wardline.operators.dedupe import count_copies
-from wardline.operators.joins import hot_keys, lookup_join, measured_join, salted_join
+from wardline.operators.joins import lookup_join, salted_join
 from wardline.operators.ordering import BlockedOrder
 from wardline.operators.records import pivot_slots, with_empty_slots
-from wardline.workspace import checkpoint, run_together, stage
+from wardline.workspace import run_together, stage
 
 # The codes for "not known" that stand in for absent header values.
 HEADER_DEFAULTS = {"admsrc": "9", "admtype": "9", "paycode1": UNKNOWN_PAYER}
@@ -27,7 +32,7 @@ EXPECTED_COVERAGE = {"dx": 99, "px": 60}
 EXPECTED_POA_PERCENT = 90
 FILLED_POA = ("Y", "1")
 
-_SLOT = (*ENCOUNTER_KEY, "family", "number")
+DISCHARGES = "discharges"
 
 
 def all_children(diagnoses: DataFrame, procedures: DataFrame) -> DataFrame:
@@ -42,7 +47,10 @@ def all_children(diagnoses: DataFrame, procedures: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class SplitSubmission:
-    """The different rows of one submission, each with its number of ``copies``."""
+    """The different rows of one submission, each with its number of ``copies``.
+
+    Of the discharges that the defaults make equal, one is marked ``is_header``.
+    """
 
     discharges: DataFrame
     children: DataFrame
@@ -50,17 +58,20 @@ class SplitSubmission:
     @classmethod
     def of(cls, discharges: DataFrame, diagnoses: DataFrame, procedures: DataFrame) -> SplitSubmission:
         """The submission that the three files hold."""
-        return cls(count_copies(discharges), count_copies(all_children(diagnoses, procedures)))
+        header = [or_default(name, HEADER_DEFAULTS.get(name)) for name in discharges.columns]
+        is_header = F.row_number().over(Window.partitionBy(*header).orderBy(*HEADER_DEFAULTS)) == 1
+        children = count_copies(all_children(diagnoses, procedures))
+        return cls(count_copies(discharges).withColumn("is_header", is_header), children)
 
     def staged(self) -> SplitSubmission:
         """The same rows, stored, so that the files are not read again however many tables are made of them."""
         steps = [partial(stage, df, "submission") for df in (self.discharges, self.children)]
         return SplitSubmission(*run_together(self.children.sparkSession, *steps))
 
-    @cached_property
+    @property
     def headers(self) -> DataFrame:
         """The header of each assembled record."""
-        return self.discharges.drop("copies").fillna(HEADER_DEFAULTS).distinct()
+        return self.discharges.where("is_header").drop("copies", "is_header").fillna(HEADER_DEFAULTS)
 
 
 def _slot_limit() -> Column:
@@ -75,47 +86,112 @@ def _within_layout(children: DataFrame) -> DataFrame:
     return _numbered(children).where(F.col("number").between(1, _slot_limit()))
 
 
-def claimed_slots(submission: SplitSubmission) -> DataFrame:
-    """Each slot that children claim, with a ``content`` and whether the claims ``conflict``."""
-    content = F.struct("code", "detail")
-    return _within_layout(submission.children).groupBy(*_SLOT).agg(
-        F.min(content).alias("content"), (F.min(content) != F.max(content)).alias("conflict")
-    )
+def _slot(claim: Column) -> Column:
+    return F.struct(claim.family.alias("family"), claim.seq.alias("seq"))
 
 
-def assemble_records(submission: SplitSubmission, claims: DataFrame) -> DataFrame:
-    """One record per different discharge, with sequence n in slot n - 1; disputed ``claimed_slots`` stay empty."""
-    agreed = claims.where(~F.col("conflict"))
-    slots = agreed.select(*ENCOUNTER_KEY, "family", (F.col("number") - 1).alias("seq"), "content.*")
-    assembled = salted_join(
-        submission.headers,
-        pivot_slots(slots, ENCOUNTER_KEY, CODED_FAMILIES),
-        ENCOUNTER_KEY,
-        hot=hot_keys(submission.discharges, ENCOUNTER_KEY),
-    )
-    return with_empty_slots(assembled).select(*RECORD_COLUMNS)
-
+def encounter_table(submission: SplitSubmission) -> DataFrame:
+    """One row for each key in any of the three files.
 
-def rejected_rows(submission: SplitSubmission, claims: DataFrame) -> DataFrame:
-    """The different child rows that assembly leaves out, each with its reason and number of copies."""
-    children = submission.children
-    slot = F.struct("family", "number")
-    disputes = claims.select(*ENCOUNTER_KEY, F.when(F.col("conflict"), slot).alias("disputed"))
-    discharged = submission.discharges.select(*ENCOUNTER_KEY, F.lit(True).alias("discharge"))
-    encounters = union_by_name([disputes, discharged]).distinct().groupBy(*ENCOUNTER_KEY).agg(
-        F.collect_list("disputed").alias("disputed"), (F.count("discharge") == 0).alias("is_orphan")
+    It has the slot arrays of the children that agree, the ``disputed`` slots, the number of assembled
+    ``records``, and whether it has usable ``dx`` and ``px``. ``<file>_copies`` and ``<file>_variants`` count all
+    and the different rows of each file; ``<family>_sequences`` and ``<family>_conflicts`` count the sequence
+    texts, and those with different rows. Children are reduced to one row per sequence before they are
+    gathered, so a much-used key gathers little more than the layout has slots.
+    """
+    sequences = submission.children.groupBy(*ENCOUNTER_KEY, "family", "sequence_text").agg(
+        F.min("code").alias("code"),
+        F.min("detail").alias("detail"),
+        F.sum("copies").alias("copies"),
+        F.count("*").alias("variants"),
     )
-    troubled = checkpoint(encounters.where("is_orphan OR size(disputed) > 0"))
-    number = F.col("number")
-    reason = (
-        F.when(number.isNull(), "bad_sequence")
-        .when(number < 1, "below_one")
-        .when(number > _slot_limit(), "over_limit")
-        .when(F.array_contains("disputed", slot), "conflict")
-        .when(F.col("is_orphan"), "orphan")
+    number, contested = parse_whole_number("sequence_text"), F.col("variants") > 1
+    claim = F.struct("family", (number - 1).alias("seq"), "code", "detail", contested.alias("contested"))
+    sequences = sequences.withColumn("claim", F.when(number.between(1, _slot_limit()), claim))
+    discharges = submission.discharges.selectExpr(
+        *ENCOUNTER_KEY, f"'{DISCHARGES}' AS family", "copies", "1L AS variants", "is_header"
     )
-    classified = measured_join(_numbered(children), troubled, ENCOUNTER_KEY)
-    return classified.select(*children.columns[:-1], reason.alias("reason"), "copies").where("reason IS NOT NULL")
+
+    def total(file: str, amount: Column) -> Column:
+        return F.sum(F.when(F.col("family") == file, amount.cast("long")).otherwise(0))
+
+    figures = {"records": F.count_if("is_header"), "claims": F.sort_array(F.array_distinct(F.collect_list("claim")))}
+    for file in (DISCHARGES, *EXPECTED_COVERAGE):
+        figures |= {f"{file}_{name}": total(file, F.col(name)) for name in ("copies", "variants")}
+    for label in EXPECTED_COVERAGE:
+        figures |= {f"{label}_sequences": total(label, F.lit(1)), f"{label}_conflicts": total(label, contested)}
+        figures[label] = total(label, F.isnotnull("claim")) > 0
+    encounters = union_by_name([sequences, discharges]).groupBy(*ENCOUNTER_KEY)
+    encounters = encounters.agg(*[figure.alias(name) for name, figure in figures.items()])
+
+    def is_disputed(own: Column, place: Column) -> Column:
+        return own.contested | (_slot(own) == _slot(F.get("claims", place + 1)))
+
+    agreed = F.filter("claims", lambda own: ~F.array_contains("disputed", _slot(own)))
+    return (
+        encounters.withColumn("disputed", F.transform(F.filter("claims", is_disputed), _slot))
+        .withColumn("claims", F.when(F.size("disputed") > 0, agreed).otherwise(F.col("claims")))
+        .withColumns(pivot_slots("claims", CODED_FAMILIES))
+        .drop("claims")
+    )
+
+
+def _is_troubled() -> Column:
+    return (F.col("records") == 0) | (F.size("disputed") > 0)
+
+
+@dataclass(frozen=True)
+class Assembly:
+    """A stored submission and its stored ``encounter_table``, with the two sizes that decide how they are joined."""
+
+    submission: SplitSubmission
+    encounters: DataFrame
+    most_records: int
+    troubled_bytes: int
+
+    @classmethod
+    def of(cls, submission: SplitSubmission) -> Assembly:
+        """Store both. The sizes are measured while the table is written."""
+        submission, sizes = submission.staged(), Observation()
+        size = F.octet_length(F.to_json(F.struct(*ENCOUNTER_KEY, "records", "disputed")))
+        encounters = encounter_table(submission).observe(
+            sizes,
+            or_default(F.max("records"), 0).alias("most_records"),
+            or_default(F.sum(F.when(_is_troubled(), size)), 0).alias("troubled_bytes"),
+        )
+        return cls(submission, stage(encounters, "encounters"), **sizes.get)
+
+    def records(self) -> DataFrame:
+        """One record per different header, with sequence n in slot n - 1; disputed slots stay empty."""
+        hot = {} if self.most_records < joins.HOT_KEY_ROWS else None
+        assembled = salted_join(self.submission.headers, self.encounters, ENCOUNTER_KEY, hot=hot)
+        return with_empty_slots(assembled).select(*RECORD_COLUMNS)
+
+    def rejected_rows(self) -> DataFrame:
+        """The different child rows that assembly leaves out, each with its reason and number of copies."""
+        children, number = _numbered(self.submission.children), F.col("number")
+        troubled = self.encounters.where(_is_troubled()).select(*ENCOUNTER_KEY, "records", "disputed")
+        if self.troubled_bytes <= joins.MAX_BROADCAST_BYTES:
+            classified = lookup_join(children, F.broadcast(troubled), ENCOUNTER_KEY)
+        else:
+            classified = salted_join(children, troubled, ENCOUNTER_KEY)
+        reason = (
+            F.when(number.isNull(), "bad_sequence")
+            .when(number < 1, "below_one")
+            .when(number > _slot_limit(), "over_limit")
+            .when(F.array_contains("disputed", F.struct("family", (number - 1).alias("seq"))), "conflict")
+            .when(F.col("records") == 0, "orphan")
+        )
+        rejected = classified.select(*self.submission.children.columns[:-1], reason.alias("reason"), "copies")
+        return rejected.where("reason IS NOT NULL")
+
+    def coverage(self) -> DataFrame:
+        """The submission's ``child_coverage``."""
+        return _provider_coverage(self.encounters.withColumnRenamed(f"{DISCHARGES}_variants", "rows"))
+
+    def records_per_key(self) -> DataFrame:
+        """The number of assembled ``records`` of each key that has any."""
+        return self.encounters.where("records > 0").select(*ENCOUNTER_KEY, "records")
 
 
 def child_coverage(discharges: DataFrame, children: DataFrame) -> DataFrame:
@@ -126,6 +202,10 @@ def child_coverage(discharges: DataFrame, children: DataFrame) -> DataFrame:
         F.count_if(F.col("family").isNull()).alias("rows"),
         *[F.bool_or(F.col("family").eqNullSafe(label)).alias(label) for label in EXPECTED_COVERAGE],
     )
+    return _provider_coverage(encounters)
+
+
+def _provider_coverage(encounters: DataFrame) -> DataFrame:
     families = stack("family", {label: {"has_child": label} for label in EXPECTED_COVERAGE})
     has_child, rows = F.col("has_child"), F.col("rows")
     providers = encounters.select("provnum", "rows", families).groupBy("provnum", "family").agg(

@@ -1,4 +1,4 @@
-"""The checks that are delivered with an assembled split submission, from its tallies and headers."""
+"""The checks that are delivered with an assembled split submission, from its tallies and its records per key."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.values import or_default
-from wardline.layout import CODED_FAMILIES, ENCOUNTER_KEY
+from wardline.layout import CODED_FAMILIES
 from wardline.operators.columns import union_by_name
 from wardline.plans.intake.split import EXPECTED_POA_PERCENT, FILLED_POA
 
@@ -25,11 +25,6 @@ def poa_values(tallies: DataFrame) -> DataFrame:
     return counts.withColumn("fraction", F.col("row_count") / counts.agg(F.sum("row_count")).scalar())
 
 
-def records_per_key(headers: DataFrame) -> DataFrame:
-    """The number of assembled ``records`` of each key."""
-    return headers.groupBy(*ENCOUNTER_KEY).agg(F.count("*").alias("records"))
-
-
 def _rises(tallies: DataFrame) -> DataFrame:
     """One row per provider, family and sequence number above 1 that is commoner than the number before it."""
     steps = tallies.selectExpr("provnum", "family", "stack(2, seq, rows, seq + 1, -rows) AS (step, change)")
@@ -37,12 +32,12 @@ def _rises(tallies: DataFrame) -> DataFrame:
     return steps.agg((F.sum("change") > 0).alias("rises")).where("rises")
 
 
-def provider_summary(tallies: DataFrame, headers: DataFrame) -> DataFrame:
+def provider_summary(tallies: DataFrame, records_per_key: DataFrame) -> DataFrame:
     """Each provider's records, repeated keys, children, sequence faults and POA fill rate."""
     records, diagnoses = or_default(F.sum("records"), 0), _rows_where(_is("dx"))
     surplus, filled = records - F.count("records"), _rows_where(F.col("poa").isin(*FILLED_POA))
     labels = [family.label for family in CODED_FAMILIES]
-    return union_by_name([records_per_key(headers), tallies, _rises(tallies)]).groupBy("provnum").agg(
+    return union_by_name([records_per_key, tallies, _rises(tallies)]).groupBy("provnum").agg(
         records.alias("records"),
         F.count_if(F.col("records") > 1).alias("repeated_keys"),
         surplus.alias("surplus_records"),

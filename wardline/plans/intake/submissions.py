@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from wardline.functions.recodes import recode_values
 from wardline.functions.stays import short_zip
-from wardline.functions.values import parse_date
+from wardline.functions.values import or_default, parse_date
 from wardline.layout import ENCOUNTER_KEY, HEADER_COLUMNS
-from wardline.operators.columns import union_by_name, union_labelled
-from wardline.operators.dedupe import count_copies, duplicate_counts, keep_last
+from wardline.operators.columns import stack, union_by_name, union_labelled
+from wardline.operators.dedupe import count_copies, duplicate_counts, keep_last, surplus_counts
 from wardline.operators.profiling import profile_columns
 from wardline.operators.records import record_digest
 from wardline.plans.encounters import current_encounters, has_key
 from wardline.plans.intake.legacy import RACE_CODES, UNKNOWN_RACE
-from wardline.plans.intake.split import SplitSubmission
+from wardline.plans.intake.split import DISCHARGES
 from wardline.workspace import checkpoint
 
 COMPARED_FIELDS = tuple(name for name in HEADER_COLUMNS if name not in ENCOUNTER_KEY)
@@ -30,15 +30,17 @@ def extract_duplicate_counts(extracts: DataFrame) -> DataFrame:
     return union_labelled({name: duplicate_counts(copies, key) for name, key in keys.items()}, "check_name")
 
 
-def split_duplicate_counts(submission: SplitSubmission) -> DataFrame:
-    """Surplus rows in each file of a split submission; children are keyed by their sequence as text."""
-    child_key = [*ENCOUNTER_KEY, "sequence_text"]
-    counts = {
-        "split_discharges": duplicate_counts(submission.discharges, ENCOUNTER_KEY),
-        "split_diagnoses": duplicate_counts(submission.children.where("family = 'dx'"), child_key),
-        "split_procedures": duplicate_counts(submission.children.where("family = 'px'"), child_key),
+def split_duplicate_counts(encounters: DataFrame) -> DataFrame:
+    """Surplus rows in each split file, from its ``encounter_table``; children are keyed by their sequence as text."""
+    keys = {
+        "split_discharges": (DISCHARGES, f"int({DISCHARGES}_variants > 0)", f"int({DISCHARGES}_variants > 1)"),
+        "split_diagnoses": ("dx", "dx_sequences", "dx_conflicts"),
+        "split_procedures": ("px", "px_sequences", "px_conflicts"),
     }
-    return union_labelled(counts, "check_name")
+    amounts = {name: (f"{file}_copies", f"{file}_variants", *own) for name, (file, *own) in keys.items()}
+    sums = [F.array(*[or_default(F.sum(F.expr(one)), 0) for one in own]).alias(name) for name, own in amounts.items()]
+    checks = {name: surplus_counts(*[F.col(name)[place] for place in range(len(own))]) for name, own in amounts.items()}
+    return encounters.agg(*sums).select(stack("check_name", checks))
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
