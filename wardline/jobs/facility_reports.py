@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.functions.values import flag
 from wardline.jobs import report_steps as steps
 from wardline.operators.columns import union_labelled
 from wardline.operators.joins import broadcast_if_small, lookup_join
@@ -46,7 +47,7 @@ def bundle_path(release: Release, facility_name: str) -> str:
 
 
 def _dashboard_tables(draft: Draft, inputs: Mapping[str, DataFrame], settings: ReportSettings) -> dict[str, DataFrame]:
-    """The 14 tables for all facilities together, with every step's findings reported to the draft."""
+    """The tables for all facilities, but for those of single infections. Findings are reported to the draft."""
     hospitals, benchmarks, counts = inputs["hospitals"], inputs["peer_benchmarks"], inputs["infection_counts"]
     sheets = {name: inputs[name] for name in SHEETS}
     titles = trends.metric_titles(inputs["code_lookups"])
@@ -79,7 +80,6 @@ def _dashboard_tables(draft: Draft, inputs: Mapping[str, DataFrame], settings: R
         "current_quarter_benchmarks": current_quarter,
         "facility_details": hospitals.select(*FACILITY_COLUMNS, "fac_id", "benchmark_class", "quarters_available"),
         "hai_report": infection_report,
-        **{f"hai_{code}": infection_report.where(F.col("metric_code") == code) for code in INFECTION_CODES},
     }
 
 
@@ -101,10 +101,15 @@ def build_bundles(
     tables = _dashboard_tables(draft, inputs, settings)
     # The roster's own row gives a facility without any results its folder too.
     rows = union_labelled({**tables, "roster": names.select("facility_name")}, "table_name")
-    folder = folder_columns()
+    # A row of the infection report also belongs to the table of its own infection.
+    table_name, code = F.col("table_name"), F.col("metric_code")
+    is_infection = (table_name == "hai_report") & code.isin(*INFECTION_CODES)
+    table_names = F.slice(F.array(table_name, F.concat(F.lit("hai_"), code)), 1, 1 + flag(is_infection))
+    rows, folder = rows.withColumn("table_name", F.explode(table_names)), folder_columns()
     rows = rows.join(broadcast_if_small(names.withColumns(folder)), "facility_name")
     draft.write("bundles", rows.hint("rebalance", "facility"), partition_by=list(folder))
-    draft.report(bundle_tables={name: table.columns for name, table in tables.items()})
+    layouts = {name: table.columns for name, table in tables.items()}
+    draft.report(bundle_tables=layouts | {f"hai_{infection}": layouts["hai_report"] for infection in INFECTION_CODES})
     return draft.publish()
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wardline.functions.values import is_malformed, or_default, parse_number
@@ -16,7 +16,7 @@ from wardline.plans.reporting.catalog import COHORTS, ReportSettings
 from wardline.sources.delimited import COMMA, write_delimited
 from wardline.sources.releases import Draft
 from wardline.sources.tables import FACILITY_MEASURES, INFECTION_MEASURES, QUARTERLY_MEASURES
-from wardline.workspace import run_together
+from wardline.workspace import run_together, stage
 
 
 def write_check_extract(draft: Draft, name: str, df: DataFrame) -> None:
@@ -59,16 +59,18 @@ def _expected_cohort_rows(facts: DataFrame, titles: DataFrame) -> dict[str, int]
 
 
 def scaffold_step(draft: Draft, facts: DataFrame, titles: DataFrame) -> DataFrame:
-    """The trend scaffold, checked to hold each parent row once per cohort; untitled codes are reported."""
-    scaffold, code = trends.trend_scaffold(facts, titles), F.col("metric_code")
+    """The stored trend scaffold, checked to hold each parent row once per cohort; untitled codes are reported."""
+    code, seen = F.col("metric_code"), Observation()
     # The scaffold holds only the codes of the catalog, so this set is small.
     untitled = F.sort_array(F.collect_set(F.when(F.isnull("metric_description"), code)))
-    figures = {parent: F.count_if(code.isin(*cohorts)) for parent, cohorts in COHORTS.items()}
-    found, expected = run_together(
+    figures = [F.count_if(code.isin(*cohorts)).alias(parent) for parent, cohorts in COHORTS.items()]
+    figures += [F.count("*").alias("rows"), untitled.alias("codes_without_description")]
+    scaffold, expected = run_together(
         draft.spark,
-        lambda: totals(scaffold, {"rows": F.count("*"), "codes_without_description": untitled, **figures}),
+        lambda: stage(trends.trend_scaffold(facts, titles).observe(seen, *figures), "scaffold"),
         lambda: _expected_cohort_rows(facts, titles),
     )
+    found = seen.get
     cohort_rows = {parent: found.pop(parent) for parent in COHORTS}
     reconcile_counts(cohort_rows, expected)
     draft.report(scaffold={**found, "cohort_rows": cohort_rows})
