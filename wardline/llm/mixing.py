@@ -52,9 +52,10 @@ class Targets:
     they have, or what the ceilings leave of ``total_tokens``. Those with ``weights`` get that share of
     it, and the others share the rest by their supply to the power ``flattening``.
 
-    A wanted domain gets at most ``max_rate`` times what its own documents hold of it, and its shortfall
-    goes to the others. Its own are those whose likeliest domain it is, the first by name in a tie.
-    Weights of domains without such documents, or unknown to the classifier, are dropped.
+    A wanted domain gets at most ``max_rate`` times what its own documents hold of it, plus what comes
+    along with other documents; its shortfall goes to the other domains. Its own documents are those whose
+    likeliest domain it is, the first by name in a tie. Weights of domains without any, or unknown to the
+    classifier, are dropped.
     """
 
     weights: Mapping[str, float] = field(default_factory=dict)
@@ -87,7 +88,8 @@ class Targets:
             total = self.size * supply[~tolerated].sum()
         else:
             total = self.total_tokens * (1 - ceilings.sum())
-        wanted = _share_out(total, shares, self.max_rate * own)
+        usual_rate = min(total / (supply[~tolerated].sum() or 1), self.max_rate)
+        wanted = _share_out(total, shares, self.max_rate * own + usual_rate * (supply - own))
         return wanted + ceilings * wanted.sum() / (1 - ceilings.sum())
 
 
