@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -97,35 +96,49 @@ def quarantine_step(draft: Draft, assembly: split.Assembly) -> DataFrame:
     return draft.store("quarantine", assembly.rejected_rows())
 
 
-def _encounter_reports_step(draft: Draft, assembly: split.Assembly) -> None:
-    def percent_matched(label: str) -> Column:
-        sums = [F.sum(F.when(F.col("family") == label, F.col(name))) for name in ("matched", "discharges")]
-        return percent(*sums).alias(label)
-
-    submission, shares = assembly.submission, Observation()
+def _file_reports_step(draft: Draft, submission: split.SplitSubmission) -> DataFrame:
+    """Store the reports on each file by itself, and return the children's tallies."""
+    tallies = checkpoint(split.child_tallies(submission))
     draft.write_all(
         {
-            "duplicates": submissions.split_duplicate_counts(assembly.encounters),
-            "coverage": assembly.coverage().observe(shares, *map(percent_matched, split.EXPECTED_COVERAGE)),
-            "repeated_keys": assembly.records_per_key().where("records > 1"),
             "attribute_values": value_counts(submission.discharges, ATTRIBUTES),
             "discharge_dates": describe_dates(submission.headers, parse_date("disdate")),
+            "sequence_profile": split.sequence_profile(tallies),
+            "poa_values": split_checks.poa_values(tallies),
         }
     )
-    draft.report(percent_with_children=shares.get, expected_percent=split.EXPECTED_COVERAGE)
+    return tallies
+
 
+def _encounter_reports_step(draft: Draft, assembly: split.Assembly, tallies: DataFrame) -> None:
+    def percent_matched(label: str) -> Column:
+        sums = [F.sum(F.when(F.col("family") == label, F.col(name))) for name in ("matched", "discharges")]
+        return percent(*sums).alias(label)
 
-def _child_reports_step(draft: Draft, assembly: split.Assembly) -> None:
-    tallies, failures = checkpoint(split.child_tallies(assembly.submission)), Observation()
+    shares, failures = Observation(), Observation()
     checks = split_checks.provider_summary(tallies, assembly.records_per_key())
     draft.write_all(
         {
-            "sequence_profile": split.sequence_profile(tallies),
-            "poa_values": split_checks.poa_values(tallies),
+            "duplicates": submissions.split_duplicate_counts(assembly.encounters),
+            "coverage": assembly.coverage().observe(shares, *map(percent_matched, split.EXPECTED_COVERAGE)),
+            "repeated_keys": assembly.records_per_key().where("records > 1"),
             "provider_checks": checks.observe(failures, F.count_if(~F.col("passed")).alias("providers_failing_checks")),
         }
     )
-    draft.report(**failures.get)
+    draft.report(percent_with_children=shares.get, expected_percent=split.EXPECTED_COVERAGE, **failures.get)
+
+
+def _assemble_step(draft: Draft, tables: Mapping[str, DataFrame]) -> None:
+    submission = split.SplitSubmission.of(*map(null_missing, tables.values())).staged()
+    assembly, tallies = run_together(
+        draft.spark, lambda: split.Assembly.of(submission), lambda: _file_reports_step(draft, submission)
+    )
+    run_together(
+        draft.spark,
+        lambda: _write_records(draft, assembly.records()),
+        lambda: quarantine_step(draft, assembly),
+        lambda: _encounter_reports_step(draft, assembly, tallies),
+    )
 
 
 def assemble_split(
@@ -139,14 +152,11 @@ def assemble_split(
     sources = {"split_discharges": discharges, "split_diagnoses": diagnoses, "split_procedures": procedures}
     tables = {name: read_raw(spark, source, name) for name, source in sources.items()}
     draft = open_release(spark, output).draft()
-
-    def assemble_and_check() -> None:
-        assembly = split.Assembly.of(split.SplitSubmission.of(*map(null_missing, tables.values())))
-        reports = (quarantine_step, _encounter_reports_step, _child_reports_step)
-        steps = [partial(step, draft, assembly) for step in reports]
-        run_together(spark, lambda: _write_records(draft, assembly.records()), *steps)
-
-    run_together(spark, assemble_and_check, lambda: draft.write("column_profile", submissions.profile_tables(tables)))
+    run_together(
+        spark,
+        lambda: _assemble_step(draft, tables),
+        lambda: draft.write("column_profile", submissions.profile_tables(tables)),
+    )
     if spark.read.text(draft.path(ENCOUNTER_FILE)).first().value != PIPE.join(FLAT_COLUMNS):
         raise CheckFailed("the assembled file does not have the columns of the standard layout")
     return draft.publish()

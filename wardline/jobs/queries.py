@@ -71,7 +71,7 @@ def split_submission_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the diagnosis and procedure rows that cannot be assembled, and return them with their reasons."""
-    return run_step(spark, intake.quarantine_step, Assembly.of(load_split_submission(spark, data_dir)))
+    return run_step(spark, intake.quarantine_step, Assembly.of(load_split_submission(spark, data_dir).staged()))
 
 
 def _review(spark: SparkSession, data_dir: str, rules: ReviewRules) -> Release:

@@ -34,6 +34,9 @@ FILLED_POA = ("Y", "1")
 
 DISCHARGES = "discharges"
 
+# Spark's sorts compare the start of the first key cheaply, and encounter numbers tie far less often than providers.
+_SORTED_KEY = ENCOUNTER_KEY[::-1]
+
 
 def all_children(diagnoses: DataFrame, procedures: DataFrame) -> DataFrame:
     """Diagnoses and procedures in one shape, told apart by ``family``."""
@@ -99,7 +102,7 @@ def encounter_table(submission: SplitSubmission) -> DataFrame:
     texts, and those with different rows. Children are reduced to one row per sequence before they are
     gathered, so a much-used key gathers little more than the layout has slots.
     """
-    sequences = submission.children.groupBy(*ENCOUNTER_KEY, "family", "sequence_text").agg(
+    sequences = submission.children.groupBy(*_SORTED_KEY, "family", "sequence_text").agg(
         F.min("code").alias("code"),
         F.min("detail").alias("detail"),
         F.sum("copies").alias("copies"),
@@ -121,7 +124,7 @@ def encounter_table(submission: SplitSubmission) -> DataFrame:
     for label in EXPECTED_COVERAGE:
         figures |= {f"{label}_sequences": total(label, F.lit(1)), f"{label}_conflicts": total(label, contested)}
         figures[label] = total(label, F.isnotnull("claim")) > 0
-    encounters = union_by_name([sequences, discharges]).groupBy(*ENCOUNTER_KEY)
+    encounters = union_by_name([sequences, discharges]).groupBy(*_SORTED_KEY)
     encounters = encounters.agg(*[figure.alias(name) for name, figure in figures.items()])
 
     def is_disputed(own: Column, place: Column) -> Column:
@@ -142,7 +145,7 @@ def _is_troubled() -> Column:
 
 @dataclass(frozen=True)
 class Assembly:
-    """A stored submission and its stored ``encounter_table``, with the two sizes that decide how they are joined."""
+    """A submission and its stored ``encounter_table``, with the two sizes that decide how they are joined."""
 
     submission: SplitSubmission
     encounters: DataFrame
@@ -151,8 +154,8 @@ class Assembly:
 
     @classmethod
     def of(cls, submission: SplitSubmission) -> Assembly:
-        """Store both. The sizes are measured while the table is written."""
-        submission, sizes = submission.staged(), Observation()
+        """Store the table of a submission, best a ``staged`` one, and measure the sizes while it is written."""
+        sizes = Observation()
         size = F.octet_length(F.to_json(F.struct(*ENCOUNTER_KEY, "records", "disputed")))
         encounters = encounter_table(submission).observe(
             sizes,
