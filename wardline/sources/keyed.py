@@ -20,7 +20,7 @@ from wardline.operators.columns import union_by_name
 from wardline.operators.joins import matched_rows
 from wardline.sources import files
 from wardline.sources.releases import Draft, Release
-from wardline.workspace import configured, stage
+from wardline.workspace import checkpoint, configured
 
 PAGE_ROWS = 64
 ROW_GROUP_BYTES = 2**21
@@ -62,9 +62,9 @@ class KeyedTable:
     def _appended_rows(self, release: Release) -> int:
         return release.tables.get(self.name, {}).get("appended_rows", 0)
 
-    def append(self, draft: Draft, rows: DataFrame) -> DataFrame:
-        """Add rows, and return them as stored. They are counted first, so they should be cheap to compute."""
-        earlier, count = self._appended_rows(draft), rows.count()
+    def append(self, draft: Draft, rows: DataFrame, at_most: int | None = None) -> DataFrame:
+        """Add rows, and return them as stored. They are counted first, unless ``at_most`` says about how many."""
+        earlier, count = self._appended_rows(draft), rows.count() if at_most is None else at_most
 
         def write(df: DataFrame, path: str) -> None:
             self._write(df, path, count if df is rows else df.count())
@@ -93,7 +93,7 @@ class KeyedTable:
         return union_by_name([unsorted, *map(scan, batched(sorted(hashes), HASHES_PER_SCAN))])
 
     def fetch(self, release: Release, load: DataFrame) -> DataFrame:
-        """The stored rows whose key ``load`` has, kept in the shared folder. Runs jobs.
+        """The stored rows whose key ``load`` has, as a checkpoint. Runs jobs.
 
         A load with so many keys that it would touch most pages, or with more than ``MAX_SOUGHT_KEYS``,
         scans the table instead and gets the same rows.
@@ -102,4 +102,4 @@ class KeyedTable:
         hashes = [row[_HASH] for row in load.select(self._hash()).distinct().take(most + 1)]
         stored = self._seek(release, hashes) if len(hashes) <= most else release.read(self.name)
         with configured(release.spark, _LISTED_VALUES, HASHES_PER_SCAN):
-            return stage(matched_rows(stored, load, self.keys), f"known-{self.name}")
+            return checkpoint(matched_rows(stored, load, self.keys))

@@ -24,7 +24,7 @@ from wardline.plans.encounters import has_key
 from wardline.plans.review.tables import diagnosis_long
 from wardline.sources.encounters import LINEAGE_COLUMNS
 from wardline.sources.keyed import KeyedTable
-from wardline.sources.releases import Draft, Release
+from wardline.sources.releases import Draft, Release, open_release
 from wardline.sources.tables import SCHEMAS
 from wardline.streaming.deliveries import LiveTable, StreamOutput, read_arrivals
 from wardline.workspace import run_together
@@ -84,9 +84,11 @@ def _sum_adjustments(adjustments: DataFrame) -> DataFrame:
 
 def _adjust_totals(draft: Draft, rows: DataFrame) -> None:
     """Add what the delivered encounters contribute now, and take back what they contributed before."""
-    known = _newest(_CONTRIBUTIONS.fetch(draft, rows)) if draft.number > 1 else None
-    delivered = _CONTRIBUTIONS.append(draft, _newest(rows))
-    signed = {1: delivered} if known is None else {1: _newest(delivered.union(known)), -1: known}
+    delivered = _CONTRIBUTIONS.append(draft, _newest(rows), at_most=rows.count())
+    signed = {1: delivered}
+    if draft.number > 1:
+        known = _newest(_CONTRIBUTIONS.fetch(open_release(draft.spark, draft.root, draft.number - 1), delivered))
+        signed = {1: _newest(delivered.union(known)), -1: known}
     # Decimals cancel exactly, so a huge mistaken charge leaves no trace once it is corrected. The
     # little that a decimal cannot hold is carried beside it.
     exact = or_default(F.col("charges").try_cast("decimal(24, 6)"), 0)

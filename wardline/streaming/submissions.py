@@ -18,7 +18,7 @@ from wardline.plans.intake.legacy import recode_records, submitted_records
 from wardline.sources.keyed import KeyedTable
 from wardline.sources.releases import Draft
 from wardline.streaming.deliveries import StreamOutput
-from wardline.workspace import stage
+from wardline.workspace import checkpoint
 
 DISCHARGE_COLUMNS = (*ENCOUNTER_KEY, "admdate", "disdate")
 
@@ -48,7 +48,7 @@ def _emit_matches(draft: Draft, delivered: DataFrame) -> None:
 
     Of both stored tables, only the delivery's own encounters are fetched.
     """
-    new = _ARRIVED.append(draft, delivered.distinct())
+    new = _ARRIVED.append(draft, delivered.distinct(), at_most=delivered.count())
     arrived = _ARRIVED.fetch(draft, new) if draft.number > 1 else new
     hot = hot_keys(arrived, ENCOUNTER_KEY)
     pairs = union_by_name(
@@ -60,7 +60,7 @@ def _emit_matches(draft: Draft, delivered: DataFrame) -> None:
     ).distinct()
     if draft.number > 1:
         matches = unmatched_rows(matches, _MATCHES.fetch(draft, new), matches.columns)
-    _MATCHES.append(draft, stage(matches, "new-matches"))
+    _MATCHES.append(draft, checkpoint(matches))
 
 
 def match_procedures(discharges: DataFrame, procedures: DataFrame, output: StreamOutput) -> list[StreamingQuery]:
