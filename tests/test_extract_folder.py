@@ -57,6 +57,7 @@ def test_text_is_read_once_and_each_file_has_its_own_counts(spark, tmp_path):
         "long.txt": b"a|b\n5|6|\n7|8|9|0\n1|2\n",
         "open.txt": b'a|b\n5|"6\n',
         "not packed.txt.gz": b"a|b\n1|2\n",
+        "cut short.txt.gz": gzip.compress(b"a|b\n" + b"".join(b"%d|x\n" % number for number in range(99_999)))[:-99],
     }
     deliver(tmp_path, contents)
     patterns = [TextSource(f"{tmp_path}/{name[:4]}*") for name in contents]
@@ -64,9 +65,10 @@ def test_text_is_read_once_and_each_file_has_its_own_counts(spark, tmp_path):
     for name in contents:
         (tmp_path / name).write_bytes(b"")
     counts = [(file.records, file.long_records, file.short_records, file.open_quotes) for (file,) in scan.files]
-    assert counts == [(2, 0, 1, 0), (1, 0, 0, 0), (3, 2, 0, 0), (1, 0, 0, 1), (0, 0, 0, 0)]
+    assert counts == [(2, 0, 1, 0), (1, 0, 0, 0), (3, 2, 0, 0), (1, 0, 0, 1), (0, 0, 0, 0), (0, 0, 0, 0)]
     faults = scan.faults(["a"])
     assert [faults[source].outcome for source in (2, 3, 4)] == ["bad_records", "bad_records", "bad_header"]
+    assert faults[5].reason == "cannot be read to its end"
     readable = rows(scan.rows(without=faults), SOURCE, RECORD_NO, "a", "b")
     assert readable == [(0, 1, "1", "x|y"), (0, 2, "2", None), (1, 1, "4", "3")]
 
@@ -106,7 +108,7 @@ def test_unreadable_extracts_are_set_aside_whole_and_a_rerun_loads_the_mended_on
 
     deliver(inbox, {"month-3/more/long.txt": b"pcn|mrn\nD|m\n", "extract 1.txt": b"pcn\nK\n"})
     release = load()
-    assert (release.figures["loaded"], release.figures["unchanged"]) == (2, 5)
+    assert (release.figures["loaded"], release.figures["unchanged"]) == (2, 2)
     stored[2:] = [(1, 1, "K", None), (3, 1, "C", "m"), (3, 2, "D", "m")]
     assert rows(release.read(TABLE), "batch_no", "line_id", "pcn", "mrn") == stored
     assert rows(release.read(OUTCOMES).where("outcome = 'loaded'"), "batch_no") == [(-2,), (1,), (3,), (6,)]

@@ -37,10 +37,10 @@ def _write_pieces(spark: SparkSession, parts: str, folder: str) -> dict[str, int
     flat = delimited.read_written(spark, parts, delimited.text_schema(FLAT_COLUMNS))
     place = [F.col("_metadata.file_name").alias("part"), F.monotonically_increasing_id().alias("row")]
     lines = flat.select(*place, delimited.delimited_line(FLAT_COLUMNS).alias("line"))
-    lines = lines.sortWithinPartitions("part", "row").drop("row")
     seen, breaks = Observation(), or_default(F.sum(count_of(F.col("line"), "\n")), 0)
     lines = lines.observe(seen, F.count("*").alias("records"), breaks.alias("breaks"))
-    lines.write.partitionBy("part").text(folder, compression="none", lineSep="\n")
+    in_order = lines.sortWithinPartitions("part", "row").drop("row")
+    in_order.write.partitionBy("part").text(folder, compression="none", lineSep="\n")
     return seen.get
 
 

@@ -14,8 +14,10 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
-from itertools import accumulate, chain
+from itertools import accumulate, chain, pairwise, starmap
+from urllib.parse import urlsplit
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +49,9 @@ SOURCE, RECORD_NO, OVERALL_NO = "_source", "_record_no", "_overall_no"
 # The files have just been listed, so Spark need not start a job to list them again.
 _LISTED_BY_DRIVER = ("spark.sql.sources.parallelPartitionDiscovery.threshold", 10_000)
 
+# How Spark reports a file that is cut short, badly packed or beyond parsing, as opposed to a failure of the storage.
+_DAMAGED_FILE = r"(?s)FAILED_READ_FILE.*? file (\S+)\.\s.*(?:Decompressor|BZip2|TextParsingException)"
+
 
 @dataclass(frozen=True)
 class TextSource:
@@ -86,12 +91,15 @@ class TextFile:
     open_quotes: int = 0
     swallowed_lines: int = 0
     most_fields: int = 0
+    is_damaged: bool = False
 
     def fault(self, required: Iterable[str], pad_multiline: bool = False) -> Fault | None:
         """The first thing wrong with the file. A short line is padded; a short multi-line record only on request."""
         path, width = self.stored.path, len(self.header)
         if absent := [name for name in required if name not in self.header]:
             return Fault(path, BAD_HEADER, f"lacks the required columns {', '.join(absent)}")
+        if self.is_damaged:
+            return Fault(path, BAD_RECORDS, "cannot be read to its end")
         if self.open_quotes:
             reason = f"has {self.open_quotes} lines with a quoted value that does not end at a separator"
             return Fault(path, BAD_RECORDS, f"{reason}; if values hold line breaks, read it as multiline")
@@ -167,7 +175,7 @@ def _all_records(spark: SparkSession, text_files: Sequence[TextFile]) -> DataFra
     """The ``fields`` of every record, headers included. Files that can share a reader do, whatever their columns."""
     readers = defaultdict(set)
     for file in text_files:
-        if file.header:
+        if file.header and not file.is_damaged:
             shape = (len(file.header), file.line_end) if file.source.multiline else ()
             readers[file.source.separator, shape].add(files.literal_path(file.stored.path))
     with configured(spark, *_LISTED_BY_DRIVER):
@@ -196,6 +204,21 @@ def _aligned(spark: SparkSession, text_files: Sequence[TextFile], columns: Seque
     )
 
 
+def _stage_undamaged(spark: SparkSession, text_files: list[TextFile], columns: Sequence[str]) -> DataFrame:
+    """Store the aligned records. A file whose content stops the scan is marked in the list, and the scan repeated."""
+    while True:
+        try:
+            return stage(_aligned(spark, text_files, columns), "scanned-text")
+        except Py4JJavaError as error:
+            failed = re.search(_DAMAGED_FILE, str(error))
+            path = failed and urlsplit(failed[1]).path
+            damaged = [number for number, file in enumerate(text_files) if urlsplit(file.stored.uri).path == path]
+            if not damaged:
+                raise
+            for number in damaged:
+                text_files[number] = replace(text_files[number], is_damaged=True)
+
+
 def _splits(records: DataFrame) -> dict[int, list[Row]]:
     """The counts of each file's splits, in their order. There are as many as Spark itself planned for the scan."""
     counts = records.groupBy("file_no", "_split").agg(
@@ -217,7 +240,7 @@ def _splits(records: DataFrame) -> dict[int, list[Row]]:
 
 def _with_counts(file: TextFile, splits: Sequence[Row]) -> TextFile:
     if not splits:
-        if file.header:
+        if file.header and not file.is_damaged:
             raise CheckFailed(f"{file.stored.path} has a header, but the scan found no line in it")
         return file
     summed = ("records", "lines", "long_records", "short_records", "open_quotes", "swallowed_lines")
@@ -232,13 +255,11 @@ class TextScan:
 
     def __init__(self, spark: SparkSession, sources: Sequence[Sequence[TextFile]], columns: Sequence[str]) -> None:
         self._columns = columns
-        self._records = stage(_aligned(spark, list(chain.from_iterable(sources)), columns), "scanned-text")
+        text_files = list(chain.from_iterable(sources))
+        self._records = _stage_undamaged(spark, text_files, columns)
         self._splits = _splits(self._records)
-        self._first_file_nos = list(accumulate(map(len, sources), initial=0))
-        self.files = [
-            [_with_counts(file, self._splits[file_no]) for file_no, file in enumerate(own, start=first)]
-            for own, first in zip(sources, self._first_file_nos)
-        ]
+        self._file_nos = list(starmap(range, pairwise(accumulate(map(len, sources), initial=0))))
+        self.files = [[_with_counts(text_files[no], self._splits[no]) for no in own] for own in self._file_nos]
 
     def faults(self, required: Sequence[str], pad_multiline: bool = False) -> dict[int, Fault]:
         """The worst fault of each source that has any: a header's before a record's, then that of the first file."""
@@ -257,7 +278,7 @@ class TextScan:
         shifts, overall = [], 0
         for source in (source for source in range(len(self.files)) if source not in without):
             earlier = 0
-            for file_no in range(*self._first_file_nos[source : source + 2]):
+            for file_no in self._file_nos[source]:
                 for place, split in enumerate(self._splits[file_no]):
                     headers = int(place == 0)
                     shifts.append((file_no, split["_split"], source, split.first_row + headers, earlier, overall))
