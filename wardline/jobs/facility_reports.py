@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wardline.functions.values import flag
 from wardline.jobs import report_steps as steps
 from wardline.operators.columns import union_labelled
-from wardline.operators.joins import broadcast_if_small, lookup_join
+from wardline.operators.joins import broadcast_if_small, hot_keys, lookup_join
 from wardline.plans.reporting import infections, metrics, trends
 from wardline.plans.reporting.catalog import INFECTION_CODES, ReportSettings
 from wardline.sources.releases import Draft, Release, open_release
@@ -46,6 +46,26 @@ def bundle_path(release: Release, facility_name: str) -> str:
     return f"{release.path('bundles')}/shelf={digest[:2]}/facility={plain}_{digest}"
 
 
+def _quarterly_tables(
+    draft: Draft, sheet: DataFrame, titles: DataFrame, benchmarks: DataFrame, settings: ReportSettings
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The stored facts of the quarterly sheet, their trend table, and the current quarter."""
+    facts = stage(metrics.prepare_quarterly_metrics(sheet, settings.benchmark), "facts")
+    scaffold, hot, current_quarter, _ = run_together(
+        draft.spark,
+        lambda: steps.scaffold_step(draft, facts, titles),
+        lambda: hot_keys(facts, trends.TREND_KEY),
+        lambda: steps.current_quarter_step(draft, facts, benchmarks, settings),
+        lambda: steps.write_check_extract(draft, "trend_facts", trends.trend_facts(facts)),
+    )
+    trend_table, _ = run_together(
+        draft.spark,
+        lambda: steps.trend_step(draft, facts, scaffold, hot),
+        lambda: steps.write_check_extract(draft, "trend_scaffold", scaffold),
+    )
+    return facts, trend_table, current_quarter
+
+
 def _dashboard_tables(draft: Draft, inputs: Mapping[str, DataFrame], settings: ReportSettings) -> dict[str, DataFrame]:
     """The tables for all facilities, but for those of single infections. Findings are reported to the draft."""
     hospitals, benchmarks, counts = inputs["hospitals"], inputs["peer_benchmarks"], inputs["infection_counts"]
@@ -57,21 +77,14 @@ def _dashboard_tables(draft: Draft, inputs: Mapping[str, DataFrame], settings: R
             infections.yearly_sir(counts, settings.infection_quarter), hospitals
         ),
     }
-    four_quarters, facts, infection_report, _ = run_together(
+    (facts, trend_table, current_quarter), four_quarters, infection_report, *_ = run_together(
         draft.spark,
+        lambda: _quarterly_tables(draft, sheets["quarterly_metrics"], titles, benchmarks, settings),
         lambda: steps.facility_sheet_step(draft, sheets["facility_metrics"], settings),
-        lambda: stage(steps.quarterly_sheet_step(draft, sheets["quarterly_metrics"], settings), "facts"),
         lambda: steps.infection_step(draft, counts, titles, hospitals, benchmarks, settings),
+        lambda: steps.quarterly_sheet_step(draft, sheets["quarterly_metrics"], settings),
         lambda: draft.write_all(checks),
     )
-    scaffold = steps.scaffold_step(draft, facts, titles)
-    trend_table, current_quarter, *_ = run_together(
-        draft.spark,
-        lambda: steps.trend_step(draft, facts, scaffold),
-        lambda: steps.current_quarter_step(draft, facts, benchmarks, settings),
-        lambda: steps.write_check_extract(draft, "trend_facts", trends.trend_facts(facts)),
-        lambda: steps.write_check_extract(draft, "trend_scaffold", scaffold),
-    )
     return {
         "facility_quarters": metrics.facility_quarters(facts),
         "performance_matrix": metrics.performance_matrix(four_quarters),
@@ -97,16 +110,19 @@ def build_bundles(
     inputs = {name: (read_raw if name in SHEETS else read_table)(spark, sources[name], name) for name in INPUTS}
     draft = open_period(spark, output, settings.suffix).draft()
     names = (inputs["hospitals"] if roster is None else roster).select("facility_name").dropna().distinct()
-    names = draft.store("roster", names.withColumn("bundle_name", F.concat("facility_name", F.lit(settings.suffix))))
-    tables = _dashboard_tables(draft, inputs, settings)
+    names, folder = names.withColumn("bundle_name", F.concat("facility_name", F.lit(settings.suffix))), folder_columns()
+    tables, folders = run_together(
+        spark,
+        lambda: _dashboard_tables(draft, inputs, settings),
+        lambda: broadcast_if_small(draft.store("roster", names).withColumns(folder)),
+    )
     # The roster's own row gives a facility without any results its folder too.
-    rows = union_labelled({**tables, "roster": names.select("facility_name")}, "table_name")
+    rows = union_labelled({**tables, "roster": draft.read("roster").select("facility_name")}, "table_name")
     # A row of the infection report also belongs to the table of its own infection.
     table_name, code = F.col("table_name"), F.col("metric_code")
     is_infection = (table_name == "hai_report") & code.isin(*INFECTION_CODES)
     table_names = F.slice(F.array(table_name, F.concat(F.lit("hai_"), code)), 1, 1 + flag(is_infection))
-    rows, folder = rows.withColumn("table_name", F.explode(table_names)), folder_columns()
-    rows = rows.join(broadcast_if_small(names.withColumns(folder)), "facility_name")
+    rows = rows.withColumn("table_name", F.explode(table_names)).join(folders, "facility_name")
     draft.write("bundles", rows.hint("rebalance", "facility"), partition_by=list(folder))
     layouts = {name: table.columns for name, table in tables.items()}
     draft.report(bundle_tables=layouts | {f"hai_{infection}": layouts["hai_report"] for infection in INFECTION_CODES})

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -85,11 +85,11 @@ def _expected_trend_rows(facts: DataFrame, scaffold: DataFrame) -> dict[str, int
     return totals(counts, {name: or_default(F.sum(F.expr(rows)), 0) for name, rows in sums.items()})
 
 
-def trend_step(draft: Draft, facts: DataFrame, scaffold: DataFrame) -> DataFrame:
+def trend_step(draft: Draft, facts: DataFrame, scaffold: DataFrame, hot: Mapping[str, int] | None = None) -> DataFrame:
     """The gap-filled trend table. Rows beyond the scaffold's come from facts that were pasted twice."""
     marked, expected = run_together(
         draft.spark,
-        lambda: draft.store("trend_table", trends.trend_table(facts, scaffold)),
+        lambda: draft.store("trend_table", trends.trend_table(facts, scaffold, hot=hot)),
         lambda: _expected_trend_rows(facts, scaffold),
     )
     table = marked.drop("has_fact")

@@ -159,10 +159,18 @@ def measured_join(rows: DataFrame, per_key: DataFrame, on: Sequence[str]) -> Dat
 
 
 def fill_gaps(
-    scaffold: DataFrame, facts: DataFrame, on: Sequence[str], fills: Mapping[str, object], marker: str
+    scaffold: DataFrame,
+    facts: DataFrame,
+    on: Sequence[str],
+    fills: Mapping[str, object],
+    marker: str,
+    hot: Mapping[str, int] | None = None,
 ) -> DataFrame:
-    """Left-join facts to a scaffold and fill only the unmatched rows; a fact's own nulls stay."""
-    hot = hot_keys(facts, on)
+    """Left-join facts to a scaffold and fill only the unmatched rows; a fact's own nulls stay.
+
+    ``hot`` takes the ``hot_keys`` of the facts if they are known already.
+    """
+    hot = hot_keys(facts, on) if hot is None else hot
     facts = never_broadcast(facts)
     if hot:
         is_hot = _key_text(on).isin(*hot)

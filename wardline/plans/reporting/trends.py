@@ -63,13 +63,16 @@ def trend_facts(facts: DataFrame) -> DataFrame:
     return facts.select(*TREND_KEY, *TREND_VALUES)
 
 
-def trend_table(facts: DataFrame, scaffold: DataFrame, on: Sequence[str] = TREND_KEY) -> DataFrame:
+def trend_table(
+    facts: DataFrame, scaffold: DataFrame, on: Sequence[str] = TREND_KEY, hot: Mapping[str, int] | None = None
+) -> DataFrame:
     """The scaffold with its facts, and zeros where there are none; ``has_fact`` tells them apart.
 
     By default the title is part of the key, so a fact whose title differs from the code list's shows
     as a gap. ``lost_facts`` finds those; leave ``metric_description`` out of ``on`` to keep them.
+    ``hot`` is as in ``fill_gaps``.
     """
-    filled = fill_gaps(scaffold.select(*TREND_KEY), facts.select(*on, *TREND_VALUES), on, GAP_FILLS, "has_fact")
+    filled = fill_gaps(scaffold.select(*TREND_KEY), facts.select(*on, *TREND_VALUES), on, GAP_FILLS, "has_fact", hot)
     lookup_key = F.concat("metric_code", "year_quarter").alias("lu_key")
     return filled.select(lookup_key, *TREND_KEY, *TREND_VALUES, "has_fact")
 
