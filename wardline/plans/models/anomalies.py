@@ -19,9 +19,6 @@ from wardline.workspace import checkpoint
 VOLUME_DRIFT = 0.1
 SHARE_DRIFT = 0.05
 
-# Extracts overlap, so the rows of a provider's other deliveries hold each stay about twice.
-OVERLAP = 2
-
 # An extract covers the months that have at least this share of the rows of its busiest; the rest came late.
 COVERED_SHARE = 1 / 3
 
@@ -79,7 +76,7 @@ def _extract_lengths(months: DataFrame) -> DataFrame:
     )
 
 
-def _volume_scores(sizes: DataFrame, lengths: DataFrame) -> DataFrame:
+def _volume_scores(sizes: DataFrame, lengths: DataFrame, overlap: float) -> DataFrame:
     """Each delivery's rows against the provider's own median rows per month, absent deliveries included."""
     provider = Window.partitionBy("provnum")
     sent = sizes.join(lengths, "batch_no").select(
@@ -93,7 +90,7 @@ def _volume_scores(sizes: DataFrame, lengths: DataFrame) -> DataFrame:
     due = sent.withColumn("turn", F.explode(F.sequence("sent", F.col("next") - 1))).join(lengths, "turn")
     rows, expected = F.col("row_count"), F.greatest("expected_rows", F.lit(0.5))
     # What is expected of a long extract is itself uncertain if it comes from a few short ones.
-    guesswork = OVERLAP * F.col("months") / F.greatest(F.col("all_months") - F.col("months"), F.lit(1))
+    guesswork = overlap * F.col("months") / F.greatest(F.col("all_months") - F.col("months"), F.lit(1))
     score = F.signum(rows - expected) * F.sqrt(_deviance(rows, expected) / (1 + guesswork + VOLUME_DRIFT**2 * expected))
     due = due.selectExpr("*", "IF(turn = sent, rows_sent, 0) AS row_count", "monthly_rows * months AS expected_rows")
     return due.select(*_DELIVERY, "row_count", "expected_rows", score.alias("volume_score"))
@@ -119,13 +116,13 @@ def _trait_cells(tallies: DataFrame, sizes: DataFrame) -> DataFrame:
     return regular.withColumn("median_share", median).unionByName(rare)
 
 
-def _share_scores(cells: DataFrame) -> DataFrame:
+def _share_scores(cells: DataFrame, overlap: float) -> DataFrame:
     """Each delivery's most unusual trait of fill and of code mix, against the provider's other deliveries."""
     share, others = F.expr("rows / row_count"), F.expr("(trait_rows - rows) / other_rows")
     # One faulty delivery spoils the others' joint share, and the median is erratic for small
     # deliveries. Any share between the two therefore counts as usual.
     cells = cells.withColumn("usual_share", F.sort_array(F.array(share, others, "median_share"))[1])
-    here, elsewhere, usual_share = F.col("row_count"), F.col("other_rows") / OVERLAP, F.col("usual_share")
+    here, elsewhere, usual_share = F.col("row_count"), F.col("other_rows") / overlap, F.col("usual_share")
     pooled = (here * share + elsewhere * usual_share) / (here + elsewhere)
     deviance = sum(
         size * (_deviance(part, pooled) + _deviance(1 - part, 1 - pooled))
@@ -147,18 +144,19 @@ def _share_scores(cells: DataFrame) -> DataFrame:
     )
 
 
-def score_deliveries(extracts: DataFrame, threshold: float = 4.0) -> DataFrame:
+def score_deliveries(extracts: DataFrame, threshold: float = 4.0, overlap: float = 2) -> DataFrame:
     """One row per provider and extract since its first, with signed scores for volume, fill and code mix.
 
     Fill covers every layout column. ``reasons`` names the aspects whose score exceeds ``threshold`` in size.
+    ``overlap`` is the number of deliveries in which a stay usually comes; such repeats are no further evidence.
     """
     traits = extracts.select(*_DELIVERY, _traits().alias(*_TRAIT)).where(F.isnotnull("trait"))
     tallies = traits.groupBy(*_DELIVERY, *_TRAIT).agg(F.count("*").alias("rows"))
     tallies = checkpoint(tallies.unionByName(_filled_slots(extracts)))
     months = tallies.where("aspect = 'volume'")
     sizes = months.groupBy(*_DELIVERY).agg(F.sum("rows").alias("row_count"))
-    volumes = _volume_scores(sizes, checkpoint(_extract_lengths(months)))
-    scored = lookup_join(volumes, _share_scores(_trait_cells(tallies.where("aspect != 'volume'"), sizes)))
+    volumes = _volume_scores(sizes, checkpoint(_extract_lengths(months)), overlap)
+    scored = lookup_join(volumes, _share_scores(_trait_cells(tallies.where("aspect != 'volume'"), sizes), overlap))
     alarms = [F.when(F.abs(f"{aspect}_score") > threshold, aspect) for aspect in ("volume", "fill", "mix")]
     reasons = F.nullif(F.concat_ws(", ", *alarms), F.lit(""))
     return scored.withColumns({"reasons": reasons, "anomalous": reasons.isNotNull()})

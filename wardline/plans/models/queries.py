@@ -15,4 +15,4 @@ def anomalous_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomalous_monthly_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every provider's monthly file, flagged if its volume, fill rates or code mix is unusual for it."""
-    return score_deliveries(load_extracts(spark, data_dir, "monthly_deliveries"))
+    return score_deliveries(load_extracts(spark, data_dir, "monthly_deliveries"), overlap=1)
