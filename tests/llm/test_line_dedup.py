@@ -111,6 +111,21 @@ def test_verification_counts_characters_and_is_exact_at_the_threshold(spark, sim
     assert {row.shared for row in similarity.verified(pairs).collect()} == {"4 of 5", "4 of 5, wide"}
 
 
+def test_verification_equals_plain_sets_for_local_edits_of_plain_and_repetitive_lines(spark, similarity):
+    chance, rows = random.Random(0), []
+    for number in range(3_000):
+        line = prose(60, number, chance.choice(["ab", "abcdefgh", "aé漢😀"]))[: chance.randrange(1, 250)]
+        line = edit = chance.choice(["", "-" * 200]) + line
+        for _ in range(chance.randrange(3)):
+            place = chance.choice([0, len(edit), chance.randrange(len(edit))])
+            edit = edit[:place] + "xy"[: chance.randrange(3)] * chance.randrange(9) + edit[place + number % 9 :] or "x"
+        rows.append((number, line, edit))
+    sets = [[{text[start : start + 8] for start in range(max(len(text) - 7, 1))} for text in row[1:]] for row in rows]
+    similar = [(number,) for number, (one, other) in enumerate(sets) if 5 * len(one & other) >= 4 * len(one | other)]
+    pairs = spark.createDataFrame(rows, "number int, line string, other_line string").coalesce(2)
+    assert rows_of(similarity.verified(pairs), "number") == in_order(similar) and 300 < len(similar) < 2_700
+
+
 def test_odd_rows(spark, similarity):
     line, other, long_line = prose(12, 1), prose(12, 2), prose(40_000, 3)
     rows = [(None, line), (None, other), (5, f"{line}\n\n{line}"), (5, f"{line}\n\n{line}"), (6, None), (7, "")]

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from wardline.llm.line_similarity import BITMAP_WORDS, LineSimilarity, let
 from wardline.llm.prefix_filter import PrefixFilter
 from wardline.llm.rows import IDENTITY, attach, earliest, identity, text
-from wardline.llm.scratch import Scratch, configured, keep
+from wardline.llm.scratch import Scratch, keep
 from wardline.llm.tiles import TILE, tiled
 from wardline.llm.union_find import union_find, with_root
-from wardline.workspace import checkpoint
+from wardline.workspace import configured
 
 SAMPLED_EVERY = 128
 HOT_SAMPLE_LINES = 8
@@ -74,19 +74,21 @@ def _suspects(docs: DataFrame, hot_buckets: list[int], similarity: LineSimilarit
     return suspects.withColumn("line", F.when(has_company, F.col("line")))
 
 
-def _members(candidates: DataFrame) -> DataFrame:
+def _members(candidates: DataFrame, scratch: Scratch) -> DataFrame:
     """Each bucket's ``pivot``, its node with the most company and then copies, beside each of its other nodes."""
     members = candidates.withColumn("bucket", F.explode("buckets"))
     pivot = F.max(F.struct("company", "copies", "node")).node.alias("pivot")
     pivots = members.groupBy("bucket").agg(pivot, F.count("*").alias("bucket_size"))
-    members = members.select("bucket", "node", "buckets").join(checkpoint(pivots).hint("shuffle_hash"), "bucket")
-    return checkpoint(members.where("node != pivot"))
+    members = members.select("bucket", "node").join(scratch.table(pivots).hint("shuffle_hash"), "bucket")
+    return scratch.table(members.where("node != pivot"))
 
 
 def _verified(pairs: DataFrame, candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The pairs of ``node`` and ``other`` whose full shingle sets reach the threshold."""
-    lines = candidates.select("node", "line").hint("merge")
-    both = pairs.join(lines, "node").join(lines.toDF("other", "other_line"), "other")
+    lines = candidates.select(F.col("node").alias("id"), "line").hint("merge")
+    # The columns are renamed only after the joins, so that both use one shuffle of the lines.
+    both = pairs.join(lines.alias("a"), F.expr("node = a.id")).join(lines.alias("b"), F.expr("other = b.id"))
+    both = both.selectExpr(*pairs.columns, "a.line", "b.line AS other_line")
     return similarity.verified(both).select(*pairs.columns)
 
 
@@ -96,23 +98,26 @@ def _stray_tiles(
     """Tiles in which each stray meets every line of its buckets that can be similar to it."""
     members = members.where("bucket_size > 2").selectExpr("bucket AS group", "node", "pivot")
     members = with_root(with_root(members, roots, "node", "root"), roots, "pivot", "pivot")
-    members = checkpoint(members.selectExpr("group", "node", "root != pivot AS is_stray"))
+    members = scratch.table(members.selectExpr("group", "node", "root != pivot AS is_stray"))
 
     def sets(nodes: DataFrame) -> DataFrame:
         return similarity.sets(candidates.join(nodes.hint("shuffle_hash"), "node"))
 
     prefixes = PrefixFilter(sets, similarity.threshold, BITMAP_TESTS_PER_TILE_ROW)
     sides = prefixes.regroup(members, members.where("is_stray"), scratch)
-    return checkpoint(tiled(*(side.withColumn("weight", F.lit(1)) for side in sides), LINES_PER_BLOCK, LINES_PER_BLOCK))
+    weighed = (side.withColumn("weight", F.lit(1)) for side in sides)
+    return scratch.table(tiled(*weighed, LINES_PER_BLOCK, LINES_PER_BLOCK))
 
 
-def _open_pairs(tiles: DataFrame, roots: DataFrame, candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _open_pairs(
+    tiles: DataFrame, roots: DataFrame, candidates: DataFrame, similarity: LineSimilarity, scratch: Scratch
+) -> DataFrame:
     """The pairs within tiles that could still join two components, as far as their bitmaps tell."""
     lines = candidates.join(tiles.select("node").distinct().hint("shuffle_hash"), "node")
     # Every pair reads every word, and plain columns without nulls are much quicker to read than an array.
     words = {f"word{word}": F.coalesce(F.col("bitmap")[word], F.lit(0)) for word in range(BITMAP_WORDS)}
-    bitmaps = with_root(similarity.bitmaps(lines).withColumns(words).drop("bitmap"), roots, "node", "root")
-    tiles = checkpoint(tiles.join(bitmaps.hint("shuffle_hash"), "node"))
+    bitmaps = with_root(similarity.bitmaps(lines), roots, "node", "root")
+    tiles = scratch.table(tiles.join(bitmaps.hint("shuffle_hash"), "node")).withColumns(words).drop("bitmap")
 
     pairs = tiles.where("is_query").alias("a").join(tiles.where("NOT is_query").alias("b").hint("merge"), list(TILE))
     differing = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in words)
@@ -121,7 +126,7 @@ def _open_pairs(tiles: DataFrame, roots: DataFrame, candidates: DataFrame, simil
     apart = let(F.col("a.root"), lambda root: root != F.col("b.root"))
     ends = [F.struct(f"{side}.node", f"{side}.root") for side in "ab"]
     pairs = pairs.where(possible & apart).select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other"))
-    return checkpoint(pairs.select("one.*", "other.*").toDF("node", "root", "other", "other_root").distinct())
+    return pairs.select("one.*", "other.*").toDF("node", "root", "other", "other_root").distinct()
 
 
 def _surplus_lines(places: DataFrame, suspects: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
@@ -163,11 +168,11 @@ def remove_similar_lines(docs: DataFrame, similarity: LineSimilarity = LineSimil
         with configured(docs.sparkSession, *QUICK_GROUPS):
             suspects = scratch.table(_suspects(docs, _hot_buckets(places, similarity), similarity))
         candidates = suspects.where(F.col("company").isNotNull())
-        members = _members(candidates)
-        to_pivots = checkpoint(members.select("node", F.col("pivot").alias("other")).distinct())
+        members = _members(candidates, scratch)
+        to_pivots = members.select("node", F.col("pivot").alias("other")).distinct()
         roots = union_find(_verified(to_pivots, candidates, similarity), scratch)
         tiles = _stray_tiles(members, roots, candidates, similarity, scratch)
-        further = _verified(_open_pairs(tiles, roots, candidates, similarity), candidates, similarity)
+        further = _verified(_open_pairs(tiles, roots, candidates, similarity, scratch), candidates, similarity)
         roots = union_find(further.select("root", "other_root").toDF("node", "other"), scratch, roots)
         surplus = keep(_surplus_lines(places.drop("line"), suspects, roots, scratch), "surplus-lines")
     return attach(docs, surplus, _without_lines)

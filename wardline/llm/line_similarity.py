@@ -15,54 +15,56 @@ RANKS = 2**29
 BITMAP_WORDS = 32
 PROBES = 9
 
-# A shingle's *span* is its first byte, shifted by this many bits, plus its number of bytes.
-SPAN_BITS = 16
-
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often the lambdas within ``body`` use it."""
     return F.transform(F.array(value), body)[0]
 
 
-def _once(value: Column) -> Column:
-    """A column that Spark does not work out again for each filter and projection that uses it."""
-    return F.explode(F.array(value))
+def _units(line: str, width: int) -> Column:
+    """A line as bytes in which every shingle has the same length, so that cutting one does not walk along the line.
+
+    That is its UTF-16. A line with four-byte characters lists its shingles one after the other instead,
+    with a digest in place of each one that is too long.
+    """
 
+    def listed(encoded: Column) -> Column:
+        def is_start(place: Column) -> Column:
+            return ~F.substring(encoded, place, 1).between(F.lit(b"\xdc"), F.lit(b"\xdf"))
 
-def _units(line: str) -> Column:
-    """A line in UTF-16, where cutting a shingle does not walk along the characters before it."""
-    return F.encode(line, "UTF-16BE")
+        def shingle(start: Column, end: Column) -> Column:
+            own = F.substring(encoded, start, end - start)
+            return F.when(end - start > 2 * width, F.rpad(F.unhex(F.md5(own)), 2 * width, F.lit(b"\0"))).otherwise(own)
 
+        def joined(bounds: Column) -> Column:
+            count = F.greatest(F.size(bounds) - width, F.lit(1))
+            shingles = F.zip_with(F.slice(bounds, 1, count), F.slice(bounds, -count, count), shingle)
+            return F.array_join(shingles.cast("array<string>"), "").cast("binary")
 
-def _spans(line: str, units: Column, width: int) -> Column:
-    """Where each shingle lies in a line's ``units``. Only a line with four-byte characters is searched for that."""
-    size = F.length(units).cast("long")
+        return let(F.filter(F.sequence(F.lit(1), F.length(encoded) + 1, F.lit(2)), is_start), joined)
 
-    def span(start: Column, length: Column) -> Column:
-        return F.shiftleft(start.cast("long"), SPAN_BITS) + length
+    def laid_out(encoded: Column) -> Column:
+        return F.when(F.length(encoded) == 2 * F.length(line), encoded).otherwise(listed(encoded))
 
-    def is_start(place: Column) -> Column:
-        return ~F.substring(units, place.cast("int"), 1).between(F.lit(b"\xdc"), F.lit(b"\xdf"))
+    return let(F.encode(line, "UTF-16BE"), laid_out)
 
-    def uneven(bounds: Column) -> Column:
-        reach = F.least(F.lit(width), F.size(bounds) - 1)
-        starts = F.slice(bounds, 1, F.size(bounds) - reach)
-        return F.transform(starts, lambda start, number: span(start, bounds[number + reach] - start))
 
-    length = F.least(size, F.lit(2 * width))
-    even = F.sequence(span(F.lit(1), length), span(size - length + 1, length), F.lit(2 << SPAN_BITS))
-    bounds = F.filter(F.sequence(F.lit(1), size + 1, F.lit(2)), is_start)
-    return F.when(size == 2 * F.length(line), even).otherwise(let(bounds, uneven))
+def _starts(line: str, units: Column, width: int) -> Column:
+    stride = F.when(F.length(units) > 2 * F.length(line), 2 * width).otherwise(2)
+    return F.sequence(F.lit(1), F.greatest(F.length(units) - 2 * width + 1, F.lit(1)), stride)
 
 
-def _hash_of(units: Column, span: Column) -> Column:
-    start, length = F.shiftright(span, SPAN_BITS).cast("int"), span.bitwiseAND(2**SPAN_BITS - 1).cast("int")
-    return F.xxhash64(F.substring(units, start, length))
+def _hash_at(units: Column, start: Column, width: int) -> Column:
+    return F.xxhash64(F.substring(units, start, 2 * width))
 
 
 def _shingles(line: str, width: int) -> Column:
     """The hashes of a line's shingles."""
-    return let(_units(line), lambda units: F.transform(_spans(line, units, width), lambda span: _hash_of(units, span)))
+
+    def cut(units: Column) -> Column:
+        return F.transform(_starts(line, units, width), lambda start: _hash_at(units, start, width))
+
+    return let(_units(line, width), cut)
 
 
 @dataclass(frozen=True)
@@ -90,12 +92,10 @@ class LineSimilarity:
     def _lowest_ranks(self, nodes: DataFrame) -> DataFrame:
         """Per ``node``, the ``lowest`` rank that its shingles throw into each row of each band, or null for none."""
         units, hashed = F.col("units"), F.col("hash")
-        # The spans are a step of their own, since their lambdas would keep the loop over them out of generated code.
         hashes = (
-            nodes.select("node", "line", _units("line").alias("units"))
-            .select("node", units, _spans("line", units, self.width).alias("spans"))
-            .select("node", units, F.explode_outer("spans").alias("span"))
-            .select("node", _hash_of(units, F.col("span")).alias("hash"))
+            nodes.select("node", "line", _units("line", self.width).alias("units"))
+            .select("node", units, F.explode(_starts("line", units, self.width)).alias("start"))
+            .select("node", _hash_at(units, F.col("start"), self.width).alias("hash"))
         )
         band = F.shiftright(F.shiftrightunsigned(hashed, 48) * self.bands, 16).alias("band")
         throws = hashes.select("node", band, hashed.bitwiseAND(self.band_rows * RANKS - 1).alias("throw"))
@@ -137,16 +137,17 @@ class LineSimilarity:
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The rows whose ``line`` and ``other_line`` are similar by their full sets of shingles."""
         lines = ("line", "other_line")
-        sets = F.struct(*(_shingles(line, self.width).alias(line) for line in lines))
-        pairs = pairs.select(*pairs.drop(*lines).columns, F.inline(F.array(sets)))
-        pairs = pairs.withColumn("common", _once(F.size(F.array_intersect(*lines))))
+        # Generators keep Spark from working these out again for each condition that uses them.
+        shingles = F.struct(*(_shingles(line, self.width).alias(line) for line in lines))
+        pairs = pairs.select(*pairs.drop(*lines).columns, F.inline(F.array(shingles)))
+        pairs = pairs.withColumn("either", F.explode(F.array(F.size(F.array_union(*lines)))))
 
-        def similar(either: Column) -> Column:
-            return self.allows(either + F.col("common"), either - F.col("common"))
+        def similar(count: Callable[[str], Column]) -> Column:
+            sizes = count("line") + count("other_line")
+            return self.allows(sizes, 2 * F.col("either") - sizes)
 
-        # The union has at most all the shingles, less the common ones. That mostly settles it without building it.
-        at_most = F.size("line") + F.size("other_line") - F.col("common")
-        return pairs.where(similar(at_most) | similar(F.size(F.array_union(*lines))))
+        # Counting repeated shingles can only overstate the similarity, and settles most pairs that fail.
+        return pairs.where(similar(F.size) & similar(lambda line: F.size(F.array_distinct(line))))
 
     def bitmaps(self, nodes: DataFrame) -> DataFrame:
         """Each ``node`` with the ``size`` of its set of shingles, and a ``bitmap`` in which each of them flips one bit.

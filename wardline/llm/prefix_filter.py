@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.scratch import Scratch
+from wardline.operators.columns import union_labelled
 
 # A group is crowded once so many of its members must be compared with all the others.
 CROWDED_QUERIES = 128
@@ -53,6 +54,23 @@ class PrefixFilter:
             ranked = shared.select("node", head, F.posexplode(prefix).alias("rank", "shingle"))
             return scratch.table(ranked.selectExpr("node", "shingle", "rank < head AS in_head"))
 
+    def _better_groups(self, prefixes: DataFrame, costs: DataFrame, scratch: Scratch) -> DataFrame:
+        """Each ``node`` whose prefix leads to fewer comparisons than its ``old_cost``, with those ``groups``.
+
+        A shingle has a group for heads and one for the rest of the prefixes. Only a head looks into the second.
+        """
+        sizes = prefixes.groupBy("shingle").agg(F.count_if("in_head").alias("heads"), F.count("*").alias("holders"))
+        offers = prefixes.join(scratch.table(sizes.where("heads > 0")), "shingle").selectExpr(
+            "node",
+            f"if(in_head, holders, heads) + {self.group_cost} AS cost",
+            "array_distinct(array(xxhash64(shingle, true), xxhash64(shingle, NOT in_head))) AS groups",
+        )
+        nodes = offers.unionByName(costs, allowMissingColumns=True).groupBy("node").agg(
+            F.flatten(F.collect_list("groups")).alias("groups"),
+            F.expr("coalesce(sum(cost), 0) < sum(old_cost) AS gains"),
+        )
+        return scratch.table(nodes.where("gains").drop("gains"))
+
     def regroup(self, members: DataFrame, queries: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
         """Members and queries, each a ``group`` and a ``node``, with crowded groups replaced where that saves work.
 
@@ -60,25 +78,19 @@ class PrefixFilter:
         cheaper way, since among true near copies the prefixes are as alike as the buckets.
         """
         members, queries = members.select("group", "node"), queries.select("group", "node")
-        crowded = scratch.table(queries.groupBy("group").count().where(F.col("count") >= CROWDED_QUERIES))
-        if crowded.isEmpty():
+        both = union_labelled({False: members, True: queries}, "is_query")
+        is_query = F.col("is_query")
+        sizes = both.groupBy("group").agg(F.count_if(is_query).alias("queries"), F.count_if(~is_query).alias("size"))
+        crowded, any_crowded = scratch.counted(sizes.where(F.col("queries") >= CROWDED_QUERIES))
+        if not any_crowded:
             return members, queries
-        crowd, asking = (scratch.table(side.join(crowded, "group", "left_semi")) for side in (members, queries))
+        old_cost = F.when(is_query, F.col("size") + self.group_cost).alias("old_cost")
+        crowd = both.join(crowded, "group").select("node", old_cost)
         prefixes = self._shared_prefixes(crowd.select("node").distinct(), scratch)
+        moving = self._better_groups(prefixes, crowd.dropna(), scratch)
 
-        # A shingle has a group for heads and one for the rest of the prefixes. Only a head looks into the second.
-        holders = prefixes.select(F.xxhash64("shingle", "in_head").alias("group"), "node")
-        visited = F.expr("array_distinct(array(xxhash64(shingle, true), xxhash64(shingle, NOT in_head)))")
-        seekers = prefixes.join(asking, "node", "left_semi").select(F.explode(visited).alias("group"), "node")
-        seekers = scratch.table(self._priced(seekers, holders, scratch))
-
-        costs = seekers.union(self._priced(asking, crowd, scratch).withColumn("cost", -F.col("cost")))
-        staying = scratch.table(costs.groupBy("node").agg(F.sum("cost").alias("extra")).where("extra >= 0"))
-        unchanged = queries.join(crowded, "group", "left_anti").unionByName(asking.join(staying, "node", "left_semi"))
-        moved = seekers.drop("cost").join(staying, "node", "left_anti")
-        return members.union(holders), scratch.table(unchanged.unionByName(moved))
-
-    def _priced(self, queries: DataFrame, members: DataFrame, scratch: Scratch) -> DataFrame:
-        """The queries whose group has members, each with the ``cost`` of meeting them."""
-        costs = scratch.table(members.groupBy("group").agg((F.count("*") + self.group_cost).alias("cost")))
-        return queries.join(costs, "group")
+        movers = moving.selectExpr("node", "true AS moves")
+        staying = queries.join(crowded, "group", "left").join(movers, "node", "left")
+        staying = staying.where("size IS NULL OR moves IS NULL").select("group", "node")
+        holders = prefixes.select(F.xxhash64("shingle", "in_head"), "node")
+        return members.union(holders), scratch.table(staying.union(moving.select(F.explode("groups"), "node")))

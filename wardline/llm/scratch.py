@@ -2,27 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from wardline.workspace import scratch_folder, stage
+from wardline.workspace import configured, scratch_folder, stage
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-@contextmanager
-def configured(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
-    """Change a setting of the session for the jobs within the ``with`` block."""
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def _freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark drop a write's shuffle files when it ends, and not at some later garbage collection."""
     return configured(spark, SHUFFLE_CLEANUP, True)
@@ -50,6 +39,11 @@ class Scratch:
             df.write.parquet(path, compression=compression)
         return self._spark.read.schema(df.schema).parquet(path)
 
+    def counted(self, df: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+        """``table``, and how many of its rows meet a condition. That takes no further job."""
+        seen = Observation()
+        return self.table(df.observe(seen, F.count_if(F.expr(condition)).alias("rows"))), seen.get["rows"]
+
     def __enter__(self) -> Scratch:
         return self
 

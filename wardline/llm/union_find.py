@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.scratch import Scratch
-from wardline.workspace import checkpoint
 
 
 def with_root(df: DataFrame, roots: DataFrame, node: str, root: str) -> DataFrame:
     """Put the root of the column ``node`` into the column ``root``; a node that ``roots`` lacks is its own."""
-    lookup = roots.select(F.col("node").alias("_node"), F.col("root").alias("_root")).hint("shuffle_hash")
+    lookup = roots.select(F.col("node").alias("_node"), F.col("root").alias("_root"))
     joined = df.join(lookup, F.col(node) == F.col("_node"), "left")
     return joined.withColumn(root, F.coalesce("_root", node)).drop("_node", "_root")
 
@@ -23,9 +22,9 @@ def _compress_paths(parents: DataFrame, scratch: Scratch) -> DataFrame:
     every self-join squares until that one number fills the memory.
     """
     while True:
-        jumped = scratch.table(with_root(parents, parents, "root", "above"))
+        jumped, moved = scratch.counted(with_root(parents, parents, "root", "above"), "root != above")
         parents = jumped.select("node", F.col("above").alias("root"))
-        if jumped.where(F.col("root") != F.col("above")).isEmpty():
+        if not moved:
             return parents
 
 
@@ -43,9 +42,10 @@ def union_find(links: DataFrame, scratch: Scratch, roots: DataFrame | None = Non
     number. No step gathers a component: minima are aggregated partially, and all joins are between
     stored tables, where Spark splits the partition of a root that many nodes point to.
     """
-    links = checkpoint(_downward(links))
-    while not links.isEmpty():
-        hung = _compress_paths(checkpoint(links.groupBy("node").agg(F.min("other").alias("root"))), scratch)
-        roots = hung if roots is None else checkpoint(with_root(roots, hung, "root", "root").union(hung))
-        links = checkpoint(_downward(with_root(with_root(links, hung, "node", "node"), hung, "other", "other")))
+    links, apart = scratch.counted(_downward(links))
+    while apart:
+        hung = _compress_paths(scratch.table(links.groupBy("node").agg(F.min("other").alias("root"))), scratch)
+        roots = hung if roots is None else scratch.table(with_root(roots, hung, "root", "root").union(hung))
+        between_roots = with_root(with_root(links, hung, "node", "node"), hung, "other", "other")
+        links, apart = scratch.counted(_downward(between_roots))
     return links.toDF("node", "root") if roots is None else roots
