@@ -65,6 +65,16 @@ def test_equals_brute_force_with_crowded_anchors_and_many_shards(spark, monkeypa
     assert outcome(remove_repeated_substrings(documents(spark, rows))) == brute_force(rows)
 
 
+def test_copies_stay_unless_the_index_finds_their_matches(spark, monkeypatch):
+    class Blind(RunLengthIndex):
+        def matching_statistics(self):
+            return ((positions, rows, 0 * matched) for positions, rows, matched in super().matching_statistics())
+
+    monkeypatch.setattr(substring_dedup, "RunLengthIndex", Blind)
+    result = remove_repeated_substrings(documents(spark, [(number, prose(50, "copied")) for number in range(5)]))
+    assert rows_of(result, "removed_spans") == [([],)] * 5
+
+
 def test_odd_rows(spark):
     text, long_text = prose(20, 1), prose(40_000, 2)
     rows = [(None, text), (2, text), (2, text), (2, f"{text} more"), (3, None), (4, ""), (5, f"\0{text}\0")]

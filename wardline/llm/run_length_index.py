@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from wardline.llm.arrays import run_bounds
+from wardline.llm.arrays import ranges, run_bounds
 
 SEPARATOR = 1
 
@@ -45,17 +45,34 @@ def _sort_suffixes(text: np.ndarray) -> np.ndarray:
     return order
 
 
+def _joined(strings: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The strings as one text with a separator after each, and their starts and lengths in it."""
+    lengths = np.fromiter(map(len, strings), dtype=np.int64, count=len(strings))
+    ends = np.cumsum(lengths + 1) - 1
+    text = np.frombuffer(b"\0".join([*strings, b""]), dtype=np.uint8).astype(np.int16) + SEPARATOR + 1
+    text[ends] = SEPARATOR
+    return text, ends - lengths, lengths
+
+
+def _sort_with_copies(strings: Sequence[bytes], starts: np.ndarray) -> np.ndarray:
+    """The sorted suffixes of all strings. Those of copies lie side by side, so only distinct strings need sorting."""
+    numbers: dict[bytes, int] = {}
+    kinds = np.array([numbers.setdefault(string, len(numbers)) for string in strings])
+    text, distinct_starts, lengths = _joined(list(numbers))
+    suffixes, copies = _sort_suffixes(text), np.bincount(kinds)
+    kind = np.repeat(np.arange(len(numbers)), lengths + 1)[suffixes]
+    holders = ranges((np.cumsum(copies) - copies)[kind], copies[kind])
+    return starts[np.argsort(kinds)][holders] + np.repeat(suffixes - distinct_starts[kind], copies[kind])
+
+
 class RunLengthIndex:
     """Positions count through the strings, each followed by a separator. A *row* is a suffix's sorted place."""
 
     def __init__(self, strings: Sequence[bytes]) -> None:
-        self.lengths = np.fromiter(map(len, strings), dtype=np.int64, count=len(strings))
-        self.ends = np.cumsum(self.lengths + 1) - 1
-        self.starts = self.ends - self.lengths
-        self.text = np.frombuffer(b"\0".join([*strings, b""]), dtype=np.uint8).astype(np.int16) + SEPARATOR + 1
-        self.text[self.ends] = SEPARATOR
+        self.text, self.starts, self.lengths = _joined(strings)
+        self.ends = self.starts + self.lengths
 
-        suffixes = _sort_suffixes(self.text)
+        suffixes = _sort_with_copies(strings, self.starts)
         transform = self.text[suffixes - 1]
         bounds = run_bounds(transform)
         self.run_starts = bounds[:-1]

@@ -3,14 +3,14 @@
 A *window* is a string of the minimum match length, and its *anchor* the lowest hash among its
 half-length substrings. Consecutive windows with one anchor form a *fragment*. Equal windows have
 equal anchors, so fragments can be sharded by anchor and no shard needs to see another. A fragment
-whose anchor occurs once in the corpus cannot match and is not indexed; equal fragments are indexed
-once. The result is exact.
+whose anchor occurs once in the corpus cannot match and is not indexed. Every other occurrence is
+indexed and streamed through its shard's index, which alone decides what is marked. The result is exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -31,6 +31,7 @@ from wardline.llm.arrays import (
 from wardline.llm.rows import IDENTITY, attach, identity, text
 from wardline.llm.run_length_index import RunLengthIndex
 from wardline.llm.scratch import Scratch, keep
+from wardline.llm.tiles import every_block
 from wardline.operators.joins import broadcast_if_small
 
 FRAGMENT_WINDOWS = 62  # one bit each in a positive long
@@ -39,11 +40,13 @@ POSTED_AT_ONCE = 2**22
 TEXT_BYTES_PER_SHARD = 2**22
 FRAGMENTS_PER_INDEX = 2_000
 
+# The shards are indexed in so many turns, which divides the largest shuffle by that number.
+SWEEPS = 2
+
 POSTING = np.dtype(
     [("doc_id", "<i8"), ("version", "<i4"), ("start", "<i4"), ("windows", "i1"), ("shared", "?"), ("anchor", "<i4")]
 )
 PLACE_SCHEMA = "doc_id long, version int, start int, windows byte, anchor int"
-FRAGMENT_KEY = ["anchor", "fingerprint"]
 
 
 def _window_anchors(data: bytes, window: int, factors: np.ndarray) -> np.ndarray:
@@ -114,56 +117,85 @@ def _candidate_fragments(docs: DataFrame, window: int, scratch: Scratch) -> Data
     places = places.agg(F.sort_array(F.collect_set(F.struct("start", "windows", "anchor"))).alias("places"))
     content = F.substring("text", F.col("start") + 1, F.col("windows").cast("int") + window - 1).alias("bytes")
     with Scratch(docs.sparkSession, "shared-anchors") as brief:
-        placed = docs.join(brief.table(places).hint("shuffle_hash"), list(IDENTITY))
+        placed = docs.dropDuplicates(list(IDENTITY)).join(brief.table(places).hint("shuffle_hash"), list(IDENTITY))
         placed = placed.withColumn("text", F.col("text").cast("binary")).select(*IDENTITY, "text", F.inline("places"))
         return scratch.table(placed.select(*IDENTITY, "start", "anchor", content), compression="zstd")
 
 
-def _split_crowded(fragments: DataFrame, window: int, scratch: Scratch) -> DataFrame:
-    """Where an anchor has too many different fragments for one index, make each window its own and rehash it."""
-    kinds = fragments.select("anchor", F.xxhash64("bytes")).distinct().groupBy("anchor").count()
-    crowded = scratch.table(kinds.where(F.col("count") > FRAGMENTS_PER_INDEX))
-    is_crowded = F.col("count").isNotNull()
-    shifts = F.sequence(F.lit(0), F.when(is_crowded, F.length("bytes") - window).otherwise(0))
+def _busy_fragments(fragments: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
+    """A first place of each different fragment whose anchor has too many for one index, and so needs ``blocks``.
+
+    An anchor ``is_varied`` if even its different fragments are too many. Those fragments are counted.
+    """
+    kinds = fragments.groupBy("anchor", F.xxhash64("bytes").alias("fingerprint")).agg(
+        F.count("*").alias("copies"), F.min("doc_id").alias("owner"), F.min_by("start", "doc_id").alias("owner_start")
+    )
+    with Scratch(fragments.sparkSession, "fragment-kinds") as brief:
+        kinds = brief.table(kinds)
+        anchors = kinds.groupBy("anchor").agg(
+            F.ceil(F.sum("copies") / FRAGMENTS_PER_INDEX).alias("blocks"),
+            (F.count("*") > FRAGMENTS_PER_INDEX).alias("is_varied"),
+        )
+        return scratch.counted(kinds.join(brief.table(anchors.where("blocks > 1")), "anchor"), "is_varied")
+
+
+def _split_varied(fragments: DataFrame, busy: DataFrame, window: int) -> DataFrame:
+    """Make each window under a varied anchor a fragment of its own, and rehash it."""
+    varied = busy.where("is_varied").select("anchor", "is_varied").distinct()
+    is_varied = F.col("is_varied")
+    shifts = F.sequence(F.lit(0), F.when(is_varied, F.length("bytes") - window).otherwise(0))
     single = F.substring("bytes", F.col("shift") + 1, window)
     return (
-        fragments.join(broadcast_if_small(crowded), "anchor", "left")
+        fragments.join(broadcast_if_small(varied), "anchor", "left")
         .withColumn("shift", F.explode(shifts))
         .select(
             *IDENTITY,
             (F.col("start") + F.col("shift")).alias("start"),
-            F.when(is_crowded, F.hash(single)).otherwise(F.col("anchor")).alias("anchor"),
-            F.when(is_crowded, single).otherwise(F.col("bytes")).alias("bytes"),
+            F.when(is_varied, F.hash(single)).otherwise(F.col("anchor")).alias("anchor"),
+            F.when(is_varied, single).otherwise(F.col("bytes")).alias("bytes"),
         )
-        .withColumn("fingerprint", F.xxhash64("bytes"))
+    )
+
+
+def _spread_busy(fragments: DataFrame, window: int, scratch: Scratch) -> DataFrame:
+    """Deal the fragments of an anchor that has too many for one index out to several new anchors.
+
+    Each of those also gets the first occurrence of every different fragment, so it knows all that came earlier.
+    """
+    busy, varied = _busy_fragments(fragments, scratch)
+    if varied:
+        fragments = _split_varied(fragments, busy, window)
+        busy, _ = _busy_fragments(fragments, scratch)
+    own = F.array(F.pmod(F.xxhash64(*IDENTITY, "start"), "blocks"))
+    blocks = F.when(F.expr("doc_id = owner AND start = owner_start"), every_block("blocks")).otherwise(own)
+    return (
+        fragments.withColumn("fingerprint", F.xxhash64("bytes"))
+        .join(broadcast_if_small(busy), ["anchor", "fingerprint"], "left")
+        .withColumn("block", F.explode(blocks))
+        .select(*IDENTITY, "start", F.hash("anchor", "block").alias("anchor"), "bytes")
     )
 
 
 def _match_fragments(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Index distinct fragments; ``older`` has a bit for each window that a document before the ``owner`` holds."""
+    """Index each shard; a fragment's ``mask`` has a bit for each window that an earlier document holds."""
     for shard in whole_groups(batches, ["anchor"], FRAGMENTS_PER_INDEX):
-        index, owners = RunLengthIndex(shard["bytes"].to_pylist()), shard["owner"].to_numpy()
+        index, owners = RunLengthIndex(shard["bytes"].to_numpy(zero_copy_only=False)), shard["doc_id"].to_numpy()
         windows = index.lengths - window + 1
         firsts = index.first_owners(owners, window)[ranges(index.starts, windows)]
         bits = (firsts < np.repeat(owners, windows)).astype(np.int64) << ranges(np.zeros_like(windows), windows)
-        older = np.add.reduceat(bits, np.cumsum(windows) - windows)
-        yield shard.select([*FRAGMENT_KEY, "owner"]).append_column("older", pa.array(older))
+        masks = np.add.reduceat(bits, np.cumsum(windows) - windows)
+        yield shard.select([*IDENTITY, "start"]).append_column("mask", pa.array(masks)).filter(masks != 0)
 
 
 def _marked_windows(fragments: DataFrame, window: int, scratch: Scratch) -> DataFrame:
     """Per document, ``marks``: fragment starts, each with a bit mask of the windows that are repeats."""
-    distinct = fragments.groupBy("anchor", "bytes").agg(F.min("doc_id").alias("owner"))
-    shards = distinct.repartition("anchor").sortWithinPartitions("anchor")
-    matches = shards.withColumn("fingerprint", F.xxhash64("bytes")).mapInArrow(
-        partial(_match_fragments, window=window), "anchor int, fingerprint long, owner long, older long"
-    )
-    every = F.expr(f"shiftleft(1L, length(bytes) - {window - 1}) - 1").alias("every")
-    marked = (
-        fragments.select(*IDENTITY, *FRAGMENT_KEY, "start", every)
-        .join(scratch.table(matches).hint("shuffle_hash"), FRAGMENT_KEY)
-        .withColumn("mask", F.when(F.col("doc_id") > F.col("owner"), F.col("every")).otherwise(F.col("older")))
-        .where(F.col("mask") != 0)
-    )
+
+    def sweep(number: int) -> DataFrame:
+        shards = fragments.where(F.pmod("anchor", F.lit(SWEEPS)) == number).repartition("anchor")
+        match, schema = partial(_match_fragments, window=window), "doc_id long, version int, start int, mask long"
+        return scratch.table(shards.sortWithinPartitions("anchor").mapInArrow(match, schema), compression="zstd")
+
+    marked = reduce(DataFrame.union, map(sweep, range(SWEEPS)))
     return marked.groupBy(*IDENTITY).agg(F.collect_set(F.struct("start", "mask")).alias("marks"))
 
 
@@ -202,12 +234,12 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50) -> DataFram
 
     Every row is returned, and texts of any length are matched whole. A null text is empty. Repeats
     within a document stay, and so do those between rows with the same id. A row without an id is
-    neither before nor after any other: it loses nothing and causes no loss.
+    neither before nor after any other: it loses nothing and causes no loss. An empty table stays empty.
     """
     if min_bytes < 16:
         raise ValueError("matches must be at least 16 bytes long")
     comparable = docs.select(*identity(), text()).where(F.isnotnull("doc_id") & (F.octet_length("text") >= min_bytes))
     with Scratch(docs.sparkSession, "repeated-substrings") as scratch:
-        fragments = _split_crowded(_candidate_fragments(comparable, min_bytes, scratch), min_bytes, scratch)
+        fragments = _spread_busy(_candidate_fragments(comparable, min_bytes, scratch), min_bytes, scratch)
         marked = keep(_marked_windows(fragments, min_bytes, scratch), "repeated-windows")
     return attach(docs, marked, partial(_cut, window=min_bytes))
