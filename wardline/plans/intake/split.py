@@ -22,7 +22,7 @@ from wardline.operators.dedupe import count_copies
 from wardline.operators.joins import lookup_join, salted_join
 from wardline.operators.ordering import BlockedOrder
 from wardline.operators.records import pivot_slots, with_empty_slots
-from wardline.workspace import run_together, stage
+from wardline.workspace import configured, run_together, stage
 
 # The codes for "not known" that stand in for absent header values.
 HEADER_DEFAULTS = {"admsrc": "9", "admtype": "9", "paycode1": UNKNOWN_PAYER}
@@ -37,6 +37,9 @@ DISCHARGES = "discharges"
 # Spark's sorts compare the start of the first key cheaply, and encounter numbers tie far less often than providers.
 _SORTED_KEY = ENCOUNTER_KEY[::-1]
 
+# Spark sorts a task's rows once it gathers more than 128 lists. An encounter's list is small, so many more fit.
+_GATHERED_IN_MEMORY = ("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", 2**15)
+
 
 def all_children(diagnoses: DataFrame, procedures: DataFrame) -> DataFrame:
     """Diagnoses and procedures in one shape, told apart by ``family``."""
@@ -162,7 +165,8 @@ class Assembly:
             or_default(F.max("records"), 0).alias("most_records"),
             or_default(F.sum(F.when(_is_troubled(), size)), 0).alias("troubled_bytes"),
         )
-        return cls(submission, stage(encounters, "encounters"), **sizes.get)
+        with configured(encounters.sparkSession, *_GATHERED_IN_MEMORY):
+            return cls(submission, stage(encounters, "encounters"), **sizes.get)
 
     def records(self) -> DataFrame:
         """One record per different header, with sequence n in slot n - 1; disputed slots stay empty."""
