@@ -27,8 +27,8 @@ MAX_HOT_BUCKETS = 10_000
 LINES_PER_BLOCK = 512
 BITMAP_TESTS_PER_TILE_ROW = 32
 
-# Spark aggregates a task's first groups in a quick generated hash map. Signatures have a group per line and band.
-QUICK_GROUPS = ("spark.sql.codegen.aggregate.fastHashMap.capacityBit", 20)
+# Spark aggregates a task's first groups in a quick generated hash map. Signatures have a group per line.
+QUICK_GROUPS = ("spark.sql.codegen.aggregate.fastHashMap.capacityBit", 18)
 
 
 def _lines(docs: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardline.llm.arrays import odd_multipliers
 
-RANKS = 2**29
+RANK_BITS = 29
 BITMAP_WORDS = 32
 PROBES = 9
 
@@ -97,17 +97,13 @@ class LineSimilarity:
             .select("node", units, F.explode(_starts("line", units, self.width)).alias("start"))
             .select("node", _hash_at(units, F.col("start"), self.width).alias("hash"))
         )
-        band = F.shiftright(F.shiftrightunsigned(hashed, 48) * self.bands, 16).alias("band")
-        throws = hashes.select("node", band, hashed.bitwiseAND(self.band_rows * RANKS - 1).alias("throw"))
-        # A throw is a row above a rank. Flipping a row's bits puts its own throws first, which needs no branch.
-        rows = range(self.band_rows)
-        bands = throws.groupBy("node", "band").agg(*[F.expr(f"min(throw ^ {row * RANKS}) AS row{row}") for row in rows])
-        lowest = [
-            F.expr(f"min(row{row}) FILTER (WHERE band = {number} AND row{row} < {RANKS})")
-            for number in range(self.bands)
-            for row in rows
-        ]
-        return bands.groupBy("node").agg(F.array(*lowest).alias("lowest"))
+        band = F.shiftright(F.shiftrightunsigned(hashed, 48) * self.bands, 16)
+        row = F.shiftright(hashed, RANK_BITS).bitwiseAND(self.band_rows - 1)
+        rank = hashed.bitwiseAND(2**RANK_BITS - 1).alias("rank")
+        throws = hashes.select("node", (band * self.band_rows + row).alias("bin"), rank)
+        # All shingles of a line update one group, which stays in the processor's cache, and each only one of its bins.
+        lowest = [F.expr(f"min(rank) FILTER (WHERE bin = {number})") for number in range(self.bins)]
+        return throws.groupBy("node").agg(F.array(*lowest).alias("lowest"))
 
     def _probes(self) -> list[list[int]]:
         """The bins that each row of a band tries in turn, counted from the band's first: its own, then other bands'."""
