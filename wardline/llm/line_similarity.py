@@ -25,7 +25,7 @@ def _units(line: str, width: int) -> Column:
     """A line as bytes in which every shingle has the same length, so that cutting one does not walk along the line.
 
     That is its UTF-16. A line with four-byte characters lists its shingles one after the other instead,
-    with a digest in place of each one that is too long.
+    with a digest in place of each one that is too long. One more byte makes the length of such a list odd.
     """
 
     def listed(encoded: Column) -> Column:
@@ -39,7 +39,7 @@ def _units(line: str, width: int) -> Column:
         def joined(bounds: Column) -> Column:
             count = F.greatest(F.size(bounds) - width, F.lit(1))
             shingles = F.zip_with(F.slice(bounds, 1, count), F.slice(bounds, -count, count), shingle)
-            return F.array_join(shingles.cast("array<string>"), "").cast("binary")
+            return F.concat(F.array_join(shingles.cast("array<string>"), "").cast("binary"), F.lit(b"\0"))
 
         return let(F.filter(F.sequence(F.lit(1), F.length(encoded) + 1, F.lit(2)), is_start), joined)
 
@@ -49,8 +49,8 @@ def _units(line: str, width: int) -> Column:
     return let(F.encode(line, "UTF-16BE"), laid_out)
 
 
-def _starts(line: str, units: Column, width: int) -> Column:
-    stride = F.when(F.length(units) > 2 * F.length(line), 2 * width).otherwise(2)
+def _starts(units: Column, width: int) -> Column:
+    stride = F.when(F.length(units) % 2 == 1, 2 * width).otherwise(2)
     return F.sequence(F.lit(1), F.greatest(F.length(units) - 2 * width + 1, F.lit(1)), stride)
 
 
@@ -62,7 +62,7 @@ def _shingles(line: str, width: int) -> Column:
     """The hashes of a line's shingles."""
 
     def cut(units: Column) -> Column:
-        return F.transform(_starts(line, units, width), lambda start: _hash_at(units, start, width))
+        return F.transform(_starts(units, width), lambda start: _hash_at(units, start, width))
 
     return let(_units(line, width), cut)
 
@@ -94,7 +94,7 @@ class LineSimilarity:
         units, hashed = F.col("units"), F.col("hash")
         hashes = (
             nodes.select("node", "line", _units("line", self.width).alias("units"))
-            .select("node", units, F.explode(_starts("line", units, self.width)).alias("start"))
+            .select("node", units, F.explode(_starts(units, self.width)).alias("start"))
             .select("node", _hash_at(units, F.col("start"), self.width).alias("hash"))
         )
         band = F.shiftright(F.shiftrightunsigned(hashed, 48) * self.bands, 16)
