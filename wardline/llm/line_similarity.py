@@ -151,7 +151,8 @@ class LineSimilarity:
         Shared shingles cancel, so two lines differ in at least as many shingles as their bitmaps in bits.
         """
         shingles = self.sets(nodes).select("node", F.explode_outer("shingles").alias("shingle"))
-        words = shingles.groupBy("node", F.expr(f"pmod(shingle >> 6, {BITMAP_WORDS}) AS word"))
-        words = words.agg(F.count("*").alias("size"), F.expr("bit_xor(1L << int(shingle & 63)) AS bits"))
-        bitmap = F.array(*[F.expr(f"bit_or(if(word = {word}, bits, 0))") for word in range(BITMAP_WORDS)])
-        return words.groupBy("node").agg(F.sum("size").alias("size"), bitmap.alias("bitmap"))
+        flips = shingles.selectExpr(
+            "node", f"(shingle >> 6) & {BITMAP_WORDS - 1} AS word", "1L << int(shingle & 63) AS bit"
+        )
+        words = [F.expr(f"coalesce(bit_xor(bit) FILTER (WHERE word = {word}), 0)") for word in range(BITMAP_WORDS)]
+        return flips.groupBy("node").agg(F.count("*").alias("size"), F.array(*words).alias("bitmap"))
