@@ -14,6 +14,7 @@ from wardline.llm.arrays import odd_multipliers
 RANK_BITS = 29
 BITMAP_WORDS = 32
 PROBES = 9
+DIVIDER = 2**62
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -136,14 +137,16 @@ class LineSimilarity:
         # Generators keep Spark from working these out again for each condition that uses them.
         shingles = F.struct(*(_shingles(line, self.width).alias(line) for line in lines))
         pairs = pairs.select(*pairs.drop(*lines).columns, F.inline(F.array(shingles)))
-        pairs = pairs.withColumn("either", F.explode(F.array(F.size(F.array_union(*lines)))))
+        # A union keeps the order, so a divider between the lines also counts the first one's distinct shingles.
+        divided = F.array_union(F.array_append("line", F.lit(DIVIDER)), "other_line")
+        pairs = pairs.withColumn("either", F.explode(F.array(divided)))
 
-        def similar(count: Callable[[str], Column]) -> Column:
-            sizes = count("line") + count("other_line")
-            return self.allows(sizes, 2 * F.col("either") - sizes)
+        def similar(other_size: Column) -> Column:
+            sizes = F.array_position("either", DIVIDER) - 1 + other_size
+            return self.allows(sizes, 2 * (F.size("either").cast("long") - 1) - sizes)
 
         # Counting repeated shingles can only overstate the similarity, and settles most pairs that fail.
-        return pairs.where(similar(F.size) & similar(lambda line: F.size(F.array_distinct(line))))
+        return pairs.where(similar(F.size("other_line")) & similar(F.size(F.array_distinct("other_line"))))
 
     def bitmaps(self, nodes: DataFrame) -> DataFrame:
         """Each ``node`` with the ``size`` of its set of shingles, and a ``bitmap`` in which each of them flips one bit.
