@@ -39,6 +39,7 @@ HASHED_AT_ONCE = 2**16
 POSTED_AT_ONCE = 2**22
 TEXT_BYTES_PER_SHARD = 2**22
 FRAGMENTS_PER_INDEX = 2_000
+SAMPLES_PER_INDEX = 32
 
 # The shards are indexed in so many turns, which divides the largest shuffle by that number.
 SWEEPS = 2
@@ -176,6 +177,21 @@ def _spread_busy(fragments: DataFrame, window: int, scratch: Scratch) -> DataFra
     )
 
 
+def _balanced(fragments: DataFrame, window: int, scratch: Scratch) -> DataFrame:
+    """All fragments, under anchors that fit into one index.
+
+    A sample picks the anchors that are counted and spread. One that it misses only makes its index a little larger.
+    """
+    every = max(FRAGMENTS_PER_INDEX // SAMPLES_PER_INDEX, 1)
+    sample = fragments.where(F.xxhash64(*IDENTITY, "start") % every == 0).groupBy("anchor").count()
+    common, any_common = scratch.counted(sample.where(2 * every * F.col("count") > FRAGMENTS_PER_INDEX))
+    if not any_common:
+        return fragments
+    fragments, is_rare = fragments.join(broadcast_if_small(common), "anchor", "left"), F.isnull("count")
+    crowded = scratch.table(fragments.where(~is_rare).drop("count"), compression="zstd")
+    return fragments.where(is_rare).drop("count").unionByName(_spread_busy(crowded, window, scratch))
+
+
 def _match_fragments(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Index each shard; a fragment's ``mask`` has a bit for each window that an earlier document holds."""
     for shard in whole_groups(batches, ["anchor"], FRAGMENTS_PER_INDEX):
@@ -240,6 +256,6 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50) -> DataFram
         raise ValueError("matches must be at least 16 bytes long")
     comparable = docs.select(*identity(), text()).where(F.isnotnull("doc_id") & (F.octet_length("text") >= min_bytes))
     with Scratch(docs.sparkSession, "repeated-substrings") as scratch:
-        fragments = _spread_busy(_candidate_fragments(comparable, min_bytes, scratch), min_bytes, scratch)
+        fragments = _balanced(_candidate_fragments(comparable, min_bytes, scratch), min_bytes, scratch)
         marked = keep(_marked_windows(fragments, min_bytes, scratch), "repeated-windows")
     return attach(docs, marked, partial(_cut, window=min_bytes))
