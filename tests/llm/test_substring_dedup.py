@@ -65,6 +65,14 @@ def test_equals_brute_force_with_crowded_anchors_and_many_shards(spark, monkeypa
     assert outcome(remove_repeated_substrings(documents(spark, rows))) == brute_force(rows)
 
 
+def test_equals_brute_force_when_anchors_are_sampled_and_texts_span_pages(spark, monkeypatch):
+    for name, value in {"FRAGMENTS_PER_INDEX": 24, "SAMPLES_PER_INDEX": 3, "PAGE_BITS": 13}.items():
+        monkeypatch.setattr(substring_dedup, name, value)
+    passages = [prose(20, f"passage {kind}") for kind in range(6)]
+    rows = [(n, f"{prose(30, n)} {passages[n.bit_length() % 6]} {prose(5, -n, 'ab')}") for n in range(150)]
+    assert outcome(remove_repeated_substrings(documents(spark, rows))) == brute_force(rows)
+
+
 def test_copies_stay_unless_the_index_finds_their_matches(spark, monkeypatch):
     class Blind(RunLengthIndex):
         def matching_statistics(self):

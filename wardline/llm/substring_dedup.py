@@ -34,7 +34,7 @@ from wardline.llm.scratch import Scratch, keep
 from wardline.llm.tiles import every_block
 from wardline.operators.joins import broadcast_if_small
 
-FRAGMENT_WINDOWS = 62  # one bit each in a positive long
+FRAGMENT_WINDOWS = 62
 HASHED_AT_ONCE = 2**16
 POSTED_AT_ONCE = 2**22
 TEXT_BYTES_PER_SHARD = 2**22
@@ -47,7 +47,12 @@ SWEEPS = 2
 POSTING = np.dtype(
     [("doc_id", "<i8"), ("version", "<i4"), ("start", "<i4"), ("windows", "i1"), ("shared", "?"), ("anchor", "<i4")]
 )
-PLACE_SCHEMA = "doc_id long, version int, start int, windows byte, anchor int"
+
+# Spark gathers plain numbers much faster than structs. So a *run* of windows is its start above their number,
+# and a *place* is a run above its anchor. The run's highest bits, for which a place has no room, are its *page*.
+COUNT_BITS = FRAGMENT_WINDOWS.bit_length()
+PAGE_BITS = 31
+PLACE_SCHEMA = "doc_id long, version int, page long, place long"
 
 
 def _window_anchors(data: bytes, window: int, factors: np.ndarray) -> np.ndarray:
@@ -107,20 +112,28 @@ def _shared_places(parcels: pa.Table) -> pa.Table:
     postings = np.frombuffer(b"".join(parcels["postings"].to_pylist()), dtype=POSTING)
     _, kinds, counts = np.unique(postings["anchor"], return_inverse=True, return_counts=True)
     shared = postings[postings["shared"] | (counts[kinds] > 1)]
-    return pa.table({name: np.ascontiguousarray(shared[name]) for name in POSTING.names if name != "shared"})
+    page, run = np.divmod(shared["start"].astype(np.int64) << COUNT_BITS | shared["windows"], 2**PAGE_BITS)
+    ids = {name: np.ascontiguousarray(shared[name]) for name in IDENTITY}
+    return pa.table({**ids, "page": page, "place": run << 32 | shared["anchor"].astype(np.uint32)})
 
 
 def _candidate_fragments(docs: DataFrame, window: int, scratch: Scratch) -> DataFrame:
     """Every fragment whose anchor occurs more than once, with its document, ``start`` and ``bytes``."""
     shards = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_BYTES_PER_SHARD + 1
     parcels = docs.mapInArrow(partial(_post_anchors, window=window, shards=shards), "shard long, postings binary")
-    places = parcels.groupBy("shard").applyInArrow(_shared_places, PLACE_SCHEMA).groupBy(*IDENTITY)
-    places = places.agg(F.sort_array(F.collect_set(F.struct("start", "windows", "anchor"))).alias("places"))
-    content = F.substring("text", F.col("start") + 1, F.col("windows").cast("int") + window - 1).alias("bytes")
+    places = parcels.groupBy("shard").applyInArrow(_shared_places, PLACE_SCHEMA).groupBy(*IDENTITY, "page")
+    places = places.agg(F.sort_array(F.collect_set("place")).alias("places"))
+    run = F.shiftleft("page", PAGE_BITS) + F.shiftright("place", 32)
+    start, windows = F.shiftright(run, COUNT_BITS).cast("int"), run.bitwiseAND(2**COUNT_BITS - 1).cast("int")
+    fragment = [
+        start.alias("start"),
+        F.shiftright(F.shiftleft("place", 32), 32).cast("int").alias("anchor"),
+        F.substring("text", start + 1, windows + window - 1).alias("bytes"),
+    ]
     with Scratch(docs.sparkSession, "shared-anchors") as brief:
         placed = docs.dropDuplicates(list(IDENTITY)).join(brief.table(places).hint("shuffle_hash"), list(IDENTITY))
-        placed = placed.withColumn("text", F.col("text").cast("binary")).select(*IDENTITY, "text", F.inline("places"))
-        return scratch.table(placed.select(*IDENTITY, "start", "anchor", content), compression="zstd")
+        placed = placed.withColumn("text", F.col("text").cast("binary")).withColumn("place", F.explode("places"))
+        return scratch.table(placed.select(*IDENTITY, *fragment), compression="zstd")
 
 
 def _busy_fragments(fragments: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
@@ -193,37 +206,36 @@ def _balanced(fragments: DataFrame, window: int, scratch: Scratch) -> DataFrame:
 
 
 def _match_fragments(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Index each shard; a fragment's ``mask`` has a bit for each window that an earlier document holds."""
+    """Index each shard, and list each ``run`` of a fragment's windows that earlier documents hold."""
     for shard in whole_groups(batches, ["anchor"], FRAGMENTS_PER_INDEX):
         index, owners = RunLengthIndex(shard["bytes"].to_numpy(zero_copy_only=False)), shard["doc_id"].to_numpy()
-        windows = index.lengths - window + 1
-        firsts = index.first_owners(owners, window)[ranges(index.starts, windows)]
-        bits = (firsts < np.repeat(owners, windows)).astype(np.int64) << ranges(np.zeros_like(windows), windows)
-        masks = np.add.reduceat(bits, np.cumsum(windows) - windows)
-        yield shard.select([*IDENTITY, "start"]).append_column("mask", pa.array(masks)).filter(masks != 0)
+        repeats = index.first_owners(owners, window) < np.repeat(owners, index.lengths + 1)
+        firsts, ends = np.flatnonzero(np.diff(repeats, prepend=False)).reshape(-1, 2).T
+        rows = index.ends.searchsorted(firsts)
+        runs = (shard["start"].to_numpy()[rows] + firsts - index.starts[rows]) << COUNT_BITS | ends - firsts
+        yield shard.select(list(IDENTITY)).take(rows).append_column("run", pa.array(runs))
 
 
 def _marked_windows(fragments: DataFrame, window: int, scratch: Scratch) -> DataFrame:
-    """Per document, ``marks``: fragment starts, each with a bit mask of the windows that are repeats."""
+    """Per document, ``marks``: the runs of windows that are repeats, in order."""
 
     def sweep(number: int) -> DataFrame:
         shards = fragments.where(F.pmod("anchor", F.lit(SWEEPS)) == number).repartition("anchor")
-        match, schema = partial(_match_fragments, window=window), "doc_id long, version int, start int, mask long"
+        match, schema = partial(_match_fragments, window=window), "doc_id long, version int, run long"
         return scratch.table(shards.sortWithinPartitions("anchor").mapInArrow(match, schema), compression="zstd")
 
     marked = reduce(DataFrame.union, map(sweep, range(SWEEPS)))
-    return marked.groupBy(*IDENTITY).agg(F.collect_set(F.struct("start", "mask")).alias("marks"))
+    return marked.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set("run")).alias("marks"))
 
 
-def _spans(marks: pa.StructArray | None, window: int) -> np.ndarray:
+def _spans(marks: pa.Array | None, window: int) -> np.ndarray:
     """The maximal runs of bytes that marked windows cover, as rows of start and end."""
     if marks is None:
         return np.empty((0, 2), dtype=np.int64)
-    starts, masks = (field.to_numpy() for field in marks.flatten())
-    bits = np.flatnonzero(np.unpackbits(masks.view(np.uint8), bitorder="little").view(bool))
-    starts = np.sort(starts[bits >> 6] + (bits & 63))
-    gaps = np.flatnonzero(np.diff(starts) > window)
-    return np.column_stack([starts[np.append(0, gaps + 1)], starts[np.append(gaps, -1)] + window])
+    starts, windows = np.divmod(marks.to_numpy(), 2**COUNT_BITS)
+    ends = np.maximum.accumulate(starts + windows + (window - 1))
+    gaps = np.flatnonzero(starts[1:] > ends[:-1])
+    return np.column_stack([starts[np.append(0, gaps + 1)], ends[np.append(gaps, -1)]])
 
 
 def _cut(marked: Column, window: int) -> Column:
