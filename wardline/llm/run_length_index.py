@@ -98,18 +98,21 @@ class RunLengthIndex:
         """The match length after a step back from each run's first row.
 
         The row above is then reached from the end of the symbol's previous run, so two samples say
-        which places of the text to compare.
+        which places of the text to compare. They are compared eight bytes at a time, up to the nearer separator.
         """
-        lengths = np.zeros(len(self.run_starts), dtype=np.int64)
+        size, lengths = len(self.text), np.zeros(len(self.run_starts), dtype=np.int64)
+        words = np.ndarray((size,), "<u8", self.text.astype(np.uint8).tobytes() + bytes(7), strides=(1,)).copy()
+        room = np.repeat(self.ends, self.lengths + 1) - np.arange(size)
         runs = self.by_symbol[1:]
         one, other = self.first_samples[runs] - 1, self.last_samples[self.by_symbol[:-1]] - 1
-        matched = 0
+        most, matched = np.minimum(room[one], room[other]), 0
         while len(runs):
-            symbols = self.text[one]
-            equal = np.flatnonzero((symbols == self.text[other]) & (symbols != SEPARATOR))
-            runs, one, other = runs[equal], one[equal] + 1, other[equal] + 1
-            matched += 1
-            lengths[runs] = matched
+            differing = words[one] ^ words[other]
+            equal = np.bitwise_count(~differing & (differing - 1)).astype(np.int64) >> 3
+            lengths[runs] = np.minimum(matched + equal, most)
+            matched += 8
+            going = np.flatnonzero((equal == 8) & (most > matched))
+            runs, one, other, most = runs[going], one[going] + 8, other[going] + 8, most[going]
         return lengths
 
     def matching_statistics(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
