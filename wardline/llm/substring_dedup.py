@@ -40,6 +40,7 @@ POSTED_AT_ONCE = 2**22
 TEXT_BYTES_PER_SHARD = 2**22
 FRAGMENTS_PER_INDEX = 2_000
 SAMPLES_PER_INDEX = 32
+MAX_LISTED_ANCHORS = 10_000
 
 # The shards are indexed in so many turns, which divides the largest shuffle by that number.
 SWEEPS = 2
@@ -136,12 +137,24 @@ def _candidate_fragments(docs: DataFrame, window: int, scratch: Scratch) -> Data
         return scratch.table(placed.select(*IDENTITY, *fragment), compression="zstd")
 
 
+def _worth_counting(fragments: DataFrame) -> DataFrame:
+    """The fragments whose anchor a sample shows to fill half an index, or all if such anchors are too many to list.
+
+    An anchor that the sample misses makes its index a little larger. That changes the speed, never the result.
+    """
+    every = max(FRAGMENTS_PER_INDEX // SAMPLES_PER_INDEX, 1)
+    sample = fragments.where(F.xxhash64(*IDENTITY, "start") % every == 0).groupBy("anchor").count()
+    common = sample.where(2 * every * F.col("count") > FRAGMENTS_PER_INDEX).orderBy("anchor")
+    anchors = [row.anchor for row in common.take(MAX_LISTED_ANCHORS + 1)]
+    return fragments if len(anchors) > MAX_LISTED_ANCHORS else fragments.where(F.col("anchor").isin(anchors))
+
+
 def _busy_fragments(fragments: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
     """A first place of each different fragment whose anchor has too many for one index, and so needs ``blocks``.
 
     An anchor ``is_varied`` if even its different fragments are too many. Those fragments are counted.
     """
-    kinds = fragments.groupBy("anchor", F.xxhash64("bytes").alias("fingerprint")).agg(
+    kinds = _worth_counting(fragments).groupBy("anchor", F.xxhash64("bytes").alias("fingerprint")).agg(
         F.count("*").alias("copies"), F.min("doc_id").alias("owner"), F.min_by("start", "doc_id").alias("owner_start")
     )
     with Scratch(fragments.sparkSession, "fragment-kinds") as brief:
@@ -190,21 +203,6 @@ def _spread_busy(fragments: DataFrame, window: int, scratch: Scratch) -> DataFra
     )
 
 
-def _balanced(fragments: DataFrame, window: int, scratch: Scratch) -> DataFrame:
-    """All fragments, under anchors that fit into one index.
-
-    A sample picks the anchors that are counted and spread. One that it misses only makes its index a little larger.
-    """
-    every = max(FRAGMENTS_PER_INDEX // SAMPLES_PER_INDEX, 1)
-    sample = fragments.where(F.xxhash64(*IDENTITY, "start") % every == 0).groupBy("anchor").count()
-    common, any_common = scratch.counted(sample.where(2 * every * F.col("count") > FRAGMENTS_PER_INDEX))
-    if not any_common:
-        return fragments
-    fragments, is_rare = fragments.join(broadcast_if_small(common), "anchor", "left"), F.isnull("count")
-    crowded = scratch.table(fragments.where(~is_rare).drop("count"), compression="zstd")
-    return fragments.where(is_rare).drop("count").unionByName(_spread_busy(crowded, window, scratch))
-
-
 def _match_fragments(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Index each shard, and list each ``run`` of a fragment's windows that earlier documents hold."""
     for shard in whole_groups(batches, ["anchor"], FRAGMENTS_PER_INDEX):
@@ -268,6 +266,6 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50) -> DataFram
         raise ValueError("matches must be at least 16 bytes long")
     comparable = docs.select(*identity(), text()).where(F.isnotnull("doc_id") & (F.octet_length("text") >= min_bytes))
     with Scratch(docs.sparkSession, "repeated-substrings") as scratch:
-        fragments = _balanced(_candidate_fragments(comparable, min_bytes, scratch), min_bytes, scratch)
+        fragments = _spread_busy(_candidate_fragments(comparable, min_bytes, scratch), min_bytes, scratch)
         marked = keep(_marked_windows(fragments, min_bytes, scratch), "repeated-windows")
     return attach(docs, marked, partial(_cut, window=min_bytes))
