@@ -1,12 +1,13 @@
 """A run-compressed Burrows-Wheeler transform of one shard of strings, sampled at the ends of its runs.
 
 The layout is the r-index of Gagie, Navarro and Prezza (2018): apart from the strings, it holds a few
-numbers per run and per string and one bit per row, but no suffix array.
+numbers per run and per string, but no suffix array.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 
@@ -79,21 +80,11 @@ class RunLengthIndex:
         self.first_samples, self.last_samples = suffixes[self.run_starts], suffixes[bounds[1:] - 1]
         self.end_rows = np.argsort(suffixes[: len(strings)])
 
-        marks = np.zeros(len(self.text) // 64 * 64 + 64, dtype=bool)
-        marks[self.run_starts] = True
-        self.run_marks = np.packbits(marks).view(">u8").astype(np.uint64)
-        self.runs_before = np.cumsum(np.append(0, np.bitwise_count(self.run_marks)))
-
         self.by_symbol = np.argsort(transform[self.run_starts], kind="stable")
         sizes = np.diff(bounds)[self.by_symbol]
         self.run_targets = np.empty_like(self.run_starts)
         self.run_targets[self.by_symbol] = np.cumsum(sizes) - sizes
 
-    def _runs_of(self, rows: np.ndarray) -> np.ndarray:
-        """The run of each row, by counting the marks of run starts up to it."""
-        words = rows >> 6
-        return self.runs_before[words] + np.bitwise_count(self.run_marks[words] >> (~rows & 63).view(np.uint64)) - 1
-
     def _restart_lengths(self) -> np.ndarray:
         """The match length after a step back from each run's first row.
 
@@ -119,28 +110,34 @@ class RunLengthIndex:
         """Stream all strings backwards through the index, side by side.
 
         Each step yields positions, their rows, and how far each matches the suffix in the row above.
-        Within a run that suffix is preceded by the same byte, so the match just grows by one.
+        Within a run that suffix is preceded by the same byte, so the match just grows by one; a run's
+        first row can only shorten it. As every row is visited, the runs are unrolled while the stream lasts.
         """
-        restarts = self._restart_lengths()
+        size = len(self.text)
+        shifts = np.repeat(self.run_targets - self.run_starts, np.diff(self.run_starts, append=size))
+        limits = np.full(size, size, dtype=np.int32)
+        limits[self.run_starts] = self._restart_lengths()
         longest_first = np.argsort(-self.lengths)
-        positions, rows, matched = self.ends[longest_first], self.end_rows[longest_first], np.zeros_like(self.ends)
-        for going in len(self.ends) - np.cumsum(np.bincount(self.lengths))[:-1]:
+        positions, rows = self.ends[longest_first], self.end_rows[longest_first]
+        matched = np.zeros(len(rows), dtype=np.int32)
+        for going in (len(self.ends) - np.cumsum(np.bincount(self.lengths))[:-1]).tolist():
             positions, rows = positions[:going] - 1, rows[:going]
-            runs = self._runs_of(rows)
-            within = rows - self.run_starts[runs]
-            matched = np.where(within > 0, matched[:going] + 1, restarts[runs])
-            rows = self.run_targets[runs] + within
+            matched = np.minimum(matched[:going] + 1, limits.take(rows))
+            rows = rows + shifts.take(rows)
             yield positions, rows, matched
 
     def first_owners(self, owners: np.ndarray, length: int) -> np.ndarray:
-        """For each position, the lowest owner among the strings that hold the ``length`` bytes from there on."""
+        """For each position, the lowest owner among the strings that hold the ``length`` bytes from there on.
+
+        A position with fewer bytes left gets the owner of its own string.
+        """
         size = len(self.text)
-        position_in, continues = np.zeros(size, dtype=np.int64), np.zeros(size, dtype=bool)
-        position_in[self.end_rows] = self.ends
-        for positions, rows, matched in self.matching_statistics():
+        position_in, continues = np.full(size, -1, dtype=np.int32), np.zeros(size, dtype=bool)
+        for positions, rows, matched in islice(self.matching_statistics(), length - 1, None):
             position_in[rows], continues[rows] = positions, matched >= length
-        matches = np.flatnonzero(~continues)
-        lowest = np.minimum.reduceat(np.repeat(owners, self.lengths + 1)[position_in], matches)
-        firsts = np.empty(size, dtype=owners.dtype)
-        firsts[position_in] = np.repeat(lowest, np.diff(matches, append=size))
+        rows = np.flatnonzero(position_in >= 0)
+        positions, matches = position_in[rows].astype(np.int64), np.flatnonzero(~continues[rows])
+        firsts = np.repeat(owners, self.lengths + 1)
+        lowest = np.minimum.reduceat(firsts[positions], matches)
+        firsts[positions] = np.repeat(lowest, np.diff(matches, append=len(rows)))
         return firsts
