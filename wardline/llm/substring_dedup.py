@@ -35,7 +35,7 @@ from wardline.llm.tiles import every_block
 from wardline.operators.joins import broadcast_if_small
 
 FRAGMENT_WINDOWS = 62
-HASHED_AT_ONCE = 2**16
+HASHED_AT_ONCE = 2**15
 POSTED_AT_ONCE = 2**22
 TEXT_BYTES_PER_SHARD = 2**22
 FRAGMENTS_PER_INDEX = 2_000
@@ -71,16 +71,33 @@ def _window_anchors(data: bytes, window: int, factors: np.ndarray) -> np.ndarray
     return lowest
 
 
-def _fragments(texts: pa.Array, window: int) -> tuple[np.ndarray, ...]:
-    """The row, start, number of windows and anchor of all fragments of texts that have a window."""
+def _anchor_runs(data: bytes, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the anchor of each maximal run of windows with one anchor."""
     factors, found = odd_multipliers(window), []
-    for row, data in enumerate(each_utf8(texts)):
-        for base in range(0, len(data) - window + 1, HASHED_AT_ONCE):
-            anchors = _window_anchors(data[base : base + HASHED_AT_ONCE + window - 1], window, factors)
-            bounds = run_bounds(anchors)
-            starts = bounds[:-1]
-            found.append((np.full(len(starts), row), base + starts, bounds[1:] - starts, anchors[starts]))
-    rows, starts, windows, anchors = map(np.concatenate, zip(*found))
+    for base in range(0, len(data) - window + 1, HASHED_AT_ONCE):
+        anchors = _window_anchors(data[base : base + HASHED_AT_ONCE + window - 1], window, factors)
+        starts = run_bounds(anchors)[:-1]
+        found.append((base + starts, anchors[starts]))
+    starts, anchors = map(np.concatenate, zip(*found))
+    maximal = run_bounds(anchors)[:-1]
+    return starts[maximal], anchors[maximal]
+
+
+def _fragments(texts: pa.Array, window: int) -> tuple[np.ndarray, ...]:
+    """The row, start, number of windows and anchor of all fragments of texts that have a window.
+
+    The texts are hashed joined together. Each then takes its own windows' share of the runs, whatever its neighbours.
+    """
+    encoded = list(each_utf8(texts))
+    offsets = np.cumsum([0, *map(len, encoded)])
+    run_starts, anchors = _anchor_runs(b"".join(encoded), window)
+    firsts, ends = offsets[:-1], offsets[1:] - window + 1
+    first_runs = run_starts.searchsorted(firsts, "right") - 1
+    counts = run_starts.searchsorted(ends) - first_runs
+    runs, rows = ranges(first_runs, counts), np.repeat(np.arange(len(encoded)), counts)
+    starts = np.maximum(run_starts[runs], firsts[rows])
+    windows = np.minimum(np.append(run_starts[1:], offsets[-1])[runs], ends[rows]) - starts
+    starts, anchors = starts - firsts[rows], anchors[runs]
     parts = -(-windows // FRAGMENT_WINDOWS)
     run, skipped = np.repeat(np.arange(len(parts)), parts), ranges(np.zeros_like(parts), parts) * FRAGMENT_WINDOWS
     return rows[run], starts[run] + skipped, np.minimum(windows[run] - skipped, FRAGMENT_WINDOWS), mix64(anchors[run])
