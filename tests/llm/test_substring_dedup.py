@@ -8,7 +8,9 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import documents, edited, in_order, keeps_inner_names, prose, rows_of, with_clashes
 from wardline.llm import queries, substring_dedup
+from wardline.llm.rows import identity
 from wardline.llm.run_length_index import RunLengthIndex
+from wardline.llm.scratch import Scratch
 from wardline.llm.substring_dedup import remove_repeated_substrings
 
 STRINGS = st.lists(st.lists(st.sampled_from([0, 1, 97, 255]), max_size=30).map(bytes), min_size=1, max_size=8)
@@ -73,6 +75,35 @@ def test_equals_brute_force_when_anchors_are_sampled_and_texts_span_pages(spark,
     assert outcome(remove_repeated_substrings(documents(spark, rows))) == brute_force(rows)
 
 
+def test_a_copied_passage_is_indexed_in_few_long_fragments(spark):
+    passage = prose(600, "passage")
+    rows = [(n, f"{prose(20, n)} {passage} {prose(20, -n)}") for n in range(1, 6)]
+    with Scratch(spark, "fragments") as scratch:
+        docs = documents(spark, rows).select(*identity(), "text")
+        sizes = [len(row.bytes) for row in substring_dedup._candidate_fragments(docs, 50, scratch).collect()]
+    assert len(rows) * len(passage) <= sum(sizes) < 1.5 * len(rows) * len(passage)
+    assert outcome(remove_repeated_substrings(documents(spark, rows))) == brute_force(rows)
+
+
+def test_equals_brute_force_when_joined_and_crowded_fragments_are_varied(spark, monkeypatch):
+    limits = {"FRAGMENTS_PER_INDEX": 16, "VARIED_BYTES": 30, "COPIES_PER_BATCH": 4, "TEXT_BYTES_PER_SHARD": 3_000}
+    for name, value in limits.items():
+        monkeypatch.setattr(substring_dedup, name, value)
+    common, essay = prose(25, "common"), prose(300, "essay")
+    rows = [(n, f"{prose(8, n, 'ab')} {common} {prose(8, -n, 'ab')}") for n in range(60)]
+    rows += [(100 + n, edited(essay, 9, n)) for n in range(7)] + [(200, prose(12, "loop") * 30), (201, "z" * 900)]
+    rows += [(202, prose(12, "loop") * 12), (203, "z" * 700)]
+    assert outcome(remove_repeated_substrings(documents(spark, rows))) == brute_force(rows)
+
+
+def test_an_index_may_hold_more_than_two_mebibytes():
+    noise = np.random.default_rng(0)
+    strings = [noise.bytes(300) for _ in range(7_100)]
+    index = RunLengthIndex([*strings, strings[5][100:200]])
+    owners = index.first_owners(np.arange(len(strings) + 1), 50)
+    assert owners[index.starts].tolist() == [*range(len(strings)), 5]
+
+
 def test_copies_stay_unless_the_index_finds_their_matches(spark, monkeypatch):
     class Blind(RunLengthIndex):
         def matching_statistics(self):

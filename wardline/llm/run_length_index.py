@@ -19,12 +19,10 @@ SEPARATOR = 1
 def _sort_suffixes(text: np.ndarray) -> np.ndarray:
     """Prefix doubling that sorts only the suffixes which are still tied.
 
-    A sort key carries its suffix in its low bits, since sorting values is faster than sorting places.
+    A sort key carries its suffix in its low bits where it fits, since sorting values is faster than sorting places.
     """
     size = len(text)
     place_bits, dense = size.bit_length(), np.cumsum(np.bincount(text) > 0)
-    if 3 * place_bits > 63:
-        raise ValueError("a shard must hold less than 2 MiB")
     symbol_bits = int(dense[-1]).bit_length()
     depth = (63 - place_bits) // symbol_bits
     padded, key = np.pad(dense[text], (0, depth)), np.zeros(size, dtype=np.int64)
@@ -34,9 +32,14 @@ def _sort_suffixes(text: np.ndarray) -> np.ndarray:
     order, rank = np.empty(size, dtype=np.int64), np.zeros(size + 1, dtype=np.int64)
     rows = suffixes = np.arange(size)
     while len(rows):
-        key = np.sort(key << place_bits | suffixes)
-        order[rows] = suffixes = key & (1 << place_bits) - 1
-        key >>= place_bits
+        if 3 * place_bits <= 63:
+            key = np.sort(key << place_bits | suffixes)
+            suffixes = key & (1 << place_bits) - 1
+            key >>= place_bits
+        else:
+            by_key = np.argsort(key)
+            key, suffixes = key[by_key], suffixes[by_key]
+        order[rows] = suffixes
         starts = np.concatenate([[True], key[1:] != key[:-1], [True]])
         rank[suffixes] = np.maximum.accumulate(rows * starts[:-1]) + 1
         tied = np.flatnonzero(~(starts[:-1] & starts[1:]))

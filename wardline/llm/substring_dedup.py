@@ -5,12 +5,16 @@ half-length substrings. Consecutive windows with one anchor form a *fragment*. E
 equal anchors, so fragments can be sharded by anchor and no shard needs to see another. A fragment
 whose anchor occurs once in the corpus cannot match and is not indexed. Every other occurrence is
 indexed and streamed through its shard's index, which alone decides what is marked. The result is exact.
+
+Anchors that stand close together in one document are replaced, wherever they occur, by one anchor for
+that *stretch*. Equal windows still have equal anchors, but a copied passage is then a few long
+fragments and not many short ones, each of which would repeat a window's length of its neighbour.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial, reduce
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -35,6 +39,9 @@ from wardline.llm.tiles import every_block
 from wardline.operators.joins import broadcast_if_small
 
 FRAGMENT_WINDOWS = 62
+STRETCH_BYTES = 256
+JOINED_WINDOWS = STRETCH_BYTES + FRAGMENT_WINDOWS
+COPIES_PER_BATCH = 32
 HASHED_AT_ONCE = 2**15
 POSTED_AT_ONCE = 2**22
 TEXT_BYTES_PER_SHARD = 2**22
@@ -42,18 +49,19 @@ FRAGMENTS_PER_INDEX = 2_000
 SAMPLES_PER_INDEX = 32
 MAX_LISTED_ANCHORS = 10_000
 
-# The shards are indexed in so many turns, which divides the largest shuffle by that number.
-SWEEPS = 2
+# One anchor's different fragments may have so many bytes for each of ``FRAGMENTS_PER_INDEX``: half of a full index.
+VARIED_BYTES = 512
 
 POSTING = np.dtype(
-    [("doc_id", "<i8"), ("version", "<i4"), ("start", "<i4"), ("windows", "i1"), ("shared", "?"), ("anchor", "<i4")]
+    [("doc_id", "<i8"), ("version", "<i4"), ("start", "<i4"), ("windows", "i1"), ("crowded", "?"), ("anchor", "<i4")]
 )
 
 # Spark gathers plain numbers much faster than structs. So a *run* of windows is its start above their number,
 # and a *place* is a run above its anchor. The run's highest bits, for which a place has no room, are its *page*.
-COUNT_BITS = FRAGMENT_WINDOWS.bit_length()
+COUNT_BITS = JOINED_WINDOWS.bit_length()
 PAGE_BITS = 31
-PLACE_SCHEMA = "doc_id long, version int, page long, place long"
+PLACE_SCHEMA = "doc_id long, version int, page long, places array<long>"
+PARCEL_SCHEMA = "shard long, postings binary"
 
 
 def _window_anchors(data: bytes, window: int, factors: np.ndarray) -> np.ndarray:
@@ -83,6 +91,13 @@ def _anchor_runs(data: bytes, window: int) -> tuple[np.ndarray, np.ndarray]:
     return starts[maximal], anchors[maximal]
 
 
+def _at_most(limit: int, starts: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Cut runs into parts of at most ``limit`` windows: the run, start and number of windows of each."""
+    parts = -(-windows // limit)
+    run, skipped = np.repeat(np.arange(len(parts)), parts), ranges(np.zeros_like(parts), parts) * limit
+    return run, starts[run] + skipped, np.minimum(windows[run] - skipped, limit)
+
+
 def _fragments(texts: pa.Array, window: int) -> tuple[np.ndarray, ...]:
     """The row, start, number of windows and anchor of all fragments of texts that have a window.
 
@@ -97,50 +112,95 @@ def _fragments(texts: pa.Array, window: int) -> tuple[np.ndarray, ...]:
     runs, rows = ranges(first_runs, counts), np.repeat(np.arange(len(encoded)), counts)
     starts = np.maximum(run_starts[runs], firsts[rows])
     windows = np.minimum(np.append(run_starts[1:], offsets[-1])[runs], ends[rows]) - starts
-    starts, anchors = starts - firsts[rows], anchors[runs]
-    parts = -(-windows // FRAGMENT_WINDOWS)
-    run, skipped = np.repeat(np.arange(len(parts)), parts), ranges(np.zeros_like(parts), parts) * FRAGMENT_WINDOWS
-    return rows[run], starts[run] + skipped, np.minimum(windows[run] - skipped, FRAGMENT_WINDOWS), mix64(anchors[run])
+    run, starts, windows = _at_most(FRAGMENT_WINDOWS, starts - firsts[rows], windows)
+    return rows[run], starts, windows, mix64(anchors[runs[run]])
+
+
+def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """A shard that rises with the upper half of a hash."""
+    return ((hashes >> 32) * shards >> 32).astype(np.int64)
+
+
+def _packed(postings: np.ndarray, shard: np.ndarray) -> pa.RecordBatch:
+    """The postings of each shard as one row."""
+    order = np.argsort(shard, kind="stable")
+    packed, bounds = postings.take(order).tobytes(), run_bounds(shard[order])
+    parcels = [packed[start:end] for start, end in pairwise((bounds * POSTING.itemsize).tolist())]
+    return pa.record_batch({"shard": shard[order[bounds[:-1]]], "postings": pa.array(parcels, pa.binary())})
+
+
+def _unpacked(parcels: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(parcels["postings"].to_pylist()), dtype=POSTING)
 
 
 def _post_anchors(batches: Iterable[pa.RecordBatch], window: int, shards: int) -> Iterator[pa.RecordBatch]:
-    """Address each fragment's place to its anchor's shard, packed into one row per shard.
+    """Address each fragment's place to its anchor's shard.
 
-    An anchor that repeats within the batch is already known to be shared. It goes to its shard once
-    and is otherwise scattered, so that a passage in every document overloads no shard.
+    An anchor that is ``crowded`` within the batch is already known to be shared. It goes to its shard
+    once and is otherwise scattered, so that a passage in every document overloads no shard.
     """
     for batch in batches:
         for part in slices_by_bytes(batch["text"], POSTED_AT_ONCE):
             docs = batch[part]
-            rows, starts, windows, anchors = _fragments(docs["text"], window)
-            _, firsts, kinds, counts = np.unique(anchors, return_index=True, return_inverse=True, return_counts=True)
+            fragments = _fragments(docs["text"], window)
+            order = np.argsort(fragments[-1])
+            rows, starts, windows, anchors = (column[order] for column in fragments)
+            bounds = run_bounds(anchors)
+            counts, shard = np.diff(bounds), _shard_of(anchors, shards)
+            crowded = counts > COPIES_PER_BATCH
             ids = (docs[name].to_numpy()[rows] for name in IDENTITY)
-            postings = np.rec.fromarrays([*ids, starts, windows, counts[kinds] > 1, anchors], dtype=POSTING)
-            shard = (anchors >> 32).astype(np.int64)
-            scatter = np.arange(len(shard))
-            scatter[firsts] = 0
-            shard = (shard + scatter) % shards
-            order = np.argsort(shard, kind="stable")
-            packed, bounds = postings.view(np.ndarray).take(order).tobytes(), run_bounds(shard[order])
-            parcels = [packed[start:end] for start, end in pairwise((bounds * POSTING.itemsize).tolist())]
-            yield pa.record_batch({"shard": shard[order[bounds[:-1]]], "postings": parcels})
-
-
-def _shared_places(parcels: pa.Table) -> pa.Table:
-    postings = np.frombuffer(b"".join(parcels["postings"].to_pylist()), dtype=POSTING)
-    _, kinds, counts = np.unique(postings["anchor"], return_inverse=True, return_counts=True)
-    shared = postings[postings["shared"] | (counts[kinds] > 1)]
-    page, run = np.divmod(shared["start"].astype(np.int64) << COUNT_BITS | shared["windows"], 2**PAGE_BITS)
-    ids = {name: np.ascontiguousarray(shared[name]) for name in IDENTITY}
-    return pa.table({**ids, "page": page, "place": run << 32 | shared["anchor"].astype(np.uint32)})
+            postings = np.rec.fromarrays([*ids, starts, windows, np.repeat(crowded, counts), anchors], dtype=POSTING)
+            scattered = ranges(bounds[:-1][crowded] + 1, counts[crowded] - 1)
+            shard[scattered] = (shard[scattered] + scattered) % shards
+            yield _packed(postings.view(np.ndarray), shard)
+
+
+def _shared_postings(parcels: pa.Table, shards: int) -> pa.Table:
+    """Address the postings of shared anchors to their documents' shards, under the anchor of a stretch.
+
+    Of an anchor's stretches the lowest by document hash is taken, so that its neighbours mostly take the same.
+    A crowded or very common anchor stays as it is, since its fragments may have to be spread on their own.
+    """
+    postings = _unpacked(parcels)
+    ordered = np.sort(postings["anchor"].astype(np.int64) << 32 | np.arange(len(postings)))
+    order, bounds = ordered & 2**32 - 1, run_bounds(ordered >> 32)
+    counts, crowded = np.diff(bounds), np.logical_or.reduceat(postings["crowded"][order], bounds[:-1])
+    is_shared = crowded | (counts > 1)
+    shared, counts = postings.take(order[np.repeat(is_shared, counts)]), counts[is_shared]
+    documents, firsts = mix64(shared["doc_id"].astype(np.uint64)), np.cumsum(counts) - counts
+    stretches = np.minimum.reduceat(documents << 24 | shared["start"].astype(np.uint64) // STRETCH_BYTES, firsts)
+    stays = crowded[is_shared] | (2 * counts > FRAGMENTS_PER_INDEX)
+    shared["anchor"] = np.repeat(np.where(stays, shared["anchor"][firsts], mix64(stretches).astype(np.int32)), counts)
+    return pa.Table.from_batches([_packed(shared, _shard_of(documents, shards))])
+
+
+def _joined_places(parcels: pa.Table) -> pa.Table:
+    """The ``places`` on each page of a document, with adjacent fragments of one anchor joined."""
+    postings = _unpacked(parcels)
+    _, ids = np.unique(postings["doc_id"], return_inverse=True)
+    _, documents = np.unique(ids << 32 | postings["version"].astype(np.uint32), return_inverse=True)
+    spots = documents << 32 | postings["start"]
+    order = np.argsort(spots)
+    order = order[run_bounds(spots[order])[:-1]]
+    postings, spots = postings.take(order), spots[order]
+    windows = postings["windows"].astype(np.int64)
+    # Along adjacent fragments, the start grows just as the windows before it do.
+    firsts = run_bounds(spots - (np.cumsum(windows) - windows), documents[order], postings["anchor"])[:-1]
+    run, starts, windows = _at_most(JOINED_WINDOWS, postings["start"][firsts], np.add.reduceat(windows, firsts))
+    joined = postings.take(firsts[run])
+    page, runs = np.divmod(starts << COUNT_BITS | windows, 2**PAGE_BITS)
+    keys = {name: joined[name] for name in IDENTITY} | {"page": page}
+    bounds = run_bounds(*keys.values())
+    places = to_lists(runs << 32 | joined["anchor"].astype(np.uint32), np.diff(bounds))
+    return pa.table({name: key[bounds[:-1]] for name, key in keys.items()} | {"places": places})
 
 
 def _candidate_fragments(docs: DataFrame, window: int, scratch: Scratch) -> DataFrame:
     """Every fragment whose anchor occurs more than once, with its document, ``start`` and ``bytes``."""
     shards = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_BYTES_PER_SHARD + 1
-    parcels = docs.mapInArrow(partial(_post_anchors, window=window, shards=shards), "shard long, postings binary")
-    places = parcels.groupBy("shard").applyInArrow(_shared_places, PLACE_SCHEMA).groupBy(*IDENTITY, "page")
-    places = places.agg(F.sort_array(F.collect_set("place")).alias("places"))
+    posted = docs.mapInArrow(partial(_post_anchors, window=window, shards=shards), PARCEL_SCHEMA)
+    shared = posted.groupBy("shard").applyInArrow(lambda parcels: _shared_postings(parcels, shards), PARCEL_SCHEMA)
+    places = shared.groupBy("shard").applyInArrow(_joined_places, PLACE_SCHEMA)
     run = F.shiftleft("page", PAGE_BITS) + F.shiftright("place", 32)
     start, windows = F.shiftright(run, COUNT_BITS).cast("int"), run.bitwiseAND(2**COUNT_BITS - 1).cast("int")
     fragment = [
@@ -169,18 +229,23 @@ def _worth_counting(fragments: DataFrame) -> DataFrame:
 def _busy_fragments(fragments: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
     """A first place of each different fragment whose anchor has too many for one index, and so needs ``blocks``.
 
-    An anchor ``is_varied`` if even its different fragments are too many. Those fragments are counted.
+    An anchor ``is_varied`` if even its different fragments overfill an index. Those fragments are counted.
+    Every block gets all different fragments, so it is dealt at least as many copies.
     """
     kinds = _worth_counting(fragments).groupBy("anchor", F.xxhash64("bytes").alias("fingerprint")).agg(
-        F.count("*").alias("copies"), F.min("doc_id").alias("owner"), F.min_by("start", "doc_id").alias("owner_start")
+        F.count("*").alias("copies"),
+        F.max(F.length("bytes")).alias("size"),
+        F.min("doc_id").alias("owner"),
+        F.min_by("start", "doc_id").alias("owner_start"),
     )
     with Scratch(fragments.sparkSession, "fragment-kinds") as brief:
         kinds = brief.table(kinds)
         anchors = kinds.groupBy("anchor").agg(
-            F.ceil(F.sum("copies") / FRAGMENTS_PER_INDEX).alias("blocks"),
-            (F.count("*") > FRAGMENTS_PER_INDEX).alias("is_varied"),
+            F.ceil(F.sum("copies") / F.greatest(F.count("*"), F.lit(FRAGMENTS_PER_INDEX))).alias("blocks"),
+            (F.sum("size") > FRAGMENTS_PER_INDEX * VARIED_BYTES).alias("is_varied"),
         )
-        return scratch.counted(kinds.join(brief.table(anchors.where("blocks > 1")), "anchor"), "is_varied")
+        busy = brief.table(anchors.where("blocks > 1 OR is_varied"))
+        return scratch.counted(kinds.join(busy, "anchor"), "is_varied")
 
 
 def _split_varied(fragments: DataFrame, busy: DataFrame, window: int) -> DataFrame:
@@ -216,7 +281,7 @@ def _spread_busy(fragments: DataFrame, window: int, scratch: Scratch) -> DataFra
         fragments.withColumn("fingerprint", F.xxhash64("bytes"))
         .join(broadcast_if_small(busy), ["anchor", "fingerprint"], "left")
         .withColumn("block", F.explode(blocks))
-        .select(*IDENTITY, "start", F.hash("anchor", "block").alias("anchor"), "bytes")
+        .select(*IDENTITY, "start", F.xxhash64("anchor", "block").alias("anchor"), "bytes")
     )
 
 
@@ -231,15 +296,10 @@ def _match_fragments(batches: Iterable[pa.RecordBatch], window: int) -> Iterator
         yield shard.select(list(IDENTITY)).take(rows).append_column("run", pa.array(runs))
 
 
-def _marked_windows(fragments: DataFrame, window: int, scratch: Scratch) -> DataFrame:
+def _marked_windows(fragments: DataFrame, window: int) -> DataFrame:
     """Per document, ``marks``: the runs of windows that are repeats, in order."""
-
-    def sweep(number: int) -> DataFrame:
-        shards = fragments.where(F.pmod("anchor", F.lit(SWEEPS)) == number).repartition("anchor")
-        match, schema = partial(_match_fragments, window=window), "doc_id long, version int, run long"
-        return scratch.table(shards.sortWithinPartitions("anchor").mapInArrow(match, schema), compression="zstd")
-
-    marked = reduce(DataFrame.union, map(sweep, range(SWEEPS)))
+    shards = fragments.repartition("anchor").sortWithinPartitions("anchor")
+    marked = shards.mapInArrow(partial(_match_fragments, window=window), "doc_id long, version int, run long")
     return marked.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set("run")).alias("marks"))
 
 
@@ -284,5 +344,5 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50) -> DataFram
     comparable = docs.select(*identity(), text()).where(F.isnotnull("doc_id") & (F.octet_length("text") >= min_bytes))
     with Scratch(docs.sparkSession, "repeated-substrings") as scratch:
         fragments = _spread_busy(_candidate_fragments(comparable, min_bytes, scratch), min_bytes, scratch)
-        marked = keep(_marked_windows(fragments, min_bytes, scratch), "repeated-windows")
+        marked = keep(_marked_windows(fragments, min_bytes), "repeated-windows")
     return attach(docs, marked, partial(_cut, window=min_bytes))
