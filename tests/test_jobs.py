@@ -33,7 +33,7 @@ from wardline.plans.intake.queries import SPLIT_TABLES
 from wardline.plans.reporting import trends
 from wardline.plans.reporting.queries import load_facts, load_titles
 from wardline.plans.review import tables
-from wardline.sources import delimited, releases
+from wardline.sources import delimited, releases, small_files
 from wardline.sources.releases import Draft, open_release
 from wardline.sources.tables import SCHEMAS, load_raw, table_path
 
@@ -268,3 +268,21 @@ def test_one_run_exports_every_facility_with_its_values_intact(spark, make_table
     with mock.patch.object(facility_export, "_line", lambda _: F.lit("a\nb")), pytest.raises(CheckFailed):
         facility_export.export_bundles(spark, f"{tmp_path}/reports", "_2023q2", f"{tmp_path}/export")
     assert facility_reports.open_period(spark, f"{tmp_path}/export", "_2023q2").tables == export.tables
+
+
+def test_tasks_export_the_same_files_and_totals_as_sparks_writer_without_its_side_files(spark, make_tables, tmp_path):
+    names = ['Two\nlines, "quoted"', " Añejo\r", "Plain"]
+    data_dir = make_tables(hospitals=[{"medicare_id": "007", "facility_name": name} for name in names])
+    sources = {table: table_path(data_dir, table) for table in facility_reports.INPUTS}
+    facility_reports.build_bundles(spark, sources, f"{tmp_path}/reports", REPORT_SETTINGS)
+
+    def export(folder: str) -> tuple[list, dict[Path, bytes], int]:
+        release = facility_export.export_bundles(spark, f"{tmp_path}/reports", "_2023q2", f"{tmp_path}/{folder}")
+        root = Path(release.path("bundles"))
+        texts = {file.parent.relative_to(root): file.read_bytes() for file in root.rglob("part-*")}
+        return rows(release.read("control_totals")), texts, sum(file.is_file() for file in root.rglob("*"))
+
+    totals, texts, files_made = export("mounted")
+    assert files_made == len(texts) == 14 * len(names)
+    with mock.patch.object(small_files, "mounted_path", return_value=None):
+        assert export("remote")[:2] == (totals, texts)

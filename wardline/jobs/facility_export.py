@@ -1,7 +1,7 @@
 """Every facility's 14 dashboard tables as comma-separated files, ready to fill its workbook.
 
-The tables have different columns, so rows are formatted as lines first. One shuffle and one write
-then give each facility a folder with a file per table, and one scan reads them all back.
+The tables have different columns, so one scan of the bundles formats their rows as lines. One shuffle
+and one write then give each facility a folder with a file per table, and one pass reads them all back.
 """
 
 from __future__ import annotations
@@ -17,10 +17,11 @@ from wardline.functions.values import or_default
 from wardline.jobs.facility_reports import bundle_contents, folder_columns, open_period
 from wardline.operators.joins import lookup_join
 from wardline.plans.reporting.catalog import INFECTION_CODES
-from wardline.sources.delimited import DIALECT, text_schema
+from wardline.sources.delimited import DIALECT
 from wardline.sources.releases import Draft, Release
+from wardline.sources.small_files import read_fields, write_lines
 from wardline.sources.tables import INFECTION_MEASURES
-from wardline.workspace import checkpoint
+from wardline.workspace import checkpoint, stage
 
 # The note that a spreadsheet shows in place of a number.
 NOTES = {"sir": "sir_note", **dict.fromkeys(INFECTION_MEASURES, "counts_note")}
@@ -44,23 +45,28 @@ def _line(columns: Sequence[str]) -> Column:
     return F.to_csv(F.struct(*cells), {name: str(value) for name, value in DIALECT.items()})
 
 
-def _write_files(rows: DataFrame, tables: DataFrame, layouts: Layouts, path: str) -> None:
-    header = map_values("table_name", {table: ",".join(columns) for table, columns in layouts.items()})
+def _row_lines(rows: DataFrame, layouts: Layouts) -> DataFrame:
     line = F.coalesce(*[F.when(F.col("table_name") == table, _line(columns)) for table, columns in layouts.items()])
     body = rows.where(F.col("table_name").isin(*layouts))
-    body = body.select(*_FILE, F.lit(True).alias("is_row"), *_ROW_ORDER, line.alias("line"))
+    return body.select("facility_name", *_FILE, *_ROW_ORDER, line.alias("line"))
+
+
+def _write_files(body: DataFrame, tables: DataFrame, layouts: Layouts, path: str) -> None:
+    header = map_values("table_name", {table: ",".join(columns) for table, columns in layouts.items()})
+    body = body.drop("facility_name").withColumn("is_row", F.lit(True))
     lines = body.unionByName(tables.select(*_FILE, header.alias("line")), allowMissingColumns=True)
-    in_order = lines.repartition(*_FILE).sortWithinPartitions(*_FILE, "is_row", *_ROW_ORDER, "line")
-    in_order.select(*_FILE, "line").write.partitionBy(*_FILE).text(path)
+    write_lines(lines, _FILE, ["is_row", *_ROW_ORDER, "line"], path)
 
 
 def _control_totals(draft: Draft, tables: DataFrame, layouts: Layouts, types: Mapping[str, str]) -> DataFrame:
     """What each column of each file holds when it is read back, beside the ``bundle_rows`` of its table."""
-    fields = [f"field_{place}" for place in range(max(map(len, layouts.values())))]
-    reader = draft.spark.read.schema(text_schema([*fields, *_FILE])).options(**DIALECT)
-    cells = reader.csv(draft.path("bundles"), multiLine=True, lineSep="\n")
-    cells = cells.select(*_FILE, F.posexplode(F.array(*fields)).alias("place", "cell"))
-    number = F.col("cell").try_cast("double")
+    records = read_fields(tables.select(*_FILE), draft.path("bundles"), max(map(len, layouts.values())))
+    # A failed cast is slow, so only the columns of numbers are tried.
+    has_numbers = {table: [types[name] == "double" for name in columns] for table, columns in layouts.items()}
+    records = records.withColumn("has_numbers", map_values("table_name", has_numbers))
+    cells = records.select(*_FILE, "has_numbers", F.posexplode("fields").alias("place", "cell"))
+    cells = cells.withColumn("cell", F.nullif("cell", F.lit("")))
+    number = F.when(F.get("has_numbers", "place"), F.col("cell").try_cast("double"))
     found = cells.groupBy(*_FILE, "place").agg(
         F.count("*").alias("rows"),
         F.count("cell").alias("filled"),
@@ -95,8 +101,9 @@ def export_bundles(spark: SparkSession, reports: str, suffix: str, output: str)
     if draft.root == bundles.root:
         raise InputError("the export needs an output folder of its own")
     rows, layouts = bundles.read("bundles"), _layouts(bundles)
-    tables = checkpoint(bundle_contents(bundles).withColumns(folder_columns()))
-    _write_files(rows, tables, layouts, draft.new_path("bundles"))
+    body = stage(_row_lines(rows, layouts), "export-lines")
+    tables = checkpoint(bundle_contents(bundles, body).withColumns(folder_columns()))
+    _write_files(body, tables, layouts, draft.new_path("bundles"))
     totals = draft.store("control_totals", _control_totals(draft, tables, layouts, dict(rows.dtypes)))
     if wrong := totals.where("column_no = 1 AND row_count != bundle_rows").count():
         raise CheckFailed(f"{wrong} exported tables do not have the rows of their bundles")

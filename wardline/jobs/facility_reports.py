@@ -141,8 +141,12 @@ def read_bundle(release: Release, facility_name: str) -> dict[str, DataFrame]:
     return {name: rows.where(F.col("table_name") == name).select(*columns) for name, columns in layouts.items()}
 
 
-def bundle_contents(release: Release) -> DataFrame:
-    """The number of stored rows in each table of each bundle, empty tables included."""
+def bundle_contents(release: Release, rows: DataFrame | None = None) -> DataFrame:
+    """The number of stored rows in each table of each bundle, empty tables included.
+
+    ``rows`` takes the ``facility_name`` and ``table_name`` of all stored rows if they have been read already.
+    """
+    rows = release.read("bundles") if rows is None else rows
     table_names = F.explode(F.lit(list(release.figures["bundle_tables"]))).alias("table_name")
-    stored = release.read("bundles").groupBy("facility_name", "table_name").agg(F.count("*").alias("row_count"))
+    stored = rows.groupBy("facility_name", "table_name").agg(F.count("*").alias("row_count"))
     return lookup_join(release.read("roster").select("*", table_names), stored).fillna({"row_count": 0})
