@@ -6,8 +6,10 @@ import re
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import rows
+from wardline.operators import dedupe
 from wardline.plans.intake import split, submissions
 from wardline.plans.intake.queries import load_split_submission
 from wardline.plans.review import tables
@@ -107,6 +109,16 @@ def test_rejected_children_are_found_without_salting_the_broadcast_side(spark, o
         assert plan_of(report).count("Exchange ") == 1
 
 
+def test_a_task_groups_a_bounded_number_of_submitted_rows(spark, sample_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(dedupe, "ROWS_PER_TASK", 200)
+    submission = load_split_submission(spark, sample_dir)
+    for different in (submission.children, submission.discharges):
+        sizes = [row["count"] for row in different.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) > 2_000 and max(sizes) < 300
+        plan = plan_of(different)
+        assert plan.count("Exchange ") == 1 and plan.rindex("Aggregate") < plan.index("Exchange ")
+
+
 @pytest.mark.parametrize("name", ["discharge_sort_positions", "legacy_line_audit", "review_sample"])
 def test_lost_shuffle_files_are_recomputed_to_the_same_rows(spark, odd_dir, small_hot_keys, configure, name):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)

@@ -1,7 +1,8 @@
 """Removing and counting repeated rows.
 
 Everything here is an aggregation, so each task reduces its own rows before the shuffle and a key
-with millions of copies costs no more than one row per task.
+with millions of copies costs no more than one row per task. Where rows are narrow and rarely repeat,
+that would hold a task's whole input in memory for nothing; such tables go through ``in_bounded_tasks``.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from wardline.functions.values import or_default
 
+ROWS_PER_TASK = 500_000
+
 
 def keep_last(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], **totals: Column) -> DataFrame:
     """The whole row that sorts last for each key; all nulls are one key.
@@ -30,6 +33,16 @@ def drop_full_duplicates(df: DataFrame, digest: Column, keep: Sequence[Column |
     return df.select(digest.alias("_digest"), *keep).distinct().drop("_digest")
 
 
+def in_bounded_tasks(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal rows out by key to tasks of about ``ROWS_PER_TASK``. Runs a job to count them.
+
+    Groupings that include the keys then need no further shuffle, and their memory does not grow with
+    the table. Spark's own task sizes go by compressed bytes, of which a narrow row has very few.
+    """
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // ROWS_PER_TASK))
+    return df.repartition(tasks, *keys)
+
+
 def count_copies(df: DataFrame) -> DataFrame:
     """Each different row once, with its number of ``copies``."""
     return df.groupBy(*df.columns).agg(F.count("*").alias("copies"))
