assemble_split_job: size tasks from the column profile

Symptom: Assembling a split submission scanned each of its three input files three times.
Evidence: On 0.02 GB the job read 25,363,510 rows in 25 file scans; 3,831,060 were read only to count rows for task sizing, although the column profile counts the same rows.
Fix: Write the column profile first and pass its row counts on. Tasks get the same sizes as before, and callers without a profile still count for themselves.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2893 -> 2246 s, shuffle 5.31 -> 5.31 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 4.24 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 14648 -> 9803 s, shuffle 46.44 -> 46.45 GB, spill 11.28 -> 10.71 GB, read 29.54 -> 29.54 GB, longest task 44 -> 32 s, peak JVM execution memory of a task 906 -> 973 MB; with hot keys, at 1 GB of input CPU 3056 -> 2727 s, shuffle 7.30 -> 7.30 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 4.61 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -128,8 +128,20 @@ def _encounter_reports_step(draft: Draft, assembly: split.Assembly, tallies: Dat
     draft.report(percent_with_children=shares.get, expected_percent=split.EXPECTED_COVERAGE, **failures.get)
 
 
-def _assemble_step(draft: Draft, tables: Mapping[str, DataFrame]) -> None:
-    submission = split.SplitSubmission.of(*map(null_missing, tables.values())).staged()
+def _profile_step(draft: Draft, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """Store the ``column_profile`` of the tables, and return the rows that it found in each."""
+    sizes = Observation()
+    rows = [F.max(F.when(F.col("table_name") == name, F.col("total_rows"))).alias(name) for name in tables]
+    draft.write("column_profile", submissions.profile_tables(tables).observe(sizes, *rows))
+    return sizes.get
+
+
+def _assemble_step(draft: Draft, tables: Mapping[str, DataFrame], rows: Mapping[str, int]) -> None:
+    submission = split.SplitSubmission.of(
+        *map(null_missing, tables.values()),
+        discharge_rows=rows["split_discharges"],
+        child_rows=rows["split_diagnoses"] + rows["split_procedures"],
+    ).staged()
     assembly, tallies = run_together(
         draft.spark, lambda: split.Assembly.of(submission), lambda: _file_reports_step(draft, submission)
     )
@@ -152,11 +164,7 @@ def assemble_split(
     sources = {"split_discharges": discharges, "split_diagnoses": diagnoses, "split_procedures": procedures}
     tables = {name: read_raw(spark, source, name) for name, source in sources.items()}
     draft = open_release(spark, output).draft()
-    run_together(
-        spark,
-        lambda: _assemble_step(draft, tables),
-        lambda: draft.write("column_profile", submissions.profile_tables(tables)),
-    )
+    _assemble_step(draft, tables, _profile_step(draft, tables))
     if spark.read.text(draft.path(ENCOUNTER_FILE)).first().value != PIPE.join(FLAT_COLUMNS):
         raise CheckFailed("the assembled file does not have the columns of the standard layout")
     return draft.publish()

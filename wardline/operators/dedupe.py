@@ -33,13 +33,14 @@ def drop_full_duplicates(df: DataFrame, digest: Column, keep: Sequence[Column |
     return df.select(digest.alias("_digest"), *keep).distinct().drop("_digest")
 
 
-def in_bounded_tasks(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Deal rows out by key to tasks of about ``ROWS_PER_TASK``. Runs a job to count them.
+def in_bounded_tasks(df: DataFrame, keys: Sequence[str], rows: int | None = None) -> DataFrame:
+    """Deal rows out by key to tasks of about ``ROWS_PER_TASK``. Runs a job to count them, unless ``rows`` is given.
 
     Groupings that include the keys then need no further shuffle, and their memory does not grow with
     the table. Spark's own task sizes go by compressed bytes, of which a narrow row has very few.
     """
-    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // ROWS_PER_TASK))
+    rows = df.count() if rows is None else rows
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
     return df.repartition(tasks, *keys)
 
 

@@ -63,13 +63,21 @@ class SplitSubmission:
     children: DataFrame
 
     @classmethod
-    def of(cls, discharges: DataFrame, diagnoses: DataFrame, procedures: DataFrame) -> SplitSubmission:
-        """The submission that the three files hold."""
+    def of(
+        cls,
+        discharges: DataFrame,
+        diagnoses: DataFrame,
+        procedures: DataFrame,
+        discharge_rows: int | None = None,
+        child_rows: int | None = None,
+    ) -> SplitSubmission:
+        """The submission that the three files hold. Their rows size the tasks, and are counted unless given."""
         stated = [name for name in discharges.columns if name not in HEADER_DEFAULTS]
         header = [*stated, *[or_default(name, default) for name, default in HEADER_DEFAULTS.items()]]
         is_header = F.row_number().over(Window.partitionBy(*header).orderBy(*HEADER_DEFAULTS)) == 1
-        children = count_copies(in_bounded_tasks(all_children(diagnoses, procedures), _SEQUENCE_KEY))
-        return cls(count_copies(in_bounded_tasks(discharges, stated)).withColumn("is_header", is_header), children)
+        children = count_copies(in_bounded_tasks(all_children(diagnoses, procedures), _SEQUENCE_KEY, child_rows))
+        different = count_copies(in_bounded_tasks(discharges, stated, discharge_rows))
+        return cls(different.withColumn("is_header", is_header), children)
 
     def staged(self) -> SplitSubmission:
         """The same rows, stored, so that the files are not read again however many tables are made of them."""
