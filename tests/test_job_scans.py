@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from unittest import mock
 
+import pytest
+
 from tests.comparing import rows
 from tests.costs import event_log, rows_read
-from wardline.jobs import intake
+from tests.odd_tables import legacy_line
+from wardline.jobs import intake, monthly
 from wardline.operators import dedupe
-from wardline.plans.intake import split
+from wardline.plans.intake import extracts, split
 from wardline.plans.intake.queries import SPLIT_TABLES
+from wardline.sources.encounters import load_extracts
 from wardline.sources.releases import Release
 from wardline.sources.tables import table_path
 
@@ -41,3 +45,60 @@ def test_assembly_takes_empty_files_null_keys_and_repeated_rows(spark, make_tabl
     assert rows(release.read("quarantine"), "reason", "copies") == [("bad_sequence", 2)]
     assert dict(rows(release.read("column_profile"), "table_name", "total_rows")) == dict(zip(SPLIT_TABLES, (2, 3, 0)))
     assert assemble(spark, make_tables(), tmp_path / "empty").figures["rows_written"] == 0
+
+
+@pytest.fixture
+def refresh(spark, make_tables, tmp_path_factory):
+    def run(history: list[tuple], submitted: list[str | None]) -> Release:
+        lines = [legacy_line({"pcn": pcn}) for pcn in submitted]
+        data_dir = make_tables(
+            legacy_records=[{"line_id": place, "raw_line": line} for place, line in enumerate(lines)],
+            encounter_extracts=[
+                {"line_id": place, "batch_no": batch_no, "pcn": pcn} for place, (batch_no, pcn) in enumerate(history)
+            ],
+        )
+        sources = [table_path(data_dir, table) for table in ("legacy_records", "encounter_extracts")]
+        return monthly.refresh_month(spark, *sources, str(tmp_path_factory.mktemp("monthly")), "July", {})
+
+    return run
+
+
+def test_the_monthly_chain_reads_its_history_three_times(spark, refresh, tmp_path):
+    with event_log(spark, tmp_path / "log"):
+        release = refresh([(3, None)] * ROWS + [(7, "A")], [None, "B", "B"])
+    assert rows(release.read("summary"), "pcn", "origin", "replaced") == [
+        (None, "legacy", True),
+        ("A", "extract", False),
+        ("B", "legacy", False),
+    ]
+    assert rows(release.read("reconciliation")) == [(7, ROWS, 1, ROWS - 1, 1, 2, True), (8, 2, 2, 1, 1, 3, True)]
+    assert rows_read(tmp_path / "log") // ROWS == 3
+
+
+@pytest.mark.parametrize(
+    ("history", "submitted", "batches"),
+    [([], [], []), ([], ["A"], [(None, 1), (1, 1)]), ([(4, "A"), (4, "A")], [], [(None, 1), (4, 2)])],
+)
+def test_the_monthly_chain_takes_an_empty_history_or_submission(refresh, history, submitted, batches):
+    release = refresh(history, submitted)
+    assert rows(release.read("discharge_dates"), "batch_no", "total_rows") == batches
+    assert rows(release.read("submitted")) == [(pcn, False) for pcn in submitted]
+
+
+@pytest.mark.parametrize("keys", [["pcn"], ["provnum", "pcn"]])
+def test_merge_reports_are_the_same_from_tallies_as_from_the_extracts(spark, odd_dir, make_extracts, keys):
+    lines = [
+        (None, "A", "01012023"),
+        (None, "B", "01022023"),
+        (2, "A", "03012023"),
+        (2, "A", "02012023"),
+        (2, "A", "03012023"),
+        (1, "A", "04012023"),
+        (1, None, "02302023"),
+        (3, "NULL", None),
+    ]
+    by_hand = make_extracts(*[dict(zip(("batch_no", "pcn", "disdate"), line)) for line in lines])
+    for sent in (by_hand, load_extracts(spark, odd_dir)):
+        tallies = extracts.extract_tallies(sent, keys)
+        for report in (extracts.append_reconciliation, extracts.discharge_date_profile):
+            assert rows(report(sent, keys, tallies)) == rows(report(sent, keys))

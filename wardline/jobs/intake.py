@@ -52,13 +52,14 @@ def combine_step(draft: Draft, deliveries: Mapping[int, DataFrame], keep: Sequen
 
 def merge_step(draft: Draft, extracts: DataFrame, keys: Sequence[str]) -> None:
     """Write the merged encounter file, and check its rows against a separate count of the keys."""
+    tallies = checkpoint(extract_plans.extract_tallies(extracts, keys))
     reports = {
-        "discharge_dates": extract_plans.discharge_date_profile(extracts, keys),
-        "reconciliation": extract_plans.append_reconciliation(extracts, keys),
+        "discharge_dates": extract_plans.discharge_date_profile(extracts, keys, tallies),
+        "reconciliation": extract_plans.append_reconciliation(extracts, keys, tallies),
     }
     rows = _write_with_reports(draft, in_export_order(extract_plans.merge_extracts(extracts, keys)), reports)
     last_append = draft.read("reconciliation").orderBy(F.desc("batch_no")).first()
-    counted = last_append.final_rows if last_append else extracts.select(*keys).distinct().count()
+    counted = last_append.final_rows if last_append else (tallies.agg(F.sum("kept")).first()[0] or 0)
     reconcile_counts({"merged rows": rows}, {"merged rows": counted})
 
 

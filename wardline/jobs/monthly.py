@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.stays import filled_slots
@@ -32,16 +32,22 @@ def _convert(draft: Draft, submission: Source, providers: Mapping[str, str]) ->
     draft.report(rows_written=write_encounter_file(records.orderBy("line_id"), draft.new_path(CONVERTED_FILE)))
 
 
+def _submitted_step(draft: Draft, old: DataFrame, new: DataFrame) -> int:
+    """Store the ``submitted`` encounter numbers and whether the history has them; return its last ``batch_no``."""
+    sent = union_by_name([old.select("pcn", "batch_no"), new.select("pcn", F.lit(True).alias("is_submitted"))])
+    keys = sent.groupBy("pcn").agg(F.max("batch_no").alias("newest"), F.bool_or("is_submitted").alias("is_submitted"))
+    history = Observation()
+    submitted = keys.observe(history, F.max("newest").alias("last_batch")).where("is_submitted")
+    draft.write("submitted", submitted.selectExpr("pcn", "newest IS NOT NULL AS replaced"))
+    return history.get["last_batch"] or 0
+
+
 def _append(draft: Draft, history: Source | Sequence[str]) -> None:
     old = open_extracts(draft.spark, history, required=["pcn", "disdate"]).rows
-    new_batch = (old.agg(F.max("batch_no")).first()[0] or 0) + 1
     new = read_encounter_file(draft.spark, draft.path(CONVERTED_FILE), place="line_id")
+    new_batch = _submitted_step(draft, old, new) + 1
     extracts = union_by_name([old, new.withColumn("batch_no", F.lit(new_batch))])
-    batches = extracts.groupBy("pcn").agg(F.min("batch_no").alias("oldest"), F.max("batch_no").alias("newest"))
-    submitted = batches.where(F.col("newest") == new_batch).selectExpr("pcn", "oldest < newest AS replaced")
-    run_together(
-        draft.spark, partial(merge_step, draft, extracts, ["pcn"]), partial(draft.write, "submitted", submitted)
-    )
+    merge_step(draft, extracts, ["pcn"])
 
 
 def _summary(records: DataFrame, submitted: DataFrame) -> DataFrame:

@@ -34,17 +34,38 @@ def combine_deliveries(deliveries: Mapping[int, DataFrame], keep: Sequence[str]
     return to_records(union_labelled(conformed, "delivery"), [*keep, "delivery"])
 
 
-def append_reconciliation(extracts: DataFrame, keys: Sequence[str] = ("pcn",)) -> DataFrame:
+def extract_tallies(extracts: DataFrame, keys: Sequence[str] = ("pcn",)) -> DataFrame:
+    """Per extract and day ``discharged``: the ``rows``, the ``new_keys`` among them, and those ``kept`` by a merge.
+
+    A key is reduced to one row per extract and day before the window, so a much-used one is bounded by the calendar.
+    """
+    sent = extracts.groupBy(*keys, "batch_no", parse_date("disdate").alias("discharged")).agg(
+        F.count("*").alias("rows"), F.max("line_id").alias("line_id")
+    )
+    versions = Window.partitionBy(*keys).orderBy(*VERSION_ORDER)
+    is_new = F.isnotnull("batch_no") & F.lag("batch_no").over(versions).isNull()
+    is_last = F.lead("rows").over(versions).isNull()
+    return sent.withColumns({"is_new": is_new, "is_last": is_last}).groupBy("batch_no", "discharged").agg(
+        F.sum("rows").alias("rows"), F.count_if("is_new").alias("new_keys"), F.count_if("is_last").alias("kept")
+    )
+
+
+def append_reconciliation(
+    extracts: DataFrame, keys: Sequence[str] = ("pcn",), tallies: DataFrame | None = None
+) -> DataFrame:
     """For each extract after the base, whether final rows = previous rows + new rows - duplicates.
 
     The appends are not replayed: everything follows from the first extract in which each key occurs.
+    ``tallies`` takes the ``extract_tallies`` if they are stored already; the extracts are then not read.
     """
-    sent = extracts.groupBy(*keys, "batch_no").agg(F.count("*").alias("copies"))
-    is_new = flag(F.col("batch_no") == F.min("batch_no").over(Window.partitionBy(*keys)))
-    batches = sent.withColumn("is_new", is_new).groupBy("batch_no").agg(
-        F.sum("copies").alias("new_rows"),
-        F.sum("is_new").alias("new_keys"),
-        F.sum(F.col("copies") - F.col("is_new")).alias("repeats"),
+    if tallies is None:
+        sent = extracts.groupBy(*keys, "batch_no").agg(F.count("*").alias("rows"))
+        is_new = F.col("batch_no") == F.min("batch_no").over(Window.partitionBy(*keys))
+        tallies = sent.withColumn("new_keys", flag(is_new))
+    batches = tallies.groupBy("batch_no").agg(
+        F.sum("rows").alias("new_rows"),
+        F.sum("new_keys").alias("new_keys"),
+        F.sum(F.col("rows") - F.col("new_keys")).alias("repeats"),
     )
     in_turn = Window.orderBy("batch_no")
     batches = batches.withColumns(
@@ -59,8 +80,16 @@ def append_reconciliation(extracts: DataFrame, keys: Sequence[str] = ("pcn",)) -
     return appends.select("batch_no", "previous_rows", "new_rows", "duplicates", "new_keys", "final_rows", passed)
 
 
-def discharge_date_profile(extracts: DataFrame, keys: Sequence[str] = ("pcn",)) -> DataFrame:
-    """The spread of discharge dates in each extract and, under a null ``batch_no``, in the merged file."""
+def discharge_date_profile(
+    extracts: DataFrame, keys: Sequence[str] = ("pcn",), tallies: DataFrame | None = None
+) -> DataFrame:
+    """The spread of discharge dates in each extract and, under a null ``batch_no``, in the merged file.
+
+    ``tallies`` takes the ``extract_tallies`` if they are stored already; the extracts are then not read.
+    """
+    if tallies is not None:
+        days = tallies.selectExpr("discharged", "stack(2, batch_no, rows, NULL, kept) AS (batch_no, rows)")
+        return describe_dates(days.where("rows > 0"), F.col("discharged"), ["batch_no"], weight="rows")
     dated = extracts.select(*keys, *VERSION_ORDER, parse_date("disdate").alias("discharged"))
     merged = keep_last(dated, keys, VERSION_ORDER).select("discharged")
     rows = union_by_name([dated.select("batch_no", "discharged"), merged])
