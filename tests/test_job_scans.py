@@ -9,13 +9,14 @@ import pytest
 from tests.comparing import rows
 from tests.costs import event_log, rows_read
 from tests.odd_tables import legacy_line
-from wardline.jobs import intake, monthly
+from wardline.errors import CheckFailed
+from wardline.jobs import extract_files, intake, monthly
 from wardline.operators import dedupe
 from wardline.plans.intake import extracts, split
 from wardline.plans.intake.queries import SPLIT_TABLES
 from wardline.sources.encounters import load_extracts
 from wardline.sources.releases import Release
-from wardline.sources.tables import table_path
+from wardline.sources.tables import load_raw, table_path
 
 ROWS = 2_000
 
@@ -102,3 +103,28 @@ def test_merge_reports_are_the_same_from_tallies_as_from_the_extracts(spark, odd
         tallies = extracts.extract_tallies(sent, keys)
         for report in (extracts.append_reconciliation, extracts.discharge_date_profile):
             assert rows(report(sent, keys, tallies)) == rows(report(sent, keys))
+
+
+def test_ingest_counts_its_records_once_for_their_places_and_the_line_counts(spark, make_tables, tmp_path):
+    sent = [(1, None)] * ROWS + [(2, "two\nlines"), (2, "NULL")]
+    lines = [{"line_id": place, "batch_no": batch_no, "pcn": pcn} for place, (batch_no, pcn) in enumerate(sent)]
+    flat = load_raw(spark, make_tables(encounter_extracts=lines), "encounter_extracts")
+    exported = extract_files.export_extracts(flat, str(tmp_path / "out"))
+    draft = exported.draft()
+    with event_log(spark, tmp_path / "log"):
+        records = extract_files.ingest_step(draft, exported)
+    blanks = [(1, place + 1, None) for place in range(ROWS)]
+    assert rows(records, "batch_no", "record_no", "pcn") == [*blanks, (2, 1, "two\nlines"), (2, 2, None)]
+    assert rows(draft.read("line_counts"), "batch_no", "records", "lines") == [(1, ROWS, ROWS + 1), (2, 2, 4)]
+    assert rows_read(tmp_path / "log") // ROWS == 3
+
+
+def test_ingest_takes_an_empty_table_and_refuses_records_without_a_batch(spark, make_tables, tmp_path):
+    def ingest(*lines: dict) -> list[tuple]:
+        flat = load_raw(spark, make_tables(encounter_extracts=lines), "encounter_extracts")
+        exported = extract_files.export_extracts(flat, str(tmp_path))
+        return rows(extract_files.ingest_step(exported.draft(), exported))
+
+    assert ingest() == []
+    with pytest.raises(CheckFailed, match="records read: 1 instead of 2"):
+        ingest({"line_id": 1, "batch_no": 1}, {"line_id": 2})

@@ -10,6 +10,7 @@ from wardline.operators.checks import reconcile_counts
 from wardline.operators.records import to_records
 from wardline.sources import delimited
 from wardline.sources.releases import Draft, Release, open_release
+from wardline.workspace import stage
 
 EXTRACT_FILES = "extracts"
 
@@ -31,9 +32,11 @@ def ingest_step(draft: Draft, exported: Release) -> DataFrame:
     spark, path = draft.spark, exported.path(EXTRACT_FILES)
     scan = delimited.read_written(spark, path, delimited.text_schema(FLAT_COLUMNS).add("batch_no", "integer"))
     records = to_records(delimited.with_file_position(scan), ["batch_no", *delimited.POSITION_COLUMNS])
-    numbered = delimited.number_records(records, ["batch_no"], "record_no")
-    per_file = numbered.groupBy("batch_no", "file").agg(F.count("*").alias("records"))
+    records = stage(records, "positioned")
+    splits = delimited.count_splits(records, ["batch_no"])
+    # A record without a batch gets no place, so it must not count as read back.
+    per_file = splits.dropna(subset="batch_no").groupBy("batch_no", "file").agg(F.sum("records").alias("records"))
     counts = draft.store("line_counts", per_file.join(delimited.count_lines(spark, path), "file"))
     read_back = counts.agg(F.sum("records")).first()[0] or 0
     reconcile_counts({"records read": read_back}, {"records read": exported.figures["rows_written"]})
-    return numbered
+    return delimited.number_records(records, ["batch_no"], "record_no", splits=splits)
